@@ -1,0 +1,53 @@
+"""Counts over all columns of a table in one pass, however many columns it has and whatever their types."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType
+
+from gleanery.errors import UnusableTableError
+from gleanery.functions.columns import nan_to_null, numeric_columns, quoted, time_columns
+
+_SLOTS = {"number": "double", "digits": "string", "text": "string", "time": "timestamp_ntz"}
+
+
+def typed_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per cell, with its column's ``position`` from 1 and its value in ``number``, ``text`` or ``time``.
+
+    ``digits`` tells apart the long integers and decimals that are equal as doubles.
+    """
+    if not names:
+        raise UnusableTableError("The table has no data columns.")
+    homes = dict.fromkeys(numeric_columns(table), "number") | dict.fromkeys(time_columns(table), "time")
+    rows = []
+    for position, name in enumerate(names, start=1):
+        used = {homes.get(name, "text")}
+        if isinstance(table.schema[name].dataType, (LongType, DecimalType)):
+            used.add("digits")
+        slots = (f"CAST({quoted(name) if slot in used else 'null'} AS {kind})" for slot, kind in _SLOTS.items())
+        rows.append(f"{position}, {', '.join(slots)}")
+    return nan_to_null(table).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (position, {', '.join(_SLOTS)})")
+
+
+def value_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The distinct :func:`typed_cells` with their ``column_name``, ``frequency`` and ``is_null``."""
+    counted = typed_cells(table, names).groupBy("position", *_SLOTS).agg(F.expr("count(*) AS frequency"))
+    return counted.withColumns(
+        {
+            "column_name": F.element_at(F.lit(list(names)), F.col("position")),
+            "is_null": F.expr("number IS NULL AND text IS NULL AND time IS NULL"),
+        }
+    )
+
+
+def null_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``position, column_name, row_count, null_count`` for each named column. NaN counts as null."""
+    present = ", ".join(f"count({quoted(name)})" for name in names)
+    counts = nan_to_null(table).selectExpr("count(*) AS row_count", f"array({present}) AS present")
+    return counts.select("row_count", F.posexplode("present")).select(
+        F.expr("pos + 1 AS position"),
+        F.get(F.lit(list(names)), "pos").alias("column_name"),
+        "row_count",
+        F.expr("row_count - col AS null_count"),
+    )

@@ -1,0 +1,129 @@
+"""Fit the three compared models to one small table, inside a task.
+
+MLlib spends hundreds of Spark jobs on a model, which suits one large table but not a catalog of small ones. Spark
+prepares, splits and judges those; only the arithmetic of fitting is here. Validation rows take part with weight 0,
+so they get predictions without any model being kept. ``targets`` has one column, or one 0/1 column per class.
+"""
+
+import math
+
+import numpy as np
+
+from gleanery.operators.modeling import settings
+from gleanery.operators.modeling.split import SEED
+
+_BINS = 32
+_CELLS_AT_ONCE = 100_000
+
+
+def _linear(features: np.ndarray, targets: np.ndarray, training: np.ndarray) -> np.ndarray:
+    design = np.column_stack([np.ones(len(features)), features])
+    known, wanted = design[training], targets[training]
+    if targets.shape[1] == 1:
+        return design @ np.linalg.lstsq(known, wanted, rcond=None)[0]
+
+    def chances(rows: np.ndarray) -> np.ndarray:
+        margins = rows @ weights
+        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    # Two classes share each weight half and half, so the usual binary penalty counts double.
+    penalty = np.diag([0.0] + [2.0 if targets.shape[1] == 2 else 1.0] * features.shape[1])
+    # Böhning's fixed bound on the Hessian (1992) makes every step an improvement.
+    inverse_bound = np.linalg.inv(known.T @ known / 2 + penalty)
+    weights = np.zeros((design.shape[1], targets.shape[1]))
+    for _ in range(settings.MAX_ITERATIONS):
+        step = inverse_bound @ (known.T @ (chances(known) - wanted) + penalty @ weights)
+        weights -= step
+        if np.abs(step).max() < 1e-5:
+            break
+    return chances(design)
+
+
+def _binned(features: np.ndarray, training: np.ndarray) -> np.ndarray:
+    edges = np.quantile(features[training], np.arange(1, _BINS) / _BINS, axis=0, method="midpoint")
+    return np.column_stack([np.searchsorted(np.unique(cuts), values) for cuts, values in zip(edges.T, features.T)])
+
+
+def _trees(bins: np.ndarray, sums: np.ndarray, depth: int, ridge: float, choose=None) -> np.ndarray:
+    """Grow several trees level by level, and return every row's leaf value in each.
+
+    ``sums`` is indexed by amount, tree and row; the first amount is the weight and the others are weighted targets.
+    ``choose`` may narrow down, for each node, the features that it could split on.
+    """
+    amounts, tree_count, row_count = sums.shape
+    sums, bins, width = sums.reshape(amounts, -1), np.tile(bins, (tree_count, 1)), bins.max() + 1
+    leaf = np.repeat(np.arange(tree_count), row_count)
+    growing = np.arange(len(leaf))
+
+    def merit(side: np.ndarray) -> np.ndarray:
+        return (side[1:] ** 2).sum(axis=0) / np.maximum(side[0] + ridge, 1)
+
+    for _ in range(depth):
+        nodes, node = np.unique(leaf[growing], return_inverse=True)
+        shape = (len(nodes), bins.shape[1], width)
+        cell = ((node[:, None] * shape[1] + np.arange(shape[1])) * width + bins[growing]).ravel()
+        counted = [np.bincount(cell, amount.repeat(shape[1]), math.prod(shape)) for amount in sums[:, growing]]
+        left = np.reshape(counted, (amounts, *shape)).cumsum(axis=3)
+        whole = left[..., -1:]
+        right = whole - left
+        gain = (merit(left) + merit(right) - merit(whole) * (1 + 1e-12)) * ((left[0] >= 1) & (right[0] >= 1))
+        gain = (gain * choose(gain.max(axis=2) > 0)[..., None] if choose else gain).reshape(len(nodes), -1)
+        feature, last_left_bin = np.divmod(gain.argmax(axis=1), width)
+        splits = (gain.max(axis=1) > 0)[node]
+        growing, node = growing[splits], node[splits]
+        if not len(growing):
+            break
+        leaf *= 2
+        leaf[growing] += bins[growing, feature[node]] > last_left_bin[node]
+    weight, *totals = (np.bincount(leaf, amount)[leaf] for amount in sums)
+    return (np.array(totals) / (weight + ridge)).reshape(amounts - 1, tree_count, row_count)
+
+
+def _forest(features: np.ndarray, targets: np.ndarray, training: np.ndarray) -> np.ndarray:
+    bins, random, centre = _binned(features, training), np.random.default_rng(SEED), targets[training].mean(axis=0)
+    tried = math.ceil(math.sqrt(bins.shape[1]) if targets.shape[1] > 1 else bins.shape[1] / 3)
+
+    def choose(splittable: np.ndarray) -> np.ndarray:
+        draws = random.random(splittable.shape) * splittable
+        return draws >= np.sort(draws, axis=1)[:, [-tried]]
+
+    total = np.zeros(targets.shape)
+    batch = max(1, _CELLS_AT_ONCE // (bins.size * targets.shape[1]))
+    for grown in range(0, settings.FOREST_TREES, batch):
+        copies = random.multinomial(training.sum(), training / training.sum(), min(batch, settings.FOREST_TREES - grown))
+        sums = np.stack([copies, *(copies * target for target in (targets - centre).T)])
+        total += _trees(bins, sums, settings.FOREST_DEPTH, 0.0, choose).sum(axis=1).T
+    return centre + total / settings.FOREST_TREES
+
+
+def _boosted(features: np.ndarray, targets: np.ndarray, training: np.ndarray) -> np.ndarray:
+    bins, has_classes = _binned(features, training), targets.shape[1] > 1
+    margins = np.full(targets.shape, 0.0 if has_classes else targets[training].mean())
+
+    def estimates() -> np.ndarray:
+        return (1 + np.tanh(margins / 2)) / 2 if has_classes else margins
+
+    for _ in range(settings.BOOSTED_TREES):
+        current = estimates()
+        curvature = current * (1 - current) if has_classes else np.ones(targets.shape)
+        sums = np.stack([curvature.T, (targets - current).T]) * training
+        margins += settings.LEARNING_RATE * _trees(bins, sums, settings.BOOSTED_DEPTH, ridge=1.0)[0].T
+    return estimates()
+
+
+def fit_small_models(columns: list, labels: list, is_training: list, class_count: int | None) -> list[tuple]:
+    """Per model its name, any error, and each row's prediction and probability of the greatest class."""
+    features, training = np.array(columns, dtype=float).T, np.array(is_training)
+    targets = np.eye(class_count)[np.array(labels, dtype=int)] if class_count else np.array(labels)[:, None]
+    results = []
+    for name, fit in {"logistic" if class_count else "linear": _linear, "forest": _forest, "boosted": _boosted}.items():
+        try:
+            with np.errstate(over="raise", invalid="raise"):
+                outputs = fit(np.asarray_chkfinite(features), np.asarray_chkfinite(targets), training)
+        except (ValueError, FloatingPointError) as error:
+            results.append((name, f"{type(error).__name__}: {error}", None, None))
+        else:
+            predictions = outputs.argmax(axis=1).astype(float) if class_count else outputs[:, 0]
+            results.append((name, None, predictions.tolist(), outputs[:, -1].tolist()))
+    return results
