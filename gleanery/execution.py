@@ -16,9 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gleanery.errors import GleaneryError
+from gleanery.functions.columns import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_RESULT_ROWS = 10_000
+FULL_SPLIT_BYTES = 32 << 20
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -69,10 +71,16 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for costly per-row work. Large scans stay as is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input before costly per-row work; it may be a single row group.
+
+    Rows are dealt out by their first column, usually an id. An input with at least a full split per core is divided
+    well enough by its scan, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
+    return rows.repartition(cores, quoted(rows.columns[0])) if size < cores * FULL_SPLIT_BYTES else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -7,27 +7,42 @@ from pyspark.sql import functions as F
 
 Expression = Callable[[Column], Column]
 
+_WITH_INDEXES = "transform({}, (item, index) -> named_struct('item', item, 'index', index))"
 
-def bind(value: Column | str, body: Expression) -> Column:
-    """Evaluate ``value`` once for ``body``. Used directly inside a lambda it would be evaluated per element."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
+def bind(value: Column | str, body: Expression | str) -> Column:
+    """Evaluate ``value`` once and hand it to ``body``, a Python function or an SQL lambda.
 
-def indexes(items: Column | str, keep: Expression | None = None) -> Column:
-    """The indexes, from 0, of all elements or of those that satisfy ``keep``."""
-    if keep is None:
-        return F.transform(items, lambda _, index: index)
-    return F.array_compact(F.transform(items, lambda item, index: F.when(keep(item), index)))
+    Used directly inside another lambda, a value would be evaluated again for every element.
+    """
+    if isinstance(body, str):
+        return F.call_function("transform", F.array(value), F.expr(body))[0]
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def take(items: Column | str, at: Column | str) -> Column:
-    """The elements at the given indexes."""
-    return bind(items, lambda source: F.transform(at, lambda index: F.get(source, index)))
+def let(name: str, value: str, body: str) -> str:
+    """:func:`bind` within SQL text."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def find(items: Column | str, condition: Expression) -> Column:
-    """The first element that satisfies the condition, or null."""
-    return F.get(F.filter(items, condition), 0)
+def _pair(left: Column | str, right: Column | str) -> Column:
+    return F.named_struct(F.lit("left"), left, F.lit("right"), right)
+
+
+def indexes(items: Column | str) -> Column:
+    """The indexes, from 0, of all elements."""
+    return F.transform(items, lambda _, index: index)
+
+
+def indexes_of_values(items: Column | str) -> Column:
+    """The indexes of the non-null elements."""
+    return bind(items, "items -> array_compact(transform(items, (item, index) -> if(item IS NULL, null, index)))")
+
+
+def take(items: Column | str, at: Column | str) -> Column:
+    """The elements at the given indexes; null if either array is."""
+    picked = "transform(pair.right, index -> get(pair.left, index))"
+    return bind(_pair(items, at), f"pair -> if(pair.left IS NULL, null, {picked})")
 
 
 def count(items: Column | str, condition: Expression) -> Column:
@@ -35,9 +50,14 @@ def count(items: Column | str, condition: Expression) -> Column:
     return F.array_size(F.filter(items, condition))
 
 
+def find(items: Column | str, condition: Expression) -> Column:
+    """The first element that satisfies the condition, or null."""
+    return F.get(F.filter(items, condition), 0)
+
+
 def null_count(items: Column | str) -> Column:
     """The number of null elements."""
-    return count(items, F.isnull)
+    return F.array_size(F.call_function("filter", items, F.expr("item -> item IS NULL")))
 
 
 def value_count(items: Column | str) -> Column:
@@ -45,110 +65,81 @@ def value_count(items: Column | str) -> Column:
     return F.array_size(F.array_compact(items))
 
 
-def fill_nulls(items: Column | str, fill: Column) -> Column:
-    """The elements with each null replaced by ``fill``."""
-    return bind(fill, lambda value: F.transform(items, lambda item: F.coalesce(item, value)))
+def distinct_count(items: Column | str) -> Column:
+    """The number of distinct non-null elements."""
+    return F.array_size(F.array_distinct(F.array_compact(items)))
 
 
-def total(numbers: Column | str, data_type: str = "bigint") -> Column:
-    """The sum of the elements, none of which may be null."""
-    return F.aggregate(numbers, F.lit(0).cast(data_type), lambda so_far, number: so_far + number)
+def fill_nulls(items: Column | str, fill: Column) -> Column:
+    """The elements with each null replaced by ``fill``."""
+    return bind(_pair(items, fill), "pair -> transform(pair.left, item -> coalesce(item, pair.right))")
 
 
-def sorted_values(items: Column | str) -> Column:
-    """The non-null elements in ascending order."""
-    return F.sort_array(F.array_compact(items))
+def total(counts: Column | str) -> Column:
+    """The sum of whole numbers, none of which may be null."""
+    return bind(counts, "counts -> aggregate(counts, 0L, (sum, count) -> sum + count)")
 
 
-def distinct_count(items: Column | str) -> Column:
-    """The number of distinct non-null elements."""
-    return F.array_size(F.array_distinct(F.array_compact(items)))
+def moments(numbers: Column | str) -> Column:
+    """``struct<count, mean, squares>`` of non-null numbers; the last is the sum of their squared deviations."""
+    mean = "if(array_min(xs) = array_max(xs), xs[0], try_divide(aggregate(xs, 0D, (sum, x) -> sum + x), size(xs)))"
+    squares = "aggregate(xs, 0D, (sum, x) -> sum + (x - mean) * (x - mean))"
+    found = f"named_struct('count', array_size(xs), 'mean', mean, 'squares', {squares})"
+    return bind(numbers, f"xs -> {let('mean', mean, found)}")
 
 
-def interpolate(low: Column, high: Column, position: Column) -> Column:
-    """The value at a fractional position, given the values at the whole positions around it."""
-    share = position % 1
-    return F.when(low == high, low).otherwise(low * (1 - share) + high * share)
+def interpolation(low: str, high: str, position: str) -> str:
+    """SQL for the value at a fractional position, given the values at the whole positions around it."""
+    return f"if({low} = {high}, {low}, {low} * (1 - ({position}) % 1) + {high} * (({position}) % 1))"
 
 
 def quantiles(numbers: Column | str, probabilities: list[float]) -> Column:
     """The exact, linearly interpolated quantiles of the non-null elements; nulls if there are none."""
-
-    def quantile(values: Column, probability: Column) -> Column:
-        position = (F.array_size(values) - 1) * probability
-        return interpolate(F.get(values, position.cast("int")), F.get(values, F.ceil(position).cast("int")), position)
-
-    return bind(sorted_values(numbers), lambda values: F.transform(F.lit(probabilities), lambda p: quantile(values, p)))
+    positions = (f"(array_size(xs) - 1) * double({probability})" for probability in probabilities)
+    values = (interpolation(f"get(xs, int({at}))", f"get(xs, int(ceil({at})))", at) for at in positions)
+    return bind(F.sort_array(F.array_compact(numbers)), f"xs -> array({', '.join(values)})")
 
 
 def median(numbers: Column | str) -> Column:
     """The exact median of the non-null elements; null if there are none."""
-    return F.get(quantiles(numbers, [0.5]), 0)
-
-
-def _run_starts(ordered: Column, key: Expression = lambda item: item) -> Column:
-    """The indexes at which the non-null key of a bound, sorted array changes."""
-    return F.array_compact(
-        F.transform(ordered, lambda item, at: F.when(~F.equal_null(key(item), key(F.get(ordered, at - 1))), at))
-    )
+    return quantiles(numbers, [0.5])[0]
 
 
 def frequencies(items: Column | str) -> Column:
     """``array<struct<frequency, value>>`` of the distinct non-null elements, in ascending order of value."""
-
-    def runs(values: Column, starts: Column) -> Column:
-        def run(start: Column, no: Column) -> Column:
-            end = F.coalesce(F.get(starts, no + 1), F.array_size(values))
-            return F.struct((end - start).alias("frequency"), F.get(values, start).alias("value"))
-
-        return F.transform(starts, run)
-
-    return bind(sorted_values(items), lambda values: bind(_run_starts(values), lambda starts: runs(values, starts)))
+    starts = "array_compact(transform(xs, (x, index) -> if(x <=> get(xs, index - 1), null, index)))"
+    runs = """transform(starts, (start, no) ->
+        named_struct('frequency', coalesce(get(starts, no + 1), size(xs)) - start, 'value', xs[start]))"""
+    return bind(F.sort_array(F.array_compact(items)), f"xs -> {let('starts', starts, runs)}")
 
 
 def mode(items: Column | str) -> Column:
     """``struct<frequency, value>`` of the most frequent non-null element, the smallest on a tie; null if none."""
-
-    def first_largest(counted: Column) -> Column:
-        counts = counted["frequency"]
-        return F.try_element_at(counted, F.array_position(counts, F.array_max(counts)).cast("int"))
-
-    return bind(frequencies(items), first_largest)
-
-
-def _with_indexes(items: Column | str) -> Column:
-    return F.transform(items, lambda item, index: F.struct(item.alias("item"), index.alias("index")))
+    return bind(frequencies(items), "runs -> get(runs, int(array_position(runs.frequency, array_max(runs.frequency))) - 1)")
 
 
 def ranks(items: Column | str) -> Column:
     """Each element's place, from 0, in ascending order. Equal elements keep their order."""
-    return F.sort_array(_with_indexes(F.sort_array(_with_indexes(items))["index"]))["index"]
+    ascending = f"sort_array({_WITH_INDEXES.format('items')}).index"
+    return bind(items, f"items -> sort_array({_WITH_INDEXES.format(ascending)}).index")
 
 
 def sorted_codes(items: Column | str) -> Column:
     """Each element's place, from 0, among the distinct elements in ascending order. None may be null."""
-
-    def codes(values: Column) -> Column:
-        runs = F.transform(frequencies(values), lambda counted, code: F.array_repeat(code, counted["frequency"]))
-        return take(F.flatten(runs), ranks(values))
-
-    return bind(items, codes)
+    in_order = "runs -> flatten(transform(runs, (run, code) -> array_repeat(code, run.frequency)))"
+    return bind(items, lambda values: take(bind(frequencies(values), in_order), ranks(values)))
 
 
 def first_occurrences(items: Column | str) -> Column:
-    """The ascending indexes of the elements that equal no earlier one."""
-    ordered = F.sort_array(_with_indexes(items))
-    return F.sort_array(bind(ordered, lambda pairs: take(pairs["index"], _run_starts(pairs, lambda p: p["item"]))))
+    """The ascending indexes of the non-null elements that equal no earlier one."""
+    firsts = "filter(pairs, (pair, no) -> NOT pair.item <=> get(pairs, no - 1).item)"
+    ordered = f"sort_array({_WITH_INDEXES.format('items')})"
+    return bind(items, f"items -> sort_array({let('pairs', ordered, firsts)}.index)")
 
 
 def fill_gaps(items: Column | str) -> Column:
     """Each null replaced by the nearest earlier element, else the nearest later one. One must be non-null."""
-
-    def stretch(values: Column, known: Column) -> Column:
-        def until_next(index: Column, no: Column) -> Column:
-            end = F.coalesce(F.get(known, no + 1), F.array_size(values))
-            return F.array_repeat(F.get(values, index), F.when(no == 0, end).otherwise(end - index))
-
-        return F.flatten(F.transform(known, until_next))
-
-    return bind(items, lambda values: bind(indexes(values, F.isnotnull), lambda known: stretch(values, known)))
+    known = "array_compact(transform(xs, (x, index) -> if(x IS NULL, null, index)))"
+    stretched = """flatten(transform(known, (index, no) ->
+        array_repeat(xs[index], coalesce(get(known, no + 1), size(xs)) - if(no = 0, 0, index))))"""
+    return bind(items, f"xs -> {let('known', known, stretched)}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleanery.errors import UnusableTableError
+from gleanery.functions.text import text_array
 
 # The default name of the unique number that gives a table's rows their order. It is not a data column.
 ROW_ID = "row_id"
@@ -93,9 +94,9 @@ def look_up(settings: Mapping[str, Any], name: Column | str = "column_name") ->
     """The setting for a row's ``name``, by default that of the column which a melted row belongs to; else null."""
     if not settings:
         return F.lit(None)
-    return F.try_element_at(F.map_from_arrays(F.lit(list(settings)), F.lit(list(settings.values()))), name)
+    return F.try_element_at(F.map_from_arrays(F.expr(text_array(settings)), F.lit(list(settings.values()))), name)
 
 
 def column_position(names: Sequence[str], name: str = "column_name") -> Column:
     """The position, from 1, of a melted row's column among ``names``."""
-    return F.array_position(F.lit(list(names)).cast("array<string>"), F.col(name)).cast("int")
+    return F.array_position(F.expr(text_array(names)), F.col(name)).cast("int")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gleanery.functions import arrays
 from gleanery.functions.arrays import Expression
 from gleanery.functions.parsing import is_plain_number
-from gleanery.functions.text import compose, or_empty
+from gleanery.functions.text import compose
 
 TABLE_TYPE = "array<struct<name: string, cells: array<string>>>"
 
@@ -23,20 +23,21 @@ def row_count(table: Column | str = "table") -> Column:
     return F.array_size(F.get(table, 0)["cells"])
 
 
-def null_cells(table: Column | str = "table", field: str = "cells") -> Column:
-    """The number of nulls in one array field of all columns."""
-    return arrays.total(F.transform(table, lambda column: arrays.null_count(column[field])))
+def null_cells(table: str = "table") -> Column:
+    """The number of null cells."""
+    return F.expr(f"aggregate({table}.cells, 0L, (sum, cells) -> sum + size(filter(cells, cell -> cell IS NULL)))")
 
 
 def per_column(tables: DataFrame, without: Sequence[str] = (), **fields: Expression) -> DataFrame:
     """Add, replace or drop fields of every column of every table, much as ``withColumns`` does for rows."""
-    kept = [name for name in tables.schema["table"].dataType.elementType.names if name not in (*fields, *without)]
 
-    def extended(column: Column) -> Column:
-        values = {name: column[name] for name in kept} | {name: field(column) for name, field in fields.items()}
-        return F.named_struct(*(part for name, value in values.items() for part in (F.lit(name), value)))
+    def changed(column: Column) -> Column:
+        result = column
+        for name, field in fields.items():
+            result = result.withField(name, field(column))
+        return result.dropFields(*without) if without else result
 
-    return tables.withColumn("table", F.transform("table", extended))
+    return tables.withColumn("table", F.transform("table", changed))
 
 
 def only_where(tables: DataFrame, condition: Column) -> DataFrame:
@@ -51,20 +52,20 @@ def holds_numbers(cells: Column) -> Column:
 
 def number_texts(numbers: Column) -> Column:
     """Numbers as text cells. Equal numbers read the same, and whole ones have no decimal point."""
-    return F.transform(numbers, lambda number: F.regexp_replace((number + 0.0).cast("string"), r"\.0\z", ""))
+    text = "if(x = rint(x) AND abs(x) < 1e15, string(bigint(x)), string(x))"
+    return arrays.bind(numbers, f"xs -> transform(xs, x -> {text})")
 
 
 def time_texts(times: Column) -> Column:
     """Times as text cells in one layout, which has no time of day if they are all at midnight."""
-    days = times.cast("array<date>")
-    all_midnight = days.cast("array<timestamp_ntz>") == times
-    return F.when(all_midnight, days.cast("array<string>")).otherwise(times.cast("array<string>"))
+    days, moments = "transform(times, t -> string(date(t)))", "transform(times, t -> string(t))"
+    return arrays.bind(times, f"times -> if(exists(times, t -> t != date(t)), {moments}, {days})")
 
 
 def explode_cells(tables: DataFrame, key: str, row_indexes: Column, **fields: str) -> DataFrame:
     """One row per cell: ``key``, ``row_no``, ``column_no``, ``column_name`` and, renamed, the given array fields."""
     # The outer explode keeps the optimizer from computing each table a second time to test it for emptiness.
-    columns = tables.select(key, row_indexes.alias("row_index"), F.posexplode_outer("table"))
+    columns = tables.select(key, row_indexes.alias("row_index"), F.posexplode_outer("table")).dropna(subset="pos")
     arrays_or_empty = (f"coalesce(col.{field}, array()) AS {name}" for name, field in fields.items())
     columns = columns.selectExpr(key, "row_index", "pos + 1 AS column_no", "col.name AS column_name", *arrays_or_empty)
     cells = columns.select(key, "column_no", "column_name", F.inline(F.arrays_zip("row_index", *fields)))
@@ -73,25 +74,16 @@ def explode_cells(tables: DataFrame, key: str, row_indexes: Column, **fields: st
 
 def transpose(columns: Column) -> Column:
     """Equally long arrays, one per column, as arrays with one per row."""
-
-    def rows(source: Column) -> Column:
-        return F.transform(F.get(source, 0), lambda _, no: F.transform(source, lambda cells: F.get(cells, no)))
-
-    return arrays.bind(columns, rows)
+    return arrays.bind(columns, "cs -> transform(get(cs, 0), (cell, no) -> transform(cs, cells -> get(cells, no)))")
 
 
 def rows_to_csv(rows: Column, line_end: str = "\n") -> Column:
     """Rows of text cells as CSV with minimal quoting and without a final line end. Nulls are empty cells."""
-
-    def quoted(cell: Column) -> Column:
-        doubled = F.replace(cell, F.lit('"'), F.lit('""'))
-        return F.when(cell.rlike('[,"\r\n]'), compose('"', doubled, '"')).otherwise(or_empty(cell))
-
-    def line(row: Column) -> Column:
-        # A lone blank cell is quoted, or its line would be skipped when the text is read again.
-        return F.regexp_replace(F.array_join(F.transform(row, quoted), ","), r"(?U)\A(\s*+)\z", '"$1"')
-
-    return F.array_join(F.transform(rows, line), line_end)
+    # A lone blank cell is quoted too, or its line would be skipped when the text is read again.
+    needs_quotes = r"""cell RLIKE '[,"\r\n]' OR size(cells) = 1 AND NOT coalesce(cell RLIKE r'(?U)\S', false)"""
+    quoted = """concat_ws('', '"', replace(cell, '"', '""'), '"')"""
+    line = f"array_join(transform(cells, cell -> if({needs_quotes}, {quoted}, cell)), ',', '')"
+    return F.array_join(arrays.bind(rows, f"rows -> transform(rows, cells -> {line})"), line_end)
 
 
 def table_to_csv(table: Column) -> Column:

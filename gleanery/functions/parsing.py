@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import first_match, strip
+from gleanery.functions.text import first_match
 
 # Stricter than a cast, which also accepts '1d', '12f' and 'nan'.
 PLAIN_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
@@ -32,9 +32,14 @@ _LAYOUT_PARTS = {
 }
 
 
-def is_plain_number(text: Column) -> Column:
+def unless_a_word(name: str) -> Column:
+    """The named text column, but null where it starts with a letter. That cheaply rules out numbers and dates."""
+    return F.expr(f"if({name} >= '가' OR {name} BETWEEN 'a' AND '{{' OR {name} >= 'A' AND {name} < '[', null, {name})")
+
+
+def is_plain_number(text: Column | str) -> Column:
     """Whether the text is a decimal number with an optional sign and exponent."""
-    return text.rlike(PLAIN_NUMBER)
+    return F.regexp_like(text, F.lit(PLAIN_NUMBER))
 
 
 def plain_number(text: Column | str) -> Column:
@@ -44,38 +49,51 @@ def plain_number(text: Column | str) -> Column:
 
 def without_number_format(text: Column | str) -> Column:
     """The text without thousands separators and percent signs, and with an ASCII minus."""
-    return F.translate(text, "\N{MINUS SIGN},%", "-")
+    return F.replace(F.replace(F.replace(text, F.lit(",")), F.lit("%")), F.lit("\N{MINUS SIGN}"), F.lit("-"))
 
 
-def formatted_number(text: Column | str) -> Column:
+def formatted_number(text: Column) -> Column:
     """The value of a number written for people, such as ``8,100[2]`` or ``35%`` (which is 35), or null."""
-    return plain_number(without_number_format(F.regexp_replace(text, r"\[[^\]]*+\]", "")))
+    without_notes = F.when(text.contains("["), F.regexp_replace(text, r"\[[^\]]*+\]", ""))
+    return plain_number(without_number_format(F.coalesce(without_notes, text)))
 
 
 def _layout_pattern(*layouts: str) -> str:
     shapes = re.sub(r"yyyy|MM|dd|HH|mm|ss|\.", lambda part: _LAYOUT_PARTS[part[0]], "|".join(layouts))
-    return rf"(?U)\A\s*+(?:{shapes})\s*+\z"
+    return rf"(?U)\A\s*+({shapes})\s*+\z"
 
 
-def _time_of(text: Column) -> Column:
-    """The time of a text in any of the layouts; null for a day that does not exist."""
-    year_first = F.regexp_replace(strip(text), r"\A(\d\d)/(\d\d)/(\d{4})", "$3$1$2")
-    return F.regexp_replace(year_first, r"\A(\d{4})\D?(\d\d)\D?(\d\d)", "$1-$2-$3").try_cast("timestamp_ntz")
+def _rewrite(layout: str) -> tuple[str, str, str]:
+    """The SQL function, with its two arguments, that turns a text in this layout into one that can be cast."""
+    match layout:
+        case "MM/dd/yyyy":
+            return "regexp_replace", "(..)/(..)/(....)", "$3-$1-$2"
+        case "yyyyMMdd":
+            return "regexp_replace", "(....)(..)(..)", "$1-$2-$3"
+        case _:
+            return "replace", layout[len("yyyy")], "-"
 
 
 def parse_date(text: Column, layout: str) -> Column:
     """The time of a text that is a real date in ``layout``, one of ``DATE_LAYOUTS``, or null."""
-    return F.when(text.rlike(_layout_pattern(layout)), _time_of(text))
+    function, *arguments = _rewrite(layout)
+    fitting = first_match(text, _layout_pattern(layout))
+    return F.call_function(function, fitting, *map(F.lit, arguments)).try_cast("timestamp_ntz")
 
 
-def recognise_date(text: Column) -> Column:
-    """``struct<layout_no, time>`` of a text shaped like one of ``DATE_LAYOUTS``, or null.
+def recognise_date(text: Column | str) -> Column:
+    """``struct<layout_no, layout, time>`` of a text shaped like one of ``DATE_LAYOUTS``, or null.
 
     ``time`` is null if the day does not exist.
     """
-    layout_no = F.coalesce(*(F.when(text.rlike(_layout_pattern(name)), no) for no, name in enumerate(DATE_LAYOUTS)))
-    found = F.struct(layout_no.alias("layout_no"), _time_of(text).alias("time"))
-    return F.when(text.rlike(_layout_pattern(*DATE_LAYOUTS)), found)
+    time = "try_cast({}(fitting, '{}', '{}') AS timestamp_ntz)"
+    cases = (
+        f"WHEN fitting RLIKE r'{_layout_pattern(layout)}' "
+        f"THEN named_struct('layout_no', {no}, 'layout', '{layout}', 'time', {time.format(*_rewrite(layout))})"
+        for no, layout in enumerate(DATE_LAYOUTS)
+    )
+    fits = F.regexp_extract_all(text, F.lit(_layout_pattern(*DATE_LAYOUTS)))
+    return F.get(F.call_function("transform", fits, F.expr(f"fitting -> CASE {' '.join(cases)} END")), 0)
 
 
 def minute_text(time: Column) -> Column:

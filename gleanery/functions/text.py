@@ -40,10 +40,15 @@ def squash(name: Column | str) -> Column:
     return F.translate(F.lower(name), "_ ", "")
 
 
-def contains_any(text: Column, words: Iterable[str]) -> Column:
-    """Whether any of the words occurs literally in the text."""
-    pattern = "|".join(rf"\Q{word}\E" for word in words)
-    return text.rlike(pattern) if pattern else F.lit(False)
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for an array of literal texts."""
+    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return f"CAST(array({', '.join(literals)}) AS array<string>)"
+
+
+def containing_any(text: str, words: Iterable[str]) -> str:
+    """SQL for whether any of the words occurs literally in the SQL expression ``text``."""
+    return f"exists({text_array(words)}, word -> contains({text}, word))"
 
 
 def first_match(text: Column | str, pattern: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import or_empty
+from gleanery.functions.text import or_empty, text_array
 
 # Words too common in file names and questions to identify a document.
 STOP_WORDS = (
@@ -29,13 +29,13 @@ MIN_TOKEN_LENGTH = 2
 def written_tokens(text: Column | str) -> Column:
     """The distinct lower-case words of a text, without numbers, single characters and stop words."""
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"([0-9a-z가-힣]{{{MIN_TOKEN_LENGTH},}})"))
-    return F.array_except(F.filter(words, lambda word: word.rlike("[^0-9]")), F.lit(STOP_WORDS))
+    return F.array_except(F.filter(words, lambda word: word.rlike("[^0-9]")), F.expr(text_array(STOP_WORDS)))
 
 
 def with_synonyms(tokens: Column | str) -> Column:
     """The tokens and their synonyms."""
     return F.aggregate(
-        F.lit(SYNONYMS),
+        F.expr(f"array({', '.join(map(text_array, SYNONYMS))})"),
         tokens,
         lambda found, pair: F.when(F.arrays_overlap(found, pair), F.array_union(found, pair)).otherwise(found),
     )

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.errors import GleaneryError
 from gleanery.execution import concurrently, materialize, settle, spread
 from gleanery.functions.inline_tables import only_where
 from gleanery.functions.urls import DATASET_HUB
@@ -53,7 +54,7 @@ def collect(
 ) -> DataFrame:
     """Handle the new deliveries of the given days, by default of all. Returns the inserted and updated documents."""
     if archives is None and payloads is None:
-        raise ValueError("There is nothing to collect without archives or payloads.")
+        raise GleaneryError("There is nothing to collect without archives or payloads.")
 
     def fresh(landed: DataFrame, id_column: str, source_type: str) -> DataFrame:
         due = drop_redeliveries(landed if days is None else _on_days(landed, days), id_column)

@@ -73,9 +73,9 @@ def audit_table(table: DataFrame, output: str, order_by: str = ROW_ID) -> DataFr
     return _write(output, summary=audit.summary.coalesce(1), cleaned=audit.table, worst_columns=audit.worst_columns)
 
 
-def explore_table(table: DataFrame, output: str) -> DataFrame:
+def explore_table(table: DataFrame, output: str, key: str = ROW_ID) -> DataFrame:
     """Write the exploration ``report``, which is returned, and the findings behind it."""
-    found = explore(table)
+    found = explore(table, key)
     findings = {name: finding.coalesce(1) for name, finding in vars(found).items() if name != "report"}
     return _write(output, report=found.report.hint("rebalance"), **findings)
 

@@ -1,16 +1,21 @@
 """Find the text columns that really hold numbers or dates, and convert them."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.execution import spread
 from gleanery.functions.columns import column, melt, nan_to_null, text_columns
-from gleanery.functions.parsing import DATE_LAYOUTS, formatted_number, parse_date, recognise_date
+from gleanery.functions.parsing import DATE_LAYOUTS, formatted_number, parse_date, recognise_date, unless_a_word
 
 # The share of all rows, empty ones included, that must parse for a column to be converted.
 MIN_PARSED_SHARE = 0.6
 
+# The ways to read a cell, besides each of the date layouts.
+AS_STORED, AS_NUMBER = "stored", "number"
+
 
 @dataclass(frozen=True)
 class Conversions:
@@ -19,6 +24,21 @@ class Conversions:
     numbers: list[str]
     dates: dict[str, str]
 
+    @classmethod
+    def decide(cls, names: Sequence[str], cells: Mapping[tuple[str, str], int], min_share: float) -> "Conversions":
+        """Decide from the number of cells per column and reading. Numbers take precedence over dates."""
+
+        def share(name: str, reading: str) -> float:
+            return cells.get((name, reading), 0) / cells.get((name, AS_STORED), 1)
+
+        numbers = [name for name in names if share(name, AS_NUMBER) >= min_share]
+        best = {name: max(DATE_LAYOUTS, key=lambda layout: share(name, layout)) for name in names if name not in numbers}
+        return cls(numbers, {name: layout for name, layout in best.items() if share(name, layout) >= min_share})
+
+    def reading(self, name: str) -> str:
+        """How the named column is read."""
+        return AS_NUMBER if name in self.numbers else self.dates.get(name, AS_STORED)
+
     def apply(self, table: DataFrame) -> DataFrame:
         """Convert the columns. Cells that do not parse, and NaN anywhere, become null."""
         converted = {name: formatted_number(column(name)) for name in self.numbers}
@@ -26,30 +46,23 @@ class Conversions:
         return nan_to_null(table).withColumns(converted)
 
 
-def infer_conversions(table: DataFrame, min_share: float = MIN_PARSED_SHARE, dates: bool = True) -> Conversions:
-    """Test every cell of every text column in one pass. Numbers take precedence over dates."""
+def with_readings(values: DataFrame) -> DataFrame:
+    """One row for each ``reading`` that a row's ``text`` allows, with its value ``as_number`` or ``as_time``."""
+    candidates = values.withColumn("candidate", unless_a_word("text"))
+    parsed = candidates.withColumns({"parsed": formatted_number(F.col("candidate")), "date": recognise_date("candidate")})
+    readings = f"stack(3, '{AS_STORED}', null, null, '{AS_NUMBER}', parsed, null, date.layout, null, date.time)"
+    allowed = f"reading = '{AS_STORED}' OR as_number IS NOT NULL OR as_time IS NOT NULL"
+    return parsed.selectExpr(*values.columns, f"{readings} AS (reading, as_number, as_time)").where(allowed)
+
+
+def infer_conversions(table: DataFrame, min_share: float = MIN_PARSED_SHARE) -> Conversions:
+    """Judge every text column by all its cells, in one pass. Each distinct text is parsed only once."""
     names = text_columns(table)
-    # Most text starts with a letter and needs no further look.
-    cell = F.when(~F.col("value").rlike(r"\A\p{L}"), F.col("value"))
-    date = recognise_date(F.col("value")) if dates else F.lit(None).cast("struct<layout_no: int, time: date>")
-    tested = melt(table, names).withColumn("value", cell).withColumn("date", date)
-    counts = (
-        tested.groupBy("column_name", F.expr("nvl2(date.time, date.layout_no, null) AS layout_no"))
-        .agg(F.expr("count(*) AS cells"), F.count(formatted_number("value")).alias("numbers"))
-        .collect()
-    )
-    conversions = Conversions([], {})
-    for name in names:
-        groups = [group for group in counts if group.column_name == name]
-        rows = max(1, sum(group.cells for group in groups))
-        fits = {group.layout_no: group.cells for group in groups if group.layout_no is not None}
-        if sum(group.numbers for group in groups) / rows >= min_share:
-            conversions.numbers.append(name)
-        elif fits and max(fits.values()) / rows >= min_share:
-            conversions.dates[name] = DATE_LAYOUTS[max(sorted(fits), key=fits.get)]
-    return conversions
-
-
-def coerce_types(table: DataFrame, min_share: float = MIN_PARSED_SHARE, dates: bool = True) -> DataFrame:
-    """The table with its numbers and, unless ``dates`` is false, its dates recovered from text."""
-    return infer_conversions(table, min_share, dates).apply(table)
+    values = melt(table, names).groupBy("column_name", unless_a_word("value").alias("text")).count()
+    counts = with_readings(values).groupBy("column_name", "reading").sum("count").collect()
+    return Conversions.decide(names, {(name, reading): cells for name, reading, cells in counts}, min_share)
+
+
+def coerce_types(table: DataFrame, min_share: float = MIN_PARSED_SHARE) -> DataFrame:
+    """The table with its numbers and dates recovered from text."""
+    return infer_conversions(table, min_share).apply(spread(table))

@@ -9,8 +9,7 @@ from gleanery.operators.common.ordering import fill_from_neighbours
 
 def fill_dates(table: DataFrame, name: str, order_by: str = ROW_ID) -> DataFrame:
     """Add ``filled_at``, the row's date or a neighbour's, and ``filled_from``: own, earlier or later."""
-    here, source = column(order_by), F.col("_donor.position")
-    donor = F.when(column(name).isNotNull(), F.struct(here.alias("position"), column(name).alias("time")))
+    here, source = column(order_by), F.col("_source")
+    known = {"filled_at": column(name), "_source": F.when(column(name).isNotNull(), here)}
     origin = F.when(source == here, "own").when(source < here, "earlier").when(source > here, "later")
-    filled = fill_from_neighbours(table, {"_donor": donor}, order_by)
-    return filled.withColumns({"filled_at": F.col("_donor.time"), "filled_from": origin}).drop("_donor")
+    return fill_from_neighbours(table, known, order_by).withColumn("filled_from", origin).drop("_source")

@@ -58,7 +58,7 @@ def clean_inline_tables(tables: DataFrame, target: str, rules: MissingValueRules
     Added are ``kept_rows``, the original indexes of the remaining rows, and ``actions``, the steps in order.
     """
     target_cells = arrays.find("table", lambda column: column["name"] == F.col("_target"))["cells"]
-    kept_rows = F.coalesce(arrays.indexes(target_cells, F.isnotnull), arrays.indexes(F.get("table", 0)["cells"]))
+    kept_rows = F.coalesce(arrays.indexes_of_values(target_cells), arrays.indexes(F.get("table", 0)["cells"]))
     tables = tables.withColumn("_target", non_empty(target))
     tables = tables.withColumns({"kept_rows": kept_rows, "_dropped_rows": arrays.null_count(target_cells)})
     tables = per_column(tables, cells=lambda column: arrays.take(column["cells"], "kept_rows"))
@@ -152,7 +152,7 @@ def preprocess_inline_tables(tables: DataFrame) -> DataFrame:
     tables = per_column(
         tables,
         cells=lambda column: F.when(column["numbers"].isNull(), arrays.take(column["cells"], "kept_rows")),
-        numbers=lambda column: F.when(column["numbers"].isNotNull(), arrays.take(column["numbers"], "kept_rows")),
+        numbers=lambda column: arrays.take(column["numbers"], "kept_rows"),
         sentinel=lambda column: F.when(F.col("_is_heart") & column["name"].isin(*IMPOSSIBLE_ZEROS), 0.0),
     )
 

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import contains_any
+from gleanery.functions.arrays import bind
+from gleanery.functions.text import containing_any
 
 # The actions as they appear in cleaning reports and manifests.
 DROP_ROWS = "drop_rows"
@@ -43,20 +44,20 @@ class MissingValueRules:
         ``stats`` is a struct of ``name``, ``null_count``, ``value_count``, ``distinct_count``, ``number_count`` and
         ``date_count``, the number of values in the column's best date layout.
         """
-        nulls, values = stats["null_count"], stats["value_count"]
-
-        def share(counted: str) -> Column:
-            return F.try_divide(stats[counted], values)
-
-        named_as_id = contains_any(F.translate(F.lower(stats["name"]), "_-", ""), self.identifier_keywords)
-        nearly_unique = share("distinct_count") >= self.min_identifier_distinct_share
-        return (
-            F.when(nulls == 0, F.lit(None).cast("string"))
-            .when(F.try_divide(nulls, nulls + values) >= self.drop_threshold, DROP_COLUMN)
-            .when(share("date_count") >= self.min_date_share, FILL_DATES if self.fill_dates else PARSE_DATES)
-            .when(named_as_id | (nearly_unique & (values >= self.min_identifier_values)), FILL_UNKNOWN)
-            .when(share("number_count") >= self.min_number_share, FILL_MEDIAN)
-            .otherwise(FILL_MODE)
+        return bind(
+            stats,
+            f"""c -> CASE
+                WHEN c.null_count = 0 THEN null
+                WHEN c.null_count / (c.null_count + c.value_count) >= {self.drop_threshold} THEN '{DROP_COLUMN}'
+                WHEN try_divide(c.date_count, c.value_count) >= {self.min_date_share}
+                    THEN '{FILL_DATES if self.fill_dates else PARSE_DATES}'
+                WHEN {containing_any("translate(lower(c.name), '_-', '')", self.identifier_keywords)}
+                    OR c.value_count >= {self.min_identifier_values}
+                    AND try_divide(c.distinct_count, c.value_count) >= {self.min_identifier_distinct_share}
+                    THEN '{FILL_UNKNOWN}'
+                WHEN try_divide(c.number_count, c.value_count) >= {self.min_number_share} THEN '{FILL_MEDIAN}'
+                ELSE '{FILL_MODE}'
+            END""",
         )
 
 

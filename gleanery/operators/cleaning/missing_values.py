@@ -6,9 +6,16 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import concurrently, local_frame
+from gleanery.execution import concurrently, local_frame, spread
 from gleanery.functions.columns import ROW_ID, column, nan_to_null, other_columns, require_columns, text_columns
-from gleanery.functions.parsing import DATE_LAYOUTS, is_plain_number, parse_date, plain_number, recognise_date
+from gleanery.functions.parsing import (
+    DATE_LAYOUTS,
+    is_plain_number,
+    parse_date,
+    plain_number,
+    recognise_date,
+    unless_a_word,
+)
 from gleanery.operators.cleaning.missing_rules import (
     DEFAULT_RULES,
     DROP_COLUMN,
@@ -144,9 +151,9 @@ def _as_number(table: DataFrame, name: str) -> Column:
 
 def _decide(table: DataFrame, names: Sequence[str], rules: MissingValueRules) -> DataFrame:
     """One row per column with the fields of a ``Step`` but the median. Each distinct value is parsed only once."""
-    values = value_counts(table, names).withColumns(
-        {"date": recognise_date(F.col("text")), "is_number": F.isnotnull("number") | is_plain_number(F.col("text"))}
-    )
+    candidate = unless_a_word("text")
+    tests = {"date": recognise_date(candidate), "is_number": F.isnotnull("number") | is_plain_number(candidate)}
+    values = value_counts(spread(table), names).withColumns(tests)
 
     def cells(condition: str) -> str:
         return f"sum(if({condition}, frequency, 0))"
@@ -162,7 +169,7 @@ def _decide(table: DataFrame, names: Sequence[str], rules: MissingValueRules) ->
         F.expr("min_by(text, struct(-frequency, text)) FILTER (WHERE text IS NOT NULL) AS mode"),
     )
     best_layout = F.expr("int(array_position(layout_counts, date_count)) - 1")
-    return stats.withColumn("action", rules.action(F.struct(*stats.columns))).select(
+    return stats.withColumn("action", rules.action(F.expr("struct(*)"))).select(
         F.col("name").alias("column_name"),
         "action",
         "null_count",

@@ -41,9 +41,13 @@ class Audit(Preprocessed):
     worst_columns: DataFrame
 
 
+def _tidy_name(name: str) -> str:
+    return name.strip(WHITE_SPACE).lower().replace(" ", "_")
+
+
 def normalize_column_names(table: DataFrame) -> DataFrame:
     """Strip and lower-case the column names, with underscores for spaces."""
-    names = [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in table.columns]
+    names = list(map(_tidy_name, table.columns))
     if len(set(names)) < len(names):
         raise UnusableTableError("Some column names differ only in case or spacing.")
     return table.toDF(*names)
@@ -69,7 +73,7 @@ def preprocess(table: DataFrame, zero_columns: Sequence[str] | None = None, orde
 
     Numbers take the exact median of the kept rows; other columns take ``missing`` and are stripped.
     """
-    table = normalize_column_names(table)
+    table, order_by = normalize_column_names(table), _tidy_name(order_by)
     zero_columns = impossible_zero_columns(table) if zero_columns is None else zero_columns
     names, numbers = other_columns(table, order_by), numeric_columns(table, order_by)
     unique = materialize(drop_duplicate_rows(table, order_by, count_as="_removed"))

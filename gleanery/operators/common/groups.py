@@ -9,8 +9,8 @@ from gleanery.execution import spread
 
 
 def drop_redeliveries(landed: DataFrame, id_column: str) -> DataFrame:
-    """One row per id of a scan in which rows with the same id are copies."""
-    return spread(landed, id_column).dropDuplicates([id_column])
+    """One row per id of a table in which rows with the same id are copies, ready for costly work on each."""
+    return spread(landed.dropDuplicates([id_column]))
 
 
 def _extreme_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:

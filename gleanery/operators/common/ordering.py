@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
-from gleanery.execution import SMALL_RESULT_ROWS, local_frame, settle
-from gleanery.functions.columns import column
+from gleanery.execution import SMALL_RESULT_ROWS, local_frame, materialize, settle
+from gleanery.functions.columns import ROW_ID, column, quoted
 from gleanery.operators.common.groups import top_rows
 
 # The last bound also limits what is collected and broadcast here: one key or summary per range.
@@ -40,22 +40,26 @@ class Order:
         return self._rows.count() if self._known_count is None else self._known_count
 
     @cached_property
-    def range_no(self) -> Column:
-        """The number of a row's range. The bounds come from a sample, but only balance depends on them."""
+    def _bounds(self) -> tuple[int, Column]:
+        """The number of range bounds and their sorted array. They come from a sample; only balance depends on it."""
         keys = self._rows.select(self._key.alias("key"))
         wanted = self._range_count(self.row_count)
         sample = keys.sample(min(1.0, wanted / max(self.row_count, 1)), seed=0).limit(2 * wanted)
-        found = F.sort_array(F.collect_set("key"))
-        size, text = sample.agg(F.size(found), F.to_json(found)).first()
-        bounds = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(self._key >= F.try_element_at(bounds, passed + step), passed + step).otherwise(passed)
-
-        # Binary search: try to advance by each power of two, largest first.
-        steps = [1 << bit for bit in reversed(range(max(size, 1).bit_length()))]
-        bounds_passed = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return -bounds_passed if self._descending else bounds_passed
+        size, text = sample.selectExpr("size(collect_set(key))", "to_json(sort_array(collect_set(key)))").first()
+        return size, F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
+
+    def with_range(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's range, which grows with the order."""
+        size, bounds = self._bounds
+        # A binary search, unrolled so that it compiles: try to advance by each power of two, largest first.
+        steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+        searches = (
+            f"_passed{no} + if(_key >= get(_bounds, _passed{no} + {step - 1}), {step}, 0) AS _passed{no + 1}"
+            for no, step in enumerate(steps)
+        )
+        searched = rows.withColumns({"_key": self._key, "_bounds": bounds}).selectExpr("*", "0 AS _passed0", *searches)
+        sign = "-" if self._descending else ""
+        return searched.selectExpr(*map(quoted, rows.columns), f"{sign}_passed{len(steps)} AS {_RANGE}")
 
     def so_far(self, *partition: str) -> WindowSpec:
         """The window from the start of a row's partition to the row."""
@@ -70,17 +74,16 @@ class Order:
 class AnyOrder(Order):
     """Some repeatable order of rows that are unique in the given columns. It takes no pass over the data."""
 
-    @cached_property
-    def range_no(self) -> Column:
-        """A hash bucket of the key."""
-        return F.pmod(F.hash(self._key), self._range_count(0))
+    def with_range(self, rows: DataFrame) -> DataFrame:
+        """Add a hash bucket of each row's key as its range."""
+        return rows.withColumn(_RANGE, F.pmod(F.hash(self._key), self._range_count(0)))
 
 
 def with_running_sum(rows: DataFrame, name: str, amount: Column, order: Order, per: Sequence[str] = ()) -> DataFrame:
     """Add the sum of a whole, non-null ``amount`` over all rows up to the current one, overall or ``per`` group."""
     if per and order.row_count <= SMALL_RESULT_ROWS:
         return rows.withColumn(name, F.sum(amount).over(order.so_far(*per)))
-    ranged = rows.withColumn(_RANGE, order.range_no)
+    ranged = order.with_range(rows)
     piece = [_GROUP, _RANGE] if per else [_RANGE]
     if per:
         # In a struct, null keys are equal, so they form a group like any other.
@@ -101,6 +104,13 @@ def with_row_number(rows: DataFrame, name: str, order: Order, per: Sequence[str]
     return with_running_sum(rows, name, F.lit(1), order, per)
 
 
+def with_line_numbers(files: DataFrame, name: str = ROW_ID) -> DataFrame:
+    """Put a first column that numbers the rows of a file scan from 1, by file name and place in the file."""
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    placed = materialize(files.withColumn("_place", place))
+    return with_row_number(placed, name, Order(placed, "_place")).select(*map(quoted, [name, *files.columns]))
+
+
 def with_rank(statistics: DataFrame, by: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
     """Add an int ``rank`` from 1 to the result of an aggregation, which is usually small but need not be."""
     settled = settle(statistics)
@@ -113,7 +123,7 @@ def with_rank(statistics: DataFrame, by: Sequence[Column | str], per: Sequence[s
 def fill_from_neighbours(table: DataFrame, fills: Mapping[str, Column], order_by: str) -> DataFrame:
     """Set each named column to its expression, or where that is null to the nearest earlier, else later, value."""
     order = Order(table, column(order_by))
-    ranged = table.withColumns({_RANGE: order.range_no, **fills})
+    ranged = order.with_range(table).withColumns(fills)
     carriers = {name: f"_carried_{no}" for no, name in enumerate(fills)}
 
     def edge(pick) -> Column:

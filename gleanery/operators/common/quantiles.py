@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.execution import broadcast_if_small, settle
-from gleanery.functions.arrays import interpolate
+from gleanery.functions.arrays import interpolation
 from gleanery.functions.columns import melt_numbers
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -53,19 +53,16 @@ def order_statistics(values: DataFrame, keys: Sequence[str], ranks: Column) -> D
         inside = values.join(broadcast_if_small(settle(unfinished)), list(keys)).where("value BETWEEN low AND high")
         finer = narrowed(_count_buckets(inside, [*search, "rank"], _NEXT_BUCKET))
         searches = settle(searches.where("low = high").unionByName(finer))
-    return searches.selectExpr(*search, "low AS value")
+    return (searches.coalesce(1) if searches.isLocal() else searches).selectExpr(*search, "low AS value")
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: dict[str, float]) -> DataFrame:
     """``keys, value_count`` and one linearly interpolated quantile per name in ``probabilities``."""
     positions = {name: f"(value_count - 1) * double({probability})" for name, probability in probabilities.items()}
     ranks = F.expr(f"array({', '.join(f'floor({at}), ceil({at})' for at in positions.values())})")
-
-    def at_slot(slot: int) -> Column:
-        return F.expr(f"max(value) FILTER (WHERE slot = {slot})")
-
+    at_slot = "max(if(slot = {}, value, null))".format
     quantiles = [
-        interpolate(at_slot(2 * no), at_slot(2 * no + 1), F.expr(position)).alias(name)
+        F.expr(f"{interpolation(at_slot(2 * no), at_slot(2 * no + 1), position)} AS {name}")
         for no, (name, position) in enumerate(positions.items())
     ]
     return order_statistics(values, keys, ranks).groupBy(*keys, "value_count").agg(*quantiles)

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from gleanery.errors import UnusableTableError
 from gleanery.functions.columns import nan_to_null, numeric_columns, quoted, time_columns
+from gleanery.functions.text import text_array
 
 _SLOTS = {"number": "double", "digits": "string", "text": "string", "time": "timestamp_ntz"}
 
 
-def typed_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
+def typed_cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, with its column's ``position`` from 1 and its value in ``number``, ``text`` or ``time``.
 
     ``digits`` tells apart the long integers and decimals that are equal as doubles.
@@ -27,15 +28,20 @@ def typed_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
             used.add("digits")
         slots = (f"CAST({quoted(name) if slot in used else 'null'} AS {kind})" for slot, kind in _SLOTS.items())
         rows.append(f"{position}, {', '.join(slots)}")
-    return nan_to_null(table).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (position, {', '.join(_SLOTS)})")
+    cells = f"stack({len(rows)}, {', '.join(rows)}) AS (position, {', '.join(_SLOTS)})"
+    return nan_to_null(table).selectExpr(*keep, cells)
 
 
-def value_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The distinct :func:`typed_cells` with their ``column_name``, ``frequency`` and ``is_null``."""
-    counted = typed_cells(table, names).groupBy("position", *_SLOTS).agg(F.expr("count(*) AS frequency"))
+def value_counts(table: DataFrame, names: Sequence[str], among: Column | None = None) -> DataFrame:
+    """The distinct :func:`typed_cells` with their ``column_name``, ``is_null`` and ``frequency``.
+
+    ``chosen`` is their frequency in the rows that satisfy ``among``.
+    """
+    cells = typed_cells(table.withColumn("_chosen", F.lit(True) if among is None else among), names, keep=["_chosen"])
+    counted = cells.groupBy("position", *_SLOTS).agg(F.expr("count(*) AS frequency"), F.expr("count_if(_chosen) AS chosen"))
     return counted.withColumns(
         {
-            "column_name": F.element_at(F.lit(list(names)), F.col("position")),
+            "column_name": F.expr(f"element_at({text_array(names)}, position)"),
             "is_null": F.expr("number IS NULL AND text IS NULL AND time IS NULL"),
         }
     )
@@ -47,7 +53,7 @@ def null_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     counts = nan_to_null(table).selectExpr("count(*) AS row_count", f"array({present}) AS present")
     return counts.select("row_count", F.posexplode("present")).select(
         F.expr("pos + 1 AS position"),
-        F.get(F.lit(list(names)), "pos").alias("column_name"),
+        F.expr(f"{text_array(names)}[pos] AS column_name"),
         "row_count",
         F.expr("row_count - col AS null_count"),
     )

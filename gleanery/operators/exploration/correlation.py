@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.columns import quoted
+from gleanery.functions.text import text_array
 from gleanery.operators.common.groups import top_rows
 from gleanery.operators.exploration.measures import TOP_MEASURES
 
@@ -16,14 +17,14 @@ def _correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     slots = {name: f"v{no}" for no, name in enumerate(dict.fromkeys(name for pair in pairs for name in pair))}
     numbers = table.selectExpr(*(f"nanvl(double({quoted(name)}), null) AS {slot}" for name, slot in slots.items()))
     # Each pair of values is one row, so the aggregation stays small however many pairs there are.
-    packed = [F.expr(f"struct({no} AS pair_no, {slots[a]} AS x, {slots[b]} AS y) AS p{no}") for no, (a, b) in enumerate(pairs)]
-    points = numbers.select(F.inline(F.array(*packed))).where("x IS NOT NULL AND y IS NOT NULL")
+    packed = ", ".join(f"{no}, {slots[a]}, {slots[b]}" for no, (a, b) in enumerate(pairs))
+    points = numbers.selectExpr(f"stack({len(pairs)}, {packed}) AS (pair_no, x, y)").where("x + y IS NOT NULL")
     every_pair = table.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id)", "null", "null")
     # Comparing the extremes finds a constant column exactly, where its variance could be rounding noise.
     r = "if(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), null)"
     found = points.union(every_pair).groupBy("pair_no").agg(F.expr("count(x) AS pair_count"), F.expr(f"{r} AS r"))
-    first, second = (F.get(F.lit(list(side)), "pair_no") for side in zip(*pairs))
-    return found.select("pair_no", first.alias("column_a"), second.alias("column_b"), "pair_count", "r")
+    first, second = (f"{text_array(side)}[pair_no]" for side in zip(*pairs))
+    return found.selectExpr("pair_no", f"{first} AS column_a", f"{second} AS column_b", "pair_count", "r")
 
 
 def correlation_matrix(table: DataFrame, measures: Sequence[str]) -> DataFrame:

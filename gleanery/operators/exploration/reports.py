@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gleanery.execution import concurrently, local_frame, settle
-from gleanery.functions.columns import look_up, column, melt
-from gleanery.operators.cleaning.coercion import coerce_types
+from gleanery.execution import concurrently, local_frame, settle, spread
+from gleanery.functions.columns import ROW_ID, column, look_up, melt
 from gleanery.operators.cleaning.imputation import as_category
 from gleanery.operators.exploration import distributions
 from gleanery.operators.exploration.comparisons import category_rates, group_means, means_by_target
@@ -52,10 +51,11 @@ class _Choice:
     weekday: str | None
 
 
-def explore(table: DataFrame) -> Exploration:
+def explore(table: DataFrame, key: str = ROW_ID) -> Exploration:
     """Choose a target, features and a category by their roles, and compute what a first look at the table needs."""
-    spark, typed = table.sparkSession, coerce_types(table)
-    profile = classify_columns(typed)
+    spark, table = table.sparkSession, spread(table).drop(key)
+    classified = classify_columns(table)
+    typed, profile = classified.conversions.apply(table), classified.profile
     candidates = settle(recommend_targets(profile))
     choice = _choose(typed, profile.collect(), candidates.where("rank = 1").first())
     boxes, *sections = concurrently(

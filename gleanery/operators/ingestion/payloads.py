@@ -70,19 +70,14 @@ def cleaned_cells(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES)
 def _column_statistics(column: Column) -> Column:
     """The statistics of a cleaned column, as ``describe_table`` gives them for a large table."""
     numbers, texts, times = column["numbers"], column["texts"], column["times"]
-    mean = F.try_divide(arrays.total(numbers, "double"), F.array_size(numbers))
-
-    def deviation(center: Column) -> Column:
-        squares = arrays.total(F.transform(numbers, lambda number: F.pow(number - center, 2)), "double")
-        return F.sqrt(F.try_divide(squares, F.array_size(numbers) - 1))
-
+    moments = arrays.moments(numbers)
     return F.struct(
         column["name"].alias("column"),
         arrays.value_count(column["cells"]).alias("value_count"),
         arrays.distinct_count(texts).alias("distinct_count"),
         arrays.mode(texts).alias("top"),
-        mean.alias("mean"),
-        arrays.bind(mean, deviation).alias("std"),
+        moments["mean"].alias("mean"),
+        arrays.bind(moments, "m -> sqrt(try_divide(m.squares, m.count - 1))").alias("std"),
         F.array_min(numbers).alias("min"),
         arrays.quantiles(numbers, [0.25, 0.5, 0.75]).alias("quartiles"),
         F.array_max(numbers).alias("max"),

@@ -22,12 +22,12 @@ _FITS = "array<struct<model: string, error: string, predictions: array<double>,
 
 def _labelled_rows_only(tasks: DataFrame) -> DataFrame:
     """Drop each table's rows without a target, and judge its columns again on the rest."""
-
-    def kept(field: str):
-        return lambda column: F.when(column[field].isNotNull(), arrays.take(column[field], "kept_rows"))
-
-    tasks = tasks.withColumn("kept_rows", arrays.indexes("labels", F.isnotnull))
-    narrowed = per_column(tasks, ["stats", "role"], **{field: kept(field) for field in ("cells", "numbers", "times")})
+    narrowed = per_column(
+        tasks.withColumn("kept_rows", arrays.indexes_of_values("labels")),
+        cells=lambda column: arrays.take(column["cells"], "kept_rows"),
+        numbers=lambda column: arrays.take(column["numbers"], "kept_rows"),
+        times=lambda column: arrays.take(column["times"], "kept_rows"),
+    )
     return classify_inline_columns(narrowed)
 
 
@@ -44,17 +44,11 @@ def _is_training() -> Column:
 
 
 def _z_scores(numbers: Column) -> Column:
-    def scaled(training: Column, mean: Column) -> Column:
-        squares = arrays.total(F.transform(training, lambda value: F.pow(value - mean, 2)), "double")
-        varies = F.array_min(training) < F.array_max(training)
-        deviation = F.when(varies, F.sqrt(squares / F.array_size(training))).otherwise(1.0)
-        return arrays.bind(deviation, lambda scale: F.transform(numbers, lambda value: F.try_divide(value - mean, scale)))
-
-    def by(training: Column) -> Column:
-        mean = arrays.total(training, "double") / F.array_size(training)
-        return arrays.bind(mean, lambda centre: scaled(training, centre))
+    def scaled(training: Column) -> Column:
+        deviation = arrays.bind(training, "m -> if(m.squares = 0, 1, sqrt(m.squares / m.count))")
+        return F.transform(numbers, lambda value: (value - training["mean"]) / deviation)
 
-    return arrays.bind(arrays.take(numbers, arrays.indexes("is_training", lambda flag: flag)), by)
+    return arrays.bind(arrays.moments(F.filter(numbers, lambda _, row: F.get("is_training", row))), scaled)
 
 
 def _feature_values(column: Column) -> Column:
@@ -68,7 +62,7 @@ def document_examples(documents: DataFrame) -> DataFrame:
     tasks = document_tasks(documents)
     tasks = _labelled_rows_only(only_where(tasks, F.col("verdict") == OK))
     has_classes = F.col("task") == roles.CLASSIFICATION
-    numbers = F.when(F.isnotnull("target.numbers"), arrays.take("target.numbers", "kept_rows"))
+    numbers = arrays.take("target.numbers", "kept_rows")
     codes = F.coalesce(arrays.sorted_codes(numbers), arrays.sorted_codes(arrays.take("labels", "kept_rows")))
 
     def is_feature(column: Column) -> Column:

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import UnusableTableError
 from gleanery.functions import arrays
-from gleanery.functions.columns import column, find_column, nan_to_null, numeric_columns, require_columns
+from gleanery.functions.columns import (
+    ROW_ID,
+    column,
+    find_column,
+    nan_to_null,
+    numeric_columns,
+    other_columns,
+    require_columns,
+)
 from gleanery.functions.inline_tables import number_texts
 from gleanery.functions.text import squash
 from gleanery.operators.exploration.distributions import MIN_BALANCED_SHARE
@@ -24,25 +32,33 @@ TASK_COLUMNS = ("target_column", "usable_rows", "distinct_values", "task", "verd
 
 def _judged(targets: DataFrame) -> DataFrame:
     """From ``target_column, kind, usable_rows, distinct_values, smallest_class`` derive the task and the verdict."""
-    rows, distinct, smallest = F.col("usable_rows"), F.col("distinct_values"), F.col("smallest_class")
-    no_task = F.when(F.isnull("target_column"), "no_target").when(rows < MIN_ROWS, "too_few_rows")
-    no_task = no_task.when(distinct < 2, "one_value")
-    has_classes = F.col("task").eqNullSafe(roles.CLASSIFICATION)
-    class_flaw = F.when((distinct > MAX_CLASSES) | ((distinct > 10) & (distinct * 2 > rows)), "too_many_classes")
-    class_flaw = class_flaw.when((rows < 20) & (smallest < 2), "rare_class")
-    return (
-        targets.withColumn("task", F.when(no_task.isNull(), roles.task(F.col("kind"), distinct, rows)))
-        .withColumn("verdict", F.coalesce(no_task, F.when(has_classes, class_flaw), F.lit(OK)))
-        .withColumn("stratify", has_classes & (F.col("verdict") == OK) & (smallest >= 2) & (distinct * 10 <= rows * 3))
-        .withColumn("is_imbalanced", F.when(has_classes, F.try_divide(smallest, rows) < MIN_BALANCED_SHARE))
+    stats = F.expr("struct(kind, usable_rows AS row_count, distinct_values AS distinct_count)")
+    has_task = f"usable_rows >= {MIN_ROWS} AND distinct_values >= 2"
+    verdict = f"""CASE
+        WHEN target_column IS NULL THEN 'no_target'
+        WHEN usable_rows < {MIN_ROWS} THEN 'too_few_rows'
+        WHEN distinct_values < 2 THEN 'one_value'
+        WHEN task = '{roles.REGRESSION}' THEN '{OK}'
+        WHEN distinct_values > least({MAX_CLASSES}, greatest(10, usable_rows DIV 2)) THEN 'too_many_classes'
+        WHEN usable_rows < 20 AND smallest_class < 2 THEN 'rare_class'
+        ELSE '{OK}'
+    END"""
+    has_classes = f"task <=> '{roles.CLASSIFICATION}'"
+    classes_can_split = "smallest_class >= 2 AND distinct_values <= 3 * usable_rows DIV 10"
+    return targets.withColumn("task", F.when(F.expr(has_task), roles.task(stats))).selectExpr(
+        "*",
+        f"{verdict} AS verdict",
+        f"{has_classes} AND verdict = '{OK}' AND {classes_can_split} AS stratify",
+        f"if({has_classes}, smallest_class / usable_rows < {MIN_BALANCED_SHARE}, null) AS is_imbalanced",
     )
 
 
-def choose_target(typed: DataFrame) -> str:
+def choose_target(table: DataFrame, key: str = ROW_ID) -> str:
     """A well-known target if the table has one, else its best-rated column."""
-    if known := find_column(typed.columns, *KNOWN_TARGETS):
+    names = other_columns(table, key)
+    if known := find_column(names, *KNOWN_TARGETS):
         return known
-    if best := recommend_targets(classify_columns(typed), limit=1).first():
+    if best := recommend_targets(classify_columns(table, names).profile, limit=1).first():
         return best.column_name
     raise UnusableTableError("No column of the table is suitable as a prediction target.")
 

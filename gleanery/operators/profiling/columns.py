@@ -1,13 +1,14 @@
 """The roles of a large table's columns, and which of them are worth predicting."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gleanery.execution import local_frame, settle
-from gleanery.functions.columns import look_up, numeric_columns, time_columns
-from gleanery.operators.cleaning.coercion import MIN_PARSED_SHARE
+from gleanery.execution import local_frame
+from gleanery.functions.columns import look_up, numeric_columns, text_columns, time_columns
+from gleanery.operators.cleaning.coercion import AS_STORED, MIN_PARSED_SHARE, Conversions, with_readings
 from gleanery.operators.common.groups import top_rows
 from gleanery.operators.common.value_counts import value_counts
 from gleanery.operators.profiling import roles
@@ -17,42 +18,71 @@ RECOMMENDED_TARGETS = 8
 _STATS_SCHEMA = """
     column_name string, position int, kind string, is_last boolean,
     row_count bigint, null_count bigint, distinct_count bigint"""
+_NO_CELLS = Row(row_count=0, value_count=0, distinct_count=0)
 
 
-def classify_columns(table: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per column of a typed table, with its exact counts, ``kind`` and ``role``.
+@dataclass(frozen=True)
+class Classification:
+    """The conversions that a table needs, and one computed row per column as it is after them."""
 
-    ``overrides`` sets roles by name, for instance for a price that merely happens to have no repeats. The result is
-    already computed, so it can be used many times.
+    conversions: Conversions
+    profile: DataFrame
+
+
+def classify_columns(
+    table: DataFrame,
+    names: Sequence[str] | None = None,
+    among: Column | None = None,
+    overrides: Mapping[str, str] | None = None,
+) -> Classification:
+    """Recover types and give each named column its exact counts, ``kind`` and ``role``, all from one scan.
+
+    Types are judged on all rows, counts and roles on those that satisfy ``among``. ``overrides`` sets roles by name,
+    for instance for a price that merely happens to have no repeats.
     """
-    names, numbers, times = table.columns, numeric_columns(table), time_columns(table)
-    measures = ("sum(frequency)", "sum(if(is_null, frequency, 0))", "count_if(NOT is_null)")
-    counted = value_counts(table, names).groupBy("position").agg(*map(F.expr, measures)).collect()
-    counts = {position: tuple(values) for position, *values in counted}
+    names = table.columns if names is None else names
+    counts = {(row.column_name, row.reading): row for row in _count_readings(table, names, among).collect()}
+    texts = [name for name in text_columns(table) if name in names]
+    conversions = Conversions.decide(texts, {key: row.cells for key, row in counts.items()}, MIN_PARSED_SHARE)
+    numbers, times = numeric_columns(table) + conversions.numbers, time_columns(table) + list(conversions.dates)
 
     def describe(position: int, name: str) -> dict:
-        rows, nulls, distinct = counts.get(position, (0, 0, 0))
-        is_date = name in times and (rows - nulls) / max(rows, 1) >= MIN_PARSED_SHARE
+        rows = counts.get((name, AS_STORED), _NO_CELLS).row_count
+        read = counts.get((name, conversions.reading(name)), _NO_CELLS)
+        is_date = name in times and read.value_count / max(rows, 1) >= MIN_PARSED_SHARE
         return {
             "column_name": name,
             "position": position,
             "kind": roles.NUMERIC if name in numbers else roles.DATE if is_date else roles.CATEGORICAL,
             "is_last": position == len(names),
             "row_count": rows,
-            "null_count": nulls,
-            "distinct_count": distinct,
+            "null_count": rows - read.value_count,
+            "distinct_count": read.distinct_count,
         }
 
     profile = local_frame(table.sparkSession, (describe(*entry) for entry in enumerate(names, start=1)), _STATS_SCHEMA)
-    role = F.coalesce(look_up(overrides or {}), roles.role(F.struct(*profile.columns)))
-    return settle(profile.withColumn("role", role))
+    role = F.coalesce(look_up(overrides or {}), roles.role(F.expr("struct(*)")))
+    return Classification(conversions, profile.withColumn("role", role))
+
+
+def _count_readings(table: DataFrame, names: Sequence[str], among: Column | None) -> DataFrame:
+    """The counts that each column would have under each way of reading it."""
+    readings = with_readings(value_counts(table, names, among))
+    values = readings.groupBy("column_name", "reading", "as_number", "as_time").agg(
+        F.expr("sum(frequency) AS cells"),
+        F.expr("sum(chosen) AS row_count"),
+        F.expr("sum(if(is_null, 0, chosen)) AS value_count"),
+        F.expr("count_if(chosen > 0 AND NOT is_null) AS spellings"),
+    )
+    return values.groupBy("column_name", "reading").agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in ("cells", "row_count", "value_count")),
+        F.expr(f"sum(if(reading = '{AS_STORED}', spellings, least(spellings, 1))) AS distinct_count"),
+    )
 
 
 def recommend_targets(profile: DataFrame, limit: int = RECOMMENDED_TARGETS) -> DataFrame:
     """The best prediction targets among classified columns: ``rank, column_name, score, task, distinct_count``."""
-    task = roles.task(F.col("kind"), F.col("distinct_count"), F.col("row_count"))
-    scored = profile.where(roles.is_usable(F.col("role"))).withColumns(
-        {"score": roles.target_score(F.struct(*profile.columns)), "task": task}
-    )
+    stats, usable = F.expr("struct(*)"), profile.where(roles.is_usable(F.col("role")))
+    scored = usable.withColumns({"score": roles.target_score(stats), "task": roles.task(stats)})
     best = top_rows(scored.where("score > 0"), [-F.col("score"), "position"], limit)
     return best.select("rank", "column_name", "score", "task", "distinct_count")

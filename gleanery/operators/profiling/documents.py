@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.functions import arrays
 from gleanery.functions.inline_tables import explode_cells, per_column, row_count
 from gleanery.functions.names import inferred_name, is_csv_title
-from gleanery.functions.text import contains_any, non_empty, squash
+from gleanery.functions.text import containing_any, non_empty, squash, text_array
 from gleanery.operators.cleaning.inline import coerce_inline_types
 from gleanery.operators.profiling import roles
 from gleanery.operators.profiling.statistics import PREVIEWED_COLUMNS
@@ -114,7 +114,7 @@ def detect_domain(documents: DataFrame) -> DataFrame:
     shown_name = F.lower(F.coalesce(non_empty("display_name"), inferred_name("title", names)))
 
     def hits(typical: list[str]) -> Column:
-        return F.array_size(F.array_intersect(F.transform(names, squash), F.lit(typical)))
+        return F.array_size(F.array_intersect(F.transform(names, squash), F.expr(text_array(typical))))
 
     evidence = csv_documents(documents).select(
         "document_id",
@@ -126,7 +126,7 @@ def detect_domain(documents: DataFrame) -> DataFrame:
     )
 
     def named(text: str, domain: str) -> Column:
-        return contains_any(F.col(text), DOMAIN_KEYWORDS[domain])
+        return F.expr(containing_any(text, DOMAIN_KEYWORDS[domain]))
 
     domain = (
         F.when((F.col("churn_hits") >= MIN_TYPICAL_COLUMNS) | named("shown_name", "churn"), "churn")

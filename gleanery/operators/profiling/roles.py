@@ -5,9 +5,9 @@ serve one large table and the many small tables of the catalog.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from gleanery.functions.text import contains_any, squash
+from gleanery.functions.arrays import bind
+from gleanery.functions.text import containing_any, text_array
 
 NUMERIC, DATE, CATEGORICAL, IDENTIFIER, CONSTANT = "numeric", "date", "categorical", "identifier", "constant"
 REGRESSION, CLASSIFICATION = "regression", "classification"
@@ -23,21 +23,20 @@ TARGET_KEYWORDS = (
     "price amount sales revenue score rating value"
 ).split()
 
-
-def is_identifier(stats: Column) -> Column:
-    """Whether the column tells rows apart rather than describing them."""
-    name, rows, distinct = squash(stats["column_name"]), stats["row_count"], stats["distinct_count"]
-    mostly_distinct = (distinct >= 10) & (F.try_divide(distinct, rows) >= 0.7)
-    return (
-        F.when(name.isin(*IDENTIFIER_NAMES), True)
-        .when(name.rlike(rf"(?:{'|'.join(IDENTIFIER_ENDINGS)})\z"), mostly_distinct)
-        .otherwise((distinct == rows) & (rows > 20))
-    )
+_NAME = "translate(lower(c.column_name), '_ ', '')"
+_DISTINCT_SHARE = "try_divide(c.distinct_count, c.row_count)"
+_IS_QUANTITY = f"c.kind = '{NUMERIC}' AND (c.distinct_count > 10 OR {_DISTINCT_SHARE} > 0.2)"
 
 
 def role(stats: Column) -> Column:
-    """Identifier, else constant, else the column's kind."""
-    return F.when(is_identifier(stats), IDENTIFIER).when(stats["distinct_count"] <= 1, CONSTANT).otherwise(stats["kind"])
+    """Identifier if the column tells rows apart rather than describing them, else constant, else its kind."""
+    is_identifier = f"""CASE
+        WHEN array_contains({text_array(IDENTIFIER_NAMES)}, {_NAME}) THEN true
+        WHEN exists({text_array(IDENTIFIER_ENDINGS)}, ending -> endswith({_NAME}, ending))
+            THEN c.distinct_count >= 10 AND {_DISTINCT_SHARE} >= 0.7
+        ELSE c.distinct_count = c.row_count AND c.row_count > 20
+    END"""
+    return bind(stats, f"c -> if({is_identifier}, '{IDENTIFIER}', if(c.distinct_count <= 1, '{CONSTANT}', c.kind))")
 
 
 def is_usable(column_role: Column) -> Column:
@@ -45,25 +44,22 @@ def is_usable(column_role: Column) -> Column:
     return column_role.isin(NUMERIC, CATEGORICAL)
 
 
-def is_regression(kind: Column, distinct: Column, rows: Column) -> Column:
-    """Whether predicting the column means estimating a quantity rather than choosing a class."""
-    return (kind == NUMERIC) & ((distinct > 10) | (F.try_divide(distinct, rows) > 0.2))
-
-
-def task(kind: Column, distinct: Column, rows: Column) -> Column:
-    """Regression or classification."""
-    return F.when(is_regression(kind, distinct, rows), REGRESSION).otherwise(CLASSIFICATION)
+def task(stats: Column) -> Column:
+    """Whether predicting the column means estimating a quantity (regression) or choosing a class."""
+    return bind(stats, f"c -> if({_IS_QUANTITY}, '{REGRESSION}', '{CLASSIFICATION}')")
 
 
 def target_score(stats: Column) -> Column:
     """How likely a usable column is what its table is meant to predict. Only scores above 0 are candidates."""
-    name, rows, distinct = squash(stats["column_name"]), stats["row_count"], stats["distinct_count"]
-    is_named_so = name.isin(*TARGET_NAMES) | contains_any(name, TARGET_KEYWORDS)
-    name_points = F.when(is_named_so, 8).when(F.try_divide(distinct, rows) > 0.8, -4).otherwise(0)
-    value_points = (
-        F.when(distinct == 2, 5)
-        .when(is_regression(stats["kind"], distinct, rows), 2)
-        .when((distinct <= 3) | ((distinct <= 20) & (distinct * 3 <= rows)), 3)
-        .otherwise(0)
-    )
-    return name_points + value_points + F.when(stats["is_last"], 2).otherwise(0)
+    name_points = f"""CASE
+        WHEN array_contains({text_array(TARGET_NAMES)}, {_NAME}) OR {containing_any(_NAME, TARGET_KEYWORDS)} THEN 8
+        WHEN {_DISTINCT_SHARE} > 0.8 THEN -4
+        ELSE 0
+    END"""
+    value_points = f"""CASE
+        WHEN c.distinct_count = 2 THEN 5
+        WHEN {_IS_QUANTITY} THEN 2
+        WHEN c.distinct_count <= least(20, greatest(3, c.row_count DIV 3)) THEN 3
+        ELSE 0
+    END"""
+    return bind(stats, f"c -> {name_points} + {value_points} + if(c.is_last, 2, 0)")

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.chunks import split_into_chunks
+from gleanery.functions.chunks import CHUNK_SIZE, split_into_chunks
 from gleanery.functions.embedding import hash_embedding
-from gleanery.functions.text import compose, non_empty, strip
+from gleanery.functions.text import compose, is_blank, non_empty, strip
 from gleanery.operators.catalog.names import with_csv_summary
 
 # Maps a text column to a column of equally long vectors. Any expression or UDF will do.
@@ -82,8 +82,11 @@ def build_index(documents: DataFrame, embed: Embedder = hash_embedding, indexed_
 def index_status(documents: DataFrame, index: DataFrame) -> DataFrame:
     """``document_id, chunk_count, state``: whether a document's chunks are current, stale, missing or orphaned."""
     indexed = index.groupBy("document_id").agg(F.expr("count(*) AS chunks"), F.expr("min(fingerprint) AS indexed_as"))
+    has_no_chunks = (is_blank("content") & (F.length("content") > CHUNK_SIZE)).alias("has_no_chunks")
     state = """CASE
-        WHEN fingerprint IS NULL THEN 'orphaned' WHEN indexed_as IS NULL THEN 'missing'
-        WHEN fingerprint = indexed_as THEN 'current' ELSE 'stale' END"""
-    both = documents.select("document_id", fingerprint()).join(indexed, "document_id", "full")
+        WHEN fingerprint IS NULL THEN 'orphaned'
+        WHEN indexed_as IS NULL THEN if(has_no_chunks, 'current', 'missing')
+        ELSE if(fingerprint = indexed_as, 'current', 'stale')
+    END"""
+    both = documents.select("document_id", fingerprint(), has_no_chunks).join(indexed, "document_id", "full")
     return both.selectExpr("document_id", "coalesce(chunks, 0) AS chunk_count", f"{state} AS state")

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.execution import new_folder
-from gleanery.functions.columns import ROW_ID
+from gleanery.execution import new_folder, spread
 from gleanery.jobs.tables import explore_table
 from gleanery.operators.cleaning import outliers
 from gleanery.operators.cleaning.coercion import Conversions, coerce_types
@@ -21,7 +20,7 @@ CHURN_MEASURES = ["age", "calls", "monthly_charge"]
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "station_readings").drop(ROW_ID)
+    return read_table(spark, data_dir, "station_readings")
 
 
 def _measured_exams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,18 +85,18 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the first eight weather measures."""
     formatted = Conversions(numbers=["visibility", "cloud_cover"], dates={})
     names = [*LEADING_FEATURES, "pressure", "snow_depth", *formatted.numbers]
-    return correlation.correlation_matrix(formatted.apply(_readings(spark, data_dir)), names)
+    return correlation.correlation_matrix(formatted.apply(spread(_readings(spark, data_dir))), names)
 
 
 def top_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight measures of the readings with the largest means."""
-    typed = coerce_types(_readings(spark, data_dir), dates=False)
+    typed = coerce_types(_readings(spark, data_dir))
     return measures.top_numeric_columns(typed, measures.measure_columns(typed))
 
 
 def top_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight measures that correlate most strongly with dust."""
-    typed = coerce_types(_readings(spark, data_dir), dates=False)
+    typed = coerce_types(_readings(spark, data_dir))
     return correlation.top_target_correlations(typed, "dust_value", measures.measure_columns(typed))
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.execution import spread
 from gleanery.functions.columns import ROW_ID
-from gleanery.operators.cleaning.coercion import coerce_types
 from gleanery.operators.profiling import columns, documents, missing, statistics
 from gleanery.sources.tables import read_table
 
@@ -13,6 +12,10 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_readings").drop(ROW_ID)
 
 
+def _classified_readings(spark: SparkSession, data_dir: str) -> columns.Classification:
+    return columns.classify_columns(spread(read_table(spark, data_dir, "station_readings")).drop(ROW_ID))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "library_docs"))
 
@@ -24,19 +27,19 @@ def missing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind and role of each column of the readings, once numbers and dates are recovered."""
-    profile = columns.classify_columns(coerce_types(_readings(spark, data_dir)))
+    profile = _classified_readings(spark, data_dir).profile
     return profile.select("column_name", "position", "kind", "role", "null_count", "distinct_count")
 
 
 def recommend_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the readings that are most worth predicting."""
-    return columns.recommend_targets(columns.classify_columns(coerce_types(_readings(spark, data_dir))))
+    return columns.recommend_targets(_classified_readings(spark, data_dir).profile)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the readings: size, kinds of columns, share of gaps and the period covered."""
-    typed = coerce_types(_readings(spark, data_dir))
-    return statistics.table_overview(typed, columns.classify_columns(typed))
+    found = _classified_readings(spark, data_dir)
+    return statistics.table_overview(found.conversions.apply(_readings(spark, data_dir)), found.profile)
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH firsts AS (
     SELECT min(row_id) AS row_id, * EXCLUDE (row_id)
-    FROM (SELECT * REPLACE (if(isnan(oldpeak), NULL, oldpeak) AS oldpeak) FROM heart_exams)
+    -- DuckDB may answer isnan from Parquet statistics, which leave NaN out.
+    FROM (SELECT * REPLACE (nullif(oldpeak::VARCHAR, 'nan')::DOUBLE AS oldpeak) FROM heart_exams)
     GROUP BY ALL
 ), measured AS (
     SELECT * REPLACE (nullif(restingbp, 0) AS restingbp, nullif(cholesterol, 0) AS cholesterol) FROM firsts

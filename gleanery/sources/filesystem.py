@@ -15,6 +15,11 @@ class Folder:
         self._path = self._to_path(uri)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address, which does not depend on a working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def _child(self, name: str):
         return self._to_path(self._path, name)
 

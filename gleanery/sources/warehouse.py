@@ -123,7 +123,10 @@ class Warehouse:
 
     def adopt(self, **folders: str) -> None:
         """Start tables with a declared schema from existing Parquet folders, which are neither copied nor changed."""
-        self._publish({name: _Table(SCHEMAS[name], self.version + 1, [folder]) for name, folder in folders.items()})
+        if taken := [name for name in folders if self.has(name)]:
+            raise GleaneryError(f"The warehouse at {self.root} has {', '.join(taken)} already.")
+        uris = {name: Folder(self.spark, folder).uri for name, folder in folders.items()}
+        self._publish({name: _Table(SCHEMAS[name], self.version + 1, [uri]) for name, uri in uris.items()})
 
     def commit(self, **changes: Change) -> None:
         """Write the changes to the named tables side by side, then make them all visible at once."""

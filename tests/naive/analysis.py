@@ -113,7 +113,8 @@ def preprocess_audit(data):
 
 
 def _histogram(series, bins):
-    low, high = series.min(), series.max()
+    margin = 0.5 * (series.nunique() == 1)
+    low, high = series.min() - margin, series.max() + margin
     counts = Counter(min(bins, 1 + math.floor(bins * (x - low) / (high - low))) for x in series.dropna())
     return {no: counts[no] for no in range(1, bins + 1)}
 

@@ -109,7 +109,8 @@ def ingest_api_payloads(data):
         row = v.pick(payload, "payload_id", "status", "title")
         row |= {"run_stamp": f"{payload['fetched_at']:%Y%m%d_%H%M%S}", "safe_url": f"{address}?{others}".rstrip("?")}
         for when, table in (("before", payload["raw"]), ("after", payload["cleaned"])):
-            counts = {"rows": v.height(table), "columns": len(table), "nulls": sum(c.count(None) for c in table.values())}
+            rows = v.height(table) if when == "before" else len(payload["kept"])
+            counts = {"rows": rows, "columns": len(table), "nulls": sum(c.count(None) for c in table.values())}
             row |= {f"{name}_{when}": n if payload["status"] == "saved" else None for name, n in counts.items()}
         yield row
 

@@ -66,7 +66,7 @@ def _is_close(left, right, tolerance: float) -> bool:
 
 def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
     """The same rows in any order, in the columns that ``expected`` has."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     names = list(expected[0]) if expected else []
     exact = [name for name in names if not any(isinstance(row[name], float | list) for row in actual)]
 
