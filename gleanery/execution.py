@@ -20,7 +20,7 @@ from gleanery.functions.columns import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_RESULT_ROWS = 10_000
-FULL_SPLIT_BYTES = 32 << 20
+SMALL_SPLIT_BYTES, FULL_SPLIT_BYTES = 4 << 20, 32 << 20
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -71,16 +71,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work; it may be a single row group.
+def spread(rows: DataFrame, light_work: bool = False) -> DataFrame:
+    """Give every core a share of a small input, which may be a single row group, before costly per-row work.
 
-    Rows are dealt out by their first column, usually an id. An input with at least a full split per core is divided
-    well enough by its scan, and is not shuffled.
+    Rows are dealt out by their first column, usually an id. A larger input is divided well enough by its scan and is
+    not shuffled. For ``light_work``, which costs little more than the shuffle, the input must be smaller still.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
-    return rows.repartition(cores, quoted(rows.columns[0])) if size < cores * FULL_SPLIT_BYTES else rows
+    is_small = size < cores * (SMALL_SPLIT_BYTES if light_work else FULL_SPLIT_BYTES)
+    return rows.repartition(cores, quoted(rows.columns[0])) if is_small else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

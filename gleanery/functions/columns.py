@@ -95,8 +95,3 @@ def look_up(settings: Mapping[str, Any], name: Column | str = "column_name") ->
     if not settings:
         return F.lit(None)
     return F.try_element_at(F.map_from_arrays(F.expr(text_array(settings)), F.lit(list(settings.values()))), name)
-
-
-def column_position(names: Sequence[str], name: str = "column_name") -> Column:
-    """The position, from 1, of a melted row's column among ``names``."""
-    return F.array_position(F.expr(text_array(names)), F.col(name)).cast("int")

@@ -65,4 +65,4 @@ def infer_conversions(table: DataFrame, min_share: float = MIN_PARSED_SHARE) ->
 
 def coerce_types(table: DataFrame, min_share: float = MIN_PARSED_SHARE) -> DataFrame:
     """The table with its numbers and dates recovered from text."""
-    return infer_conversions(table, min_share).apply(spread(table))
+    return infer_conversions(table, min_share).apply(spread(table, light_work=True))

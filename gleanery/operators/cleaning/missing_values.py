@@ -31,7 +31,7 @@ from gleanery.operators.cleaning.missing_rules import (
 from gleanery.operators.cleaning.reports import before_and_after
 from gleanery.operators.common.ordering import fill_from_neighbours
 from gleanery.operators.common.quantiles import column_medians
-from gleanery.operators.common.value_counts import null_counts, value_counts
+from gleanery.operators.common.column_stats import null_counts, value_counts
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,9 @@ class CleaningPlan:
     def apply(self) -> DataFrame:
         """The cleaned table."""
         filled = {step.column_name: value for step in self.steps if (value := self._filled(step)) is not None}
-        cleaned = self.kept_rows.drop(*self._columns(DROP_COLUMN)).withColumns(filled)
-        dates = {name: column(name) for name in self._columns(FILL_DATES)}
-        return fill_from_neighbours(cleaned, dates, self.order_by) if dates else cleaned
+        dates = {name: filled.pop(name, column(name)) for name in self._columns(FILL_DATES)}
+        kept = self.kept_rows.drop(*self._columns(DROP_COLUMN))
+        return (fill_from_neighbours(kept, dates, self.order_by) if dates else kept).withColumns(filled)
 
     def _filled(self, step: Step) -> Column | None:
         cells = column(step.column_name)
@@ -153,7 +153,7 @@ def _decide(table: DataFrame, names: Sequence[str], rules: MissingValueRules) ->
     """One row per column with the fields of a ``Step`` but the median. Each distinct value is parsed only once."""
     candidate = unless_a_word("text")
     tests = {"date": recognise_date(candidate), "is_number": F.isnotnull("number") | is_plain_number(candidate)}
-    values = value_counts(spread(table), names).withColumns(tests)
+    values = value_counts(spread(table, light_work=True), names).withColumns(tests)
 
     def cells(condition: str) -> str:
         return f"sum(if({condition}, frequency, 0))"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.execution import broadcast_if_small, settle
 from gleanery.functions.columns import ROW_ID, column, melt, melt_numbers, nan_to_null
-from gleanery.operators.common.quantiles import quartiles
+from gleanery.operators.common.quantiles import column_quartiles
 
 Fences = Mapping[str, tuple[float, float]]
 
@@ -21,7 +21,7 @@ def _clipped(value: Column, low: Column | float, high: Column | float) -> Column
 
 def column_fences(table: DataFrame, names: Sequence[str], exact: bool = True) -> Fences:
     """The low and high fence of each named column that has them."""
-    found = quartiles(melt_numbers(table, names), ["column_name"], exact).where(_HAS_SPREAD)
+    found = column_quartiles(table, names, exact).where(_HAS_SPREAD)
     return {row.column_name: (row.low_fence, row.high_fence) for row in found.collect()}
 
 
@@ -44,10 +44,10 @@ def clip_outliers(table: DataFrame, names: Sequence[str], exact: bool = True) ->
 
 def outlier_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """``column_name, low_fence, high_fence, outliers`` for each named column that has fences."""
-    values = melt_numbers(table, names)
-    fences = settle(quartiles(values, ["column_name"]).where(_HAS_SPREAD))
+    fences = settle(column_quartiles(table, names).where(_HAS_SPREAD))
     return (
-        values.join(broadcast_if_small(fences), "column_name")
+        melt_numbers(table, names)
+        .join(broadcast_if_small(fences), "column_name")
         .groupBy("column_name", "low_fence", "high_fence")
         .agg(F.expr("count_if(value < low_fence OR value > high_fence) AS outliers"))
     )
@@ -55,7 +55,7 @@ def outlier_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def impute_and_clip_cells(table: DataFrame, names: Sequence[str], key: str = ROW_ID, exact: bool = True) -> DataFrame:
     """One row per cell of the named columns: its ``original`` and ``cleaned`` value and the quartiles used."""
-    found = settle(quartiles(melt_numbers(table, names), ["column_name"], exact))
+    found = settle(column_quartiles(table, names, exact))
     value = F.col("value")
     clipped = F.when(F.expr(_HAS_SPREAD), _clipped(value, F.col("low_fence"), F.col("high_fence")))
     cleaned = F.coalesce(clipped, value, "median")

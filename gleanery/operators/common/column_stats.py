@@ -1,4 +1,4 @@
-"""Counts over all columns of a table in one pass, however many columns it has and whatever their types."""
+"""Statistics of all columns of a table in one pass, however many columns it has and whatever their types."""
 
 from collections.abc import Sequence
 
@@ -13,7 +13,7 @@ from gleanery.functions.text import text_array
 _SLOTS = {"number": "double", "digits": "string", "text": "string", "time": "timestamp_ntz"}
 
 
-def typed_cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def _typed_cells(table: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per cell, with its column's ``position`` from 1 and its value in ``number``, ``text`` or ``time``.
 
     ``digits`` tells apart the long integers and decimals that are equal as doubles.
@@ -33,11 +33,11 @@ def typed_cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
 
 
 def value_counts(table: DataFrame, names: Sequence[str], among: Column | None = None) -> DataFrame:
-    """The distinct :func:`typed_cells` with their ``column_name``, ``is_null`` and ``frequency``.
+    """Each column's distinct values, as ``number``, ``text`` or ``time``, with ``is_null`` and their ``frequency``.
 
     ``chosen`` is their frequency in the rows that satisfy ``among``.
     """
-    cells = typed_cells(table.withColumn("_chosen", F.lit(True) if among is None else among), names, keep=["_chosen"])
+    cells = _typed_cells(table.withColumn("_chosen", F.lit(True) if among is None else among), names, keep=["_chosen"])
     counted = cells.groupBy("position", *_SLOTS).agg(F.expr("count(*) AS frequency"), F.expr("count_if(_chosen) AS chosen"))
     return counted.withColumns(
         {
@@ -47,13 +47,26 @@ def value_counts(table: DataFrame, names: Sequence[str], among: Column | None =
     )
 
 
+def aggregate_columns(table: DataFrame, names: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per named column, with ``position``, ``column_name`` and SQL aggregates in which ``{0}`` is the column."""
+
+    def entry(position: int, value: str) -> str:
+        fields = (f"{aggregate.format(value)} AS {name}" for name, aggregate in aggregates.items())
+        return f"struct({position} AS position, {', '.join(fields)})"
+
+    entries = [entry(position, quoted(name)) for position, name in enumerate(names, start=1)]
+    listed = table.selectExpr(f"array({', '.join(entries or [entry(1, 'double(null)')])}) AS entries")
+    rows = listed.selectExpr("inline(entries)")
+    named = rows.selectExpr("position", f"element_at({text_array(names)}, position) AS column_name", *aggregates)
+    return named if names else named.limit(0)
+
+
+def aggregate_numbers(table: DataFrame, names: Sequence[str], **aggregates: str) -> DataFrame:
+    """:func:`aggregate_columns` over doubles without NaN, with their ``value_count``, for the columns that have any."""
+    numbers = table.selectExpr(*(f"nanvl(double({name}), null) AS {name}" for name in map(quoted, names)))
+    return aggregate_columns(numbers, names, value_count="count({0})", **aggregates).where("value_count > 0")
+
+
 def null_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """``position, column_name, row_count, null_count`` for each named column. NaN counts as null."""
-    present = ", ".join(f"count({quoted(name)})" for name in names)
-    counts = nan_to_null(table).selectExpr("count(*) AS row_count", f"array({present}) AS present")
-    return counts.select("row_count", F.posexplode("present")).select(
-        F.expr("pos + 1 AS position"),
-        F.expr(f"{text_array(names)}[pos] AS column_name"),
-        "row_count",
-        F.expr("row_count - col AS null_count"),
-    )
+    return aggregate_columns(nan_to_null(table), names, row_count="count(*)", null_count="count(*) - count({0})")

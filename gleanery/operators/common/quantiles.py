@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from gleanery.execution import broadcast_if_small, settle
 from gleanery.functions.arrays import interpolation
 from gleanery.functions.columns import melt_numbers
+from gleanery.operators.common.column_stats import aggregate_numbers
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
-# The rank of an estimated quartile is off by at most this share of the values.
-APPROXIMATE_RANK_ERROR = 0.0002
+# A KLL sketch of this size is off by less than 0.02% of the ranks in 99 of 100 cases, and by 0.1% practically never.
+SKETCH_SIZE = 16_384
 
 _BUCKETS = 16_384
 # The first pass knows no bounds, so its buckets have a fixed relative width, which fits data of any magnitude.
@@ -68,18 +69,23 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: dict[
     return order_statistics(values, keys, ranks).groupBy(*keys, "value_count").agg(*quantiles)
 
 
-def approximate_quantiles(values: DataFrame, keys: Sequence[str], probabilities: dict[str, float]) -> DataFrame:
-    """Like :func:`exact_quantiles` in a single pass; each estimate is one of the values."""
-    sketch = F.percentile_approx("value", list(probabilities.values()), int(1 / APPROXIMATE_RANK_ERROR))
-    estimates = [sketch[no].alias(name) for no, name in enumerate(probabilities)]
-    return values.groupBy(*keys).agg(F.expr("count(value) AS value_count"), *estimates)
+def _with_fences(found: DataFrame) -> DataFrame:
+    reach = f"double({FENCE_FACTOR}) * (q3 - q1)"
+    return found.selectExpr("*", f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence")
 
 
-def quartiles(values: DataFrame, keys: Sequence[str], exact: bool = True) -> DataFrame:
+def quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys, value_count, q1, median, q3`` and the fences beyond which a value is an outlier."""
-    found = (exact_quantiles if exact else approximate_quantiles)(values, keys, QUARTILES)
-    reach = f"double({FENCE_FACTOR}) * (q3 - q1)"
-    return found.selectExpr("*", f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence")
+    return _with_fences(exact_quantiles(values, keys, QUARTILES))
+
+
+def column_quartiles(table: DataFrame, names: Sequence[str], exact: bool = True) -> DataFrame:
+    """:func:`quartiles` by ``column_name``. Estimates take a single pass, and each is one of the column's values."""
+    if exact:
+        return quartiles(melt_numbers(table, names), ["column_name"])
+    sketches = aggregate_numbers(table, names, sketch=f"kll_sketch_agg_double({{0}}, {SKETCH_SIZE})")
+    estimates = (f"kll_sketch_get_quantile_double(sketch, double({p})) AS {name}" for name, p in QUARTILES.items())
+    return _with_fences(sketches.selectExpr("column_name", "value_count", *estimates))
 
 
 def column_medians(table: DataFrame, names: Sequence[str]) -> dict[str, float]:

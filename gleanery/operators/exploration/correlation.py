@@ -1,30 +1,65 @@
 """Pearson correlations, each over the rows in which both of its columns have a value."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.execution import local_frame
 from gleanery.functions.columns import quoted
 from gleanery.functions.text import text_array
 from gleanery.operators.common.groups import top_rows
 from gleanery.operators.exploration.measures import TOP_MEASURES
 
+_MOMENTS = ("n", "mean_x", "mean_y", "xx", "xy", "yy")
+_PARTIAL_SCHEMA = "pair_no bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
+
+
+def _partial_moments(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per task and pair of columns, the count, means and centred sums of products of the rows that have both.
+
+    In SQL every pair would keep a dozen running values per row; on Arrow batches it takes a few dot products.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Measuring from a pair's first point keeps the sums accurate, and those of a constant column exactly 0.
+        origins, sums = np.zeros((len(pairs), 2)), np.zeros((len(pairs), len(_MOMENTS)))
+        for batch in batches:
+            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+            present = {name: ~np.isnan(cells) for name, cells in values.items()}
+            for no, (first, second) in enumerate(pairs):
+                both = present[first] & present[second]
+                x, y = values[first][both], values[second][both]
+                if len(x) and not sums[no, 0]:
+                    origins[no] = x[0], y[0]
+                x, y = x - origins[no, 0], y - origins[no, 1]
+                sums[no] += len(x), x.sum(), y.sum(), x @ x, x @ y, y @ y
+        seen = np.flatnonzero(sums[:, 0])
+        (n, x, y, xx, xy, yy), (origin_x, origin_y) = sums[seen].T, origins[seen].T
+        moments = [n, origin_x + x / n, origin_y + y / n, xx - x * x / n, xy - x * y / n, yy - y * y / n]
+        yield pa.record_batch([seen, *moments], ["pair_no", *_MOMENTS])
+
+    return numbers.mapInArrow(summarize, _PARTIAL_SCHEMA)
+
 
 def _correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``pair_no, column_a, column_b, pair_count, r`` for each pair of columns, from one pass over the table."""
-    slots = {name: f"v{no}" for no, name in enumerate(dict.fromkeys(name for pair in pairs for name in pair))}
-    numbers = table.selectExpr(*(f"nanvl(double({quoted(name)}), null) AS {slot}" for name, slot in slots.items()))
-    # Each pair of values is one row, so the aggregation stays small however many pairs there are.
-    packed = ", ".join(f"{no}, {slots[a]}, {slots[b]}" for no, (a, b) in enumerate(pairs))
-    points = numbers.selectExpr(f"stack({len(pairs)}, {packed}) AS (pair_no, x, y)").where("x + y IS NOT NULL")
-    every_pair = table.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id)", "null", "null")
-    # Comparing the extremes finds a constant column exactly, where its variance could be rounding noise.
-    r = "if(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), null)"
-    found = points.union(every_pair).groupBy("pair_no").agg(F.expr("count(x) AS pair_count"), F.expr(f"{r} AS r"))
-    first, second = (f"{text_array(side)}[pair_no]" for side in zip(*pairs))
-    return found.selectExpr("pair_no", f"{first} AS column_a", f"{second} AS column_b", "pair_count", "r")
+    names = map(quoted, dict.fromkeys(name for pair in pairs for name in pair))
+    partials = _partial_moments(table.selectExpr(*(f"double({name}) AS {name}" for name in names)), pairs)
+    every_pair = local_frame(table.sparkSession, ({"pair_no": no, "n": 0.0} for no in range(len(pairs))), _PARTIAL_SCHEMA)
+    offsets = (f"mean_{side} - min(mean_{side}) OVER (PARTITION BY pair_no) AS {side}" for side in "xy")
+    pooled = (f"sum({a}{b} + n * {a} * {b}) - try_divide(sum(n * {a}) * sum(n * {b}), sum(n)) AS {a}{b}" for a, b in _MOMENTS[3:])
+    found = partials.union(every_pair.coalesce(1)).selectExpr("*", *offsets).groupBy("pair_no")
+    return found.agg(F.expr("bigint(sum(n)) AS pair_count"), *map(F.expr, pooled)).selectExpr(
+        "pair_no",
+        f"{text_array(first for first, _ in pairs)}[pair_no] AS column_a",
+        f"{text_array(second for _, second in pairs)}[pair_no] AS column_b",
+        "pair_count",
+        "nanvl(try_divide(xy, sqrt(xx * yy)), null) AS r",
+    )
 
 
 def correlation_matrix(table: DataFrame, measures: Sequence[str]) -> DataFrame:

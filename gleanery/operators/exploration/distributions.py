@@ -10,6 +10,7 @@ from gleanery.execution import broadcast_if_small, settle
 from gleanery.functions.columns import look_up, column, melt, melt_numbers, nan_to_null, quoted
 from gleanery.operators.common.groups import top_per_key
 from gleanery.operators.common.quantiles import QUARTILES, quartiles
+from gleanery.operators.common.column_stats import aggregate_numbers
 
 # A target is imbalanced if its smallest class has less than this share of the rows.
 MIN_BALANCED_SHARE = 0.35
@@ -34,10 +35,8 @@ def class_balance(targets: Mapping[str, DataFrame]) -> DataFrame:
 def histograms(table: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Equal-width bins, empty ones included, from the least to the greatest value of each named column."""
     values = melt_numbers(table, list(bins))
-    margin = "if(min(value) = max(value), 0.5D, 0D)"
-    spans = values.groupBy("column_name").agg(
-        F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
-    )
+    margin = "if(min({0}) = max({0}), 0.5D, 0D)"
+    spans = aggregate_numbers(table, list(bins), low="min({0}) - " + margin, high="max({0}) + " + margin)
     spans = settle(spans.withColumn("bins", look_up(bins).cast("int")))
     hits = values.join(broadcast_if_small(spans), "column_name").selectExpr(
         "column_name", "int(least(bins, 1 + floor(try_divide(bins * (value - low), high - low)))) AS bin"
@@ -53,13 +52,13 @@ def histograms(table: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     )
 
 
-def box_stats(table: DataFrame, names: Sequence[str], by: str | None = None, exact: bool = True) -> DataFrame:
+def box_stats(table: DataFrame, names: Sequence[str], by: str | None = None) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of each named column, overall or for each value of ``by``."""
     group = ["_group"] if by else []
     rows = table.withColumn("_group", column(by)).dropna(subset=group) if by else table
     keys = ["column_name", *group]
     values = melt_numbers(rows, names, group)
-    boxes = settle(quartiles(values, keys, exact))
+    boxes = settle(quartiles(values, keys))
     inside = "value BETWEEN low_fence AND high_fence"
     described = (
         values.join(broadcast_if_small(boxes), keys)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.columns import ROW_ID, column_position, melt_numbers, numeric_columns
+from gleanery.functions.columns import ROW_ID, numeric_columns
 from gleanery.operators.common.groups import top_rows
+from gleanery.operators.common.column_stats import aggregate_numbers
 
 # Numeric columns that only number rows or name a part of the calendar.
 NOT_MEASURES = ("id", "year", "quarter", "month", "week", "day", "weekday", "day_of_week", "hour", "minute", "second")
@@ -21,8 +22,7 @@ def measure_columns(table: DataFrame, key: str = ROW_ID) -> list[str]:
 
 def top_numeric_columns(table: DataFrame, measures: Sequence[str], limit: int = TOP_MEASURES) -> DataFrame:
     """The measures with the largest means. ``is_widest`` marks the one whose maximum lies furthest above its mean."""
-    values = melt_numbers(table, measures)
-    sizes = values.groupBy("column_name").agg(F.expr("avg(value) AS mean"), F.expr("max(value) AS max"))
-    best = top_rows(sizes, [-F.col("mean"), column_position(measures)], limit)
+    sizes = aggregate_numbers(table, measures, mean="avg({0})", max="max({0})")
+    best = top_rows(sizes, [-F.col("mean"), "position"], limit).select("rank", "column_name", "mean", "max")
     marked = best.selectExpr("collect_list(struct(*)) AS rows", "min_by(rank, struct(mean - max, rank)) AS widest")
     return marked.selectExpr("inline(rows)", "widest").selectExpr(*best.columns, "rank = widest AS is_widest")

@@ -53,9 +53,8 @@ class _Choice:
 
 def explore(table: DataFrame, key: str = ROW_ID) -> Exploration:
     """Choose a target, features and a category by their roles, and compute what a first look at the table needs."""
-    spark, table = table.sparkSession, spread(table).drop(key)
-    classified = classify_columns(table)
-    typed, profile = classified.conversions.apply(table), classified.profile
+    spark, classified = table.sparkSession, classify_columns(spread(table, light_work=True).drop(key))
+    typed, profile = classified.conversions.apply(table.drop(key)), settle(classified.profile)
     candidates = settle(recommend_targets(profile))
     choice = _choose(typed, profile.collect(), candidates.where("rank = 1").first())
     boxes, *sections = concurrently(

@@ -10,7 +10,7 @@ from gleanery.execution import local_frame
 from gleanery.functions.columns import look_up, numeric_columns, text_columns, time_columns
 from gleanery.operators.cleaning.coercion import AS_STORED, MIN_PARSED_SHARE, Conversions, with_readings
 from gleanery.operators.common.groups import top_rows
-from gleanery.operators.common.value_counts import value_counts
+from gleanery.operators.common.column_stats import value_counts
 from gleanery.operators.profiling import roles
 
 RECOMMENDED_TARGETS = 8

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.common.groups import top_rows
-from gleanery.operators.common.value_counts import null_counts
+from gleanery.operators.common.column_stats import null_counts
 
 WORST_COLUMNS = 5
 

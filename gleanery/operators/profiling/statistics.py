@@ -1,67 +1,66 @@
 """Summary statistics of every column of a large table."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.execution import local_frame
-from gleanery.functions.columns import column, melt_numbers, numeric_columns
-from gleanery.operators.common.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
-from gleanery.operators.common.value_counts import typed_cells, value_counts
+from gleanery.functions.columns import column, melt, nan_to_null, numeric_columns, other_columns, quoted, time_columns
+from gleanery.operators.common.quantiles import QUARTILES, column_quartiles
+from gleanery.operators.common.column_stats import aggregate_columns, aggregate_numbers
 from gleanery.operators.profiling import roles
 
 PREVIEWED_COLUMNS = 8
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-
-def _for_every_column(table: DataFrame, by_position: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Join per-column statistics so that a column without rows still has its row."""
-    rows = ({"position": no, "column_name": name} for no, name in enumerate(table.columns, start=1))
-    names = local_frame(table.sparkSession, rows, "position int, column_name string")
-    # Both have at most one row per column.
-    joined = names.join(F.broadcast(by_position), "position", "left")
-    return joined.join(F.broadcast(quartiles.drop("value_count")), "column_name", "left")
+_DESCRIPTION = """
+    column_name string, value_count bigint, distinct_count bigint, top_value string, top_count bigint,
+    mean double, std double, min double, q1 double, median double, q3 double, max double,
+    earliest timestamp_ntz, latest timestamp_ntz"""
 
 
 def describe_table(table: DataFrame) -> DataFrame:
     """Exact statistics by type: the mode of text, the moments and quartiles of numbers, the span of times."""
-    numbers = numeric_columns(table)
-    values = melt_numbers(table, numbers)
-    moments = ("count(*) AS numbers", "avg(value) AS mean", "stddev_samp(value) AS std")
-    moments = values.groupBy("column_name").agg(*map(F.expr, (*moments, "min(value) AS min", "max(value) AS max")))
-    # Numbers are left out of the value counts, which would otherwise shuffle every distinct one.
-    others = value_counts(table.withColumns(dict.fromkeys(numbers, F.lit(None).cast("string"))), table.columns)
-    others = others.where("NOT is_null").groupBy("position")
-    others = others.agg(
-        F.expr("sum(frequency) AS others"),
-        F.expr("nullif(count(text), 0) AS distinct_count"),
-        F.expr("min_by(text, struct(-frequency, text)) AS top_value"),
-        F.expr("max(frequency) FILTER (WHERE text IS NOT NULL) AS top_count"),
-        F.expr("min(time) AS earliest"),
-        F.expr("max(time) AS latest"),
-    )
-    described = _for_every_column(table, others, exact_quantiles(values, ["column_name"], QUARTILES))
-    return described.join(F.broadcast(moments), "column_name", "left").selectExpr(
-        "column_name",
-        "coalesce(numbers, others, 0) AS value_count",
-        *("distinct_count", "top_value", "top_count", "mean", "std", "min", *QUARTILES, "max", "earliest", "latest"),
+    numbers, times = numeric_columns(table), time_columns(table)
+    moments = {"mean": "avg({0})", "std": "stddev_samp({0})", "min": "min({0})", "max": "max({0})"}
+    span = {"earliest": "CAST(min({0}) AS timestamp_ntz)", "latest": "CAST(max({0}) AS timestamp_ntz)"}
+    parts = [
+        local_frame(table.sparkSession, ({"column_name": name, "value_count": 0} for name in table.columns), _DESCRIPTION),
+        aggregate_numbers(table, numbers, **moments),
+        column_quartiles(table, numbers).select("column_name", *QUARTILES),
+        aggregate_columns(table, times, value_count="count({0})", **span),
+    ]
+    if texts := other_columns(table, *numbers, *times):
+        parts.append(_describe_texts(table, texts))
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return stacked.groupBy("column_name").agg(*(F.expr(f"max({name}) AS {name}") for name in parts[0].columns[1:]))
+
+
+def _describe_texts(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = melt(table, names).dropna().groupBy("column_name", "value").count()
+    return values.groupBy("column_name").agg(
+        F.expr("sum(count) AS value_count"),
+        F.expr("count(*) AS distinct_count"),
+        F.expr("min_by(value, struct(-count, value)) AS top_value"),
+        F.expr("max(count) AS top_count"),
     )
 
 
 def approximate_profile(table: DataFrame) -> DataFrame:
     """Exact value and null counts with estimated distinct counts and quartiles. Only sketches are shuffled."""
-    cells = typed_cells(table, table.columns).selectExpr(
-        "position",
-        "if(number IS NULL AND text IS NULL AND time IS NULL, null, xxhash64(number, digits, text, time)) AS value",
-    )
-    counts = cells.groupBy("position").agg(
-        F.expr("count(value) AS value_count"),
-        F.expr("count(*) - count(value) AS null_count"),
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(value, {SKETCH_BITS})) AS distinct_estimate"),
-    )
-    quartiles = approximate_quantiles(melt_numbers(table, numeric_columns(table)), ["column_name"], QUARTILES)
-    counted = ["value_count", "null_count", "distinct_estimate"]
-    return _for_every_column(table, counts, quartiles).fillna(0, counted).select("column_name", *counted, *QUARTILES)
+    hashes = (f"if({name} IS NULL, null, xxhash64({name})) AS {name}" for name in map(quoted, table.columns))
+    counted = {
+        "value_count": "count({0})",
+        "null_count": "count(*) - count({0})",
+        "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({{0}}, {SKETCH_BITS}))",
+    }
+    counts = aggregate_columns(nan_to_null(table).selectExpr(*hashes), table.columns, **counted)
+    # One row per numeric column.
+    quartiles = F.broadcast(column_quartiles(table, numeric_columns(table), exact=False).drop("value_count"))
+    return counts.join(quartiles, "column_name", "left").select("column_name", *counted, *QUARTILES)
 
 
 def table_overview(table: DataFrame, profile: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified_readings(spark: SparkSession, data_dir: str) -> columns.Classification:
-    return columns.classify_columns(spread(read_table(spark, data_dir, "station_readings")).drop(ROW_ID))
+    readings = spread(read_table(spark, data_dir, "station_readings"), light_work=True)
+    return columns.classify_columns(readings.drop(ROW_ID))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,21 @@
 """Read and write one large table as a folder of CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gleanery.errors import UnusableTableError
-from gleanery.functions.columns import column, melt
-from gleanery.functions.parsing import is_plain_number
-from gleanery.functions.text import strip
+from gleanery.functions.columns import quoted
+from gleanery.functions.parsing import PLAIN_NUMBER
 from gleanery.sources.csv_text import NULL_TOKENS, unique_names
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and white space is data.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_WHOLE_NUMBER = r"(?U)\A\s*+[+-]?[0-9]{1,19}+\s*+\z"
+_WHOLE_NUMBER = r"(?U)\A\s*+[+-]?[0-9]++\s*+\z"
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 _IRREGULAR_LINE = "_irregular_line"
+_OPENING_ROWS = 20
 
 
 def write_csv_table(table: DataFrame, folder: str) -> None:
@@ -30,13 +30,13 @@ def read_csv_table(spark: SparkSession, path: str, multi_line: bool = True) -> D
     column takes the narrowest of bigint, double and string that all its values fit. If no cell holds a line break,
     ``multi_line=False`` lets Spark split large files between tasks.
     """
-    first_rows = spark.read.options(**DIALECT).csv(path, multiLine=multi_line).take(1)
-    if not first_rows:
+    opening = spark.read.options(**DIALECT).csv(path, multiLine=multi_line).take(_OPENING_ROWS)
+    if not opening:
         raise UnusableTableError(f"There is no CSV header in {path}.")
-    header = [name or "" for name in first_rows[0]]
+    header = [name or "" for name in opening[0]]
     names = unique_names(header)
     schema = StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR_LINE)])
-    texts = spark.read.options(**DIALECT).csv(
+    texts = spark.read.options(**DIALECT, columnPruning=False).csv(
         path,
         schema,
         header=True,
@@ -44,27 +44,44 @@ def read_csv_table(spark: SparkSession, path: str, multi_line: bool = True) -> D
         enforceSchema=names != header,
         columnNameOfCorruptRecord=_IRREGULAR_LINE,
     )
-    types = _infer_types(texts, names)
-    return texts.select(*(_typed(column(name), types[name]).alias(name) for name in names))
+    # One cell that is no number settles a column's type, so the opening rows spare most text columns the full test.
+    data_rows = [row for row in opening if row != opening[0]]
+    undecided = [name for no, name in enumerate(names) if not any(_is_clearly_text(row[no]) for row in data_rows)]
+    types = dict.fromkeys(names, "string") | _infer_types(texts, undecided)
+    return texts.selectExpr(*(f"{_typed(quoted(name), types[name])} AS {quoted(name)}" for name in names))
 
 
-def _is_value(cell: Column) -> Column:
-    return ~cell.isin(*sorted(NULL_TOKENS))
+def _is_clearly_text(cell: str | None) -> bool:
+    try:
+        float("nan" if cell is None or cell in NULL_TOKENS else cell)
+    except ValueError:
+        return True
+    return False
 
 
-def _typed(cell: Column, data_type: str) -> Column:
-    return F.when(_is_value(cell), cell if data_type == "string" else strip(cell).cast(data_type))
+def _is_null(cell: str) -> str:
+    return f"({cell} IS NULL OR {cell} IN ({', '.join(map(repr, sorted(NULL_TOKENS)))}))"
+
+
+def _typed(cell: str, data_type: str) -> str:
+    # A cast only ignores ASCII white space.
+    number = rf"coalesce(try_cast({cell} AS {data_type}), {data_type}(regexp_replace({cell}, r'(?U)\s', '')))"
+    return f"if({_is_null(cell)}, null, {cell if data_type == 'string' else number})"
 
 
 def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, str]:
-    """Each column's type, from one pass over all cells."""
-    one_cell_more = ", ".join(f"c{no} string" for no in range(len(names) + 1))
-    surplus = F.from_csv(_IRREGULAR_LINE, one_cell_more, DIALECT)[f"c{len(names)}"]
-    cell = F.col("value")
-    fits_bigint = cell.rlike(_WHOLE_NUMBER) & strip(cell).try_cast("bigint").isNotNull()
-    width = F.when(fits_bigint, 0).when(is_plain_number(cell), 1).otherwise(2)
-    cells = melt(texts.withColumn(_IRREGULAR_LINE, surplus), texts.columns).where(_is_value(cell))
-    widths = dict(cells.groupBy("column_name").agg(F.max(width)).collect())
-    if _IRREGULAR_LINE in widths:
-        raise UnusableTableError("A row has more values than the header has names.")
-    return {name: _TYPES_BY_WIDTH[widths[name]] if name in widths else "double" for name in names}
+    """The type of each named column, from one pass over all rows."""
+    cells = len(texts.columns)
+    one_cell_more = ", ".join(f"c{no} string" for no in range(1, cells + 1))
+    surplus = F.count(F.from_csv(_IRREGULAR_LINE, one_cell_more, DIALECT)[f"c{cells}"])
+    widths = (
+        f"""max(CASE WHEN {_is_null(cell)} THEN null
+            WHEN {cell} RLIKE r'{_WHOLE_NUMBER}' AND (octet_length({cell}) < 19 OR try_cast({cell} AS bigint) IS NOT NULL)
+                THEN 0
+            WHEN {cell} RLIKE r'{PLAIN_NUMBER}' THEN 1 ELSE 2 END)"""
+        for cell in map(quoted, names)
+    )
+    overlong_rows, *found = texts.agg(surplus, *map(F.expr, widths)).first()
+    if overlong_rows:
+        raise UnusableTableError(f"{overlong_rows} rows have more values than the header has names.")
+    return {name: "double" if width is None else _TYPES_BY_WIDTH[width] for name, width in zip(names, found)}
