@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,8 @@ from gleanery.functions.columns import quoted
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_RESULT_ROWS = 10_000
 SMALL_SPLIT_BYTES, FULL_SPLIT_BYTES = 4 << 20, 32 << 20
+CHEAP_SHUFFLE_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -71,6 +73,25 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a DataFrame, or Spark's estimate for other inputs. No job is run."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
+
+
+def join_large(large: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join a table that is costly to shuffle with one that is usually, but not always, small.
+
+    Adaptive execution would learn the size of ``other`` only after it had begun to shuffle ``large``. So ``other`` is
+    computed and measured first, and broadcast if it fits. Otherwise both are shuffled.
+    """
+    if _input_bytes(large) > CHEAP_SHUFFLE_BYTES:
+        other = materialize(other)
+        if (other.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= MAX_BROADCAST_BYTES:
+            other = F.broadcast(other)
+    return large.join(other, on, how)
+
+
 def spread(rows: DataFrame, light_work: bool = False) -> DataFrame:
     """Give every core a share of a small input, which may be a single row group, before costly per-row work.
 
@@ -78,9 +99,7 @@ def spread(rows: DataFrame, light_work: bool = False) -> DataFrame:
     not shuffled. For ``light_work``, which costs little more than the shuffle, the input must be smaller still.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
-    is_small = size < cores * (SMALL_SPLIT_BYTES if light_work else FULL_SPLIT_BYTES)
+    is_small = _input_bytes(rows) < cores * (SMALL_SPLIT_BYTES if light_work else FULL_SPLIT_BYTES)
     return rows.repartition(cores, quoted(rows.columns[0])) if is_small else rows
 
 

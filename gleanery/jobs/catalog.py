@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import concurrently, materialize, settle
+from gleanery.execution import concurrently, materialize
 from gleanery.jobs.indexing import storing
 from gleanery.operators.catalog import edits as edit_operators
 from gleanery.operators.catalog.categories import deleted_category_ids, detached_documents, new_categories
@@ -37,7 +37,7 @@ def merge_seed_documents(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
             lambda: highest_id("document_id", documents),
         )
         touched = seeded.where(F.col("outcome") != edit_operators.UNCHANGED)
-        warehouse.commit(**storing(fill_ids(touched, "document_id", last_id, unique_by=["title"])))
+        warehouse.commit(**storing(materialize(fill_ids(touched, "document_id", last_id, unique_by=["title"]))))
     return seeded
 
 
@@ -54,7 +54,7 @@ def delete_categories(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     """Delete categories and, in the same commit, detach their documents. Returns the detached documents."""
     with warehouse.exclusive_run():
         categories = warehouse.read("categories")
-        deleted = settle(deleted_category_ids(categories, edits))
+        deleted = deleted_category_ids(categories, edits)
         detached = materialize(detached_documents(warehouse.read("library_docs"), deleted))
         warehouse.commit(categories=Overwrite(categories.join(deleted, "category_id", "left_anti")), **storing(detached))
     return detached

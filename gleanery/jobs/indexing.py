@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gleanery.execution import materialize, spread
+from gleanery.execution import join_large, materialize, spread
 from gleanery.operators.retrieval.approximate import assign_cells, train_cells
 from gleanery.operators.retrieval.index import build_index, index_status
 from gleanery.sources.tables import as_table
@@ -33,7 +33,7 @@ def sync_index(warehouse: Warehouse) -> DataFrame:
         else:
             outdated = materialize(index_status(documents, warehouse.read("chunks")).where("state != 'current'"))
             if not outdated.isEmpty():
-                rebuilt = build_index(documents.join(outdated, DOCUMENT_KEY, "left_semi"))
+                rebuilt = build_index(join_large(documents, outdated.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi"))
                 warehouse.commit(chunks=Replace(rebuilt, DOCUMENT_KEY, cleared=outdated))
     return warehouse.read("chunks")
 

@@ -5,15 +5,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import settle
+from gleanery.execution import join_large, settle
 from gleanery.functions.text import strip
 from gleanery.operators.catalog.ids import fill_ids, highest_id
 from gleanery.operators.common.groups import first_per_key
 
 
-def _same_name(name: str = "category_name") -> Column:
-    """Spellings that differ only in case or padding name the same category."""
-    return F.lower(strip(name)).alias("_same_name")
+def _same_name(name: Column | str = "category_name") -> Column:
+    """Spellings that differ only in case name the same category."""
+    return F.lower(name).alias("_same_name")
 
 
 def requested_categories(edits: DataFrame | None = None, payloads: DataFrame | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def new_categories(categories: DataFrame, requested: DataFrame, *id_holders: Dat
 
     Their ids also avoid those in ``id_holders``, so that a document with a dangling id does not gain a category.
     """
-    named = requested.select(strip("category_name").alias("category_name"), "created_at", _same_name())
+    named = requested.withColumn("category_name", strip("category_name")).select("*", _same_name())
     earliest = first_per_key(named.where("category_name != ''"), ["_same_name"], ["created_at", "category_name"])
     absent = settle(earliest.join(categories.select(_same_name()), "_same_name", "left_anti"))
     added = absent.selectExpr("bigint(null) AS category_id", "category_name", "created_at")
@@ -43,7 +43,7 @@ def new_categories(categories: DataFrame, requested: DataFrame, *id_holders: Dat
 def with_category_id(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the ``category_id`` that each row's ``category_name`` stands for, or null."""
     ids = categories.groupBy(_same_name()).agg(F.min("category_id").alias("category_id"))
-    return rows.select("*", _same_name()).join(ids, "_same_name", "left").drop("_same_name")
+    return rows.select("*", _same_name(strip("category_name"))).join(ids, "_same_name", "left").drop("_same_name")
 
 
 def deleted_category_ids(categories: DataFrame, edits: DataFrame) -> DataFrame:
@@ -54,5 +54,5 @@ def deleted_category_ids(categories: DataFrame, edits: DataFrame) -> DataFrame:
 
 def detached_documents(documents: DataFrame, deleted_ids: DataFrame) -> DataFrame:
     """The documents of deleted categories, now without a category."""
-    affected = documents.join(deleted_ids, "category_id", "left_semi")
+    affected = join_large(documents, deleted_ids, "category_id", "left_semi")
     return affected.withColumn("category_id", F.lit(None).cast("bigint")).select(documents.columns)

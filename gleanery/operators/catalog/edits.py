@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import broadcast_if_small, settle
+from gleanery.execution import join_large
 from gleanery.functions.text import is_blank, non_empty, strip
 from gleanery.operators.catalog.names import with_inferred_name
 from gleanery.operators.common.groups import first_per_key, last_per_key
@@ -20,7 +20,7 @@ def _latest(edits: DataFrame, kind: str, key: str) -> DataFrame:
 def renamed_documents(documents: DataFrame, edits: DataFrame) -> DataFrame:
     """Documents under their latest new name, with its ``edit_id``. A blank name restores the inferred one."""
     renames = _latest(edits, "rename", "document_id").select("document_id", "edit_id", "new_name")
-    renamed = with_inferred_name(documents.join(renames, "document_id"))
+    renamed = with_inferred_name(join_large(documents, renames, "document_id"))
     new_name = F.coalesce(non_empty(strip("new_name")), "inferred_name")
     return renamed.withColumn("display_name", new_name).select(*documents.columns, "edit_id")
 
@@ -45,8 +45,8 @@ def seeded_documents(documents: DataFrame, edits: DataFrame) -> DataFrame:
     A seed overwrites title, content and category, but fills the display name and lineage only where they are blank.
     """
     seeds = _latest(edits.where(~is_blank("content")), "bundle", "title")
-    matches = broadcast_if_small(settle(_match_seeds(documents, seeds)))
-    stored = documents.join(matches, "document_id").select("edit_id", F.struct(*documents.columns).alias("stored"))
+    matched = join_large(documents, _match_seeds(documents, seeds), "document_id")
+    stored = matched.select("edit_id", F.struct(*documents.columns).alias("stored"))
 
     def unless_set(name: str, fallback: Column | str) -> Column:
         return F.coalesce(non_empty(f"stored.{name}"), fallback)

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import UnusableTableError
-from gleanery.execution import materialize
+from gleanery.execution import MAX_BROADCAST_BYTES, materialize
 from gleanery.functions.columns import ROW_ID, melt, quoted
 from gleanery.operators.cleaning.imputation import as_category
 from gleanery.operators.common.ordering import Order, with_row_number
 
-MAX_BROADCAST_DICTIONARY_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 48
 
 
@@ -51,7 +50,7 @@ def _encode(
         size = sizes.get(name)
         codes = dictionary.where(F.col("column_name") == name)
         codes = codes.selectExpr(f"value AS {quoted(name)}", "position - 1 AS _code", "frequency AS _frequency")
-        if size is None or size.bytes + size.entries * _BYTES_PER_ENTRY <= MAX_BROADCAST_DICTIONARY_BYTES:
+        if size is None or size.bytes + size.entries * _BYTES_PER_ENTRY <= MAX_BROADCAST_BYTES:
             encoded = encoded.join(F.broadcast(codes), name, "left")
         else:
             encoded = _join_salted(encoded, codes, name, key, size.cells)

@@ -32,7 +32,8 @@ class Order:
     """
 
     def __init__(self, rows: DataFrame, *by: Column | str, descending: bool = False, row_count: int | None = None):
-        self._rows, self._key, self._descending, self._known_count = rows, F.struct(*by), descending, row_count
+        self._rows, self._descending, self._known_count = rows, descending, row_count
+        self._key = F.struct(*by) if len(by) > 1 else F.coalesce(*by)
 
     @cached_property
     def row_count(self) -> int:

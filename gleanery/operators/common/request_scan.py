@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gleanery.execution import MAX_BROADCAST_BYTES
+
 # Prepares for a set of requests and returns the function that finds their matches in a piece of the table.
 Matcher = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
 MAX_BROADCAST_REQUESTS = 10_000
-MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_TILE = 10_000
 
 

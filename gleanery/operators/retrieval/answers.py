@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import broadcast_if_small, settle
+from gleanery.execution import join_large
 from gleanery.functions.chunks import MARK_CLOSE, MARK_OPEN, excerpt, mark_passages, passage
 from gleanery.functions.text import or_empty
 from gleanery.operators.retrieval.index import BODY_LABEL
@@ -23,7 +23,7 @@ def _in_rank_order(value: Column) -> Column:
 def with_chunk_text(hits: DataFrame, index: DataFrame) -> DataFrame:
     """Add each hit's ``title`` and ``text``. Looking them up last keeps texts out of the search itself."""
     texts = index.select("document_id", "chunk_index", "title", "text")
-    return texts.join(broadcast_if_small(settle(hits)), ["document_id", "chunk_index"])
+    return join_large(texts, hits, ["document_id", "chunk_index"])
 
 
 def build_prompts(scoped: DataFrame, evidence: DataFrame, template: str = PROMPT) -> DataFrame:
@@ -68,7 +68,7 @@ def cited_sources(evidence: DataFrame) -> DataFrame:
 
 def highlight_evidence(sources: DataFrame, documents: DataFrame) -> DataFrame:
     """The full text of each cited document with the retrieved passages marked, and the number of marks."""
-    cited = sources.join(documents.select("document_id", "content"), "document_id")
+    cited = join_large(documents.select("document_id", "content"), sources.drop("excerpts"), "document_id")
     return cited.withColumn("marked_text", mark_passages("content", "passages")).selectExpr(
         "request_id",
         "document_id",

@@ -18,7 +18,7 @@ from gleanery.operators.retrieval.nearest import RETRIEVED_CHUNKS, nearest_in_sc
 
 # The first bound also limits what is collected and broadcast here: one centroid per cell.
 MAX_CELLS = 4_096
-TRAINING_CHUNKS_PER_CELL = 64
+TRAINING_CHUNKS_PER_CELL = 32
 TRAINING_PASSES = 2
 VISITED_SHARE = 0.1
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.errors import ConcurrentRunError, GleaneryError
-from gleanery.execution import concurrently, local_frame
+from gleanery.execution import concurrently, join_large, local_frame
 from gleanery.sources.filesystem import Folder
 from gleanery.sources.run_lock import run_lock
 from gleanery.sources.tables import SCHEMAS
@@ -118,7 +118,7 @@ class Warehouse:
         if len(table.folders + table.replacements) > 1:
             newest = replacements.groupBy(F.struct(*table.key).alias("_key")).agg(F.max(_VERSION).alias("_newest"))
             is_outdated = (F.struct(*table.key) == F.col("_key")) & (F.zeroifnull(_VERSION) < F.col("_newest"))
-            rows = rows.join(newest, is_outdated, "left_anti")
+            rows = join_large(rows, newest, is_outdated, "left_anti")
         return rows.where(F.isnull(_CLEARED)).drop(_VERSION, _CLEARED)
 
     def adopt(self, **folders: str) -> None:

@@ -33,7 +33,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def nothing_is_small(monkeypatch):
     """Send even a few rows down the paths that are meant for large data."""
     monkeypatch.setattr("gleanery.execution.SMALL_RESULT_ROWS", 1)
+    monkeypatch.setattr("gleanery.execution.CHEAP_SHUFFLE_BYTES", 0)
+    monkeypatch.setattr("gleanery.execution.MAX_BROADCAST_BYTES", 200)
     monkeypatch.setattr("gleanery.operators.common.ordering.SMALL_RESULT_ROWS", 1)
     monkeypatch.setattr("gleanery.operators.common.request_scan.MAX_BROADCAST_REQUESTS", 3)
     monkeypatch.setattr("gleanery.operators.common.request_scan.ROWS_PER_TILE", 20)
-    monkeypatch.setattr("gleanery.operators.cleaning.encoding.MAX_BROADCAST_DICTIONARY_BYTES", 0)
+    monkeypatch.setattr("gleanery.operators.cleaning.encoding.MAX_BROADCAST_BYTES", 0)

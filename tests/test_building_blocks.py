@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.execution import broadcast_if_small, settle
+from gleanery.execution import broadcast_if_small, join_large, settle
 from gleanery.operators.cleaning.encoding import factorize, label_encode
 from gleanery.operators.common.ordering import Order, fill_from_neighbours, with_row_number, with_running_sum
 from gleanery.operators.common.quantiles import QUARTILES, exact_quantiles
@@ -65,10 +65,13 @@ def test_gaps_longer_than_a_range_are_filled(spark, known):
 
 def test_only_a_result_that_proves_small_is_broadcast(spark):
     def is_hinted(rows):
-        return "broadcast" in broadcast_if_small(settle(rows))._jdf.queryExecution().analyzed().toString()
+        return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
 
-    assert is_hinted(spark.range(10_000))
-    assert not is_hinted(spark.range(10_001))
+    assert is_hinted(broadcast_if_small(settle(spark.range(10_000))))
+    assert not is_hinted(broadcast_if_small(settle(spark.range(10_001))))
+    large, few = spark.range(10**12), spark.range(100)
+    assert is_hinted(join_large(large, few, "id"))
+    assert not is_hinted(join_large(large, few.selectExpr("id", "repeat('x', 700000) AS text"), "id"))
 
 
 def test_codes_of_a_large_dictionary_with_a_hot_value(spark, nothing_is_small):
@@ -79,7 +82,8 @@ def test_codes_of_a_large_dictionary_with_a_hot_value(spark, nothing_is_small):
 
 
 @pytest.mark.parametrize(
-    "name", ["search_documents", "scoped_retrieval", "box_stats", "rate_by_category", "documents_per_category"]
+    "name",
+    ["search_documents", "highlight_evidence", "rename_documents", "box_stats", "rate_by_category", "documents_per_category"],
 )
 def test_results_do_not_depend_on_size_checks(spark, odd_dir, request, name):
     expected = rows_of(named_queries()[name](spark, odd_dir))
