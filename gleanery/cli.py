@@ -17,6 +17,7 @@ from gleanery.operators.catalog.search import search_documents
 from gleanery.operators.cleaning.missing_rules import MissingValueRules
 from gleanery.operators.common.ordering import with_line_numbers
 from gleanery.operators.modeling.features import Features
+from gleanery.operators.profiling.documents import document_as_table
 from gleanery.plans.directory import named_queries
 from gleanery.session import build_session
 from gleanery.sources.csv_files import read_csv_table
@@ -56,6 +57,7 @@ ARGUMENTS = {
     "--index-summaries": {"action": "store_true", "help": "also index a summary of each API table"},
     "--files": {"action": "store_true", "help": "the input is a plain folder of uploads or ZIP files"},
     "--csv": {"action": "store_true", "help": "the input is CSV with a header"},
+    "--document": {"type": int, "help": "the input is a warehouse, and the table is its CSV document with this id"},
     "--key": {"default": ROW_ID, "help": "unique integer column that orders the rows; added if absent"},
     "--target": {"help": "the column to predict"},
     "--require": {"nargs": "+", "default": [], "help": "columns that must be present"},
@@ -66,6 +68,8 @@ ARGUMENTS = {
 
 
 def _analysis_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.document is not None:
+        return document_as_table(Warehouse(spark, args.input).read("library_docs"), args.document, args.key)
     table = read_csv_table(spark, args.input) if args.csv else spark.read.parquet(args.input)
     return table if args.key in table.columns else with_line_numbers(table, args.key)
 
@@ -173,7 +177,8 @@ def model_documents(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the warehouse current as files land."""
-    STREAMS[args.stream](Warehouse(spark, args.warehouse), Landing(args.input, interval=args.interval)).awaitTermination()
+    landing = Landing(args.input, interval=args.interval)
+    STREAMS[args.stream](Warehouse(spark, args.warehouse), landing).awaitTermination()
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -202,11 +207,11 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     index: "warehouse --approximate",
     ask: "input warehouse",
     search: "input warehouse output",
-    clean: "input output --csv --key --target --require --drop-threshold",
-    preprocess: "input output --csv --key",
-    audit: "input output --csv --key",
-    explore: "input output --csv --key",
-    model: "input warehouse --csv --key --target",
+    clean: "input output --csv --document --key --target --require --drop-threshold",
+    preprocess: "input output --csv --document --key",
+    audit: "input output --csv --document --key",
+    explore: "input output --csv --document --key",
+    model: "input warehouse --csv --document --key --target",
     model_documents: "warehouse",
     show: "warehouse table --output",
     export: "warehouse output",

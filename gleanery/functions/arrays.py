@@ -88,6 +88,39 @@ def moments(numbers: Column | str) -> Column:
     return bind(numbers, f"xs -> {let('mean', mean, found)}")
 
 
+def correlation(first: Column | str, second: Column | str) -> Column:
+    """Pearson's r over the places where both arrays have a number; null if either is constant there."""
+    points = "zip_with(pair.left, pair.right, (x, y) -> if(x + y IS NULL, null, named_struct('x', x, 'y', y)))"
+    # Measuring from the first point keeps the sums accurate, and those of a constant array exactly 0.
+    x, y = "(p.x - ps[0].x)", "(p.y - ps[0].y)"
+    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "xy": f"{x} * {y}", "yy": f"{y} * {y}"}
+    sums = ", ".join(f"'{name}', aggregate(ps, 0D, (sum, p) -> sum + {term})" for name, term in terms.items())
+    r = "try_divide(s.n * s.xy - s.x * s.y, sqrt((s.n * s.xx - s.x * s.x) * (s.n * s.yy - s.y * s.y)))"
+    summed = let("ps", f"array_compact({points})", f"named_struct('n', array_size(ps), {sums})")
+    return bind(_pair(first, second), f"pair -> {let('s', summed, r)}")
+
+
+def histogram(numbers: Column | str, bins: int) -> Column:
+    """The counts in equal-width bins from the least to the greatest number; null if there is none."""
+    margin = "if(array_min(xs) = array_max(xs), 0.5D, 0D)"
+    span = f"named_struct('low', array_min(xs) - {margin}, 'high', array_max(xs) + {margin})"
+    hits = f"transform(xs, x -> least({bins}, 1 + floor(try_divide({bins} * (x - span.low), span.high - span.low))))"
+    counts = f"transform(sequence(1, {bins}), bin -> size(filter(hits, hit -> hit = bin)))"
+    counted = let("hits", let("span", span, hits), counts)
+    return bind(F.array_compact(numbers), f"xs -> if(size(xs) > 0, {counted}, null)")
+
+
+def greatest(items: Column | str, by: Expression, limit: int) -> Column:
+    """The elements with the greatest non-null number ``by``, the earlier on a tie."""
+
+    def top(bound: Column) -> Column:
+        keys = F.transform(bound, lambda item, index: F.struct((-by(item)).alias("key"), index.alias("index")))
+        best = f"keys -> slice(sort_array(filter(keys, k -> k.key IS NOT NULL)), 1, {limit}).index"
+        return take(bound, bind(keys, best))
+
+    return bind(items, top)
+
+
 def interpolation(low: str, high: str, position: str) -> str:
     """SQL for the value at a fractional position, given the values at the whole positions around it."""
     return f"if({low} = {high}, {low}, {low} * (1 - ({position}) % 1) + {high} * (({position}) % 1))"
@@ -115,7 +148,8 @@ def frequencies(items: Column | str) -> Column:
 
 def mode(items: Column | str) -> Column:
     """``struct<frequency, value>`` of the most frequent non-null element, the smallest on a tie; null if none."""
-    return bind(frequencies(items), "runs -> get(runs, int(array_position(runs.frequency, array_max(runs.frequency))) - 1)")
+    first_largest = "runs -> get(runs, int(array_position(runs.frequency, array_max(runs.frequency))) - 1)"
+    return bind(frequencies(items), first_largest)
 
 
 def ranks(items: Column | str) -> Column:

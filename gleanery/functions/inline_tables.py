@@ -62,6 +62,11 @@ def time_texts(times: Column) -> Column:
     return arrays.bind(times, f"times -> if(exists(times, t -> t != date(t)), {moments}, {days})")
 
 
+def value_texts(column: Column) -> Column:
+    """The ``numbers``, else the ``times``, else the ``cells`` of a typed column, as text."""
+    return F.coalesce(number_texts(column["numbers"]), time_texts(column["times"]), column["cells"])
+
+
 def explode_cells(tables: DataFrame, key: str, row_indexes: Column, **fields: str) -> DataFrame:
     """One row per cell: ``key``, ``row_no``, ``column_no``, ``column_name`` and, renamed, the given array fields."""
     # The outer explode keeps the optimizer from computing each table a second time to test it for emptiness.

@@ -56,5 +56,6 @@ def delete_categories(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
         categories = warehouse.read("categories")
         deleted = deleted_category_ids(categories, edits)
         detached = materialize(detached_documents(warehouse.read("library_docs"), deleted))
-        warehouse.commit(categories=Overwrite(categories.join(deleted, "category_id", "left_anti")), **storing(detached))
+        remaining = categories.join(deleted, "category_id", "left_anti")
+        warehouse.commit(categories=Overwrite(remaining), **storing(detached))
     return detached

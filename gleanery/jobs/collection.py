@@ -102,7 +102,7 @@ def _merge(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
         lambda: highest_id("document_id", documents),
         lambda: settle(new_categories(categories, requested, documents)),
     )
-    numbered = fill_ids(plan.withColumn("document_id", F.col("stored.document_id")), "document_id", last_id, ["merge_key"])
+    numbered = fill_ids(plan.select("*", "stored.document_id"), "document_id", last_id, unique_by=["merge_key"])
     merged = merging.merged_documents(with_category_id(saved, categories.unionByName(added_categories)), numbered)
     merged = materialize(merged)
 

@@ -60,6 +60,6 @@ def seeded_documents(documents: DataFrame, edits: DataFrame) -> DataFrame:
         **{name: unless_set(name, "file_path") for name in ("source_url", "file_path", "processed_path")},
         "created_at": F.expr("if(stored IS NULL, edited_at, stored.created_at)"),
     }
-    merged = seeds.join(stored, "edit_id", "left").select("stored", *(value.alias(name) for name, value in fields.items()))
+    merged = seeds.join(stored, "edit_id", "left").withColumns(fields)
     outcome = F.when(F.isnull("stored"), INSERTED).when(F.struct(*fields) == F.col("stored"), UNCHANGED)
     return merged.select(*fields, outcome.otherwise(CHANGED).alias("outcome"))

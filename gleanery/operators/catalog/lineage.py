@@ -81,12 +81,12 @@ def resolve_lineage(documents: DataFrame, manifests: DataFrame, hub: str = DATAS
     stored_origin = F.coalesce(non_empty("source_url"), non_empty("file_path"), title)
     stored_file = F.coalesce(non_empty("processed_path"), "file_path")
     dataset_id = F.replace(F.left(title, F.length(title) - len(runs.PROCESSED_SUFFIX)), F.lit("__"), F.lit("/"))
-    manifest_source = F.col("manifest.source")
+    manifest_source, hub_page = F.col("manifest.source"), compose(hub, or_empty("manifest.dataset_id"))
     resolved = (
         F.when(F.col("source_type") != "", lineage("stored", F.col("source_type"), stored_origin, stored_file))
         .when(title == BUNDLED_TITLE, lineage("bundled", runs.SEED, BUNDLED_PATH, BUNDLED_PATH))
         .when(manifest_source == runs.WEB, from_manifest(runs.CRAWL, F.lit(NOT_KNOWN)))
-        .when(manifest_source == runs.DATASET, from_manifest(runs.DATASET, compose(hub, or_empty("manifest.dataset_id"))))
+        .when(manifest_source == runs.DATASET, from_manifest(runs.DATASET, hub_page))
         .when(title.endswith(runs.PROCESSED_SUFFIX), lineage("name", runs.DATASET, compose(hub, dataset_id)))
         .otherwise(lineage("fallback", runs.UPLOAD, title))
     )

@@ -67,11 +67,13 @@ def search_documents(searches: DataFrame, documents: DataFrame, recent: int = RE
     Matching is literal and ignores case and accents. An empty keyword matches everything, and the scope ``recent``
     keeps only the newest few.
     """
-    searches = searches.selectExpr("request_id", "request_text", "search_scope", "search_scope <=> 'recent' AS only_recent")
+    only_recent = F.col("search_scope").eqNullSafe("recent").alias("only_recent")
+    searches = searches.select("request_id", "request_text", "search_scope", only_recent)
     schema = "request_id bigint, only_recent boolean, document_id bigint, title string, created_at timestamp_ntz"
     texts = documents.select("document_id", "created_at", *SEARCHED_FIELDS)
     matches = materialize(scan_for_requests(texts, searches, _keyword_matcher, schema))
     complete = matches.where("NOT only_recent")
     complete = with_row_number(complete, "rank", newest_first(complete), per=["request_id"])
-    newest = top_per_key(matches.where("only_recent"), ["request_id"], [F.desc("created_at"), F.desc("document_id")], recent)
+    by_age = [F.desc("created_at"), F.desc("document_id")]
+    newest = top_per_key(matches.where("only_recent"), ["request_id"], by_age, recent)
     return complete.unionByName(newest).select("request_id", "document_id", "rank", "title")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class Conversions:
             return cells.get((name, reading), 0) / cells.get((name, AS_STORED), 1)
 
         numbers = [name for name in names if share(name, AS_NUMBER) >= min_share]
-        best = {name: max(DATE_LAYOUTS, key=lambda layout: share(name, layout)) for name in names if name not in numbers}
+        best = {name: max(DATE_LAYOUTS, key=partial(share, name)) for name in names if name not in numbers}
         return cls(numbers, {name: layout for name, layout in best.items() if share(name, layout) >= min_share})
 
     def reading(self, name: str) -> str:
@@ -49,7 +50,8 @@ class Conversions:
 def with_readings(values: DataFrame) -> DataFrame:
     """One row for each ``reading`` that a row's ``text`` allows, with its value ``as_number`` or ``as_time``."""
     candidates = values.withColumn("candidate", unless_a_word("text"))
-    parsed = candidates.withColumns({"parsed": formatted_number(F.col("candidate")), "date": recognise_date("candidate")})
+    candidate = F.col("candidate")
+    parsed = candidates.withColumns({"parsed": formatted_number(candidate), "date": recognise_date(candidate)})
     readings = f"stack(3, '{AS_STORED}', null, null, '{AS_NUMBER}', parsed, null, date.layout, null, date.time)"
     allowed = f"reading = '{AS_STORED}' OR as_number IS NOT NULL OR as_time IS NOT NULL"
     return parsed.selectExpr(*values.columns, f"{readings} AS (reading, as_number, as_time)").where(allowed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gleanery.functions import arrays
 from gleanery.functions.inline_tables import holds_numbers, number_texts, per_column, time_texts, transpose
 from gleanery.functions.parsing import formatted_number, plain_number, recognise_date
-from gleanery.functions.text import non_empty, strip
+from gleanery.functions.text import non_empty, squash, strip, text_array
 from gleanery.operators.cleaning.coercion import MIN_PARSED_SHARE
 from gleanery.operators.cleaning.imputation import MISSING
 from gleanery.operators.cleaning.missing_rules import (
@@ -23,14 +23,18 @@ from gleanery.operators.cleaning.missing_rules import (
     fill_text,
 )
 from gleanery.operators.cleaning.preprocess import HEART_SIGNATURE, IMPOSSIBLE_ZEROS
+from gleanery.operators.common.quantiles import FENCE_FACTOR
 
 
 def _times_in_best_layout(cells: Column) -> Column:
     """The cells as times in the layout that most of them fit; null where they do not."""
 
+    def in_layout(dates: Column, layout_no: Column) -> Column:
+        return F.transform(dates, lambda date: F.when(date["layout_no"] == layout_no, date["time"]))
+
     def in_best_layout(dates: Column) -> Column:
-        best = arrays.mode(F.filter(dates, lambda date: date["time"].isNotNull())["layout_no"])["value"]
-        return arrays.bind(best, lambda no: F.transform(dates, lambda date: F.when(date["layout_no"] == no, date["time"])))
+        fitting = F.filter(dates, lambda date: date["time"].isNotNull())
+        return arrays.bind(arrays.mode(fitting["layout_no"])["value"], lambda best: in_layout(dates, best))
 
     return arrays.bind(F.transform(cells, recognise_date), in_best_layout)
 
@@ -102,7 +106,7 @@ def _actions() -> Column:
     steps = """transform(table, c -> named_struct(
         'column', c.name, 'action', c.action, 'missing_before', c.null_count,
         'value', coalesce(c.fill_text, string(c.fill_number))))"""
-    row_step = f"named_struct('column', _target, 'action', '{DROP_ROWS}', 'missing_before', _dropped_rows, 'value', null)"
+    row_step = f"struct(_target AS column, '{DROP_ROWS}' AS action, _dropped_rows AS missing_before, null AS value)"
     return F.expr(
         f"""concat(
             filter(array({row_step}), step -> step.missing_before > 0),
@@ -142,29 +146,43 @@ def preprocess_inline_tables(tables: DataFrame) -> DataFrame:
         numbers=lambda column: F.when(holds_numbers(column["cells"]), F.transform(column["cells"], plain_number)),
     )
     comparable = F.transform("table", lambda column: F.coalesce(number_texts(column["numbers"]), column["cells"]))
-    bare_names = F.transform("table.name", lambda name: F.replace(name, F.lit("_")))
-    tables = tables.withColumns(
-        {
-            "kept_rows": arrays.first_occurrences(transpose(comparable)),
-            "_is_heart": F.array_size(F.array_except(F.lit(list(HEART_SIGNATURE)), bare_names)) == 0,
-        }
-    )
     tables = per_column(
-        tables,
+        tables.withColumn("kept_rows", arrays.first_occurrences(transpose(comparable))),
         cells=lambda column: F.when(column["numbers"].isNull(), arrays.take(column["cells"], "kept_rows")),
         numbers=lambda column: arrays.take(column["numbers"], "kept_rows"),
-        sentinel=lambda column: F.when(F.col("_is_heart") & column["name"].isin(*IMPOSSIBLE_ZEROS), 0.0),
     )
-
-    def filled_numbers(column: Column) -> Column:
-        measured = F.transform(column["numbers"], lambda value: F.when(~value.eqNullSafe(column["sentinel"]), value))
-        return arrays.bind(measured, lambda values: arrays.fill_nulls(values, arrays.median(values)))
-
     tables = per_column(
-        tables.drop("_is_heart"),
-        without=["cells", "sentinel"],
-        zeros=lambda column: F.zeroifnull(arrays.count(column["numbers"], lambda value: value == column["sentinel"])),
-        numbers=filled_numbers,
+        null_impossible_zeros(tables),
+        without=["cells"],
+        numbers=lambda column: with_median_for_nulls(column["numbers"]),
         texts=lambda column: F.transform(column["cells"], lambda cell: F.coalesce(strip(cell), F.lit(MISSING))),
     )
     return per_column(tables, cells=lambda column: F.coalesce(column["texts"], number_texts(column["numbers"])))
+
+
+def null_impossible_zeros(tables: DataFrame) -> DataFrame:
+    """Null the zeros among the ``numbers`` of each column that has ``no_zeros``, and count them as ``zeros``."""
+    is_heart = F.array_size(F.array_except(F.expr(text_array(HEART_SIGNATURE)), F.transform("table.name", squash))) == 0
+    marked = per_column(tables, no_zeros=lambda column: F.lower(column["name"]).isin(*IMPOSSIBLE_ZEROS) & is_heart)
+    zeros = "c -> coalesce(array_size(filter(c.numbers, x -> c.no_zeros AND x = 0)), 0)"
+    return per_column(
+        marked,
+        zeros=lambda column: arrays.bind(column, zeros),
+        numbers=lambda column: arrays.bind(column, "c -> transform(c.numbers, x -> if(c.no_zeros AND x = 0, null, x))"),
+    )
+
+
+def with_median_for_nulls(numbers: Column) -> Column:
+    """A column's numbers with their gaps filled."""
+    return arrays.fill_nulls(numbers, F.when(F.exists(numbers, F.isnull), arrays.median(numbers)))
+
+
+def outlier_count(numbers: Column) -> Column:
+    """How many of a column's numbers lie outside its interquartile fences; null if it has none."""
+
+    def outside(quartiles: Column) -> Column:
+        q1, q3 = quartiles[0], quartiles[1]
+        reach = (q3 - q1) * FENCE_FACTOR
+        return F.when(q3 > q1, arrays.count(numbers, lambda number: ~number.between(q1 - reach, q3 + reach)))
+
+    return arrays.bind(arrays.quantiles(numbers, [0.25, 0.75]), outside)

@@ -38,7 +38,9 @@ def value_counts(table: DataFrame, names: Sequence[str], among: Column | None =
     ``chosen`` is their frequency in the rows that satisfy ``among``.
     """
     cells = _typed_cells(table.withColumn("_chosen", F.lit(True) if among is None else among), names, keep=["_chosen"])
-    counted = cells.groupBy("position", *_SLOTS).agg(F.expr("count(*) AS frequency"), F.expr("count_if(_chosen) AS chosen"))
+    counted = cells.groupBy("position", *_SLOTS).agg(
+        F.expr("count(*) AS frequency"), F.expr("count_if(_chosen) AS chosen")
+    )
     return counted.withColumns(
         {
             "column_name": F.expr(f"element_at({text_array(names)}, position)"),
@@ -48,7 +50,7 @@ def value_counts(table: DataFrame, names: Sequence[str], among: Column | None =
 
 
 def aggregate_columns(table: DataFrame, names: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row per named column, with ``position``, ``column_name`` and SQL aggregates in which ``{0}`` is the column."""
+    """Per named column its ``position``, ``column_name`` and SQL aggregates, in which ``{0}`` is the column."""
 
     def entry(position: int, value: str) -> str:
         fields = (f"{aggregate.format(value)} AS {name}" for name, aggregate in aggregates.items())

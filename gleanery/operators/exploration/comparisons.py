@@ -41,7 +41,8 @@ def category_rates(table: DataFrame, categories: Sequence[str], outcome: str) ->
     """``column_name, category, row_count, rate``: the mean of a 0/1 outcome in each group of each category column."""
     known = table.withColumn("_outcome", column(outcome)).dropna(subset="_outcome")
     cells = melt(known, categories, ["_outcome"]).dropna().withColumnRenamed("value", "category")
-    return cells.groupBy("column_name", "category").agg(F.expr("count(*) AS row_count"), F.expr("avg(_outcome) AS rate"))
+    groups = cells.groupBy("column_name", "category")
+    return groups.agg(F.expr("count(*) AS row_count"), F.expr("avg(_outcome) AS rate"))
 
 
 def rate_by_category(table: DataFrame, categories: Sequence[str], outcome: str) -> DataFrame:

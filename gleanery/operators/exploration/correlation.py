@@ -47,13 +47,19 @@ def _partial_moments(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
 
 def _correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``pair_no, column_a, column_b, pair_count, r`` for each pair of columns, from one pass over the table."""
-    names = map(quoted, dict.fromkeys(name for pair in pairs for name in pair))
-    partials = _partial_moments(table.selectExpr(*(f"double({name}) AS {name}" for name in names)), pairs)
-    every_pair = local_frame(table.sparkSession, ({"pair_no": no, "n": 0.0} for no in range(len(pairs))), _PARTIAL_SCHEMA)
+    aliases = {name: f"v{no}" for no, name in enumerate(dict.fromkeys(name for pair in pairs for name in pair))}
+    numbers = table.selectExpr(*(f"double({quoted(name)}) AS {alias}" for name, alias in aliases.items()))
+    partials = _partial_moments(numbers, [(aliases[first], aliases[second]) for first, second in pairs])
+    # An empty part for every pair keeps the pairs that have no rows at all.
+    empty_parts = ({"pair_no": no, "n": 0.0} for no in range(len(pairs)))
+    partials = partials.union(local_frame(table.sparkSession, empty_parts, _PARTIAL_SCHEMA).coalesce(1))
     offsets = (f"mean_{side} - min(mean_{side}) OVER (PARTITION BY pair_no) AS {side}" for side in "xy")
-    pooled = (f"sum({a}{b} + n * {a} * {b}) - try_divide(sum(n * {a}) * sum(n * {b}), sum(n)) AS {a}{b}" for a, b in _MOMENTS[3:])
-    found = partials.union(every_pair.coalesce(1)).selectExpr("*", *offsets).groupBy("pair_no")
-    return found.agg(F.expr("bigint(sum(n)) AS pair_count"), *map(F.expr, pooled)).selectExpr(
+    pooled = (
+        F.expr(f"sum({a}{b} + n * {a} * {b}) - try_divide(sum(n * {a}) * sum(n * {b}), sum(n)) AS {a}{b}")
+        for a, b in ("xx", "xy", "yy")
+    )
+    found = partials.selectExpr("*", *offsets).groupBy("pair_no").agg(F.expr("bigint(sum(n)) AS pair_count"), *pooled)
+    return found.selectExpr(
         "pair_no",
         f"{text_array(first for first, _ in pairs)}[pair_no] AS column_a",
         f"{text_array(second for _, second in pairs)}[pair_no] AS column_b",

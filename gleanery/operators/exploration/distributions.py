@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.execution import broadcast_if_small, settle
-from gleanery.functions.columns import look_up, column, melt, melt_numbers, nan_to_null, quoted
+from gleanery.functions.columns import column, look_up, melt, melt_numbers, nan_to_null, quoted
+from gleanery.operators.common.column_stats import aggregate_numbers
 from gleanery.operators.common.groups import top_per_key
 from gleanery.operators.common.quantiles import QUARTILES, quartiles
-from gleanery.operators.common.column_stats import aggregate_numbers
 
 # A target is imbalanced if its smallest class has less than this share of the rows.
 MIN_BALANCED_SHARE = 0.35
@@ -76,5 +76,6 @@ def top_values(table: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """The most frequent values, as text, of each named column. Null is a value, and it comes last on a tie."""
     cells = melt(nan_to_null(table.select(*map(quoted, limits))), list(limits))
     counts = cells.groupBy("column_name", "value").agg(F.expr("count(*) AS row_count"))
-    ranked = top_per_key(counts, ["column_name"], [F.desc("row_count"), F.asc_nulls_last("value")], max(limits.values()))
+    order = [F.desc("row_count"), F.asc_nulls_last("value")]
+    ranked = top_per_key(counts, ["column_name"], order, max(limits.values()))
     return ranked.where(F.col("rank") <= look_up(limits)).select("column_name", "rank", "value", "row_count")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gleanery.execution import concurrently, local_frame, settle, spread
@@ -116,7 +116,8 @@ def _sections(table: DataFrame, choice: _Choice) -> Iterator[Callable[[], DataFr
 
     def relation() -> DataFrame:
         if choice.target.task == roles.REGRESSION:
-            return _section("relation", top_target_correlations(table, target, choice.measures), "column_name", "''", "abs(r)")
+            strongest = top_target_correlations(table, target, choice.measures)
+            return _section("relation", strongest, "column_name", "''", "abs(r)")
         compared = choice.features[:LEADING_MEASURES]
         means = means_by_target(table.withColumn("_label", column(target)), "_label", compared)
         return _means_section("relation", means, compared)
@@ -125,7 +126,7 @@ def _sections(table: DataFrame, choice: _Choice) -> Iterator[Callable[[], DataFr
         sizes = top_numeric_columns(table, choice.measures).unpivot("column_name", ["mean", "max"], "section", "value")
         return sizes.selectExpr("section", "column_name", "''", "value")
 
-    def means_per(name: str, key) -> DataFrame:
+    def means_per(name: str, key: Column) -> DataFrame:
         return _means_section(name, group_means(table, [key.alias("_label")], leading), leading)
 
     def correlations() -> DataFrame:
@@ -152,12 +153,7 @@ def _sections(table: DataFrame, choice: _Choice) -> Iterator[Callable[[], DataFr
         yield correlations
 
 
-def outcome_report(
-    table: DataFrame,
-    outcome: str,
-    measures: Sequence[str],
-    categories: Sequence[str],
-) -> DataFrame:
+def outcome_report(table: DataFrame, outcome: str, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """How a 0/1 outcome relates to chosen columns, as ``section, subject, label, metric, value``.
 
     The sections are the class sizes, the measures' box statistics per class, the outcome's rate per category, the
@@ -173,7 +169,8 @@ def outcome_report(
 
     def section(name: str, found: DataFrame, subject: str, label: str, metrics: Sequence[str]) -> DataFrame:
         keyed = found.selectExpr(f"'{name}' AS section", f"{subject} AS subject", f"string({label}) AS label", *metrics)
-        return melt(keyed, metrics, ["section", "subject", "label"], "double").withColumnRenamed("column_name", "metric")
+        values = melt(keyed, metrics, ["section", "subject", "label"], "double")
+        return values.withColumnRenamed("column_name", "metric")
 
     sections = [
         section("class", classes, "target", "label", ["rows", "share"]),

@@ -69,13 +69,14 @@ def _with_first_table(pages: DataFrame) -> DataFrame:
     """Add ``table_no``, the plain and padded ``table_rows`` and ``csv_text`` of each page's first real table."""
     is_real = F.transform("page.tables", lambda rows: F.array_size(rows) >= MIN_TABLE_ROWS)
     rows = F.try_element_at("page.tables", "table_no")
+    width = F.array_max(F.transform(rows, F.array_size))
 
     def padded(slots: Column) -> Column:
         return F.transform(rows, lambda row: F.zip_with(row, slots, lambda cell, _: plain_cell(or_empty(cell))))
 
     return (
         pages.withColumn("table_no", F.nullifzero(F.array_position(is_real, True).cast("int")))
-        .withColumn("table_rows", arrays.bind(F.sequence(F.lit(1), F.array_max(F.transform(rows, F.array_size))), padded))
+        .withColumn("table_rows", arrays.bind(F.sequence(F.lit(1), width), padded))
         .withColumn("csv_text", rows_to_csv(F.col("table_rows"), line_end="\r\n"))
     )
 
@@ -115,7 +116,8 @@ def page_runs(fetches: DataFrame, max_blocks: int = MAX_TEXT_BLOCKS) -> DataFram
     url = F.col("source_url")
     body = F.when(url.isNotNull() & runs.was_answered(), F.col("body"))
     pages = fetches.withColumn("source_url", normalize_url("url"))
-    pages = _with_text(_with_first_table(pages.withColumn("page", parsed_page(body, "content_type", *PAGE_FIELDS))), max_blocks)
+    pages = pages.withColumn("page", parsed_page(body, "content_type", *PAGE_FIELDS))
+    pages = _with_text(_with_first_table(pages), max_blocks)
     status = (
         F.when(url.isNull(), "bad_url")
         .when(F.isnull("page"), "fetch_failed")

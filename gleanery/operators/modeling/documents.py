@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gleanery.execution import materialize
 from gleanery.functions import arrays
 from gleanery.functions.batched import per_row
-from gleanery.functions.inline_tables import only_where, per_column
+from gleanery.functions.inline_tables import number_texts, only_where, per_column
 from gleanery.operators.cleaning.imputation import MISSING
+from gleanery.operators.cleaning.inline import with_median_for_nulls
 from gleanery.operators.modeling import metrics
 from gleanery.operators.modeling.small_models import fit_small_models
 from gleanery.operators.modeling.split import SEED, TRAIN, VALID, VALID_SHARE
@@ -37,7 +38,7 @@ def _is_training() -> Column:
     wanted = F.ceil(count * VALID_SHARE.numerator / VALID_SHARE.denominator)
 
     def shuffled(label: Column, row: Column) -> Column:
-        return F.struct(F.when(F.isnotnull("class_count"), label), F.xxhash64(F.lit(SEED), row))
+        return F.struct(F.when(F.isnotnull("classes"), label), F.xxhash64(F.lit(SEED), row))
 
     places = arrays.ranks(F.zip_with("labels", "kept_rows", shuffled))
     return F.transform(places, lambda place: (place * wanted) % count + wanted < count)
@@ -52,48 +53,48 @@ def _z_scores(numbers: Column) -> Column:
 
 
 def _feature_values(column: Column) -> Column:
-    numbers = arrays.bind(arrays.fill_nulls(column["numbers"], arrays.median(column["numbers"])), _z_scores)
+    numbers = arrays.bind(with_median_for_nulls(column["numbers"]), _z_scores)
     codes = arrays.sorted_codes(arrays.fill_nulls(column["cells"], F.lit(MISSING)))
     return F.when(column["numbers"].isNotNull(), numbers).otherwise(codes.cast("array<double>"))
 
 
 def document_examples(documents: DataFrame) -> DataFrame:
-    """For every document that can be modelled: its ``features`` by column, ``labels`` and ``is_training`` flags."""
+    """For every document that can be modelled: its ``features`` by column, ``labels`` and ``is_training`` flags.
+
+    Where there are ``classes``, the labels are indexes into them.
+    """
     tasks = document_tasks(documents)
     tasks = _labelled_rows_only(only_where(tasks, F.col("verdict") == OK))
     has_classes = F.col("task") == roles.CLASSIFICATION
-    numbers = arrays.take("target.numbers", "kept_rows")
-    codes = F.coalesce(arrays.sorted_codes(numbers), arrays.sorted_codes(arrays.take("labels", "kept_rows")))
+    numbers, texts = arrays.take("target.numbers", "kept_rows"), arrays.take("labels", "kept_rows")
+    codes = F.coalesce(arrays.sorted_codes(numbers), arrays.sorted_codes(texts))
+    classes = F.coalesce(number_texts(arrays.frequencies(numbers)["value"]), arrays.frequencies(texts)["value"])
 
     def is_feature(column: Column) -> Column:
         return roles.is_usable(column["role"]) & (column["stats"]["position"] != F.col("target.stats.position"))
 
     return (
-        tasks.withColumn("class_count", F.when(has_classes, F.col("distinct_values")))
+        tasks.withColumn("classes", F.when(has_classes, classes))
         .withColumn("labels", F.when(has_classes, codes.cast("array<double>")).otherwise(numbers))
         .withColumn("is_training", _is_training())
         .withColumn("features", F.transform(F.filter("table", is_feature), _feature_values))
-        .select("document_id", "target_column", "task", "is_imbalanced", "class_count", "features", "labels", "is_training")
+        .select("document_id", "target_column", "task", "is_imbalanced", "classes", "features", "labels", "is_training")
     )
 
 
 def compare_document_models(documents: DataFrame) -> DataFrame:
     """The leaderboard of every document that can be modelled. One without features has a single row with an error."""
-    inputs = F.when(F.array_size("features") > 0, F.col("features")), "labels", "is_training", "class_count"
+    inputs = F.when(F.array_size("features") > 0, F.col("features")), "labels", "is_training", F.array_size("classes")
     fitted = document_examples(documents).withColumn("fits", per_row(fit_small_models, _FITS, *inputs))
     fits = materialize(fitted.drop("features")).select("*", F.inline_outer("fits")).drop("fits")
     keys = ["document_id", "model"]
-    scored = fits.select(*keys, "class_count", F.inline(F.arrays_zip("is_training", "labels", "predictions", "probabilities")))
-    scored = scored.selectExpr(
-        *keys,
-        "class_count",
-        f"if(is_training, '{TRAIN}', '{VALID}') AS split",
-        *("labels AS label", "predictions AS prediction", "probabilities AS probability"),
-    )
-    positive = F.when(F.col("class_count") == 2, 1.0)
-    judged = metrics.classification_metrics(scored.where("class_count IS NOT NULL"), keys, positive).unionByName(
-        metrics.regression_metrics(scored.where("class_count IS NULL"), keys), allowMissingColumns=True
-    )
+    rows = F.arrays_zip("is_training", "labels", "predictions", "probabilities")
+    scored = fits.select(*keys, "classes", F.inline(rows).alias("is_training", "label", "prediction", "probability"))
+    scored = scored.withColumn("split", F.when(F.col("is_training"), TRAIN).otherwise(VALID))
+    by_name = {name: F.expr(f"classes[int({name})]") for name in ("label", "prediction")}
+    classified = scored.where("classes IS NOT NULL").withColumns(by_name)
+    judged = metrics.classification_metrics(classified, keys, F.expr("if(size(classes) = 2, classes[1], null)"))
+    judged = judged.unionByName(metrics.regression_metrics(scored.where("classes IS NULL"), keys), True)
     error = F.when(F.isnull("model"), NO_FEATURES).otherwise(F.col("error")).alias("error")
     models = fits.select(*keys, "target_column", "task", "is_imbalanced", error)
     return metrics.leaderboard(models.join(judged, keys, "left"), ["document_id"])

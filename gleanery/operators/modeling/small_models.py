@@ -91,7 +91,8 @@ def _forest(features: np.ndarray, targets: np.ndarray, training: np.ndarray) ->
     total = np.zeros(targets.shape)
     batch = max(1, _CELLS_AT_ONCE // (bins.size * targets.shape[1]))
     for grown in range(0, settings.FOREST_TREES, batch):
-        copies = random.multinomial(training.sum(), training / training.sum(), min(batch, settings.FOREST_TREES - grown))
+        trees = min(batch, settings.FOREST_TREES - grown)
+        copies = random.multinomial(training.sum(), training / training.sum(), trees)
         sums = np.stack([copies, *(copies * target for target in (targets - centre).T)])
         total += _trees(bins, sums, settings.FOREST_DEPTH, 0.0, choose).sum(axis=1).T
     return centre + total / settings.FOREST_TREES

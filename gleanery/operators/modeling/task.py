@@ -1,6 +1,6 @@
 """Decide what to predict, whether that is regression or classification, and whether it can be learned."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gleanery.errors import UnusableTableError
@@ -14,7 +14,7 @@ from gleanery.functions.columns import (
     other_columns,
     require_columns,
 )
-from gleanery.functions.inline_tables import number_texts
+from gleanery.functions.inline_tables import value_texts
 from gleanery.functions.text import squash
 from gleanery.operators.exploration.distributions import MIN_BALANCED_SHARE
 from gleanery.operators.profiling import roles
@@ -89,7 +89,6 @@ def document_tasks(documents: DataFrame) -> DataFrame:
     targeted = classified_documents(documents).withColumn(
         "target", F.try_element_at("table", F.coalesce(*known, best_target_position()))
     )
-    labels = F.coalesce(number_texts(F.col("target.numbers")), F.col("target.times").cast("array<string>"), "target.cells")
     facts = {
         "target_column": F.col("target.name"),
         "kind": F.col("target.stats.kind"),
@@ -97,4 +96,4 @@ def document_tasks(documents: DataFrame) -> DataFrame:
         "distinct_values": F.col("target.stats.distinct_count").cast("bigint"),
         "smallest_class": F.array_min(arrays.frequencies("labels")["frequency"]),
     }
-    return _judged(targeted.withColumn("labels", labels).withColumns(facts))
+    return _judged(targeted.withColumn("labels", value_texts(F.col("target"))).withColumns(facts))

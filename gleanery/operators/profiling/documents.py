@@ -3,13 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.errors import UnusableTableError
+from gleanery.execution import materialize
 from gleanery.functions import arrays
-from gleanery.functions.inline_tables import explode_cells, per_column, row_count
+from gleanery.functions.columns import quoted
+from gleanery.functions.inline_tables import explode_cells, null_cells, per_column, row_count, transpose, value_texts
 from gleanery.functions.names import inferred_name, is_csv_title
 from gleanery.functions.text import containing_any, non_empty, squash, text_array
-from gleanery.operators.cleaning.inline import coerce_inline_types
+from gleanery.operators.cleaning.inline import (
+    coerce_inline_types,
+    null_impossible_zeros,
+    outlier_count,
+    with_median_for_nulls,
+)
+from gleanery.operators.cleaning.preprocess import AUDITED_OUTLIER_COLUMNS
 from gleanery.operators.profiling import roles
+from gleanery.operators.profiling.columns import RECOMMENDED_TARGETS
 from gleanery.operators.profiling.statistics import PREVIEWED_COLUMNS
+from gleanery.sources.csv_files import with_inferred_types
 from gleanery.sources.csv_text import csv_table
 
 # Columns, without case, underscores and spaces, that are typical of a subject, and how many must be present.
@@ -45,6 +56,18 @@ def expand_csv_documents(documents: DataFrame) -> DataFrame:
     return explode_cells(csv_documents(documents), "document_id", all_rows, cell="cells")
 
 
+def document_as_table(documents: DataFrame, document_id: int, key: str) -> DataFrame:
+    """One CSV document as a typed DataFrame, for any job on large tables. ``key`` is added to number its rows."""
+    chosen = materialize(csv_documents(documents.where(F.col("document_id") == document_id)).select("table"))
+    header = chosen.select("table.name").first()
+    if header is None:
+        raise UnusableTableError(f"Document {document_id} is not a readable CSV table with rows.")
+    rows = chosen.select(F.posexplode(transpose(F.col("table.cells"))))
+    numbering = [] if key in header.name else [f"string(pos + 1) AS {quoted(key)}"]
+    cells = (f"col[{no}] AS {quoted(name)}" for no, name in enumerate(header.name))
+    return with_inferred_types(rows.selectExpr(*numbering, *cells))
+
+
 def classify_inline_columns(tables: DataFrame) -> DataFrame:
     """Give every column of typed inline tables its ``stats``, as the role rules read them, and its ``role``."""
 
@@ -71,11 +94,54 @@ def classified_documents(documents: DataFrame) -> DataFrame:
     return classify_inline_columns(coerce_inline_types(csv_documents(documents).select("document_id", "table")))
 
 
-def best_target_position(table: Column | str = "table") -> Column:
+def _target_positions(limit: int) -> Column:
+    """The positions of a classified table's likeliest prediction targets, best first."""
+
+    def score_of_candidate(column: Column) -> Column:
+        score = F.when(roles.is_usable(column["role"]), roles.target_score(column["stats"]))
+        return arrays.bind(score, "score -> if(score > 0, score, null)")
+
+    return arrays.greatest(F.arrays_zip("table.role", "table.stats"), score_of_candidate, limit)["stats"]["position"]
+
+
+def best_target_position() -> Column:
     """The position, from 1, of the classified column that is the likeliest prediction target; null if none is."""
-    usable = F.filter(table, lambda column: roles.is_usable(column["role"]))["stats"]
-    rated = F.transform(usable, lambda stats: F.array(-roles.target_score(stats), stats["position"]))
-    return F.array_min(F.filter(rated, lambda rating: rating[0] < 0))[1]
+    return F.get(_target_positions(1), 0)
+
+
+def classify_csv_columns(documents: DataFrame) -> DataFrame:
+    """One row per column of every readable CSV document: its role, and its rank if it is a recommended target."""
+    ranked = classified_documents(documents).withColumn("targets", _target_positions(RECOMMENDED_TARGETS))
+    return ranked.selectExpr("document_id", "targets", "inline(arrays_zip(table.role, table.stats))").selectExpr(
+        *("document_id", "stats.position", "stats.column_name", "stats.kind", "role"),
+        "bigint(stats.row_count - stats.value_count) AS null_count",
+        "bigint(stats.distinct_count) AS distinct_count",
+        "nullif(int(array_position(targets, stats.position)), 0) AS target_rank",
+    )
+
+
+def audit_csv_documents(documents: DataFrame) -> DataFrame:
+    """What preprocessing would have to repair in every readable CSV document.
+
+    Outliers are counted in the leading numeric columns, after impossible zeros have been replaced.
+    """
+
+    def basis(column: Column) -> Column:
+        return F.when(column["no_zeros"], with_median_for_nulls(column["numbers"])).otherwise(column["numbers"])
+
+    typed = coerce_inline_types(csv_documents(documents).select("document_id", "table"))
+    checked = null_impossible_zeros(per_column(typed, cells=value_texts))
+    leading = F.expr(f"slice(filter(table, c -> c.numbers IS NOT NULL), 1, {AUDITED_OUTLIER_COLUMNS})")
+    outliers = F.transform(F.transform(leading, basis), outlier_count)
+    distinct_rows = F.size(arrays.first_occurrences(transpose(F.col("table.cells"))))
+    return checked.select(
+        "document_id",
+        row_count().cast("bigint").alias("row_count"),
+        null_cells().alias("null_cells"),
+        arrays.total("table.zeros").alias("sentinel_zeros"),
+        (row_count() - distinct_rows).cast("bigint").alias("duplicate_rows"),
+        arrays.total(F.array_compact(outliers)).alias("iqr_outliers"),
+    )
 
 
 def profile_csv_documents(documents: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gleanery.execution import local_frame
 from gleanery.functions.columns import column, melt, nan_to_null, numeric_columns, other_columns, quoted, time_columns
-from gleanery.operators.common.quantiles import QUARTILES, column_quartiles
 from gleanery.operators.common.column_stats import aggregate_columns, aggregate_numbers
+from gleanery.operators.common.quantiles import QUARTILES, column_quartiles
 from gleanery.operators.profiling import roles
 
 PREVIEWED_COLUMNS = 8
@@ -27,8 +27,9 @@ def describe_table(table: DataFrame) -> DataFrame:
     numbers, times = numeric_columns(table), time_columns(table)
     moments = {"mean": "avg({0})", "std": "stddev_samp({0})", "min": "min({0})", "max": "max({0})"}
     span = {"earliest": "CAST(min({0}) AS timestamp_ntz)", "latest": "CAST(max({0}) AS timestamp_ntz)"}
+    without_values = ({"column_name": name, "value_count": 0} for name in table.columns)
     parts = [
-        local_frame(table.sparkSession, ({"column_name": name, "value_count": 0} for name in table.columns), _DESCRIPTION),
+        local_frame(table.sparkSession, without_values, _DESCRIPTION),
         aggregate_numbers(table, numbers, **moments),
         column_quartiles(table, numbers).select("column_name", *QUARTILES),
         aggregate_columns(table, times, value_count="count({0})", **span),

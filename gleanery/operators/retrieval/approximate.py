@@ -97,4 +97,5 @@ def approximate_nearest_chunks(
         visited = _nearest_cells(questions.sparkSession, centroids, min(len(centroids), math.ceil(wanted)))
     routed = materialize(routed.withColumns({"scope_column": F.lit("cell"), "scope_values": visited}))
     needed = routed.select(F.explode("scope_values")).distinct().toArrow()["col"].to_pylist()
-    return nearest_in_scope(routed, cell_chunks.where(f"cell IN ({', '.join(map(str, needed or [0]))})"), limit, ["cell"])
+    candidates = cell_chunks.where(f"cell IN ({', '.join(map(str, needed or [0]))})")
+    return nearest_in_scope(routed, candidates, limit, ["cell"])

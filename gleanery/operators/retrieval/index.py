@@ -74,7 +74,9 @@ def document_chunks(documents: DataFrame, indexed_text: Column | None = None) ->
     )
 
 
-def build_index(documents: DataFrame, embed: Embedder = hash_embedding, indexed_text: Column | None = None) -> DataFrame:
+def build_index(
+    documents: DataFrame, embed: Embedder = hash_embedding, indexed_text: Column | None = None
+) -> DataFrame:
     """:func:`document_chunks` with the ``embedding`` of each."""
     return document_chunks(documents, indexed_text).withColumn("embedding", embed(F.col("text")))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gleanery.execution import new_folder
 from gleanery.functions.columns import ROW_ID, look_up, melt
@@ -13,6 +14,13 @@ from gleanery.sources.tables import read_table
 # The categories that arrive as indicator columns, each with the value that all zeros stand for.
 SUBSCRIBER_BASELINES = {"payment_method": "Bank Transfer", "region": "East"}
 
+# The columns that readers of the cleaned readings can count on, if only as nulls. The two sparse ones are not promised.
+CLEANED_READINGS = """
+    row_id bigint, observed_at timestamp_ntz, report_no string, station_code string, region_name string,
+    day_of_week double, temperature double, humidity string, wind_speed double, precipitation double, pressure double,
+    visibility string, cloud_cover string, ground_temp double, inspected_on timestamp_ntz, unit_system string,
+    sky string, dust_value double"""
+
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers recovered from the readings' text columns."""
@@ -51,12 +59,9 @@ def clean_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that have a dust value, without sparse columns and without gaps."""
     readings = read_table(spark, data_dir, "station_readings")
     cleaned = tables.clean_missing_values(readings, new_folder(spark, "cleaned-readings"), target="dust_value")
-    # Snow depth and remarks are known to be sparse. Readers can count on all other columns, if only as nulls.
-    expected = readings.drop("snow_depth", "remark").schema
-    usual_types = {"day_of_week": "double", "humidity": "string", "ground_temp": "double", "inspected_on": "timestamp_ntz"}
-    absent = [field for field in expected if field.name not in cleaned.columns]
-    nulls = {field.name: F.lit(None).cast(usual_types.get(field.name, field.dataType)) for field in absent}
-    return cleaned.withColumns(nulls).select(expected.names)
+    layout = StructType.fromDDL(CLEANED_READINGS)
+    dropped = {field.name: F.lit(None).cast(field.dataType) for field in layout if field.name not in cleaned.columns}
+    return cleaned.withColumns(dropped).select(layout.names)
 
 
 def basic_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.execution import new_folder
+from gleanery.execution import new_folder, spread
 from gleanery.jobs.tables import explore_table
 from gleanery.operators.cleaning import outliers
 from gleanery.operators.cleaning.coercion import Conversions, coerce_types
 from gleanery.operators.cleaning.encoding import decode_one_hot
 from gleanery.operators.cleaning.imputation import as_category, sentinels_to_null
-from gleanery.operators.exploration import comparisons, correlation, distributions, measures, reports, trends
+from gleanery.operators.exploration import comparisons, correlation, distributions, documents, measures, reports, trends
 from gleanery.plans.cleaning import SUBSCRIBER_BASELINES
 from gleanery.sources.tables import read_table
 
@@ -105,6 +105,11 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore_table(_readings(spark, data_dir), new_folder(spark, "exploration"))
 
 
+def explore_csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same first look at every readable CSV document of the catalog."""
+    return documents.explore_csv_documents(spread(read_table(spark, data_dir, "library_docs")))
+
+
 def churn_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who leaves: class sizes, spreads, rates by group, correlations and odds ratios."""
     subscribers = decode_one_hot(read_table(spark, data_dir, "subscribers"), SUBSCRIBER_BASELINES)

@@ -28,7 +28,8 @@ def _weather_features(spark: SparkSession, data_dir: str, target: str) -> Featur
 
 
 def _dust_examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.of(_weather_features(spark, data_dir, "dust_value").split(stratify=False).encode(), has_classes=False)
+    features = _weather_features(spark, data_dir, "dust_value").split(stratify=False).encode()
+    return Examples.of(features, has_classes=False)
 
 
 def infer_task(spark: SparkSession, data_dir: str) -> DataFrame:

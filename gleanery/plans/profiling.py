@@ -63,6 +63,16 @@ def profile_csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.profile_csv_documents(_documents(spark, data_dir))
 
 
+def classify_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The role of every column of every readable CSV document, with the recommended targets ranked."""
+    return documents.classify_csv_columns(_documents(spark, data_dir))
+
+
+def audit_csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps, impossible zeros, repeats and outliers of every readable CSV document."""
+    return documents.audit_csv_documents(_documents(spark, data_dir))
+
+
 def detect_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject of every readable CSV document."""
     return documents.detect_domain(_documents(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.execution import spread
+from gleanery.execution import join_large, spread
 from gleanery.jobs import indexing, questions
 from gleanery.jobs.catalog import refresh_documents
 from gleanery.operators.retrieval import answers, index, nearest, titles
@@ -36,7 +36,8 @@ def reindex_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, "library_docs")
     indexing.sync_index(warehouse)
     refreshed = refresh_documents(warehouse, read_table(spark, data_dir, "catalog_edits"))
-    chunks = warehouse.read("chunks").join(refreshed.selectExpr("document_id", "true AS rebuilt"), "document_id", "left")
+    rebuilt = refreshed.selectExpr("document_id", "true AS rebuilt")
+    chunks = join_large(warehouse.read("chunks"), rebuilt, "document_id", "left")
     return chunks.select("chunk_id", "document_id", "chunk_index", "text", F.isnotnull("rebuilt").alias("is_rebuilt"))
 
 

@@ -5,6 +5,7 @@ WITH typed AS (
         trim(regexp_replace(parts['host'] || parts['path'], '[^0-9a-zA-Z가-힣_-]+', '_', 'g'), '_') AS folder
     FROM web_fetches
 )
-SELECT fetch_id, parts['host'] <> '' AS is_valid, if(is_valid, complete, NULL) AS source_url, nullif(parts['host'], '') AS host,
+SELECT fetch_id, parts['host'] <> '' AS is_valid, if(is_valid, complete, NULL) AS source_url,
+    nullif(parts['host'], '') AS host,
     if(is_valid, coalesce(nullif(left(lower(folder), 90), ''), 'web_page'), NULL) AS slug
 FROM typed

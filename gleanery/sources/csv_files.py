@@ -1,6 +1,6 @@
 """Read and write one large table as a folder of CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,8 +47,17 @@ def read_csv_table(spark: SparkSession, path: str, multi_line: bool = True) -> D
     # One cell that is no number settles a column's type, so the opening rows spare most text columns the full test.
     data_rows = [row for row in opening if row != opening[0]]
     undecided = [name for no, name in enumerate(names) if not any(_is_clearly_text(row[no]) for row in data_rows)]
-    types = dict.fromkeys(names, "string") | _infer_types(texts, undecided)
-    return texts.selectExpr(*(f"{_typed(quoted(name), types[name])} AS {quoted(name)}" for name in names))
+    one_cell_more = ", ".join(f"c{no} string" for no in range(len(names) + 1))
+    surplus = F.from_csv(_IRREGULAR_LINE, one_cell_more, DIALECT)[f"c{len(names)}"]
+    overlong_rows, *widths = texts.agg(F.count(surplus), *map(_width, undecided)).first()
+    if overlong_rows:
+        raise UnusableTableError(f"{overlong_rows} rows have more values than the header has names.")
+    return _with_types(texts.drop(_IRREGULAR_LINE), dict(zip(undecided, widths)))
+
+
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Type a table of text cells as :func:`read_csv_table` would."""
+    return _with_types(texts, dict(zip(texts.columns, texts.agg(*map(_width, texts.columns)).first())))
 
 
 def _is_clearly_text(cell: str | None) -> bool:
@@ -63,25 +72,27 @@ def _is_null(cell: str) -> str:
     return f"({cell} IS NULL OR {cell} IN ({', '.join(map(repr, sorted(NULL_TOKENS)))}))"
 
 
-def _typed(cell: str, data_type: str) -> str:
-    # A cast only ignores ASCII white space.
-    number = rf"coalesce(try_cast({cell} AS {data_type}), {data_type}(regexp_replace({cell}, r'(?U)\s', '')))"
-    return f"if({_is_null(cell)}, null, {cell if data_type == 'string' else number})"
+def _width(name: str) -> Column:
+    """The index in ``_TYPES_BY_WIDTH`` of the narrowest type that fits all of a column; double if it is empty."""
+    cell = quoted(name)
+    fits_bigint = f"octet_length({cell}) < 19 OR try_cast({cell} AS bigint) IS NOT NULL"
+    return F.expr(
+        f"""coalesce(max(CASE
+            WHEN {_is_null(cell)} THEN null
+            WHEN {cell} RLIKE r'{_WHOLE_NUMBER}' AND ({fits_bigint}) THEN 0
+            WHEN {cell} RLIKE r'{PLAIN_NUMBER}' THEN 1
+            ELSE 2
+        END), 1)"""
+    )
+
 
+def _with_types(texts: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """Apply each column's :func:`_width`. A column without one stays text."""
 
-def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, str]:
-    """The type of each named column, from one pass over all rows."""
-    cells = len(texts.columns)
-    one_cell_more = ", ".join(f"c{no} string" for no in range(1, cells + 1))
-    surplus = F.count(F.from_csv(_IRREGULAR_LINE, one_cell_more, DIALECT)[f"c{cells}"])
-    widths = (
-        f"""max(CASE WHEN {_is_null(cell)} THEN null
-            WHEN {cell} RLIKE r'{_WHOLE_NUMBER}' AND (octet_length({cell}) < 19 OR try_cast({cell} AS bigint) IS NOT NULL)
-                THEN 0
-            WHEN {cell} RLIKE r'{PLAIN_NUMBER}' THEN 1 ELSE 2 END)"""
-        for cell in map(quoted, names)
-    )
-    overlong_rows, *found = texts.agg(surplus, *map(F.expr, widths)).first()
-    if overlong_rows:
-        raise UnusableTableError(f"{overlong_rows} rows have more values than the header has names.")
-    return {name: "double" if width is None else _TYPES_BY_WIDTH[width] for name, width in zip(names, found)}
+    def typed(name: str) -> str:
+        cell, data_type = quoted(name), _TYPES_BY_WIDTH[widths.get(name, -1)]
+        # A cast only ignores ASCII white space.
+        number = rf"coalesce(try_cast({cell} AS {data_type}), {data_type}(regexp_replace({cell}, r'(?U)\s', '')))"
+        return f"if({_is_null(cell)}, null, {cell if data_type == 'string' else number}) AS {cell}"
+
+    return texts.selectExpr(*map(typed, texts.columns))

@@ -14,7 +14,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gleanery.errors import ConcurrentRunError, GleaneryError
 from gleanery.execution import concurrently, join_large, local_frame

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 from tests.naive import values as v
-from tests.naive.documents import overview
+from tests.naive.documents import csv_tables, overview, typed_columns
 from tests.support import stored_rows
 
 
@@ -28,7 +28,8 @@ def _typed_readings(data):
     typed = {}
     for name, values in _load(data, "station_readings")[1].items():
         kind = type(next(iter(v.present(values)), 0))
-        typed[name] = v.recovered(values) if kind is str else ("date" if kind is datetime.datetime else "numeric", values)
+        stored_kind = "date" if kind is datetime.datetime else "numeric"
+        typed[name] = v.recovered(values) if kind is str else (stored_kind, values)
     return typed
 
 
@@ -64,7 +65,8 @@ def cleaning_report(data):
 def clean_missing_values(data):
     ids, table = _load(data, "station_readings")
     kept = v.keep_rows({"row_id": ids} | table, _rows_with_dust(data))
-    cleaned = {name: v.treat_gaps(name, values)[2] for name, values in kept.items() if name not in ("snow_depth", "remark")}
+    del kept["snow_depth"], kept["remark"]
+    cleaned = {name: v.treat_gaps(name, values)[2] for name, values in kept.items()}
     return [{name: values and values[no] for name, values in cleaned.items()} for no in range(v.height(kept))]
 
 
@@ -123,31 +125,84 @@ def _as_rows(names, entries):
     return [dict(zip(names, (*map(str, key), None if pd.isna(value) else float(value)))) for *key, value in entries]
 
 
-def eda_report(data):
-    """For readings in which dust is the best target."""
-    typed = _typed_readings(data)
-    measures = [name for name, (kind, _) in typed.items() if kind == "numeric" and name != "day_of_week"]
-    frame = pd.DataFrame({name: typed[name][1] for name in measures}, dtype=float)
-    entries = [("target", "dust_value", *entry) for entry in _histogram(frame.dust_value, 20).items()]
-    for name in measures[:4]:
-        entries += [("histogram", name, *entry) for entry in _histogram(frame[name], 18).items()]
-        low, high = _fences(typed[name][1])
-        entries += [("outliers", name, "", (~frame[name].dropna().between(low, high)).sum())] * bool(low < high)
-    category = next(c["column_name"] for c in v.profile(typed) if c["kind"] == "categorical" and c["distinct_count"] <= 30)
-    frequent = Counter(sorted(v.filled(typed[category][1], "missing"))).most_common(12)
-    entries += [("category", category, *entry) for entry in frequent]
-    correlations = frame.corr()
-    related = correlations.dust_value.drop("dust_value").abs().dropna().nlargest(8)
-    entries += [("relation", name, "", r) for name, r in related.items()]
-    entries += [("correlation", a, b, correlations[a][b]) for a, b in itertools.product(measures[:8], repeat=2)]
-    for name, mean in frame.mean().nlargest(8).items():
+def _outliers(values):
+    """The number of values outside the fences, or None without fences."""
+    low, high = _fences(values) if v.present(values) else (0, 0)
+    return sum(not low <= value <= high for value in v.present(values)) if low < high else None
+
+
+def _exploration(typed):
+    columns, numeric = v.profile(typed), [name for name, (kind, _) in typed.items() if kind == "numeric"]
+    measures = [name for name in numeric if name.lower() not in ("id", "year", "day_of_week")] or numeric
+    frame = pd.DataFrame({name: typed[name][1] for name in numeric}, dtype=float)
+    target = next(iter(v.best_targets(columns)), {})
+    target_name, correlations = target.get("column_name"), frame.corr()
+    others = [name for name in measures if name != target_name]
+
+    def labels(name, width=None):
+        return [None if value is None else str(value).removesuffix(".0")[:width] for value in typed[name][1]]
+
+    def counts(section, name, pairs):
+        return [(section, name, *pair) for pair in dict(pairs).items()]
+
+    def means(section, keys, names):
+        return [entry for name in names for entry in counts(section, name, frame[name].groupby(pd.Series(keys)).mean())]
+
+    def top(figures):
+        return sorted(figures.dropna().items(), key=lambda item: -round(item[1], 9))[:8]
+
+    entries = [("outliers", name, "", n) for name in others[:4] if (n := _outliers(typed[name][1])) is not None]
+    for name in frame[others[:4]].dropna(axis=1, how="all"):
+        entries += counts("histogram", name, _histogram(frame[name], 18))
+    if target.get("kind") == "numeric" and target["distinct_count"] > 20:
+        entries += counts("target", target_name, _histogram(frame[target_name], 20))
+    elif target:
+        entries += counts("target", target_name, Counter(sorted(v.present(labels(target_name)))).most_common(20))
+    if target.get("task") == "regression":
+        entries += [("relation", name, "", r) for name, r in top(correlations[target_name][others].abs())]
+    elif target and target["distinct_count"] <= 12:
+        entries += means("relation", labels(target_name), others[:3])
+    texts = (column for column in columns if column["kind"] == "categorical" and column != target)
+    small = [column["column_name"] for column in texts if column["distinct_count"] <= 30]
+    for name in small[:1]:
+        entries += counts("category", name, Counter(sorted(v.filled(typed[name][1], "missing"))).most_common(12))
+    for name, mean in top(frame[measures].mean()):
         entries += [("mean", name, "", mean), ("max", name, "", frame[name].max())]
-    for section, key in {"trend": "observed_at", "weekday": "day_of_week"}.items():
-        means = frame.groupby(pd.Series([value and str(value)[:10] for value in typed[key][1]])).mean()
-        entries += [(section, name, *entry) for name in measures[:3] for entry in means[name].items()]
+    for name in [name for name, (kind, _) in typed.items() if kind == "date"][:1]:
+        entries += means("trend", labels(name, width=10), measures[:3])
+    if "day_of_week" in typed:
+        entries += means("weekday", labels("day_of_week"), measures[:3])
+    if len(measures) > 1:
+        entries += [("correlation", a, b, correlations[a][b]) for a, b in itertools.product(measures[:8], repeat=2)]
     return _as_rows(["section", "column_name", "label", "value"], entries)
 
 
+def eda_report(data):
+    return _exploration(_typed_readings(data))
+
+
+def explore_csv_documents(data):
+    for document, table in csv_tables(data):
+        yield from (v.pick(document, "document_id") | row for row in _exploration(typed_columns(table)))
+
+
+def audit_csv_documents(data):
+    for document, table in csv_tables(data):
+        typed = typed_columns(table)
+        numbers, zeros = {name: values for name, (kind, values) in typed.items() if kind == "numeric"}, 0
+        if set(map(v.squash, table)) >= {"age", "cholesterol", "maxhr", "heartdisease"}:
+            for name in [name for name in numbers if name.lower() in ("cholesterol", "restingbp")]:
+                zeros, measured = zeros + numbers[name].count(0), [value or None for value in numbers[name]]
+                numbers[name] = v.filled(measured, v.median(measured))
+        yield v.pick(document, "document_id") | {
+            "row_count": v.height(table),
+            "null_cells": sum(values.count(None) for _, values in typed.values()),
+            "sentinel_zeros": zeros,
+            "duplicate_rows": v.height(table) - len(set(zip(*(values for _, values in typed.values())))),
+            "iqr_outliers": sum(_outliers(values) or 0 for values in list(numbers.values())[:4]),
+        }
+
+
 def fit_logistic(features, labels, penalty):
     """Newton's method. Returns the weights, intercept first, and the Hessian."""
     design = np.column_stack([np.ones(len(labels)), features])
@@ -178,7 +233,8 @@ def odds_ratios(data):
 def _outcome_report(frame, outcome, measures, categories):
     frame, entries = frame[frame[outcome].isin([0, 1])], []
     for label, rows in frame.groupby(frame[outcome].astype(int)):
-        entries += [("class", outcome, label, "rows", len(rows)), ("class", outcome, label, "share", len(rows) / len(frame))]
+        sizes = {"rows": len(rows), "share": len(rows) / len(frame)}
+        entries += [("class", outcome, label, *entry) for entry in sizes.items()]
         for name in measures:
             values = rows[name].dropna()
             inside = values[values.between(*_fences(values))]
@@ -204,4 +260,5 @@ def churn_eda_report(data):
 
 def heart_eda_report(data):
     frame = pd.DataFrame(_load(data, "heart_exams")[1]).replace({"cholesterol": {0: np.nan}})
-    return _outcome_report(frame, "heartdisease", ["age", "maxhr", "oldpeak", "cholesterol"], ["chestpaintype", "st_slope"])
+    measures = ["age", "maxhr", "oldpeak", "cholesterol"]
+    return _outcome_report(frame, "heartdisease", measures, ["chestpaintype", "st_slope"])

@@ -17,7 +17,9 @@ CHURN = (
     "age gender calls internetusage monthlycharge customersupportcalls contractlength datausage smsusage paymentmethod "
     "region churn"
 )
-HEART = "age sex chestpaintype restingbp cholesterol fastingbs restingecg maxhr exerciseangina oldpeak stslope heartdisease"
+HEART = (
+    "age sex chestpaintype restingbp cholesterol fastingbs restingecg maxhr exerciseangina oldpeak stslope heartdisease"
+)
 STOP_WORDS = "csv txt md pdf file data dataset train test about explain 설명 데이터 파일 문서 대해 대한 관련"
 PAIRS = "지하철=subway 전철=subway 아파트=apartment 부동산=apartment 가격=price 기상=weather 날씨=weather 심장=heart 질환=disease"
 
@@ -34,12 +36,12 @@ def _table(document, max_rows=None):
     return v.read_csv(document["content"], max_rows) if _is_csv(document) else None
 
 
-def _tables(data):
+def csv_tables(data):
     return [(document, table) for document in _documents(data) if (table := _table(document)) and v.height(table)]
 
 
 def expand_csv_documents(data):
-    for document, table in _tables(data):
+    for document, table in csv_tables(data):
         for column_no, (name, cells) in enumerate(table.items(), start=1):
             for row_no, cell in enumerate(cells, start=1):
                 place = {"document_id": document["document_id"], "row_no": row_no, "column_no": column_no}
@@ -77,7 +79,7 @@ def csv_context(data):
 
 
 def detect_domain(data):
-    for document, table in _tables(data):
+    for document, table in csv_tables(data):
         churn, heart = (len(set(map(v.squash, table)) & set(names.split())) for names in (CHURN, HEART))
         shown, title = (document["display_name"] or _inferred_name(document)).lower(), document["title"].lower()
         weather_columns = set(map(str.lower, table)) & {"temperature", "precipitation", "visibility"}
@@ -92,7 +94,7 @@ def detect_domain(data):
         yield {"document_id": document["document_id"], "domain": domain, "churn_hits": churn, "heart_hits": heart}
 
 
-def _typed(table):
+def typed_columns(table):
     return {
         name: ("numeric", list(map(v.number, cells))) if v.all_numbers(cells) else v.recovered(cells)
         for name, cells in table.items()
@@ -122,21 +124,30 @@ def overview(typed):
 
 
 def profile_csv_documents(data):
-    for document, table in _tables(data):
-        typed = _typed(table)
+    for document, table in csv_tables(data):
+        typed = typed_columns(table)
         best = next((column["column_name"] for column in v.best_targets(v.profile(typed))), None)
         yield {"document_id": document["document_id"], **overview(typed), "target_column": best}
 
 
+def classify_csv_columns(data):
+    for document, table in csv_tables(data):
+        columns = v.profile(typed_columns(table))
+        ranks = {column["position"]: rank for rank, column in enumerate(v.best_targets(columns), start=1)}
+        for column in columns:
+            row = v.pick(column, "position", "column_name", "kind", "role", "null_count", "distinct_count")
+            yield {"document_id": document["document_id"], **row, "target_rank": ranks.get(column["position"])}
+
+
 def infer_task(data):
-    for (document, table), profile in zip(_tables(data), profile_csv_documents(data)):
+    for (document, table), profile in zip(csv_tables(data), profile_csv_documents(data)):
         known = (name for wanted in ("churn", "heartdisease") for name in table if v.squash(name) == wanted)
         target = next(known, profile["target_column"])
         row = {"document_id": document["document_id"], "target_column": target, "task": None, "stratify": False}
         if target is None:
             yield row | {"usable_rows": None, "distinct_values": None, "verdict": "no_target"}
             continue
-        kind, values = _typed(table)[target]
+        kind, values = typed_columns(table)[target]
         sizes = Counter(v.present(values)).values()
         n, u = sum(sizes), len(sizes)
         row |= {"usable_rows": n, "distinct_values": u}
@@ -145,7 +156,8 @@ def infer_task(data):
         elif kind == "numeric" and (u > 10 or u / n > 0.2):
             yield row | {"task": "regression", "verdict": "ok"}
         else:
-            verdict = "too_many_classes" if u > min(50, max(10, n // 2)) else "rare_class" if n < 20 and 1 in sizes else "ok"
+            too_many, has_rare = u > min(50, max(10, n // 2)), n < 20 and 1 in sizes
+            verdict = "too_many_classes" if too_many else "rare_class" if has_rare else "ok"
             stratify = verdict == "ok" and 1 not in sizes and u <= 3 * n // 10
             yield row | {"task": "classification", "verdict": verdict, "stratify": stratify}
 
@@ -274,7 +286,8 @@ def _hits(data, scoped):
         scope = "all" if not scoped else "title" if named else "category" if question["category_id"] else "all"
         field, allowed = ("document_id", named) if named else ("category_id", {question["category_id"]})
         distances = ((matrix - embed(question["request_text"])) ** 2).sum(axis=1)
-        order = (no for no in np.argsort(distances.round(9), kind="stable") if scope == "all" or chunks[no][field] in allowed)
+        nearest_first = np.argsort(distances.round(9), kind="stable")
+        order = (no for no in nearest_first if scope == "all" or chunks[no][field] in allowed)
         common = {"request_id": question["request_id"], "scope": scope}
         hits = [chunks[no] | common | {"rank": rank, "distance": distances[no]} for rank, no in zip(range(1, 6), order)]
         found.append((common, hits))

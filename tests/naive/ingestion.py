@@ -140,7 +140,8 @@ def incremental_refresh(data):
         feeds.setdefault(("public_data", payload["api_url"], payload["title"]), []).append(payload)
     for key, versions in feeds.items():
         latest = v.pick(versions[-1], "api_url", "title", "payload_id", "fetched_at")
-        yield latest | {"stored_id": stored.get(key), "rows_after": len(versions[-1]["kept"]), "versions": len(versions)}
+        counts = {"rows_after": len(versions[-1]["kept"]), "versions": len(versions)}
+        yield latest | counts | {"stored_id": stored.get(key)}
 
 
 def _csv_members(body):
@@ -194,12 +195,14 @@ def _preprocessed(raw):
 def _handled_archives(data):
     handled = []
     for archive, first in zip(stored_rows(data, "dataset_archives"), archive_first_csv(data)):
-        name = re.sub(r"^https?://(www\.)?hub\.example/datasets/", "", archive["dataset_ref"].strip().lower()).strip("/")
+        typed = archive["dataset_ref"].strip().lower()
+        name = re.sub(r"^https?://(www\.)?hub\.example/datasets/", "", typed).strip("/")
         row = archive | {"dataset_id": name, "status": first["status"] if "/" in name else "bad_ref", "title": None}
         if row["status"] == "ok":
             raw = v.read_csv(_decoded(_csv_members(archive["body"])[0][1], "utf-8-sig")[1] or "")
             title = name.replace("/", "__") + "_processed.csv"
-            row |= {"status": "saved", "title": title, "raw": raw, **_preprocessed(raw)} if raw else {"status": "bad_csv"}
+            row["status"] = "saved" if raw else "bad_csv"
+            row |= {"title": title, "raw": raw, **_preprocessed(raw)} if raw else {}
         handled.append(row)
     return handled
 
@@ -256,7 +259,8 @@ def _replay_collection(data):
             catalog.append(targets.setdefault(key, {"stored_id": None, "category_name": "배치 수집 데이터"}))
         if outcome != "failed":
             document = targets[key]
-            document |= v.pick(document | delivery, "source_type", "source_url", "title", "delivery_id", "category_name")
+            fields = "source_type", "source_url", "title", "delivery_id", "category_name"
+            document |= v.pick(document | delivery, *fields)
             document["outcome"] = "inserted" if document["stored_id"] is None else "updated"
     return catalog, outcomes
 

@@ -54,7 +54,8 @@ def _api_payloads() -> list[dict]:
     table = [dict(zip(columns, row)) for row in zip(*columns.values())]
     nested = '{"meta":[1,{"x":1}],"z":{"rows":[{"q":1}]},"data":{"list":[],"item":[{"a_b":1,"a":{"b":2.50,"c":{}},'
     nested += '"t":true,"l":[1.10,{"é":null},"한\\n"],"n":null},{}]}}'
-    xml = '<r xmlns:n="u"><h><c>0</c></h><i k="1"><n:a> x&amp;y </n:a><b/><b><![CDATA[<2>]]></b></i><j><a/><b>3</b></j></r>'
+    xml = '<r xmlns:n="u"><h><c>0</c></h><i k="1"><n:a> x&amp;y </n:a><b/><b><![CDATA[<2>]]></b></i>'
+    xml += "<j><a/><b>3</b></j></r>"
     rows = numbered(
         "payload_id",
         [
@@ -64,7 +65,7 @@ def _api_payloads() -> list[dict]:
             payload([{"name": f"n{no}" if no else None} for no in range(21)], dataset_name="이름 목록 ½"),
             payload([{"name": f"n{no}" if no else None} for no in range(20)], dataset_name="이름 목록 ½"),
             payload(BOM + nested, dataset_name="nested", request_url=f"https://api.example/air?serviceKey={API_KEY}"),
-            payload(xml, response_format="xml", dataset_name="markup", request_url="https://api.example/?myserviceKey=1"),
+            payload(xml, response_format="xml", dataset_name="markup", request_url="http://a.example?myserviceKey=1"),
             payload("<only><leaf>1</leaf></only>", response_format="xml", dataset_name="markup", fetched_at=at(1)),
             payload([{"a": None}], dataset_name="nothing left"),
             payload([{"a": None, "b": 1}], target_column="a"),
@@ -85,7 +86,10 @@ def _dataset_archives() -> list[dict]:
     )
     archives = [
         (" Owner/Heart/ ", zipped({"data-old.csv": "a\n1", "data/x.csv": BOM + heart, "README.md": ""})),
-        ("http://hub.example/datasets/owner/heart", zipped({"a.csv": "a\n1", "B.csv": "cholesterol,,a,a\r\n0,1,2,3\r\n"})),
+        (
+            "http://hub.example/datasets/owner/heart",
+            zipped({"a.csv": "a\n1", "B.csv": "cholesterol,,a,a\r\n0,1,2,3\r\n"}),
+        ),
         ("owner/stored", zipped({"only-header.csv": "a,b"})),
         ("owner/stored", zipped({"t.csv": "a\n1,2"})),
         ("owner/other", zipped({"t.csv": 'a\n"open'})),
@@ -102,7 +106,8 @@ def _dataset_archives() -> list[dict]:
 
 def _web_fetches() -> list[dict]:
     article = (
-        '<TITLE> One &amp; two </TITLE><svg><title>icon</title><p>hidden</p></svg><meta NAME="Description" content=" a  b ">'
+        "<TITLE> One &amp; two </TITLE><svg><title>icon</title><p>hidden</p></svg>"
+        '<meta NAME="Description" content=" a  b ">'
         "<script>'<p>no</p>'</script><!-- <p>no</p> --><p>lost<p>ke<b>pt</b></p><li>x</li><h1>Same&nbsp;text</h1>"
         "<h2>SAME TEXT</h2><p>wrong end</li><h3>한글 제목</h3><p>never closed"
     )
@@ -128,7 +133,7 @@ def _web_fetches() -> list[dict]:
 
 
 def _uploads() -> list[dict]:
-    names = ["a.txt", "dir/a.txt", "a_1.txt", "a_3.txt", "a.txt", "a.txt", "a_1_1.txt", "A.txt", ".env", ".env", "x\\y.md"]
+    names = "a.txt dir/a.txt a_1.txt a_3.txt a.txt a.txt a_1_1.txt A.txt .env .env x\\y.md".split()
     rows = [{"file_name": name, "body": b" text "} for name in [*names, "dir/", "dir/", "end.", "end.", "a_01.txt"]] + [
         {"typed_text": f"{HARD_SPACE}note\n", "title": "  ", "category_id": 1},
         {"typed_text": PROSE * 20, "title": " Titled ", "display_name": " Shown ", "file_name": ""},
@@ -179,7 +184,7 @@ def _library_docs() -> list[dict]:
         | {"source_url": "https://api.example/air", "metadata_path": "data/processed/public_data/air.json"},
         {"title": "bare.csv", "content": "a\n1"},
     ]
-    usual = ({"category_id": [None, 1, 2][no % 3], "created_at": at(1 + no % 4) if no % 5 else None} for no in range(99))
+    usual = (dict(category_id=[None, 1, 2][no % 3], created_at=at(1 + no % 4) if no % 5 else None) for no in range(99))
     return numbered("document_id", [defaults | row for defaults, row in zip(usual, rows)])
 
 
@@ -217,7 +222,7 @@ def _catalog_edits() -> list[dict]:
         ("refresh", {"document_id": 17, "content": " " * 501}),
         *(("create_category", {"new_name": name}) for name in (" fresh ", "Fresh", "WEATHER", " ", None)),
         *(("delete_category", {"category_id": key}) for key in (2, 2, 4, None)),
-        ("bundle", {"title": "loser.csv", "legacy_title": "Twin.txt", "content": "a\n1", "file_path": "data/loser.csv"}),
+        ("bundle", {"title": "loser.csv", "legacy_title": "Twin.txt", "content": "a\n1", "file_path": "loser.csv"}),
         ("bundle", {"title": "Twin.txt", "content": " a\n2 ", "new_name": "Twin", "category_id": 3}),
         ("bundle", {"title": "renamed.csv", "legacy_title": "years.csv", "content": "a\n3"}),
         ("bundle", {"title": "renamed.csv", "content": " "}),
@@ -286,7 +291,7 @@ def _subscribers() -> list[dict]:
 
 
 def _heart_exams() -> list[dict]:
-    texts = dict.fromkeys(["sex", "chestpaintype", "restingecg", "exerciseangina", "st_slope"], ["A", " A", "a", "", None])
+    texts = dict.fromkeys("sex chestpaintype restingecg exerciseangina st_slope".split(), ["A", " A", "a", "", None])
     return _drawn(
         120,
         **texts,

@@ -74,5 +74,6 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
         return [str(row[name]) for name in exact]
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        wrong = {name: (found[name], wanted[name]) for name in names if not _is_close(found[name], wanted[name], tolerance)}
+        pairs = {name: (found[name], wanted[name]) for name in names}
+        wrong = {name: pair for name, pair in pairs.items() if not _is_close(*pair, tolerance)}
         assert not wrong, f"{wrong} in row {order(wanted)[:3]}"

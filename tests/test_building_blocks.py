@@ -33,7 +33,8 @@ def test_quantiles_are_exact_for_awkward_distributions(spark):
     assert len(found) == len(groups)
     for row in found:
         assert row.value_count == len(groups[row.name])
-        np.testing.assert_allclose([row.q1, row.median, row.q3], np.quantile(groups[row.name], [0.25, 0.5, 0.75]), 1e-15)
+        expected = np.quantile(groups[row.name], [0.25, 0.5, 0.75])
+        np.testing.assert_allclose([row.q1, row.median, row.q3], expected, rtol=1e-15)
 
 
 def test_running_sums_cross_ranges_in_hot_and_null_groups(spark):
@@ -83,7 +84,7 @@ def test_codes_of_a_large_dictionary_with_a_hot_value(spark, nothing_is_small):
 
 @pytest.mark.parametrize(
     "name",
-    ["search_documents", "highlight_evidence", "rename_documents", "box_stats", "rate_by_category", "documents_per_category"],
+    "search_documents highlight_evidence rename_documents box_stats rate_by_category documents_per_category".split(),
 )
 def test_results_do_not_depend_on_size_checks(spark, odd_dir, request, name):
     expected = rows_of(named_queries()[name](spark, odd_dir))
@@ -94,12 +95,18 @@ def test_results_do_not_depend_on_size_checks(spark, odd_dir, request, name):
 def colliding_names(seed: int) -> list[str]:
     chance = random.Random(seed)
     stems = ["a", "a", "a", "a_", "a1", "a_0", "", ".", "a.b"]
-    numbers = (chance.choices([1, 1, 2, 3, 10, chance.randint(1, 60)], k=chance.choice([0, 0, 1, 1, 2, 3])) for _ in range(2_000))
-    return ["_".join([chance.choice(stems), *map(str, suffixes)]) + chance.choice([".txt", ""]) or "a" for suffixes in numbers]
+
+    def name() -> str:
+        numbers = chance.choices([1, 1, 2, 3, 10, chance.randint(1, 60)], k=chance.choice([0, 0, 1, 1, 2, 3]))
+        return "_".join([chance.choice(stems), *map(str, numbers)]) + chance.choice([".txt", ""]) or "a"
+
+    return [name() for _ in range(2_000)]
 
 
 def as_uploads(spark, names):
-    rows = [dict(upload_id=-no, submitted_at=at(1, second=no), file_name=name, body=b"x") for no, name in enumerate(names)]
+    rows = [
+        dict(upload_id=-no, submitted_at=at(1, second=no), file_name=name, body=b"x") for no, name in enumerate(names)
+    ]
     return table(spark, "uploads", rows)
 
 

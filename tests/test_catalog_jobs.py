@@ -45,7 +45,9 @@ def test_a_current_index_is_reused(indexed):
 
 
 def test_questions_see_a_document_that_changed_behind_the_index(spark, indexed):
-    changed = table(spark, "library_docs", [{"document_id": 16, "title": "zebra.txt", "content": "Zebras have stripes."}])
+    changed = table(
+        spark, "library_docs", [{"document_id": 16, "title": "zebra.txt", "content": "Zebras have stripes."}]
+    )
     indexed.commit(library_docs=Replace(changed, ["document_id"]))
     asked = table(spark, "user_requests", [{"request_id": 1, "request_text": "100% zebra?"}])
 

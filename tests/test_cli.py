@@ -38,6 +38,13 @@ def test_cleaning_a_csv_file_without_a_key(tmp_path, capsys):
     assert "no column named 'weight'" in capsys.readouterr().err
 
 
+def test_a_stored_document_is_a_table_for_any_job(odd_dir, tmp_path, capsys):
+    assert run("adopt", tmp_path / "warehouse", "--documents", table_path(odd_dir, "library_docs")) == 0
+    assert run("audit", tmp_path / "warehouse", tmp_path / "out", "--document", 9) == 0
+    assert "|duplicate_rows|22|0|" in capsys.readouterr().out.replace(" ", "")
+    assert run("audit", tmp_path / "warehouse", tmp_path / "other", "--document", 3) == 1
+
+
 def test_searching_an_adopted_catalog_equals_the_query(spark, odd_dir, tmp_path):
     assert run("adopt", tmp_path / "warehouse", "--documents", table_path(odd_dir, "library_docs")) == 0
     assert run("search", table_path(odd_dir, "user_requests"), tmp_path / "warehouse", tmp_path / "job") == 0

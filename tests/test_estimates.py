@@ -45,7 +45,9 @@ def test_impute_and_clip(spark, folder):
             assert_are_quartiles(first, values.dropna())
         reach = 1.5 * (first.q3 - first.q1)
         np.testing.assert_array_equal(column.original, values)
-        np.testing.assert_allclose(column.cleaned, values.clip(first.q1 - reach, first.q3 + reach).fillna(first["median"]))
+        np.testing.assert_allclose(
+            column.cleaned, values.clip(first.q1 - reach, first.q3 + reach).fillna(first["median"])
+        )
 
 
 def test_nearest_chunks(spark, folder):
@@ -54,7 +56,8 @@ def test_nearest_chunks(spark, folder):
     asked = {row["request_id"]: documents.embed(row["request_text"]) for row in documents.questions(folder)}
     furthest = {row["request_id"]: row["distance"] for row in documents.nearest_chunks(folder)}
 
-    assert len({(hit["request_id"], hit["document_id"], hit["chunk_index"]) for hit in hits}) == len(hits) == 5 * len(asked)
+    distinct = {(hit["request_id"], hit["document_id"], hit["chunk_index"]) for hit in hits}
+    assert len(distinct) == len(hits) == 5 * len(asked)
     for hit in hits:
         difference = asked[hit["request_id"]] - chunks[hit["document_id"], hit["chunk_index"]]
         assert hit["distance"] == pytest.approx(difference @ difference)

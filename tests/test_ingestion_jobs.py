@@ -69,7 +69,10 @@ def test_every_fetch_is_a_document_but_only_the_latest_keeps_its_files(spark, wa
     ingestion.ingest_web_pages(warehouse, fetches(1, "<table><tr><th>churn</th></tr><tr><td>1</td></tr></table>"))
     ingestion.ingest_web_pages(warehouse, fetches(2, "<p>Now it is only text.</p>"))
 
-    assert set(files(warehouse)) == {"data/raw/web/a_example_p/page.html", "data/processed/web/a_example_p/a_example_p.txt"}
+    assert set(files(warehouse)) == {
+        "data/raw/web/a_example_p/page.html",
+        "data/processed/web/a_example_p/a_example_p.txt",
+    }
     documents = warehouse.read("library_docs").select("document_id", "display_name", "source_type", "category_id")
     assert sorted(map(tuple, documents.collect())) == [(1, "고객 이탈 데이터", "crawl", 7), (2, "a.example 데이터", "crawl", 7)]
     assert values_of(warehouse.read("chunks"), "chunk_id", "chunk_id") == ["1-0", "1-1", "2-0"]
@@ -83,9 +86,16 @@ def test_uploads_are_stored_once_under_names_of_their_own(spark, warehouse):
     ingestion.ingest_uploads(warehouse, table(spark, "uploads", rows[:2]))
     ingestion.ingest_uploads(warehouse, table(spark, "uploads", rows))
 
-    assert files(warehouse) == {"data_files/a.txt": "body 1", "data_files/tool.exe": "body 2", "data_files/a_1.txt": "body 3"}
+    assert files(warehouse) == {
+        "data_files/a.txt": "body 1",
+        "data_files/tool.exe": "body 2",
+        "data_files/a_1.txt": "body 3",
+    }
     assert logged(warehouse, "ingest_log", "status") == [(1, "saved"), (2, "unsupported"), (3, "saved")]
-    assert values_of(warehouse.read("library_docs"), "file_path", "document_id") == ["data_files/a.txt", "data_files/a_1.txt"]
+    assert values_of(warehouse.read("library_docs"), "file_path", "document_id") == [
+        "data_files/a.txt",
+        "data_files/a_1.txt",
+    ]
     assert values_of(warehouse.read("chunks"), "chunk_id", "chunk_id") == ["1-0", "2-0"]
 
 
@@ -93,7 +103,9 @@ def test_collection_by_days_in_any_order_and_again(spark, warehouse):
     old = {"document_id": 5, "title": "old", "content": "x", "category_id": 9, "created_at": at(1)}
     old |= {"source_type": "kaggle", "source_url": f"{HUB}o/a"}
     warehouse.commit(library_docs=Overwrite(table(spark, "library_docs", [old])))
-    archives = table(spark, "dataset_archives", [archive(1, 2, "o/a", "x\n" + "1\n2\n" * 9), archive(2, 3, "o/a", "x\n3")])
+    archives = table(
+        spark, "dataset_archives", [archive(1, 2, "o/a", "x\n" + "1\n2\n" * 9), archive(2, 3, "o/a", "x\n3")]
+    )
     responses = [payload([{"v": day}], payload_id=10 + day, fetched_at=at(day, 23)) for day in (2, 3)]
     payloads = table(spark, "api_payloads", [*responses, payload("{", payload_id=20)])
 
@@ -103,7 +115,8 @@ def test_collection_by_days_in_any_order_and_again(spark, warehouse):
         collect(warehouse, archives, payloads)
         documents = warehouse.read("library_docs").select("document_id", "content", "category_id", "created_at")
         assert sorted(map(tuple, documents.collect())) == [(5, "x\n3\n", 9, at(1)), (6, "v\n3\n", 10, at(3, 23))]
-    assert dict(logged(warehouse, "collection_log", "status")) == dict.fromkeys([1, 2, 12, 13], "saved") | {20: "no_records"}
+    statuses = dict.fromkeys([1, 2, 12, 13], "saved") | {20: "no_records"}
+    assert dict(logged(warehouse, "collection_log", "status")) == statuses
     assert warehouse.read("collection_log").count() == 5
     assert values_of(warehouse.read("chunks"), "chunk_id", "chunk_id") == ["5-0", "5-1"]
     assert set(values_of(warehouse.read("library_docs"), "processed_path", "document_id")) <= set(files(warehouse))

@@ -54,7 +54,8 @@ def r2(labels, predictions):
 
 def macro_f1(labels, predictions):
     classes = set(labels) | set(predictions)
-    return np.mean([2 * sum((labels == c) & (predictions == c)) / (sum(labels == c) + sum(predictions == c)) for c in classes])
+    hits = labels[labels == predictions]
+    return np.mean([2 * sum(hits == c) / (sum(labels == c) + sum(predictions == c)) for c in classes])
 
 
 def auc(is_positive, scores):
@@ -145,11 +146,21 @@ def test_leaderboards(result):
 
 
 def test_classification_metrics_by_hand(spark):
-    rows = [("two", 1, 1, 0.9), ("two", 1, 0, 0.4), ("two", 0, 0, 0.4), ("two", 0, 0, 0.1), ("many", 0, 0, 0.0), ("many", 1, 2, 0.0)]
-    scored = spark.createDataFrame(rows, ["model", "label", "prediction", "probability"]).withColumn("split", F.lit("valid"))
+    rows = [
+        ("two", 1, 1, 0.9),
+        ("two", 1, 0, 0.4),
+        ("two", 0, 0, 0.4),
+        ("two", 0, 0, 0.1),
+        ("many", 0, 0, 0.0),
+        ("many", 1, 2, 0.0),
+    ]
+    scored = spark.createDataFrame(rows, ["model", "label", "prediction", "probability"]).withColumn(
+        "split", F.lit("valid")
+    )
     many, two = sorted(metrics.classification_metrics(scored, ["model"], F.when(F.col("model") == "two", 1)).collect())
     assert (two.tp, two.fp, two.fn, two.tn, two.roc_auc) == (1, 0, 1, 2, 0.875)
     assert (two.accuracy, two.macro_precision, two.macro_recall, two.valid_score) == (0.75, 0.8333, 0.75, 0.7333)
+    assert list(map(tuple, many.confusion)) == [("0", "0", 1), ("1", "2", 1)]
     assert (many.valid_score, many.macro_precision, many.tp, many.roc_auc) == (0.3333, 0.3333, None, None)
 
 
@@ -157,9 +168,12 @@ def test_a_failing_model_is_reported_and_collinear_features_are_no_failure(spark
     def broken(examples):
         raise RuntimeError("out of luck")
 
-    rows = spark.range(99).selectExpr("id AS row_id", "id % 13 AS x", "2 * (id % 13) AS y", "'1,0' || (id % 13 + 10) AS price")
+    rows = spark.range(99).selectExpr(
+        "id AS row_id", "id % 13 AS x", "2 * (id % 13) AS y", "'1,0' || (id % 13 + 10) AS price"
+    )
     board = compare_models(Features.by_role(rows), {"broken": broken, "linear": estimators.linear_regression})
-    assert [tuple(row) for row in board.orderBy("rank").select("model", "target_column", "valid_score", "error").collect()] == [
+    ranked = board.orderBy("rank").select("model", "target_column", "valid_score", "error")
+    assert [tuple(row) for row in ranked.collect()] == [
         ("linear", "price", 1.0, None),
         ("broken", "price", None, "RuntimeError: out of luck"),
     ]
@@ -167,7 +181,12 @@ def test_a_failing_model_is_reported_and_collinear_features_are_no_failure(spark
 
 @pytest.mark.parametrize(
     ("rows", "target", "verdict"),
-    [(9, "id", "too_few_rows"), (30, "1", "one_value"), (30, "string(id % 16)", "too_many"), (19, "id = 0", "rare_class")],
+    [
+        (9, "id", "too_few_rows"),
+        (30, "1", "one_value"),
+        (30, "string(id % 16)", "too_many"),
+        (19, "id = 0", "rare_class"),
+    ],
 )
 def test_unlearnable_targets_are_refused(spark, rows, target, verdict):
     with pytest.raises(UnusableTableError, match=verdict):
@@ -187,7 +206,13 @@ def test_encoding_can_ignore_validation_rows(spark):
 
 @pytest.mark.parametrize(
     ("rows", "outcome", "second"),
-    [(19, "id % 2", "id % 3"), (50, "1", "id % 3"), (50, "int(id > 24)", "id % 3"), (50, "id % 2", "7"), (50, "id % 2", "2 * id")],
+    [
+        (19, "id % 2", "id % 3"),
+        (50, "1", "id % 3"),
+        (50, "int(id > 24)", "id % 3"),
+        (50, "id % 2", "7"),
+        (50, "id % 2", "2 * id"),
+    ],
     ids=["too few rows", "one class", "separable", "constant", "collinear"],
 )
 def test_no_odds_without_an_optimum(spark, rows, outcome, second):
@@ -225,7 +250,7 @@ def test_documents_are_split_and_scaled_like_large_tables(spark, data_dir):
     for row in examples:
         labels, training = np.array(row["labels"]), np.array(row["is_training"])
         assert len(set(labels)) == accepted[row["document_id"]]["distinct_values"]
-        assert_is_stratified(labels * bool(row["class_count"]), ~training)
+        assert_is_stratified(labels * bool(row["classes"]), ~training)
         for values in map(np.array, row["features"]):
             is_coded = set(values) == set(range(len(set(values))))
             assert is_coded or (abs(values[training].mean()) < 1e-9 and values[training].std().round(9) in (0, 1))
@@ -236,6 +261,7 @@ def test_every_accepted_document_is_logged_with_its_best_model(spark, odd_dir):
     results = {row.target_column: row for row in model_csv_documents(warehouse).collect()}
     accepted = [row["document_id"] for row in documents.infer_task(odd_dir) if row["verdict"] == "ok"]
     assert values_of(warehouse.read("model_results"), "document_id", "document_id") == accepted
-    assert (results["price"].best_model, results["price"].primary_metric, results["price"].valid_score) == ("linear", "r2", 1)
+    prices = results["price"]
+    assert (prices.best_model, prices.primary_metric, prices.valid_score) == ("linear", "r2", 1)
     assert [model["roc_auc"] for model in json.loads(results["Churn"].metrics_json)] == [1, 1, 1]
     assert results["flag"].best_model is None and "No column is left" in results["flag"].metrics_json

@@ -32,7 +32,13 @@ def test_csv_types_come_from_all_rows(spark, tmp_path):
     lines = ["a,a,,d,void", *["1,1,1,NA,"] * 3_000, " 2 ,2.5,1d,99999999999999999999", "3"]
     (tmp_path / "t.csv").write_text("\r\n".join(lines))
     read = read_csv_table(spark, str(tmp_path))
-    assert dict(read.dtypes) == {"a": "bigint", "a.1": "double", "Unnamed: 2": "string", "d": "double", "void": "double"}
+    assert dict(read.dtypes) == {
+        "a": "bigint",
+        "a.1": "double",
+        "Unnamed: 2": "string",
+        "d": "double",
+        "void": "double",
+    }
     assert [tuple(row) for row in read.where("a > 1").collect()] == [(2, 2.5, "1d", 1e20, None), (3, *[None] * 4)]
 
 
@@ -81,7 +87,11 @@ def test_folders_read_as_landed_tables(spark, tmp_path):
     ("body", "response_format", "records"),
     [
         (b"[" * 100_000, "json", []),
-        (json.dumps([{"half": chr(0xD800), "whole": "🦊"}]).encode(), "json", [{"half": "\N{REPLACEMENT CHARACTER}", "whole": "🦊"}]),
+        (
+            json.dumps([{"half": chr(0xD800), "whole": "🦊"}]).encode(),
+            "json",
+            [{"half": "\N{REPLACEMENT CHARACTER}", "whole": "🦊"}],
+        ),
         (b'[{"n": 1E+2, "big": 123456789012345678901}]', "json", [{"n": "1E+2", "big": "123456789012345678901"}]),
         ('<?xml version="1.0" encoding="EUC-KR"?><r><a>값</a></r>'.encode("euc-kr"), "xml", [{"a": "값"}]),
         ('<?xml version="1.0" encoding="UTF-8"?><r><a>값</a></r>'.encode("euc-kr"), "xml", []),

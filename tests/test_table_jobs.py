@@ -31,17 +31,30 @@ def read(spark, folder, name):
 
 def test_cleaning_writes_its_reports_beside_the_table(spark, gappy, tmp_path):
     cleaned = tables.clean_missing_values(gappy, str(tmp_path), target="net.value")
-    assert cleaned.dtypes == [("row_id", "bigint"), ("net.value", "bigint"), ("is open", "boolean"), ("day", "timestamp_ntz")]
+    assert cleaned.dtypes == [
+        ("row_id", "bigint"),
+        ("net.value", "bigint"),
+        ("is open", "boolean"),
+        ("day", "timestamp_ntz"),
+    ]
     assert [day.day for day in values_of(cleaned, "day", "row_id")] == [12, 12, 12, *range(14, 20)]
     actions = ["drop_rows", "drop_column", "fill_categorical_mode", "datetime_ffill_bfill"]
     assert values_of(read(spark, tmp_path, "actions"), "action", "step") == actions
     summary = sorted(map(tuple, read(spark, tmp_path, "summary").collect()))
     assert summary == [("columns", 4, 3), ("null_cells", 18, 0), ("rows", 10, 9)]
-    assert tuple(read(spark, tmp_path, "column_nulls").where("column_name = 'void'").first()) == ("void", 10, 1.0, None, None)
+    assert tuple(read(spark, tmp_path, "column_nulls").where("column_name = 'void'").first()) == (
+        "void",
+        10,
+        1.0,
+        None,
+        None,
+    )
 
 
 def test_cleaning_rules_are_parameters(gappy):
-    plan = plan_cleaning(gappy, rules=MissingValueRules(drop_threshold=0.5, fill_dates=False, identifier_keywords=("net",)))
+    plan = plan_cleaning(
+        gappy, rules=MissingValueRules(drop_threshold=0.5, fill_dates=False, identifier_keywords=("net",))
+    )
     assert {step.column_name: step.action for step in plan.steps} == {
         "net.value": "fill_identifier_unknown",
         "is open": "drop_column",
@@ -70,10 +83,20 @@ def test_preprocessing_writes_csv_and_a_summary(spark, tmp_path):
 
 
 def test_exploring_a_table_with_a_class_target_and_no_dates(spark, tmp_path):
-    rows = spark.range(60).selectExpr("id % 7 AS `size (m.)`", "id % 11 AS value", "if(id % 2 = 0, 'yes', 'no') AS label")
+    rows = spark.range(60).selectExpr(
+        "id % 7 AS `size (m.)`", "id % 11 AS value", "if(id % 2 = 0, 'yes', 'no') AS label"
+    )
     report = tables.explore_table(rows, str(tmp_path))
     sections = dict(report.groupBy("section").count().collect())
-    assert sections == {"histogram": 36, "target": 2, "outliers": 2, "relation": 4, "mean": 2, "max": 2, "correlation": 4}
+    assert sections == {
+        "histogram": 36,
+        "target": 2,
+        "outliers": 2,
+        "relation": 4,
+        "mean": 2,
+        "max": 2,
+        "correlation": 4,
+    }
     assert read(spark, tmp_path, "target_candidates").where("rank = 1").first().column_name == "label"
     assert read(spark, tmp_path, "feature_boxes").count() == 2
 
