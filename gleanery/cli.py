@@ -62,7 +62,7 @@ ARGUMENTS = {
     "--target": {"help": "the column to predict"},
     "--require": {"nargs": "+", "default": [], "help": "columns that must be present"},
     "--drop-threshold": {"type": float, "default": MissingValueRules.drop_threshold, "help": "null share to drop at"},
-    "--approximate": {"action": "store_true", "help": "also build the approximate index"},
+    "--approximate": {"action": "store_true", "help": "build and use the approximate index"},
     "--interval": {"help": "keep running, with a batch every interval such as '1 minute'"},
 }
 
@@ -132,6 +132,12 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     return prompts.groupBy("scope", "hit_count").count().orderBy("scope", "hit_count")
 
 
+def nearest(spark: SparkSession, args: Namespace) -> None:
+    """Write the nearest chunks of the whole index for every question."""
+    asked = _requests(spark, args, "ask")
+    questions.find_nearest(Warehouse(spark, args.warehouse), asked, args.approximate).write.parquet(args.output)
+
+
 def search(spark: SparkSession, args: Namespace) -> None:
     """Write the results of every keyword search."""
     documents = Warehouse(spark, args.warehouse).read("library_docs")
@@ -206,6 +212,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     edit: "input warehouse",
     index: "warehouse --approximate",
     ask: "input warehouse",
+    nearest: "input warehouse output --approximate",
     search: "input warehouse output",
     clean: "input output --csv --document --key --target --require --drop-threshold",
     preprocess: "input output --csv --document --key",

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -31,15 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it gets a temporary folder that goes when Python exits.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise GleaneryError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="gleanery-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context, folder = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if folder and (current is None or urlsplit(folder).path not in current):
         context.setCheckpointDir(folder)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise GleaneryError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        temporary = tempfile.mkdtemp(prefix="gleanery-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

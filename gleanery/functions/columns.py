@@ -1,6 +1,7 @@
 """Address and reshape the columns of a table whose schema is not known in advance."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,11 @@ def nan_to_null(table: DataFrame) -> DataFrame:
     return table.selectExpr(*(template[name in floating].format(quoted(name)) for name in table.columns))
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def melt(table: DataFrame, names: Sequence[str], keep: Sequence[str] = (), data_type: str = "string") -> DataFrame:
     """One row per cell of the named columns: the ``keep`` columns, ``column_name`` and ``value``.
 

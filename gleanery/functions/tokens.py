@@ -7,8 +7,9 @@ from gleanery.functions.text import or_empty, text_array
 
 # Words too common in file names and questions to identify a document.
 STOP_WORDS = (
-    "csv txt md pdf file data dataset train test about explain 설명 데이터 파일 문서 대해 대한 관련"
-).split()
+    "csv", "txt", "md", "pdf", "file", "data", "dataset", "train", "test", "about", "explain", "설명", "데이터",
+    "파일", "문서", "대해", "대한", "관련",
+)
 
 # Korean and English words for the same thing. The pairs apply once each, in this order.
 SYNONYMS = [

@@ -7,18 +7,18 @@ every delivery with its outcome, so a repeated or restarted run handles only wha
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import GleaneryError
 from gleanery.execution import concurrently, materialize, settle, spread
+from gleanery.functions.columns import union_all
 from gleanery.functions.inline_tables import only_where
 from gleanery.functions.urls import DATASET_HUB
 from gleanery.jobs.indexing import DOCUMENT_KEY
 from gleanery.jobs.ingestion import not_yet_logged
-from gleanery.jobs.zones import filing
+from gleanery.jobs.zones import filing, with_storage_uri
 from gleanery.operators.catalog import merging
 from gleanery.operators.catalog.categories import new_categories, with_category_id
 from gleanery.operators.catalog.ids import fill_ids, highest_id
@@ -71,7 +71,7 @@ def collect(
     with warehouse.exclusive_run():
         sources = {handle_archives: archives, handle_payloads: payloads}
         handled = concurrently(warehouse.spark, *(handle for handle, landed in sources.items() if landed is not None))
-        return _merge(warehouse, reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), handled))
+        return _merge(warehouse, union_all(*handled))
 
 
 def summarize_feeds(warehouse: Warehouse, payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
@@ -104,7 +104,7 @@ def _merge(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     )
     numbered = fill_ids(plan.select("*", "stored.document_id"), "document_id", last_id, unique_by=["merge_key"])
     merged = merging.merged_documents(with_category_id(saved, categories.unionByName(added_categories)), numbered)
-    merged = materialize(merged)
+    merged = materialize(with_storage_uri(merged, warehouse))
 
     # Every version of a feed keeps its files, but only the latest download of a dataset does.
     is_feed = F.col("source_type") == runs.API
@@ -116,7 +116,7 @@ def _merge(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
         **filing(kept_runs),
         library_docs=Replace(as_table(merged, "library_docs"), DOCUMENT_KEY),
         chunks=Replace(chunks, DOCUMENT_KEY, cleared=merged),
-        categories=Append(added_categories),
+        categories=Append(added_categories.hint("rebalance")),
         collection_log=Append(as_table(outcomes, "collection_log")),
     )
     return merged

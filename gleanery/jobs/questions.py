@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame
 
 from gleanery.execution import concurrently, materialize
-from gleanery.jobs.indexing import sync_index
+from gleanery.jobs.indexing import sync_approximate_index, sync_index
 from gleanery.operators.retrieval.answers import build_prompts, cited_sources, with_chunk_text
-from gleanery.operators.retrieval.nearest import scope_questions, scoped_retrieval
+from gleanery.operators.retrieval.approximate import approximate_nearest_chunks
+from gleanery.operators.retrieval.nearest import nearest_chunks, scope_questions, scoped_retrieval
 from gleanery.operators.retrieval.titles import match_titles
 from gleanery.sources.warehouse import Replace, Warehouse
 
 
+def find_nearest(warehouse: Warehouse, questions: DataFrame, approximate: bool = False) -> DataFrame:
+    """Each question's nearest chunks in the whole stored index, which later batches of questions reuse."""
+    if approximate:
+        return approximate_nearest_chunks(questions, *sync_approximate_index(warehouse))
+    return nearest_chunks(questions, sync_index(warehouse))
+
+
 def retrieve(warehouse: Warehouse, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The questions with their scopes, and their hits. The stored index is brought up to date first."""
     documents = warehouse.read("library_docs")

@@ -21,8 +21,8 @@ UNKNOWN = "Unknown"
 
 # Parts of a column name that mark codes, addresses and regions, for which a statistic would be an invented fact.
 IDENTIFIER_KEYWORDS = (
-    *"id index no number seq code cd key serial address region".split(),
-    *"주소 지역 시도 시군구 법정동 행정동 코드 번호 식별".split(),
+    "id", "index", "no", "number", "seq", "code", "cd", "key", "serial", "address", "region", "주소", "지역",
+    "시도", "시군구", "법정동", "행정동", "코드", "번호", "식별",
 )
 
 

@@ -24,6 +24,7 @@ def class_balance(targets: Mapping[str, DataFrame]) -> DataFrame:
     labels = reduce(DataFrame.union, (melt(nan_to_null(table), [target]) for target, table in targets.items()))
     classes = labels.dropna().toDF("target", "label").groupBy("target", "label").agg(F.expr("count(*) AS row_count"))
     totals = classes.groupBy("target").agg(F.expr("sum(row_count) AS total"), F.expr("min(row_count) AS smallest"))
+    # One row per target.
     return classes.join(F.broadcast(totals), "target").selectExpr(
         *classes.columns,
         "row_count / total AS share",
@@ -43,6 +44,7 @@ def histograms(table: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     )
     counts = hits.groupBy("column_name", "bin").count()
     every_bin = spans.withColumn("bin", F.expr("explode(sequence(1, bins))"))
+    # At most one row per column and bin.
     return every_bin.join(F.broadcast(counts), ["column_name", "bin"], "left").selectExpr(
         "column_name",
         "bin",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.execution import materialize
 from gleanery.functions import arrays
 from gleanery.functions.batched import per_row
+from gleanery.functions.columns import union_all
 from gleanery.functions.inline_tables import number_texts, only_where, per_column
 from gleanery.operators.cleaning.imputation import MISSING
 from gleanery.operators.cleaning.inline import with_median_for_nulls
@@ -94,7 +95,7 @@ def compare_document_models(documents: DataFrame) -> DataFrame:
     by_name = {name: F.expr(f"classes[int({name})]") for name in ("label", "prediction")}
     classified = scored.where("classes IS NOT NULL").withColumns(by_name)
     judged = metrics.classification_metrics(classified, keys, F.expr("if(size(classes) = 2, classes[1], null)"))
-    judged = judged.unionByName(metrics.regression_metrics(scored.where("classes IS NULL"), keys), True)
+    judged = union_all(judged, metrics.regression_metrics(scored.where("classes IS NULL"), keys))
     error = F.when(F.isnull("model"), NO_FEATURES).otherwise(F.col("error")).alias("error")
     models = fits.select(*keys, "target_column", "task", "is_imbalanced", error)
     return metrics.leaderboard(models.join(judged, keys, "left"), ["document_id"])

@@ -25,12 +25,13 @@ from gleanery.sources.csv_text import csv_table
 
 # Columns, without case, underscores and spaces, that are typical of a subject, and how many must be present.
 CHURN_COLUMNS = (
-    "age gender calls internetusage monthlycharge customersupportcalls contractlength datausage smsusage "
-    "paymentmethod region churn"
-).split()
+    "age", "gender", "calls", "internetusage", "monthlycharge", "customersupportcalls", "contractlength",
+    "datausage", "smsusage", "paymentmethod", "region", "churn",
+)
 HEART_COLUMNS = (
-    "age sex chestpaintype restingbp cholesterol fastingbs restingecg maxhr exerciseangina oldpeak stslope heartdisease"
-).split()
+    "age", "sex", "chestpaintype", "restingbp", "cholesterol", "fastingbs", "restingecg", "maxhr",
+    "exerciseangina", "oldpeak", "stslope", "heartdisease",
+)
 MIN_TYPICAL_COLUMNS = 6
 WEATHER_COLUMNS = ["temperature", "precipitation", "visibility"]
 

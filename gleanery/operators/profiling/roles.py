@@ -19,9 +19,9 @@ IDENTIFIER_ENDINGS = ("id", "no")
 # Whole names, and parts of names, that suggest something worth predicting.
 TARGET_NAMES = ("y", "targety")
 TARGET_KEYWORDS = (
-    "target label class outcome result status flag return churn survived disease default fraud success "
-    "price amount sales revenue score rating value"
-).split()
+    "target", "label", "class", "outcome", "result", "status", "flag", "return", "churn", "survived", "disease",
+    "default", "fraud", "success", "price", "amount", "sales", "revenue", "score", "rating", "value",
+)
 
 _NAME = "translate(lower(c.column_name), '_ ', '')"
 _DISTINCT_SHARE = "try_divide(c.distinct_count, c.row_count)"

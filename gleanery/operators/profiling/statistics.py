@@ -1,13 +1,21 @@
 """Summary statistics of every column of a large table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.execution import local_frame
-from gleanery.functions.columns import column, melt, nan_to_null, numeric_columns, other_columns, quoted, time_columns
+from gleanery.functions.columns import (
+    column,
+    melt,
+    nan_to_null,
+    numeric_columns,
+    other_columns,
+    quoted,
+    time_columns,
+    union_all,
+)
 from gleanery.operators.common.column_stats import aggregate_columns, aggregate_numbers
 from gleanery.operators.common.quantiles import QUARTILES, column_quartiles
 from gleanery.operators.profiling import roles
@@ -36,7 +44,7 @@ def describe_table(table: DataFrame) -> DataFrame:
     ]
     if texts := other_columns(table, *numbers, *times):
         parts.append(_describe_texts(table, texts))
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    stacked = union_all(*parts)
     return stacked.groupBy("column_name").agg(*(F.expr(f"max({name}) AS {name}") for name in parts[0].columns[1:]))
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.execution import new_folder, spread
 from gleanery.functions.columns import ROW_ID, other_columns
-from gleanery.jobs import modeling as jobs
-from gleanery.jobs import tables
+from gleanery.jobs import modeling, tables
 from gleanery.operators.modeling import estimators, metrics, odds, task
 from gleanery.operators.modeling.estimators import Examples
 from gleanery.operators.modeling.features import SPLIT, Features
@@ -103,7 +102,7 @@ def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of three models of churn."""
-    board = jobs.model_table(new_warehouse(spark, data_dir), _churn_features(spark, data_dir), "subscribers")
+    board = modeling.model_table(new_warehouse(spark, data_dir), _churn_features(spark, data_dir), "subscribers")
     return board.selectExpr(
         *("model", "rank", "train_rows", "valid_rows", "tp", "fp", "fn", "tn"),
         *("train_score AS train_f1", "valid_score AS valid_f1", "accuracy", "macro_precision", "macro_recall"),
@@ -114,7 +113,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of three models of dust."""
     features = _weather_features(spark, data_dir, "dust_value")
-    return jobs.model_table(new_warehouse(spark, data_dir), features, "station_readings").selectExpr(
+    return modeling.model_table(new_warehouse(spark, data_dir), features, "station_readings").selectExpr(
         *("model", "rank", "train_rows", "valid_rows", "train_score AS train_r2", "valid_score AS valid_r2"),
         *("valid_rmse", "valid_variance", "band"),
     )
@@ -122,4 +121,4 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best of three models, with all metrics, for every CSV document that can be modelled."""
-    return jobs.model_csv_documents(new_warehouse(spark, data_dir, "library_docs")).drop("dataset")
+    return modeling.model_csv_documents(new_warehouse(spark, data_dir, "library_docs")).drop("dataset")

@@ -7,7 +7,6 @@ from gleanery.execution import join_large, spread
 from gleanery.jobs import indexing, questions
 from gleanery.jobs.catalog import refresh_documents
 from gleanery.operators.retrieval import answers, index, nearest, titles
-from gleanery.operators.retrieval.approximate import approximate_nearest_chunks
 from gleanery.plans.workspace import new_warehouse
 from gleanery.sources.tables import read_table
 
@@ -59,8 +58,8 @@ def nearest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five close chunks for each question, from a stored approximate index."""
-    cells, cell_chunks = indexing.sync_approximate_index(new_warehouse(spark, data_dir, "library_docs"))
-    return approximate_nearest_chunks(_questions(spark, data_dir), cells, cell_chunks)
+    warehouse = new_warehouse(spark, data_dir, "library_docs")
+    return questions.find_nearest(warehouse, _questions(spark, data_dir), approximate=True)
 
 
 def scoped_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from gleanery.functions.inline_tables import TABLE_TYPE
 from gleanery.functions.text import WHITE_SPACE
 
 # Cell texts that mean "no value"; the same as in pandas.
-NULL_TOKENS = frozenset(
-    ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>"]
-    + ["#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
-)
+NULL_TOKENS = {
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>", "#N/A", "#NA",
+    "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+}
 _LONGEST_CELL = 2**31 - 1
 
 

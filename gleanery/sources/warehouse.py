@@ -68,7 +68,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).uri
         self.version = 0
         self._versions = Folder(spark, f"{self.root}/_versions")
         self._tables: dict[str, _Table] = {}
