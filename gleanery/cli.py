@@ -21,6 +21,7 @@ from gleanery.operators.profiling.documents import document_as_table
 from gleanery.plans.directory import named_queries
 from gleanery.session import build_session
 from gleanery.sources.csv_files import read_csv_table
+from gleanery.sources.filesystem import Folder
 from gleanery.sources.folders import read_archive_folder, read_upload_folder
 from gleanery.sources.tables import read_parquet
 from gleanery.sources.warehouse import Warehouse
@@ -241,8 +242,11 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print a preview of its report. Returns the exit status."""
     args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        report = args.run(SparkSession.getActiveSession() or build_session(), args)
+        if getattr(args, "output", None):
+            Folder(spark, args.output).require_unused()
+        report = args.run(spark, args)
     except GleaneryError as error:
         print(f"gleanery: {error}", file=sys.stderr)
         return 1

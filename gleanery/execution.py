@@ -1,4 +1,4 @@
-"""Where intermediate results live, and how independent Spark actions overlap."""
+"""Where intermediate results live, when they may be broadcast, and how independent Spark actions overlap."""
 
 import atexit
 import shutil
@@ -20,10 +20,13 @@ from gleanery.errors import GleaneryError
 from gleanery.functions.columns import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# What may be collected, what may be broadcast, and the inputs too small to be worth sparing a shuffle.
 SMALL_RESULT_ROWS = 10_000
-SMALL_SPLIT_BYTES, FULL_SPLIT_BYTES = 4 << 20, 32 << 20
-CHEAP_SHUFFLE_BYTES = 32 << 20
 MAX_BROADCAST_BYTES = 64 << 20
+CHEAP_SHUFFLE_BYTES = 32 << 20
+
+SMALL_SPLIT_BYTES, FULL_SPLIT_BYTES = 4 << 20, 32 << 20
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -85,7 +88,8 @@ def join_large(large: DataFrame, other: DataFrame, on: str | list[str] | Column,
     """Join a table that is costly to shuffle with one that is usually, but not always, small.
 
     Adaptive execution would learn the size of ``other`` only after it had begun to shuffle ``large``. So ``other`` is
-    computed and measured first, and broadcast if it fits. Otherwise both are shuffled.
+    computed and measured first, and broadcast if it fits. Otherwise both are shuffled, and adaptive execution splits
+    any hot key of ``large``, which it could not do if an aggregation fed the join directly.
     """
     if _input_bytes(large) > CHEAP_SHUFFLE_BYTES:
         other = materialize(other)

@@ -43,7 +43,8 @@ def new_categories(categories: DataFrame, requested: DataFrame, *id_holders: Dat
 def with_category_id(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the ``category_id`` that each row's ``category_name`` stands for, or null."""
     ids = categories.groupBy(_same_name()).agg(F.min("category_id").alias("category_id"))
-    return rows.select("*", _same_name(strip("category_name"))).join(ids, "_same_name", "left").drop("_same_name")
+    named = rows.select("*", _same_name(strip("category_name")))
+    return join_large(named, ids, "_same_name", "left").drop("_same_name")
 
 
 def deleted_category_ids(categories: DataFrame, edits: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.execution import join_large
+from gleanery.functions.columns import union_all
 from gleanery.functions.names import last_segment
 from gleanery.functions.text import compose, non_empty, or_empty
 from gleanery.functions.urls import DATASET_HUB
@@ -53,10 +55,10 @@ def _with_manifest(documents: DataFrame, manifests: DataFrame, *fields: Column |
     )
     # Most documents have no path. Keeping them out of that join keeps them from all meeting in one partition.
     has_path = F.isnotnull("metadata_path")
-    looked_up = documents.where(has_path).join(by_path, F.col("metadata_path") == path, "left")
-    looked_up = looked_up.unionByName(documents.where(~has_path), allowMissingColumns=True)
+    looked_up = join_large(documents.where(has_path), by_path, F.col("metadata_path") == path, "left")
+    looked_up = union_all(looked_up, documents.where(~has_path))
     matched_by = "CASE WHEN by_path IS NOT NULL THEN 'path' WHEN by_title IS NOT NULL THEN 'title' ELSE 'none' END"
-    return looked_up.join(by_title, "title", "left").selectExpr(
+    return join_large(looked_up, by_title, "title", "left").selectExpr(
         *documents.columns, f"{matched_by} AS matched_by", "coalesce(by_path, by_title) AS manifest"
     )
 

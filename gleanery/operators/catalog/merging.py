@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.execution import join_large
 from gleanery.operators.ingestion import runs
 
 FAILED, INSERTED, UPDATED = "failed", "inserted", "updated"
@@ -53,7 +54,7 @@ def merged_documents(deliveries: DataFrame, plan: DataFrame) -> DataFrame:
         "merge_key.source_type", "last.delivery_id", "document_id", "stored", "first.fetched_at AS first_fetched_at"
     )
     keeps_its_own = f"stored IS NOT NULL AND source_type = '{runs.DATASET}'"
-    return deliveries.join(winners, DELIVERY).withColumns(
+    return join_large(deliveries, winners, DELIVERY).withColumns(
         {
             "display_name": F.expr(f"if({keeps_its_own}, stored.display_name, display_name)"),
             "category_id": F.expr(f"if({keeps_its_own}, stored.category_id, category_id)"),

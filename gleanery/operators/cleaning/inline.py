@@ -161,7 +161,7 @@ def preprocess_inline_tables(tables: DataFrame) -> DataFrame:
 
 
 def null_impossible_zeros(tables: DataFrame) -> DataFrame:
-    """Null the zeros among the ``numbers`` of each column that has ``no_zeros``, and count them as ``zeros``."""
+    """Mark the columns that can have ``no_zeros``, null the zeros in their ``numbers`` and count them as ``zeros``."""
     is_heart = F.array_size(F.array_except(F.expr(text_array(HEART_SIGNATURE)), F.transform("table.name", squash))) == 0
     marked = per_column(tables, no_zeros=lambda column: F.lower(column["name"]).isin(*IMPOSSIBLE_ZEROS) & is_heart)
     zeros = "c -> coalesce(array_size(filter(c.numbers, x -> c.no_zeros AND x = 0)), 0)"

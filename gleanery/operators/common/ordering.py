@@ -4,7 +4,8 @@ The order is cut into ranges of similar size. Each range is handled by a window
 per range is needed to connect them. A row's range is a pure function of its key, so retried tasks agree.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate
 
@@ -20,7 +21,7 @@ from gleanery.operators.common.groups import top_rows
 # The last bound also limits what is collected and broadcast here: one key or summary per range.
 RANGES_PER_CORE = 8
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 50_000
+MAX_RANGES = 30_000
 
 _RANGE, _GROUP, _BEFORE = "_range", "_group", "_before"
 
@@ -41,26 +42,27 @@ class Order:
         return self._rows.count() if self._known_count is None else self._known_count
 
     @cached_property
-    def _bounds(self) -> tuple[int, Column]:
-        """The number of range bounds and their sorted array. They come from a sample; only balance depends on it."""
+    def _levels(self) -> list[Column]:
+        """The range bounds as the levels of a search tree. They come from a sample; only balance depends on them."""
         keys = self._rows.select(self._key.alias("key"))
         wanted = self._range_count(self.row_count)
         sample = keys.sample(min(1.0, wanted / max(self.row_count, 1)), seed=0).limit(2 * wanted)
-        size, text = sample.selectExpr("size(collect_set(key))", "to_json(sort_array(collect_set(key)))").first()
-        return size, F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
+        bounds = json.loads(sample.selectExpr("to_json(sort_array(collect_set(key)))").first()[0])
+        steps = (1 << bit for bit in reversed(range(len(bounds).bit_length())))
+        level_type = ArrayType(keys.schema["key"].dataType)
+        return [F.from_json(F.lit(json.dumps(bounds[step - 1 :: 2 * step])), level_type) for step in steps]
 
     def with_range(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's range, which grows with the order."""
-        size, bounds = self._bounds
-        # A binary search, unrolled so that it compiles: try to advance by each power of two, largest first.
-        steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-        searches = (
-            f"_passed{no} + if(_key >= get(_bounds, _passed{no} + {step - 1}), {step}, 0) AS _passed{no + 1}"
-            for no, step in enumerate(steps)
+        levels = {f"_level{no}": level for no, level in enumerate(self._levels)}
+        # A binary search, unrolled so that it compiles.
+        descent = (
+            f"2 * _node{no} + if(_key >= get({level}, _node{no}), 1, 0) AS _node{no + 1}"
+            for no, level in enumerate(levels)
         )
-        searched = rows.withColumns({"_key": self._key, "_bounds": bounds}).selectExpr("*", "0 AS _passed0", *searches)
+        searched = rows.withColumns({"_key": self._key, **levels}).selectExpr("*", "0 AS _node0", *descent)
         sign = "-" if self._descending else ""
-        return searched.selectExpr(*map(quoted, rows.columns), f"{sign}_passed{len(steps)} AS {_RANGE}")
+        return searched.selectExpr(*map(quoted, rows.columns), f"{sign}_node{len(levels)} AS {_RANGE}")
 
     def so_far(self, *partition: str) -> WindowSpec:
         """The window from the start of a row's partition to the row."""
@@ -127,7 +129,7 @@ def fill_from_neighbours(table: DataFrame, fills: Mapping[str, Column], order_by
     ranged = order.with_range(table).withColumns(fills)
     carriers = {name: f"_carried_{no}" for no, name in enumerate(fills)}
 
-    def edge(pick) -> Column:
+    def edge(pick: Callable[[Column, Column], Column]) -> Column:
         known_at = {name: F.when(column(name).isNotNull(), column(order_by)) for name in fills}
         return F.struct(*(pick(column(name), known_at[name]).alias(carrier) for name, carrier in carriers.items()))
 

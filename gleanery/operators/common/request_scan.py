@@ -1,7 +1,7 @@
 """Run a whole batch of requests against a large table in one scan, without a row per request and candidate."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ Matcher = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
 MAX_BROADCAST_REQUESTS = 10_000
 ROWS_PER_TILE = 10_000
+MAX_MATCHES_AT_ONCE = 4_000_000
 
 
 def scan_for_requests(rows: DataFrame, requests: DataFrame, matcher: Matcher, schema: str) -> DataFrame:
@@ -35,13 +36,21 @@ def scan_for_requests(rows: DataFrame, requests: DataFrame, matcher: Matcher, sc
     shared = rows.sparkSession.sparkContext.broadcast(head)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = matcher(shared.value)
-        for batch in filter(len, batches):
-            yield from match(pa.Table.from_batches([batch])).cast(arrow_type).to_batches()
+        return _matches(batches, shared.value, matcher, arrow_type)
 
     return rows.mapInArrow(scan, result_type)
 
 
+def _matches(
+    batches: Iterable[pa.RecordBatch], requests: pa.Table, matcher: Matcher, arrow_type: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Match so few rows at a time that the result fits in memory even if every request matches all of them."""
+    match, step = matcher(requests), max(1, MAX_MATCHES_AT_ONCE // requests.num_rows)
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            yield from match(pa.Table.from_batches([batch.slice(start, step)])).cast(arrow_type).to_batches()
+
+
 def _scan_in_tiles(
     rows: DataFrame, requests: DataFrame, matcher: Matcher, result_type: StructType, block_size: int
 ) -> DataFrame:
@@ -56,9 +65,9 @@ def _scan_in_tiles(
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
     def match_tile(some_rows: pa.Table, some_requests: pa.Table) -> pa.Table:
-        if not (some_rows.num_rows and some_requests.num_rows):
+        if some_requests.num_rows == 0:
             return arrow_type.empty_table()
-        return matcher(some_requests)(some_rows).cast(arrow_type)
+        return pa.Table.from_batches(_matches(some_rows.to_batches(), some_requests, matcher, arrow_type), arrow_type)
 
     tiles = tiled(rows, "_row_block", "_request_block").cogroup(tiled(requests, "_request_block", "_row_block"))
     return tiles.applyInArrow(match_tile, result_type)

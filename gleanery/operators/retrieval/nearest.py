@@ -21,7 +21,6 @@ TIE_DECIMALS = 9
 TITLE_SCOPE, CATEGORY_SCOPE, FULL_SCOPE = "title", "category", "all"
 
 _RANKING = ["closeness", "document_id", "chunk_index"]
-_QUESTIONS_AT_ONCE = 512
 
 
 def _chunk_matcher(limit: int, questions: pa.Table) -> Callable[[pa.Table], pa.Table]:
@@ -33,12 +32,11 @@ def _chunk_matcher(limit: int, questions: pa.Table) -> Callable[[pa.Table], pa.T
             audiences[scope["scope_column"]][value].append(index)
 
     def meetings(keys: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks of questions, each with the chunks that lie in their scope."""
+        """Groups of questions, each with the chunks that lie in their scope."""
         for column, audience in audiences.items():
             groups = keys.groupby(column).indices if column else {None: np.arange(len(keys))}
             for value in groups.keys() & audience.keys():
-                for start in range(0, len(audience[value]), _QUESTIONS_AT_ONCE):
-                    yield np.array(audience[value][start : start + _QUESTIONS_AT_ONCE]), groups[value]
+                yield np.array(audience[value]), groups[value]
 
     def match(chunks: pa.Table) -> pa.Table:
         keys, stored = chunks.drop_columns("embedding").to_pandas(), vectors_to_matrix(chunks["embedding"])

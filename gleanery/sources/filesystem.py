@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from gleanery.errors import GleaneryError
+
 
 class Folder:
     """A folder at any Hadoop-compatible URI. It comes into being with its first file."""
@@ -23,9 +25,10 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(self._path, name)
 
-    def exists(self) -> bool:
-        """Whether the folder exists."""
-        return self._files.exists(self._path)
+    def require_unused(self) -> None:
+        """Raise unless the folder is absent or empty, so that a job finds out before it does its work."""
+        if self._files.exists(self._path) and self._files.listStatusIterator(self._path).hasNext():
+            raise GleaneryError(f"{self.uri} is in use already; give a new folder.")
 
     def has(self, name: str) -> bool:
         """Whether the named file exists."""

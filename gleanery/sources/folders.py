@@ -1,4 +1,7 @@
-"""Read plain folders of files as if they had been landed by the service."""
+"""Read plain folders of files as if they had been landed by the service.
+
+Spark does not list empty files, nor those whose name starts with a dot or an underscore.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def read_upload_folder(spark: SparkSession, folder: str, category_id: int | None = None) -> DataFrame:
-    """One ``uploads`` row per non-empty file. A PDF has no text until ``page_texts`` is filled in upstream."""
+    """One ``uploads`` row per file. A PDF has no text until ``page_texts`` is filled in upstream."""
     uploads = _read_files(spark, folder, "*").select(
         F.col("id").alias("upload_id"),
         F.col("time").alias("submitted_at"),

@@ -36,6 +36,8 @@ def test_cleaning_a_csv_file_without_a_key(tmp_path, capsys):
     assert "2.5" in capsys.readouterr().out
     assert run("clean", tmp_path / "t.csv", tmp_path / "other", "--csv", "--require", "weight") == 1
     assert "no column named 'weight'" in capsys.readouterr().err
+    assert run("clean", tmp_path / "t.csv", tmp_path / "out", "--csv") == 1
+    assert "in use already" in capsys.readouterr().err
 
 
 def test_a_stored_document_is_a_table_for_any_job(odd_dir, tmp_path, capsys):

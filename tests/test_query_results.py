@@ -1,5 +1,6 @@
 """Every query with an exact result equals its SQL statement or its brute-force version, on ordinary and odd rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,6 +13,8 @@ from tests.support import assert_same_rows, duckdb_rows, rows_of
 QUERIES, STATEMENTS = named_queries(), duckdb_statements()
 BRUTE_FORCE = vars(ingestion) | vars(documents) | vars(analysis)
 EXACT = [name for name in QUERIES if name in STATEMENTS or name in BRUTE_FORCE]
+# A cross join, a row-at-a-time Python function, or a window without partitions.
+UNSCALABLE = re.compile(r"Cartesian|NestedLoopJoin|BatchEvalPython|windowspecdefinition\((specified|\S+ (ASC|DESC))")
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +28,8 @@ def results(spark, folders, request):
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_result"]
 
     def run(name, tables):
-        return rows_of(QUERIES[name](spark, folders[tables]))
+        result = QUERIES[name](spark, folders[tables])
+        return rows_of(result), result._jdf.queryExecution().executedPlan().toString()
 
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
@@ -38,7 +42,9 @@ def test_result(results, folders, name, tables):
     folder = folders[tables]
     expected = duckdb_rows(STATEMENTS[name], folder) if name in STATEMENTS else list(BRUTE_FORCE[name](folder))
     assert expected
-    assert_same_rows(results[name, tables].result(), expected)
+    rows, plan = results[name, tables].result()
+    assert_same_rows(rows, expected)
+    assert not UNSCALABLE.search(plan)
 
 
 def test_every_statement_belongs_to_a_query():
