@@ -7,7 +7,7 @@ from gleanery.functions import arrays
 from gleanery.functions.inline_tables import explode_cells, null_cells, row_count, table_to_csv
 from gleanery.functions.parsing import run_stamp
 from gleanery.functions.text import compose
-from gleanery.functions.urls import feed_slug, mask_api_key, without_api_key
+from gleanery.functions.urls import API_KEY_PARAMETER, feed_slug, mask_api_key, without_api_key
 from gleanery.operators.cleaning.inline import clean_inline_tables
 from gleanery.operators.cleaning.missing_rules import DEFAULT_RULES, DROP_COLUMN, MissingValueRules
 from gleanery.operators.ingestion import runs
@@ -96,9 +96,10 @@ def with_summaries(cleaned: DataFrame) -> DataFrame:
     )
     steps = "transform(actions, step -> concat_ws(' ', '-', step.column || ':', step.action, '(' || step.value || ')'))"
     statistics = F.transform("table", lambda column: compose("- ", F.to_json(_column_statistics(column))))
+    url = F.col("api_url")
     lines = [
         F.format_string("API 피드 요약: %s", "dataset_name"),
-        F.format_string("주소: %s", without_api_key("api_url")),
+        F.format_string("주소: %s", F.when(url.contains(API_KEY_PARAMETER), without_api_key(url)).otherwise(url)),
         F.format_string("받은 때: %s UTC", F.col("fetched_at").cast("string")),
         F.format_string("정리 전후: 행 %d → %d, 열 %d → %d, 빈 칸 %d → %d", *COUNTS),
         F.format_string("버린 열: %s\n남긴 열: %s\n적용한 조치:", "dropped_list", "kept_list"),
