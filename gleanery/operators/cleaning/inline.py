@@ -46,7 +46,8 @@ def coerce_inline_types(tables: DataFrame, min_share: float = MIN_PARSED_SHARE)
         return F.when(F.try_divide(arrays.value_count(parsed), F.array_size(parsed)) >= min_share, parsed)
 
     def numbers(column: Column) -> Column:
-        parsed = F.transform(column["cells"], formatted_number)
+        # Adding zero turns -0.0 into 0.0, which ``array_distinct`` would count as another value.
+        parsed = F.transform(column["cells"], lambda cell: formatted_number(cell) + 0.0)
         return F.when(holds_numbers(column["cells"]), parsed).otherwise(arrays.bind(parsed, if_enough))
 
     def times(column: Column) -> Column:

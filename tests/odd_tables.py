@@ -167,7 +167,7 @@ def _library_docs() -> list[dict]:
         "customer_churn.csv": _table_text("calls,Churn,seq", [(no % 10, int(no % 10 > 6), no) for no in range(40)]),
         "no features.csv": _table_text("id,flag", [(no, no % 2) for no in range(12)]),
         "one value.csv": _table_text("churn", [[1]] * 12),
-        "constant.csv": "a\n1\n1",
+        "constant.csv": "a,zero\n1,0.0\n1,-0.0",
     }
     rows = [{"title": title, "content": content} for title, content in tables.items()] + [
         {"title": " ", "content": " " * 600},
