@@ -59,6 +59,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into Parquet in the shared folder, so that each reader scans only the columns it uses.
+
+    The files outlive the executors that wrote them, and go when the application ends.
+    """
+    spark, folder = df.sparkSession, new_folder(df.sparkSession, "stage")
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def settle(statistics: DataFrame) -> DataFrame:
     """Compute a narrow table of statistics once: into the plan itself if it proves small, else into a checkpoint."""
     head = statistics.limit(SMALL_RESULT_ROWS + 1).toArrow()
@@ -78,7 +90,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind a DataFrame, or Spark's estimate for other inputs. No job is run."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
@@ -91,7 +103,7 @@ def join_large(large: DataFrame, other: DataFrame, on: str | list[str] | Column,
     computed and measured first, and broadcast if it fits. Otherwise both are shuffled, and adaptive execution splits
     any hot key of ``large``, which it could not do if an aggregation fed the join directly.
     """
-    if _input_bytes(large) > CHEAP_SHUFFLE_BYTES:
+    if input_bytes(large) > CHEAP_SHUFFLE_BYTES:
         other = materialize(other)
         if (other.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= MAX_BROADCAST_BYTES:
             other = F.broadcast(other)
@@ -105,7 +117,7 @@ def spread(rows: DataFrame, light_work: bool = False) -> DataFrame:
     not shuffled. For ``light_work``, which costs little more than the shuffle, the input must be smaller still.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _input_bytes(rows) < cores * (SMALL_SPLIT_BYTES if light_work else FULL_SPLIT_BYTES)
+    is_small = input_bytes(rows) < cores * (SMALL_SPLIT_BYTES if light_work else FULL_SPLIT_BYTES)
     return rows.repartition(cores, quoted(rows.columns[0])) if is_small else rows
 
 
