@@ -24,7 +24,7 @@ from gleanery.llm.ragged import owners, runs
 from gleanery.llm.spans import RANGES, merge_ranges, merged, replace_ranges
 from gleanery.llm.suffix_automaton import ROOT, SuffixAutomaton
 from gleanery.llm.words import split_words, word_places
-from gleanery.operators.common.ordering import with_running_sum
+from gleanery.operators.common.ordering import AnyOrder, with_running_sum
 
 # All of ASCII but digits and lower-case letters.
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -105,7 +105,7 @@ def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, limits: Limi
     if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= shard_bytes:
         return docs.withColumn(name, _matches(items, limits, whole_text()))
 
-    items = with_running_sum(items, "reach", size, ["item_id", "text"])
+    items = with_running_sum(items, "reach", size, AnyOrder(items, "item_id", "text"))
     items = stage(items.withColumn("shard", F.floor(F.col("reach") / shard_bytes)))
     passes = []
     for (shard,) in items.select("shard").distinct().collect():
