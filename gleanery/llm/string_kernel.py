@@ -36,9 +36,9 @@ class SubsequenceKernel:
     the work linear in the length of a string.
     """
 
-    lengths: tuple[int, ...] = (3, 4)
-    decay: float = 0.7
-    max_gaps: int = 2
+    lengths: tuple[int, ...] = (3,)
+    decay: float = 0.8
+    max_gaps: int = 3
 
     def features(self, strings: Sequence[str]) -> Features:
         """The vectors whose inner products are the normalised kernel, for fewer than 65,536 strings."""
@@ -100,7 +100,7 @@ class KernelMachine:
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
         """The decision value of each string: at least 1 or at most -1 where the machine is sure."""
-        margins = np.full(len(strings), self.bias)
+        margins = np.full(len(strings), self.bias, float)
         for step in _steps(strings):
             own = self.kernel.features(strings[step])
             margins[step] += sums(self.weights[self.subsequences.get_indexer(own.subsequences)] * own.weights, own.offsets)

@@ -1,8 +1,8 @@
 """Score toxicity with a subsequence-kernel support vector machine, which sees through ``id1ot`` and ``st-u-upid``.
 
 Training takes labelled sentences, or longer texts. One insult makes a text toxic however much else it says, so a text
-is a bag of words and is as toxic as its worst one (multiple-instance learning; Andrews et al., 2002). Every word of a
-clean text is a negative example. The positive examples are the words that best explain why a text is toxic.
+is a bag of words and is as toxic as its worst one (multiple-instance learning; Andrews et al., 2002). The positive
+examples are the words that best explain why a text is toxic, and the negative ones are all those that explain nothing.
 
 Spark counts the words, picks those witnesses and searches the whole vocabulary for the negatives that the machine still
 gets wrong. Only a working set of bounded size is solved in one place.
@@ -26,6 +26,9 @@ from gleanery.llm.words import split_words
 MAX_TRAINING_WORD_CHARS = 64
 MAX_SUSPECTS = 20_000
 WITNESSES_PER_TEXT = 3
+FULL_BACKING_TEXTS = 20
+# The share of texts with an insult that are labelled clean all the same.
+LABEL_NOISE = 0.05
 MAX_REMEMBERED_WORDS = 1_000_000
 SLICE_BYTES = 6 << 20
 # A margin of 1, where the machine is sure, becomes a score of 0.95.
@@ -38,14 +41,16 @@ class Training:
 
     At most ``max_texts`` labelled texts, drawn by a hash, are learned from. Half of the ``landmarks`` may be witnesses,
     and the others are the hardest negatives. Each of the ``mining_steps`` adds up to ``negatives_per_step`` words to
-    the working set. ``cost`` weighs errors against the width of the margin.
+    the working set. The costs weigh an error on a word against the width of the margin, and grow with the number of
+    texts behind the word. A witness of a single text costs too little to count unless similar words back it.
     """
 
     max_texts: int = 50_000
     landmarks: int = 768
     mining_steps: int = 4
     negatives_per_step: int = 1000
-    cost: float = 10.0
+    positive_cost: float = 0.3
+    negative_cost: float = 3.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -74,8 +79,8 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _evidence(n_toxic: int, n_clean: int) -> Column:
     """How much likelier a word's labels are if it makes a text toxic than if it has no effect, as a logarithm."""
-    base_rate, rate_with_insult = (n_toxic + 0.5) / (n_toxic + n_clean + 1), 0.95
-    return F.col("toxic") * np.log(rate_with_insult / base_rate) + F.col("clean") * np.log(0.05 / (1 - base_rate))
+    rate = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
+    return F.col("toxic") * np.log((1 - LABEL_NOISE) / rate) + F.col("clean") * np.log(LABEL_NOISE / (1 - rate))
 
 
 def _witnesses(toxic_texts: DataFrame, vocabulary: DataFrame, limit: int) -> dict[str, int]:
@@ -130,7 +135,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
 
     def solve(landmarks: list[str]) -> KernelMachine:
         signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        costs = training.cost * np.sqrt([*positives.values(), *negatives.values()])
+        backing = np.minimum([*positives.values(), *negatives.values()], FULL_BACKING_TEXTS)
+        costs = np.where(signs > 0, training.positive_cost, training.negative_cost) * backing**2
         return fit_nystrom_svm(training.kernel, [*positives, *negatives], signs, costs, landmarks)
 
     landmarks, clean_words = list(positives), spread_texts(vocabulary.where("evidence <= 0"))
