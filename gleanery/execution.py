@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -20,6 +21,7 @@ from gleanery.errors import GleaneryError
 from gleanery.functions.columns import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_STAGING_SCOPE = "gleanery.stagingScope"
 
 # What may be collected, what may be broadcast, and the inputs too small to be worth sparing a shuffle.
 SMALL_RESULT_ROWS = 10_000
@@ -62,19 +64,40 @@ def materialize(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet in the shared folder, so that each reader scans only the columns it uses.
 
-    The files outlive the executors that wrote them, and go when the application ends.
+    The files outlive the executors that wrote them. They go when the :func:`staging_scope` or the application ends.
     """
-    spark, folder = df.sparkSession, new_folder(df.sparkSession, "stage")
+    spark, scope = df.sparkSession, df.sparkSession.sparkContext.getLocalProperty(_STAGING_SCOPE)
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
     df.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    if not scope:
+        files, path = _locate(spark, folder)
+        files.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block staged as soon as it ends, so that a long-running stream leaves nothing to pile up."""
+    context, folder = spark.sparkContext, new_folder(spark, "stages")
+    outer = context.getLocalProperty(_STAGING_SCOPE)
+    context.setLocalProperty(_STAGING_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STAGING_SCOPE, outer)
+        files, path = _locate(spark, folder)
+        files.delete(path, True)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def settle(statistics: DataFrame) -> DataFrame:
     """Compute a narrow table of statistics once: into the plan itself if it proves small, else into a checkpoint."""
     head = statistics.limit(SMALL_RESULT_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_RESULT_ROWS:
+    if head.num_rows > SMALL_RESULT_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(statistics)
     return statistics.sparkSession.createDataFrame(head, statistics.schema)
 
@@ -96,6 +119,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
 
 
+def is_costly_to_shuffle(rows: DataFrame) -> bool:
+    """Whether sparing these rows a shuffle is worth a job of its own."""
+    return input_bytes(rows) > CHEAP_SHUFFLE_BYTES
+
+
+def fits_broadcast(computed: DataFrame) -> bool:
+    """Measure a table that is cheap to read."""
+    return (computed.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_large(large: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join a table that is costly to shuffle with one that is usually, but not always, small.
 
@@ -103,9 +136,9 @@ def join_large(large: DataFrame, other: DataFrame, on: str | list[str] | Column,
     computed and measured first, and broadcast if it fits. Otherwise both are shuffled, and adaptive execution splits
     any hot key of ``large``, which it could not do if an aggregation fed the join directly.
     """
-    if input_bytes(large) > CHEAP_SHUFFLE_BYTES:
+    if is_costly_to_shuffle(large):
         other = materialize(other)
-        if (other.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        if fits_broadcast(other):
             other = F.broadcast(other)
     return large.join(other, on, how)
 

@@ -5,11 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.execution import spread
+from gleanery.execution import fits_broadcast, is_costly_to_shuffle, materialize, spread
 
 
 def drop_redeliveries(landed: DataFrame, id_column: str) -> DataFrame:
-    """One row per id of a table in which rows with the same id are copies, ready for costly work on each."""
+    """One row per id of a table in which rows with the same id are copies, ready for costly work on each.
+
+    In a large table the repeated ids are found from that column alone, and only their rows are shuffled.
+    """
+    if is_costly_to_shuffle(landed):
+        repeated = materialize(landed.groupBy(id_column).count().where("count > 1").drop("count"))
+        if fits_broadcast(repeated):
+            single, copied = (landed.join(F.broadcast(repeated), id_column, how) for how in ("left_anti", "left_semi"))
+            return spread(single.unionByName(copied.dropDuplicates([id_column])))
     return spread(landed.dropDuplicates([id_column]))
 
 

@@ -27,13 +27,13 @@ def scan_for_requests(rows: DataFrame, requests: DataFrame, matcher: Matcher, sc
     """
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_schema(result_type)
-    head = requests.limit(MAX_BROADCAST_REQUESTS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_REQUESTS or head.nbytes > MAX_BROADCAST_BYTES:
-        block_size = max(1, min(MAX_BROADCAST_REQUESTS, head.num_rows * MAX_BROADCAST_BYTES // head.nbytes))
+    count, size = requests.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if count > MAX_BROADCAST_REQUESTS or size > MAX_BROADCAST_BYTES:
+        block_size = max(1, min(MAX_BROADCAST_REQUESTS, count * MAX_BROADCAST_BYTES // size))
         return _scan_in_tiles(rows, requests, matcher, result_type, block_size)
-    if head.num_rows == 0:
+    if count == 0:
         return rows.sparkSession.createDataFrame(arrow_type.empty_table(), result_type)
-    shared = rows.sparkSession.sparkContext.broadcast(head)
+    shared = rows.sparkSession.sparkContext.broadcast(requests.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _matches(batches, shared.value, matcher, arrow_type)

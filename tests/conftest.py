@@ -5,11 +5,28 @@ import pytest
 from gleanery.session import build_session
 from gleanery.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.support import event_reader
+
+UNREAD_EVENTS = [
+    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "JobStart", "StageSubmitted")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
+        "spark.sql.ui.explainMode": "simple",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -24,6 +41,22 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd-tables"))
 
 
+@pytest.fixture
+def new_events(spark):
+    return event_reader(spark)
+
+
+@pytest.fixture
+def shuffled_bytes(new_events):
+    """A function that tells how many bytes the test has shuffled."""
+
+    def total() -> int:
+        metrics = (metric for event in new_events() for metric in event.get("Stage Info", {}).get("Accumulables", []))
+        return sum(metric["Value"] for metric in metrics if metric["Name"].endswith("shuffle.write.bytesWritten"))
+
+    return total
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -2,6 +2,7 @@
 
 import datetime
 import io
+import json
 import math
 import zipfile
 from functools import cache
@@ -77,3 +78,26 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
         pairs = {name: (found[name], wanted[name]) for name in names}
         wrong = {name: pair for name, pair in pairs.items() if not _is_close(*pair, tolerance)}
         assert not wrong, f"{wrong} in row {order(wanted)[:3]}"
+
+
+def event_reader(spark):
+    """A function that yields the entries of Spark's event log since it was made or last called."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+
+    def logged_bytes() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        return log.stat().st_size
+
+    def between(start: int, end: int):
+        with log.open("rb") as lines:
+            lines.seek(start)
+            while lines.tell() < end:
+                yield json.loads(lines.readline())
+
+    marks = [logged_bytes()]
+
+    def new_events():
+        marks.append(logged_bytes())
+        return between(*marks[-2:])
+
+    return new_events
