@@ -22,13 +22,13 @@ _ARCHIVE_FLAW = "CASE WHEN member IS NULL THEN 'bad_archive' WHEN member.path IS
 
 def first_csv_members(archives: DataFrame) -> DataFrame:
     """Whether each archive holds a CSV file, and the path, size and checksum of the first."""
-    return archives.withColumn("member", first_csv_member("body")).selectExpr(
+    return archives.withColumn("member", first_csv_member("body", with_content=False)).selectExpr(
         "archive_id",
         f"coalesce({_ARCHIVE_FLAW}, 'ok') AS status",
         "member.csv_members",
         "member.path AS member_path",
-        "bigint(length(member.content)) AS byte_count",
-        "sha2(member.content, 256) AS content_sha256",
+        "member.byte_count",
+        "member.sha256 AS content_sha256",
     )
 
 
@@ -41,7 +41,8 @@ def validate_archives(archives: DataFrame, hub: str = DATASET_HUB) -> DataFrame:
         .drop("body")
         .withColumn("table", csv_table(utf8_text(F.col("member.content"))))
     )
-    csv_status = F.when(F.isnull("table"), "bad_csv").otherwise(runs.SAVED)
+    csv_status = F.when(F.isnull("member.content"), "too_large").when(F.isnull("table"), "bad_csv")
+    csv_status = csv_status.otherwise(runs.SAVED)
     return opened.withColumn("status", F.coalesce(F.when(~has_owner, "bad_ref"), F.expr(_ARCHIVE_FLAW), csv_status))
 
 

@@ -1,31 +1,47 @@
 """Open ZIP archives that are stored in a column. Nothing is extracted to disk."""
 
+import hashlib
 import io
 import lzma
 import zipfile
 import zlib
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from gleanery.functions.batched import per_row
 
+# A member becomes one value, which its task holds many times over. A larger table is for ``read_csv_table``.
+MAX_MEMBER_BYTES = 128 << 20
+
 # What cut, damaged, encrypted or exotically compressed archives raise.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+_MEMBER = "struct<csv_members: int, path: string, byte_count: bigint, sha256: string, content: binary>"
+
 
+def read_first_csv(body: bytes, max_bytes: int = MAX_MEMBER_BYTES) -> tuple | None:
+    """The number of CSV members with the path, size, checksum and bytes of the first; None if any part is unreadable.
 
-def read_first_csv(body: bytes) -> tuple[int, str | None, bytes | None] | None:
-    """The number of CSV members with the path and bytes of the first; None if any part is unreadable."""
+    A member of more than ``max_bytes`` is only streamed, and its bytes are None.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(body)) as archive:
             if archive.testzip() is not None:
                 return None
             paths = {path for path in archive.namelist() if path.endswith(".csv")}
-            first = min(paths, key=lambda path: path.split("/"), default=None)
-            return len(paths), first, archive.read(first) if first else None
+            if not paths:
+                return 0, None, None, None, None
+            with archive.open(first := min(paths, key=lambda path: path.split("/"))) as member:
+                head = member.read(max_bytes)
+                checksum, size = hashlib.file_digest(member, lambda: hashlib.sha256(head)).hexdigest(), member.tell()
+            return len(paths), first, size, checksum, head if size <= max_bytes else None
     except _UNREADABLE:
         return None
 
 
-def first_csv_member(body: Column | str) -> Column:
-    """``struct<csv_members, path, content>`` for the first ``.csv`` file in folder order; null for a bad archive."""
-    return per_row(read_first_csv, "struct<csv_members: int, path: string, content: binary>", body)
+def first_csv_member(body: Column | str, with_content: bool = True) -> Column:
+    """``struct<csv_members, path, byte_count, sha256, content>`` for the first ``.csv`` file in folder order.
+
+    It is null for a bad archive, and ``content`` is null beyond ``MAX_MEMBER_BYTES``.
+    """
+    return per_row(read_first_csv, _MEMBER, body, F.lit(MAX_MEMBER_BYTES if with_content else 0))

@@ -13,6 +13,8 @@ from gleanery.sources.csv_text import NULL_TOKENS, unique_names
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _WHOLE_NUMBER = r"(?U)\A\s*+[+-]?[0-9]++\s*+\z"
+_CELL = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 _IRREGULAR_LINE = "_irregular_line"
 _OPENING_ROWS = 20
@@ -23,13 +25,18 @@ def write_csv_table(table: DataFrame, folder: str) -> None:
     table.write.options(**DIALECT).csv(folder, header=True)
 
 
-def read_csv_table(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read CSV files with a common header, knowing no schema.
 
     Null tokens become null and short rows are padded; a row with more values than the header is an error. Each
-    column takes the narrowest of bigint, double and string that all its values fit. If no cell holds a line break,
-    ``multi_line=False`` lets Spark split large files between tasks.
+    column takes the narrowest of bigint, double and string that all its values fit. A large file is split between
+    tasks unless a cell holds a line break. A scan of the lines finds that out, if ``multi_line`` does not say.
     """
+    if multi_line is None:
+        line = F.col("value")
+        is_part_of_a_record = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+        # Reading line by line, Spark would also drop a row that is one blank cell.
+        multi_line = not spark.read.text(path).where(is_part_of_a_record | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
     opening = spark.read.options(**DIALECT).csv(path, multiLine=multi_line).take(_OPENING_ROWS)
     if not opening:
         raise UnusableTableError(f"There is no CSV header in {path}.")

@@ -36,7 +36,7 @@ def unique_names(header: list[str]) -> list[str]:
 
 
 def _records(text: str) -> Iterator[list[str]]:
-    """The records of the text, without blank lines. An unclosed quote raises ``csv.Error``."""
+    """The records of the text, without blank lines. A lone CR ends a line too. An unclosed quote raises an error."""
     last_line = None
 
     def lines() -> Iterator[str]:

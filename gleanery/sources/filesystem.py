@@ -3,12 +3,21 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from gleanery.errors import GleaneryError
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a folder's ``uri``. Python tasks cannot reach Hadoop's."""
+    scheme, _, rest = uri.partition(":")
+    file_system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe=':/@')}")
+    return file_system, path.rstrip("/")
+
+
 class Folder:
     """A folder at any Hadoop-compatible URI. It comes into being with its first file."""
 

@@ -1,29 +1,77 @@
 """Read plain folders of files as if they had been landed by the service.
 
-Spark does not list empty files, nor those whose name starts with a dot or an underscore.
+Spark's own listing passes over empty files and names that start with a dot or an underscore, so the executors list and
+read the files themselves. The folder must be on a file system that PyArrow can open.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from gleanery.execution import FULL_SPLIT_BYTES, local_frame, materialize
 from gleanery.functions.names import last_segment
+from gleanery.sources.filesystem import Folder, open_in_task
 from gleanery.sources.tables import as_table
 
+# Opening a file costs about as much as reading this many bytes.
+_OPEN_COST_BYTES = 64 << 10
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "millis": pa.int64(), "length": pa.int64()})
+
+
+def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_in_task(uri)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        entries = [
+            (f"{folder}/{info.base_name}", not info.is_file, (info.mtime_ns or 0) // 1_000_000, info.size)
+            for info in file_system.get_file_info(FileSelector(root + folder))
+            if info.type in (FileType.File, FileType.Directory)
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
+
+
+def _read_bodies(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_in_task(uri)
+
+    def read(path: str) -> bytes:
+        with file_system.open_input_stream(root + path, compression=None) as stream:
+            return stream.read()
+
+    for batch in batches:
+        yield batch.append_column("body", pa.array(map(read, batch["path"].to_pylist()), pa.binary()))
+
+
+def _read_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """Files at any depth, with their ``path`` from the folder on, which starts with a slash.
+
+    A file keeps its id until it changes, so reading the folder again lands nothing twice.
+    """
+    uri, cores = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
+    levels, folders = [], local_frame(spark, [{"path": ""}], "path string")
+    while not folders.isEmpty():
+        entries = folders.mapInArrow(partial(_list_folders, uri), from_arrow_schema(_ENTRY))
+        levels.append(materialize(entries))
+        folders = levels[-1].where("is_folder").repartition(cores, "path")
 
-def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Files at any depth. A file keeps its id until it changes, so reading the folder again lands nothing twice."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("path", "modificationTime", "length"), 1).alias("id"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), timestamp_ntz'1970-01-01')").alias("time"),
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.col("path").endswith(ending))
+    cost = files.agg(F.sum(F.col("length") + _OPEN_COST_BYTES)).first()[0] or 0
+    described = files.repartition(max(cores, math.ceil(cost / FULL_SPLIT_BYTES)), "path").select(
+        F.shiftrightunsigned(F.xxhash64(F.concat(F.lit(uri), "path"), F.timestamp_millis("millis"), "length"), 1),
+        F.expr("timestampadd(MILLISECOND, millis, timestamp_ntz'1970-01-01')"),
         "path",
-        F.col("content").alias("body"),
     )
+    fields = "id long, time timestamp_ntz, path string, body binary"
+    return described.toDF("id", "time", "path").mapInArrow(partial(_read_bodies, uri), fields)
 
 
 def read_upload_folder(spark: SparkSession, folder: str, category_id: int | None = None) -> DataFrame:
     """One ``uploads`` row per file. A PDF has no text until ``page_texts`` is filled in upstream."""
-    uploads = _read_files(spark, folder, "*").select(
+    uploads = _read_files(spark, folder).select(
         F.col("id").alias("upload_id"),
         F.col("time").alias("submitted_at"),
         F.lit(category_id).cast("bigint").alias("category_id"),
@@ -34,11 +82,11 @@ def read_upload_folder(spark: SparkSession, folder: str, category_id: int | None
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``dataset_archives`` row per file named ``owner/name.zip`` or ``owner__name.zip``."""
-    path = F.regexp_replace("path", r"\.zip\z", "")
-    return _read_files(spark, folder, "*.zip").select(
+    """One ``dataset_archives`` row per file ``owner/name.zip`` or, directly in the folder, ``owner__name.zip``."""
+    path = F.regexp_replace(F.regexp_replace("path", r"\A/|\.zip\z", ""), r"\A([^/]+?)__([^/]+)\z", "$1/$2")
+    return _read_files(spark, folder, ".zip").select(
         F.col("id").alias("archive_id"),
         F.col("time").alias("fetched_at"),
-        F.substring_index(F.regexp_replace(path, r"/([^/]+?)__([^/]+)\z", "/$1/$2"), "/", -2).alias("dataset_ref"),
+        F.substring_index(path, "/", -2).alias("dataset_ref"),
         "body",
     )

@@ -1,6 +1,5 @@
 """Pull the title, description, text blocks and tables out of fetched pages in one pass."""
 
-import contextlib
 import re
 from html.parser import HTMLParser
 
@@ -25,6 +24,12 @@ _KINDS = dict.fromkeys(BLOCK_TAGS, "block") | dict(title="title", table="table",
 _CONTAINERS = {"cell": "row", "row": "table"}
 _TEXT_KINDS = ("title", "block", "cell")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
+_LONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,}+;?|(&#)0+(?=[0-9])")
+
+
+def without_huge_references(html: str) -> str:
+    """The same markup without the numeric character references that have too many digits for Python to convert."""
+    return _LONG_REFERENCE.sub(lambda match: match[1] or "\N{REPLACEMENT CHARACTER}", html)
 
 
 def _tidy(text: str) -> str:
@@ -42,9 +47,15 @@ class _Page(HTMLParser):
         self._open: dict[str, list] = {}
         self._block_tag = None
         self._hidden = 0
-        # The tokenizer gives up at a malformed declaration; what it has read by then still counts.
-        with contextlib.suppress(AssertionError, ValueError):
-            self.feed(html)
+        self.feed(without_huge_references(html))
+
+    def parse_html_declaration(self, start: int) -> int:
+        """As in a browser, an unknown or unclosed ``<![`` section is a comment up to the next ``>``."""
+        try:
+            end = super().parse_html_declaration(start)
+        except AssertionError:
+            end = -1
+        return end if end >= 0 else self.parse_bogus_comment(start)
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:

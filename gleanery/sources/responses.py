@@ -52,6 +52,7 @@ def _without_surrogates(text: str | None) -> str | None:
 
 
 def _json_records(body: bytes) -> list[Record]:
+    # Many servers write a bare NaN or Infinity, which is no JSON but costs nothing to keep as it was written.
     pending = [json.loads(body.decode("utf-8-sig"), parse_int=_Number, parse_float=_Number, parse_constant=_Number)]
     while pending:
         node = pending.pop()

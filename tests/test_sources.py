@@ -6,6 +6,7 @@ import pytest
 
 from gleanery.errors import UnusableTableError
 from gleanery.execution import local_frame
+from gleanery.jobs.ingestion import ingest_dataset_archives, ingest_uploads
 from gleanery.operators.common.ordering import with_line_numbers
 from gleanery.sources.archives import read_first_csv
 from gleanery.sources.charsets import decode_page
@@ -83,9 +84,33 @@ def test_folders_read_as_landed_tables(spark, tmp_path):
     assert_same_rows(rows_of(read_upload_folder(spark, str(tmp_path), category_id=4)), uploads)
 
 
+def test_no_file_of_a_folder_is_passed_over(spark, warehouse, tmp_path):
+    files = {"_notes.txt": b"a", ".plan.md": b"b", "empty.txt": b"", "_deep/er/x.txt": b"c", "own/my__set.zip": b""}
+    for name, body in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(body)
+    uploads = read_upload_folder(spark, str(tmp_path / "in"))
+    report = ingest_uploads(warehouse, uploads).join(uploads.select("upload_id", "file_name"), "upload_id")
+    expected = dict.fromkeys(["_notes.txt", ".plan.md", "x.txt"], "saved") | {"empty.txt": "empty"}
+    assert dict(report.select("file_name", "status").collect()) == expected | {"my__set.zip": "empty"}
+    report = ingest_dataset_archives(warehouse, read_archive_folder(spark, str(tmp_path / "in")))
+    assert dict(report.select("dataset_id", "status").collect()) == {"own/my__set": "bad_archive"}
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("n,text\n" + "".join(f'{n},"say ""{n}"", {"x" * 500}"\n' for n in range(20_000)))
+    rows = read_csv_table(spark, str(tmp_path))
+    assert rows.rdd.getNumPartitions() > 1 and rows.where("startswith(text, 'say \"' || n || '\", ')").count() == 20_000
+
+
+def test_a_lone_carriage_return_ends_a_row_unless_it_is_quoted():
+    assert parse_csv('a\r1\r"2\r3"') == [("a", ["1", "2\r3"])]
+
+
 @pytest.mark.parametrize(
     ("body", "response_format", "records"),
     [
+        (b'[{"n": NaN}]', "json", [{"n": "NaN"}]),
         (b"[" * 100_000, "json", []),
         (
             json.dumps([{"half": chr(0xD800), "whole": "🦊"}]).encode(),
@@ -98,7 +123,7 @@ def test_folders_read_as_landed_tables(spark, tmp_path):
         (b'<?xml version="1.0" encoding="x-none"?><r><a>1</a></r>', "xml", []),
         (b'<!DOCTYPE r [<!ENTITY e SYSTEM "file:///etc/hostname">]><r><a>&e;</a></r>', "xml", []),
     ],
-    ids=["too deep", "surrogates", "numbers", "legacy charset", "wrong charset", "unknown charset", "external entity"],
+    ids=["NaN", "too deep", "surrogates", "numbers", "legacy charset", "wrong charset", "unknown charset", "entity"],
 )
 def test_unusual_responses(body, response_format, records):
     assert parse_records(body, response_format) == records
@@ -119,3 +144,13 @@ def test_a_page_keeps_what_precedes_broken_markup(spark):
     fetches = table(spark, "web_fetches", [{"body": b"<meta name><p>1<2 holds</p><![bogus <p>cut"}])
     page = fetches.select(parsed_page("body", "content_type", "blocks")).first()[0]
     assert [block.text for block in page.blocks] == ["1<2 holds"]
+
+
+@pytest.mark.parametrize(
+    "flaw", ["<![foo]>", "<![ ]>", "<![CDATA[ never closed >", f"&#{'9' * 5_000};"], ids=lambda flaw: flaw[:9]
+)
+def test_a_page_keeps_what_follows_broken_markup(spark, flaw):
+    html = f"<p>aa</p>{flaw}<p>bb</p><table><tr><td>c</td></tr></table>"
+    fetches = table(spark, "web_fetches", [{"body": html.encode()}])
+    page = fetches.select(parsed_page("body", "content_type", "blocks", "tables")).first()[0]
+    assert ([block.text for block in page.blocks], page.tables) == (["aa", "bb"], [[["c"]]])
