@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame
 
 from gleanery.execution import join_large, materialize, spread
+from gleanery.functions.columns import union_all
 from gleanery.operators.retrieval.approximate import assign_cells, train_cells
 from gleanery.operators.retrieval.index import build_index, index_status
 from gleanery.sources.tables import as_table
 from gleanery.sources.warehouse import Append, Change, Overwrite, Replace, Warehouse
 
 DOCUMENT_KEY = ["document_id"]
+# At this many times the chunks, an index should have twice the cells.
+RETRAINING_GROWTH = 4
+
+_INDEX_TABLES = ("library_docs", "chunks")
+_INDEXED, _CELLS_FILLED, _CELLS_TRAINED_FOR = "chunks as of", "cell_chunks as of", "chunks behind the cells"
 
 
 def storing(documents: DataFrame) -> dict[str, Change]:
@@ -25,24 +31,57 @@ def appending(documents: DataFrame) -> dict[str, Change]:
 
 
 def sync_index(warehouse: Warehouse) -> DataFrame:
-    """Build the index if there is none; else redo just the documents whose chunks are out of date. Returns it."""
-    with warehouse.exclusive_run():
-        documents = warehouse.read("library_docs")
-        if not warehouse.has("chunks"):
-            warehouse.commit(chunks=Overwrite(build_index(spread(documents))))
-        else:
-            outdated = materialize(index_status(documents, warehouse.read("chunks")).where("state != 'current'"))
-            if not outdated.isEmpty():
-                rebuilt = build_index(join_large(documents, outdated.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi"))
-                warehouse.commit(chunks=Replace(rebuilt, DOCUMENT_KEY, cleared=outdated))
+    """Build the index if there is none; else redo just the documents whose chunks are out of date. Returns it.
+
+    Only the documents that were written since the last call are looked at, so without any nothing is read.
+    """
+    warehouse.refresh()
+    if warehouse.notes.get(_INDEXED, -1) < max(map(warehouse.changed_in, _INDEX_TABLES)):
+        with warehouse.exclusive_run():
+            warehouse.commit({_INDEXED: warehouse.version + 1}, **_index_repairs(warehouse))
     return warehouse.read("chunks")
 
 
+def _touched_documents(warehouse: Warehouse, note: str, *tables: str) -> DataFrame | None:
+    """The documents with rows written to the tables after the noted version, or None if any may have changed."""
+    written = [warehouse.written_since(name, warehouse.notes.get(note, -1)) for name in tables]
+    if any(rows is None for rows in written):
+        return None
+    return materialize(union_all(*(rows.select(DOCUMENT_KEY) for rows in written)).distinct())
+
+
+def _only(rows: DataFrame, documents: DataFrame | None) -> DataFrame:
+    return rows if documents is None else join_large(rows, documents.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
+
+
+def _index_repairs(warehouse: Warehouse) -> dict[str, Change]:
+    if not warehouse.has("chunks"):
+        return {"chunks": Overwrite(build_index(spread(warehouse.read("library_docs"))))}
+    touched = _touched_documents(warehouse, _INDEXED, *_INDEX_TABLES)
+    documents, chunks = (_only(warehouse.read(name), touched) for name in _INDEX_TABLES)
+    outdated = materialize(index_status(documents, chunks).where("state != 'current'"))
+    if outdated.isEmpty():
+        return {}
+    return {"chunks": Replace(build_index(_only(documents, outdated)), DOCUMENT_KEY, cleared=outdated)}
+
+
 def sync_approximate_index(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The stored ``cells`` and ``cell_chunks``, which are built again only if the chunks have changed."""
-    index = sync_index(warehouse)
-    with warehouse.exclusive_run():
-        if warehouse.changed_in("cells") < warehouse.changed_in("chunks"):
-            cells = train_cells(index)
-            warehouse.commit(cells=Overwrite(cells.coalesce(1)), cell_chunks=Overwrite(assign_cells(index, cells)))
+    """The stored ``cells`` and ``cell_chunks``.
+
+    New chunks are put into the cells that there are. These are trained again only once the index has outgrown them.
+    """
+    sync_index(warehouse)
+    if warehouse.notes.get(_CELLS_FILLED, -1) < warehouse.changed_in("chunks"):
+        with warehouse.exclusive_run():
+            index, notes = warehouse.read("chunks"), {_CELLS_FILLED: warehouse.version}
+            if (size := index.count()) > RETRAINING_GROWTH * warehouse.notes.get(_CELLS_TRAINED_FOR, -1):
+                cells = train_cells(index)
+                placed = assign_cells(index, cells)
+                changes = {"cells": Overwrite(cells.hint("rebalance")), "cell_chunks": Overwrite(placed)}
+                warehouse.commit(notes | {_CELLS_TRAINED_FOR: size}, **changes)
+            else:
+                touched = _touched_documents(warehouse, _CELLS_FILLED, "chunks")
+                placed = assign_cells(_only(index, touched), warehouse.read("cells"))
+                change = Overwrite(placed) if touched is None else Replace(placed, DOCUMENT_KEY, cleared=touched)
+                warehouse.commit(notes, cell_chunks=change)
     return warehouse.read("cells"), warehouse.read("cell_chunks")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.columns import column, quoted
+from gleanery.functions.columns import column, nan_to_null, quoted
 from gleanery.operators.common.groups import top_rows
 from gleanery.operators.exploration.comparisons import group_means
 
@@ -15,6 +15,24 @@ def daily_trend(table: DataFrame, time: str, measures: Sequence[str], per: Seque
     return group_means(table, [*map(column, per), column(time).cast("date").alias("day")], measures)
 
 
+def daily_totals(table: DataFrame, time: str, measures: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The groups of :func:`daily_trend` with ``row_count`` and, for the means, arrays of ``sums`` and ``counts``."""
+    rows = nan_to_null(table).withColumn("day", column(time).cast("date")).dropna(subset=[*map(quoted, per), "day"])
+    return rows.groupBy(*map(quoted, per), "day").agg(
+        F.count("*").alias("row_count"),
+        F.array(*(F.sum(column(name).cast("double")) for name in measures)).alias("sums"),
+        F.array(*(F.count(column(name)) for name in measures)).alias("counts"),
+    )
+
+
+def add_daily_totals(totals: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add up the :func:`daily_totals` of several parts of a table, and give each group its means."""
+    places = range(len(measures))
+    sums = (F.array(*(F.sum(F.col(name)[no]) for no in places)).alias(name) for name in ("sums", "counts"))
+    added = totals.groupBy(*key).agg(F.sum("row_count").alias("row_count"), *sums)
+    return added.withColumns({measures[no]: F.expr(f"try_divide(sums[{no}], counts[{no}])") for no in places})
+
+
 def trend_volatility(table: DataFrame, time: str, measures: Sequence[str]) -> DataFrame:
     """Rank the measures by the sample deviation of their daily means, and give the period covered."""
     spreads = ", ".join(

@@ -2,80 +2,120 @@
 
 See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011), section IV. Vectors are not
 quantized here, so every reported distance is exact.
+
+The cells grow with the square root of the index, and are grouped into regions of about ``CELLS_PER_REGION``. Only the
+centres of the regions are broadcast, about 2,000 for a trillion chunks. A vector meets the cells of its region by a
+shuffle, which an index of a single region is spared.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gleanery.execution import materialize
+from gleanery.execution import join_large, materialize, settle
 from gleanery.functions.embedding import hash_embedding, matrix_to_vectors, vectors_to_matrix
+from gleanery.operators.common.groups import top_per_key
 from gleanery.operators.retrieval.index import Embedder
 from gleanery.operators.retrieval.nearest import RETRIEVED_CHUNKS, nearest_in_scope, squared_distances
 
-# The first bound also limits what is collected and broadcast here: one centroid per cell.
-MAX_CELLS = 4_096
-TRAINING_CHUNKS_PER_CELL = 32
-TRAINING_PASSES = 2
-VISITED_SHARE = 0.1
+CELLS_PER_REGION = 1_024
+VECTORS_PER_GROUP = 10_000
 
 # Centroids are summed as integers, so that they do not depend on the order in which tasks finish.
 _FIXED_POINT = 1 << 24
 _VECTORS_AT_ONCE = 1_000
 
 
-def _nearest_cells(spark: SparkSession, centroids: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` cells whose centroids lie nearest to a row's ``embedding``."""
-    shared = spark.sparkContext.broadcast(centroids)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        blocks = np.array_split(vectors_to_matrix(vectors), math.ceil(len(vectors) / _VECTORS_AT_ONCE))
-        cells = [np.argpartition(squared_distances(block, shared.value), count - 1)[:, :count] for block in blocks]
-        return matrix_to_vectors(np.concatenate(cells).astype(np.int32))
+def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per vector, the indexes of up to ``count`` nearest centres and their distances."""
+    distances = squared_distances(vectors, centres)
+    nearest = np.argpartition(distances, min(count, len(centres)) - 1)[:, :count]
+    return nearest, np.take_along_axis(distances, nearest, axis=1)
 
-    return nearest_cells("embedding")
 
+def _nearest_of_few(centres: DataFrame, name: str, count: int) -> Column:
+    """A row for each of the ``count`` nearest of a few ``centres``, by their column ``name``."""
+    stored = centres.select(name, "centroid").toArrow().sort_by(name)
+    ids, shared = stored[name].to_numpy(), centres.sparkSession.sparkContext.broadcast(stored["centroid"])
 
-def train_cells(index: DataFrame) -> DataFrame:
-    """``cell, centroid``: k-means on a share of the chunks that is picked by hash, so that it is repeatable."""
-    spark, chunk_count = index.sparkSession, index.count()
-    cell_count = min(MAX_CELLS, math.ceil(2 * math.sqrt(chunk_count)))
+    @F.arrow_udf("array<bigint>")
+    def nearest_centres(vectors: pa.Array) -> pa.Array:
+        blocks = np.array_split(vectors_to_matrix(vectors), math.ceil(len(vectors) / _VECTORS_AT_ONCE))
+        matrix = vectors_to_matrix(shared.value)
+        return matrix_to_vectors(np.concatenate([ids[_nearest(block, matrix, count)[0]] for block in blocks]))
+
+    return F.explode_outer(nearest_centres("embedding"))
+
+
+def _means(vectors: DataFrame, key: str, name: str) -> DataFrame:
+    """``key, centroid``: the mean of each group's vectors in the column ``name``."""
+    weights = vectors.select(key, F.posexplode(name)).groupBy(key, "pos")
+    means = weights.agg(F.expr(f"sum(bigint(col * {_FIXED_POINT})) / count(*) / {_FIXED_POINT} AS mean"))
+    return means.groupBy(key).agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centroid"))
+
+
+def _with_cells(rows: DataFrame, cells: DataFrame, count: int = 1, region_count: int = 1) -> DataFrame:
+    """A row for each of the ``count`` nearest cells in each of the nearest regions, with a ``cell_distance``."""
+    if cells.select("region").distinct().count() <= 1:
+        return rows.withColumn("cell", _nearest_of_few(cells, "cell", count)).withColumn("cell_distance", F.lit(0.0))
+    regions = _means(cells, "region", "centroid")
+    routed = materialize(rows.withColumn("region", _nearest_of_few(regions, "region", region_count)))
+    # One row per region.
+    groups = routed.groupBy("region").agg(F.ceil(F.count("*") / VECTORS_PER_GROUP).alias("groups")).toArrow()
+    spark = rows.sparkSession
+    dealt, copies = (side.join(F.broadcast(spark.createDataFrame(groups)), "region") for side in (routed, cells))
+    dealt = dealt.withColumn("group", F.pmod(F.xxhash64(*rows.columns), "groups"))
+    copies = copies.withColumn("group", F.expr("explode(sequence(0L, groups - 1))"))
+    names = rows.columns
+
+    def search(vectors: pa.Table, own_cells: pa.Table) -> pa.Table:
+        own_cells, nearest, distances = own_cells.sort_by("cell"), np.empty((0, 0), int), np.empty(0)
+        if vectors.num_rows:
+            matrices = vectors_to_matrix(vectors["embedding"]), vectors_to_matrix(own_cells["centroid"])
+            nearest, distances = _nearest(*matrices, count)
+        found = vectors.select(names).take(np.arange(len(nearest)).repeat(nearest.shape[1]))
+        found = found.append_column("cell", own_cells["cell"].take(nearest.ravel()))
+        return found.append_column("cell_distance", pa.array(distances.ravel()))
+
+    schema = StructType(rows.schema.toNullable().fields).add("cell", "long").add("cell_distance", "double")
+    return dealt.groupBy("region", "group").cogroup(copies.groupBy("region", "group")).applyInArrow(search, schema)
+
+
+def _in_regions(cells: DataFrame, region_count: int) -> DataFrame:
+    """Group cells around the first few, which are a random choice because cells are numbered by hashes."""
+    cells = materialize(cells)
+    if region_count <= 1:
+        return cells.withColumn("region", F.lit(0).cast("bigint"))
+    region = _nearest_of_few(cells.orderBy("cell").limit(region_count), "cell", 1)
+    return materialize(cells.withColumn("embedding", F.col("centroid")).withColumn("region", region).drop("embedding"))
+
+
+def train_cells(index: DataFrame, density: float = 2.0, seeding_chunks_per_cell: int = 32) -> DataFrame:
+    """``cell, centroid, region`` for about ``density`` times the square root of the number of chunks.
+
+    K-means starts from chunks that are picked by hash, so it is repeatable. It takes one step on
+    ``seeding_chunks_per_cell`` chunks per cell, and one on all chunks.
+    """
+    chunk_count = index.count()
+    cell_count = math.ceil(density * math.sqrt(chunk_count))
+    region_count = math.ceil(cell_count / CELLS_PER_REGION)
     drawn = index.select(F.xxhash64("document_id", "chunk_index").alias("draw"), "embedding")
-    training = drawn.where(F.pmod("draw", max(chunk_count, 1)) < cell_count * TRAINING_CHUNKS_PER_CELL)
-    training = materialize(training.repartition(spark.sparkContext.defaultParallelism, "draw"))
-    centroids = np.empty((0, 0))
-    if chunk_count:
-        seeds = training.select("draw").orderBy("draw").limit(cell_count)
-        centroids = vectors_to_matrix(training.join(F.broadcast(seeds), "draw").toArrow().sort_by("draw")["embedding"])
-        for _ in range(TRAINING_PASSES):
-            centroids = _recentre(training, centroids)
-    cells = pa.table({"cell": np.arange(len(centroids), dtype=np.int32), "centroid": matrix_to_vectors(centroids)})
-    return spark.createDataFrame(cells)
-
-
-def _recentre(training: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """Move each centroid to the mean of its chunks, and drop those that have none."""
-    assigned = training.select(_nearest_cells(training.sparkSession, centroids, 1)[0].alias("cell"), "embedding")
-    weights = assigned.select("cell", F.posexplode("embedding"))
-    means = weights.groupBy("cell", "pos").agg(F.expr(f"sum(bigint(col * {_FIXED_POINT})) / count(*) AS mean"))
-    ordered = means.toArrow().sort_by([("cell", "ascending"), ("pos", "ascending")])
-    return ordered["mean"].to_numpy().reshape(-1, centroids.shape[1]) / _FIXED_POINT
-
-
-def _centroid_matrix(cells: DataFrame) -> np.ndarray | None:
-    stored = cells.toArrow().sort_by("cell")
-    return vectors_to_matrix(stored["centroid"]) if stored.num_rows else None
+    seeding = materialize(drawn.where(F.pmod("draw", max(chunk_count, 1)) < cell_count * seeding_chunks_per_cell))
+    seeds = seeding.groupBy(F.pmod(F.xxhash64("draw"), max(cell_count, 1)))
+    seeds = seeds.agg(F.expr("min(draw) AS cell"), F.expr("min_by(embedding, draw) AS centroid"))
+    cells = _in_regions(seeds.select("cell", "centroid"), region_count)
+    for chunks in (seeding, drawn) if chunk_count else ():
+        cells = _in_regions(_means(_with_cells(chunks, cells), "cell", "embedding"), region_count)
+    return cells
 
 
 def assign_cells(index: DataFrame, cells: DataFrame) -> DataFrame:
     """``cell, document_id, chunk_index, embedding``, laid out so that a reader can skip the cells it does not visit."""
-    centroids = _centroid_matrix(cells)
-    cell = F.lit(0) if centroids is None else _nearest_cells(index.sparkSession, centroids, 1)[0]
-    assigned = index.select(cell.alias("cell"), "document_id", "chunk_index", "embedding")
+    assigned = _with_cells(index.select("document_id", "chunk_index", "embedding"), cells).drop("cell_distance")
     # Unlike ``repartition``, a rebalance splits a cell that turns out to be very large.
     return assigned.hint("rebalance", "cell").sortWithinPartitions("cell")
 
@@ -85,17 +125,24 @@ def approximate_nearest_chunks(
     cells: DataFrame,
     cell_chunks: DataFrame,
     limit: int = RETRIEVED_CHUNKS,
-    visited_share: float = VISITED_SHARE,
+    breadth: float = 2.5,
     embed: Embedder = hash_embedding,
 ) -> DataFrame:
-    """Each question's nearest chunks within the cells nearest to it. A small index has more of its cells visited."""
-    centroids = _centroid_matrix(cells)
-    routed = questions.select("request_id", embed(F.col("request_text")).alias("embedding"))
-    visited = F.array(F.lit(0))
-    if centroids is not None:
-        wanted = max(2 * limit, 2 * math.sqrt(len(centroids)), visited_share * len(centroids))
-        visited = _nearest_cells(questions.sparkSession, centroids, min(len(centroids), math.ceil(wanted)))
-    routed = materialize(routed.withColumns({"scope_column": F.lit("cell"), "scope_values": visited}))
-    needed = routed.select(F.explode("scope_values")).distinct().toArrow()["col"].to_pylist()
-    candidates = cell_chunks.where(f"cell IN ({', '.join(map(str, needed or [0]))})")
+    """Each question's nearest chunks within the cells nearest to it.
+
+    Of n regions, and then of n cells, a question visits ``breadth`` times the square root of n.
+    """
+    asked = materialize(questions.select("request_id", embed(F.col("request_text")).alias("embedding")))
+    counts = cells.agg(F.count("*"), F.count_distinct("region")).first()
+    cell_count, region_count = (math.ceil(max(2 * limit, breadth * math.sqrt(count))) for count in counts)
+    visits = _with_cells(asked.where(F.lit(counts[0] > 0)), cells, cell_count, region_count).drop("embedding")
+    visits = materialize(top_per_key(visits, ["request_id"], ["cell_distance", "cell"], cell_count))
+    scopes = visits.groupBy("request_id").agg(F.collect_list("cell").alias("scope_values"))
+
+    needed = settle(visits.select("cell").distinct())
+    if needed.isLocal():
+        candidates = cell_chunks.where(f"cell IN ({', '.join(str(row.cell) for row in needed.collect()) or 'null'})")
+    else:
+        candidates = join_large(cell_chunks, needed, "cell", "left_semi")
+    routed = asked.join(scopes, "request_id").withColumn("scope_column", F.lit("cell"))
     return nearest_in_scope(routed, candidates, limit, ["cell"])

@@ -7,9 +7,9 @@ all tables, and afterwards the new state of all. Nothing stored is ever changed
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,12 @@ from gleanery.sources.filesystem import Folder
 from gleanery.sources.run_lock import run_lock
 from gleanery.sources.tables import SCHEMAS
 
+# Whenever a table's newest folders are this many of one tier, they become one of the next tier. So the folders grow
+# with the logarithm of the commits, and so does the number of times that a row is rewritten.
+FOLDERS_PER_TIER = 8
+
+_NOTES = "_notes"
+_TIER_MARK = "+"
 _VERSION = "_version"
 _CLEARED = "_cleared"
 
@@ -61,15 +67,20 @@ class _Table:
     folders: list[str] = field(default_factory=list)
     replacements: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    whole_since: int = 0
 
 
 class Warehouse:
-    """A consistent view of the tables under ``root``: as they were when it was opened or last changed through it."""
+    """A consistent view of the tables under ``root``: as they were when it was opened or last changed through it.
+
+    ``notes`` are numbers that jobs commit together with their tables, to tell later runs how far they got.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.version = 0
+        self.notes: dict[str, int] = {}
         self._versions = Folder(spark, f"{self.root}/_versions")
         self._tables: dict[str, _Table] = {}
         self.refresh()
@@ -84,6 +95,7 @@ class Warehouse:
                 step //= 2
         if self.version > known:
             listing = json.loads(self._versions.read(f"{self.version}.json"))
+            self.notes = listing.pop(_NOTES, {})
             self._tables = {name: _Table(**table) for name, table in listing.items()}
 
     @contextmanager
@@ -110,53 +122,98 @@ class Warehouse:
         table = self._tables[name]
         if not table.replacements:
             return self.spark.read.schema(table.schema).parquet(*table.folders)
-        reader = self.spark.read.schema(f"{table.schema}, {_VERSION} int, {_CLEARED} boolean")
-        rows = replacements = reader.parquet(*table.replacements)
-        if table.folders:
-            rows = rows.unionByName(reader.parquet(*table.folders))
-        if len(table.folders + table.replacements) > 1:
-            newest = replacements.groupBy(F.struct(*table.key).alias("_key")).agg(F.max(_VERSION).alias("_newest"))
-            is_outdated = (F.struct(*table.key) == F.col("_key")) & (F.zeroifnull(_VERSION) < F.col("_newest"))
-            rows = join_large(rows, newest, is_outdated, "left_anti")
-        return rows.where(F.isnull(_CLEARED)).drop(_VERSION, _CLEARED)
+        return self._current(table).where(F.isnull(_CLEARED)).drop(_VERSION, _CLEARED)
+
+    def _stored(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        schema = f"{table.schema}, {_VERSION} int, {_CLEARED} boolean"
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
+
+    def _current(self, table: _Table) -> DataFrame:
+        """The stored rows and clearings that no later replacement has outdated."""
+        rows = self._stored(table, table.folders + table.replacements)
+        if not table.replacements or len(table.folders + table.replacements) == 1:
+            return rows
+        key = F.struct(*table.key)
+        replaced = self._stored(table, table.replacements).groupBy(key.alias("_key"))
+        is_outdated = (key == F.col("_key")) & (F.zeroifnull(_VERSION) < F.col("_newest"))
+        return join_large(rows, replaced.agg(F.max(_VERSION).alias("_newest")), is_outdated, "left_anti")
+
+    def written_since(self, name: str, version: int) -> DataFrame | None:
+        """The current rows, and the bare cleared keys, that came after a version. Older folders are not read.
+
+        None if the whole table has been written since, or never.
+        """
+        table = self._tables.get(name)
+        if table is None or table.whole_since > version:
+            return None
+
+        def newer(folders: list[str]) -> list[str]:
+            own = {folder: folder.removeprefix(f"{self.root}/{name}/").partition("-")[0] for folder in folders}
+            return [folder for folder, number in own.items() if number.isdigit() and int(number) > version]
+
+        recent = replace(table, folders=newer(table.folders), replacements=newer(table.replacements))
+        return self._current(recent).where(F.col(_VERSION) > version).drop(_VERSION, _CLEARED)
+
+    def highest_id(self, name: str, column: str) -> int:
+        """The greatest id that the table has held, or 0. It is noted, so the next run reads only what is new."""
+        value, as_of = f"highest {name}.{column}", f"highest {name}.{column} as of"
+        recent = self.written_since(name, self.notes.get(as_of, -1))
+        found = (self.read(name) if recent is None else recent).agg(F.max(column)).first()[0] or 0
+        self.notes |= {value: max(found, self.notes.get(value, 0)), as_of: self.version}
+        return self.notes[value]
 
     def adopt(self, **folders: str) -> None:
         """Start tables with a declared schema from existing Parquet folders, which are neither copied nor changed."""
         if taken := [name for name in folders if self.has(name)]:
             raise GleaneryError(f"The warehouse at {self.root} has {', '.join(taken)} already.")
         uris = {name: Folder(self.spark, folder).uri for name, folder in folders.items()}
-        self._publish({name: _Table(SCHEMAS[name], self.version + 1, [uri]) for name, uri in uris.items()})
+        version = self.version + 1
+        self._publish({name: _Table(SCHEMAS[name], version, [uri], whole_since=version) for name, uri in uris.items()})
 
-    def commit(self, **changes: Change) -> None:
-        """Write the changes to the named tables side by side, then make them all visible at once."""
+    def commit(self, notes: Mapping[str, int] | None = None, /, **changes: Change) -> None:
+        """Write the changes to the named tables side by side, then make them and the notes visible at once."""
         written = concurrently(self.spark, *(partial(self._write, name, change) for name, change in changes.items()))
-        self._publish(dict(zip(changes, written)))
+        self._publish(dict(zip(changes, written)), notes)
 
     def compact(self, *names: str) -> None:
         """Rewrite tables as one folder each, which makes them cheaper to read after many changes."""
         with self.exclusive_run():
             self.commit(**{name: Overwrite(self.read(name)) for name in names})
 
+    def _new_folder(self, name: str, tier: int = 0) -> str:
+        return f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}{_TIER_MARK * tier}"
+
     def _write(self, name: str, change: Change) -> _Table:
-        rows, version = change.rows, self.version + 1
-        folder = f"{self.root}/{name}/{version}-{uuid.uuid4().hex}"
+        rows, version, folder = change.rows, self.version + 1, self._new_folder(name)
         schema = rows.schema.toNullable().toDDL()
-        stored = self._tables.get(name, _Table(schema, version))
+        stored = replace(self._tables.get(name, _Table(schema, version)), schema=schema, version=version)
         match change:
             case Overwrite():
-                table = _Table(schema, version, [folder])
+                table = _Table(schema, version, [folder], whole_since=version)
             case Append():
-                table = _Table(schema, version, [*stored.folders, folder], stored.replacements, stored.key)
+                table = replace(stored, folders=[*stored.folders, folder])
             case Replace(key=key, cleared=cleared):
-                table = _Table(schema, version, stored.folders, [*stored.replacements, folder], list(key))
+                table = replace(stored, replacements=[*stored.replacements, folder], key=list(key))
                 if cleared is not None:
                     rows = rows.unionByName(cleared.select(*key, F.lit(True).alias(_CLEARED)), allowMissingColumns=True)
         rows.withColumn(_VERSION, F.lit(version)).write.parquet(folder)
-        return table
-
-    def _publish(self, changed: dict[str, _Table]) -> None:
-        tables = self._tables | changed
-        listing = json.dumps({name: asdict(table) for name, table in tables.items()}, indent=1)
+        return self._merge_newest(name, table, "replacements" if isinstance(change, Replace) else "folders")
+
+    def _merge_newest(self, name: str, table: _Table, kind: str) -> _Table:
+        """Merge the full tiers of one kind of folders. A folder that began as the whole table is left alone."""
+        folders, spared = getattr(table, kind), int(kind == "folders" and table.whole_since > 0)
+        while len(newest := folders[spared:][-FOLDERS_PER_TIER:]) == FOLDERS_PER_TIER:
+            tier, *other_tiers = {len(folder) - len(folder.rstrip(_TIER_MARK)) for folder in newest}
+            if other_tiers:
+                break
+            folders = [*folders[:-FOLDERS_PER_TIER], self._new_folder(name, tier + 1)]
+            part = _Table(table.schema, table.version, key=table.key, **{kind: newest})
+            self._current(part).write.parquet(folders[-1])
+        return replace(table, **{kind: folders})
+
+    def _publish(self, changed: dict[str, _Table], notes: Mapping[str, int] | None = None) -> None:
+        tables, notes = self._tables | changed, {**self.notes, **(notes or {})}
+        listing = json.dumps({name: asdict(table) for name, table in tables.items()} | {_NOTES: notes}, indent=1)
         if not self._versions.publish(f"{self.version + 1}.json", listing):
             raise ConcurrentRunError(f"Another run changed {self.root} meanwhile; this one had no effect.")
-        self.version, self._tables = self.version + 1, tables
+        self.version, self._tables, self.notes = self.version + 1, tables, notes

@@ -56,3 +56,19 @@ def test_questions_see_a_document_that_changed_behind_the_index(spark, indexed):
     assert (answer.scope, answer.hit_count) == ("title", 1)
     assert answer.prompt.index("100% zebra?") < answer.prompt.index(answer.context)
     assert values_of(indexed.read("sources"), "excerpts", "source_no") == [["...Zebras have stripes...."]]
+
+
+def test_an_unchanged_catalog_is_not_read_to_check_its_index(indexed, new_events):
+    new_events()
+    indexing.sync_index(indexed)
+    assert not any("content" in event.get("physicalPlanDescription", "") for event in new_events())
+
+
+def test_a_changed_document_joins_the_cells_that_there_are(spark, indexed):
+    indexing.sync_approximate_index(indexed)
+    trained = indexed.changed_in("cells")
+    changed = table(spark, "library_docs", [{"document_id": 16, "title": "zebra.txt", "content": "Stripes."}])
+    indexed.commit(library_docs=Replace(changed, ["document_id"], cleared=changed.selectExpr("1L AS document_id")))
+    _, placed = indexing.sync_approximate_index(indexed)
+    assert indexed.changed_in("cells") == trained
+    assert_same_rows(rows_of(build_index(indexed.read("library_docs"))), rows_of(placed.drop("cell")))

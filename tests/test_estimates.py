@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gleanery.operators.common.quantiles import SKETCH_SIZE, column_quartiles
 from gleanery.plans import cleaning, profiling, retrieval
 from tests.naive import documents
 from tests.support import assert_same_rows, rows_of
@@ -35,6 +36,11 @@ def test_column_profile(spark, folder):
             assert row["median"] is None
 
 
+def test_quartile_estimates_hold_for_far_more_values_than_a_sketch_keeps(spark):
+    values = spark.range(0, 100 * SKETCH_SIZE, 1, 16).selectExpr("exp(randn(1) * 3) + id AS x")
+    assert_are_quartiles(column_quartiles(values, ["x"], exact=False).first(), values.toArrow()["x"].to_pandas())
+
+
 def test_impute_and_clip(spark, folder):
     subscribers = pd.read_parquet(f"{folder}/subscribers.parquet").set_index("row_id")
     cells = cleaning.approx_impute_and_clip(spark, folder).toPandas()
@@ -50,7 +56,10 @@ def test_impute_and_clip(spark, folder):
         )
 
 
-def test_nearest_chunks(spark, folder):
+@pytest.mark.parametrize("cells_per_region", [1_024, 5])
+def test_nearest_chunks(spark, folder, monkeypatch, cells_per_region):
+    monkeypatch.setattr("gleanery.operators.retrieval.approximate.CELLS_PER_REGION", cells_per_region)
+    monkeypatch.setattr("gleanery.operators.retrieval.approximate.VECTORS_PER_GROUP", 100)
     hits = rows_of(retrieval.approx_nearest_chunks(spark, folder))
     chunks = {(row["document_id"], row["chunk_index"]): row["embedding"] for row in documents.build_chunk_index(folder)}
     asked = {row["request_id"]: documents.embed(row["request_text"]) for row in documents.questions(folder)}

@@ -104,3 +104,21 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(GleaneryError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
+
+
+def test_many_commits_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("gleanery.sources.warehouse.FOLDERS_PER_TIER", 2)
+    for no in range(9):
+        row = spark.range(no, no + 1).selectExpr("id", "id % 4 AS key")
+        warehouse.commit(log=Append(row), latest=Replace(row, ["key"], cleared=row.selectExpr("key + 1 AS key")))
+    for name, ids in {"log": list(range(9)), "latest": [6, 7, 8]}.items():
+        assert sorted(row.id for row in warehouse.read(name).collect()) == ids
+        assert len({path.rpartition("/")[0] for path in warehouse.read(name).inputFiles()}) == 2
+    assert sorted(row.id for row in warehouse.written_since("log", 6).collect()) == [6, 7, 8]
+
+
+def test_the_highest_id_is_kept_with_the_next_commit(spark, warehouse):
+    warehouse.commit(numbers=Append(spark.range(10)))
+    assert warehouse.highest_id("numbers", "id") == 9
+    warehouse.commit(numbers=Replace(spark.range(0).select("id"), ["id"], cleared=spark.range(5, 10)))
+    assert Warehouse(spark, warehouse.root).highest_id("numbers", "id") == 9
