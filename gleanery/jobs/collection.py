@@ -12,21 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import GleaneryError
-from gleanery.execution import concurrently, materialize, settle, spread
+from gleanery.execution import concurrently, is_costly_to_shuffle, join_large, settle, spread, stage
 from gleanery.functions.columns import union_all
 from gleanery.functions.inline_tables import only_where
-from gleanery.functions.urls import DATASET_HUB
+from gleanery.functions.urls import API_KEY_PARAMETER, DATASET_HUB
 from gleanery.jobs.indexing import DOCUMENT_KEY
 from gleanery.jobs.ingestion import not_yet_logged
 from gleanery.jobs.zones import filing, with_storage_uri
 from gleanery.operators.catalog import merging
 from gleanery.operators.catalog.categories import new_categories, with_category_id
-from gleanery.operators.catalog.ids import fill_ids, highest_id
+from gleanery.operators.catalog.ids import fill_ids
 from gleanery.operators.cleaning.missing_rules import DEFAULT_RULES, MissingValueRules
 from gleanery.operators.common.groups import drop_redeliveries, last_per_key
 from gleanery.operators.ingestion import runs
 from gleanery.operators.ingestion.archives import archive_runs
-from gleanery.operators.ingestion.payloads import payload_runs, validate_payloads
+from gleanery.operators.ingestion.payloads import payload_runs, validate_payloads, with_keys_apart
 from gleanery.operators.retrieval.index import build_index
 from gleanery.sources.tables import as_table
 from gleanery.sources.warehouse import Append, Replace, Warehouse
@@ -34,12 +34,16 @@ from gleanery.sources.warehouse import Append, Replace, Warehouse
 
 @dataclass(frozen=True)
 class CollectionSettings:
-    """``category`` is that of newly collected datasets. The rows of API tables are never indexed, only summaries."""
+    """``category`` is that of newly collected datasets. The rows of API tables are never indexed, only summaries.
+
+    ``key_parameter`` names the URL parameter whose value must not be stored.
+    """
 
     category: str = "배치 수집 데이터"
     index_summaries: bool = False
     rules: MissingValueRules = DEFAULT_RULES
     hub: str = DATASET_HUB
+    key_parameter: str = API_KEY_PARAMETER
 
 
 DEFAULT_SETTINGS = CollectionSettings()
@@ -62,11 +66,12 @@ def collect(
 
     def handle_archives() -> DataFrame:
         handled = archive_runs(fresh(archives, "archive_id", runs.DATASET), settings.hub)
-        return materialize(handled.withColumn("category_name", F.lit(settings.category)))
+        return stage(handled.withColumn("category_name", F.lit(settings.category)))
 
     def handle_payloads() -> DataFrame:
-        validated = validate_payloads(fresh(payloads, "payload_id", runs.API))
-        return materialize(payload_runs(validated, settings.rules, summarize=settings.index_summaries))
+        keyless = with_keys_apart(fresh(payloads, "payload_id", runs.API), settings.key_parameter)
+        validated = validate_payloads(keyless, settings.rules)
+        return stage(payload_runs(validated, settings.rules, summarize=settings.index_summaries))
 
     with warehouse.exclusive_run():
         sources = {handle_archives: archives, handle_payloads: payloads}
@@ -74,12 +79,15 @@ def collect(
         return _merge(warehouse, union_all(*handled))
 
 
-def summarize_feeds(warehouse: Warehouse, payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
+def summarize_feeds(
+    warehouse: Warehouse, payloads: DataFrame, settings: CollectionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Collect only the latest usable payload of each feed and index its ``summary``. Returns the feeds' documents."""
     with warehouse.exclusive_run():
-        saved = only_where(validate_payloads(spread(payloads)), F.col("status") == runs.SAVED)
+        validated = validate_payloads(with_keys_apart(spread(payloads), settings.key_parameter), settings.rules)
+        saved = only_where(validated, F.col("status") == runs.SAVED)
         latest = last_per_key(saved, ["api_url", "title"], ["fetched_at", "payload_id"])
-        return _merge(warehouse, materialize(payload_runs(latest, rules, summarize=True)))
+        return _merge(warehouse, stage(payload_runs(latest, settings.rules, summarize=True)))
 
 
 def _on_days(landed: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
@@ -91,20 +99,28 @@ def _on_days(landed: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
     return landed.where(" OR ".join(ranges) or "false")
 
 
+def _of_same_sources(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Narrow a large table down to the addresses of a batch before anything of it is shuffled."""
+    if not is_costly_to_shuffle(stored):
+        return stored
+    return join_large(stored, deliveries.select("source_url").distinct(), "source_url", "left_semi")
+
+
 def _merge(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Commit the files, documents, categories, chunks and log entries of computed runs, all at once."""
-    documents, categories, log = map(warehouse.read, ("library_docs", "categories", "collection_log"))
+    documents, categories = map(warehouse.read, ("library_docs", "categories"))
+    log = _of_same_sources(warehouse.read("collection_log"), deliveries)
     saved = deliveries.where(F.col("status") == runs.SAVED)
     requested = saved.selectExpr("category_name", "fetched_at AS created_at")
     plan, last_id, added_categories = concurrently(
         warehouse.spark,
-        lambda: settle(merging.plan_merge(documents, deliveries, log)),
-        lambda: highest_id("document_id", documents),
+        lambda: settle(merging.plan_merge(_of_same_sources(documents, deliveries), deliveries, log)),
+        lambda: warehouse.highest_id("library_docs", "document_id"),
         lambda: settle(new_categories(categories, requested, documents)),
     )
     numbered = fill_ids(plan.select("*", "stored.document_id"), "document_id", last_id, unique_by=["merge_key"])
     merged = merging.merged_documents(with_category_id(saved, categories.unionByName(added_categories)), numbered)
-    merged = materialize(with_storage_uri(merged, warehouse))
+    merged = stage(with_storage_uri(merged, warehouse))
 
     # Every version of a feed keeps its files, but only the latest download of a dataset does.
     is_feed = F.col("source_type") == runs.API

@@ -7,7 +7,7 @@ from gleanery.functions import arrays
 from gleanery.functions.inline_tables import explode_cells, null_cells, row_count, table_to_csv
 from gleanery.functions.parsing import run_stamp
 from gleanery.functions.text import compose
-from gleanery.functions.urls import API_KEY_PARAMETER, feed_slug, mask_api_key, without_api_key
+from gleanery.functions.urls import API_KEY_PARAMETER, api_key_forms, feed_slug, mask_api_key, without_api_key
 from gleanery.operators.cleaning.inline import clean_inline_tables
 from gleanery.operators.cleaning.missing_rules import DEFAULT_RULES, DROP_COLUMN, MissingValueRules
 from gleanery.operators.ingestion import runs
@@ -23,20 +23,22 @@ def record_cells(payloads: DataFrame) -> DataFrame:
     return records.selectExpr("payload_id", "pos + 1 AS record_no", "explode(col) AS (column_name, cell)")
 
 
-def validate_payloads(payloads: DataFrame) -> DataFrame:
+def validate_payloads(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
     """Add ``title``, ``status`` and, for the payloads that can be saved, their records as an inline ``table``.
 
-    A key that the server echoes is masked in the body first, so that nothing derived from it can hold the key.
+    A payload is ``empty`` if cleaning would leave it no rows or no columns.
     """
-    masked = payloads.withColumn("body", mask_api_key(F.col("body"), "request_url").cast("binary"))
-    parsed = masked.withColumn("table", response_table(F.when(runs.was_answered(), F.col("body")), "response_format"))
+    answer = F.when(runs.was_answered(), F.col("body"))
+    parsed = payloads.withColumn("table", response_table(answer, "response_format"))
     needed = "array_remove(array_compact(array_append(coalesce(required_columns, array()), target_column)), '')"
-    target_is_empty = "exists(table, c -> c.name = target_column AND c.name != '' AND forall(c.cells, x -> x IS NULL))"
+    nothing_is_left = f"""if(target_column != '',
+        exists(table, c -> c.name = target_column AND forall(c.cells, x -> x IS NULL)),
+        forall(table, c -> size(filter(c.cells, x -> x IS NULL)) / size(c.cells) >= {rules.drop_threshold}))"""
     status = (
         F.when(~runs.was_answered(), "http_error")
         .when(F.expr("coalesce(array_size(table), 0) = 0"), "no_records")
         .when(F.expr(f"array_size(array_except({needed}, table.name)) > 0"), "missing_column")
-        .when(F.expr(target_is_empty), "empty")
+        .when(F.expr(nothing_is_left), "empty")
         .otherwise(runs.SAVED)
     )
     judged = parsed.withColumns({"status": status, "title": compose(feed_slug("dataset_name"), runs.PROCESSED_SUFFIX)})
@@ -61,7 +63,7 @@ def clean_payloads(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULE
 
 def cleaned_cells(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
     """One row per cell that cleaning leaves, with its value as text, number or time."""
-    cleaned = clean_inline_tables(validate_payloads(payloads), "target_column", rules)
+    cleaned = clean_inline_tables(validate_payloads(payloads, rules), "target_column", rules)
     values = {"text_value": "texts", "number_value": "numbers", "time_value": "times"}
     cells = explode_cells(cleaned, "payload_id", F.col("kept_rows"), **values)
     return cells.selectExpr("payload_id", "row_no AS record_no", "column_name", *values)
@@ -96,10 +98,9 @@ def with_summaries(cleaned: DataFrame) -> DataFrame:
     )
     steps = "transform(actions, step -> concat_ws(' ', '-', step.column || ':', step.action, '(' || step.value || ')'))"
     statistics = F.transform("table", lambda column: compose("- ", F.to_json(_column_statistics(column))))
-    url = F.col("api_url")
     lines = [
         F.format_string("API 피드 요약: %s", "dataset_name"),
-        F.format_string("주소: %s", F.when(url.contains(API_KEY_PARAMETER), without_api_key(url)).otherwise(url)),
+        F.format_string("주소: %s", "api_url"),
         F.format_string("받은 때: %s UTC", F.col("fetched_at").cast("string")),
         F.format_string("정리 전후: 행 %d → %d, 열 %d → %d, 빈 칸 %d → %d", *COUNTS),
         F.format_string("버린 열: %s\n남긴 열: %s\n적용한 조치:", "dropped_list", "kept_list"),
@@ -110,10 +111,50 @@ def with_summaries(cleaned: DataFrame) -> DataFrame:
     return listed.withColumn("summary", F.when(F.col("status") == runs.SAVED, F.concat_ws("\n", *lines)))
 
 
+def with_keys_apart(payloads: DataFrame, key_parameter: str = API_KEY_PARAMETER) -> DataFrame:
+    """Take the key out of ``api_url``, add the request's ``safe_url``, and keep the ``key_forms`` for masking."""
+    url = F.col("api_url")
+    return payloads.withColumns(
+        {
+            "key_forms": api_key_forms("request_url", url, parameter=key_parameter),
+            "safe_url": without_api_key("request_url", key_parameter),
+            "api_url": F.when(url.contains(key_parameter), without_api_key(url, key_parameter)).otherwise(url),
+        }
+    )
+
+
+def _masked(cleaned: DataFrame) -> DataFrame:
+    """Mask echoes of the key in the texts that came from the response. All decisions have been taken by now."""
+
+    def mask(text: Column) -> Column:
+        return mask_api_key(text, "key_forms")
+
+    def in_column(column: Column) -> Column:
+        cells = column["cells"]
+        has_echo = arrays.bind(F.array_join(cells, ","), "joined -> exists(key_forms, form -> contains(joined, form))")
+        cells = F.when(has_echo, F.transform(cells, mask)).otherwise(cells)
+        return F.struct(mask(column["name"]).alias("name"), cells.alias("cells"))
+
+    def in_action(step: Column) -> Column:
+        return step.withField("column", mask(step["column"])).withField("value", mask(step["value"]))
+
+    summaries = (name for name in ("summary", "dropped_list", "kept_list") if name in cleaned.columns)
+    return cleaned.withColumns(
+        {
+            "body": mask(F.col("body")).cast("binary"),
+            "table": F.transform("table", in_column),
+            "raw_table": F.transform("raw_table", in_column),
+            "actions": F.transform("actions", in_action),
+            "dropped_columns": F.transform("dropped_columns", mask),
+        }
+        | {name: mask(F.col(name)) for name in summaries}
+    )
+
+
 def payload_runs(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULES, summarize: bool = False) -> DataFrame:
-    """Validated payloads as runs, with the ``REPORT_COLUMNS``. Every version has files of its own."""
+    """Validated payloads :func:`with_keys_apart` as runs, with the ``REPORT_COLUMNS``. Each has files of its own."""
     cleaned = clean_payloads(validated, rules)
-    cleaned = with_summaries(cleaned) if summarize else cleaned
+    cleaned = _masked(with_summaries(cleaned) if summarize else cleaned)
     slug, stamp = feed_slug("dataset_name"), run_stamp(F.col("fetched_at"))
     # The id keeps apart the responses that arrive within one second.
     version = F.concat_ws("_", slug, stamp, F.col("payload_id").cast("string"))
@@ -125,7 +166,6 @@ def payload_runs(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULES,
             "display_name": compose(F.col("dataset_name"), " 공공데이터"),
             "content": table_to_csv(F.col("table")),
             "run_stamp": stamp,
-            "safe_url": without_api_key("request_url"),
             "slot": compose(f"{runs.API}/", version),
             "response_path": runs.zone_path(runs.RAW_ZONE, runs.API, slug, version, "_response.", _format_suffix()),
             "file_path": runs.zone_path(runs.RAW_ZONE, runs.API, slug, version, "_raw.csv"),
@@ -138,7 +178,7 @@ def payload_runs(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULES,
         runs.file_entry(F.col("file_path"), table_to_csv(F.col("raw_table"))),
     )
     described = located.withColumns({"raw_files": raw_files, "manifest_json": _manifest(rules)})
-    return described.drop("body", "request_url", "table", "raw_table", "kept_rows")
+    return described.drop("body", "request_url", "key_forms", "table", "raw_table", "kept_rows")
 
 
 def _format_suffix() -> Column:
@@ -154,7 +194,7 @@ def _manifest(rules: MissingValueRules) -> Column:
         source="source_type",
         dataset_name="dataset_name",
         category_name="category_name",
-        source_url=without_api_key("api_url"),
+        source_url="source_url",
         request_url="safe_url",
         response_format="response_format",
         collected_at="fetched_at",

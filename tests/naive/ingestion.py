@@ -83,7 +83,7 @@ def handled_payloads(data):
             "http_error": not (payload["http_status"] or 999) < 400,
             "no_records": not raw,
             "missing_column": any(name and name not in raw for name in [target, *(payload["required_columns"] or [])]),
-            "empty": not kept,
+            "empty": not kept if target else all(10 * cells.count(None) >= 7 * len(cells) for cells in raw.values()),
             "saved": True,
         }
         treated = {name: v.treat_gaps(name, cells) for name, cells in v.keep_rows(raw, kept).items()}

@@ -1,6 +1,7 @@
 """What the ingestion and collection jobs store, also when they are run again. The API key is made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -9,6 +10,7 @@ from gleanery.jobs import ingestion
 from gleanery.jobs.collection import CollectionSettings, collect, summarize_feeds
 from gleanery.jobs.zones import export_files
 from gleanery.operators.catalog.lineage import stored_cleaning_reports
+from gleanery.operators.common.groups import drop_redeliveries
 from gleanery.sources.warehouse import Append, Overwrite
 from tests.odd_tables import API_KEY, HUB, payload
 from tests.support import at, rows_of, table, values_of, zipped
@@ -47,6 +49,51 @@ def test_payloads_keep_every_version_and_never_the_key(spark, warehouse):
     assert not any(API_KEY in str(rows_of(warehouse.read(name))) for name in ("files", "run_manifests", "ingest_log"))
 
 
+def test_no_form_of_a_key_reaches_any_table(spark, warehouse):
+    def echo(payload_id, sent, echoed, url="request_url"):
+        records = [{"day": 1, echoed: "a", "note": f"key {echoed}"}, {"day": 2, echoed: "b", "note": None}]
+        address = {url: f"https://a.example/?token={sent}"}
+        return payload(records, payload_id=payload_id, dataset_name=str(payload_id), **address)
+
+    rows = [echo(1, "abcd%2Befgh%3D%3D", "abcd+efgh=="), echo(2, "qz7", "qz7")]
+    rows.append(echo(3, "in-feed", "in-feed", "api_url"))
+    settings = CollectionSettings(index_summaries=True, key_parameter="token")
+    assert collect(warehouse, payloads=table(spark, "api_payloads", rows), settings=settings).count() == 3
+    for name in ("files", "run_manifests", "collection_log", "library_docs", "chunks"):
+        stored = str(rows_of(warehouse.read(name)))
+        assert not any(key in stored for key in ("efgh", "qz7", "in-feed")), name
+
+
+def test_a_key_that_equals_a_value_changes_no_status_or_count(spark, warehouse):
+    records = {"items": [{"day": 20250101}, {"day": None}, {"day": 20250105}]}
+    url = "https://a.example/?serviceKey=20250101"
+    rows = [payload(records, payload_id=1, request_url=url), payload(records, payload_id=2)]
+    report = ingestion.ingest_api_payloads(warehouse, table(spark, "api_payloads", rows))
+    assert [row.status for row in report.drop("payload_id", "safe_url").distinct().collect()] == ["saved"]
+    assert 'day\n***\n""\n20250105\n' in files(warehouse).values()
+
+
+def test_a_payload_that_cleaning_would_leave_no_columns_is_empty(spark, warehouse):
+    landed = table(spark, "api_payloads", [payload([{"a": 1}, {"a": None}, {"b": None}, {}], payload_id=1)])
+    assert ingestion.ingest_api_payloads(warehouse, landed).first().status == "empty" and not files(warehouse)
+
+
+def test_a_huge_archive_member_stops_no_other_archive(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("gleanery.sources.archives.MAX_MEMBER_BYTES", 100)
+    landed = table(spark, "dataset_archives", [archive(1, 5, "o/a", "x\n" * 51), archive(2, 5, "o/b", "x\n" * 50)])
+    report = ingestion.ingest_dataset_archives(warehouse, landed)
+    assert values_of(report, "status", "archive_id") == ["too_large", "saved"]
+
+
+def test_only_redelivered_rows_are_shuffled(spark, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr("gleanery.execution.CHEAP_SHUFFLE_BYTES", 0)
+    monkeypatch.setattr("gleanery.execution.FULL_SPLIT_BYTES", 0)
+    rows = [{"fetch_id": no, "body": random.Random(no).randbytes(10_000)} for no in [*range(200), 0, 1, 2]]
+    landed = table(spark, "web_fetches", rows)
+    assert len(rows_of(drop_redeliveries(landed, "fetch_id"))) == 200
+    assert 30_000 < shuffled_bytes() < 100_000
+
+
 def test_an_archive_replaces_only_older_output_of_its_own_dataset(spark, warehouse):
     first = [archive(1, 5, "o/a", "x\n1"), archive(2, 5, "o/b", "x\n2"), archive(3, 5, "o/c", "x\n3")]
     second = [archive(4, 6, "O/A", "My Name,n\n k ,\n k ,\n,4"), archive(5, 4, "o/b", "x\n9"), archive(6, 7, "o/c", "")]
@@ -147,3 +194,13 @@ def test_export_stays_inside_a_new_folder(spark, warehouse, tmp_path):
     assert written == {"data/raw/한 글.csv.gz": b"a", "outside": b"b"}
     with pytest.raises(GleaneryError):
         export_files(warehouse, str(target))
+
+
+def test_an_incremental_export_writes_the_files_that_new_manifests_name(spark, warehouse, tmp_path):
+    written = []
+    for rows in ([archive(1, 5, "o/a", "x\n1"), archive(2, 5, "o/b", "x\n2")], [archive(3, 6, "o/a", "x\n3")], []):
+        ingestion.ingest_dataset_archives(warehouse, table(spark, "dataset_archives", rows))
+        written.append(export_files(warehouse, str(tmp_path / "tree"), incremental=True))
+    manifests = map(json.loads, values_of(warehouse.read("run_manifests"), "manifest_json", "delivery_id"))
+    assert [(tmp_path / "tree" / manifest["raw_file"]).read_text() for manifest in manifests] == ["x\n2", "x\n3"]
+    assert written == [6, 3, 0]
