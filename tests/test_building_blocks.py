@@ -12,6 +12,7 @@ from gleanery.execution import broadcast_if_small, join_large, settle
 from gleanery.operators.cleaning.encoding import factorize, label_encode
 from gleanery.operators.common.ordering import Order, fill_from_neighbours, with_row_number, with_running_sum
 from gleanery.operators.common.quantiles import QUARTILES, exact_quantiles
+from gleanery.operators.ingestion import file_names
 from gleanery.operators.ingestion.file_names import unique_file_names
 from gleanery.plans.directory import named_queries
 from tests.naive.ingestion import store_one_by_one
@@ -122,3 +123,11 @@ def test_file_names_avoid_those_of_earlier_runs(spark):
     taken = spark.createDataFrame(pd.DataFrame({"stored_name": expected[: len(earlier)]}))
     stored = values_of(unique_file_names(as_uploads(spark, later), taken), "stored_name", "upload_id")
     assert stored[::-1] == expected[len(earlier) :]
+
+
+def test_a_long_run_of_numbered_names_is_settled_as_one(spark, monkeypatch):
+    names = ["IMG.jpg"] * 3 + [f"IMG_{no}.jpg" for no in range(1, 12_000)] + ["IMG_7_1.jpg", "IMG_7.jpg", "IMG.jpg"]
+    found, contested_runs = [], file_names._contested_runs
+    monkeypatch.setattr(file_names, "_contested_runs", lambda rows: found.append(contested_runs(rows)) or found[0])
+    stored = values_of(unique_file_names(as_uploads(spark, names)), "stored_name", "upload_id")
+    assert stored[::-1] == list(store_one_by_one(names)) and found[0].count() == 4
