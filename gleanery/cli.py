@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.errors import GleaneryError
 from gleanery.functions.columns import ROW_ID
+from gleanery.functions.urls import API_KEY_PARAMETER
 from gleanery.jobs import catalog, collection, indexing, ingestion, modeling, questions, tables, zones
 from gleanery.operators.catalog.categories import requested_categories
 from gleanery.operators.catalog.merging import run_summary
@@ -17,6 +18,7 @@ from gleanery.operators.catalog.search import search_documents
 from gleanery.operators.cleaning.missing_rules import MissingValueRules
 from gleanery.operators.common.ordering import with_line_numbers
 from gleanery.operators.modeling.features import Features
+from gleanery.operators.modeling.settings import FOREST_DEPTH
 from gleanery.operators.profiling.documents import document_as_table
 from gleanery.plans.directory import named_queries
 from gleanery.session import build_session
@@ -57,10 +59,13 @@ ARGUMENTS = {
     "--days": {"nargs": "+", "type": datetime.date.fromisoformat, "help": "days to run, as 2025-01-31 (default: all)"},
     "--index-summaries": {"action": "store_true", "help": "also index a summary of each API table"},
     "--files": {"action": "store_true", "help": "the input is a plain folder of uploads or ZIP files"},
+    "--key-parameter": {"default": API_KEY_PARAMETER, "help": "the URL parameter that holds the API key"},
+    "--export": {"help": "also write the new raw and processed files and manifests into this folder tree"},
     "--csv": {"action": "store_true", "help": "the input is CSV with a header"},
     "--document": {"type": int, "help": "the input is a warehouse, and the table is its CSV document with this id"},
     "--key": {"default": ROW_ID, "help": "unique integer column that orders the rows; added if absent"},
     "--target": {"help": "the column to predict"},
+    "--forest-depth": {"type": int, "default": FOREST_DEPTH, "help": "depth of the forest's trees, at most 30"},
     "--require": {"nargs": "+", "default": [], "help": "columns that must be present"},
     "--drop-threshold": {"type": float, "default": MissingValueRules.drop_threshold, "help": "null share to drop at"},
     "--approximate": {"action": "store_true", "help": "build and use the approximate index"},
@@ -97,7 +102,11 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.files and not read_files:
         raise GleaneryError("Only uploads and archives can be read from a plain folder.")
     landed = read_files(spark, args.input) if args.files else read_parquet(spark, table, args.input)
-    return job(Warehouse(spark, args.warehouse), landed).groupBy("status").count().orderBy("status")
+    warehouse = Warehouse(spark, args.warehouse)
+    report = job(warehouse, landed, **({"key_parameter": args.key_parameter} if args.kind == "payloads" else {}))
+    if args.export:
+        zones.export_files(warehouse, args.export, incremental=True)
+    return report.groupBy("status").count().orderBy("status")
 
 
 def collect(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -106,8 +115,12 @@ def collect(spark: SparkSession, args: Namespace) -> DataFrame:
     paths = {"dataset_archives": args.archives, "api_payloads": args.payloads}
     landed = (read_parquet(spark, table, path) if path else None for table, path in paths.items())
     rules = MissingValueRules(drop_threshold=args.drop_threshold)
-    settings = collection.CollectionSettings(index_summaries=args.index_summaries, rules=rules)
+    settings = collection.CollectionSettings(
+        index_summaries=args.index_summaries, rules=rules, key_parameter=args.key_parameter
+    )
     collection.collect(warehouse, *landed, days=args.days, settings=settings)
+    if args.export:
+        zones.export_files(warehouse, args.export, incremental=True)
     summary = run_summary(warehouse.read("collection_log")).orderBy("run_day", "source_type", ascending=False)
     return summary.where(summary.run_day.isin(args.days)) if args.days else summary
 
@@ -172,8 +185,9 @@ def explore(spark: SparkSession, args: Namespace) -> DataFrame:
 def model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare three models on a table and log the best."""
     features = Features.by_role(_analysis_table(spark, args), args.target, args.key)
-    board = modeling.model_table(Warehouse(spark, args.warehouse), features, dataset=args.input).orderBy("rank")
-    return board.select("rank", "model", "target_column", "task", "train_score", "valid_score", "band", "error")
+    board = modeling.model_table(Warehouse(spark, args.warehouse), features, args.input, args.forest_depth)
+    shown = "rank", "model", "target_column", "task", "train_score", "valid_score", "band", "error"
+    return board.orderBy("rank").select(*shown)
 
 
 def model_documents(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -207,8 +221,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     query: "query data_dir --output",
     adopt: "warehouse --documents --categories --manifests",
-    ingest: "kind input warehouse --files",
-    collect: "warehouse --archives --payloads --days --index-summaries --drop-threshold",
+    ingest: "kind input warehouse --files --key-parameter --export",
+    collect: "warehouse --archives --payloads --days --index-summaries --drop-threshold --key-parameter --export",
     stream: "stream input warehouse --interval",
     edit: "input warehouse",
     index: "warehouse --approximate",
@@ -219,7 +233,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     preprocess: "input output --csv --document --key",
     audit: "input output --csv --document --key",
     explore: "input output --csv --document --key",
-    model: "input warehouse --csv --document --key --target",
+    model: "input warehouse --csv --document --key --target --forest-depth",
     model_documents: "warehouse",
     show: "warehouse table --output",
     export: "warehouse output",

@@ -1,25 +1,33 @@
-"""The modelling job for every CSV document of the catalog at once."""
+"""The modelling job for every CSV document of the catalog at once.
+
+A document is typed, split and scaled within its own row. Its examples are then spread over the cluster, and the models
+of all documents are fitted together by aggregations. More than two classes are learned as each against the rest.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import materialize
+from gleanery.execution import broadcast_if_small, concurrently, materialize
 from gleanery.functions import arrays
-from gleanery.functions.batched import per_row
 from gleanery.functions.columns import union_all
-from gleanery.functions.inline_tables import number_texts, only_where, per_column
+from gleanery.functions.inline_tables import number_texts, only_where, per_column, transpose
 from gleanery.operators.cleaning.imputation import MISSING
 from gleanery.operators.cleaning.inline import with_median_for_nulls
 from gleanery.operators.modeling import metrics
-from gleanery.operators.modeling.small_models import fit_small_models
+from gleanery.operators.modeling.grouped_linear import LINEAR_SCORE, fit_linear_models
+from gleanery.operators.modeling.grouped_trees import TreeSettings, boosted_estimates, forest_estimates
 from gleanery.operators.modeling.split import SEED, TRAIN, VALID, VALID_SHARE
 from gleanery.operators.modeling.task import OK, document_tasks
 from gleanery.operators.profiling import roles
 from gleanery.operators.profiling.documents import classify_inline_columns
 
 NO_FEATURES = "No column is left to predict the target from."
+NO_FIT = "The numbers are too large for the model, or its fit has no optimum."
 
-_FITS = "array<struct<model: string, error: string, predictions: array<double>, probabilities: array<double>>>"
+# Trees may split a feature at this many places.
+FEATURE_BINS = 64
+# Examples stay together in blocks, whose sums are complete before a shuffle, but a large table has many blocks.
+ROWS_KEPT_TOGETHER = 2_000
 
 
 def _labelled_rows_only(tasks: DataFrame) -> DataFrame:
@@ -83,19 +91,79 @@ def document_examples(documents: DataFrame) -> DataFrame:
     )
 
 
-def compare_document_models(documents: DataFrame) -> DataFrame:
+def _bins(values: Column) -> Column:
+    """Each value's place among the distinct ones, scaled down to at most ``FEATURE_BINS`` places."""
+    scaled = f"transform(codes, code -> int(code * least(1, {FEATURE_BINS} / (top + 1))))"
+    return arrays.bind(arrays.sorted_codes(values), f"codes -> {arrays.let('top', 'array_max(codes)', scaled)}")
+
+
+def _example_rows(examples: DataFrame) -> DataFrame:
+    """A row per example and ``group``: a document with the ``output`` to learn, which is a class or else 0."""
+    is_finite = "forall(flatten(array_append(features, labels)), x -> abs(x) < 1e150)"
+    cells = F.arrays_zip(
+        arrays.indexes("labels"),
+        "is_training",
+        "labels",
+        transpose(F.col("features")),
+        transpose(F.transform("features", _bins)),
+    )
+    rows = examples.where(f"size(features) > 0 AND {is_finite}").select(
+        "document_id", "classes", F.inline(cells).alias("row", "is_training", "label", "x", "bins")
+    )
+    outputs = "if(classes IS NULL, array(0), sequence(int(size(classes) = 2), size(classes) - 1))"
+    return rows.withColumn("output", F.explode(F.expr(outputs))).selectExpr(
+        "struct(document_id, output) AS group",
+        "classes IS NOT NULL AS is_logistic",
+        *("row", "is_training", "label", "bins"),
+        "array_prepend(x, 1D) AS x",
+        "if(classes IS NULL, label, double(label = output)) AS y",
+    )
+
+
+def _linear_estimates(rows: DataFrame) -> DataFrame:
+    scored = rows.join(broadcast_if_small(fit_linear_models(rows.where("is_training"), penalty=1.0)), "group")
+    scored = scored.withColumn("score", F.expr(LINEAR_SCORE))
+    return scored.selectExpr("group", "row", "if(is_logistic, 1 / (1 + exp(-score)), score) AS estimate")
+
+
+def predict_examples(examples: DataFrame, trees: TreeSettings = TreeSettings()) -> DataFrame:
+    """Per ``model`` and ``row`` of :func:`document_examples`: ``split``, ``label``, ``prediction`` and ``estimate``.
+
+    With two classes, the ``estimate`` is the probability of the second.
+    """
+    rows = materialize(_example_rows(examples).repartition("group", F.expr(f"row DIV {ROWS_KEPT_TOGETHER}")))
+    learners = {
+        "linear": lambda: _linear_estimates(rows),
+        "forest": lambda: forest_estimates(rows, trees),
+        "boosted": lambda: boosted_estimates(rows, trees),
+    }
+    found = concurrently(rows.sparkSession, *learners.values())
+    estimates = union_all(*(own.withColumn("model", F.lit(name)) for name, own in zip(learners, found)))
+    by_example = estimates.join(rows, ["group", "row"]).groupBy(
+        F.col("group.document_id").alias("document_id"), "model", "row", "is_training", "is_logistic", "label"
+    )
+    likeliest = "if(count(*) = 1, double(max(estimate) > 0.5), max_by(group.output, struct(estimate, -group.output)))"
+    prediction = F.expr(f"if(is_logistic, {likeliest}, max(estimate)) AS prediction")
+    return by_example.agg(prediction, F.max("estimate").alias("estimate")).selectExpr(
+        "document_id",
+        "if(is_logistic AND model = 'linear', 'logistic', model) AS model",
+        f"if(is_training, '{TRAIN}', '{VALID}') AS split",
+        *("row", "label", "prediction", "estimate"),
+    )
+
+
+def compare_document_models(documents: DataFrame, trees: TreeSettings = TreeSettings()) -> DataFrame:
     """The leaderboard of every document that can be modelled. One without features has a single row with an error."""
-    inputs = F.when(F.array_size("features") > 0, F.col("features")), "labels", "is_training", F.array_size("classes")
-    fitted = document_examples(documents).withColumn("fits", per_row(fit_small_models, _FITS, *inputs))
-    fits = materialize(fitted.drop("features")).select("*", F.inline_outer("fits")).drop("fits")
-    keys = ["document_id", "model"]
-    rows = F.arrays_zip("is_training", "labels", "predictions", "probabilities")
-    scored = fits.select(*keys, "classes", F.inline(rows).alias("is_training", "label", "prediction", "probability"))
-    scored = scored.withColumn("split", F.when(F.col("is_training"), TRAIN).otherwise(VALID))
+    examples, keys = materialize(document_examples(documents)), ["document_id", "model"]
+    scored = predict_examples(examples, trees).withColumnRenamed("estimate", "probability")
+    scored = materialize(scored.join(examples.select("document_id", "classes"), "document_id"))
     by_name = {name: F.expr(f"classes[int({name})]") for name in ("label", "prediction")}
     classified = scored.where("classes IS NOT NULL").withColumns(by_name)
     judged = metrics.classification_metrics(classified, keys, F.expr("if(size(classes) = 2, classes[1], null)"))
     judged = union_all(judged, metrics.regression_metrics(scored.where("classes IS NULL"), keys))
-    error = F.when(F.isnull("model"), NO_FEATURES).otherwise(F.col("error")).alias("error")
-    models = fits.select(*keys, "target_column", "task", "is_imbalanced", error)
-    return metrics.leaderboard(models.join(judged, keys, "left"), ["document_id"])
+
+    names = "if(size(features) > 0, array(if(classes IS NULL, 'linear', 'logistic'), 'forest', 'boosted'), null)"
+    described = "document_id", "target_column", "task", "is_imbalanced"
+    models = examples.selectExpr(*described, f"explode_outer({names}) AS model")
+    error = F.when(F.isnull("model"), NO_FEATURES).when(F.isnull("valid_score"), NO_FIT)
+    return metrics.leaderboard(models.join(judged, keys, "left").withColumn("error", error), ["document_id"])

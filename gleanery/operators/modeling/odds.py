@@ -26,7 +26,8 @@ _SCHEMA = """
 def odds_ratios(table: DataFrame, outcome: str, features: Sequence[str]) -> DataFrame:
     """One row per feature from an unpenalised logistic model of their z-scores, ranked by Wald probability.
 
-    Only complete rows count. There are no rows if they are too few or of one class, or if the fit has no optimum.
+    Only complete rows count. There are no rows if they are too few or of one class, or if the fit has no optimum. A
+    constant feature is left out of the fit: it has an odds ratio and a probability of 1, and no standard error.
     """
     slots = [f"x{no}" for no in range(len(features))]
     values = (f"double({quoted(name)}) AS {slot}" for name, slot in zip(features, slots))
@@ -36,26 +37,36 @@ def odds_ratios(table: DataFrame, outcome: str, features: Sequence[str]) -> Data
     return local_frame(table.sparkSession, (finding | {"rank": rank} for rank, finding in ranked), _SCHEMA)
 
 
-def _estimates(rows: DataFrame, slots: list[str]) -> list[tuple[float, float]]:
+def _estimates(rows: DataFrame, slots: list[str]) -> list[tuple[float, float | None]]:
     """The coefficient and standard error of each feature, or nothing if there is no unique optimum."""
     moments = (f"struct(avg({x}) AS mean, stddev_pop({x}) AS scale, min({x}) = max({x}) AS is_constant)" for x in slots)
     count, has_both_classes, *spreads = rows.selectExpr("count(*)", "min(label) < max(label)", *moments).first()
-    if count < MIN_ROWS or not has_both_classes or any(spread.is_constant for spread in spreads):
+    if count < MIN_ROWS or not has_both_classes:
         return []
-    scores = F.array(*((F.col(slot) - spread.mean) / spread.scale for slot, spread in zip(slots, spreads)))
+    estimates = dict.fromkeys(slots, (0.0, None))
+    varying = {slot: spread for slot, spread in zip(slots, spreads) if not spread.is_constant}
+    if not varying:
+        return list(estimates.values())
+    scores = F.array(*((F.col(slot) - spread.mean) / spread.scale for slot, spread in varying.items()))
     examples = materialize(rows.select("label", array_to_vector(scores).alias("features")))
     model = GeneralizedLinearRegression(family="binomial", maxIter=MAX_ITERATIONS, tol=1e-9).fit(examples)
     if model.summary.numIterations >= MAX_ITERATIONS:
         return []
     try:
-        return list(zip(model.coefficients.toArray().tolist(), model.summary.coefficientStandardErrors))
+        fitted = zip(model.coefficients.toArray().tolist(), model.summary.coefficientStandardErrors)
     except UnsupportedOperationException:
         # MLlib has no standard errors where the features are collinear.
         return []
+    return list((estimates | dict(zip(varying, fitted))).values())
 
 
-def _finding(feature: str, coefficient: float, std_error: float) -> dict:
-    p_value = math.erfc(abs(coefficient / std_error) / math.sqrt(2))
+def wald_probability(coefficient: float, std_error: float | None) -> float:
+    """The two-sided probability of a coefficient this far from 0, if it were really 0."""
+    return math.erfc(abs(coefficient / std_error) / math.sqrt(2)) if coefficient else 1.0
+
+
+def _finding(feature: str, coefficient: float, std_error: float | None) -> dict:
+    p_value = wald_probability(coefficient, std_error)
     return {
         "feature": feature,
         "coefficient": coefficient,

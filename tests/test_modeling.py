@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.errors import UnusableTableError
+from gleanery.execution import local_frame
 from gleanery.jobs.modeling import model_csv_documents
 from gleanery.operators.modeling import estimators, metrics
 from gleanery.operators.modeling.comparison import compare_models
-from gleanery.operators.modeling.documents import document_examples
+from gleanery.operators.modeling.documents import document_examples, predict_examples
 from gleanery.operators.modeling.features import Features
 from gleanery.operators.modeling.odds import odds_ratios
-from gleanery.operators.modeling.small_models import fit_small_models
-from gleanery.operators.modeling.split import split_column
+from gleanery.operators.modeling.split import with_split
 from gleanery.operators.modeling.task import require_task
 from gleanery.plans import modeling
 from gleanery.plans.workspace import new_warehouse
@@ -79,7 +79,7 @@ def test_split_is_exact_even_and_independent_of_layout(spark):
     rows = spark.range(20_001).selectExpr("id * 1000 AS row_id", "if(id < 3, id + 7, if(id % 3 = 0, 0, id % 7)) AS y")
 
     def split(table):
-        return table.withColumn("split", split_column(table, stratify_by="y")).orderBy("row_id").toPandas()
+        return with_split(table, "split", stratify_by="y").orderBy("row_id").toPandas()
 
     frame = split(rows)
     assert_is_stratified(frame.y, frame.split == "valid")
@@ -87,6 +87,20 @@ def test_split_is_exact_even_and_independent_of_layout(spark):
     assert frame.equals(split(rows.repartition(3, "y")))
 
 
+def test_any_number_of_classes_stays_stratified(spark):
+    rows = spark.range(12_000).selectExpr("id AS row_id", "id % 1200 AS y")
+    frame = with_split(rows, "split", stratify_by="y").toPandas()
+    assert set(frame.query("split == 'valid'").y.value_counts()) == {3}
+
+
+def test_more_than_a_hundred_classes_train_in_a_forest_of_chosen_depth(spark):
+    rows = spark.range(1_100).selectExpr("id AS row_id", "id % 11 AS a", "id % 10 AS b", "id % 110 AS y")
+    features = Features.of_all_columns(rows, "y").split(stratify=True).encode()
+    examples = estimators.Examples.of(features, has_classes=True)
+    hits = [estimators.forest_classification(examples, depth).where("label = prediction").count() for depth in (0, 4)]
+    assert hits[0] == 10 and hits[1] > 200
+
+
 def test_standardized_features(result, data_dir):
     scaled = result("standardize_features")
     assert scaled[["row_id", "churn", "split"]].equals(result("split_train_valid"))
@@ -210,37 +224,48 @@ def test_encoding_can_ignore_validation_rows(spark):
         (19, "id % 2", "id % 3"),
         (50, "1", "id % 3"),
         (50, "int(id > 24)", "id % 3"),
-        (50, "id % 2", "7"),
         (50, "id % 2", "2 * id"),
     ],
-    ids=["too few rows", "one class", "separable", "constant", "collinear"],
+    ids=["too few rows", "one class", "separable", "collinear"],
 )
 def test_no_odds_without_an_optimum(spark, rows, outcome, second):
     table = spark.range(rows).selectExpr(f"{outcome} AS y", "id AS a", f"{second} AS b")
     assert odds_ratios(table, "y", ["a", "b"]).count() == 0
 
 
-@pytest.mark.parametrize("class_count", [None, 2, 3])
-def test_small_models_learn_a_planted_signal_from_training_rows_only(class_count):
-    features = np.random.default_rng(3).normal(size=(400, 4))
-    signal, training = features[:, 0] + 2 * np.abs(features[:, 1]), np.arange(400) < 280
-    labels = pd.qcut(signal, class_count, labels=False).astype(float) if class_count else signal
-
-    def fit(known):
-        return fit_small_models(features.T.tolist(), known.tolist(), training.tolist(), class_count)
-
-    score = macro_f1 if class_count else r2
-    linear, forest, boosted = (score(labels[~training], np.array(found[2])[~training]) for found in fit(labels))
-    assert min(forest, boosted) > max(0.75, linear + 0.1)
-    assert fit(np.where(training, labels, 0.0)) == fit(labels)
-    if class_count == 2:
-        weights, _ = analysis.fit_logistic(features[training], labels[training], penalty=1)
-        np.testing.assert_allclose(fit(labels)[0][3], 1 / (1 + np.exp(-weights[0] - features @ weights[1:])), atol=1e-3)
+def test_a_constant_feature_leaves_the_odds_of_the_others_alone(spark):
+    table = spark.range(60).selectExpr("int(id % 3 = 0 OR id > 40) AS y", "id AS a", "7 AS b")
+    alone, beside = (rows_of(odds_ratios(table, "y", names).orderBy("rank")) for names in (["a"], ["b", "a"]))
+    assert beside[0] == alone[0] and (beside[1]["odds_ratio"], beside[1]["p_value"]) == (1, 1)
 
 
-def test_small_models_report_numbers_they_cannot_use():
-    fits = fit_small_models([[1.0, math.inf, 3.0]], [1.0, 2.0, 3.0], [True, True, False], None)
-    assert all(error and predictions is None for _, error, predictions, _ in fits)
+def test_document_models_learn_a_planted_signal_from_training_rows_only(spark):
+    features = np.random.default_rng(3).normal(size=(400, 4))
+    signal, training = features[:, 0] + 2 * np.abs(features[:, 1]), np.arange(400) < 280
+    truths = {count: pd.qcut(signal, count, labels=False).astype(float) if count else signal for count in (0, 2, 3)}
+    shared = {"features": features.T.tolist(), "is_training": training.tolist()}
+    rows = [
+        dict(shared, document_id=count + offset, classes=list(map(str, range(count))) or None, labels=known.tolist())
+        for count, labels in truths.items()
+        for offset, known in ((0, labels), (10, np.where(training, labels, 0.0)))
+    ]
+    rows.append(rows[0] | {"document_id": 99, "features": [[math.inf] * 400]})
+    schema = """document_id long, classes array<string>, features array<array<double>>, labels array<double>,
+        is_training array<boolean>"""
+    found = predict_examples(local_frame(spark, rows, schema)).toPandas().sort_values("row")
+    fits = {key: own for key, own in found.replace("logistic", "linear").groupby(["document_id", "model"])}
+
+    assert 99 not in set(found.document_id)
+    for count, labels in truths.items():
+        scores = {}
+        for model in ("linear", "forest", "boosted"):
+            predictions = fits[count, model].prediction.to_numpy()
+            scores[model] = (macro_f1 if count else r2)(labels[~training], predictions[~training])
+            np.testing.assert_allclose(fits[count + 10, model].prediction, predictions, atol=1e-9)
+        assert min(scores["forest"], scores["boosted"]) > max(0.75, scores["linear"] + 0.1), (count, scores)
+    weights, _ = analysis.fit_logistic(features[training], truths[2][training], penalty=1)
+    chances = 1 / (1 + np.exp(-weights[0] - features @ weights[1:]))
+    np.testing.assert_allclose(fits[2, "linear"].estimate, chances, atol=1e-6)
 
 
 def test_documents_are_split_and_scaled_like_large_tables(spark, data_dir):
