@@ -2,8 +2,9 @@
 
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -31,7 +32,7 @@ def _fold(text: str) -> str:
     return _LOOSE_ACCENTS.sub("", plain).replace("ς", "σ")
 
 
-def _keyword_matcher(searches: pa.Table) -> Callable[[pa.Table], pa.Table]:
+def _keyword_matcher(recent: int, searches: pa.Table) -> Callable[[pa.Table], pa.Table]:
     """One automaton finds all keywords at once, so a text is read once however many searches there are."""
     searching: dict[tuple[str, str], list[int]] = defaultdict(list)
     match_everything = []
@@ -44,14 +45,20 @@ def _keyword_matcher(searches: pa.Table) -> Callable[[pa.Table], pa.Table]:
         else:
             match_everything.append(index)
     automaton.make_automaton()
+    only_recent = {index for index, flag in enumerate(searches["only_recent"].to_pylist()) if flag}
 
     def match(documents: pa.Table) -> pa.Table:
-        document_indexes, search_indexes = [], []
+        # With the newest first, a search for recent documents is done after its first few matches.
+        documents = documents.sort_by([("created_at", "descending"), ("document_id", "descending")])
+        document_indexes, search_indexes, counts, done = [], [], Counter(), set()
         for index, texts in enumerate(documents.select(SEARCHED_FIELDS).to_pylist()):
             found = set(match_everything)
             for field, text in texts.items():
                 keywords = {keyword for _, keyword in automaton.iter(_fold(text))} if text and searching else ()
                 found.update(*(searching.get((field, keyword), ()) for keyword in keywords))
+            found -= done
+            counts.update(found & only_recent)
+            done.update(search for search in found & only_recent if counts[search] >= recent)
             document_indexes += [index] * len(found)
             search_indexes += found
         asked = searches.select(["request_id", "only_recent"]).take(pa.array(search_indexes, pa.int64()))
@@ -71,7 +78,7 @@ def search_documents(searches: DataFrame, documents: DataFrame, recent: int = RE
     searches = searches.select("request_id", "request_text", "search_scope", only_recent)
     schema = "request_id bigint, only_recent boolean, document_id bigint, title string, created_at timestamp_ntz"
     texts = documents.select("document_id", "created_at", *SEARCHED_FIELDS)
-    matches = materialize(scan_for_requests(texts, searches, _keyword_matcher, schema))
+    matches = materialize(scan_for_requests(texts, searches, partial(_keyword_matcher, recent), schema))
     complete = matches.where("NOT only_recent")
     complete = with_row_number(complete, "rank", newest_first(complete), per=["request_id"])
     by_age = [F.desc("created_at"), F.desc("document_id")]

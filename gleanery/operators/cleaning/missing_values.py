@@ -6,8 +6,9 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import concurrently, local_frame, spread
-from gleanery.functions.columns import ROW_ID, column, nan_to_null, other_columns, require_columns, text_columns
+from gleanery.errors import UnusableTableError
+from gleanery.execution import local_frame, spread
+from gleanery.functions.columns import ROW_ID, column, nan_to_null, other_columns, quoted, require_columns, text_columns
 from gleanery.functions.parsing import (
     DATE_LAYOUTS,
     is_plain_number,
@@ -29,7 +30,7 @@ from gleanery.operators.cleaning.missing_rules import (
     fill_text,
 )
 from gleanery.operators.cleaning.reports import before_and_after
-from gleanery.operators.common.column_stats import null_counts, value_counts
+from gleanery.operators.common.column_stats import aggregate_columns, value_counts
 from gleanery.operators.common.ordering import fill_from_neighbours
 from gleanery.operators.common.quantiles import column_medians
 
@@ -128,14 +129,22 @@ def plan_cleaning(
     """Decide the treatment: rows without a target go, then sparse columns, then each column is filled by its kind."""
     require_columns(table, order_by, *filter(None, [target, *required_columns]))
     names = other_columns(table, order_by)
+    if not names:
+        raise UnusableTableError("The table has no data columns.")
     kept = nan_to_null(table)
     if target:
         kept = kept.where(column(target).isNotNull())
-    before, decided = concurrently(
-        table.sparkSession, null_counts(table, names).collect, _decide(kept, names, rules).collect
-    )
+    is_kept = f"{quoted(target)} IS NOT NULL".replace("{", "{{").replace("}", "}}") if target else "true"
+    counts = {"row_count": "count(*)", "null_count": "count_if({0} IS NULL)", "kept_rows": f"count_if({is_kept})"}
+    counts["gaps"] = f"count_if({is_kept} AND {{0}} IS NULL)"
+    before = aggregate_columns(nan_to_null(table), names, **counts).collect()
     nulls_before = {row.column_name: row.null_count for row in before}
-    steps = [Step(**row.asDict()) for row in decided if row.action]
+    # Only the columns that have gaps and will stay need their distinct values counted.
+    with_gaps = [row for row in before if row.gaps]
+    sparse = [row for row in with_gaps if row.gaps / row.kept_rows >= rules.drop_threshold]
+    steps = [Step(row.column_name, DROP_COLUMN, row.gaps) for row in sparse]
+    if to_fill := [row.column_name for row in with_gaps if row not in sparse]:
+        steps += [Step(**row.asDict()) for row in _decide(kept, to_fill, rules).collect()]
     steps.sort(key=lambda step: (step.action != DROP_COLUMN, names.index(step.column_name)))
     numbers = {step.column_name: _as_number(kept, step.column_name) for step in steps if step.action == FILL_MEDIAN}
     medians = column_medians(kept.withColumns(numbers), list(numbers))

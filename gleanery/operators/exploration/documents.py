@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import arrays
-from gleanery.functions.inline_tables import value_texts
+from gleanery.functions.inline_tables import only_where, value_texts
 from gleanery.functions.text import text_array
 from gleanery.operators.cleaning.imputation import MISSING
 from gleanery.operators.cleaning.inline import outlier_count
+from gleanery.operators.common.quantiles import FENCE_FACTOR, QUARTILES
 from gleanery.operators.exploration import distributions, reports
 from gleanery.operators.exploration.comparisons import MAX_COMPARED_CLASSES
 from gleanery.operators.exploration.measures import NOT_MEASURES, TOP_MEASURES
@@ -50,6 +51,23 @@ def explore_csv_documents(documents: DataFrame) -> DataFrame:
     return entries.groupBy("document_id", "section", "column_name", "label").agg(F.avg("value").alias("value"))
 
 
+def with_box_stats(series: DataFrame) -> DataFrame:
+    """Add the ``BOX_METRICS`` and the ``value_count`` of each row's array ``numbers``. Rows without a number go."""
+    boxes = only_where(series.withColumn("numbers", F.array_compact("numbers")), F.array_size("numbers") > 0)
+    reach = f"{FENCE_FACTOR}D * (q[2] - q[0])"
+    boxes = boxes.withColumn("q", arrays.quantiles("numbers", list(QUARTILES.values())))
+    boxes = boxes.withColumn("inside", F.expr(f"filter(numbers, x -> x >= q[0] - {reach} AND x <= q[2] + {reach})"))
+    figures = "q[0]", "q[1]", "q[2]", "array_min(inside)", "array_max(inside)", "bigint(size(numbers) - size(inside))"
+    boxes = boxes.withColumns(dict(zip(distributions.BOX_METRICS, map(F.expr, figures))))
+    return boxes.withColumn("value_count", F.size("numbers").cast("bigint")).drop("q", "inside")
+
+
+def csv_box_stats(documents: DataFrame) -> DataFrame:
+    """The box-plot statistics of every measure of every readable CSV document."""
+    measures = _choose(classified_documents(documents)).select("document_id", F.explode_outer("measures"))
+    return with_box_stats(measures.selectExpr("document_id", "col.name AS column_name", "col.numbers")).drop("numbers")
+
+
 def _choose(tables: DataFrame) -> DataFrame:
     is_other = "NOT c.name <=> target.name"
     is_category = f"c.stats.kind = '{roles.CATEGORICAL}' AND c.stats.distinct_count <= {reports.MAX_CATEGORY_VALUES}"

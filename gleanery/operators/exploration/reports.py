@@ -1,13 +1,13 @@
 """Whole exploration reports, in long form so that one table holds the data of every chart."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gleanery.execution import concurrently, local_frame, settle, spread
+from gleanery.execution import concurrently, local_frame, settle, spread, stage
 from gleanery.functions.columns import ROW_ID, column, look_up, melt
 from gleanery.operators.cleaning.imputation import as_category
 from gleanery.operators.exploration import distributions
@@ -42,7 +42,8 @@ class Exploration:
 class _Choice:
     """The columns that a report looks at. A section whose columns are missing is skipped."""
 
-    target: Row | None
+    target: str | None
+    task: str | None
     target_is_continuous: bool
     measures: list[str]
     features: list[str]
@@ -57,14 +58,37 @@ def explore(table: DataFrame, key: str = ROW_ID) -> Exploration:
     typed, profile = classified.conversions.apply(table.drop(key)), settle(classified.profile)
     candidates = settle(recommend_targets(profile))
     choice = _choose(typed, profile.collect(), candidates.where("rank = 1").first())
+    chosen, choice, names = _by_position(typed, choice)
     boxes, *sections = concurrently(
-        spark, lambda: settle(distributions.box_stats(typed, choice.features)), *_sections(typed, choice)
+        spark, lambda: settle(distributions.box_stats(chosen, choice.features)), *_sections(chosen, choice)
     )
     sections.append(_section("outliers", boxes.where("q3 > q1"), "column_name", "''", "outliers"))
     report = reduce(DataFrame.union, sections, local_frame(spark, [], _REPORT_SCHEMA))
+    name = look_up(names).cast("string")
+    label = F.when(F.col("section") == "correlation", look_up(names, "label")).otherwise(F.col("label"))
+    report = report.withColumns({"column_name": name, "label": label})
+    boxes = boxes.withColumn("column_name", name)
     return Exploration(report, table_overview(typed, profile), profile, candidates, boxes)
 
 
+def _by_position(typed: DataFrame, choice: _Choice) -> tuple[DataFrame, _Choice, dict[str, str]]:
+    """Stage the chosen columns, so that they are parsed only once, under names that no helper column has.
+
+    Also returns the choice in these names, and the real name for each.
+    """
+    single = {part: getattr(choice, part) for part in ("target", "category", "date", "weekday")}
+    used = dict.fromkeys([*choice.measures, *filter(None, single.values())] or typed.columns[:1])
+    slots = {name: f"c{no}" for no, name in enumerate(used)}
+    renamed = replace(
+        choice,
+        measures=[slots[name] for name in choice.measures],
+        features=[slots[name] for name in choice.features],
+        **{part: slots.get(name) for part, name in single.items()},
+    )
+    staged = stage(typed.select(*(column(name).alias(slot) for name, slot in slots.items())))
+    return staged, renamed, {slot: name for name, slot in slots.items()}
+
+
 def _choose(typed: DataFrame, profile: list[Row], target: Row | None) -> _Choice:
     profile = sorted(profile, key=lambda row: row.position)
     target_name = target.column_name if target else None
@@ -80,7 +104,8 @@ def _choose(typed: DataFrame, profile: list[Row], target: Row | None) -> _Choice
         return row.kind == roles.NUMERIC and row.distinct_count > distributions.TOP_TARGET_VALUES
 
     return _Choice(
-        target=target,
+        target=target_name,
+        task=target.task if target else None,
         target_is_continuous=any(row.column_name == target_name and is_continuous(row) for row in profile),
         measures=measures,
         features=[name for name in measures if name != target_name][:LEADING_FEATURES],
@@ -100,8 +125,7 @@ def _means_section(name: str, means: DataFrame, measures: Sequence[str]) -> Data
 
 def _sections(table: DataFrame, choice: _Choice) -> Iterator[Callable[[], DataFrame]]:
     """A builder for each section that applies."""
-    target = choice.target.column_name if choice.target else None
-    leading = choice.measures[:LEADING_MEASURES]
+    target, leading = choice.target, choice.measures[:LEADING_MEASURES]
 
     def histograms() -> DataFrame:
         bins = dict.fromkeys(choice.features, distributions.FEATURE_BINS)
@@ -115,7 +139,7 @@ def _sections(table: DataFrame, choice: _Choice) -> Iterator[Callable[[], DataFr
         return _section(name, distributions.top_values(rows, limits), "column_name", "value", "row_count")
 
     def relation() -> DataFrame:
-        if choice.target.task == roles.REGRESSION:
+        if choice.task == roles.REGRESSION:
             strongest = top_target_correlations(table, target, choice.measures)
             return _section("relation", strongest, "column_name", "''", "abs(r)")
         compared = choice.features[:LEADING_MEASURES]

@@ -7,16 +7,10 @@ from gleanery.errors import UnusableTableError
 from gleanery.execution import materialize
 from gleanery.functions import arrays
 from gleanery.functions.columns import quoted
-from gleanery.functions.inline_tables import explode_cells, null_cells, per_column, row_count, transpose, value_texts
+from gleanery.functions.inline_tables import explode_cells, per_column, row_count, transpose
 from gleanery.functions.names import inferred_name, is_csv_title
 from gleanery.functions.text import containing_any, non_empty, squash, text_array
-from gleanery.operators.cleaning.inline import (
-    coerce_inline_types,
-    null_impossible_zeros,
-    outlier_count,
-    with_median_for_nulls,
-)
-from gleanery.operators.cleaning.preprocess import AUDITED_OUTLIER_COLUMNS
+from gleanery.operators.cleaning.inline import coerce_inline_types
 from gleanery.operators.profiling import roles
 from gleanery.operators.profiling.columns import RECOMMENDED_TARGETS
 from gleanery.operators.profiling.statistics import PREVIEWED_COLUMNS
@@ -121,27 +115,22 @@ def classify_csv_columns(documents: DataFrame) -> DataFrame:
     )
 
 
-def audit_csv_documents(documents: DataFrame) -> DataFrame:
-    """What preprocessing would have to repair in every readable CSV document.
-
-    Outliers are counted in the leading numeric columns, after impossible zeros have been replaced.
-    """
-
-    def basis(column: Column) -> Column:
-        return F.when(column["no_zeros"], with_median_for_nulls(column["numbers"])).otherwise(column["numbers"])
-
-    typed = coerce_inline_types(csv_documents(documents).select("document_id", "table"))
-    checked = null_impossible_zeros(per_column(typed, cells=value_texts))
-    leading = F.expr(f"slice(filter(table, c -> c.numbers IS NOT NULL), 1, {AUDITED_OUTLIER_COLUMNS})")
-    outliers = F.transform(F.transform(leading, basis), outlier_count)
-    distinct_rows = F.size(arrays.first_occurrences(transpose(F.col("table.cells"))))
-    return checked.select(
+def explain_target_candidates(documents: DataFrame) -> DataFrame:
+    """The recommended targets of every readable CSV document, each with the keywords and reasons behind its score."""
+    best = arrays.take("table.stats", F.transform(_target_positions(RECOMMENDED_TARGETS), lambda place: place - 1))
+    ranked = classified_documents(documents).select("document_id", F.posexplode_outer(best).alias("pos", "stats"))
+    stats = F.col("stats")
+    return ranked.dropna(subset="pos").select(
         "document_id",
-        row_count().cast("bigint").alias("row_count"),
-        null_cells().alias("null_cells"),
-        arrays.total("table.zeros").alias("sentinel_zeros"),
-        (row_count() - distinct_rows).cast("bigint").alias("duplicate_rows"),
-        arrays.total(F.array_compact(outliers)).alias("iqr_outliers"),
+        (F.col("pos") + 1).alias("rank"),
+        "stats.column_name",
+        roles.target_score(stats).alias("score"),
+        roles.task(stats).alias("task"),
+        stats["distinct_count"].cast("bigint").alias("distinct_count"),
+        (stats["row_count"] - stats["value_count"]).cast("bigint").alias("null_count"),
+        roles.target_keywords(stats).alias("keywords"),
+        roles.target_reasons(stats).alias("reasons"),
+        (F.col("pos") == 0).alias("is_recommended"),
     )
 
 
@@ -175,32 +164,37 @@ def profile_csv_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def detect_domain(documents: DataFrame) -> DataFrame:
-    """The subject of every readable CSV document, with the number of churn and heart columns it has."""
+def with_domain(tables: DataFrame) -> DataFrame:
+    """Add the ``domain`` of CSV documents with an inline ``table``, and how many churn and heart columns each has."""
     names = F.col("table.name")
     shown_name = F.lower(F.coalesce(non_empty("display_name"), inferred_name("title", names)))
 
     def hits(typical: list[str]) -> Column:
         return F.array_size(F.array_intersect(F.transform(names, squash), F.expr(text_array(typical))))
 
-    evidence = csv_documents(documents).select(
-        "document_id",
-        shown_name.alias("shown_name"),
-        F.lower("title").alias("title"),
-        hits(CHURN_COLUMNS).alias("churn_hits"),
-        hits(HEART_COLUMNS).alias("heart_hits"),
-        F.arrays_overlap(F.transform(names, F.lower), F.lit(WEATHER_COLUMNS)).alias("has_weather_column"),
+    evidence = tables.withColumns(
+        {
+            "_shown_name": shown_name,
+            "churn_hits": hits(CHURN_COLUMNS),
+            "heart_hits": hits(HEART_COLUMNS),
+            "_has_weather_column": F.arrays_overlap(F.transform(names, F.lower), F.lit(WEATHER_COLUMNS)),
+        }
     )
 
     def named(text: str, domain: str) -> Column:
         return F.expr(containing_any(text, DOMAIN_KEYWORDS[domain]))
 
     domain = (
-        F.when((F.col("churn_hits") >= MIN_TYPICAL_COLUMNS) | named("shown_name", "churn"), "churn")
-        .when((F.col("heart_hits") >= MIN_TYPICAL_COLUMNS) | named("shown_name", "heart"), "heart")
-        .when(F.col("has_weather_column") | named("title", "weather"), "weather")
-        .when(named("title", "subway"), "subway")
-        .when(named("title", "real_estate"), "real_estate")
+        F.when((F.col("churn_hits") >= MIN_TYPICAL_COLUMNS) | named("_shown_name", "churn"), "churn")
+        .when((F.col("heart_hits") >= MIN_TYPICAL_COLUMNS) | named("_shown_name", "heart"), "heart")
+        .when(F.col("_has_weather_column") | named("lower(title)", "weather"), "weather")
+        .when(named("lower(title)", "subway"), "subway")
+        .when(named("lower(title)", "real_estate"), "real_estate")
         .otherwise("generic")
     )
-    return evidence.select("document_id", domain.alias("domain"), "churn_hits", "heart_hits")
+    return evidence.withColumn("domain", domain).drop("_shown_name", "_has_weather_column")
+
+
+def detect_domain(documents: DataFrame) -> DataFrame:
+    """The subject of every readable CSV document, with the number of churn and heart columns it has."""
+    return with_domain(csv_documents(documents)).select("document_id", "domain", "churn_hits", "heart_hits")

@@ -19,13 +19,30 @@ IDENTIFIER_ENDINGS = ("id", "no")
 # Whole names, and parts of names, that suggest something worth predicting.
 TARGET_NAMES = ("y", "targety")
 TARGET_KEYWORDS = (
-    "target", "label", "class", "outcome", "result", "status", "flag", "return", "churn", "survived", "disease",
-    "default", "fraud", "success", "price", "amount", "sales", "revenue", "score", "rating", "value",
+    "target", "label", "class", "outcome", "result", "status", "flag", "return", "returned", "churn", "survived",
+    "disease", "default", "fraud", "success", "price", "amount", "sales", "revenue", "score", "rating", "value",
 )
 
+# What speaks for or against a column as a target, and by how much.
+REASON_POINTS = {"keyword": 8, "binary": 5, "few_classes": 3, "continuous": 2, "last_column": 2, "mostly_distinct": -4}
+
 _NAME = "translate(lower(c.column_name), '_ ', '')"
 _DISTINCT_SHARE = "try_divide(c.distinct_count, c.row_count)"
 _IS_QUANTITY = f"c.kind = '{NUMERIC}' AND (c.distinct_count > 10 OR {_DISTINCT_SHARE} > 0.2)"
+_HAS_TARGET_NAME = f"array_contains({text_array(TARGET_NAMES)}, {_NAME})"
+# The reason, if any, that a column's name, its values and its place each give.
+_REASONS = (
+    f"""CASE
+        WHEN {_HAS_TARGET_NAME} OR {containing_any(_NAME, TARGET_KEYWORDS)} THEN 'keyword'
+        WHEN {_DISTINCT_SHARE} > 0.8 THEN 'mostly_distinct'
+    END""",
+    f"""CASE
+        WHEN c.distinct_count = 2 THEN 'binary'
+        WHEN {_IS_QUANTITY} THEN 'continuous'
+        WHEN c.distinct_count <= least(20, greatest(3, c.row_count DIV 3)) THEN 'few_classes'
+    END""",
+    "if(c.is_last, 'last_column', null)",
+)
 
 
 def role(stats: Column) -> Column:
@@ -49,17 +66,22 @@ def task(stats: Column) -> Column:
     return bind(stats, f"c -> if({_IS_QUANTITY}, '{REGRESSION}', '{CLASSIFICATION}')")
 
 
+def _points(reasons: str) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {points}" for name, points in REASON_POINTS.items())
+    return f"CASE {reasons} {cases} ELSE 0 END"
+
+
+def target_reasons(stats: Column) -> Column:
+    """The ``REASON_POINTS`` that apply to a usable column, in that order."""
+    return bind(stats, f"c -> array_intersect({text_array(REASON_POINTS)}, array({', '.join(_REASONS)}))")
+
+
+def target_keywords(stats: Column) -> Column:
+    """The keywords in a column's name, in code point order. ``y`` counts only in the ``TARGET_NAMES``."""
+    contained = f"filter({text_array(sorted(TARGET_KEYWORDS))}, keyword -> contains({_NAME}, keyword))"
+    return bind(stats, f"c -> concat({contained}, if({_HAS_TARGET_NAME}, array('y'), array()))")
+
+
 def target_score(stats: Column) -> Column:
     """How likely a usable column is what its table is meant to predict. Only scores above 0 are candidates."""
-    name_points = f"""CASE
-        WHEN array_contains({text_array(TARGET_NAMES)}, {_NAME}) OR {containing_any(_NAME, TARGET_KEYWORDS)} THEN 8
-        WHEN {_DISTINCT_SHARE} > 0.8 THEN -4
-        ELSE 0
-    END"""
-    value_points = f"""CASE
-        WHEN c.distinct_count = 2 THEN 5
-        WHEN {_IS_QUANTITY} THEN 2
-        WHEN c.distinct_count <= least(20, greatest(3, c.row_count DIV 3)) THEN 3
-        ELSE 0
-    END"""
-    return bind(stats, f"c -> {name_points} + {value_points} + if(c.is_last, 2, 0)")
+    return bind(stats, f"c -> {' + '.join(map(_points, _REASONS))}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.execution import spread
 from gleanery.jobs import catalog as jobs
-from gleanery.operators.catalog import lineage, listing, names, search
+from gleanery.operators.catalog import filtering, lineage, listing, names, search
 from gleanery.operators.catalog.categories import requested_categories
 from gleanery.plans.workspace import new_warehouse
 from gleanery.sources.tables import read_table
@@ -41,6 +41,13 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_documents(requests.where("request_kind = 'search'"), spread(documents))
 
 
+def filter_document_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's list as each standing search's category and keyword narrow it down."""
+    documents, requests = _documents_and(spark, data_dir, "user_requests")
+    searches, categories = requests.where("request_kind = 'search'"), read_table(spark, data_dir, "categories")
+    return filtering.filter_document_list(searches, spread(documents), categories)
+
+
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable name for every document."""
     return names.display_names(read_table(spark, data_dir, "library_docs"))

@@ -9,10 +9,11 @@ from gleanery.functions.columns import ROW_ID, look_up, melt
 from gleanery.jobs import tables
 from gleanery.operators.cleaning import date_gaps, duplicates, encoding, outliers
 from gleanery.operators.cleaning.coercion import infer_conversions
+from gleanery.operators.exploration.domains import SUBJECTS
 from gleanery.sources.tables import read_table
 
 # The categories that arrive as indicator columns, each with the value that all zeros stand for.
-SUBSCRIBER_BASELINES = {"payment_method": "Bank Transfer", "region": "East"}
+SUBSCRIBER_BASELINES = SUBJECTS["churn"].baselines
 
 # The columns that readers of the cleaned readings can count on, if only as nulls. The two sparse ones are not promised.
 CLEANED_READINGS = """

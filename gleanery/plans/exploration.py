@@ -9,14 +9,12 @@ from gleanery.operators.cleaning.coercion import Conversions, coerce_types
 from gleanery.operators.cleaning.encoding import decode_one_hot
 from gleanery.operators.cleaning.imputation import as_category, sentinels_to_null
 from gleanery.operators.exploration import comparisons, correlation, distributions, documents, measures, reports, trends
-from gleanery.plans.cleaning import SUBSCRIBER_BASELINES
+from gleanery.operators.exploration.domains import SUBJECTS, domain_reports
 from gleanery.sources.tables import read_table
 
 LEADING_MEASURES = ["temperature", "humidity", "wind_speed"]
 LEADING_FEATURES = [*LEADING_MEASURES, "precipitation"]
-EXAM_MEASURES = ["age", "maxhr", "oldpeak", "cholesterol"]
-EXAM_FINDINGS = ["chestpaintype", "st_slope"]
-CHURN_MEASURES = ["age", "calls", "monthly_charge"]
+CHURN, HEART = SUBJECTS["churn"], SUBJECTS["heart"]
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +22,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measured_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentinels_to_null(read_table(spark, data_dir, "heart_exams"), ["cholesterol"])
+    return sentinels_to_null(read_table(spark, data_dir, "heart_exams"), HEART.unmeasured_zeros)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of four examination measures, for patients with and without disease."""
-    return distributions.box_stats(_measured_exams(spark, data_dir), EXAM_MEASURES, by="heartdisease")
+    return distributions.box_stats(_measured_exams(spark, data_dir), HEART.measures, by="heartdisease")
 
 
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +56,7 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of two findings, ranked by their rate of disease."""
-    return comparisons.rate_by_category(read_table(spark, data_dir, "heart_exams"), EXAM_FINDINGS, "heartdisease")
+    return comparisons.rate_by_category(read_table(spark, data_dir, "heart_exams"), HEART.categories, "heartdisease")
 
 
 def means_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +110,20 @@ def explore_csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who leaves: class sizes, spreads, rates by group, correlations and odds ratios."""
-    subscribers = decode_one_hot(read_table(spark, data_dir, "subscribers"), SUBSCRIBER_BASELINES)
-    return reports.outcome_report(subscribers, "churn", CHURN_MEASURES, list(SUBSCRIBER_BASELINES))
+    subscribers = decode_one_hot(read_table(spark, data_dir, "subscribers"), CHURN.baselines)
+    return reports.outcome_report(subscribers, "churn", CHURN.measures, CHURN.categories)
 
 
 def heart_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is ill: class sizes, spreads, rates by finding, correlations and odds ratios."""
-    return reports.outcome_report(_measured_exams(spark, data_dir), "heartdisease", EXAM_MEASURES, EXAM_FINDINGS)
+    return reports.outcome_report(_measured_exams(spark, data_dir), "heartdisease", HEART.measures, HEART.categories)
+
+
+def domain_eda_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn or heart report for every CSV document of the catalog that is on one of these subjects."""
+    return domain_reports(spread(read_table(spark, data_dir, "library_docs")))
+
+
+def csv_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of the measures of every readable CSV document."""
+    return documents.csv_box_stats(spread(read_table(spark, data_dir, "library_docs")))

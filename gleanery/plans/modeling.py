@@ -9,7 +9,7 @@ from gleanery.jobs import modeling, tables
 from gleanery.operators.modeling import estimators, metrics, odds, task
 from gleanery.operators.modeling.estimators import Examples
 from gleanery.operators.modeling.features import SPLIT, Features
-from gleanery.plans.exploration import CHURN_MEASURES
+from gleanery.plans.exploration import CHURN
 from gleanery.plans.workspace import new_warehouse
 from gleanery.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How age, calls and monthly charge shift the odds of leaving."""
-    return odds.odds_ratios(read_table(spark, data_dir, "subscribers"), "churn", CHURN_MEASURES)
+    return odds.odds_ratios(read_table(spark, data_dir, "subscribers"), CHURN.outcome, CHURN.measures)
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:

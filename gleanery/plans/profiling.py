@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.execution import spread
 from gleanery.functions.columns import ROW_ID
-from gleanery.operators.profiling import columns, documents, missing, statistics
+from gleanery.operators.profiling import audits, columns, documents, missing, statistics
 from gleanery.sources.tables import read_table
 
 
@@ -70,7 +70,22 @@ def classify_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps, impossible zeros, repeats and outliers of every readable CSV document."""
-    return documents.audit_csv_documents(_documents(spark, data_dir))
+    return audits.audit_csv_documents(_documents(spark, data_dir))
+
+
+def audit_csv_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flaws of every readable CSV document before and after it is cleaned."""
+    return audits.audit_csv_cleaning(_documents(spark, data_dir))
+
+
+def worst_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten columns with the most gaps in every readable CSV document."""
+    return audits.worst_csv_columns(_documents(spark, data_dir))
+
+
+def explain_target_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each CSV document's prediction targets are recommended."""
+    return documents.explain_target_candidates(_documents(spark, data_dir))
 
 
 def detect_domain(spark: SparkSession, data_dir: str) -> DataFrame:

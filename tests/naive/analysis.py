@@ -10,8 +10,9 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 
+from gleanery.operators.exploration.measures import NOT_MEASURES
 from tests.naive import values as v
-from tests.naive.documents import csv_tables, overview, typed_columns
+from tests.naive.documents import csv_tables, detect_domain, overview, typed_columns
 from tests.support import stored_rows
 
 
@@ -186,21 +187,68 @@ def explore_csv_documents(data):
         yield from (v.pick(document, "document_id") | row for row in _exploration(typed_columns(table)))
 
 
+def _without_zeros(table):
+    """The typed columns, and the numeric ones without their impossible zeros."""
+    typed = typed_columns(table)
+    numbers = {name: values for name, (kind, values) in typed.items() if kind == "numeric"}
+    is_heart = set(map(v.squash, table)) >= {"age", "cholesterol", "maxhr", "heartdisease"}
+    no_zeros = [name for name in numbers if is_heart and name.lower() in ("cholesterol", "restingbp")]
+    measured = {name: [value or None for value in numbers[name]] for name in no_zeros}
+    basis = numbers | {name: v.filled(values, v.median(values)) for name, values in measured.items()}
+    return {name: values for name, (_, values) in typed.items()}, numbers | measured, basis
+
+
 def audit_csv_documents(data):
     for document, table in csv_tables(data):
-        typed = typed_columns(table)
-        numbers, zeros = {name: values for name, (kind, values) in typed.items() if kind == "numeric"}, 0
-        if set(map(v.squash, table)) >= {"age", "cholesterol", "maxhr", "heartdisease"}:
-            for name in [name for name in numbers if name.lower() in ("cholesterol", "restingbp")]:
-                zeros, measured = zeros + numbers[name].count(0), [value or None for value in numbers[name]]
-                numbers[name] = v.filled(measured, v.median(measured))
+        columns, numbers, basis = _without_zeros(table)
         yield v.pick(document, "document_id") | {
             "row_count": v.height(table),
-            "null_cells": sum(values.count(None) for _, values in typed.values()),
-            "sentinel_zeros": zeros,
-            "duplicate_rows": v.height(table) - len(set(zip(*(values for _, values in typed.values())))),
-            "iqr_outliers": sum(_outliers(values) or 0 for values in list(numbers.values())[:4]),
+            "null_cells": sum(values.count(None) for values in columns.values()),
+            "sentinel_zeros": sum(numbers[name].count(None) - columns[name].count(None) for name in numbers),
+            "duplicate_rows": v.height(table) - len(set(zip(*columns.values()))),
+            "iqr_outliers": sum(_outliers(values) or 0 for values in basis.values()),
+        }
+
+
+def audit_csv_cleaning(data):
+    for before, (_, table) in zip(audit_csv_documents(data), csv_tables(data)):
+        columns, numbers, basis = _without_zeros(table)
+        cleaned = v.keep_rows(columns | numbers, v.first_of_equal_rows(columns.values()))
+        for name, values in cleaned.items():
+            cleaned[name] = v.filled(values, v.median(values) if name in numbers else "missing")
+            if name in numbers and _outliers(basis[name]) is not None:
+                cleaned[name] = np.clip(cleaned[name], *_fences(pd.Series(v.present(basis[name])))).tolist()
+        after = dict.fromkeys(["sentinel_zeros", "iqr_outliers"], 0) | {
+            "row_count": v.height(cleaned),
+            "null_cells": sum(values.count(None) for values in cleaned.values()),
+            "duplicate_rows": v.height(cleaned) - len(set(zip(*cleaned.values()))),
         }
+        for item, count in after.items():
+            yield {"document_id": before["document_id"], "item": item, "before": before[item], "after": count}
+
+
+def worst_csv_columns(data):
+    for document, table in csv_tables(data):
+        columns, numbers, _ = _without_zeros(table)
+        gaps = +Counter({name: values.count(None) for name, values in (columns | numbers).items()})
+        for rank, (name, count) in enumerate(gaps.most_common(10), start=1):
+            share = count / v.height(table)
+            found = {"rank": rank, "column_name": name, "missing_count": count, "missing_share": share}
+            yield v.pick(document, "document_id") | found
+
+
+def _box(values):
+    inside = values[values.between(*_fences(values))]
+    box = dict(zip(["q1", "median", "q3"], values.quantile([0.25, 0.5, 0.75])))
+    return box | {"low_whisker": inside.min(), "high_whisker": inside.max(), "outliers": len(values) - len(inside)}
+
+
+def csv_box_stats(data):
+    for document, table in csv_tables(data):
+        numbers = {name: values for name, (kind, values) in typed_columns(table).items() if kind == "numeric"}
+        for name in [name for name in numbers if name.lower() not in NOT_MEASURES] or numbers:
+            if len(values := pd.Series(v.present(numbers[name]))):
+                yield v.pick(document, "document_id") | {"column_name": name, "value_count": len(values)} | _box(values)
 
 
 def fit_logistic(features, labels, penalty):
@@ -216,11 +264,21 @@ def fit_logistic(features, labels, penalty):
 
 def _odds(frame, outcome, features):
     complete = frame[frame[outcome].isin([0, 1])].dropna(subset=features)
-    values = complete[features].to_numpy(float)
-    weights, hessian = fit_logistic((values - values.mean(0)) / values.std(0), complete[outcome].to_numpy(float), 0)
-    rows = []
-    for name, weight, error in zip(features, weights[1:], np.sqrt(np.diag(np.linalg.inv(hessian)))[1:]):
-        p = 2 * NormalDist().cdf(-abs(weight / error))
+    if len(complete) < 20 or complete[outcome].nunique() < 2:
+        return []
+    varying = [name for name in features if complete[name].nunique() > 1]
+    values, labels = complete[varying].to_numpy(float), complete[outcome].to_numpy(float)
+    try:
+        with np.errstate(all="ignore"):
+            weights, hessian = fit_logistic((values - values.mean(0)) / values.std(0), labels, 0)
+        if not np.linalg.eigvalsh(hessian)[0] > 1e-8:
+            return []
+    except np.linalg.LinAlgError:
+        return []
+    fitted, rows = dict(zip(varying, zip(weights[1:], np.sqrt(np.diag(np.linalg.inv(hessian)))[1:]))), []
+    for name in features:
+        weight, error = fitted.get(name, (0.0, None))
+        p = 2 * NormalDist().cdf(-abs(weight / (error or 1)))
         estimate = {"feature": name, "coefficient": weight, "odds_ratio": math.exp(weight), "std_error": error}
         rows.append(estimate | {"p_value": round(p, 4), "is_significant": p < 0.05})
     return [row | {"rank": rank} for rank, row in enumerate(sorted(rows, key=lambda row: row["p_value"]), start=1)]
@@ -236,15 +294,14 @@ def _outcome_report(frame, outcome, measures, categories):
         sizes = {"rows": len(rows), "share": len(rows) / len(frame)}
         entries += [("class", outcome, label, *entry) for entry in sizes.items()]
         for name in measures:
-            values = rows[name].dropna()
-            inside = values[values.between(*_fences(values))]
-            box = dict(zip(["q1", "median", "q3"], values.quantile([0.25, 0.5, 0.75])))
-            box |= {"low_whisker": inside.min(), "high_whisker": inside.max(), "outliers": len(values) - len(inside)}
-            entries += [("box", name, label, *entry) for entry in box.items()]
+            if len(values := rows[name].dropna()):
+                entries += [("box", name, label, *entry) for entry in _box(values).items()]
     for name in categories:
         entries += [("rate", name, label, "rate", rate) for label, rate in frame.groupby(name)[outcome].mean().items()]
     for a, b in itertools.product([*measures, outcome], repeat=2):
-        entries.append(("correlation", a, b, "r", frame[a].corr(frame[b])))
+        both = frame.dropna(subset=[a, b])
+        varies = min(both[a].nunique(), both[b].nunique()) > 1
+        entries.append(("correlation", a, b, "r", both[a].corr(both[b]) if varies else np.nan))
     for row in _odds(frame, outcome, measures):
         entries += [("odds", row["feature"], "", metric, row[metric]) for metric in ("odds_ratio", "p_value")]
     return _as_rows(["section", "subject", "label", "metric", "value"], entries)
@@ -262,3 +319,40 @@ def heart_eda_report(data):
     frame = pd.DataFrame(_load(data, "heart_exams")[1]).replace({"cholesterol": {0: np.nan}})
     measures = ["age", "maxhr", "oldpeak", "cholesterol"]
     return _outcome_report(frame, "heartdisease", measures, ["chestpaintype", "st_slope"])
+
+
+def _subject_frame(typed, names):
+    """The named columns of a document, with the categories that only indicator columns give."""
+    found = {name: own for name in names for key, own in reversed(typed.items()) if v.squash(key) == v.squash(name)}
+    for name, baseline in {"payment_method": "Bank Transfer", "region": "East"}.items():
+        flags = {key[len(name) + 1 :]: own for key, own in typed.items() if key.lower().startswith(f"{name}_")}
+        if name in names and name not in found and len(flags) > 1:
+            numbers = (own if kind == "numeric" else list(map(v.number, own)) for kind, own in flags.values())
+            numbers = [v.filled(own, 0) for own in numbers]
+            labels = [baseline, *flags]
+            found[name] = "categorical", [labels[np.argmax([0, *row])] for row in zip(*numbers)]
+    return found
+
+
+def domain_eda_reports(data):
+    subjects = {
+        "churn": (["churn", "age", "calls", "monthly_charge"], ["payment_method", "region"]),
+        "heart": (
+            ["heartdisease", "age", "maxhr", "oldpeak", "cholesterol"],
+            ["chestpaintype", "exerciseangina", "st_slope"],
+        ),
+    }
+    for found, (_, table) in zip(detect_domain(data), csv_tables(data)):
+        wanted = subjects.get(found["domain"], ([], []))
+        numeric, categorical = (_subject_frame(typed_columns(table), names) for names in wanted)
+        frame = pd.DataFrame({name: own for name, (kind, own) in numeric.items() if kind == "numeric"}, dtype=float)
+        if frame.empty or frame.columns[0] not in ("churn", "heartdisease") or not frame.iloc[:, 0].isin([0, 1]).any():
+            continue
+        if "chestpaintype" in categorical:
+            categorical.pop("exerciseangina", None)
+        outcome, *measures = frame.columns
+        frame = frame.replace({"cholesterol": {0: np.nan}})
+        for name, (kind, own) in categorical.items():
+            frame[name] = [f"{cell:g}" if kind == "numeric" and cell is not None else cell for cell in own]
+        for row in _outcome_report(frame, outcome, measures, categorical):
+            yield v.pick(found, "document_id", "domain") | row

@@ -139,6 +139,46 @@ def classify_csv_columns(data):
             yield {"document_id": document["document_id"], **row, "target_rank": ranks.get(column["position"])}
 
 
+def explain_target_candidates(data):
+    for document, table in csv_tables(data):
+        for rank, column in enumerate(v.best_targets(v.profile(typed_columns(table))), start=1):
+            name, u, n = v.squash(column["column_name"]), column["distinct_count"], v.height(table)
+            keywords = sorted(word for word in [*v.TARGET_LIKE.split("|"), "returned"] if word in name)
+            keywords += ["y"] * (name in ("y", "targety"))
+            applies = {
+                "keyword": keywords,
+                "binary": u == 2,
+                "few_classes": column["task"] == "classification" and 2 < u <= min(20, max(3, n // 3)),
+                "continuous": column["task"] == "regression" and u > 2,
+                "last_column": column["position"] == len(table),
+                "mostly_distinct": not keywords and u * 5 > n * 4,
+            }
+            yield v.pick(column, "column_name", "score", "task", "distinct_count", "null_count") | {
+                "document_id": document["document_id"],
+                "rank": rank,
+                "keywords": keywords,
+                "reasons": [reason for reason in applies if applies[reason]],
+                "is_recommended": rank == 1,
+            }
+
+
+def filter_document_list(data):
+    categories = {row["category_id"]: row["category_name"] for row in stored_rows(data, "categories")}
+    listed = [
+        document | names | {"category_name": categories.get(document["category_id"], "카테고리 없음")}
+        for document, names in zip(_documents(data), display_names(data))
+    ]
+    listed.sort(key=lambda row: (str(row["created_at"] or ""), row["document_id"]), reverse=True)
+    texts = ["{shown_name} {title} {category_name} {content}".format(**row).lower() for row in listed]
+    for request in (row for row in stored_rows(data, "user_requests") if row["request_kind"] == "search"):
+        keyword, seen = (request["request_text"] or "").strip().lower(), Counter()
+        for row, text in zip(listed, texts):
+            if keyword in text and request["category_id"] in (None, 0, row["category_id"]):
+                seen[row["category_id"]] += 1
+                places = {"position": seen.total(), "category_position": seen[row["category_id"]]}
+                yield v.pick(request, "request_id") | v.pick(row, "document_id", "shown_name", "category_name") | places
+
+
 def infer_task(data):
     for (document, table), profile in zip(csv_tables(data), profile_csv_documents(data)):
         known = (name for wanted in ("churn", "heartdisease") for name in table if v.squash(name) == wanted)

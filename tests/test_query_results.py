@@ -1,14 +1,14 @@
 """Every query with an exact result equals its SQL statement or its brute-force version, on ordinary and odd rows."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from gleanery.plans.directory import named_queries
 from gleanery.plans.sql import duckdb_statements
 from tests.naive import analysis, documents, ingestion
-from tests.support import assert_same_rows, duckdb_rows, rows_of
+from tests.support import assert_same_rows, duckdb_rows, event_reader, rows_of
 
 QUERIES, STATEMENTS = named_queries(), duckdb_statements()
 BRUTE_FORCE = vars(ingestion) | vars(documents) | vars(analysis)
@@ -23,13 +23,17 @@ def folders(data_dir, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def results(spark, folders, request):
+def events_of_all_queries(spark):
+    return event_reader(spark)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request, events_of_all_queries):
     """The selected cases, run a few at a time, because on small tables a query mostly waits."""
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_result"]
 
     def run(name, tables):
-        result = QUERIES[name](spark, folders[tables])
-        return rows_of(result), result._jdf.queryExecution().executedPlan().toString()
+        return rows_of(QUERIES[name](spark, folders[tables]))
 
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
@@ -42,9 +46,15 @@ def test_result(results, folders, name, tables):
     folder = folders[tables]
     expected = duckdb_rows(STATEMENTS[name], folder) if name in STATEMENTS else list(BRUTE_FORCE[name](folder))
     assert expected
-    rows, plan = results[name, tables].result()
-    assert_same_rows(rows, expected)
-    assert not UNSCALABLE.search(plan)
+    assert_same_rows(results[name, tables].result(), expected)
+
+
+def test_no_step_of_any_query_has_an_unscalable_plan(results, events_of_all_queries):
+    wait(results.values())
+    plans = filter(None, (event.get("physicalPlanDescription") for event in events_of_all_queries()))
+    verdicts = [UNSCALABLE.search(plan) for plan in plans]
+    assert len(verdicts) >= len(results)
+    assert [found.string[max(0, found.start() - 200) : found.end() + 200] for found in filter(None, verdicts)] == []
 
 
 def test_every_statement_belongs_to_a_query():

@@ -116,3 +116,15 @@ def test_a_role_can_be_overridden(spark):
 @pytest.mark.parametrize(("classes", "expected"), [(12, 12), (13, 0)])
 def test_too_many_classes_are_not_compared(spark, classes, expected):
     assert means_by_target(spark.range(classes).selectExpr("id AS kind", "id AS x"), "kind", ["x"]).count() == expected
+
+
+def test_exploration_of_columns_that_are_named_like_its_helpers(spark, tmp_path):
+    values = ["id % 7", "id % 11 * 1.5", "id % 5", "string(id % 3) || 'x'", "id % 2"]
+
+    def report(folder, names):
+        rows = spark.range(90).selectExpr("id AS row_id", *values).toDF("row_id", *names)
+        plain = dict(zip(names, "abcde"))
+        found = tables.explore_table(rows, str(tmp_path / folder))
+        return rows_of(found.replace(plain, subset=["column_name", "label"]))
+
+    assert_same_rows(report("odd", ["row_count", "column_name", "count", "section", "bin"]), report("plain", "abcde"))
