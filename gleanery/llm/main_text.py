@@ -57,13 +57,15 @@ def _rises(blocks: Column) -> Column:
 
     def rise(first: Column, last: Column) -> Column:
         own = F.slice(blocks, first + 1, last - first + 1)
-        return F.struct(first.alias("first"), last.alias("last"), F.array_max(own).alias("peak"), _total(own).alias("mass"))
+        sizes = F.array_max(own).alias("peak"), _total(own).alias("mass")
+        return F.struct(first.alias("first"), last.alias("last"), *sizes)
 
     return F.zip_with(edges(-1), edges(1), rise)
 
 
 def _surges(rises: Column, settings: LineBlocks) -> Column:
-    largest = F.array_max(F.transform(rises, lambda rise: F.struct(rise["mass"].alias("mass"), rise["peak"].alias("peak"))))
+    sizes = F.transform(rises, lambda rise: F.struct(rise["mass"].alias("mass"), rise["peak"].alias("peak")))
+    largest = F.array_max(sizes)
 
     def is_surge(rise: Column, main: Column) -> Column:
         is_high = rise["peak"] >= F.least(main["peak"], F.lit(settings.surge_chars))
@@ -80,7 +82,7 @@ def _main_lines(lines: Column, settings: LineBlocks) -> Column:
         lambda lengths: F.transform(lengths, lambda _, at: _total(F.slice(lengths, at + 1, window))),
     )
     surges = bind(bind(blocks, _rises), lambda rises: _surges(rises, settings))
-    kept = F.transform(surges, lambda rise: F.slice(lines, rise["first"] + 1, rise["last"] - rise["first"] + 2 - window))
+    kept = F.transform(surges, lambda own: F.slice(lines, own["first"] + 1, own["last"] - own["first"] + 2 - window))
     return F.array_remove(F.flatten(kept)["text"], "")
 
 

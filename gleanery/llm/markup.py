@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
+from gleanery.sources.html import without_huge_references
+
 # HTML elements by their effect on text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 LAYOUT = set("article aside body div footer header main nav section".split())
@@ -33,7 +35,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # Classes such as ``has-sidebar`` or ``tag-social`` describe the content instead of naming the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)-\S*")
-_HUGE_REFERENCE = re.compile(r"&#0*+[0-9]{8,}+;?|(&#)0+(?=[0-9])")
 
 
 class Line(NamedTuple):
@@ -67,11 +68,6 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return not words.isdisjoint(FURNITURE_WORDS) or ("header" in marks.split() and not in_article)
 
 
-def _decode(text: str) -> str:
-    """Decode character references, also those with more digits than Python converts."""
-    return html.unescape(_HUGE_REFERENCE.sub(lambda match: match[1] or "�", text)) if "&" in text else text
-
-
 class _Page:
     """Follows the open elements of a page and gathers its lines."""
 
@@ -82,7 +78,7 @@ class _Page:
     def add_text(self, raw: str) -> None:
         element = self._open[-1]
         if raw and not element.is_furniture:
-            self._pieces.append(_decode(raw))
+            self._pieces.append(html.unescape(without_huge_references(raw)))
             if element.in_heading or not element.in_link:
                 self._own_chars += len(" ".join(self._pieces[-1].split()).strip("|·•»›/ "))
 
@@ -128,7 +124,7 @@ class _Page:
 
 def strip_markup(source: str) -> list[Line]:
     """The lines of a page, in time linear in its length however broken it is. Furniture leaves no line."""
-    page, done = _Page(), int(source.startswith("﻿"))
+    page, done = _Page(), int(source.startswith("\N{BYTE ORDER MARK}"))
     for match in _MARKUP.finditer(source):
         page.add_text(source[done : match.start()])
         done = match.end()

@@ -65,7 +65,9 @@ def _best_per(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct("confidence", "kind")).alias("best")).select(key, "best.*")
 
 
-def bootstrap_lexicon(mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> Lexicon:
+def bootstrap_lexicon(
+    mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> Lexicon:
     """Score the graph of patterns and values until no new value turns up.
 
     ``seeds`` may list further known entities by ``value`` and ``kind``. An edge counts once however often it occurs,

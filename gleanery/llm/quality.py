@@ -109,7 +109,7 @@ def apply_host_rules(
     fatal_rules: Mapping[str, str] = FATAL_RULES,
     warning_rules: Mapping[str, str] = WARNING_RULES,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``host``, its measures, ``failed_rules``, ``failed_fatally``, the host's verdict and ``kept``.
+    """Per row: ``doc_id``, ``host``, measures, ``failed_rules``, ``failed_fatally``, the host's verdict and ``kept``.
 
     ``host`` is a column or an expression, such as the host part of a URL. A document is kept unless it breaks a fatal
     rule or its host is blocked. A null or empty text is too short, and a document with a null host answers only for

@@ -103,7 +103,8 @@ class KernelMachine:
         margins = np.full(len(strings), self.bias, float)
         for step in _steps(strings):
             own = self.kernel.features(strings[step])
-            margins[step] += sums(self.weights[self.subsequences.get_indexer(own.subsequences)] * own.weights, own.offsets)
+            weights = self.weights[self.subsequences.get_indexer(own.subsequences)]
+            margins[step] += sums(weights * own.weights, own.offsets)
         return margins
 
 

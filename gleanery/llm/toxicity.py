@@ -102,7 +102,8 @@ def _witnesses(toxic_texts: DataFrame, vocabulary: DataFrame, limit: int) -> dic
             yield pa.record_batch({"rank": rank[(place == 0) | ((place < WITNESSES_PER_TEXT) & is_certain[rank])]})
 
     counts = toxic_texts.select("text").mapInArrow(explain, "rank long").groupBy("rank").count()
-    return {names[rank].as_py(): count for rank, count in counts.orderBy(F.desc("count"), "rank").limit(limit).collect()}
+    best = counts.orderBy(F.desc("count"), "rank").limit(limit)
+    return {names[rank].as_py(): count for rank, count in best.collect()}
 
 
 def _hard_negatives(clean_words: DataFrame, machine: KernelMachine, known: list[str], limit: int) -> dict[str, int]:

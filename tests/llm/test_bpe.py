@@ -7,7 +7,6 @@ import pytest
 import tiktoken
 
 from gleanery.errors import GleaneryError
-from gleanery.execution import local_frame
 from gleanery.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from gleanery.llm.queries import multilingual_vocabulary, token_round_trips
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose
@@ -17,7 +16,7 @@ BYTES = {bytes([value]): value for value in range(256)}
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -50,7 +49,7 @@ def test_forgetting_words_between_slices_changes_nothing(spark, monkeypatch):
 
 def test_lists_that_cannot_be_decoded(spark):
     lists = [[104, 105], [], None, [104, 999], [None], [255]]
-    rows = local_frame(spark, [{"n": n, "token_ids": ids} for n, ids in enumerate(lists)], "n int, token_ids array<long>")
+    rows = spark.createDataFrame(enumerate(lists), "n int, token_ids array<long>")
     assert values_of(decode_tokens(rows, Vocabulary(BYTES)), "decoded", "n") == [b"hi", b"", b"", None, None, b"\xff"]
 
 

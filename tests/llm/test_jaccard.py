@@ -18,7 +18,8 @@ def all_pairs(rows, width, threshold):
     sets, (shared, whole) = {}, Fraction(str(threshold)).as_integer_ratio()
     for row in rows:
         words = words_of(ascii_lower(row["text"]))
-        sets[row["doc_id"]] = {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets[row["doc_id"]] = {" ".join(words[start : start + width]) for start in starts}
     groups, links = {doc_id: {doc_id} for doc_id in sets}, dict.fromkeys(sets, 0)
     for (a, left), (b, right) in itertools.combinations(sets.items(), 2):
         if (both := len(left & right)) and both * whole >= shared * (len(left) + len(right) - both):

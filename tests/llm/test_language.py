@@ -41,7 +41,8 @@ def test_texts_far_from_every_centroid_or_without_letters_are_rejected(spark, mo
 
 def test_the_model_does_not_depend_on_the_order_of_rows(labelled, model):
     again = fit_language_model(labelled.orderBy("text").coalesce(1))
-    assert np.array_equal(again.centroids, model.centroids) and np.array_equal(again.min_similarity, model.min_similarity)
+    assert np.array_equal(again.centroids, model.centroids)
+    assert np.array_equal(again.min_similarity, model.min_similarity)
 
 
 def test_without_labels_only_letterless_texts_are_rejected(spark):

@@ -55,7 +55,8 @@ def test_ppm_equals_the_textbook_algorithm_however_much_is_broadcast(spark, orde
 def test_ppm_probabilities_add_up_to_one_in_seen_and_unseen_contexts(spark):
     model = fit_ppm(documents(spark, numbered([prose(1, 300)])), order=3)
     contexts = [int.from_bytes(context) for context in (b" th", b"qth", b"qqh", b"qqq")]
-    grams = local_frame(spark, [{"key": 256 * context + last} for context in contexts for last in range(256)], "key long")
+    keys = [{"key": 256 * context + last} for context in contexts for last in range(256)]
+    grams = local_frame(spark, keys, "key long")
     totals = Counter()
     for row in rows_of(gram_log_probabilities(grams, model)):
         totals[row["key"] // 256] += 10 ** row["value"]
@@ -73,7 +74,8 @@ def test_joined_words_score_like_broadcast_ones(spark):
     docs = documents(spark, numbered([*ODD_TEXTS, "END end " + "x" * 100, *(prose(seed, 50) for seed in range(9))]))
     training = docs.where("doc_id % 3 > 0")
     found = score_with_unigrams(docs, training, broadcast_words=10).selectExpr("doc_key.doc_id", "*")
-    assert_same_rows(rows_of(found), stated_rows("unigram_scores", documents=docs.toArrow(), training=training.toArrow()))
+    expected = stated_rows("unigram_scores", documents=docs.toArrow(), training=training.toArrow())
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_scores_of_the_stored_documents(spark, data_dir):

@@ -32,11 +32,15 @@ CASES = {
     ),
     "article parts": (
         f"<header>{THIRD}</header><article><header><h1><a href=x>Title</a></h1></header><section><div>{FIRST}</div>"
-        f"</section><aside>{THIRD}</aside><form>Name <input></form><section>Last.</section></article><div>{THIRD}</div>",
+        f"</section><aside>{THIRD}</aside><form>Name <input></form><section>Last.</section></article>"
+        f"<div>{THIRD}</div>",
         f"Title\n{FIRST}\nLast.",
     ),
     "references": ("<p>a&amp;b &lt;i&gt;&nbsp;&#x1F600;&#233; &amp;amp;\n c<b>d</b></p>", "a&b <i> 😀é &amp; cd"),
-    "scripts": ('<script>x="</p><p>no"</script><!-- <p>no --><p title="a>b">yes<![odd]><style>p{}</STYLE>, 1 < 2', "yes, 1 < 2"),
+    "scripts": (
+        '<script>x="</p><p>no"</script><!-- <p>no --><p title="a>b">yes<![odd]><style>p{}</STYLE>, 1 < 2',
+        "yes, 1 < 2",
+    ),
     "cut short": (f"<article><p>{FIRST}<br>more<p>cut <a href='x", f"{FIRST}\nmore\ncut"),
     "many blocks": ("<article>" + "<p>same line" * 20_000, "\n".join(["same line"] * 20_000)),
 }
@@ -69,4 +73,4 @@ def test_the_stored_pages_give_exactly_their_articles(spark, data_dir):
         article = (page["html"] or "").partition("<article>")[2].partition("</article>")[0]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]

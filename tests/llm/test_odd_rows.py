@@ -24,7 +24,7 @@ OPERATORS = {
     "bpe": lambda docs: encode_texts(docs, multilingual_vocabulary()),
     "language": lambda docs: identify_languages(docs, fit_language_model(docs)),
     "quality": apply_host_rules,
-    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity_model(docs, docs.selectExpr("doc_id", "doc_id % 2 toxic"))),
+    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity_model(docs, docs.withColumn("toxic", docs.doc_id % 2))),
     "contamination": lambda docs: find_contamination(docs, benchmark(docs.sparkSession, ["two words", prose(1, 12)])),
     "personal data": find_personal_data,
     "jaccard": jaccard_join,
@@ -63,7 +63,8 @@ def test_operators_give_a_row_per_row_whatever_other_columns_there_are(odd_docs,
     rows = rows_of(plain)
     assert comparable(rows, ["doc_id"]) == comparable(rows_of(odd_docs.select("doc_id")), ["doc_id"])
     assert sorted(comparable([row for row in rows if row["doc_id"] == 50], plain.columns).values()) == [1, 2]
-    assert comparable(rows_of(OPERATORS[name](with_clashes(odd_docs))), plain.columns) == comparable(rows, plain.columns)
+    beside_clashes = rows_of(OPERATORS[name](with_clashes(odd_docs)))
+    assert comparable(beside_clashes, plain.columns) == comparable(rows, plain.columns)
 
 
 @pytest.mark.parametrize("name", OPERATORS)

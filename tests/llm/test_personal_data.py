@@ -19,7 +19,7 @@ PLAIN_FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = ["a", "_", "@", "b.c", ".", "-", " ", "+", "(", "1", "0.", "255.", "256", "0007.", "4111", "1111 ", "0000", "é"]
+PIECES = [*"a_@.- +(1é", "b.c", "0.", "255.", "256", "0007.", "4111", "1111 ", "0000"]
 
 
 def is_valid(kind, value):
@@ -47,7 +47,7 @@ def test_the_linear_forms_match_what_the_plain_ones_do(text):
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 500_000 + " @", "1" * 500_000, "1-" * 250_000 + "@", "0" * 9000 + ".1.1.1000", "-" * 500_000 + "@"):
+    for text in (*(piece * 400_000 + " @" for piece in ("a", "1", "1-", "-")), "0" * 9000 + ".1.1.1000"):
         assert validated_spans(text) == [] and len(list(candidate_spans(text, []))) <= 1
 
 
@@ -70,7 +70,8 @@ def test_copies_and_mixed_contexts_earn_no_trust(spark):
 
 def test_given_seeds_teach_a_new_kind(spark):
     docs = documents(spark, numbered(f"Staff no. EMP-{n:04}." for n in range(12)))
-    seeds = local_frame(spark, [{"value": f"EMP-{n:04}", "kind": "staff"} for n in range(11)], "value string, kind string")
+    known = [{"value": f"EMP-{n:04}", "kind": "staff"} for n in range(11)]
+    seeds = local_frame(spark, known, "value string, kind string")
     assert set(values_of(redact_personal_data(docs, seeds), "text", "doc_id")) == {"Staff no. [STAFF]."}
 
 

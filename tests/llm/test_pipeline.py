@@ -20,4 +20,5 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
 
 def test_an_edited_text_gets_its_new_length(spark):
     docs = documents(spark, numbered(["to ann@example.com", "nothing private", None], n_chars=99))
-    assert {n: row["n_chars"] for n, row in by_id(corpus_pipeline.redact(spark, docs, "")).items()} == {0: 10, 1: 99, 2: 99}
+    redacted = by_id(corpus_pipeline.redact(spark, docs, ""))
+    assert [redacted[number]["n_chars"] for number in range(3)] == [10, 99, 99]

@@ -37,7 +37,8 @@ def one_by_one(rows, width):
 @pytest.mark.parametrize(("width", "bucket_bytes"), [(20, 1 << 20), (20, 300), (7, 2000), (1, 1 << 20)])
 def test_removal_equals_reading_the_corpus_in_order(spark, width, bucket_bytes):
     found = by_id(remove_repeated_substrings(documents(spark, tangled()[::-1]), width, bucket_bytes))
-    assert {n: (words_of(row["kept_text"]), row["n_removed"]) for n, row in found.items()} == one_by_one(tangled(), width)
+    kept = {number: (words_of(row["kept_text"]), row["n_removed"]) for number, row in found.items()}
+    assert kept == one_by_one(tangled(), width)
 
 
 def test_digests_of_odd_texts(spark, tmp_path, nothing_is_small):

@@ -48,7 +48,8 @@ def test_the_kernel_and_its_folded_form_equal_the_definition(kernel):
     expected = np.array([[sum(a[key] * b.get(key, 0) for key in a) for b in vectors] for a in vectors])
     assert kernel.matrix(strings, strings) == pytest.approx(expected)
     coefficients = np.arange(8.0) - 3
-    assert KernelMachine.of(kernel, strings, coefficients, 2).margins(strings) == pytest.approx(expected @ coefficients + 2)
+    margins = KernelMachine.of(kernel, strings, coefficients, 2).margins(strings)
+    assert margins == pytest.approx(expected @ coefficients + 2)
 
 
 def test_gapped_and_padded_insults_are_found_and_similar_harmless_words_are_not(spark, machine):
@@ -59,7 +60,8 @@ def test_gapped_and_padded_insults_are_found_and_similar_harmless_words_are_not(
 
 
 def test_one_insult_at_the_end_of_a_long_text_is_enough(spark, machine):
-    found = by_id(score_toxicity(documents(spark, numbered([prose(1, 50_000) + " moron", prose(1, 50_000), None])), machine))
+    texts = [prose(1, 50_000) + " moron", prose(1, 50_000), None]
+    found = by_id(score_toxicity(documents(spark, numbered(texts)), machine))
     assert found[0]["worst_word"] == "moron" and found[0]["toxicity"] > 0.5 > found[1]["toxicity"]
     assert (found[2]["toxicity"], found[2]["worst_word"]) == (pytest.approx(0.047, abs=0.001), None)
 
