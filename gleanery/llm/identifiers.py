@@ -1,9 +1,11 @@
 """Spot identifiers in one text: those that prove their kind by their own form, and others that only look like one."""
 
+import itertools
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
+from gleanery.llm.spans import merge_ranges
+
 CANDIDATE_LENGTHS = range(6, 129)
 CONTEXT_CHARS = 48
 # How many tokens before and after an identifier each lexical pattern takes.
@@ -59,23 +61,21 @@ def validated_spans(text: str) -> list[Span]:
     ]
 
 
-def candidate_spans(text: str, validated: list[Span]) -> Iterator[Span]:
-    """Numbers, grouped or not, and tokens with a digit or an ``@``, that overlap no validated span."""
-    taken = bytearray(len(text))
-    for _, start, end in validated:
-        taken[start:end] = b"\1" * (end - start)
-    for match in _CANDIDATE.finditer(text):
-        if len(match[0]) in CANDIDATE_LENGTHS and taken.find(1, *match.span()) < 0:
-            yield Span(None, *match.span())
+def candidate_spans(text: str, validated: list[Span]) -> list[Span]:
+    """Numbers, grouped or not, and tokens with a digit or an ``@``, in the text between the validated spans."""
+    edges = [0, *itertools.chain.from_iterable(merge_ranges(span[1:] for span in validated)), len(text)]
+    matches = (match for start, end in zip(edges[::2], edges[1::2]) for match in _CANDIDATE.finditer(text, start, end))
+    return [Span(None, *match.span()) for match in matches if len(match[0]) in CANDIDATE_LENGTHS]
 
 
 def lexical_patterns(text: str, span: Span) -> list[str]:
-    """The contexts of a span, such as ``call me on {}``: in lower case, and with any number as 0."""
+    """A span's contexts, such as ``call me on {}``, and its own shape, such as ``{+0 (000) 000-0000}``."""
+    shape = re.sub("[0-9]", "0", re.sub(r"[^\W\d_]+", "a", text[span.start : span.end]))
     before, after = (
         _TOKEN.findall(re.sub("[0-9]+", "0", side.lower()))
         for side in (text[max(0, span.start - CONTEXT_CHARS) : span.start], text[span.end : span.end + CONTEXT_CHARS])
     )
-    return [
+    return [f"{{{shape}}}"] + [
         " ".join([*before[len(before) - left :], "{}", *after[:right]])
         for left, right in PATTERN_SHAPES
         if left <= len(before) and right <= len(after)

@@ -1,8 +1,8 @@
 """Find personal data by bootstrapping from the identifiers that can be validated.
 
-Valid email addresses, IP addresses, card numbers and phone numbers are the seeds. The words around every identifier
-form lexical patterns, and patterns and identifiers form a bipartite graph. Confidence flows back and forth in it: a
-pattern is trusted if nearly all that it holds is known to be of one kind, and then vouches for the rest. So
+Valid email addresses, IP addresses, card numbers and phone numbers are the seeds. An identifier's shape and the words
+around it are its lexical patterns, and patterns and identifiers form a bipartite graph. Confidence flows back and forth
+in it: a pattern is trusted if nearly all that it holds is known to be of one kind, and then vouches for the rest. So
 ``call me on {}`` finds the phone numbers that lack a country code, and these reveal further patterns.
 """
 

@@ -62,6 +62,12 @@ def test_patterns_lead_to_identifiers_and_these_to_further_patterns(spark):
     assert discovered(find_personal_data(docs)) == dict.fromkeys([*local, "089-555-7777"], "phone")
 
 
+def test_a_shape_finds_the_number_that_ran_into_its_neighbour(spark):
+    texts = [f"{prose(n, 3)} +1 (202) 555-01{n:02} {prose(-n, 3)}" for n in range(20)]
+    texts.append("+1 (202) 555-0199 10.20.30.40")
+    assert discovered(find_personal_data(documents(spark, numbered(texts)))) == {"+1 (202) 555-0199": "phone"}
+
+
 def test_copies_and_mixed_contexts_earn_no_trust(spark):
     texts = ["write to ann@example.com"] * 50 + ["write to room-1234"]
     texts += [f"see 10.0.0.{n}" for n in range(10)] + [f"see figure-{n}" for n in range(10)]
