@@ -39,13 +39,13 @@ STEEPNESS = 3.0
 class Training:
     """The bounds and costs of training.
 
-    At most ``max_texts`` labelled texts, drawn by a hash, are learned from. Half of the ``landmarks`` may be witnesses,
-    and the others are the hardest negatives. Each of the ``mining_steps`` adds up to ``negatives_per_step`` words to
-    the working set. The costs weigh an error on a word against the width of the margin, and grow with the number of
-    texts behind the word. A witness of a single text costs too little to count unless similar words back it.
+    Of more labelled texts, about ``sampled_texts`` are drawn by a hash. Half of the ``landmarks`` may be witnesses, and
+    the others are the hardest negatives. Each of the ``mining_steps`` adds up to ``negatives_per_step`` words to the
+    working set. The costs weigh an error on a word against the width of the margin, and grow with the number of texts
+    behind the word. A witness of a single text costs too little to count unless similar words back it.
     """
 
-    max_texts: int = 50_000
+    sampled_texts: int = 50_000
     landmarks: int = 768
     mining_steps: int = 4
     negatives_per_step: int = 1000
@@ -120,7 +120,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"))
-    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_texts)
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = labels.where(draw * labels.count() <= training.sampled_texts)
     texts = join_large(spread_texts(docs.select("doc_id", "text")), drawn, "doc_id")
     texts = stage(texts.select(plain_words(whole_text()).alias("text"), "is_toxic").distinct())
 
