@@ -5,11 +5,13 @@ WITH split AS (
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 windows AS (
-    SELECT doc_id, start FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS start FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 4]) > 1),
+    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
+           unnest([array_to_string(words[place:place + 4], ' ') FOR place IN range(1, len(words) - 3)]) AS phrase
+    FROM split),
+repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 repeats AS (
     SELECT doc_id, count(DISTINCT place) AS n
-    FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM windows) GROUP BY doc_id)
+    FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars,
        n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
