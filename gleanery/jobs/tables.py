@@ -11,6 +11,7 @@ from gleanery.functions.columns import ROW_ID
 from gleanery.operators.cleaning.missing_rules import DEFAULT_RULES, MissingValueRules
 from gleanery.operators.cleaning.missing_values import CleaningPlan, plan_cleaning
 from gleanery.operators.cleaning.preprocess import audit_preprocessing, preprocess
+from gleanery.operators.exploration.domains import subject_report
 from gleanery.operators.exploration.reports import explore
 from gleanery.operators.modeling.features import Features
 from gleanery.sources.csv_files import write_csv_table
@@ -74,9 +75,14 @@ def audit_table(table: DataFrame, output: str, order_by: str = ROW_ID) -> DataFr
 
 
 def explore_table(table: DataFrame, output: str, key: str = ROW_ID) -> DataFrame:
-    """Write the exploration ``report``, which is returned, and the findings behind it."""
+    """Write the exploration ``report``, which is returned, and the findings behind it.
+
+    A table on customer churn or heart disease also gets its ``subject_report``.
+    """
     found = explore(table, key)
     findings = {name: finding.coalesce(1) for name, finding in vars(found).items() if name != "report"}
+    if (on_its_subject := subject_report(table)) is not None:
+        findings["subject_report"] = on_its_subject
     return _write(output, report=found.report.hint("rebalance"), **findings)
 
 

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from gleanery.execution import join_large, materialize
 from gleanery.functions import arrays
 from gleanery.functions.batched import per_row
+from gleanery.functions.columns import find_column, numeric_columns, quoted, squashed
 from gleanery.functions.inline_tables import only_where, transpose, value_texts
 from gleanery.functions.parsing import plain_number
 from gleanery.functions.text import squash
+from gleanery.operators.cleaning.encoding import one_hot_category
+from gleanery.operators.cleaning.imputation import sentinels_to_null
 from gleanery.operators.cleaning.inline import coerce_inline_types
 from gleanery.operators.exploration.distributions import BOX_METRICS
 from gleanery.operators.exploration.documents import with_box_stats
+from gleanery.operators.exploration.reports import outcome_report
 from gleanery.operators.modeling import odds
 from gleanery.operators.modeling.grouped_linear import fit_linear_models
 from gleanery.operators.modeling.metrics import DECIMALS
@@ -192,3 +196,24 @@ def domain_reports(documents: DataFrame, subjects: Mapping[str, Subject] = SUBJE
     tables = with_domain(csv_documents(documents)).select("document_id", "domain", "table")
     chosen = materialize(_chosen(coerce_inline_types(only_where(tables, F.col("domain").isin(*subjects))), subjects))
     return reduce(DataFrame.union, [*_class_sections(chosen), _rates(chosen), _correlations(chosen), _odds(chosen)])
+
+
+def subject_report(table: DataFrame, subjects: Mapping[str, Subject] = SUBJECTS) -> DataFrame | None:
+    """The report for one large table that has a subject's outcome and some of its measures as numbers; else None."""
+    numeric = numeric_columns(table)
+    for subject in subjects.values():
+        found = {name: find_column(numeric, name) for name in (subject.outcome, *subject.measures)}
+        measures = [name for name in subject.measures if found[name]]
+        if not found[subject.outcome] or not measures:
+            continue
+        categories = {}
+        for name in subject.categories:
+            if own := find_column(table.columns, name, subject.stand_ins.get(name, name)):
+                categories[name if squashed(own) == squashed(name) else subject.stand_ins[name]] = F.col(quoted(own))
+            elif name in subject.baselines and sum(other.startswith(f"{name}_") for other in table.columns) > 1:
+                categories[name] = one_hot_category(table, f"{name}_", subject.baselines[name])
+        columns = {name: F.col(quoted(own)) for name, own in found.items() if own} | categories
+        rows = table.select(*(values.alias(name) for name, values in columns.items()))
+        rows = sentinels_to_null(rows, [name for name in subject.unmeasured_zeros if name in measures])
+        return outcome_report(rows, subject.outcome, measures, list(categories))
+    return None

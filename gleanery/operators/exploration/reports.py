@@ -199,8 +199,9 @@ def outcome_report(table: DataFrame, outcome: str, measures: Sequence[str], cate
     sections = [
         section("class", classes, "target", "label", ["rows", "share"]),
         section("box", boxes, "column_name", "label", distributions.BOX_METRICS),
-        section("rate", category_rates(rows, categories, outcome), "column_name", "category", ["rate"]),
         section("correlation", correlation_matrix(rows, [*measures, outcome]), "column_a", "column_b", ["r"]),
         section("odds", odds, "feature", "''", ["odds_ratio", "p_value"]),
     ]
+    if categories:
+        sections.append(section("rate", category_rates(rows, categories, outcome), "column_name", "category", ["rate"]))
     return reduce(DataFrame.union, sections)

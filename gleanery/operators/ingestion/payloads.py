@@ -36,6 +36,7 @@ def validate_payloads(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RU
         forall(table, c -> size(filter(c.cells, x -> x IS NULL)) / size(c.cells) >= {rules.drop_threshold}))"""
     status = (
         F.when(~runs.was_answered(), "http_error")
+        .when(F.expr("table IS NULL AND body IS NOT NULL"), "too_large")
         .when(F.expr("coalesce(array_size(table), 0) = 0"), "no_records")
         .when(F.expr(f"array_size(array_except({needed}, table.name)) > 0"), "missing_column")
         .when(F.expr(nothing_is_left), "empty")

@@ -7,14 +7,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gleanery.errors import UnusableTableError
 from gleanery.functions.columns import quoted
 from gleanery.functions.parsing import PLAIN_NUMBER
-from gleanery.sources.csv_text import NULL_TOKENS, unique_names
+from gleanery.sources.csv_text import NULL_TOKENS, RECORD, unique_names
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and white space is data.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _WHOLE_NUMBER = r"(?U)\A\s*+[+-]?[0-9]++\s*+\z"
-_CELL = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 _IRREGULAR_LINE = "_irregular_line"
 _OPENING_ROWS = 20
@@ -34,7 +32,7 @@ def read_csv_table(spark: SparkSession, path: str, multi_line: bool | None = Non
     """
     if multi_line is None:
         line = F.col("value")
-        is_part_of_a_record = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+        is_part_of_a_record = line.contains('"') & ~line.rlike(rf"\A{RECORD}\z")
         # Reading line by line, Spark would also drop a row that is one blank cell.
         multi_line = not spark.read.text(path).where(is_part_of_a_record | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
     opening = spark.read.options(**DIALECT).csv(path, multiLine=multi_line).take(_OPENING_ROWS)

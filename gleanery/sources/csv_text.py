@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.batched import per_row
 from gleanery.functions.inline_tables import TABLE_TYPE
-from gleanery.functions.text import WHITE_SPACE
+from gleanery.functions.text import WHITE_SPACE, first_match
 
 # Cell texts that mean "no value"; the same as in pandas.
 NULL_TOKENS = {
@@ -19,6 +19,10 @@ NULL_TOKENS = {
 }
 _LONGEST_CELL = 2**31 - 1
 
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'
+RECORD = f"{_CELL}(?:,{_CELL})*+"
+_BLANK_LINES = rf"(?:[{WHITE_SPACE}]*[\r\n])?+"
+
 
 def unique_names(header: list[str]) -> list[str]:
     """Column names from a header: ``a,a,`` gives ``a``, ``a.1`` and ``Unnamed: 2``."""
@@ -68,5 +72,10 @@ def parse_csv(text: str, max_rows: int | None = None) -> list[tuple[str, list[st
 
 
 def csv_table(text: Column | str, max_rows: int | None = None) -> Column:
-    """CSV text as an inline table, or null if it is unreadable. Short rows are padded with nulls."""
+    """CSV text as an inline table, or null if it is unreadable. Short rows are padded with nulls.
+
+    With ``max_rows``, only the lines that are needed pass through Python, provided that they are well formed.
+    """
+    if max_rows is not None:
+        text = F.coalesce(first_match(text, rf"\A((?:{_BLANK_LINES}{RECORD}[\r\n]){{{max_rows + 1}}})"), text)
     return per_row(parse_csv, TABLE_TYPE, text, F.lit(max_rows).cast("int"))

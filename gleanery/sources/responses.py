@@ -19,6 +19,8 @@ Record = dict[str, str | None]
 
 # Keys under which APIs usually put their records, in order of preference.
 RECORD_KEYS = ("item", "items", "row", "rows", "data", "list", "records", "result")
+# Records that each bring fields of their own make a table with the square of their number of cells, in one value.
+MAX_TABLE_CELLS = 50_000_000
 
 _ESCAPED_SURROGATE = re.compile(rb"\\u[dD][89a-fA-F]")
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
@@ -86,10 +88,12 @@ def parse_records(body: bytes, response_format: str) -> list[Record]:
         return []
 
 
-def parse_table(body: bytes, response_format: str) -> list[tuple[str, list[str | None]]]:
-    """The name and cells of each column, in order of first appearance."""
+def parse_table(body: bytes, response_format: str) -> list[tuple[str, list[str | None]]] | None:
+    """The name and cells of each column, in order of first appearance; None beyond ``MAX_TABLE_CELLS``."""
     records = parse_records(body, response_format)
     names = dict.fromkeys(name for record in records for name in record)
+    if len(names) * len(records) > MAX_TABLE_CELLS:
+        return None
     if response_format == "json":
         return [(name, [record.get(name) for record in records]) for name in names]
     return [(name, [record.get(name) or None for record in records]) for name in names]
@@ -106,5 +110,5 @@ def response_records(body: Column | str, response_format: Column | str) -> Colum
 
 
 def response_table(body: Column | str, response_format: Column | str) -> Column:
-    """A response's records as an inline table. Absent fields and empty XML elements are null."""
+    """A response's records as an inline table; null if too large. Absent fields and empty XML elements are null."""
     return per_row(parse_table, TABLE_TYPE, body, response_format)

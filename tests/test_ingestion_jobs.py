@@ -78,6 +78,12 @@ def test_a_payload_that_cleaning_would_leave_no_columns_is_empty(spark, warehous
     assert ingestion.ingest_api_payloads(warehouse, landed).first().status == "empty" and not files(warehouse)
 
 
+def test_a_response_whose_table_would_be_huge_stops_no_other(spark, warehouse):
+    rows = [payload([{f"field{no}": 1} for no in range(10_000)], payload_id=1), payload([{"a": 1}], payload_id=2)]
+    report = ingestion.ingest_api_payloads(warehouse, table(spark, "api_payloads", rows))
+    assert values_of(report, "status", "payload_id") == ["too_large", "saved"]
+
+
 def test_a_huge_archive_member_stops_no_other_archive(spark, warehouse, monkeypatch):
     monkeypatch.setattr("gleanery.sources.archives.MAX_MEMBER_BYTES", 100)
     landed = table(spark, "dataset_archives", [archive(1, 5, "o/a", "x\n" * 51), archive(2, 5, "o/b", "x\n" * 50)])

@@ -1,6 +1,7 @@
 """Readers and decoders. The damaged inputs here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -11,7 +12,7 @@ from gleanery.operators.common.ordering import with_line_numbers
 from gleanery.sources.archives import read_first_csv
 from gleanery.sources.charsets import decode_page
 from gleanery.sources.csv_files import read_csv_table, write_csv_table
-from gleanery.sources.csv_text import parse_csv, unique_names
+from gleanery.sources.csv_text import csv_table, parse_csv, unique_names
 from gleanery.sources.folders import read_archive_folder, read_upload_folder
 from gleanery.sources.html import parsed_page
 from gleanery.sources.responses import parse_records
@@ -103,6 +104,14 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     assert rows.rdd.getNumPartitions() > 1 and rows.where("startswith(text, 'say \"' || n || '\", ')").count() == 20_000
 
 
+def test_the_opening_rows_are_the_same_when_the_rest_is_cut_off_first(spark):
+    chance, pieces = random.Random(1), ["a", ",", '"', '""', "\n", "\r\n", "\r", " ", "\u3000", '"x\n,"', "b\n"]
+    texts = ["".join(chance.choices(pieces, k=16)) for _ in range(3_000)]
+    rows = local_frame(spark, [{"text": text} for text in texts], "text string")
+    for text, opening in rows.select("text", csv_table("text", 2)).collect():
+        assert (opening and list(map(tuple, opening))) == parse_csv(text, 2), text
+
+
 def test_a_lone_carriage_return_ends_a_row_unless_it_is_quoted():
     assert parse_csv('a\r1\r"2\r3"') == [("a", ["1", "2\r3"])]
 

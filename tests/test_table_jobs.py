@@ -11,6 +11,8 @@ from gleanery.operators.cleaning.missing_values import plan_cleaning
 from gleanery.operators.exploration.comparisons import means_by_target
 from gleanery.operators.profiling.columns import classify_columns
 from gleanery.sources.csv_files import read_csv_table
+from gleanery.sources.tables import read_table
+from tests.naive import analysis
 from tests.support import assert_same_rows, rows_of, values_of
 
 
@@ -128,3 +130,10 @@ def test_exploration_of_columns_that_are_named_like_its_helpers(spark, tmp_path)
         return rows_of(found.replace(plain, subset=["column_name", "label"]))
 
     assert_same_rows(report("odd", ["row_count", "column_name", "count", "section", "bin"]), report("plain", "abcde"))
+
+
+def test_exploring_a_churn_table_adds_the_churn_report(spark, odd_dir, tmp_path):
+    subscribers = read_table(spark, odd_dir, "subscribers").withColumnRenamed("monthly_charge", "Monthly Charge")
+    tables.explore_table(subscribers, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "subject_report"))
+    assert_same_rows(rows_of(written), analysis.churn_eda_report(odd_dir))
