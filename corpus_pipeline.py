@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleanery.execution import stage
 from gleanery.llm.batches import unused_name, whole_text
-from gleanery.llm.bpe import decode_tokens, encode_texts
+from gleanery.llm.bpe import encode_texts
 from gleanery.llm.decontamination import decontaminate
 from gleanery.llm.jaccard import drop_near_duplicates
 from gleanery.llm.language import drop_rejected, fit_language_model
@@ -50,8 +50,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids``, none for a null text, and say whether they decode to the text again."""
-    vocabulary = multilingual_vocabulary()
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_texts(docs, multilingual_vocabulary(), decode=True)
     round_trips = (F.col("decoded") == whole_text().cast("binary")).alias("round_trips")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips)
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from gleanery.execution import join_large, spread
 from gleanery.llm.ragged import cuts
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 8192
 
 
@@ -45,7 +45,9 @@ def arrow_schema(fields: str) -> pa.Schema:
 
 
 def _slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    return cuts(np.maximum(pc.binary_length(texts).to_numpy(), -(-max_bytes // SLICE_ROWS)), max_bytes)
+    yield from cuts(np.maximum(pc.binary_length(texts).to_numpy(), -(-max_bytes // SLICE_ROWS)), max_bytes)
+    # Workers are reused, and Arrow's allocator would otherwise keep the peak of every earlier task.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -76,7 +78,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """The rows with a column for each field of ``struct``, which is computed once."""
     name = unused_name()
     extended = rows.withColumn(name, struct)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import GleaneryError
 from gleanery.llm.batches import per_partition, whole_text, with_fields
-from gleanery.llm.ragged import cuts, offsets_of, owners, to_lists
+from gleanery.llm.ragged import cuts, from_lists, offsets_of, owners, to_lists
 
 # Contractions, letters, digits, other marks and white space: the split that the 50k byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_VOCABULARY_BYTES = 32 << 20
-MAX_REMEMBERED_WORDS = 500_000
-ROWS_PER_QUERY = 400_000
+MAX_REMEMBERED_WORDS = 340_000
+SLICE_BYTES = 1 << 20
+ROWS_PER_QUERY = 120_000
 LONG_WORD_BYTES = 256
 
 CONTRACT_LEFTMOST_PAIR = """
@@ -84,6 +85,11 @@ class Vocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def token_table(self) -> pa.Table:
+        """Each token with its bytes as hexadecimal digits, which unlike the bytes are valid text."""
+        tokens, digits = pa.array(self.ranks.values(), pa.int32()), pa.array(map(bytes.hex, self.ranks))
+        return pa.table({"token": tokens, "digits": digits})
+
     def merge_table(self) -> pa.Table:
         """Every two tokens that make a third. ``is_rising`` if that ranks above each part that is itself merged."""
         ranks, rows = self.ranks, []
@@ -96,15 +102,27 @@ class Vocabulary:
         return pa.table([*columns[:3], columns[3] > 0], ["token", "next_token", "merged", "is_rising"])
 
 
-def _database(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
-    """A database that holds one table, uses the task's one core and touches no disk."""
+def _database(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
+    """A database that holds the given tables, uses the task's one core and touches no disk."""
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
     # The queries name the smaller side of each join last, and the optimizer cannot know a recursive table's size.
     database.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'").fetchall()
-    database.from_arrow(table).create(name)
+    for name, table in tables.items():
+        database.from_arrow(table).create(name)
     return database
 
 
+def _decode(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Array:
+    lengths, decoded = lists.value_lengths().fill_null(0).to_numpy(), [b""] * len(lists)
+    for block in cuts(lengths, ROWS_PER_QUERY):
+        text_no = (block.start + owners(offsets_of(lengths[block]))).astype(np.int32)
+        place, token = np.arange(len(text_no), dtype=np.int32), lists[block].flatten()
+        database.register("text_tokens", pa.table({"text_no": text_no, "place": place, "token": token}))
+        for number, content in database.execute(CONCATENATE_TOKENS).fetchall():
+            decoded[number] = content
+    return pa.array(decoded, pa.binary())
+
+
 class _WordEncoder:
     """Turns words into lists of token ids."""
 
@@ -150,17 +168,20 @@ class _WordEncoder:
         return pa.concat_arrays(parts).take(np.argsort(whole + short + long))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, decode: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, replacing any columns of those names. No token is special.
 
+    The ids are a list or, if ``packed``, little-endian 32-bit integers in one binary value. With ``decode``, they are
+    also turned back into the bytes ``decoded`` within the same task, as a check.
+
     A null or empty text has no tokens. Each row is encoded whole and by itself, so ids and repeats play no part.
     A task merges each distinct word once, and remembers up to ``MAX_REMEMBERED_WORDS`` of them.
     """
-    merge_table = vocabulary.merge_table()
+    tables = {"merge_table": vocabulary.merge_table(), "token_table": vocabulary.token_table()}
 
-    def encode(slices: Iterator[pa.Array]) -> Iterator[tuple]:
+    def encode(slices: Iterator[pa.Array]) -> Iterator[list]:
         split = regex.compile(vocabulary.pattern).findall
-        with _database("merge_table", merge_table) as database:
+        with _database(**tables) as database:
             encoder, known = _WordEncoder(database, vocabulary.ranks), None
             for texts in slices:
                 if known is None or len(known) > MAX_REMEMBERED_WORDS:
@@ -168,31 +189,26 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 words = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts.to_pylist()]
                 new_words = [word.encode() for word in itertools.islice(numbers, len(known), None)]
                 known = pa.concat_arrays([known, encoder.encode(new_words)])
-                tokens = known.take(np.concatenate(words))
-                offsets = tokens.offsets.to_numpy()[offsets_of(np.fromiter(map(len, words), np.int64))]
-                yield to_lists(tokens.values, offsets), np.diff(offsets)
+                ids, word_offsets = from_lists(known.take(np.concatenate(words)))
+                offsets = word_offsets[offsets_of(np.fromiter(map(len, words), np.int64))]
+                lists = to_lists(ids, offsets)
+                result = [own.tobytes() for own in np.split(ids.astype("<u4"), offsets[1:-1])] if packed else lists
+                yield [result, np.diff(offsets), *([_decode(database, lists)] if decode else [])]
 
-    return with_fields(docs, per_partition(encode, "token_ids array<int>, n_tokens long", whole_text()))
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded binary' if decode else ''}"
+    return with_fields(docs, per_partition(encode, fields, whole_text(), SLICE_BYTES))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for, replacing any column of that name.
+    """Add ``decoded``, the bytes that the list ``token_ids`` stands for, replacing any column of that name.
 
     A null or empty list gives no bytes. A list with a null or unknown id gives null.
     """
-    ranks = vocabulary.ranks
-    token_table = pa.table({"token": pa.array(ranks.values(), pa.int32()), "digits": [token.hex() for token in ranks]})
+    token_table = vocabulary.token_table()
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with _database("token_table", token_table) as database:
-            for lists in batches:
-                lengths = lists.value_lengths().fill_null(0).to_numpy()
-                for block in cuts(lengths, ROWS_PER_QUERY):
-                    text_no = owners(offsets_of(lengths[block])).astype(np.int32)
-                    place, token = np.arange(len(text_no), dtype=np.int32), lists[block].flatten()
-                    database.register("text_tokens", pa.table({"text_no": text_no, "place": place, "token": token}))
-                    decoded = dict(database.execute(CONCATENATE_TOKENS).fetchall())
-                    yield pa.array([decoded.get(number, b"") for number in range(len(lengths[block]))], pa.binary())
+        with _database(token_table=token_table) as database:
+            yield from (_decode(database, lists) for lists in batches)
 
     decoded = F.arrow_udf(decode, "binary").asNondeterministic()(F.col("token_ids").cast("array<int>"))
     return rows.withColumn("decoded", decoded)

@@ -7,7 +7,7 @@ fits in one automaton. A larger benchmark is cut into shards that take a pass ea
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import stage
+from gleanery.execution import join_large, stage
 from gleanery.functions.batched import per_row
 from gleanery.llm.batches import attach, doc_key, per_partition, unused_name, whole_text, with_fields
 from gleanery.llm.ragged import owners, runs
@@ -32,6 +32,8 @@ SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 SHARD_BYTES = 1 << 20
 
 MATCH_FIELDS = f"n_words long, hit_ranges {RANGES}, item_ids array<string>"
+# The text without its hits, or null if it has none, and whether the words around a cut join into a new hit.
+CUT_FIELDS = "cut_text string, is_hit_again boolean"
 
 
 @dataclass(frozen=True)
@@ -93,45 +95,66 @@ class _Matcher:
         items = ({item for state, window in own for item in self._marks[state][window]} - {None} for own in marks)
         return np.diff(words.offsets), list(map(merge_ranges, hits)), list(map(sorted, items))
 
+    def match_and_cut(self, texts: pa.Array) -> tuple:
+        n_words, hits, items = self.match(texts)
+        cut = pa.array([_cut(texts[no].as_py(), own) if own else None for no, own in enumerate(hits)], pa.string())
+        return n_words, hits, items, cut, list(map(bool, self.match(cut.fill_null(""))[1]))
 
-def _matches(items: DataFrame, limits: Limits, text: Column) -> Column:
+
+def _cut(text: str, ranges: Iterable[tuple[int, int]]) -> str:
+    starts, ends = word_places(pc.ascii_lower(text).as_py(), SEPARATORS)
+    return replace_ranges(text, ((starts[start], ends[end - 1], "") for start, end in ranges))
+
+
+def _matches(items: DataFrame, limits: Limits, cut: bool) -> Column:
+    """The ``MATCH_FIELDS``, and the ``CUT_FIELDS`` if asked, by items that are known to fit in one automaton."""
     table = items.select("item_id", "text").toArrow()
-    return per_partition(lambda slices: map(_Matcher(table, limits).match, slices), MATCH_FIELDS, text)
 
+    def match(slices: Iterator[pa.Array]) -> Iterator[tuple]:
+        matcher = _Matcher(table, limits)
+        return map(matcher.match_and_cut if cut else matcher.match, slices)
 
-def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, limits: Limits, shard_bytes: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= shard_bytes:
-        return docs.withColumn(name, _matches(items, limits, whole_text()))
+    return per_partition(match, f"{MATCH_FIELDS}, {CUT_FIELDS}" if cut else MATCH_FIELDS, whole_text())
 
-    items = with_running_sum(items, "reach", size, AnyOrder(items, "item_id", "text"))
-    items = stage(items.withColumn("shard", F.floor(F.col("reach") / shard_bytes)))
+
+def _match_in_shards(texts: DataFrame, shards: Sequence[DataFrame], limits: Limits) -> DataFrame:
+    """The ``MATCH_FIELDS`` per ``key`` of the texts."""
     passes = []
-    for (shard,) in items.select("shard").distinct().collect():
-        found = _matches(items.where(F.col("shard") == shard), limits, whole_text())
-        rows = docs.select(doc_key().alias("key"), found.alias("found")).select("key", "found.*")
+    for shard in shards:
+        rows = with_fields(texts, _matches(shard, limits, cut=False)).drop("text")
         passes.append(stage(rows.where(F.size("hit_ranges") > 0) if passes else rows))
-    together = reduce(DataFrame.union, passes).groupBy("key").agg(
+    together = reduce(DataFrame.union, passes).groupBy("key")
+    together = together.agg(
         F.max("n_words").alias("n_words"),
         F.flatten(F.collect_set("hit_ranges")).alias("hit_ranges"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    found = F.struct("n_words", merged("hit_ranges").alias("hit_ranges"), "item_ids")
-    return attach(docs, together.select("key", found.alias(name)))
+    return stage(together.withColumn("hit_ranges", merged("hit_ranges")))
 
 
-def _count_hits(ranges: Column) -> Column:
-    return F.aggregate(ranges, F.lit(0).cast("long"), lambda count, hit: count + hit["end"] - hit["start"])
-
+def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, limits: Limits, shard_bytes: int) -> DataFrame:
+    """Add the named struct of the ``MATCH_FIELDS`` and ``CUT_FIELDS``."""
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
+    size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
+    if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= shard_bytes:
+        return docs.withColumn(name, _matches(items, limits, cut=True))
 
-def _cut(text: str, ranges: list[dict]) -> str:
-    starts, ends = word_places(pc.ascii_lower(text).as_py(), SEPARATORS)
-    return replace_ranges(text, ((starts[hit["start"]], ends[hit["end"] - 1], "") for hit in ranges))
+    items = with_running_sum(items, "reach", size, AnyOrder(items, "item_id", "text"))
+    items = stage(items.withColumn("shard", F.floor(F.col("reach") / shard_bytes)))
+    shards = [items.where(F.col("shard") == shard) for (shard,) in items.select("shard").distinct().collect()]
+    texts = docs.select(doc_key().alias("key"), whole_text().alias("text"))
+    found = _match_in_shards(texts, shards, limits)
+    cut = per_row(lambda text, hits: _cut(text, map(dict.values, hits)), "string", "text", "hit_ranges")
+    changed = join_large(texts, found.where(F.size("hit_ranges") > 0), "key").dropDuplicates(["key"])
+    changed = stage(changed.select("key", cut.alias("text")))
+    again = _match_in_shards(changed, shards, limits).select("key", (F.size("hit_ranges") > 0).alias("is_hit_again"))
+    found = found.join(changed.withColumnRenamed("text", "cut_text").join(again, "key"), "key", "left")
+    found = found.fillna({"is_hit_again": False})
+    return attach(docs, found.select("key", F.struct(*found.drop("key").columns).alias(name)))
 
 
-def _without_hits(ranges: Column) -> Column:
-    return F.coalesce(per_row(_cut, "string", F.when(F.size(ranges) > 0, whole_text()), ranges), "text")
+def _count_hits(ranges: Column) -> Column:
+    return F.aggregate(ranges, F.lit(0).cast("long"), lambda count, hit: count + hit["end"] - hit["start"])
 
 
 def find_contamination(
@@ -144,10 +167,11 @@ def find_contamination(
     each row is matched whole and by itself. An item without words matches nothing. A null item id is not listed and a
     repeated one is listed once. Columns with the names of the added ones are replaced.
     """
-    found = unused_name()
-    matched = with_fields(_with_matches(docs, found, benchmark, limits, shard_bytes), F.col(found)).drop(found)
-    ranges = F.col("hit_ranges")
-    return matched.withColumns({"n_hit": _count_hits(ranges), "clean_text": _without_hits(ranges)})
+    name = unused_name()
+    found = F.col(name)
+    columns = {field: found[field] for field in ("n_words", "hit_ranges", "item_ids")}
+    columns |= {"n_hit": _count_hits(found["hit_ranges"]), "clean_text": F.coalesce(found["cut_text"], "text")}
+    return _with_findings(docs, name, benchmark, limits, shard_bytes).withColumns(columns).drop(name)
 
 
 def decontaminate(
@@ -162,9 +186,8 @@ def decontaminate(
     A document is dropped if more than ``max_hit_share`` of its words are hit, or if the words on both sides of a cut
     join into another match. Every document without a hit is returned unchanged, also if its text is null.
     """
-    found = unused_name()
-    ranges = F.col(found)["hit_ranges"]
-    matched = _with_matches(docs, found, benchmark, limits, shard_bytes)
-    worth_keeping = matched.where(_count_hits(ranges) <= max_hit_share * F.col(found)["n_words"])
-    cut = worth_keeping.withColumn("text", _without_hits(ranges))
-    return _with_matches(cut, found, benchmark, limits, shard_bytes).where(F.size(ranges) == 0).drop(found)
+    name = unused_name()
+    found = F.col(name)
+    is_hopeless = found["is_hit_again"] | (_count_hits(found["hit_ranges"]) > max_hit_share * found["n_words"])
+    kept = _with_findings(docs, name, benchmark, limits, shard_bytes).where(~is_hopeless)
+    return kept.withColumn("text", F.coalesce(found["cut_text"], "text")).drop(name)

@@ -1,16 +1,13 @@
 """Each corpus operator applied to a folder of tables, with results condensed into counts and digests."""
 
-import hashlib
 import os
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import spread_texts
-from gleanery.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from gleanery.llm.bpe import Vocabulary, encode_texts
 from gleanery.llm.decontamination import find_contamination
 from gleanery.llm.identifiers import VALIDATED_KINDS
 from gleanery.llm.jaccard import jaccard_join
@@ -19,7 +16,6 @@ from gleanery.llm.main_text import extract_main_text
 from gleanery.llm.personal_data import find_personal_data
 from gleanery.llm.ppm import fit_ppm, score_with_ppm
 from gleanery.llm.quality import apply_host_rules
-from gleanery.llm.ragged import from_lists
 from gleanery.llm.shingles import Resemblance
 from gleanery.llm.substrings import remove_repeated_substrings
 from gleanery.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -35,7 +31,7 @@ def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a row belongs to one of ``folds`` parts of a table, by a checksum of its id that any engine can compute."""
+    """Whether a row is in one of ``folds`` parts of a table, by a checksum of its id that any engine can compute."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
@@ -49,21 +45,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(baseline, "doc_key").select("doc_id", held_out.alias("held_out"), *columns)
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = from_lists(lists)
-    return pa.array([hashlib.sha256(own).hexdigest() for own in np.split(ids.astype("<u4"), offsets[1:])[:-1]])
-
-
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of the bytes that these decode to."""
-    vocabulary = multilingual_vocabulary()
-    encoded = encode_texts(spread_texts(read_table(spark, data_dir, "documents")), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs = spread_texts(read_table(spark, data_dir, "documents"))
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    encoded = encode_texts(docs, multilingual_vocabulary(), packed=True, decode=True)
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +129,5 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    return extract_main_text(spread_texts(read_table(spark, data_dir, "pages"))).select("page_id", "url", "text", "n_chars")
+    pages = spread_texts(read_table(spark, data_dir, "pages"))
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")

@@ -50,7 +50,8 @@ def test_a_sharded_benchmark_gives_the_same_result(tangled):
 
 def test_the_stored_documents(spark, data_dir):
     tables = {name: read_table(spark, data_dir, name).toArrow() for name in ("documents", "benchmark")}
-    assert_same_rows(rows_of(benchmark_contamination(spark, data_dir)), stated_rows("benchmark_contamination", **tables))
+    expected = stated_rows("benchmark_contamination", **tables)
+    assert_same_rows(rows_of(benchmark_contamination(spark, data_dir)), expected)
 
 
 def test_the_coverage_limit_catches_part_of_an_item(spark):
@@ -58,10 +59,11 @@ def test_the_coverage_limit_catches_part_of_an_item(spark):
     assert values_of(find_contamination(docs, benchmark(spark, [ITEM]), Limits(10, 0.5)), "n_hit", "doc_id") == [6, 0]
 
 
-def test_passages_are_cut_and_hopeless_documents_dropped(spark):
+@pytest.mark.parametrize("shard_bytes", [1000, 10])
+def test_passages_are_cut_and_hopeless_documents_dropped(spark, shard_bytes):
     filler, nested = prose(1, 40, "cc"), ITEM.replace("seven", f"{ITEM} seven")
     texts = [f"{filler}: {ITEM.upper()}. End", f"Just {ITEM}", f"{filler} {nested}", filler, None]
-    kept = by_id(decontaminate(documents(spark, numbered(texts)), benchmark(spark, [ITEM])))
+    kept = by_id(decontaminate(documents(spark, numbered(texts)), benchmark(spark, [ITEM]), shard_bytes=shard_bytes))
     assert {number: row["text"] for number, row in kept.items()} == {0: f"{filler}: . End", 3: filler, 4: None}
 
 
