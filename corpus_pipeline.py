@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.execution import stage
-from gleanery.llm.batches import unused_name, whole_text
+from gleanery.llm.batches import spread_texts, unused_name, whole_text
 from gleanery.llm.bpe import encode_texts
 from gleanery.llm.decontamination import decontaminate
 from gleanery.llm.jaccard import drop_near_duplicates
@@ -23,14 +23,14 @@ from gleanery.sources.tables import read_table
 def _editing_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that changes texts, and correct ``n_chars`` where it did."""
     before = unused_name()
-    edited = edit(docs.withColumn(before, F.length("text")))
+    edited = edit(spread_texts(docs).withColumn(before, F.length("text")))
     n_chars = F.when(F.length("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
     return edited.withColumn("n_chars", n_chars).drop(before)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are far from every language that the documents' labels teach."""
-    return drop_rejected(docs, fit_language_model(docs))
+    return drop_rejected(spread_texts(docs), fit_language_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids``, none for a null text, and say whether they decode to the text again."""
-    decoded = encode_texts(docs, multilingual_vocabulary(), decode=True)
+    decoded = encode_texts(spread_texts(docs), multilingual_vocabulary(), decode=True)
     round_trips = (F.col("decoded") == whole_text().cast("binary")).alias("round_trips")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips)
 
