@@ -57,7 +57,8 @@ def _open_entries(texts: DataFrame, sets: DataFrame, resemblance: Resemblance) -
     wanted = entries.groupBy("key", "set_no", "copies", "n_shingles").agg(F.collect_list("is_visitor").alias("open"))
 
     fetched = join_large(texts, wanted, "key").dropDuplicates(["set_no"])
-    contents = with_fields(fetched, per_slice(partial(_contents, resemblance=resemblance), CONTENT_FIELDS, whole_text()))
+    content = per_slice(partial(_contents, resemblance=resemblance), CONTENT_FIELDS, whole_text())
+    contents = with_fields(fetched, content)
     opened = contents.select("*", F.inline("bands")).where(F.array_contains("open", F.col("is_visitor")))
     entry = (2 * F.col("set_no") + F.col("is_visitor").cast("long")).alias("entry")
     signatures = F.col("detail").alias("signatures")
@@ -85,7 +86,7 @@ def jaccard_join(docs: DataFrame, resemblance: Resemblance = Resemblance(), bloc
     links = stage(compare_in_tiles(entries, find_neighbourhoods(entries), resemblance, block_sets))
     components = connected_components(links.select("set_no", "reaches")).toDF("set_no", "component")
     firsts = sets.join(components, "set_no").groupBy("component").agg(first_key.alias("component_key"))
-    linked = join_large(components, firsts, "component")
+    linked = components.join(stage(firsts), "component")
     linked = linked.join(links.groupBy("set_no").agg(F.sum("n_links").alias("n_links")), "set_no")
 
     verdicts = sets.join(linked, "set_no", "left").select(

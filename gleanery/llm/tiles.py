@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import join_large
+from gleanery.execution import join_large, stage
 from gleanery.llm.components import lowest_connected
 from gleanery.llm.ragged import cuts, from_lists, offsets_of, owners, ranges, sums
 from gleanery.llm.shingles import Resemblance
 
-BLOCK_SETS = 512
-BLOCK_SHINGLES = 1_000_000
+MIN_BLOCK_SETS, BLOCK_SETS = 32, 1024
+BLOCK_SHINGLES = 500_000
 BITS_PER_SHINGLE = 2
 ELEMENTS_PER_STEP = 1 << 19
 
@@ -80,6 +80,21 @@ def _compare(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
     return linked.filter(n_links > 0)
 
 
+def _block_counts(members: DataFrame, block_sets: int) -> DataFrame:
+    """``n_blocks`` for each neighbourhood that has pairs.
+
+    There are enough to bound a tile's memory, and to give a neighbourhood as large a share of the tasks as it has of
+    all the pairs.
+    """
+    sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    sizes, sets = stage(sizes.where("sets > 1")), F.col("sets")
+    all_pairs = sizes.agg(F.sum(sets**2 / 2)).first()[0] or 1
+    pairs_per_task = all_pairs / int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_sets = min(block_sets, max(MIN_BLOCK_SETS, pairs_per_task**0.5))
+    n_blocks = F.ceil(F.greatest(sets / block_sets, F.col("shingles") / BLOCK_SHINGLES))
+    return sizes.select("neighbourhood", n_blocks.cast("int").alias("n_blocks"))
+
+
 def compare_in_tiles(
     entries: DataFrame, neighbourhoods: DataFrame, resemblance: Resemblance, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
@@ -89,10 +104,7 @@ def compare_in_tiles(
     set, each of which counts as a link. Every pair is decided in exactly one tile.
     """
     members = entries.select("entry", "n_shingles").join(neighbourhoods, "entry")
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("n_sets"), n_blocks.alias("n_blocks"))
-    places = join_large(neighbourhoods, sizes.where("n_sets > 1").drop("n_sets"), "neighbourhood")
-
+    places = join_large(neighbourhoods, _block_counts(members, block_sets), "neighbourhood")
     placed = join_large(entries, places, "entry").withColumn("block", F.pmod(F.hash("set_no"), "n_blocks"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     corners = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
