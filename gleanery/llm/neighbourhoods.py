@@ -23,7 +23,7 @@ from gleanery.llm.words import mix
 
 SIGNATURES_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 512
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 NO_OWNER = 0
 
 
@@ -71,7 +71,8 @@ def count_shared_parts(docs: DataFrame, resemblance: Resemblance, n_signatures:
     An entry is named by ``owner``: the first half of its set's fingerprint, with the last bit flipped for a visitor.
     """
     n_buckets = max(MIN_BUCKETS, n_signatures // SIGNATURES_PER_BUCKET)
-    packed = docs.select(whole_text().alias("text")).mapInArrow(
+    # In a fixed order, a retried task cuts the same slices, and so sends each bucket what the first attempt did.
+    packed = docs.select(whole_text().alias("text")).sortWithinPartitions(F.xxhash64("text")).mapInArrow(
         partial(_pack, resemblance=resemblance, n_buckets=n_buckets),
         "bucket int, signatures array<int>, owners array<long>",
     )
@@ -87,7 +88,8 @@ def find_neighbourhoods(entries: DataFrame) -> DataFrame:
     # partners agree on one of these. The unshared signatures come first and are left out.
     rarity = F.struct(F.pmod("signature", 2).alias("is_empty"), "count", "signature")
     spare = (F.size("signatures") - F.col("max_distance") - 1).cast("int").alias("spare")
-    ranked = entries.select("entry", spare, F.explode("signatures").alias("signature")).join(shared, "signature")
+    ranked = entries.select("entry", spare, "signatures").withColumn("signature", F.explode("signatures"))
+    ranked = ranked.drop("signatures").join(shared, "signature")
     ranked = ranked.groupBy("entry", "spare").agg(F.sort_array(F.collect_list(rarity))["signature"].alias("shared"))
     prefix = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("spare"), F.lit(0)))
     # Entries are numbered from 0, so the sign tells them from signatures.
