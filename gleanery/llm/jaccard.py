@@ -17,7 +17,7 @@ from gleanery.llm.components import connected_components
 from gleanery.llm.neighbourhoods import count_shared_parts, find_neighbourhoods
 from gleanery.llm.ragged import sums, to_lists
 from gleanery.llm.shingles import Entries, Resemblance
-from gleanery.llm.tiles import BLOCK_SETS, compare_in_tiles
+from gleanery.llm.tiles import BLOCK_SETS, compare_in_tiles, connect_in_tiles
 
 SUMMARY_FIELDS = """n_shingles long, set_hash long, set_check long,
     bands array<struct<is_visitor: boolean, max_distance: long, detail: long>>"""
@@ -65,13 +65,18 @@ def _open_entries(texts: DataFrame, sets: DataFrame, resemblance: Resemblance) -
     return opened.select(entry, "set_no", "copies", "n_shingles", "is_visitor", "max_distance", "shingles", signatures)
 
 
-def jaccard_join(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_sets: int = BLOCK_SETS) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), block_sets: int = BLOCK_SETS, count_links: bool = True
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of rows that it is linked with.
 
     ``component_id`` is the smallest id that links reach, the row's own included; ``component_key`` is that document's
     ``doc_key``. A null id counts as the largest. A null or blank text has an empty set and no links. Repeated rows are
     linked with each other like any copies, other columns are ignored, and no rows give no rows. The result is exact
     unless two shingles of one pair share a 64-bit hash.
+
+    Counting the links among different near copies takes a test of every pair of them. Without ``count_links`` the
+    components are the same but cost far less in a huge group, and ``n_links`` is null for a row that has any.
     """
     texts = spread_texts(docs.select("doc_id", "text")).select(doc_key().alias("key"), "text")
     summary = per_slice(partial(_summaries, resemblance=resemblance), SUMMARY_FIELDS, whole_text())
@@ -83,7 +88,8 @@ def jaccard_join(docs: DataFrame, resemblance: Resemblance = Resemblance(), bloc
     sets = stage(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
     entries = stage(_open_entries(texts, sets, resemblance))
-    links = stage(compare_in_tiles(entries, find_neighbourhoods(entries), resemblance, block_sets))
+    in_tiles = compare_in_tiles if count_links else connect_in_tiles
+    links = in_tiles(entries, find_neighbourhoods(entries), resemblance, block_sets)
     components = connected_components(links.select("set_no", "reaches")).toDF("set_no", "component")
     firsts = sets.join(components, "set_no").groupBy("component").agg(first_key.alias("component_key"))
     linked = components.join(stage(firsts), "component")
@@ -95,12 +101,12 @@ def jaccard_join(docs: DataFrame, resemblance: Resemblance = Resemblance(), bloc
         F.coalesce("component_key", "key").alias("component_key"),
         (F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
     )
-    component_key = F.coalesce("component_key", "key")
+    component_key, n_links = F.coalesce("component_key", "key"), F.zeroifnull("n_links")
     return rows.join(stage(verdicts), ["set_hash", "set_check"], "left").select(
         "key.doc_id",
         "n_shingles",
         component_key["doc_id"].alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        F.when(F.lit(count_links) | (n_links == 0), n_links).alias("n_links"),
         F.col("key").alias("doc_key"),
         component_key.alias("component_key"),
     )
@@ -111,7 +117,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
     Of repeated rows one stays. Rows without words are linked with nothing, so they all stay.
     """
-    linked = jaccard_join(docs, resemblance).where("n_links > 0")
+    linked = jaccard_join(docs, resemblance, count_links=False).where("n_links IS NULL")
     is_first = (F.col("doc_key") == F.col("component_key")).alias("is_first")
     counted = linked.groupBy(F.col("doc_key").alias("key"), is_first).count()
     surplus, stays = stage(counted.where("count > 1 OR NOT is_first")), unused_name()

@@ -10,19 +10,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.execution import join_large, stage
-from gleanery.llm.components import lowest_connected
+from gleanery.llm.components import connected_components, lowest_connected
 from gleanery.llm.ragged import cuts, from_lists, offsets_of, owners, ranges, sums
 from gleanery.llm.shingles import Resemblance
 
 MIN_BLOCK_SETS, BLOCK_SETS = 32, 1024
 BLOCK_SHINGLES = 500_000
+FULLY_COMPARED_BLOCKS = 4
 BITS_PER_SHINGLE = 2
 ELEMENTS_PER_STEP = 1 << 19
 
+LINK_FIELDS = "set_no long, reaches long, n_links long"
+
 
 def _differences_from_core(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each set as the sorted numbers of the shingles in which it differs from the majority of the tile's sets.
@@ -80,19 +83,45 @@ def _compare(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
     return linked.filter(n_links > 0)
 
 
-def _block_counts(members: DataFrame, block_sets: int) -> DataFrame:
-    """``n_blocks`` for each neighbourhood that has pairs.
+def _compare_blocks(placed: DataFrame, block: Column, partners: Column, resemblance: Resemblance) -> DataFrame:
+    """Put each entry into its ``block``, and that into a tile with each of its ``partners``, which must be mutual."""
+    paired = placed.withColumn("block", block).withColumn("other", F.explode(partners))
+    corners = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    tiles = paired.select("neighbourhood", *corners, "block", "set_no", "copies", "is_visitor", "shingles")
+    tiles = tiles.groupBy("neighbourhood", "low", "high")
+    return stage(tiles.applyInArrow(lambda tile: _compare(tile, resemblance), LINK_FIELDS))
+
+
+def _blocks_needed(block_sets: float, among: Column) -> Column:
+    """An aggregate: the number of blocks for the chosen members."""
+    shingles = F.sum(F.when(among, F.col("n_shingles")))
+    return F.ceil(F.greatest(F.count_if(among) / block_sets, shingles / BLOCK_SHINGLES)).cast("int")
+
 
-    There are enough to bound a tile's memory, and to give a neighbourhood as large a share of the tasks as it has of
-    all the pairs.
+def _first_blocks(count: Column) -> Column:
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1))
+
+
+def _layout(members: DataFrame, block_sets: int) -> DataFrame:
+    """The members of the neighbourhoods that have pairs, with ``n_sets`` and ``n_blocks``.
+
+    There are enough blocks to bound a tile's memory, and to give a neighbourhood as large a share of the tasks as it
+    has of all the pairs.
     """
-    sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
-    sizes, sets = stage(sizes.where("sets > 1")), F.col("sets")
-    all_pairs = sizes.agg(F.sum(sets**2 / 2)).first()[0] or 1
+    grouped = members.groupBy("neighbourhood")
+    all_pairs = grouped.count().agg(F.sum(F.col("count") ** 2 / 2)).first()[0] or 1
     pairs_per_task = all_pairs / int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_sets = min(block_sets, max(MIN_BLOCK_SETS, pairs_per_task**0.5))
-    n_blocks = F.ceil(F.greatest(sets / block_sets, F.col("shingles") / BLOCK_SHINGLES))
-    return sizes.select("neighbourhood", n_blocks.cast("int").alias("n_blocks"))
+    n_blocks = _blocks_needed(min(block_sets, max(MIN_BLOCK_SETS, pairs_per_task**0.5)), F.lit(True))
+    sizes = stage(grouped.agg(F.count("*").alias("n_sets"), n_blocks.alias("n_blocks")).where("n_sets > 1"))
+    return members.join(sizes, "neighbourhood")
+
+
+def _members(entries: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    return stage(entries.select("entry", "set_no", "n_shingles").join(neighbourhoods, "entry"))
+
+
+def _place(entries: DataFrame, members: DataFrame) -> DataFrame:
+    return join_large(entries, members.drop("set_no", "n_shingles"), "entry")
 
 
 def compare_in_tiles(
@@ -103,12 +132,35 @@ def compare_in_tiles(
     ``entries`` has ``entry``, ``set_no``, ``is_visitor``, the sorted ``shingles`` and the number of ``copies`` of the
     set, each of which counts as a link. Every pair is decided in exactly one tile.
     """
-    members = entries.select("entry", "n_shingles").join(neighbourhoods, "entry")
-    places = join_large(neighbourhoods, _block_counts(members, block_sets), "neighbourhood")
-    placed = join_large(entries, places, "entry").withColumn("block", F.pmod(F.hash("set_no"), "n_blocks"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    corners = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    tiles = paired.select("neighbourhood", *corners, "block", "set_no", "copies", "is_visitor", "shingles")
-    return tiles.groupBy("neighbourhood", "low", "high").applyInArrow(
-        lambda tile: _compare(tile, resemblance), "set_no long, reaches long, n_links long"
+    placed = _place(entries, _layout(_members(entries, neighbourhoods), block_sets))
+    return _compare_blocks(placed, F.pmod(F.hash("set_no"), "n_blocks"), _first_blocks(F.col("n_blocks")), resemblance)
+
+
+def connect_in_tiles(
+    entries: DataFrame, neighbourhoods: DataFrame, resemblance: Resemblance, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """Rows that connect the same sets as those of :func:`compare_in_tiles`, but do not count all links.
+
+    The blocks of a large neighbourhood first meet only themselves and block 0, which connects most of a group of near
+    copies at linear cost. Pairs within the largest component so found need no test. All other pairs get one.
+    """
+    members, block, n_blocks = _layout(_members(entries, neighbourhoods), block_sets), F.col("block"), F.col("n_blocks")
+    is_large = F.col("n_sets") > FULLY_COMPARED_BLOCKS * block_sets
+    partners = F.when(is_large & (block > 0), F.array(F.lit(0), block)).otherwise(_first_blocks(n_blocks))
+    links = _compare_blocks(_place(entries, members), F.pmod(F.hash("set_no"), n_blocks), partners, resemblance)
+    if members.where(is_large).isEmpty():
+        return links
+
+    components = connected_components(links.select("set_no", "reaches")).toDF("set_no", "component")
+    members = members.where(is_large).join(components, "set_no", "left")
+    members = stage(members.withColumn("component", F.coalesce("component", "set_no")))
+    sizes = members.groupBy("neighbourhood", "component").count().groupBy("neighbourhood")
+    members = members.join(stage(sizes.agg(F.max_by("component", "count").alias("largest"))), "neighbourhood")
+    is_outside, outer, inner = F.col("component") != F.col("largest"), F.col("outer"), F.col("inner")
+    counts = members.groupBy("neighbourhood").agg(
+        _blocks_needed(block_sets, is_outside).alias("outer"), _blocks_needed(block_sets, ~is_outside).alias("inner")
     )
+    members = members.join(stage(counts.where(outer > 0)), "neighbourhood")
+    block = F.when(is_outside, F.pmod(F.hash("set_no"), outer)).otherwise(outer + F.pmod(F.hash("set_no"), inner))
+    partners = _first_blocks(F.when(is_outside, outer + inner).otherwise(outer))
+    return links.union(_compare_blocks(_place(entries, members), block, partners, resemblance))

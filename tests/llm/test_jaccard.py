@@ -47,6 +47,12 @@ def test_the_join_equals_comparing_all_pairs(spark, width, threshold, block_sets
     assert_same_rows(rows_of(found), all_pairs(families(), width, threshold))
 
 
+def test_components_are_the_same_without_testing_all_pairs_of_a_large_group(spark):
+    found = jaccard_join(documents(spark, families()), block_sets=2, count_links=False)
+    expected = [row | {"n_links": None if row["n_links"] else 0} for row in all_pairs(families(), 5, 0.8)]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_the_stored_documents(spark, data_dir):
     expected = all_pairs(stored_rows(data_dir, "documents"), 3, 0.9)
     assert_same_rows(rows_of(near_copy_components(spark, data_dir)), expected)
