@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from gleanery.llm.ragged import cuts
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 8192
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -29,8 +30,18 @@ def doc_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes of an Arrow batch, unless the session has a limit of its own.
+
+    Spark's default suits short rows. A batch of long texts is held several times over, on both sides and off the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def spread_texts(docs: DataFrame) -> DataFrame:
     """Share a corpus of a few megabytes among the cores. A larger one is split by its scan and is not shuffled."""
+    _bound_batches(docs.sparkSession)
     return spread(docs, light_work=True)
 
 
@@ -59,6 +70,7 @@ def per_partition(
     function: Callable[[Iterator[pa.Array]], Iterable[Any]], fields: str, text: Column, max_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct of ``fields`` per text. ``function`` takes a task's slices of texts and yields the columns of each."""
+    _bound_batches(SparkSession.active())
     schema = arrow_schema(fields)
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
