@@ -28,8 +28,8 @@ from gleanery.llm.ragged import offsets_of, owners, ranges, runs
 from gleanery.llm.words import Words, mix, repeated_windows, split_words, utf8, window_hashes
 
 MER_WORDS = 4
-SLICE_BYTES = 6 << 20
-BUCKET_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
+BUCKET_BYTES = 4 << 20
 BUCKETS_PER_TASK = 4
 MAX_HOT_MERS = 200_000
 MIN_HOT_COUNT_IN_SLICE = 4
@@ -84,7 +84,7 @@ class _Router:
         return least
 
     def pack(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        batch = batch.sort_by([("rank", "ascending"), ("tie", "ascending")])
+        """Pack texts that come in order. Copies of a row count once."""
         batch = batch.take(runs(batch["rank"].to_numpy(), batch["tie"].to_numpy())[:-1])
         words = split_words(batch["text"])
         starts, offsets = words.windows(self.width)
@@ -183,7 +183,8 @@ def find_repeated_windows(texts: DataFrame, width: int, bucket_bytes: int = BUCK
             yield from (pa.record_batch(columns, schema=schema) for columns in _judge(*portion, width))
 
     schema = arrow_schema(FINDINGS)
-    packed = texts.select("rank", "tie", "text").mapInArrow(
+    # Sorting also makes a retried task cut the same slices, and so send each bucket what the first attempt did.
+    packed = texts.select("rank", "tie", "text").sortWithinPartitions("rank", "tie").mapInArrow(
         lambda batches: map(router.pack, sliced(batches, SLICE_BYTES)), "bucket int, places binary, strings binary"
     )
     findings = stage(packed.groupBy("bucket").applyInArrow(judge_bucket, FINDINGS))
