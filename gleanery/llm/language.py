@@ -19,7 +19,6 @@ from gleanery.errors import GleaneryError
 from gleanery.execution import stage
 from gleanery.llm.batches import per_slice, sliced, spread_texts, whole_text, with_fields
 from gleanery.llm.ragged import cuts, from_lists, offsets_of, owners, runs, sums, to_lists
-from gleanery.operators.common.groups import top_per_key
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
@@ -67,7 +66,7 @@ class LanguageModel:
 
 
 def _count_ngrams(texts: pa.Array) -> tuple[_Vectors, np.ndarray]:
-    """The counts of 1 to 3 lower-case letters, with the edges of a word as blanks, and each text's number of letters."""
+    """The counts of 1 to 3 lower-case letters, with a word's edges as blanks, and each text's number of letters."""
     padded = [f" {text} " for text in texts.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
     bounds = offsets_of(np.fromiter(map(len, padded), np.int64))
@@ -145,9 +144,8 @@ def _cluster(texts: DataFrame, idf: np.ndarray, per_language: int, steps: int) -
     fields = "features array<int>, weights array<float>, n_letters long"
     vectors = with_fields(texts, per_slice(vectorize, fields, F.col("text"), SLICE_BYTES))
     sample = stage(vectors.where("n_letters > 0").drop("text"))
-    draws = top_per_key(sample.select("language_no", "draw").distinct(), ["language_no"], ["draw"], per_language)
-    seeds = sample.join(F.broadcast(draws), ["language_no", "draw"]).dropDuplicates(["language_no", "draw"])
-    seeds = sorted(seeds.select("language_no", "draw", "features", "weights").collect())
+    slots = sample.groupBy("language_no", F.pmod(F.hash("draw"), per_language).alias("slot"))
+    seeds = sorted(slots.agg(*(F.min_by(name, "draw").alias(name) for name in ("features", "weights"))).collect())
     centroids, owner = np.zeros((FEATURES, len(seeds)), np.float32), np.array([seed[0] for seed in seeds], np.int64)
     for number, seed in enumerate(seeds):
         centroids[seed.features, number] = seed.weights
@@ -179,7 +177,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` of the rows whose ``lang`` is not null. Repeated rows count each time.
 
-    The centroids take ``steps`` rounds of k-means on about ``sample_per_language`` texts of each language, drawn by a
+    The centroids take ``steps`` passes of k-means on about ``sample_per_language`` texts of each language, drawn by a
     hash. Document frequencies and rejection limits come from all the rows. To be rejected, a text must lie both
     ``reject_deviations`` standard deviations below the mean similarity of its language and length, and below
     ``reject_share`` of that mean.
