@@ -1,8 +1,9 @@
 """Identify languages by the nearest centroid.
 
-A text is a unit TF-IDF vector of hashed letter n-grams. Each language has several centroids, found by spherical
-k-means, so that it may cover different scripts or styles. A text that is much further from its nearest centroid than
-training texts of its length are from theirs is rejected.
+A text is a unit TF-IDF vector of hashed letter n-grams, weighted by the square roots of their counts so that a foreign
+passage counts by its share of the text. Each language has several centroids, found by spherical k-means, so that it may
+cover different scripts or styles. A text that is much further from its nearest centroid than training texts of its
+length are from theirs is rejected.
 """
 
 import unicodedata
@@ -91,7 +92,7 @@ def _count_ngrams(texts: pa.Array) -> tuple[_Vectors, np.ndarray]:
 
 def _vectorize(texts: pa.Array, idf: np.ndarray) -> tuple[_Vectors, np.ndarray]:
     counts, n_letters = _count_ngrams(texts)
-    weights = (1 + np.log(counts.weights, dtype=np.float32)) * idf[counts.features]
+    weights = np.sqrt(counts.weights, dtype=np.float32) * idf[counts.features]
     norms = np.sqrt(sums(weights * weights, counts.offsets))
     return counts._replace(weights=weights / np.repeat(norms, np.diff(counts.offsets))), n_letters
 
@@ -173,7 +174,7 @@ def fit_language_model(
     sample_per_language: int = 2000,
     steps: int = 4,
     reject_deviations: float = 4.0,
-    reject_share: float = 0.6,
+    reject_share: float = 0.5,
 ) -> LanguageModel:
     """Learn from the ``text`` of the rows whose ``lang`` is not null. Repeated rows count each time.
 
