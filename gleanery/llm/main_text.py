@@ -15,7 +15,7 @@ from gleanery.functions.batched import per_row
 from gleanery.llm.batches import unused_name, whole_text
 from gleanery.llm.markup import strip_markup
 
-LINES = "array<struct<text: string, own_chars: int, in_article: boolean>>"
+LINES = "array<struct<text: string, own_chars: int, prominence: int>>"
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class LineBlocks:
     A block is ``window`` consecutive lines. A rise counts as a surge if a block reaches ``surge_chars`` characters, or
     the highest value of a page with less text, and it dives at the first empty block. It is kept if it holds
     ``min_share`` of the text of the page's largest rise. Link text does not count, and on a page that marks an
-    article, text outside it counts only ``outside_weight`` times.
+    article or a main part, text outside it counts only ``outside_weight`` times.
     """
 
     window: int = 2
@@ -39,14 +39,13 @@ def _total(values: Column) -> Column:
 
 
 def _lengths(lines: Column, settings: LineBlocks) -> Column:
-    outside = F.when(F.exists(lines, lambda line: line["in_article"]), settings.outside_weight).otherwise(1.0)
+    def length(line: Column, top: Column) -> Column:
+        # An article is all of a piece, so even a line of it that is blank or only a link keeps the curve from diving.
+        inside = F.greatest(line["own_chars"], (top > 0).cast("int"))
+        return F.when(line["prominence"] < top, line["own_chars"] * settings.outside_weight).otherwise(inside)
 
-    def length(line: Column, weight: Column) -> Column:
-        # An article is all of a piece, so even a line of it that is only a link keeps the curve from diving.
-        inside = F.greatest(line["own_chars"], F.lit(1))
-        return F.when(line["in_article"], inside).otherwise(line["own_chars"] * weight)
-
-    return bind(outside, lambda weight: F.transform(lines, lambda line: length(line, weight)))
+    top = F.zeroifnull(F.array_max(F.filter(lines, lambda line: line["own_chars"] > 0)["prominence"]))
+    return bind(top, lambda bound: F.transform(lines, lambda line: length(line, bound)))
 
 
 def _rises(blocks: Column) -> Column:

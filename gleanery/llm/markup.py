@@ -14,6 +14,7 @@ BLOCKS = LAYOUT | set(
     """address blockquote br caption center dd details dialog dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6
     hgroup hr li menu ol p pre summary table tbody td tfoot th thead tr ul""".split()
 )
+PROMINENCE = {"main": 1, "article": 2}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 FURNITURE = set("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
 
@@ -38,17 +39,18 @@ _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)-\S*")
 
 
 class Line(NamedTuple):
-    """A block of text, how many of its characters are not link text, and whether it lies in an article."""
+    """A block of text, how many of its characters are not link text, and the ``PROMINENCE`` of its place."""
 
     text: str = ""
     own_chars: int = 0
-    in_article: bool = False
+    prominence: int = 0
 
 
 class _Element(NamedTuple):
     tag: str = ""
+    attributes: str = ""
     is_furniture: bool = False
-    in_article: bool = False
+    prominence: int = 0
     in_heading: bool = False
     in_link: bool = False
 
@@ -74,6 +76,7 @@ class _Page:
     def __init__(self) -> None:
         self.lines, self._pieces, self._own_chars = [], [], 0
         self._open, self._depths = [_Element()], Counter()
+        self._layout_marks: dict[int, _Element] = {}
 
     def add_text(self, raw: str) -> None:
         element = self._open[-1]
@@ -84,12 +87,18 @@ class _Page:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._own_chars, self._open[-1].in_article))
+            self.lines.append(Line(text, self._own_chars, self._open[-1].prominence))
         self._pieces, self._own_chars = [], 0
 
     def _mark_layout(self, element: _Element) -> None:
-        if element.tag in LAYOUT and not element.is_furniture and not self._open[-1].in_article:
-            self.lines.append(Line())
+        if element.tag in LAYOUT and not element.is_furniture:
+            self._layout_marks[len(self.lines)] = element
+            self.lines.append(Line(prominence=self._open[-1].prominence))
+
+    def _follows_its_like(self, element: _Element) -> bool:
+        """Whether an equal element around a single line has just ended. Such elements are paragraphs, not layout."""
+        start, end = (self._layout_marks.get(len(self.lines) - back) for back in (3, 1))
+        return start == end == element and bool(self.lines[-2].text)
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -103,11 +112,14 @@ class _Page:
         parent = self._open[-1]
         element = _Element(
             tag,
-            tag != "main" and (parent.is_furniture or _is_furniture(tag, attributes, parent.in_article)),
-            parent.in_article or tag in ("article", "main"),
+            attributes,
+            tag != "main" and (parent.is_furniture or _is_furniture(tag, attributes, parent.prominence > 0)),
+            max(parent.prominence, PROMINENCE.get(tag, 0)),
             tag in HEADINGS or (parent.in_heading and tag not in BLOCKS),
             parent.in_link or (tag == "a" and "href" in attributes.lower()),
         )
+        if self._follows_its_like(element):
+            self.lines.pop()
         self._mark_layout(element)
         self._open.append(element)
         self._depths[tag] += 1

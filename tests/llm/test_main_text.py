@@ -24,7 +24,15 @@ CASES = {
         f"<div>We use biscuits.</div>{MENU}<div><h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}</div><div>(c) 2020</div>",
         f"Title\n{FIRST}\nShort.\n{SECOND}",
     ),
-    "two surges": (f"<div>{FIRST}</div>{MENU}<div>Tiny</div><div>{SECOND}</div>", f"{FIRST}\n{SECOND}"),
+    "two surges": (f"<div>{FIRST}</div>{MENU}<div id=x>Tiny</div><div>{SECOND}</div>", f"{FIRST}\n{SECOND}"),
+    "paragraphs as divisions": (
+        f"<div class=p>{FIRST}</div><div class=p>Short.</div><div class=p>{SECOND}</div><div class=q>(c) 2020</div>",
+        f"{FIRST}\nShort.\n{SECOND}",
+    ),
+    "unnamed comments beside the article": (
+        f"<main><article><p>{FIRST}</p></article><section><p>{SECOND}</p><p>{THIRD}</p></section></main>",
+        FIRST,
+    ),
     "named furniture": (
         f"<body class=has-sidebar><div id=cookieNotice>{THIRD}</div><div class='post tag-social'><p>{FIRST}</p>"
         f"<div class='ad-slot'><div>{THIRD}</div></div><p>End.</p></div><div id=comments><p>{THIRD}</p></div>",
@@ -57,7 +65,7 @@ def test_hand_made_pages(spark):
 
 
 def test_a_wider_window_bridges_a_wider_gap(spark):
-    page = f"<div>{FIRST}</div><div>Tiny</div>"
+    page = f"<div>{FIRST}</div><div id=x>Tiny</div>"
     assert extracted(spark, [page], LineBlocks(window=2)) == [FIRST]
     assert extracted(spark, [page], LineBlocks(window=3)) == [f"{FIRST}\nTiny"]
 
