@@ -1,4 +1,4 @@
-"""Score toxicity with a subsequence-kernel support vector machine, which sees through ``id1ot`` and ``st-u-upid``.
+"""Score toxicity with a subsequence-kernel SVM, which sees through ``idiiot`` and ``s t u p i d``.
 
 Training takes labelled sentences, or longer texts. One insult makes a text toxic however much else it says, so a text
 is a bag of words and is as toxic as its worst one (multiple-instance learning; Andrews et al., 2002). The positive
