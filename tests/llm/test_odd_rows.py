@@ -72,6 +72,11 @@ def test_operators_on_an_empty_table(spark, name):
     assert rows_of(OPERATORS[name](documents(spark, []))) == []
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_operators_on_a_table_without_any_word(spark, name):
+    assert len(rows_of(OPERATORS[name](documents(spark, numbered([None, "", " \n"], lang="aa"))))) == 3
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_keep_their_columns(spark, odd_docs, tmp_path, name, stage):
     folder, docs = folder_with(tmp_path, benchmark=benchmark(spark, ["two words"])), with_clashes(odd_docs)
