@@ -17,7 +17,14 @@ from gleanery.llm.ragged import cuts
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 8192
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+# Spark's defaults suit short rows. With long texts they claim memory outside the heap, where an executor has little.
+LONG_TEXT_SETTINGS = {
+    # A batch is held several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    # Vectored reads of a mounted file leave buffers as large as a column chunk behind.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 def whole_text(name: str = "text") -> Column:
@@ -30,18 +37,16 @@ def doc_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Limit the bytes of an Arrow batch, unless the session has a limit of its own.
-
-    Spark's default suits short rows. A batch of long texts is held several times over, on both sides and off the heap.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+def _bound_buffers(spark: SparkSession) -> None:
+    """Apply each of the ``LONG_TEXT_SETTINGS`` for which the session has no value of its own."""
+    for name, value in LONG_TEXT_SETTINGS.items():
+        if all(spark.conf.get(key, None) is None for key in (name, f"spark.hadoop.{name}")):
+            spark.conf.set(name, value)
 
 
 def spread_texts(docs: DataFrame) -> DataFrame:
     """Share a corpus of a few megabytes among the cores. A larger one is split by its scan and is not shuffled."""
-    _bound_batches(docs.sparkSession)
+    _bound_buffers(docs.sparkSession)
     return spread(docs, light_work=True)
 
 
@@ -55,26 +60,33 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
-def _slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    yield from cuts(np.maximum(pc.binary_length(texts).to_numpy(), -(-max_bytes // SLICE_ROWS)), max_bytes)
+def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of at most ``SLICE_ROWS`` rows and ``max_bytes`` of ``text``. A longer text stands alone.
+
+    Slices are filled across batches, so they depend on the rows alone, however Spark has batched them.
+    """
+    unfilled = None
+    for batch in filter(len, batches):
+        rows = batch if unfilled is None else pa.concat_batches([unfilled, batch])
+        weights = np.maximum(pc.binary_length(rows["text"]).to_numpy(), -(-max_bytes // SLICE_ROWS))
+        *filled, unfilled = (rows[own] for own in cuts(weights, max_bytes))
+        yield from filled
+    if unfilled is not None:
+        yield unfilled
     # Workers are reused, and Arrow's allocator would otherwise keep the peak of every earlier task.
     pa.default_memory_pool().release_unused()
 
 
-def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut to at most ``SLICE_ROWS`` rows and ``max_bytes`` of ``text``. A longer text stands alone."""
-    return (batch[rows] for batch in batches for rows in _slices(batch["text"], max_bytes))
-
-
 def per_partition(
     function: Callable[[Iterator[pa.Array]], Iterable[Any]], fields: str, text: Column, max_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct of ``fields`` per text. ``function`` takes a task's slices of texts and yields the columns of each."""
-    _bound_batches(SparkSession.active())
+    _bound_buffers(SparkSession.active())
     schema = arrow_schema(fields)
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in function(texts[rows] for texts in batches for rows in _slices(texts, max_bytes)):
+        slices = sliced((pa.record_batch({"text": texts}) for texts in batches), max_bytes)
+        for columns in function(rows["text"] for rows in slices):
             yield pa.record_batch(list(columns), schema=schema).to_struct_array()
 
     # The function is pure. The mark only keeps the optimizer from copying the call into each use of its result.
