@@ -3,6 +3,8 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from gleanery.sources.html import without_huge_references
@@ -26,6 +28,9 @@ FURNITURE_WORDS = set(
     sponsored subscribe toolbar topbar widget""".split()
 )
 
+# The least prose that, together with a headline, shows supposed furniture to be a wrapper of the article.
+MIN_WRAPPED_CHARS = 200
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
@@ -46,10 +51,22 @@ class Line(NamedTuple):
     prominence: int = 0
 
 
+@dataclass(eq=False)
+class _Region:
+    """The content of a page, or the furniture whose tag stands at ``place``, without any furniture inside it."""
+
+    place: int = -1
+    outer_place: int = -1
+    may_be_content: bool = True
+    has_headline: bool = False
+    has_marked_prose: bool = False
+    prose_chars: int = 0
+
+
 class _Element(NamedTuple):
+    region: _Region
     tag: str = ""
     attributes: str = ""
-    is_furniture: bool = False
     prominence: int = 0
     in_heading: bool = False
     in_link: bool = False
@@ -71,16 +88,20 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 class _Page:
-    """Follows the open elements of a page and gathers its lines."""
+    """Follows the open elements of a page and gathers its lines. Tags at the places ``spared`` start no furniture."""
 
-    def __init__(self) -> None:
+    def __init__(self, spared: Collection[int]) -> None:
         self.lines, self._pieces, self._own_chars = [], [], 0
-        self._open, self._depths = [_Element()], Counter()
+        self._content, self._furniture, self._spared = _Region(), {}, spared
+        self._open, self._depths = [_Element(self._content)], Counter()
         self._layout_marks: dict[int, _Element] = {}
 
     def add_text(self, raw: str) -> None:
         element = self._open[-1]
-        if raw and not element.is_furniture:
+        if not (element.in_link or element.in_heading) and (prose := raw.strip()):
+            element.region.prose_chars += len(prose)
+            element.region.has_marked_prose |= element.prominence > 0
+        if raw and element.region is self._content:
             self._pieces.append(html.unescape(without_huge_references(raw)))
             if element.in_heading or not element.in_link:
                 self._own_chars += len(" ".join(self._pieces[-1].split()).strip("|·•»›/ "))
@@ -91,7 +112,7 @@ class _Page:
         self._pieces, self._own_chars = [], 0
 
     def _mark_layout(self, element: _Element) -> None:
-        if element.tag in LAYOUT and not element.is_furniture:
+        if element.tag in LAYOUT and element.region is self._content:
             self._layout_marks[len(self.lines)] = element
             self.lines.append(Line(prominence=self._open[-1].prominence))
 
@@ -100,7 +121,31 @@ class _Page:
         start, end = (self._layout_marks.get(len(self.lines) - back) for back in (3, 1))
         return start == end == element and bool(self.lines[-2].text)
 
-    def start(self, tag: str, attributes: str) -> None:
+    def _region_of(self, tag: str, attributes: str, place: int) -> _Region:
+        outer, in_article = self._open[-1].region, self._open[-1].prominence > 0
+        if tag == "main":
+            return self._content
+        if not outer.may_be_content or place in self._spared or not _is_furniture(tag, attributes, in_article):
+            return outer
+        self._furniture[place] = _Region(place, outer.place, may_be_content=tag == "form" or tag not in FURNITURE)
+        return self._furniture[place]
+
+    def wrappers(self) -> set[int]:
+        """The places of the supposed furniture around the article, if the page shows no article without it.
+
+        Some sites put a whole page into one form, or into an element with a name like ``content-sidebar-wrap``.
+        """
+        content, places = self._content, set()
+        headlined = (region for region in self._furniture.values() if region.may_be_content and region.has_headline)
+        region = max(headlined, key=lambda own: own.prose_chars, default=content)
+        shows_article = content.has_headline or content.has_marked_prose or content.prose_chars >= MIN_WRAPPED_CHARS
+        if not shows_article and region.prose_chars >= MIN_WRAPPED_CHARS:
+            while region is not content:
+                places.add(region.place)
+                region = self._furniture.get(region.outer_place, content)
+        return places
+
+    def start(self, tag: str, attributes: str, place: int) -> None:
         if tag in BLOCKS:
             self.end_line()
             if tag != "br":
@@ -111,13 +156,14 @@ class _Page:
             return
         parent = self._open[-1]
         element = _Element(
+            self._region_of(tag, attributes, place),
             tag,
             attributes,
-            tag != "main" and (parent.is_furniture or _is_furniture(tag, attributes, parent.prominence > 0)),
             max(parent.prominence, PROMINENCE.get(tag, 0)),
             tag in HEADINGS or (parent.in_heading and tag not in BLOCKS),
             parent.in_link or (tag == "a" and "href" in attributes.lower()),
         )
+        element.region.has_headline |= tag == "h1"
         if self._follows_its_like(element):
             self.lines.pop()
         self._mark_layout(element)
@@ -134,16 +180,21 @@ class _Page:
             self._mark_layout(element)
 
 
-def strip_markup(source: str) -> list[Line]:
-    """The lines of a page, in time linear in its length however broken it is. Furniture leaves no line."""
-    page, done = _Page(), int(source.startswith("\N{BYTE ORDER MARK}"))
+def _read(source: str, spared: Collection[int] = ()) -> _Page:
+    page, done = _Page(spared), int(source.startswith("\N{BYTE ORDER MARK}"))
     for match in _MARKUP.finditer(source):
         page.add_text(source[done : match.start()])
         done = match.end()
         if match["slash"]:
             page.end(match["tag"].lower())
         elif match["tag"]:
-            page.start(match["tag"].lower(), match["attributes"])
+            page.start(match["tag"].lower(), match["attributes"], match.start())
     page.add_text(source[done:])
     page.end_line()
-    return page.lines
+    return page
+
+
+def strip_markup(source: str) -> list[Line]:
+    """The lines of a page, in time linear in its length however broken it is. Furniture leaves no line."""
+    page = _read(source)
+    return _read(source, wrappers).lines if (wrappers := page.wrappers()) else page.lines

@@ -44,6 +44,27 @@ CASES = {
         f"<div>{THIRD}</div>",
         f"Title\n{FIRST}\nLast.",
     ),
+    "a form around the whole page": (
+        f"<form id=page>{MENU}<div><h1>Title</h1><p>{FIRST}</div><div class=sidebar>{THIRD}</div></form>",
+        f"Title\n{FIRST}",
+    ),
+    "wrappers named after their furniture": (
+        f"<div class=header><h1>Site</h1></div><div class=content-sidebar-wrap><article class='post comments-open'>"
+        f"<header><h1>Title</h1></header><p>{FIRST}</p></article><div class=sidebar>{SECOND} {THIRD}</div></div>",
+        f"Title\n{FIRST}",
+    ),
+    "headlined comments beside a short article": (
+        f"<div><h1>Title</h1><p>Short.</p></div><div id=comments><h1>Replies</h1><p>{FIRST}<p>{SECOND}</div>",
+        "Title\nShort.",
+    ),
+    "headlined comments beside an untitled article": (
+        f"<article><p>Short.</p></article><div id=comments><h1>Replies</h1><p>{FIRST}<p>{SECOND}</div>",
+        "Short.",
+    ),
+    "a banner and a notice without an article": (
+        f"<div class=banner><h1>Site</h1>All the news.</div><div class=notice>{FIRST}</div>",
+        "",
+    ),
     "references": ("<p>a&amp;b &lt;i&gt;&nbsp;&#x1F600;&#233; &amp;amp;\n c<b>d</b></p>", "a&b <i> 😀é &amp; cd"),
     "scripts": (
         '<script>x="</p><p>no"</script><!-- <p>no --><p title="a>b">yes<![odd]><style>p{}</STYLE>, 1 < 2',
