@@ -1,14 +1,16 @@
 """Run a small Python function over columns in Arrow batches, for the work that SQL cannot express."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+CHARS_PER_BATCH = 1 << 20
+
 
 def per_row(function: Callable[..., Any], result_type: str, *arguments: Column | str) -> Column:
     """The function's result for each row; null, without a call, where the first argument is null."""
@@ -22,3 +24,26 @@ def per_row(function: Callable[..., Any], result_type: str, *arguments: Column |
     on_batch.__name__ = function.__name__
     # The function is pure. The mark only keeps the optimizer from copying the call into each filter on its result.
     return F.arrow_udf(on_batch, data_type).asNondeterministic()(*arguments)
+
+
+def expand_rows(rows: DataFrame, function: Callable[..., Iterator[tuple[int, tuple]]], schema: str) -> DataFrame:
+    """The rows that the function yields for each given row. They leave Python in batches of bounded size.
+
+    The function takes a row's values, and yields pairs of a new row's length in characters and that row.
+    """
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    limit = CHARS_PER_BATCH
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, chars = [], 0
+        for batch in batches:
+            for values in zip(*batch.columns):
+                for length, row in function(*(value.as_py() for value in values)):
+                    pending.append(row)
+                    if (chars := chars + length) >= limit:
+                        yield pa.record_batch(list(zip(*pending)), arrow_schema)
+                        pending, chars = [], 0
+        if pending:
+            yield pa.record_batch(list(zip(*pending)), arrow_schema)
+
+    return rows.mapInArrow(on_batches, schema)

@@ -66,7 +66,7 @@ def collect(
 
     def handle_archives() -> DataFrame:
         handled = archive_runs(fresh(archives, "archive_id", runs.DATASET), settings.hub)
-        return stage(handled.withColumn("category_name", F.lit(settings.category)))
+        return handled.withColumn("category_name", F.lit(settings.category))
 
     def handle_payloads() -> DataFrame:
         keyless = with_keys_apart(fresh(payloads, "payload_id", runs.API), settings.key_parameter)

@@ -135,6 +135,21 @@ def _fill(tables: DataFrame) -> DataFrame:
     return per_column(per_column(tables, without=decisions, texts=texts, numbers=numbers, times=times), cells=cells)
 
 
+def tidy_name(name: Column) -> Column:
+    """A column name stripped, in lower case and with underscores for spaces."""
+    return F.translate(F.lower(strip(name)), " ", "_")
+
+
+def is_heart_table(names: str) -> Column:
+    """Whether the column names are those of heart examinations."""
+    return F.array_size(F.array_except(F.expr(text_array(HEART_SIGNATURE)), F.transform(names, squash))) == 0
+
+
+def allows_no_zeros(name: Column) -> Column:
+    """Whether a zero in this column of a heart table means that nothing was measured."""
+    return F.lower(name).isin(*IMPOSSIBLE_ZEROS)
+
+
 def preprocess_inline_tables(tables: DataFrame) -> DataFrame:
     """Tidy names, keep the first of equal rows, null impossible zeros and fill the gaps of every table.
 
@@ -143,7 +158,7 @@ def preprocess_inline_tables(tables: DataFrame) -> DataFrame:
     """
     tables = per_column(
         tables,
-        name=lambda column: F.translate(F.lower(strip(column["name"])), " ", "_"),
+        name=lambda column: tidy_name(column["name"]),
         numbers=lambda column: F.when(holds_numbers(column["cells"]), F.transform(column["cells"], plain_number)),
     )
     comparable = F.transform("table", lambda column: F.coalesce(number_texts(column["numbers"]), column["cells"]))
@@ -163,8 +178,7 @@ def preprocess_inline_tables(tables: DataFrame) -> DataFrame:
 
 def null_impossible_zeros(tables: DataFrame) -> DataFrame:
     """Mark the columns that can have ``no_zeros``, null the zeros in their ``numbers`` and count them as ``zeros``."""
-    is_heart = F.array_size(F.array_except(F.expr(text_array(HEART_SIGNATURE)), F.transform("table.name", squash))) == 0
-    marked = per_column(tables, no_zeros=lambda column: F.lower(column["name"]).isin(*IMPOSSIBLE_ZEROS) & is_heart)
+    marked = per_column(tables, no_zeros=lambda column: allows_no_zeros(column["name"]) & is_heart_table("table.name"))
     zeros = "c -> coalesce(array_size(filter(c.numbers, x -> c.no_zeros AND x = 0)), 0)"
     return per_column(
         marked,

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.execution import broadcast_if_small, join_large, settle, stage
 from gleanery.functions import arrays
 from gleanery.functions.inline_tables import explode_cells, null_cells, row_count, table_to_csv
 from gleanery.functions.names import inferred_name, last_segment
 from gleanery.functions.text import compose
 from gleanery.functions.urls import DATASET_HUB, dataset_slug, normalize_dataset_id
 from gleanery.operators.cleaning.inline import preprocess_inline_tables
+from gleanery.operators.cleaning.long_tables import preprocess_long_tables, preprocessed_csv, staged_rows
 from gleanery.operators.ingestion import runs
-from gleanery.sources.archives import first_csv_member
+from gleanery.sources.archives import BROKEN_ROW, HEADER_ROW, first_csv_content, first_csv_member, first_csv_rows
 from gleanery.sources.charsets import utf8_text
 from gleanery.sources.csv_text import csv_table
 
@@ -18,6 +20,7 @@ COUNTS = ("column_count", "rows_before", "rows_after", "nulls_before", "nulls_af
 REPORT_COLUMNS = ("archive_id", "dataset_id", "status", "title", *COUNTS)
 
 _ARCHIVE_FLAW = "CASE WHEN member IS NULL THEN 'bad_archive' WHEN member.path IS NULL THEN 'no_csv' END"
+_IS_LONG = "member.path IS NOT NULL AND member.content IS NULL"
 
 
 def first_csv_members(archives: DataFrame) -> DataFrame:
@@ -32,29 +35,74 @@ def first_csv_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def validate_archives(archives: DataFrame, hub: str = DATASET_HUB) -> DataFrame:
-    """Add ``dataset_id``, ``status``, the chosen ``member`` and, where it can be saved, its inline ``table``."""
-    has_owner = F.col("dataset_id").contains("/")
-    opened = (
-        archives.withColumn("dataset_id", normalize_dataset_id("dataset_ref", hub))
-        .withColumn("member", first_csv_member(F.when(has_owner, F.col("body"))))
-        .drop("body")
-        .withColumn("table", csv_table(utf8_text(F.col("member.content"))))
-    )
-    csv_status = F.when(F.isnull("member.content"), "too_large").when(F.isnull("table"), "bad_csv")
-    csv_status = csv_status.otherwise(runs.SAVED)
-    return opened.withColumn("status", F.coalesce(F.when(~has_owner, "bad_ref"), F.expr(_ARCHIVE_FLAW), csv_status))
+def _opened(archives: DataFrame, hub: str) -> DataFrame:
+    """Add ``dataset_id``, the chosen ``member``, and whether it ``is_long``: too large for an inline table."""
+    named = archives.withColumn("dataset_id", normalize_dataset_id("dataset_ref", hub))
+    member = first_csv_member(F.when(F.col("dataset_id").contains("/"), F.col("body")))
+    return named.withColumn("member", member).withColumn("is_long", F.expr(_IS_LONG))
+
+
+def _with_inline_tables(opened: DataFrame) -> DataFrame:
+    return opened.drop("body").withColumn("table", csv_table(utf8_text(F.col("member.content"))))
+
+
+def _preprocess_long(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`preprocess_long_tables` for those of the archives whose member is a readable table."""
+    rows = staged_rows(first_csv_rows(archives, "archive_id"))
+    broken = settle(rows.where(F.col("row_no") == BROKEN_ROW).select("table_id"))
+    rows = rows.join(broadcast_if_small(broken), "table_id", "left_anti")
+    return preprocess_long_tables(rows.where(F.col("row_no") == HEADER_ROW), rows.where(F.col("row_no") > HEADER_ROW))
 
 
 def preprocessed_cells(archives: DataFrame, hub: str = DATASET_HUB) -> DataFrame:
     """One row per cell that preprocessing leaves, with its value as a number or as text."""
-    tables = preprocess_inline_tables(validate_archives(archives, hub).select("archive_id", "table"))
-    return explode_cells(tables, "archive_id", F.col("kept_rows"), number_value="numbers", text_value="texts")
+    opened = _opened(archives, hub)
+    tables = preprocess_inline_tables(_with_inline_tables(opened).select("archive_id", "table"))
+    inline = explode_cells(tables, "archive_id", F.col("kept_rows"), number_value="numbers", text_value="texts")
+    if (long_ids := settle(opened.where("is_long").select("archive_id"))).isEmpty():
+        return inline
+    _, rows = _preprocess_long(join_large(archives, long_ids, "archive_id", "left_semi"))
+    cells = rows.select("table_id", "row_no", F.posexplode(F.arrays_zip("names", "numbers", "texts")))
+    return inline.union(cells.selectExpr("table_id", "row_no", "pos + 1", "col.*"))
 
 
 def archive_runs(archives: DataFrame, hub: str = DATASET_HUB) -> DataFrame:
-    """Archives as runs, with the ``REPORT_COLUMNS``. All downloads of a dataset share one slot."""
-    tables = preprocess_inline_tables(validate_archives(archives, hub).withColumn("raw_table", F.col("table")))
+    """Archives as staged runs, with the ``REPORT_COLUMNS``. All downloads of a dataset share one slot."""
+    handled = stage(_as_runs(_inline_results(_opened(archives, hub)), hub))
+    if (long := handled.where("is_long").select("archive_id", "dataset_id", "is_long", "member_path")).isEmpty():
+        return handled
+    long_runs = stage(_as_runs(_long_results(join_large(archives, long, "archive_id")), hub))
+    return handled.where("NOT is_long").unionByName(long_runs)
+
+
+def _inline_results(opened: DataFrame) -> DataFrame:
+    tables = preprocess_inline_tables(_with_inline_tables(opened).withColumn("raw_table", F.col("table")))
+    return tables.withColumns(
+        {
+            "member_path": F.col("member.path"),
+            "flaw": F.expr(f"if(NOT contains(dataset_id, '/'), 'bad_ref', {_ARCHIVE_FLAW})"),
+            "raw_content": F.when(F.isnotnull("table"), F.col("member.content")),
+            "content": table_to_csv(F.col("table")),
+            "columns": F.expr("transform(table, c -> struct(c.name, c.zeros, c.numbers IS NOT NULL AS is_numeric))"),
+            "rows_before": row_count("raw_table").cast("bigint"),
+            "rows_after": F.array_size("kept_rows").cast("bigint"),
+            "nulls_before": null_cells("raw_table"),
+            "nulls_after": null_cells("table"),
+        }
+    ).drop("member", "table", "raw_table", "kept_rows")
+
+
+def _long_results(archives: DataFrame) -> DataFrame:
+    tables, rows = _preprocess_long(archives)
+    texts = preprocessed_csv(tables, rows).selectExpr("table_id AS archive_id", "csv AS content")
+    results = archives.join(tables.withColumnRenamed("table_id", "archive_id"), "archive_id", "left")
+    results = results.join(texts.hint("merge"), "archive_id", "left")
+    raw_content = first_csv_content(F.when(F.isnotnull("columns"), F.col("body")))
+    return results.withColumns({"flaw": F.lit(None).cast("string"), "raw_content": raw_content}).drop("body")
+
+
+def _as_runs(results: DataFrame, hub: str) -> DataFrame:
+    tables = results.withColumn("status", F.expr(f"coalesce(flaw, if(columns IS NULL, 'bad_csv', '{runs.SAVED}'))"))
     slug = dataset_slug("dataset_id")
     title = F.when(F.col("status") == runs.SAVED, compose(slug, runs.PROCESSED_SUFFIX))
     located = tables.withColumns(
@@ -63,35 +111,30 @@ def archive_runs(archives: DataFrame, hub: str = DATASET_HUB) -> DataFrame:
             "source_type": F.lit(runs.DATASET),
             "source_url": compose(hub, F.col("dataset_id")),
             "title": title,
-            "display_name": inferred_name(title, F.col("table.name")),
-            "content": table_to_csv(F.col("table")),
+            "display_name": inferred_name(title, F.col("columns.name")),
             "slot": compose(f"{runs.DATASET}/", F.col("dataset_id")),
-            "file_path": runs.zone_path(runs.RAW_ZONE, runs.DATASET, slug, last_segment("member.path")),
+            "file_path": runs.zone_path(runs.RAW_ZONE, runs.DATASET, slug, last_segment("member_path")),
             "processed_path": runs.zone_path(runs.PROCESSED_ZONE, runs.DATASET, slug, title),
             "metadata_path": runs.zone_path(runs.PROCESSED_ZONE, runs.DATASET, slug, "metadata.json"),
-            "column_count": F.array_size("raw_table"),
-            "rows_before": row_count("raw_table").cast("bigint"),
-            "rows_after": F.array_size("kept_rows").cast("bigint"),
-            "nulls_before": null_cells("raw_table"),
-            "nulls_after": null_cells("table"),
-            "zeros_as_missing": arrays.total("table.zeros"),
+            "column_count": F.array_size("columns"),
+            "zeros_as_missing": arrays.total("columns.zeros"),
         }
     )
     summary = f"""struct(
         {", ".join(COUNTS)}, rows_before - rows_after AS dropped_duplicates,
-        filter(arrays_zip(table.name, table.zeros), c -> c.zeros > 0) AS zeros_per_column,
-        filter(table, c -> c.numbers IS NOT NULL).name AS numeric_columns,
-        filter(table, c -> c.numbers IS NULL).name AS categorical_columns)"""
+        filter(arrays_zip(columns.name, columns.zeros), c -> c.zeros > 0) AS zeros_per_column,
+        filter(columns, c -> c.is_numeric).name AS numeric_columns,
+        filter(columns, c -> NOT c.is_numeric).name AS categorical_columns)"""
     manifest = runs.manifest(
         source="source_type",
         dataset_id="dataset_id",
         url="source_url",
         downloaded_at="fetched_at",
-        archive_member="member.path",
+        archive_member="member_path",
         raw_file="file_path",
         processed_file="processed_path",
         preprocess=F.expr(summary),
     )
-    raw_files = F.array(runs.file_entry(F.col("file_path"), F.col("member.content")))
+    raw_files = F.array(runs.file_entry(F.col("file_path"), F.col("raw_content")))
     described = located.withColumns({"raw_files": raw_files, "manifest_json": manifest})
-    return described.drop("member", "table", "raw_table", "kept_rows")
+    return described.drop("flaw", "raw_content", "columns")

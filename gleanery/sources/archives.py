@@ -1,24 +1,32 @@
 """Open ZIP archives that are stored in a column. Nothing is extracted to disk."""
 
+import csv
 import hashlib
 import io
 import lzma
 import zipfile
 import zlib
+from collections.abc import Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.batched import per_row
+from gleanery.functions.batched import expand_rows, per_row
+from gleanery.sources.csv_text import stream_csv
 
-# A member becomes one value, which its task holds many times over. A larger table is for ``read_csv_table``.
+# A task holds an inline table many times over, so a larger member is streamed as rows instead.
 MAX_MEMBER_BYTES = 128 << 20
+HEADER_ROW, BROKEN_ROW = 0, -1
 
 # What cut, damaged, encrypted or exotically compressed archives raise.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 _MEMBER = "struct<csv_members: int, path: string, byte_count: bigint, sha256: string, content: binary>"
 
 
+def _csv_paths(archive: zipfile.ZipFile) -> list[str]:
+    return sorted({path for path in archive.namelist() if path.endswith(".csv")}, key=lambda path: path.split("/"))
+
+
 def read_first_csv(body: bytes, max_bytes: int = MAX_MEMBER_BYTES) -> tuple | None:
     """The number of CSV members with the path, size, checksum and bytes of the first; None if any part is unreadable.
 
@@ -28,10 +36,9 @@ def read_first_csv(body: bytes, max_bytes: int = MAX_MEMBER_BYTES) -> tuple | No
         with zipfile.ZipFile(io.BytesIO(body)) as archive:
             if archive.testzip() is not None:
                 return None
-            paths = {path for path in archive.namelist() if path.endswith(".csv")}
-            if not paths:
+            if not (paths := _csv_paths(archive)):
                 return 0, None, None, None, None
-            with archive.open(first := min(paths, key=lambda path: path.split("/"))) as member:
+            with archive.open(first := paths[0]) as member:
                 head = member.read(max_bytes)
                 checksum, size = hashlib.file_digest(member, lambda: hashlib.sha256(head)).hexdigest(), member.tell()
             return len(paths), first, size, checksum, head if size <= max_bytes else None
@@ -45,3 +52,31 @@ def first_csv_member(body: Column | str, with_content: bool = True) -> Column:
     It is null for a bad archive, and ``content`` is null beyond ``MAX_MEMBER_BYTES``.
     """
     return per_row(read_first_csv, _MEMBER, body, F.lit(MAX_MEMBER_BYTES if with_content else 0))
+
+
+def _read_whole_csv(body: bytes) -> bytes:
+    with zipfile.ZipFile(io.BytesIO(body)) as archive:
+        return archive.read(_csv_paths(archive)[0])
+
+
+def first_csv_content(body: Column | str) -> Column:
+    """The bytes, however many, of the first ``.csv`` file of an archive that is known to have one."""
+    return per_row(_read_whole_csv, "binary", body)
+
+
+def _read_rows(table_id: int, body: bytes) -> Iterator[tuple[int, tuple]]:
+    with zipfile.ZipFile(io.BytesIO(body)) as archive, archive.open(_csv_paths(archive)[0]) as member:
+        try:
+            for row_no, cells in enumerate(stream_csv(io.TextIOWrapper(member, "utf-8-sig", newline="")), HEADER_ROW):
+                yield len(cells) + sum(map(len, filter(None, cells))), (table_id, row_no, cells)
+        except (csv.Error, UnicodeDecodeError):
+            yield 1, (table_id, BROKEN_ROW, None)
+
+
+def first_csv_rows(archives: DataFrame, id_column: str) -> DataFrame:
+    """``table_id, row_no, cells`` for the first ``.csv`` file of each ``body``, which must have one.
+
+    The file is streamed. Its names are row ``HEADER_ROW``, and if it proves unreadable it ends with a ``BROKEN_ROW``.
+    """
+    schema = "table_id bigint, row_no int, cells array<string>"
+    return expand_rows(archives.select(id_column, "body"), _read_rows, schema)

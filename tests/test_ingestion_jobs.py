@@ -88,7 +88,9 @@ def test_a_huge_archive_member_stops_no_other_archive(spark, warehouse, monkeypa
     monkeypatch.setattr("gleanery.sources.archives.MAX_MEMBER_BYTES", 100)
     landed = table(spark, "dataset_archives", [archive(1, 5, "o/a", "x\n" * 51), archive(2, 5, "o/b", "x\n" * 50)])
     report = ingestion.ingest_dataset_archives(warehouse, landed)
-    assert values_of(report, "status", "archive_id") == ["too_large", "saved"]
+    assert values_of(report, "status", "archive_id") == ["saved", "saved"]
+    assert values_of(report, "rows_before", "archive_id") == [50, 49]
+    assert files(warehouse)["data/raw/kaggle/o__a/5.csv"] == "x\n" * 51
 
 
 def test_only_redelivered_rows_are_shuffled(spark, monkeypatch, shuffled_bytes):
