@@ -82,12 +82,17 @@ def transpose(columns: Column) -> Column:
     return arrays.bind(columns, "cs -> transform(get(cs, 0), (cell, no) -> transform(cs, cells -> get(cells, no)))")
 
 
+def csv_cell(cell: str, width: str) -> str:
+    """SQL for a text cell, with minimal quoting, in a CSV line of ``width`` cells."""
+    # A lone blank cell is quoted too, or its line would be skipped when the text is read again.
+    needs_quotes = rf"""{cell} RLIKE '[,"\r\n]' OR {width} = 1 AND NOT coalesce({cell} RLIKE r'(?U)\S', false)"""
+    quoted = f"""concat_ws('', '"', replace({cell}, '"', '""'), '"')"""
+    return f"if({needs_quotes}, {quoted}, {cell})"
+
+
 def rows_to_csv(rows: Column, line_end: str = "\n") -> Column:
     """Rows of text cells as CSV with minimal quoting and without a final line end. Nulls are empty cells."""
-    # A lone blank cell is quoted too, or its line would be skipped when the text is read again.
-    needs_quotes = r"""cell RLIKE '[,"\r\n]' OR size(cells) = 1 AND NOT coalesce(cell RLIKE r'(?U)\S', false)"""
-    quoted = """concat_ws('', '"', replace(cell, '"', '""'), '"')"""
-    line = f"array_join(transform(cells, cell -> if({needs_quotes}, {quoted}, cell)), ',', '')"
+    line = f"array_join(transform(cells, cell -> {csv_cell('cell', 'size(cells)')}), ',', '')"
     return F.array_join(arrays.bind(rows, f"rows -> transform(rows, cells -> {line})"), line_end)
 
 

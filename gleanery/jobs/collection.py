@@ -71,7 +71,7 @@ def collect(
     def handle_payloads() -> DataFrame:
         keyless = with_keys_apart(fresh(payloads, "payload_id", runs.API), settings.key_parameter)
         validated = validate_payloads(keyless, settings.rules)
-        return stage(payload_runs(validated, settings.rules, summarize=settings.index_summaries))
+        return payload_runs(validated, settings.rules, summarize=settings.index_summaries)
 
     with warehouse.exclusive_run():
         sources = {handle_archives: archives, handle_payloads: payloads}
@@ -87,7 +87,7 @@ def summarize_feeds(
         validated = validate_payloads(with_keys_apart(spread(payloads), settings.key_parameter), settings.rules)
         saved = only_where(validated, F.col("status") == runs.SAVED)
         latest = last_per_key(saved, ["api_url", "title"], ["fetched_at", "payload_id"])
-        return _merge(warehouse, stage(payload_runs(latest, settings.rules, summarize=True)))
+        return _merge(warehouse, payload_runs(latest, settings.rules, summarize=True))
 
 
 def _on_days(landed: DataFrame, days: Sequence[datetime.date]) -> DataFrame:

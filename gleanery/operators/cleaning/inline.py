@@ -67,7 +67,7 @@ def clean_inline_tables(tables: DataFrame, target: str, rules: MissingValueRules
     tables = tables.withColumn("_target", non_empty(target))
     tables = tables.withColumns({"kept_rows": kept_rows, "_dropped_rows": arrays.null_count(target_cells)})
     tables = per_column(tables, cells=lambda column: arrays.take(column["cells"], "kept_rows"))
-    decided = _decide(tables, rules).withColumn("actions", _actions()).drop("_target", "_dropped_rows")
+    decided = _decide(tables, rules).withColumn("actions", cleaning_actions()).drop("_target", "_dropped_rows")
     kept_columns = F.filter("table", lambda column: ~column["action"].eqNullSafe(DROP_COLUMN))
     return _fill(decided.withColumn("table", kept_columns))
 
@@ -102,8 +102,11 @@ def _decide(tables: DataFrame, rules: MissingValueRules) -> DataFrame:
     )
 
 
-def _actions() -> Column:
-    """``array<struct<column, action, missing_before, value>>``: dropped rows, dropped columns, then fills."""
+def cleaning_actions() -> Column:
+    """``array<struct<column, action, missing_before, value>>``: dropped rows, dropped columns, then fills.
+
+    They are read from ``_target``, ``_dropped_rows`` and the decisions on each column in ``table``.
+    """
     steps = """transform(table, c -> named_struct(
         'column', c.name, 'action', c.action, 'missing_before', c.null_count,
         'value', coalesce(c.fill_text, string(c.fill_number))))"""

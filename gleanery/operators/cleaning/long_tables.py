@@ -3,21 +3,29 @@
 Such a table is spread over many rows that share its ``table_id``, and its statistics are aggregations by that id.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.execution import broadcast_if_small, settle, stage
-from gleanery.functions import arrays
-from gleanery.functions.inline_tables import number_texts, rows_to_csv
-from gleanery.functions.parsing import is_plain_number, plain_number
+from gleanery.functions.inline_tables import csv_cell, number_texts, rows_to_csv
+from gleanery.functions.parsing import is_plain_number, plain_number, recognise_date
 from gleanery.functions.text import compose, strip
 from gleanery.operators.cleaning.imputation import MISSING
-from gleanery.operators.cleaning.inline import allows_no_zeros, is_heart_table, tidy_name
-from gleanery.operators.common.quantiles import exact_quantiles
+from gleanery.operators.cleaning.inline import allows_no_zeros, cleaning_actions, is_heart_table, tidy_name
+from gleanery.operators.cleaning.missing_rules import (
+    DROP_COLUMN,
+    FILL_DATES,
+    FILL_MEDIAN,
+    PARSE_DATES,
+    MissingValueRules,
+    fill_text,
+)
+from gleanery.operators.common.quantiles import QUARTILES, exact_quantiles
 
 LINES_PER_PIECE = 10_000
 
-_COLUMN = ["table_id", "column_no"]
+_COLUMN, _ROW = ["table_id", "column_no"], ["table_id", "row_no"]
+_IS_KEPT = f"action IS DISTINCT FROM '{DROP_COLUMN}'"
 
 
 def _in_order(order: str, value: Column | str) -> Column:
@@ -124,3 +132,126 @@ def preprocessed_csv(tables: DataFrame, rows: DataFrame) -> DataFrame:
     headers = tables.selectExpr("table_id", "0 AS row_no", "columns.name AS cells")
     lines = headers.union(rows.select("table_id", "row_no", cells))
     return _joined_lines(lines.withColumn("line", rows_to_csv(F.array("cells"))))
+
+
+def _numbered_names(tables: DataFrame) -> DataFrame:
+    """``table_id, column_no, name`` for the ``names`` of each table."""
+    return _exploded(tables, "names").withColumnRenamed("value", "name")
+
+
+def _rows_with_target(tables: DataFrame, cells: DataFrame) -> DataFrame:
+    targets = settle(tables.selectExpr("table_id", "array_position(names, target) AS target_no"))
+    placed = cells.join(broadcast_if_small(targets), "table_id")
+    return placed.where("target_no IS NULL OR column_no = target_no AND cell IS NOT NULL").select(_ROW).distinct()
+
+
+def _decide(columns: DataFrame, values: DataFrame, rules: MissingValueRules) -> DataFrame:
+    """Count each column's gaps. Measure those that have some, and give each its ``action`` and fill."""
+    counts = values.groupBy(_COLUMN).agg(F.expr("count(*) AS value_count"))
+    columns = columns.join(counts, _COLUMN, "left").fillna(0, "value_count")
+    columns = settle(columns.withColumn("null_count", F.expr("int(rows_after - value_count)")))
+    gappy = values.join(broadcast_if_small(settle(columns.where("null_count > 0"))), _COLUMN, "left_semi")
+    distinct = gappy.groupBy(*_COLUMN, "cell").agg(F.expr("count(*) AS frequency"))
+    distinct = stage(distinct.withColumns({"is_number": is_plain_number("cell"), "date": recognise_date("cell")}))
+    measures = distinct.groupBy(_COLUMN).agg(
+        F.expr("count(*) AS distinct_count"),
+        F.expr("sum(if(is_number, frequency, 0)) AS number_count"),
+        F.expr("min_by(cell, struct(-frequency, cell)) AS mode"),
+    )
+    layouts = distinct.where("date.time IS NOT NULL").groupBy(*_COLUMN, "date.layout_no")
+    layouts = layouts.agg(F.expr("sum(frequency) AS date_count"), F.expr("any(date.time != date(date.time)) AS timed"))
+    best = layouts.groupBy(_COLUMN).agg(F.expr("max(struct(date_count, -layout_no, layout_no, timed)) AS best"))
+    best = best.select(*_COLUMN, "best.date_count", "best.layout_no", "best.timed")
+
+    stats = F.struct("name", "null_count", "value_count", "distinct_count", "number_count", "date_count")
+    measured = columns.join(measures, _COLUMN, "left").join(best, _COLUMN, "left")
+    decided = settle(measured.withColumn("action", rules.action(stats)))
+    numeric = broadcast_if_small(settle(decided.where(F.col("action") == FILL_MEDIAN)))
+    medians = _medians(values.join(numeric, _COLUMN, "left_semi").withColumn("value", plain_number("cell")))
+    decided = decided.withColumn("fill_text", fill_text(F.col("action"), F.col("mode")))
+    return settle(decided.join(medians, _COLUMN, "left"))
+
+
+def _fill(cells: DataFrame) -> DataFrame:
+    """Give each cell, which comes with the decisions on its column, its ``text``, ``number`` or ``time``."""
+    is_date = F.coalesce(F.col("action").isin(FILL_DATES, PARSE_DATES), F.lit(False))
+    others = cells.where(~is_date).withColumns(
+        {
+            "text": F.expr("if(action IS NULL OR fill_text IS NOT NULL, coalesce(cell, fill_text), null)"),
+            "number": F.when(F.col("action") == FILL_MEDIAN, F.coalesce(plain_number("cell"), "fill_number")),
+        }
+    )
+    others = others.withColumn("cell", F.coalesce("text", number_texts(F.array("number"))[0]))
+
+    dates = cells.where(is_date).withColumn("date", recognise_date("cell"))
+    dates = dates.withColumn("time", F.expr("if(date.layout_no = layout_no, date.time, null)"))
+    so_far = Window.partitionBy(_COLUMN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearest = (F.last("time", ignorenulls=True).over(so_far.orderBy(order("row_no"))) for order in (F.asc, F.desc))
+    dates = dates.withColumn("time", F.coalesce("time", F.when(F.col("action") == FILL_DATES, F.coalesce(*nearest))))
+    dates = dates.withColumn("cell", F.expr("if(timed, string(time), string(date(time)))"))
+    filled = others.unionByName(dates, allowMissingColumns=True)
+    return filled.select(*_ROW, F.col("kept_no").alias("column_no"), "name", "cell", "text", "number", "time")
+
+
+def clean_long_tables(tables: DataFrame, cells: DataFrame, rules: MissingValueRules) -> tuple[DataFrame, DataFrame]:
+    """``clean_inline_tables`` for tables as ``table_id, names, target`` and ``table_id, row_no, column_no, cell``.
+
+    Null cells may be left out, as long as every row has one cell. Gaps are only written out in the columns that stay.
+    Returns the tables, with ``rows_after``, ``actions`` and the remaining ``names``, and all the remaining cells, with
+    their column's ``name`` and new number, their ``text``, ``number`` or ``time``, and its text form ``cell``.
+    """
+    kept_rows = stage(_rows_with_target(tables, cells))
+    values = cells.dropna(subset="cell").join(kept_rows, _ROW, "left_semi")
+    sizes = settle(kept_rows.groupBy("table_id").agg(F.expr("count(*) AS rows_after")))
+    columns = _decide(_numbered_names(tables).join(sizes, "table_id"), values, rules)
+
+    kept_no = F.row_number().over(Window.partitionBy("table_id").orderBy("column_no"))
+    kept_columns = settle(columns.where(_IS_KEPT).withColumn("kept_no", kept_no))
+    places = kept_rows.join(broadcast_if_small(settle(kept_columns.select(_COLUMN))), "table_id")
+    # Cells compress so well that the size of their files could make Spark broadcast them.
+    grid = places.join(values.hint("merge"), [*_ROW, "column_no"], "left")
+    filled = _fill(grid.join(broadcast_if_small(kept_columns), _COLUMN))
+
+    decisions = _per_table(columns, "name", "action", "null_count", "fill_text", "fill_number")
+    lengths = cells.groupBy("table_id").agg(F.max("row_no").alias("rows_before"))
+    decided = tables.join(decisions, "table_id").join(sizes, "table_id").join(lengths, "table_id")
+    decided = decided.withColumnsRenamed({"columns": "table", "target": "_target"})
+    decided = decided.withColumn("_dropped_rows", F.expr("int(rows_before - rows_after)"))
+    names = F.expr(f"filter(table, c -> c.{_IS_KEPT}).name AS names")
+    return settle(decided.select("table_id", "rows_after", names, cleaning_actions().alias("actions"))), filled
+
+
+def column_statistics(cells: DataFrame) -> DataFrame:
+    """``table_id, statistics``: an element per column of the cells that :func:`clean_long_tables` leaves."""
+    measures = cells.groupBy(*_COLUMN, "name").agg(
+        F.expr("int(count(cell)) AS value_count"),
+        F.expr("if(min(number) = max(number), min(number), avg(number)) AS mean"),
+        F.expr("stddev_samp(number) AS std"),
+        F.expr("min(number) AS min"),
+        F.expr("max(number) AS max"),
+        F.expr("string(min(time)) AS earliest"),
+        F.expr("string(max(time)) AS latest"),
+    )
+    frequencies = cells.dropna(subset="text").groupBy(*_COLUMN, "text").agg(F.expr("int(count(*)) AS frequency"))
+    texts = frequencies.groupBy(_COLUMN).agg(
+        F.expr("int(count(*)) AS distinct_count"),
+        F.expr("min_by(struct(frequency, text AS value), struct(-frequency, text)) AS top"),
+    )
+    numbers = cells.selectExpr(*_COLUMN, "number AS value").where("value IS NOT NULL")
+    quartiles = exact_quantiles(numbers, _COLUMN, QUARTILES).drop("value_count")
+    columns = measures.join(texts, _COLUMN, "left").join(quartiles, _COLUMN, "left")
+    fields = """struct(name AS column, value_count, distinct_count, top, mean, std,
+        min, array(q1, median, q3) AS quartiles, max, earliest, latest)"""
+    return columns.groupBy("table_id").agg(_in_order("column_no", F.expr(fields)).alias("statistics"))
+
+
+def cells_to_csv(tables: DataFrame, cells: DataFrame) -> DataFrame:
+    """``table_id, csv``: tables with their ``names``, and cells of which null ones may be left out, as CSV text."""
+    headers = _numbered_names(tables).selectExpr("table_id", "0 AS row_no", "column_no", "name AS cell")
+    rows = headers.unionByName(cells.select(headers.columns)).groupBy(_ROW)
+    rows = rows.agg(F.expr("sort_array(collect_list(struct(column_no, cell))) AS fields"))
+    widths = broadcast_if_small(settle(tables.selectExpr("table_id", "size(names) AS width")))
+    commas = "repeat(',', field.column_no - coalesce(get(fields, no - 1).column_no, 1))"
+    written = f"transform(fields, (field, no) -> concat_ws('', {commas}, {csv_cell('field.cell', 'width')}))"
+    line = f"concat_ws('', {written}, repeat(',', width - element_at(fields, -1).column_no))"
+    return _joined_lines(rows.join(widths, "table_id").withColumn("line", F.expr(line)))

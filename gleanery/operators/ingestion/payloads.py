@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.execution import broadcast_if_small, join_large, settle, stage
 from gleanery.functions import arrays
-from gleanery.functions.inline_tables import explode_cells, null_cells, row_count, table_to_csv
+from gleanery.functions.inline_tables import explode_cells, null_cells, only_where, table_to_csv
 from gleanery.functions.parsing import run_stamp
-from gleanery.functions.text import compose
+from gleanery.functions.text import compose, non_empty
 from gleanery.functions.urls import API_KEY_PARAMETER, api_key_forms, feed_slug, mask_api_key, without_api_key
 from gleanery.operators.cleaning.inline import clean_inline_tables
+from gleanery.operators.cleaning.long_tables import cells_to_csv, clean_long_tables, column_statistics, staged_rows
 from gleanery.operators.cleaning.missing_rules import DEFAULT_RULES, DROP_COLUMN, MissingValueRules
 from gleanery.operators.ingestion import runs
-from gleanery.sources.responses import response_records, response_table
+from gleanery.sources.responses import response_cells, response_records, response_table
 
 COUNTS = ("rows_before", "rows_after", "columns_before", "columns_after", "nulls_before", "nulls_after")
 REPORT_COLUMNS = ("payload_id", "status", "title", "run_stamp", "safe_url", *COUNTS)
@@ -24,50 +26,61 @@ def record_cells(payloads: DataFrame) -> DataFrame:
 
 
 def validate_payloads(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``title``, ``status`` and, for the payloads that can be saved, their records as an inline ``table``.
+    """Add ``title``, ``status`` and, for the payloads that can be saved, their ``raw_names``, counts and records.
 
+    The records are an inline ``table``, unless the payload ``is_long``: too large for that, and read as rows later.
     A payload is ``empty`` if cleaning would leave it no rows or no columns.
     """
     answer = F.when(runs.was_answered(), F.col("body"))
-    parsed = payloads.withColumn("table", response_table(answer, "response_format"))
+    parsed = payloads.withColumn("parsed", response_table(answer, "response_format"))
     needed = "array_remove(array_compact(array_append(coalesce(required_columns, array()), target_column)), '')"
     nothing_is_left = f"""if(target_column != '',
-        exists(table, c -> c.name = target_column AND forall(c.cells, x -> x IS NULL)),
-        forall(table, c -> size(filter(c.cells, x -> x IS NULL)) / size(c.cells) >= {rules.drop_threshold}))"""
+        exists(parsed.fields, c -> c.name = target_column AND c.null_count = parsed.row_count),
+        forall(parsed.fields, c -> c.null_count / parsed.row_count >= {rules.drop_threshold}))"""
     status = (
         F.when(~runs.was_answered(), "http_error")
-        .when(F.expr("table IS NULL AND body IS NOT NULL"), "too_large")
-        .when(F.expr("coalesce(array_size(table), 0) = 0"), "no_records")
-        .when(F.expr(f"array_size(array_except({needed}, table.name)) > 0"), "missing_column")
+        .when(F.expr("coalesce(array_size(parsed.fields), 0) = 0"), "no_records")
+        .when(F.expr(f"array_size(array_except({needed}, parsed.fields.name)) > 0"), "missing_column")
         .when(F.expr(nothing_is_left), "empty")
         .otherwise(runs.SAVED)
     )
     judged = parsed.withColumns({"status": status, "title": compose(feed_slug("dataset_name"), runs.PROCESSED_SUFFIX)})
-    return judged.withColumn("table", F.when(F.col("status") == runs.SAVED, F.col("table")))
-
-
-def clean_payloads(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
-    """Clean each validated ``table`` and add its ``raw_table``, ``actions``, ``dropped_columns`` and ``COUNTS``."""
-    cleaned = clean_inline_tables(validated.withColumn("raw_table", F.col("table")), "target_column", rules)
-    return cleaned.withColumns(
+    saved = judged.withColumn("parsed", F.when(F.col("status") == runs.SAVED, F.col("parsed")))
+    return saved.withColumns(
         {
-            "rows_before": row_count("raw_table").cast("bigint"),
-            "rows_after": F.array_size("kept_rows").cast("bigint"),
-            "columns_before": F.array_size("raw_table"),
-            "columns_after": F.array_size("table"),
-            "nulls_before": null_cells("raw_table"),
-            "nulls_after": null_cells("table"),
-            "dropped_columns": F.expr(f"filter(actions, step -> step.action = '{DROP_COLUMN}').column"),
+            "table": F.col("parsed.table"),
+            "is_long": F.expr("parsed IS NOT NULL AND parsed.table IS NULL"),
+            "raw_names": F.col("parsed.fields.name"),
+            "rows_before": F.col("parsed.row_count").cast("bigint"),
+            "columns_before": F.array_size("parsed.fields"),
+            "nulls_before": arrays.total("parsed.fields.null_count"),
         }
-    )
+    ).drop("parsed")
+
+
+def _long_tables(payloads: DataFrame) -> DataFrame:
+    """The payloads that have no inline table, as :func:`clean_long_tables` takes them."""
+    described = F.col("payload_id").alias("table_id"), F.col("raw_names").alias("names")
+    return settle(only_where(payloads, F.col("is_long")).select(*described, non_empty("target_column").alias("target")))
+
+
+def _long_cells(payloads: DataFrame, tables: DataFrame) -> DataFrame:
+    responses = payloads.selectExpr("payload_id AS table_id", "body", "response_format")
+    responses = join_large(responses, tables.select("table_id"), "table_id", "left_semi")
+    return staged_rows(response_cells(responses, "table_id"))
 
 
 def cleaned_cells(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
     """One row per cell that cleaning leaves, with its value as text, number or time."""
-    cleaned = clean_inline_tables(validate_payloads(payloads, rules), "target_column", rules)
+    validated = validate_payloads(payloads, rules)
+    cleaned = clean_inline_tables(validated, "target_column", rules)
     values = {"text_value": "texts", "number_value": "numbers", "time_value": "times"}
     cells = explode_cells(cleaned, "payload_id", F.col("kept_rows"), **values)
-    return cells.selectExpr("payload_id", "row_no AS record_no", "column_name", *values)
+    inline = cells.selectExpr("payload_id", "row_no AS record_no", "column_name", *values)
+    if (tables := _long_tables(validated)).isEmpty():
+        return inline
+    _, cells = clean_long_tables(tables, _long_cells(payloads, tables), rules)
+    return inline.union(cells.select("table_id", "row_no", "name", "text", "number", "time"))
 
 
 def _column_statistics(column: Column) -> Column:
@@ -90,15 +103,15 @@ def _column_statistics(column: Column) -> Column:
 
 
 def with_summaries(cleaned: DataFrame) -> DataFrame:
-    """Add ``summary``, a short text on each cleaned table that can be indexed in place of its rows."""
+    """Turn the ``statistics`` of each cleaned table into a short ``summary`` to be indexed in place of its rows."""
     listed = cleaned.withColumns(
         {
             "dropped_list": F.expr("if(array_size(dropped_columns) = 0, '없음', array_join(dropped_columns, ', '))"),
-            "kept_list": F.array_join("table.name", ", "),
+            "kept_list": F.array_join("names", ", "),
         }
     )
     steps = "transform(actions, step -> concat_ws(' ', '-', step.column || ':', step.action, '(' || step.value || ')'))"
-    statistics = F.transform("table", lambda column: compose("- ", F.to_json(_column_statistics(column))))
+    statistics = F.transform("statistics", lambda column: compose("- ", F.to_json(column)))
     lines = [
         F.format_string("API 피드 요약: %s", "dataset_name"),
         F.format_string("주소: %s", "api_url"),
@@ -109,7 +122,8 @@ def with_summaries(cleaned: DataFrame) -> DataFrame:
         F.lit("열별 통계:"),
         statistics,
     ]
-    return listed.withColumn("summary", F.when(F.col("status") == runs.SAVED, F.concat_ws("\n", *lines)))
+    summary = F.when(F.col("status") == runs.SAVED, F.concat_ws("\n", *lines))
+    return listed.withColumn("summary", summary).drop("statistics")
 
 
 def with_keys_apart(payloads: DataFrame, key_parameter: str = API_KEY_PARAMETER) -> DataFrame:
@@ -124,37 +138,86 @@ def with_keys_apart(payloads: DataFrame, key_parameter: str = API_KEY_PARAMETER)
     )
 
 
-def _masked(cleaned: DataFrame) -> DataFrame:
-    """Mask echoes of the key in the texts that came from the response. All decisions have been taken by now."""
+def _mask(text: Column) -> Column:
+    return mask_api_key(text, "key_forms")
 
-    def mask(text: Column) -> Column:
-        return mask_api_key(text, "key_forms")
 
-    def in_column(column: Column) -> Column:
-        cells = column["cells"]
-        has_echo = arrays.bind(F.array_join(cells, ","), "joined -> exists(key_forms, form -> contains(joined, form))")
-        cells = F.when(has_echo, F.transform(cells, mask)).otherwise(cells)
-        return F.struct(mask(column["name"]).alias("name"), cells.alias("cells"))
+def _masked(cleaned: DataFrame) -> DataFrame:
+    """Mask echoes of the key in the response and in the reports on it. All decisions have been taken by now."""
 
     def in_action(step: Column) -> Column:
-        return step.withField("column", mask(step["column"])).withField("value", mask(step["value"]))
+        return step.withField("column", _mask(step["column"])).withField("value", _mask(step["value"]))
 
     summaries = (name for name in ("summary", "dropped_list", "kept_list") if name in cleaned.columns)
     return cleaned.withColumns(
         {
-            "body": mask(F.col("body")).cast("binary"),
-            "table": F.transform("table", in_column),
-            "raw_table": F.transform("raw_table", in_column),
+            "body": _mask(F.col("body")).cast("binary"),
             "actions": F.transform("actions", in_action),
-            "dropped_columns": F.transform("dropped_columns", mask),
+            "dropped_columns": F.transform("dropped_columns", _mask),
         }
-        | {name: mask(F.col(name)) for name in summaries}
+        | {name: _mask(F.col(name)) for name in summaries}
     )
 
 
+def _inline_results(validated: DataFrame, rules: MissingValueRules, summarize: bool) -> DataFrame:
+    """Clean each inline table, and add the counts, ``names`` and ``actions``, and both forms as masked CSV text."""
+
+    def masked(column: Column) -> Column:
+        cells = column["cells"]
+        has_echo = arrays.bind(F.array_join(cells, ","), "joined -> exists(key_forms, form -> contains(joined, form))")
+        cells = F.when(has_echo, F.transform(cells, _mask)).otherwise(cells)
+        return F.struct(_mask(column["name"]).alias("name"), cells.alias("cells"))
+
+    cleaned = clean_inline_tables(validated.withColumn("raw_table", F.col("table")), "target_column", rules)
+    if summarize:
+        cleaned = cleaned.withColumn("statistics", F.transform("table", _column_statistics))
+    tables = {name: F.transform(name, masked) for name in ("table", "raw_table")}
+    return cleaned.withColumns({"names": F.col("table.name"), **tables}).withColumns(
+        {
+            "rows_after": F.array_size("kept_rows").cast("bigint"),
+            "nulls_after": null_cells("table"),
+            "content": table_to_csv(F.col("table")),
+            "raw_content": table_to_csv(F.col("raw_table")),
+        }
+    )
+
+
+def _long_results(validated: DataFrame, rules: MissingValueRules, summarize: bool) -> DataFrame:
+    """The same for the payloads that have no inline table."""
+    long = only_where(validated, F.col("is_long")).drop("body", "table")
+    long = settle(long.withColumn("table_id", F.col("payload_id")))
+    keys = broadcast_if_small(settle(long.select("table_id", "key_forms")))
+
+    def as_csv(tables: DataFrame, cells: DataFrame, name: str) -> DataFrame:
+        tables = tables.join(keys, "table_id").withColumn("names", F.transform("names", _mask))
+        cells = cells.join(keys, "table_id").withColumn("cell", _mask(F.col("cell")))
+        return cells_to_csv(tables, cells).withColumnRenamed("csv", name)
+
+    raw_tables = _long_tables(long)
+    raw_cells = _long_cells(validated, raw_tables)
+    tables, cells = clean_long_tables(raw_tables, raw_cells, rules)
+    cells = stage(cells)
+    reports = tables.join(cells.groupBy("table_id").agg(F.expr("count_if(cell IS NULL) AS nulls_after")), "table_id")
+    if summarize:
+        reports = reports.join(column_statistics(cells), "table_id")
+    long = validated.select("payload_id", "body").join(broadcast_if_small(long), "payload_id")
+    for part in (reports, as_csv(tables, cells, "content"), as_csv(raw_tables, raw_cells, "raw_content")):
+        long = long.join(part.hint("merge"), "table_id")
+    return long.drop("table_id")
+
+
 def payload_runs(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULES, summarize: bool = False) -> DataFrame:
-    """Validated payloads :func:`with_keys_apart` as runs, with the ``REPORT_COLUMNS``. Each has files of its own."""
-    cleaned = clean_payloads(validated, rules)
+    """Validated payloads :func:`with_keys_apart` as staged runs, with the ``REPORT_COLUMNS`` and files of their own."""
+    handled = stage(_as_runs(_inline_results(validated, rules, summarize), rules, summarize))
+    if handled.where("is_long").isEmpty():
+        return handled
+    long_runs = stage(_as_runs(_long_results(validated, rules, summarize), rules, summarize))
+    return handled.where("NOT is_long").unionByName(long_runs)
+
+
+def _as_runs(results: DataFrame, rules: MissingValueRules, summarize: bool) -> DataFrame:
+    dropped_columns = F.expr(f"filter(actions, step -> step.action = '{DROP_COLUMN}').column")
+    cleaned = results.withColumns({"columns_after": F.array_size("names"), "dropped_columns": dropped_columns})
     cleaned = _masked(with_summaries(cleaned) if summarize else cleaned)
     slug, stamp = feed_slug("dataset_name"), run_stamp(F.col("fetched_at"))
     # The id keeps apart the responses that arrive within one second.
@@ -165,7 +228,6 @@ def payload_runs(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULES,
             "source_type": F.lit(runs.API),
             "source_url": F.col("api_url"),
             "display_name": compose(F.col("dataset_name"), " 공공데이터"),
-            "content": table_to_csv(F.col("table")),
             "run_stamp": stamp,
             "slot": compose(f"{runs.API}/", version),
             "response_path": runs.zone_path(runs.RAW_ZONE, runs.API, slug, version, "_response.", _format_suffix()),
@@ -176,10 +238,11 @@ def payload_runs(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULES,
     )
     raw_files = F.array(
         runs.file_entry(F.col("response_path"), F.col("body")),
-        runs.file_entry(F.col("file_path"), table_to_csv(F.col("raw_table"))),
+        runs.file_entry(F.col("file_path"), F.col("raw_content")),
     )
     described = located.withColumns({"raw_files": raw_files, "manifest_json": _manifest(rules)})
-    return described.drop("body", "request_url", "key_forms", "table", "raw_table", "kept_rows")
+    tables = "table", "raw_table", "names", "raw_names", "raw_content", "kept_rows"
+    return described.drop("body", "request_url", "key_forms", *tables)
 
 
 def _format_suffix() -> Column:

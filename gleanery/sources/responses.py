@@ -5,13 +5,15 @@ Spark's own readers need the path or row tag in advance and do not keep the orde
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import Any
 from xml.etree import ElementTree
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gleanery.functions.batched import per_row
+from gleanery.functions.batched import expand_rows, per_row
 from gleanery.functions.inline_tables import TABLE_TYPE
 from gleanery.functions.text import WHITE_SPACE
 
@@ -19,9 +21,10 @@ Record = dict[str, str | None]
 
 # Keys under which APIs usually put their records, in order of preference.
 RECORD_KEYS = ("item", "items", "row", "rows", "data", "list", "records", "result")
-# Records that each bring fields of their own make a table with the square of their number of cells, in one value.
+# An inline table holds records times fields in one value, so a larger table is read as one row per cell instead.
 MAX_TABLE_CELLS = 50_000_000
 
+_CELL_OVERHEAD = 16
 _ESCAPED_SURROGATE = re.compile(rb"\\u[dD][89a-fA-F]")
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 _XML_ENCODING = re.compile(rb"""<\?xml[^>]*?encoding\s*=\s*["']([\w.-]+)""")
@@ -88,15 +91,34 @@ def parse_records(body: bytes, response_format: str) -> list[Record]:
         return []
 
 
-def parse_table(body: bytes, response_format: str) -> list[tuple[str, list[str | None]]] | None:
-    """The name and cells of each column, in order of first appearance; None beyond ``MAX_TABLE_CELLS``."""
+def _table_records(body: bytes, response_format: str) -> list[Record]:
     records = parse_records(body, response_format)
-    names = dict.fromkeys(name for record in records for name in record)
-    if len(names) * len(records) > MAX_TABLE_CELLS:
-        return None
     if response_format == "json":
-        return [(name, [record.get(name) for record in records]) for name in names]
-    return [(name, [record.get(name) or None for record in records]) for name in names]
+        return records
+    return [{name: cell or None for name, cell in record.items()} for record in records]
+
+
+def _names(records: list[Record]) -> list[str]:
+    return list(dict.fromkeys(name for record in records for name in record))
+
+
+def parse_table(body: bytes, response_format: str, max_cells: int = MAX_TABLE_CELLS) -> tuple:
+    """The number of records, the name and null count of each column, and up to ``max_cells`` the inline table."""
+    records = _table_records(body, response_format)
+    names = _names(records)
+    if len(names) * len(records) > max_cells:
+        values = Counter(name for record in records for name, cell in record.items() if cell is not None)
+        return len(records), [(name, len(records) - values[name]) for name in names], None
+    table = [(name, [record.get(name) for record in records]) for name in names]
+    return len(records), [(name, cells.count(None)) for name, cells in table], table
+
+
+def _read_cells(table_id: int, body: bytes, response_format: str) -> Iterator[tuple[int, tuple]]:
+    records = _table_records(body, response_format)
+    numbers = {name: no for no, name in enumerate(_names(records), start=1)}
+    for row_no, record in enumerate(records, start=1):
+        for column_no, cell in [(numbers[name], cell) for name, cell in record.items()] or [(1, None)]:
+            yield _CELL_OVERHEAD + len(cell or ""), (table_id, row_no, column_no, cell)
 
 
 def response_records(body: Column | str, response_format: Column | str) -> Column:
@@ -110,5 +132,19 @@ def response_records(body: Column | str, response_format: Column | str) -> Colum
 
 
 def response_table(body: Column | str, response_format: Column | str) -> Column:
-    """A response's records as an inline table; null if too large. Absent fields and empty XML elements are null."""
-    return per_row(parse_table, TABLE_TYPE, body, response_format)
+    """``struct<row_count, fields, table>`` of a response, with its columns in order of first appearance.
+
+    ``fields`` has each column's ``name`` and ``null_count``; absent fields and empty XML elements are null. Beyond
+    ``MAX_TABLE_CELLS`` the inline ``table`` is null, and :func:`response_cells` gives the cells.
+    """
+    result = f"struct<row_count: int, fields: array<struct<name: string, null_count: int>>, table: {TABLE_TYPE}>"
+    return per_row(parse_table, result, body, response_format, F.lit(MAX_TABLE_CELLS))
+
+
+def response_cells(responses: DataFrame, id_column: str) -> DataFrame:
+    """``table_id, row_no, column_no, cell`` of the tables of :func:`response_table`, numbered from 1.
+
+    Absent fields have no row, but a record without any has a null cell in the first column.
+    """
+    schema = "table_id bigint, row_no int, column_no int, cell string"
+    return expand_rows(responses.select(id_column, "body", "response_format"), _read_cells, schema)

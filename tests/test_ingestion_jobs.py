@@ -80,8 +80,11 @@ def test_a_payload_that_cleaning_would_leave_no_columns_is_empty(spark, warehous
 
 def test_a_response_whose_table_would_be_huge_stops_no_other(spark, warehouse):
     rows = [payload([{f"field{no}": 1} for no in range(10_000)], payload_id=1), payload([{"a": 1}], payload_id=2)]
+    rows.append(payload([{"a": no, f"field{no}": 1} for no in range(7_100)], payload_id=3))
     report = ingestion.ingest_api_payloads(warehouse, table(spark, "api_payloads", rows))
-    assert values_of(report, "status", "payload_id") == ["too_large", "saved"]
+    assert values_of(report, "status", "payload_id") == ["empty", "saved", "saved"]
+    assert values_of(report, "rows_after", "payload_id") == [None, 1, 7_100]
+    assert values_of(report, "nulls_before", "payload_id") == [None, 0, 7_100 * 7_099]
 
 
 def test_a_huge_archive_member_stops_no_other_archive(spark, warehouse, monkeypatch):

@@ -1,7 +1,13 @@
 """A delivery gives the same results whether its table is held in one value or spread over rows."""
 
-from gleanery.operators.ingestion import archives
+import re
+
+import pytest
+
+from gleanery.operators.cleaning.missing_rules import MissingValueRules
+from gleanery.operators.ingestion import archives, payloads
 from gleanery.sources.tables import read_table
+from tests.odd_tables import API_KEY, payload
 from tests.support import assert_same_rows, at, rows_of, table, zipped
 
 # These members, the broken ones too, are made up for the tests.
@@ -32,3 +38,35 @@ def test_streamed_members_give_the_cells_and_runs_of_inline_ones(spark, odd_dir,
     streamed = rows_of(archives.archive_runs(landed))
     assert_same_rows(streamed, runs)
     assert {run["is_long"] for run in streamed if run["status"] == "saved"} == {True}
+
+
+def with_rounded_summaries(runs):
+    """The last digits of a mean depend on the order in which it is summed."""
+
+    def rounded(summary):
+        return summary and re.sub(r'"(mean|std)":([-\d.E]+)', lambda hit: f"{hit[1]} {float(hit[2]):.9g}", summary)
+
+    return [run | {"summary": rounded(run["summary"])} for run in rows_of(runs)]
+
+
+@pytest.mark.parametrize("rules", [MissingValueRules(), MissingValueRules(fill_dates=False)], ids=["filled", "parsed"])
+def test_responses_as_rows_give_the_cells_and_runs_of_inline_ones(spark, odd_dir, monkeypatch, rules):
+    # The key that the first response echoes is made up for the tests.
+    bodies = [
+        [{"a": 'x,"y"', API_KEY: API_KEY}, {}, {"b": 1, "a": ""}, {"b": 4, API_KEY: API_KEY, "rare": 1}, {}],
+        [{"lone": " "}, {"lone": "k"}, {}],
+    ]
+    added = table(spark, "api_payloads", [payload(body, payload_id=-no) for no, body in enumerate(bodies, start=1)])
+    landed = read_table(spark, odd_dir, "api_payloads").unionByName(added).dropDuplicates(["payload_id"])
+
+    def results():
+        validated = payloads.validate_payloads(payloads.with_keys_apart(landed), rules)
+        runs = payloads.payload_runs(validated, rules, summarize=True)
+        return rows_of(payloads.cleaned_cells(landed, rules)), with_rounded_summaries(runs)
+
+    cells, runs = results()
+    monkeypatch.setattr("gleanery.sources.responses.MAX_TABLE_CELLS", 0)
+    long_cells, long_runs = results()
+    assert_same_rows(long_cells, cells)
+    assert_same_rows(long_runs, [run | {"is_long": run["status"] == "saved"} for run in runs])
+    assert API_KEY not in str(long_runs)
