@@ -63,18 +63,30 @@ class SubsequenceKernel:
         norms = np.sqrt(sums(weights * weights, offsets))
         return Features(keys & ((1 << HASH_BITS) - 1), weights / np.repeat(norms, np.diff(offsets)), offsets)
 
-    def matrix(self, strings: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
-        """The kernel of every string (rows) with every landmark (columns)."""
-        theirs, values = self.features(landmarks), np.empty((len(strings), len(landmarks)))
-        order = np.argsort(theirs.subsequences, kind="stable")
-        listed, columns, weights = theirs.subsequences[order], owners(theirs.offsets)[order], theirs.weights[order]
+    def occurrences(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The subsequence, the string's number and the weight of each feature, for any number of strings."""
+        steps = ((step.start, self.features(strings[step])) for step in _steps(strings) or [slice(0, 0)])
+        parts = ((own.subsequences, owners(own.offsets) + start, own.weights) for start, own in steps)
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def matrix(self, strings: Sequence[str], landmarks: Sequence[str], groups: np.ndarray | None = None) -> np.ndarray:
+        """The kernel of every string (rows) with every landmark (columns).
+
+        With ``groups``, a column number for each landmark, a column is the sum over its landmarks.
+        """
+        groups = np.arange(len(landmarks)) if groups is None else groups
+        width = groups.max(initial=-1) + 1
+        listed, places, weights = self.occurrences(landmarks)
+        pairs, numbers = np.unique(np.stack([listed, groups[places]], axis=1), axis=0, return_inverse=True)
+        listed, columns, weights = pairs[:, 0].copy(), pairs[:, 1], np.bincount(numbers.ravel(), weights)
+        values = np.empty((len(strings), width))
         for step in _steps(strings):
             own = self.features(strings[step])
             first, last = (np.searchsorted(listed, own.subsequences, side) for side in ("left", "right"))
             counts, matches = last - first, ranges(first, last - first)
-            cells = np.repeat(owners(own.offsets) * len(landmarks), counts) + columns[matches]
+            cells = np.repeat(owners(own.offsets) * width, counts) + columns[matches]
             products = np.repeat(own.weights, counts) * weights[matches]
-            values[step] = np.bincount(cells, products, values[step].size).reshape(-1, len(landmarks))
+            values[step] = np.bincount(cells, products, values[step].size).reshape(-1, width)
         return values
 
 
@@ -93,9 +105,9 @@ class KernelMachine:
     @classmethod
     def of(cls, kernel: SubsequenceKernel, landmarks: Sequence[str], coefficients: np.ndarray, bias: float):
         """The machine with the given coefficient for each landmark."""
-        features = kernel.features(landmarks)
-        subsequences, numbers = np.unique(features.subsequences, return_inverse=True)
-        weights = np.bincount(numbers, features.weights * coefficients[owners(features.offsets)], len(subsequences) + 1)
+        listed, places, weights = kernel.occurrences(landmarks)
+        subsequences, numbers = np.unique(listed, return_inverse=True)
+        weights = np.bincount(numbers, weights * coefficients[places], len(subsequences) + 1)
         return cls(kernel, pd.Index(subsequences), weights, bias)
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
@@ -127,13 +139,21 @@ def _fit_linear_svm(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray, bias
 
 
 def fit_nystrom_svm(
-    kernel: SubsequenceKernel, strings: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
+    kernel: SubsequenceKernel,
+    strings: Sequence[str],
+    signs: np.ndarray,
+    costs: np.ndarray,
+    landmarks: Sequence[Sequence[str]],
 ) -> KernelMachine:
     """Fit a support vector machine in the span of the landmarks (Williams and Seeger, 2001).
 
-    The bias is fixed at -1, so that a string which resembles no landmark is firmly negative.
+    A landmark is the sum of one or more strings in the kernel's space. The bias is fixed at -1, so that a string which
+    resembles no landmark is firmly negative.
     """
-    values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
+    members = [string for landmark in landmarks for string in landmark]
+    offsets = offsets_of(np.fromiter(map(len, landmarks), np.int64))
+    groups = owners(offsets)
+    values, vectors = np.linalg.eigh(np.add.reduceat(kernel.matrix(members, members, groups), offsets[:-1]))
     whitening = vectors[:, values > 1e-8] / np.sqrt(values[values > 1e-8])
-    weights = _fit_linear_svm(kernel.matrix(strings, landmarks) @ whitening, signs, costs, -1.0)
-    return KernelMachine.of(kernel, landmarks, whitening @ weights, -1.0)
+    weights = _fit_linear_svm(kernel.matrix(strings, members, groups) @ whitening, signs, costs, -1.0)
+    return KernelMachine.of(kernel, members, (whitening @ weights)[groups], -1.0)

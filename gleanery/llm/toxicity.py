@@ -5,7 +5,7 @@ is a bag of words and is as toxic as its worst one (multiple-instance learning;
 examples are the words that best explain why a text is toxic, and the negative ones are all those that explain nothing.
 
 Spark counts the words, picks those witnesses and searches the whole vocabulary for the negatives that the machine still
-gets wrong. Only a working set of bounded size is solved in one place.
+gets wrong. Only the witnesses, at most a few per sampled text, and those negatives are solved in one place.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +21,9 @@ from gleanery.llm.batches import per_partition, per_slice, sliced, spread_texts,
 from gleanery.llm.ragged import owners, runs
 from gleanery.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_nystrom_svm
 from gleanery.llm.words import split_words
+from gleanery.operators.common.groups import top_per_key
 
 MAX_TRAINING_WORD_CHARS = 64
-MAX_SUSPECTS = 20_000
 WITNESSES_PER_TEXT = 3
 FULL_BACKING_TEXTS = 20
 # The share of texts with an insult that are labelled clean all the same.
@@ -39,10 +38,11 @@ STEEPNESS = 3.0
 class Training:
     """The bounds and costs of training.
 
-    Of more labelled texts, about ``sampled_texts`` are drawn by a hash. Half of the ``landmarks`` may be witnesses, and
-    the others are the hardest negatives. Each of the ``mining_steps`` adds up to ``negatives_per_step`` words to the
-    working set. The costs weigh an error on a word against the width of the margin, and grow with the number of texts
-    behind the word. A witness of a single text costs too little to count unless similar words back it.
+    Of more labelled texts, about ``sampled_texts`` are drawn by a hash, and all their witnesses are learned. They share
+    up to half of the ``landmarks``, and the others are the hardest negatives. Each of the ``mining_steps`` adds up to
+    ``negatives_per_step`` words to the working set. The costs weigh an error on a word against the width of the margin,
+    and grow with the number of texts behind the word. A witness of a single text costs too little to count unless
+    similar words back it.
     """
 
     sampled_texts: int = 50_000
@@ -83,27 +83,30 @@ def _evidence(n_toxic: int, n_clean: int) -> Column:
     return F.col("toxic") * np.log((1 - LABEL_NOISE) / rate) + F.col("clean") * np.log(LABEL_NOISE / (1 - rate))
 
 
-def _witnesses(toxic_texts: DataFrame, vocabulary: DataFrame, limit: int) -> dict[str, int]:
-    """The words that explain the most toxic texts, with the number of these texts.
+def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, SLICE_BYTES):
+        words, text, word = _bags(batch["text"])
+        yield pa.record_batch({"text_no": batch["text_no"].take(text), "word": words.take(word)})
+
+
+def _witnesses(toxic_texts: DataFrame, vocabulary: DataFrame) -> dict[str, int]:
+    """All words that explain toxic texts, with the number of these texts, in descending order of that number.
 
     A text is explained by its word with the most evidence, and by the next few if chance cannot account for theirs.
     Taking no more keeps the other words of a much-copied toxic text from being blamed.
     """
-    suspects = vocabulary.where("evidence > 0").orderBy(F.desc("evidence"), "word").limit(MAX_SUSPECTS).toArrow()
-    names = suspects["word"].combine_chunks()
-    is_certain = suspects["evidence"].to_numpy() > np.log(1 + vocabulary.count())
+    words = toxic_texts.select("text", "text_no").mapInArrow(_words_of_texts, "text_no long, word string")
+    suspects = join_large(words, vocabulary.where("evidence > 0").select("word", "evidence"), "word")
+    best = top_per_key(suspects, ["text_no"], [F.desc("evidence"), "word"], WITNESSES_PER_TEXT)
+    is_certain = F.col("evidence") > float(np.log(1 + vocabulary.count()))
+    counts = best.where((F.col("rank") == 1) | is_certain).groupBy("word", "evidence").count().collect()
+    return {word: count for word, _, count in sorted(counts, key=lambda row: (-row["count"], -row.evidence, row.word))}
 
-    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, SLICE_BYTES):
-            words, text, word = _bags(batch["text"])
-            rank = pc.index_in(words, names).fill_null(-1).to_numpy()[word]
-            text, rank = np.divmod(np.sort((text * MAX_SUSPECTS + rank)[rank >= 0]), MAX_SUSPECTS)
-            place = np.arange(len(text)) - np.searchsorted(text, text)
-            yield pa.record_batch({"rank": rank[(place == 0) | ((place < WITNESSES_PER_TEXT) & is_certain[rank])]})
 
-    counts = toxic_texts.select("text").mapInArrow(explain, "rank long").groupBy("rank").count()
-    best = counts.orderBy(F.desc("count"), "rank").limit(limit)
-    return {names[rank].as_py(): count for rank, count in best.collect()}
+def _shared_landmarks(witnesses: list[str], limit: int) -> list[list[str]]:
+    """At most ``limit`` runs of neighbours. A witness in no landmark could be learned only if it resembled another."""
+    count = max(1, min(limit, len(witnesses)))
+    return [witnesses[no * len(witnesses) // count : (no + 1) * len(witnesses) // count] for no in range(count)]
 
 
 def _hard_negatives(clean_words: DataFrame, machine: KernelMachine, known: list[str], limit: int) -> dict[str, int]:
@@ -123,7 +126,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     drawn = labels.where(draw * labels.count() <= training.sampled_texts)
     texts = join_large(spread_texts(docs.select("doc_id", "text")), drawn, "doc_id")
-    texts = stage(texts.select(plain_words(whole_text()).alias("text"), "is_toxic").distinct())
+    texts = texts.select(plain_words(whole_text()).alias("text"), "is_toxic").distinct()
+    texts = stage(texts.withColumn("text_no", F.xxhash64("text")))
 
     counts = spread_texts(texts).mapInArrow(_count_texts, "word string, toxic long, clean long")
     counts = counts.where(F.length("word") <= MAX_TRAINING_WORD_CHARS).groupBy("word")
@@ -131,24 +135,25 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     sizes = texts.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     vocabulary = stage(counts.withColumn("evidence", _evidence(*sizes)))
 
-    positives, negatives = _witnesses(texts.where("is_toxic"), vocabulary, training.landmarks // 2), {}
+    positives, negatives = _witnesses(texts.where("is_toxic"), vocabulary), {}
     if not positives:
         return KernelMachine.of(training.kernel, [], np.zeros(0), -1.0)
 
-    def solve(landmarks: list[str]) -> KernelMachine:
+    def solve(landmarks: list[list[str]]) -> KernelMachine:
         signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
         backing = np.minimum([*positives.values(), *negatives.values()], FULL_BACKING_TEXTS)
         costs = np.where(signs > 0, training.positive_cost, training.negative_cost) * backing**2
         return fit_nystrom_svm(training.kernel, [*positives, *negatives], signs, costs, landmarks)
 
-    landmarks, clean_words = list(positives), spread_texts(vocabulary.where("evidence <= 0"))
+    landmarks = _shared_landmarks(list(positives), training.landmarks // 2)
+    clean_words = spread_texts(vocabulary.where("evidence <= 0"))
     machine = solve(landmarks)
     for steps_left in range(training.mining_steps, 0, -1):
         found = _hard_negatives(clean_words, machine, list(negatives), training.negatives_per_step)
         if not found:
             break
         negatives |= found
-        landmarks += list(found)[: (training.landmarks - len(landmarks)) // steps_left]
+        landmarks += [[word] for word in found][: (training.landmarks - len(landmarks)) // steps_left]
         machine = solve(landmarks)
     return machine
 

@@ -66,6 +66,20 @@ def test_one_insult_at_the_end_of_a_long_text_is_enough(spark, machine):
     assert (found[2]["toxicity"], found[2]["worst_word"]) == (pytest.approx(0.047, abs=0.001), None)
 
 
+def test_more_insults_than_landmarks_are_all_learned(spark):
+    # These words are made up for the test, from so many syllables that none resembles another.
+    syllables = [chr(code) for code in range(ord("가"), ord("힣"))]
+    words = ["".join(random.Random(n).sample(syllables, 5)) for n in range(1100)]
+    openings = "you", "what", "such", "that"
+    sentences = [f"{opening} {word}" for word in words for opening in openings]
+    docs, labels = documents(spark, numbered(sentences)), [(n, int(n < 4000)) for n in range(len(sentences))]
+    clean = [f"{opening} plain{n}" for n in range(2000) for opening in openings]
+    labels += [(len(sentences) + n, 0) for n in range(len(clean))]
+    machine = fit_toxicity_model(documents(spark, numbered(sentences + clean)), labels_of(spark, labels))
+    flagged = [score >= 0.5 for score in values_of(score_toxicity(docs, machine), "toxicity", "doc_id")]
+    assert (sum(flagged[:4000]), sum(flagged[4000:])) == (4000, 0)
+
+
 def test_without_toxic_labels_nothing_is_toxic(spark):
     docs = documents(spark, numbered(["idiot", "fine"]))
     machine = fit_toxicity_model(docs, labels_of(spark, [(1, 0)]))
