@@ -23,9 +23,9 @@ class LineBlocks:
     """How to read the curve.
 
     A block is ``window`` consecutive lines. A rise counts as a surge if a block reaches ``surge_chars`` characters, or
-    the highest value of a page with less text, and it dives at the first empty block. It is kept if it holds
-    ``min_share`` of the text of the page's largest rise. Link text does not count, and on a page that marks an
-    article or a main part, text outside it counts only ``outside_weight`` times.
+    the highest value of a page with less text, and it dives at the first empty block. Link text does not count. Every
+    surge is kept, except on a page that marks an article or a main part: there text outside it counts only
+    ``outside_weight`` times, and a surge that lies wholly outside needs ``min_share`` of the page's largest rise.
     """
 
     window: int = 2
@@ -38,14 +38,17 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def _top_prominence(lines: Column) -> Column:
+    return F.zeroifnull(F.array_max(F.filter(lines, lambda line: line["own_chars"] > 0)["prominence"]))
+
+
 def _lengths(lines: Column, settings: LineBlocks) -> Column:
     def length(line: Column, top: Column) -> Column:
         # An article is all of a piece, so even a line of it that is blank or only a link keeps the curve from diving.
         inside = F.greatest(line["own_chars"], (top > 0).cast("int"))
         return F.when(line["prominence"] < top, line["own_chars"] * settings.outside_weight).otherwise(inside)
 
-    top = F.zeroifnull(F.array_max(F.filter(lines, lambda line: line["own_chars"] > 0)["prominence"]))
-    return bind(top, lambda bound: F.transform(lines, lambda line: length(line, bound)))
+    return bind(_top_prominence(lines), lambda bound: F.transform(lines, lambda line: length(line, bound)))
 
 
 def _rises(blocks: Column) -> Column:
@@ -62,15 +65,18 @@ def _rises(blocks: Column) -> Column:
     return F.zip_with(edges(-1), edges(1), rise)
 
 
-def _surges(rises: Column, settings: LineBlocks) -> Column:
+def _surges(rises: Column, lines: Column, settings: LineBlocks) -> Column:
     sizes = F.transform(rises, lambda rise: F.struct(rise["mass"].alias("mass"), rise["peak"].alias("peak")))
     largest = F.array_max(sizes)
 
-    def is_surge(rise: Column, main: Column) -> Column:
+    def is_surge(rise: Column, page: Column) -> Column:
+        main, own = page["main"], F.slice(lines, rise["first"] + 1, rise["last"] - rise["first"] + 2 - settings.window)
         is_high = rise["peak"] >= F.least(main["peak"], F.lit(settings.surge_chars))
-        return is_high & (rise["mass"] >= settings.min_share * main["mass"])
+        is_inside = F.exists(own, lambda line: (line["own_chars"] > 0) & (line["prominence"] >= page["top"]))
+        return is_high & ((rise["mass"] >= settings.min_share * main["mass"]) | is_inside)
 
-    return bind(largest, lambda main: F.filter(rises, lambda rise: is_surge(rise, main)))
+    measures = F.struct(largest.alias("main"), _top_prominence(lines).alias("top"))
+    return bind(measures, lambda page: F.filter(rises, lambda rise: is_surge(rise, page)))
 
 
 def _main_lines(lines: Column, settings: LineBlocks) -> Column:
@@ -80,7 +86,7 @@ def _main_lines(lines: Column, settings: LineBlocks) -> Column:
         F.concat(padding, _lengths(lines, settings)),
         lambda lengths: F.transform(lengths, lambda _, at: _total(F.slice(lengths, at + 1, window))),
     )
-    surges = bind(bind(blocks, _rises), lambda rises: _surges(rises, settings))
+    surges = bind(bind(blocks, _rises), lambda rises: _surges(rises, lines, settings))
     kept = F.transform(surges, lambda own: F.slice(lines, own["first"] + 1, own["last"] - own["first"] + 2 - window))
     return F.array_remove(F.flatten(kept)["text"], "")
 

@@ -85,6 +85,19 @@ def test_hand_made_pages(spark):
     assert dict(zip(CASES, texts)) == {name: text for name, (_, text) in CASES.items()}
 
 
+def test_very_uneven_sections_are_all_kept(spark):
+    parts = [[prose(n, 60) for n in range(start, end)] for start, end in [(0, 2), (2, 32), (32, 34)]]
+    bodies = ["".join(f"<p>{text}</p>" for text in part) for part in parts]
+    pages = ["".join(f"<{tag}>{body}</{tag}>{MENU}" for body in bodies) for tag in ("section", "div", "article")]
+    pages.append("".join(f"<section>{body}</section>" for body in bodies))
+    assert extracted(spark, pages) == ["\n".join(text for part in parts for text in part)] * 4
+
+
+def test_a_long_comment_beside_a_marked_article_stays_out(spark):
+    article = prose(1, 2000)
+    assert extracted(spark, [f"<article><p>{article}</p></article>{MENU}<div>{prose(2, 600)}</div>"]) == [article]
+
+
 def test_a_wider_window_bridges_a_wider_gap(spark):
     page = f"<div>{FIRST}</div><div id=x>Tiny</div>"
     assert extracted(spark, [page], LineBlocks(window=2)) == [FIRST]
