@@ -16,6 +16,7 @@ from gleanery.operators.modeling import estimators, metrics
 from gleanery.operators.modeling.comparison import compare_models
 from gleanery.operators.modeling.documents import document_examples, predict_examples
 from gleanery.operators.modeling.features import Features
+from gleanery.operators.modeling.grouped_trees import TreeSettings
 from gleanery.operators.modeling.odds import odds_ratios
 from gleanery.operators.modeling.split import with_split
 from gleanery.operators.modeling.task import require_task
@@ -281,6 +282,20 @@ def test_documents_are_split_and_scaled_like_large_tables(spark, data_dir):
             assert is_coded or (abs(values[training].mean()) < 1e-9 and values[training].std().round(9) in (0, 1))
 
 
+def test_documents_get_full_ensembles_unless_others_are_asked_for(warehouse, monkeypatch):
+    asked = []
+
+    def stop_before_fitting(_, trees):
+        asked.append(trees)
+        raise InterruptedError
+
+    monkeypatch.setattr("gleanery.jobs.modeling.compare_document_models", stop_before_fitting)
+    for settings in ({}, {"trees": TreeSettings(forest_trees=200)}):
+        with pytest.raises(InterruptedError):
+            model_csv_documents(warehouse, **settings)
+    assert asked == [TreeSettings(100, 10, 80, 3, 0.3), TreeSettings(200, 10, 80, 3, 0.3)]
+
+
 def test_every_accepted_document_is_logged_with_its_best_model(spark, odd_dir):
     warehouse = new_warehouse(spark, odd_dir, "library_docs")
     results = {row.target_column: row for row in model_csv_documents(warehouse).collect()}
