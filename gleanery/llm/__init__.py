@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame with an integer ``doc_id`` and a string ``text``, and agree on the odd cases:
+Those that mine phrases or triplets, or archive pages, state their own input and result. All others take a DataFrame
+with an integer ``doc_id`` and a string ``text``, and agree on the odd cases:
 
 - A null text is an empty one, and bytes that are not valid UTF-8 are read as U+FFFD.
 - A text is always processed whole. It has to fit in a task's memory about a hundred times over.

@@ -1,0 +1,90 @@
+"""Cut texts into the pieces inside which phrases are counted.
+
+A phrase is never more frequent than any two neighbours in it. So a piece may also be cut between two words that are
+seldom neighbours, without changing the count of any word or frequent phrase. Most windows then end early, and equal
+ones are added up before they are shuffled.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gleanery.execution import stage
+from gleanery.llm.batches import per_slice, whole_text
+from gleanery.llm.frequencies import count_keys
+from gleanery.llm.words import GOLDEN, mix, split_words, utf8
+
+PIECE_ENDS = ".,;:!?\n\v\f\r"
+WORD_ENDS = " \t"
+
+# The filter that travels to the tasks never exceeds 32 MB. A fuller one makes fewer cuts, never a wrong one.
+MAX_FILTER_BITS = 1 << 28
+FILTER_BITS_PER_PAIR = 32
+_PAIR_HASH_BITS = 40
+
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS.encode()))
+
+
+class _Neighbours(NamedTuple):
+    """The lower-case words of some texts, and the first word and a hash of every two neighbours within a piece."""
+
+    words: pa.Array
+    offsets: np.ndarray
+    firsts: np.ndarray
+    hashes: np.ndarray
+
+
+def _neighbours(texts: pa.Array) -> _Neighbours:
+    data, bounds = utf8(texts)
+    lowered = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(_LOWER_CASE[data]))
+    words = split_words(lowered, PIECE_ENDS + WORD_ENDS)
+    opens_piece = np.zeros(len(words.starts) + 1, bool)
+    opens_piece[np.searchsorted(words.starts, np.flatnonzero(_ENDS_PIECE[data]))] = True
+    opens_piece[words.offsets] = True
+    firsts, hashes = np.flatnonzero(~opens_piece[1:]), words.hashes()
+    pairs = mix(hashes[firsts] * GOLDEN + hashes[firsts + 1]) >> np.uint64(64 - _PAIR_HASH_BITS)
+    return _Neighbours(words.values, words.offsets, firsts, pairs.astype(np.int64))
+
+
+def _pair_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    found = _neighbours(texts)
+    return pa.array(found.hashes), np.searchsorted(found.firsts, found.offsets)
+
+
+def _frequent_pair_filter(docs: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap with a bit set for every two words that are neighbours at least ``min_count`` times."""
+    frequent = stage(count_keys(docs, _pair_keys, "long").where(F.col("count") >= min_count).select("key"))
+    bits = min(MAX_FILTER_BITS, 64 << (frequent.count() * FILTER_BITS_PER_PAIR // 64).bit_length())
+    filled = frequent.groupBy(F.expr(f"int(key % {bits} DIV 64) AS place"))
+    filled = filled.agg(F.expr("bit_or(shiftleft(1L, int(key % 64))) AS bits")).toArrow()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap
+
+
+def _cut(texts: pa.Array, bitmap: np.ndarray) -> pa.Array:
+    """Each text's words, followed by a space where the piece goes on and by a line feed where it ends."""
+    found = _neighbours(texts)
+    is_frequent = (bitmap[found.hashes // 64 % len(bitmap)] >> found.hashes % 64) & 1 == 1
+    separators = np.full(len(found.words), ord("\n"), np.uint8)
+    separators[found.firsts[is_frequent]] = ord(" ")
+    letters, word_bounds = utf8(found.words)
+    bounds = (word_bounds[found.offsets] + found.offsets).astype(np.int32)
+    written = np.insert(letters, word_bounds[1:], separators)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(written))
+
+
+def phrase_pieces(docs: DataFrame, min_count: int, *kept: Column) -> DataFrame:
+    """One row per piece of each ``text``, with its ``words`` in which A to Z are lower-cased, and the ``kept`` columns.
+
+    Every word is in one piece, and so is every occurrence of a phrase that ``docs`` hold ``min_count`` times or more.
+    """
+    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_pair_filter(docs, min_count))
+    cut = per_slice(lambda texts: [_cut(texts, bitmap.value)], "pieces string", whole_text())
+    texts = docs.select(*kept, cut["pieces"].alias("pieces"))
+    pieces = texts.withColumn("pieces", F.explode(F.split("pieces", "\n"))).where("pieces != ''")
+    return pieces.withColumn("words", F.split("pieces", " ")).drop("pieces")

@@ -6,8 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.execution import new_folder
 from gleanery.llm.batches import spread_texts
 from gleanery.llm.bpe import Vocabulary, encode_texts
+from gleanery.llm.collocations import best_collocations, find_collocations
 from gleanery.llm.decontamination import find_contamination
 from gleanery.llm.identifiers import VALIDATED_KINDS
 from gleanery.llm.jaccard import jaccard_join
@@ -20,9 +22,11 @@ from gleanery.llm.shingles import Resemblance
 from gleanery.llm.substrings import remove_repeated_substrings
 from gleanery.llm.toxicity import fit_toxicity_model, score_toxicity
 from gleanery.llm.unigrams import score_with_unigrams
+from gleanery.llm.web_archive import write_archive
 from gleanery.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+PHRASES_PER_LANGUAGE = 2000
 
 
 def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -131,3 +135,16 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = spread_texts(read_table(spark, data_dir, "pages"))
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases, with their count ``a``, their parts' ``l`` and ``r``, and its words ``n``."""
+    best = best_collocations(find_collocations(read_table(spark, data_dir, "documents")), PHRASES_PER_LANGUAGE)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "total_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into a web archive that stores equal ones once, and list the records that it reads back."""
+    archive = write_archive(read_table(spark, data_dir, "pages"), new_folder(spark, "web-archive"))
+    return archive.listing().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
