@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.execution import stage
 from gleanery.llm.batches import spread_texts
-from gleanery.llm.pieces import phrase_pieces
+from gleanery.llm.phrase_sketch import words_with_reach
 from gleanery.operators.common.groups import top_per_key
 
 UNKNOWN_LANGUAGE = "und"
@@ -39,10 +39,15 @@ def count_phrases(docs: DataFrame, settings: PhraseSettings = PhraseSettings())
     line ends. Odd rows count as in :func:`find_collocations`.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    pieces = phrase_pieces(spread_texts(docs.select("doc_id", "text", "lang")), settings.min_count, lang)
-    # Looking ahead inside the piece's own array gives the columns of LEAD without sorting or shuffling the words.
-    leads = {f"word_{step + 1}": F.get("words", F.col("pos") + step) for step in range(settings.max_words)}
-    windows = pieces.select("*", F.posexplode("words")).withColumns(leads).groupBy("lang", *leads).count()
+    texts = spread_texts(docs.select("doc_id", "text", "lang"))
+    texts = texts.select(lang, words_with_reach(texts, settings.min_count, settings.max_words).alias("split"))
+    starts = texts.select("lang", "split.words", F.posexplode("split.reaches").alias("pos", "reach"))
+    # Looking ahead in the text's own array gives the columns of LEAD without sorting or shuffling the words.
+    leads = {
+        f"word_{step + 1}": F.when(F.col("reach") > step, F.get("words", F.col("pos") + step))
+        for step in range(settings.max_words)
+    }
+    windows = starts.withColumns(leads).groupBy("lang", *leads).count()
     n_words = (settings.max_words - F.bit_count(F.grouping_id())).alias("n_words")
     prefixes = windows.rollup("lang", *leads).agg(n_words, F.sum("count").alias("count"))
     # A prefix that ends in padding only repeats a part of a shorter one. The total of all languages goes too.

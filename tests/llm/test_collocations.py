@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gleanery.execution import local_frame
 from gleanery.llm import collocations
 from gleanery.llm.collocations import PhraseSettings, best_collocations, count_phrases, find_collocations
-from gleanery.llm.pieces import phrase_pieces
+from gleanery.llm.phrase_sketch import words_with_reach
 from gleanery.llm.queries import phrase_collocations
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, numbered, prose, stated_rows
 from tests.support import assert_same_rows, rows_of
@@ -68,17 +68,17 @@ def test_collocations_whatever_other_columns_there_are(spark, rows, settings):
 
 @pytest.mark.parametrize("filter_bits", [64, 1 << 28])
 def test_counts_do_not_depend_on_how_full_the_filter_is(spark, rows, monkeypatch, filter_bits):
-    monkeypatch.setattr("gleanery.llm.pieces.MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr("gleanery.llm.phrase_sketch.MAX_FILTER_BITS", filter_bits)
     found = count_phrases(documents(spark, rows), FEW).collect()
     assert {(row.lang, row.phrase): row["count"] for row in found} == {
         (lang, " ".join(words)): count for (lang, words), count in counted(rows, FEW).items()
     }
 
 
-def test_pieces_end_between_rare_neighbours(spark):
-    docs = documents(spark, numbered(["In New York today", "to new york"]))
-    pieces = Counter(" ".join(row.words) for row in phrase_pieces(docs, 2).collect())
-    assert pieces == {"new york": 2, "in": 1, "today": 1, "to": 1}
+def test_windows_reach_only_as_far_as_a_frequent_phrase_can(spark):
+    docs = documents(spark, numbered(["In New York City today", "to new york. City", "York city"]))
+    split = docs.select("doc_id", words_with_reach(docs, 2, 5).alias("split")).orderBy("doc_id").collect()
+    assert [row.split.reaches for row in split] == [[0, 2, 2, 1, 0], [0, 2, 1, 1], [2, 1]]
 
 
 def test_all_lengths_come_from_one_rollup(spark, rows):
