@@ -31,6 +31,7 @@ WITH pieces AS (
     JOIN counts AS tail ON tail.lang = cuts.lang AND tail.phrase = cuts.phrase[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM weakest
 QUALIFY rank <= 2000
