@@ -1,18 +1,21 @@
 """Quantiles, ordering and request scans stay exact on skewed data and on the paths meant for large tables."""
 
+import functools
 import itertools
 import random
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gleanery.execution import broadcast_if_small, join_large, settle
 from gleanery.operators.cleaning.encoding import factorize, label_encode
 from gleanery.operators.common.ordering import Order, fill_from_neighbours, with_row_number, with_running_sum
 from gleanery.operators.common.quantiles import QUARTILES, exact_quantiles
-from gleanery.operators.ingestion import file_names
+from gleanery.operators.ingestion import contests
 from gleanery.operators.ingestion.file_names import unique_file_names
 from gleanery.plans.directory import named_queries
 from tests.naive.ingestion import store_one_by_one
@@ -111,7 +114,8 @@ def as_uploads(spark, names):
     return table(spark, "uploads", rows)
 
 
-def test_file_names_equal_storing_the_files_one_by_one(spark, nothing_is_small):
+def test_file_names_equal_storing_the_files_one_by_one(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(contests, "CLAIMS_PER_BLOCK", 3)
     names = colliding_names(1)
     stored = values_of(unique_file_names(as_uploads(spark, names)), "stored_name", "upload_id")
     assert stored[::-1] == list(store_one_by_one(names))
@@ -125,9 +129,21 @@ def test_file_names_avoid_those_of_earlier_runs(spark):
     assert stored[::-1] == expected[len(earlier) :]
 
 
-def test_a_long_run_of_numbered_names_is_settled_as_one(spark, monkeypatch):
-    names = ["IMG.jpg"] * 3 + [f"IMG_{no}.jpg" for no in range(1, 12_000)] + ["IMG_7_1.jpg", "IMG_7.jpg", "IMG.jpg"]
-    found, contested_runs = [], file_names._contested_runs
-    monkeypatch.setattr(file_names, "_contested_runs", lambda rows: found.append(contested_runs(rows)) or found[0])
+@pytest.mark.parametrize("step", [1, 2], ids=["consecutive", "with gaps"])
+def test_the_claims_on_one_name_are_settled_by_many_tasks(spark, monkeypatch, step):
+    names = ["IMG.jpg"] * 1_500 + [f"IMG_{no * step}.jpg" for no in range(1, 12_000)] + ["IMG_8_1.jpg", "IMG_8.jpg"]
+    random.Random(step).shuffle(names)
+    found, claim_blocks = [], contests.claim_blocks
+    monkeypatch.setattr(contests, "CLAIMS_PER_BLOCK", 500)
+    monkeypatch.setattr(contests, "claim_blocks", lambda claims: found.append(claim_blocks(claims)) or found[0])
     stored = values_of(unique_file_names(as_uploads(spark, names)), "stored_name", "upload_id")
-    assert stored[::-1] == list(store_one_by_one(names)) and found[0].count() == 4
+    assert stored[::-1] == list(store_one_by_one(names))
+    assert found[0].where("stem = 'IMG'").select(F.spark_partition_id()).distinct().count() > 1
+
+
+@given(st.lists(st.integers(-5, 30), max_size=25), st.integers(0, 20))
+def test_a_block_of_claims_is_summarised_exactly(limits, most_skips):
+    wins, steps = contests.flat_steps(limits, most_skips)
+    for start in range(most_skips + 1):
+        one_by_one = functools.reduce(lambda skipped, limit: skipped + (skipped <= limit), limits, start)
+        assert start + wins - sum(step < start for step in steps) == one_by_one
