@@ -9,17 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.errors import GleaneryError
-from gleanery.functions.columns import ROW_ID
+from gleanery.functions.columns import PLACE, ROW_ID
 from gleanery.functions.urls import API_KEY_PARAMETER
 from gleanery.jobs import catalog, collection, indexing, ingestion, modeling, questions, tables, zones
+from gleanery.jobs.search import search_catalog, sync_postings
 from gleanery.operators.catalog.categories import requested_categories
 from gleanery.operators.catalog.merging import run_summary
-from gleanery.operators.catalog.search import search_documents
 from gleanery.operators.cleaning.missing_rules import MissingValueRules
 from gleanery.operators.common.ordering import with_line_numbers
 from gleanery.operators.modeling.features import Features
 from gleanery.operators.modeling.settings import FOREST_DEPTH
-from gleanery.operators.profiling.documents import document_as_table
 from gleanery.plans.directory import named_queries
 from gleanery.session import build_session
 from gleanery.sources.csv_files import read_csv_table
@@ -69,15 +68,16 @@ ARGUMENTS = {
     "--require": {"nargs": "+", "default": [], "help": "columns that must be present"},
     "--drop-threshold": {"type": float, "default": MissingValueRules.drop_threshold, "help": "null share to drop at"},
     "--approximate": {"action": "store_true", "help": "build and use the approximate index"},
+    "--wildcards": {"action": "store_true", "help": "let %% stand for any characters and _ for one"},
     "--interval": {"help": "keep running, with a batch every interval such as '1 minute'"},
 }
 
 
 def _analysis_table(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.document is not None:
-        return document_as_table(Warehouse(spark, args.input).read("library_docs"), args.document, args.key)
-    table = read_csv_table(spark, args.input) if args.csv else spark.read.parquet(args.input)
-    return table if args.key in table.columns else with_line_numbers(table, args.key)
+        return catalog.stored_table(Warehouse(spark, args.input), args.document, args.key)
+    table = read_csv_table(spark, args.input, placed=True) if args.csv else spark.read.parquet(args.input)
+    return table.drop(PLACE) if args.key in table.columns else with_line_numbers(table, args.key)
 
 
 def _requests(spark: SparkSession, args: Namespace, kind: str) -> DataFrame:
@@ -153,9 +153,14 @@ def nearest(spark: SparkSession, args: Namespace) -> None:
 
 
 def search(spark: SparkSession, args: Namespace) -> None:
-    """Write the results of every keyword search."""
-    documents = Warehouse(spark, args.warehouse).read("library_docs")
-    search_documents(_requests(spark, args, "search"), documents).write.parquet(args.output)
+    """Write the results of every keyword search, after bringing the stored postings up to date."""
+    searches = _requests(spark, args, "search")
+    search_catalog(Warehouse(spark, args.warehouse), searches, args.wildcards).write.parquet(args.output)
+
+
+def rebuild_postings(spark: SparkSession, args: Namespace) -> None:
+    """Build the search postings anew, without those of former texts."""
+    sync_postings(Warehouse(spark, args.warehouse), rebuild=True)
 
 
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -214,7 +219,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a much-changed warehouse table so that it is cheap to read."""
+    """Rewrite a warehouse table with one folder per partition."""
     Warehouse(spark, args.warehouse).compact(args.table)
 
 
@@ -228,7 +233,8 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     index: "warehouse --approximate",
     ask: "input warehouse",
     nearest: "input warehouse output --approximate",
-    search: "input warehouse output",
+    search: "input warehouse output --wildcards",
+    rebuild_postings: "warehouse",
     clean: "input output --csv --document --key --target --require --drop-threshold",
     preprocess: "input output --csv --document --key",
     audit: "input output --csv --document --key",

@@ -12,7 +12,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -113,10 +113,29 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """The rows, and a function that gives SQL aggregates over them once they have been written. No job is added."""
+    if not aggregates:
+        return rows, dict
+    observation = Observation()
+    observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    return observed, lambda: observation.get
+
+
+def _input_sizes(rows: DataFrame) -> list[tuple[str, int]]:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = (inputs.apply(no) for no in range(inputs.size()))
+    return [(leaf.nodeName(), int(leaf.stats().sizeInBytes())) for leaf in leaves]
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind a DataFrame, or Spark's estimate for other inputs. No job is run."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
+    return sum(size for _, size in _input_sizes(rows))
+
+
+def file_bytes(rows: DataFrame) -> int:
+    """Like :func:`input_bytes` without checkpoints, whose estimates can be too high by any factor."""
+    return sum(size for kind, size in _input_sizes(rows) if kind != "LogicalRDD")
 
 
 def is_costly_to_shuffle(rows: DataFrame) -> bool:
@@ -124,9 +143,20 @@ def is_costly_to_shuffle(rows: DataFrame) -> bool:
     return input_bytes(rows) > CHEAP_SHUFFLE_BYTES
 
 
-def fits_broadcast(computed: DataFrame) -> bool:
-    """Measure a table that is cheap to read."""
-    return (computed.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= MAX_BROADCAST_BYTES
+def _is_tiny(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= min(SMALL_SPLIT_BYTES, CHEAP_SHUFFLE_BYTES)
+
+
+def gather_if_tiny(rows: DataFrame) -> DataFrame:
+    """Put an input of a few megabytes into one partition, so that grouping it needs no shuffle."""
+    return rows.coalesce(1) if _is_tiny(rows) else rows
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """:func:`materialize` the rows, and tell from the same pass whether they are few enough to be broadcast."""
+    columns = ", ".join(map(quoted, rows.columns))
+    observed, measures = observing(rows, size=f"coalesce(sum(octet_length(to_json(struct({columns})))), 0)")
+    return materialize(observed), measures()["size"] <= MAX_BROADCAST_BYTES
 
 
 def join_large(large: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -137,12 +167,21 @@ def join_large(large: DataFrame, other: DataFrame, on: str | list[str] | Column,
     any hot key of ``large``, which it could not do if an aggregation fed the join directly.
     """
     if is_costly_to_shuffle(large):
-        other = materialize(other)
-        if fits_broadcast(other):
-            other = F.broadcast(other)
+        other, fits = materialize_and_measure(other)
+        other = F.broadcast(other) if fits else other
     return large.join(other, on, how)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in all its columns. Here a null equals a null."""
+    key, unwanted = F.struct(*keys.columns), keys.select(F.struct(*keys.columns).alias("_unwanted"))
+    if _is_tiny(rows) and _is_tiny(keys):
+        # Two single partitions merge without a further job. An anti-join would be moved in front of the coalescing.
+        marked = rows.coalesce(1).join(unwanted.coalesce(1).distinct().hint("merge"), key == F.col("_unwanted"), "left")
+        return marked.where("_unwanted IS NULL").drop("_unwanted")
+    return join_large(rows, unwanted.distinct(), key == F.col("_unwanted"), "left_anti")
+
+
 def spread(rows: DataFrame, light_work: bool = False) -> DataFrame:
     """Give every core a share of a small input, which may be a single row group, before costly per-row work.
 

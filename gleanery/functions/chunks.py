@@ -26,13 +26,18 @@ def join_pages(pages: Column | str) -> Column:
     return F.array_join(F.transform(pages, marked), "\n\n")
 
 
-def split_into_chunks(text: Column | str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> Column:
-    """The text itself if it fits in one chunk, else its stripped, non-empty, overlapping windows."""
+def text_windows(text: Column | str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> Column:
+    """The stripped, non-empty, overlapping windows of a text."""
     if not 0 <= overlap < size:
         raise ValueError("The overlap must be at least 0 and less than the chunk size.")
     # One regex scan is linear in the text; ``substring`` would count from the start again for every window.
     windows = F.regexp_extract_all(text, F.lit(f"(?s)\\G(?=(.{{{overlap + 1},{size}}}+)).{{1,{size - overlap}}}+"))
-    return F.when(F.length(text) <= size, F.array(text)).otherwise(F.array_remove(F.transform(windows, strip), ""))
+    return F.array_remove(F.transform(windows, strip), "")
+
+
+def split_into_chunks(text: Column | str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> Column:
+    """The text itself if it fits in one chunk, else its :func:`text_windows`."""
+    return F.when(F.length(text) <= size, F.array(text)).otherwise(text_windows(text, size, overlap))
 
 
 def passage(body: Column | str) -> Column:

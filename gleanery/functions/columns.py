@@ -13,6 +13,8 @@ from gleanery.functions.text import text_array
 
 # The default name of the unique number that gives a table's rows their order. It is not a data column.
 ROW_ID = "row_id"
+# The name of a helper column that sorts as the rows stand in their files.
+PLACE = "_place"
 
 _TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
@@ -27,6 +29,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def scan_place() -> Column:
+    """The ``PLACE`` of a row that comes straight from a file scan."""
+    return F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def require_columns(table: DataFrame, *names: str) -> None:
     """Raise ``UnusableTableError`` unless the table has all the named columns."""
     if absent := [name for name in dict.fromkeys(names) if name not in table.columns]:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.arrays import bind
 from gleanery.functions.text import first_match, non_empty, strip
 
 DATASET_HUB = "https://www.hub.example/datasets/"
@@ -53,21 +52,3 @@ def without_api_key(url: Column | str, parameter: str = API_KEY_PARAMETER) -> Co
     key = rf"\Q{parameter}\E(?:=[^&#]*+)?"
     before_others = F.regexp_replace(url, rf"(?<=[?&]){key}&", "")
     return F.regexp_replace(before_others, rf"(?:\?&?{key}|&{key}|\?)(?=#|\z)", "")
-
-
-def api_key_forms(*urls: Column | str, parameter: str = API_KEY_PARAMETER) -> Column:
-    """The ways in which a server may echo the keys of the URLs, longest first.
-
-    They are the key as sent and as decoded, and each of these escaped for a URL, for JSON and for XML.
-    """
-    sent = F.regexp_extract_all(F.concat_ws("#", *urls), F.lit(rf"[?&]\Q{parameter}\E=([^&#]+)"), 1)
-    decoded = "array(key, try_url_decode(key), try_url_decode(replace(key, '+', '%2B')))"
-    escaped = r"""array(key, url_encode(key), replace(key, '/', r'\/'), replace(key, '=', r'\u003d'),
-        replace(key, '+', r'\u002B'), replace(replace(replace(key, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'))"""
-    forms = f"flatten(transform(array_compact(flatten(transform(keys, key -> {decoded}))), key -> {escaped}))"
-    return bind(sent, f"keys -> array_sort(array_distinct({forms}), (a, b) -> length(b) - length(a))")
-
-
-def mask_api_key(content: Column, forms: Column | str) -> Column:
-    """Text or bytes in which each of the :func:`api_key_forms` reads ``***``."""
-    return F.aggregate(forms, content.cast("string"), lambda text, form: F.replace(text, form, F.lit("***")))

@@ -1,29 +1,40 @@
-"""Apply a log of edits to the stored catalog."""
+"""Apply a log of edits to the stored catalog, and take single tables out of it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import concurrently, materialize
-from gleanery.jobs.indexing import storing
+from gleanery.execution import concurrently, local_frame, stage
+from gleanery.functions.columns import ROW_ID
+from gleanery.jobs.indexing import stored_parts, storing
 from gleanery.operators.catalog import edits as edit_operators
 from gleanery.operators.catalog.categories import deleted_category_ids, detached_documents, new_categories
-from gleanery.operators.catalog.ids import fill_ids, highest_id
+from gleanery.operators.catalog.ids import fill_ids
+from gleanery.operators.profiling.documents import document_as_table
 from gleanery.sources.warehouse import Overwrite, Warehouse
 
 
+def last_category_id(warehouse: Warehouse) -> int:
+    """New ids also avoid those that only documents hold, so that a dangling id does not gain a category."""
+    return max(warehouse.highest_id(name, "category_id") for name in ("categories", "library_docs"))
+
+
+def _edited_documents(warehouse: Warehouse, edits: DataFrame, kind: str) -> DataFrame:
+    return warehouse.read("library_docs", holding=edits.where(F.col("edit_kind") == kind))
+
+
 def rename_documents(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     """Give documents their latest requested name and index them again. Returns the renamed documents."""
     with warehouse.exclusive_run():
-        renamed = materialize(edit_operators.renamed_documents(warehouse.read("library_docs"), edits))
-        warehouse.commit(**storing(renamed))
+        renamed = stage(edit_operators.renamed_documents(_edited_documents(warehouse, edits, "rename"), edits))
+        warehouse.commit(**storing(warehouse, renamed))
     return renamed
 
 
 def refresh_documents(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     """Give documents their latest content and index them again. Returns the refreshed documents."""
     with warehouse.exclusive_run():
-        refreshed = materialize(edit_operators.refreshed_documents(warehouse.read("library_docs"), edits))
-        warehouse.commit(**storing(refreshed))
+        refreshed = stage(edit_operators.refreshed_documents(_edited_documents(warehouse, edits, "refresh"), edits))
+        warehouse.commit(**storing(warehouse, refreshed))
     return refreshed
 
 
@@ -33,11 +44,11 @@ def merge_seed_documents(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
         documents = warehouse.read("library_docs")
         seeded, last_id = concurrently(
             warehouse.spark,
-            lambda: materialize(edit_operators.seeded_documents(documents, edits)),
-            lambda: highest_id("document_id", documents),
+            lambda: stage(edit_operators.seeded_documents(documents, edits)),
+            lambda: warehouse.highest_id("library_docs", "document_id"),
         )
         touched = seeded.where(F.col("outcome") != edit_operators.UNCHANGED)
-        warehouse.commit(**storing(materialize(fill_ids(touched, "document_id", last_id, unique_by=["title"]))))
+        warehouse.commit(**storing(warehouse, stage(fill_ids(touched, "document_id", last_id, unique_by=["title"]))))
     return seeded
 
 
@@ -45,7 +56,7 @@ def ensure_categories(warehouse: Warehouse, requested: DataFrame) -> DataFrame:
     """Create the requested categories that do not exist yet. Returns the resulting categories."""
     with warehouse.exclusive_run():
         categories = warehouse.read("categories")
-        added = new_categories(categories, requested, warehouse.read("library_docs"))
+        added = new_categories(categories, requested, last_category_id(warehouse))
         warehouse.commit(categories=Overwrite(categories.unionByName(added)))
     return warehouse.read("categories")
 
@@ -55,7 +66,14 @@ def delete_categories(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     with warehouse.exclusive_run():
         categories = warehouse.read("categories")
         deleted = deleted_category_ids(categories, edits)
-        detached = materialize(detached_documents(warehouse.read("library_docs"), deleted))
+        detached = stage(detached_documents(warehouse.read("library_docs"), deleted))
         remaining = categories.join(deleted, "category_id", "left_anti")
-        warehouse.commit(categories=Overwrite(remaining), **storing(detached))
+        warehouse.commit(categories=Overwrite(remaining), **storing(warehouse, detached))
     return detached
+
+
+def stored_table(warehouse: Warehouse, document_id: int, key: str = ROW_ID) -> DataFrame:
+    """A CSV document of any size as a typed table with the row number ``key``. Only its own partition is read."""
+    wanted = local_frame(warehouse.spark, [{"document_id": document_id}], "document_id bigint")
+    document = warehouse.read("library_docs", holding=wanted).where(F.col("document_id") == document_id)
+    return document_as_table(document, document_id, key, stored_parts(warehouse, document))

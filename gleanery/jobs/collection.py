@@ -2,21 +2,34 @@
 
 Any number of days is handled in one pass, with the same effect as running them in order. ``collection_log`` records
 every delivery with its outcome, so a repeated or restarted run handles only what is left.
+
+``document_sources`` leads from a source to its documents, and names the delivery that each holds. With it a run reads
+only the partitions of its own sources, documents and hours, however large the catalog and the log have grown.
 """
 
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import GleaneryError
-from gleanery.execution import concurrently, is_costly_to_shuffle, join_large, settle, spread, stage
-from gleanery.functions.columns import union_all
+from gleanery.execution import (
+    concurrently,
+    gather_if_tiny,
+    is_costly_to_shuffle,
+    join_large,
+    settle,
+    spread,
+    stage,
+    without_keys,
+)
 from gleanery.functions.inline_tables import only_where
 from gleanery.functions.urls import API_KEY_PARAMETER, DATASET_HUB
-from gleanery.jobs.indexing import DOCUMENT_KEY
+from gleanery.jobs.catalog import last_category_id
+from gleanery.jobs.indexing import DOCUMENT_KEY, replacing_parts
 from gleanery.jobs.ingestion import not_yet_logged
 from gleanery.jobs.zones import filing, with_storage_uri
 from gleanery.operators.catalog import merging
@@ -29,7 +42,10 @@ from gleanery.operators.ingestion.archives import archive_runs
 from gleanery.operators.ingestion.payloads import payload_runs, validate_payloads, with_keys_apart
 from gleanery.operators.retrieval.index import build_index
 from gleanery.sources.tables import as_table
-from gleanery.sources.warehouse import Append, Replace, Warehouse
+from gleanery.sources.warehouse import Append, Change, Replace, Warehouse
+
+_SOURCES_LISTED = "document_sources as of"
+_SOURCE_KEY = ["source_type", "source_url", "title", "document_id"]
 
 
 @dataclass(frozen=True)
@@ -61,22 +77,21 @@ def collect(
         raise GleaneryError("There is nothing to collect without archives or payloads.")
 
     def fresh(landed: DataFrame, id_column: str, source_type: str) -> DataFrame:
-        due = drop_redeliveries(landed if days is None else _on_days(landed, days), id_column)
-        return not_yet_logged(warehouse.read("collection_log"), due, id_column, source_type)
+        due = landed if days is None else _on_days(landed, days)
+        return drop_redeliveries(not_yet_logged(warehouse, "collection_log", due, id_column, source_type), id_column)
 
-    def handle_archives() -> DataFrame:
-        handled = archive_runs(fresh(archives, "archive_id", runs.DATASET), settings.hub)
-        return handled.withColumn("category_name", F.lit(settings.category))
+    def handle_archives() -> runs.Runs:
+        filed = fresh(archives, "archive_id", runs.DATASET).withColumn("category_name", F.lit(settings.category))
+        return archive_runs(filed, settings.hub)
 
-    def handle_payloads() -> DataFrame:
+    def handle_payloads() -> runs.Runs:
         keyless = with_keys_apart(fresh(payloads, "payload_id", runs.API), settings.key_parameter)
-        validated = validate_payloads(keyless, settings.rules)
-        return payload_runs(validated, settings.rules, summarize=settings.index_summaries)
+        return payload_runs(keyless, settings.rules, summarize=settings.index_summaries)
 
     with warehouse.exclusive_run():
         sources = {handle_archives: archives, handle_payloads: payloads}
         handled = concurrently(warehouse.spark, *(handle for handle, landed in sources.items() if landed is not None))
-        return _merge(warehouse, union_all(*handled))
+        return _merge(warehouse, reduce(runs.Runs.union, handled), are_unlogged=True)
 
 
 def summarize_feeds(
@@ -85,9 +100,11 @@ def summarize_feeds(
     """Collect only the latest usable payload of each feed and index its ``summary``. Returns the feeds' documents."""
     with warehouse.exclusive_run():
         validated = validate_payloads(with_keys_apart(spread(payloads), settings.key_parameter), settings.rules)
-        saved = only_where(validated, F.col("status") == runs.SAVED)
-        latest = last_per_key(saved, ["api_url", "title"], ["fetched_at", "payload_id"])
-        return _merge(warehouse, payload_runs(latest, settings.rules, summarize=True))
+        feed, order = ["api_url", "title"], ["fetched_at", "payload_id"]
+        saved = only_where(validated, F.col("status") == runs.SAVED).select(*feed, *order)
+        latest = join_large(payloads, stage(last_per_key(saved, feed, order).select("payload_id")), "payload_id")
+        keyless = with_keys_apart(drop_redeliveries(latest, "payload_id"), settings.key_parameter)
+        return _merge(warehouse, payload_runs(keyless, settings.rules, summarize=True), are_unlogged=False)
 
 
 def _on_days(landed: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
@@ -99,40 +116,75 @@ def _on_days(landed: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
     return landed.where(" OR ".join(ranges) or "false")
 
 
-def _of_same_sources(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Narrow a large table down to the addresses of a batch before anything of it is shuffled."""
+def _narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow many stored rows down to the keys of a batch before any of them is shuffled."""
     if not is_costly_to_shuffle(stored):
         return stored
-    return join_large(stored, deliveries.select("source_url").distinct(), "source_url", "left_semi")
-
-
-def _merge(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    return join_large(stored, wanted.select(key).distinct(), key, "left_semi")
+
+
+def _unlisted_sources(warehouse: Warehouse) -> DataFrame:
+    """The ``document_sources`` that are missing because other jobs have written to the catalog since the last run."""
+    (changed,) = warehouse.read_changed(warehouse.notes.get(_SOURCES_LISTED, 0), "library_docs")
+    found = as_table(merging.collected_documents(changed), "document_sources")
+    if not warehouse.has("document_sources") or changed.isLocal():
+        return found
+    return stage(without_keys(found, warehouse.read("document_sources", holding=found).select(_SOURCE_KEY)))
+
+
+def _plan(warehouse: Warehouse, saved: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """A listed document may have been changed or deleted since, so the catalog has the last word on what is updated."""
+    sources = _narrowed(warehouse.read("document_sources", holding=saved).union(unlisted), saved, "source_url")
+    wanted = merging.with_merge_key(saved).select("merge_key").distinct()
+    own = merging.with_merge_key(sources).join(wanted, "merge_key", "left_semi")
+    documents = _narrowed(warehouse.read("library_docs", holding=own), own, "document_id")
+    return settle(merging.plan_merge(documents, saved, sources))
+
+
+def _storing_merged(warehouse: Warehouse, merged: runs.Runs) -> dict[str, Change]:
+    """The changes to the catalog and the index. The rows of a feed are never indexed, only its summary."""
+    documents, parts = merged
+    if parts is not None:
+        owners = documents.dropna(subset="part_count").selectExpr(*runs.RUN, "processed_path AS path", "document_id")
+        parts = join_large(parts, owners, [*runs.RUN, "path"])
+        parts = parts.selectExpr("document_id", "part_no", "string(content) AS content")
+    summary = F.col("summary") if "summary" in documents.columns else F.lit(None).cast("string")
+    indexed = documents.where((F.col("source_type") != runs.API) | summary.isNotNull())
+    return {
+        "library_docs": Replace(as_table(documents, "library_docs"), DOCUMENT_KEY),
+        "chunks": Replace(build_index(indexed, indexed_text=summary, parts=parts), DOCUMENT_KEY, within=documents),
+        **replacing_parts(warehouse, documents, parts),
+    }
+
+
+def _merge(warehouse: Warehouse, handled: runs.Runs, are_unlogged: bool) -> DataFrame:
     """Commit the files, documents, categories, chunks and log entries of computed runs, all at once."""
-    documents, categories = map(warehouse.read, ("library_docs", "categories"))
-    log = _of_same_sources(warehouse.read("collection_log"), deliveries)
+    deliveries, categories, unlisted = handled.rows, warehouse.read("categories"), _unlisted_sources(warehouse)
     saved = deliveries.where(F.col("status") == runs.SAVED)
     requested = saved.selectExpr("category_name", "fetched_at AS created_at")
     plan, last_id, added_categories = concurrently(
         warehouse.spark,
-        lambda: settle(merging.plan_merge(_of_same_sources(documents, deliveries), deliveries, log)),
+        lambda: _plan(warehouse, saved, unlisted),
         lambda: warehouse.highest_id("library_docs", "document_id"),
-        lambda: settle(new_categories(categories, requested, documents)),
+        lambda: new_categories(categories, requested, last_category_id(warehouse)),
     )
-    numbered = fill_ids(plan.select("*", "stored.document_id"), "document_id", last_id, unique_by=["merge_key"])
+    numbered = fill_ids(plan, "document_id", last_id, unique_by=["merge_key"])
     merged = merging.merged_documents(with_category_id(saved, categories.unionByName(added_categories)), numbered)
     merged = stage(with_storage_uri(merged, warehouse))
 
     # Every version of a feed keeps its files, but only the latest download of a dataset does.
-    is_feed = F.col("source_type") == runs.API
+    is_feed, has_datasets = F.col("source_type") == runs.API, "archive_id" in deliveries.columns
     kept_runs = saved.where(is_feed).unionByName(merged.where(~is_feed).select(saved.columns))
-    summary = F.col("summary") if "summary" in merged.columns else F.lit(None).cast("string")
-    chunks = build_index(merged.where(~is_feed | summary.isNotNull()), indexed_text=summary)
-    outcomes = merging.delivery_outcomes(deliveries, plan).join(log, merging.DELIVERY, "left_anti")
-    warehouse.commit(
-        **filing(kept_runs),
-        library_docs=Replace(as_table(merged, "library_docs"), DOCUMENT_KEY),
-        chunks=Replace(chunks, DOCUMENT_KEY, cleared=merged),
-        categories=Append(added_categories.hint("rebalance")),
-        collection_log=Append(as_table(outcomes, "collection_log")),
-    )
+    outcomes = merging.delivery_outcomes(deliveries, plan)
+    if not are_unlogged:
+        outcomes = not_yet_logged(warehouse, "collection_log", outcomes, "delivery_id", runs.API)
+    changes = {
+        **filing(warehouse, handled.only(kept_runs), in_new_slots=are_unlogged and not has_datasets),
+        **_storing_merged(warehouse, handled.only(merged)),
+        "document_sources": Replace(as_table(merged, "document_sources").union(unlisted), _SOURCE_KEY),
+        "collection_log": Append(as_table(outcomes, "collection_log")),
+    }
+    if not added_categories.isEmpty():
+        changes["categories"] = Append(gather_if_tiny(added_categories))
+    warehouse.commit({_SOURCES_LISTED: warehouse.version + 1}, **changes)
     return merged

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from gleanery.execution import join_large, materialize, spread
-from gleanery.functions.columns import union_all
 from gleanery.operators.retrieval.approximate import assign_cells, train_cells
 from gleanery.operators.retrieval.index import build_index, index_status
 from gleanery.sources.tables import as_table
@@ -17,23 +16,41 @@ _INDEX_TABLES = ("library_docs", "chunks")
 _INDEXED, _CELLS_FILLED, _CELLS_TRAINED_FOR = "chunks as of", "cell_chunks as of", "chunks behind the cells"
 
 
-def storing(documents: DataFrame) -> dict[str, Change]:
+def stored_parts(warehouse: Warehouse, documents: DataFrame) -> DataFrame | None:
+    """The ``document_parts`` of those of the documents that have some; None if the warehouse has no such table."""
+    if not warehouse.has("document_parts"):
+        return None
+    parted = documents.dropna(subset="part_count")
+    return _only(warehouse.read("document_parts", holding=parted), parted)
+
+
+def replacing_parts(warehouse: Warehouse, rewritten: DataFrame, parts: DataFrame | None = None) -> dict[str, Change]:
+    """The change, if any, that leaves documents with a new content no other ``document_parts`` than the given ones."""
+    if parts is None and not warehouse.has("document_parts"):
+        return {}
+    outdated = _only(warehouse.read("document_parts", holding=rewritten), rewritten)
+    return {"document_parts": Replace(outdated.limit(0) if parts is None else parts, DOCUMENT_KEY, cleared=outdated)}
+
+
+def storing(warehouse: Warehouse, documents: DataFrame) -> dict[str, Change]:
     """The changes that store new or changed documents and replace all their chunks. Only these are embedded."""
+    chunks = build_index(documents, parts=stored_parts(warehouse, documents))
     return {
         "library_docs": Replace(as_table(documents, "library_docs"), DOCUMENT_KEY),
-        "chunks": Replace(build_index(documents), DOCUMENT_KEY, cleared=documents),
+        "chunks": Replace(chunks, DOCUMENT_KEY, within=documents),
+        **replacing_parts(warehouse, documents.where("part_count IS NULL")),
     }
 
 
 def appending(documents: DataFrame) -> dict[str, Change]:
-    """Like :func:`storing` for documents that are all new, which spares readers a join."""
+    """Like :func:`storing` for documents that are all new, which rewrites no partition."""
     return {"library_docs": Append(as_table(documents, "library_docs")), "chunks": Append(build_index(documents))}
 
 
 def sync_index(warehouse: Warehouse) -> DataFrame:
     """Build the index if there is none; else redo just the documents whose chunks are out of date. Returns it.
 
-    Only the documents that were written since the last call are looked at, so without any nothing is read.
+    Only the partitions that were written since the last call are looked at, so without any nothing is read.
     """
     warehouse.refresh()
     if warehouse.notes.get(_INDEXED, -1) < max(map(warehouse.changed_in, _INDEX_TABLES)):
@@ -42,27 +59,21 @@ def sync_index(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("chunks")
 
 
-def _touched_documents(warehouse: Warehouse, note: str, *tables: str) -> DataFrame | None:
-    """The documents with rows written to the tables after the noted version, or None if any may have changed."""
-    written = [warehouse.written_since(name, warehouse.notes.get(note, -1)) for name in tables]
-    if any(rows is None for rows in written):
-        return None
-    return materialize(union_all(*(rows.select(DOCUMENT_KEY) for rows in written)).distinct())
-
-
-def _only(rows: DataFrame, documents: DataFrame | None) -> DataFrame:
-    return rows if documents is None else join_large(rows, documents.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
+def _only(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    return join_large(rows, documents.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
 
 
 def _index_repairs(warehouse: Warehouse) -> dict[str, Change]:
+    def chunks_of(documents: DataFrame) -> DataFrame:
+        return build_index(spread(documents), parts=stored_parts(warehouse, documents))
+
     if not warehouse.has("chunks"):
-        return {"chunks": Overwrite(build_index(spread(warehouse.read("library_docs"))))}
-    touched = _touched_documents(warehouse, _INDEXED, *_INDEX_TABLES)
-    documents, chunks = (_only(warehouse.read(name), touched) for name in _INDEX_TABLES)
+        return {"chunks": Overwrite(chunks_of(warehouse.read("library_docs")))}
+    documents, chunks = warehouse.read_changed(warehouse.notes.get(_INDEXED, 0), *_INDEX_TABLES)
     outdated = materialize(index_status(documents, chunks).where("state != 'current'"))
     if outdated.isEmpty():
         return {}
-    return {"chunks": Replace(build_index(_only(documents, outdated)), DOCUMENT_KEY, cleared=outdated)}
+    return {"chunks": Replace(chunks_of(_only(documents, outdated)), DOCUMENT_KEY, within=outdated)}
 
 
 def sync_approximate_index(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -73,15 +84,15 @@ def sync_approximate_index(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     sync_index(warehouse)
     if warehouse.notes.get(_CELLS_FILLED, -1) < warehouse.changed_in("chunks"):
         with warehouse.exclusive_run():
-            index, notes = warehouse.read("chunks"), {_CELLS_FILLED: warehouse.version}
+            index, notes = warehouse.read("chunks"), {_CELLS_FILLED: warehouse.version + 1}
             if (size := index.count()) > RETRAINING_GROWTH * warehouse.notes.get(_CELLS_TRAINED_FOR, -1):
                 cells = train_cells(index)
                 placed = assign_cells(index, cells)
                 changes = {"cells": Overwrite(cells.hint("rebalance")), "cell_chunks": Overwrite(placed)}
                 warehouse.commit(notes | {_CELLS_TRAINED_FOR: size}, **changes)
             else:
-                touched = _touched_documents(warehouse, _CELLS_FILLED, "chunks")
-                placed = assign_cells(_only(index, touched), warehouse.read("cells"))
-                change = Overwrite(placed) if touched is None else Replace(placed, DOCUMENT_KEY, cleared=touched)
-                warehouse.commit(notes, cell_chunks=change)
+                changed, outdated = warehouse.read_changed(warehouse.notes[_CELLS_FILLED], "chunks", "cell_chunks")
+                placed = assign_cells(changed, warehouse.read("cells"))
+                touched = changed.select(DOCUMENT_KEY).union(outdated.select(DOCUMENT_KEY))
+                warehouse.commit(notes, cell_chunks=Replace(placed, DOCUMENT_KEY, within=touched))
     return warehouse.read("cells"), warehouse.read("cell_chunks")

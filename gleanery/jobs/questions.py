@@ -41,7 +41,7 @@ def answer_questions(warehouse: Warehouse, questions: DataFrame) -> DataFrame:
     evidence = materialize(with_chunk_text(hits, warehouse.read("chunks")))
     with warehouse.exclusive_run():
         warehouse.commit(
-            prompts=Replace(build_prompts(scoped, evidence), ["request_id"]),
-            sources=Replace(cited_sources(evidence), ["request_id"], cleared=scoped),
+            prompts=Replace(build_prompts(scoped, evidence), ["request_id"], within=scoped),
+            sources=Replace(cited_sources(evidence), ["request_id"], within=scoped),
         )
     return warehouse.read("prompts")

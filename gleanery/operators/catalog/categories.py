@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import join_large, settle
+from gleanery.execution import gather_if_tiny, join_large, settle
+from gleanery.functions.columns import union_all
 from gleanery.functions.text import strip
-from gleanery.operators.catalog.ids import fill_ids, highest_id
-from gleanery.operators.common.groups import first_per_key
+from gleanery.operators.catalog.ids import fill_ids
 
 
 def _same_name(name: Column | str = "category_name") -> Column:
@@ -26,23 +26,23 @@ def requested_categories(edits: DataFrame | None = None, payloads: DataFrame | N
     return reduce(DataFrame.union, asked).toDF("category_name", "created_at")
 
 
-def new_categories(categories: DataFrame, requested: DataFrame, *id_holders: DataFrame) -> DataFrame:
-    """Rows for the requested categories that do not exist yet, each spelled as in its earliest request.
+def new_categories(categories: DataFrame, requested: DataFrame, last_id: int) -> DataFrame:
+    """Rows, with ids after ``last_id``, for the requested categories that do not exist yet.
 
-    Their ids also avoid those in ``id_holders``, so that a document with a dangling id does not gain a category.
+    Each is spelled as in its earliest request.
     """
-    named = requested.withColumn("category_name", strip("category_name")).select("*", _same_name())
-    earliest = first_per_key(named.where("category_name != ''"), ["_same_name"], ["created_at", "category_name"])
-    absent = settle(earliest.join(categories.select(_same_name()), "_same_name", "left_anti"))
-    added = absent.selectExpr("bigint(null) AS category_id", "category_name", "created_at")
-    if absent.isEmpty():
-        return added
-    return fill_ids(added, "category_id", highest_id("category_id", categories, *id_holders), ["category_name"])
+    named = requested.withColumn("category_name", strip("category_name")).where("category_name != ''")
+    requests = named.select(_same_name(), F.struct("created_at", "category_name").alias("request"))
+    both = gather_if_tiny(union_all(requests, categories.select(_same_name())))
+    by_name = both.groupBy("_same_name").agg(F.min("request").alias("first"), F.expr("any(request IS NULL) AS taken"))
+    absent = by_name.where("NOT taken")
+    added = settle(absent.selectExpr("bigint(null) AS category_id", "first.category_name", "first.created_at"))
+    return fill_ids(added, "category_id", last_id, ["category_name"])
 
 
 def with_category_id(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the ``category_id`` that each row's ``category_name`` stands for, or null."""
-    ids = categories.groupBy(_same_name()).agg(F.min("category_id").alias("category_id"))
+    ids = gather_if_tiny(categories).groupBy(_same_name()).agg(F.min("category_id").alias("category_id"))
     named = rows.select("*", _same_name(strip("category_name")))
     return join_large(named, ids, "_same_name", "left").drop("_same_name")
 

@@ -28,7 +28,8 @@ def renamed_documents(documents: DataFrame, edits: DataFrame) -> DataFrame:
 def refreshed_documents(documents: DataFrame, edits: DataFrame) -> DataFrame:
     """Documents with their latest newly collected content."""
     contents = _latest(edits.dropna(subset="content"), "refresh", "document_id").select("document_id", "content")
-    return documents.drop("content").join(contents, "document_id").select(documents.columns)
+    refreshed = documents.drop("content").join(contents, "document_id")
+    return refreshed.withColumn("part_count", F.lit(None).cast("int")).select(documents.columns)
 
 
 def _match_seeds(documents: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def seeded_documents(documents: DataFrame, edits: DataFrame) -> DataFrame:
     fields = {name: F.col(f"stored.{name}") for name in documents.columns} | {
         "title": F.col("title"),
         "content": strip("content"),
+        "part_count": F.lit(None).cast("int"),
         "category_id": F.col("category_id"),
         "display_name": unless_set("display_name", "new_name"),
         "source_type": unless_set("source_type", F.lit(runs.SEED)),
@@ -61,5 +63,5 @@ def seeded_documents(documents: DataFrame, edits: DataFrame) -> DataFrame:
         "created_at": F.expr("if(stored IS NULL, edited_at, stored.created_at)"),
     }
     merged = seeds.join(stored, "edit_id", "left").withColumns(fields)
-    outcome = F.when(F.isnull("stored"), INSERTED).when(F.struct(*fields) == F.col("stored"), UNCHANGED)
-    return merged.select(*fields, outcome.otherwise(CHANGED).alias("outcome"))
+    outcome = F.when(F.isnull("stored"), INSERTED).when(F.struct(*documents.columns) == F.col("stored"), UNCHANGED)
+    return merged.select(*documents.columns, outcome.otherwise(CHANGED).alias("outcome"))

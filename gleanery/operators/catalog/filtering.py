@@ -1,4 +1,4 @@
-"""Filter the catalog's list by category and by a typed keyword, for a batch of requests in one pass."""
+"""Filter the catalog's list by category and by a typed keyword, for a whole batch of requests."""
 
 from collections import defaultdict
 from collections.abc import Callable
@@ -13,8 +13,9 @@ from gleanery.execution import join_large, stage
 from gleanery.functions.text import non_empty, or_empty, strip
 from gleanery.operators.catalog.listing import newest_first
 from gleanery.operators.catalog.names import with_inferred_name
+from gleanery.operators.catalog.postings import candidate_keywords, gram_postings, keyword_grams
 from gleanery.operators.common.ordering import with_row_number
-from gleanery.operators.common.request_scan import scan_for_requests
+from gleanery.operators.common.request_scan import scan_if_few
 
 NO_CATEGORY = "카테고리 없음"
 
@@ -45,6 +46,17 @@ def _list_matcher(requests: pa.Table) -> Callable[[pa.Table], pa.Table]:
     return match
 
 
+def _matches_by_postings(listed: DataFrame, filters: DataFrame) -> DataFrame:
+    """The same matches for any number of filters. Each document is offered under its own category and under 0."""
+    candidates = candidate_keywords(keyword_grams(filters), stage(gram_postings(listed)))
+    found = "array_append(filter(coalesce(keywords, array()), keyword -> contains(text, keyword)), '')"
+    hits = join_large(listed, candidates, "document_id", "left").withColumn("keywords", F.expr(found)).drop("text")
+    hits = hits.withColumn("keyword", F.explode("keywords")).drop("keywords").distinct()
+    offered = hits.withColumn("wanted", F.expr("explode(array_distinct(array(zeroifnull(category_id), 0)))"))
+    matches = join_large(stage(offered), filters.withColumnRenamed("category_id", "wanted"), ["keyword", "wanted"])
+    return matches.drop("keyword", "wanted")
+
+
 def filter_document_list(requests: DataFrame, documents: DataFrame, categories: DataFrame) -> DataFrame:
     """The documents that each request leaves in the list, numbered from the newest overall and per category.
 
@@ -60,7 +72,8 @@ def filter_document_list(requests: DataFrame, documents: DataFrame, categories:
     keyword = F.lower(strip(or_empty("request_text"))).alias("keyword")
     filters = requests.select("request_id", keyword, F.zeroifnull("category_id").alias("category_id"))
 
-    matches = stage(scan_for_requests(listed, filters, _list_matcher, _MATCH))
+    matches = scan_if_few(listed, filters, _list_matcher, _MATCH)
+    matches = stage(_matches_by_postings(stage(listed), filters) if matches is None else matches)
     order = newest_first(matches)
     numbered = stage(with_row_number(matches, "position", order, per=["request_id"]))
     numbered = with_row_number(numbered, "category_position", order, per=["request_id", "category_id"])

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import join_large
+from gleanery.execution import gather_if_tiny, join_large
+from gleanery.functions.columns import union_all
 from gleanery.operators.ingestion import runs
 
 FAILED, INSERTED, UPDATED = "failed", "inserted", "updated"
@@ -17,32 +18,38 @@ def with_merge_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("merge_key", F.expr(key))
 
 
+def collected_documents(documents: DataFrame) -> DataFrame:
+    """The documents that a delivery can update."""
+    return documents.where(F.col("source_type").isin(runs.API, runs.DATASET))
+
+
+def _stored(documents: DataFrame) -> DataFrame:
+    kept_fields = F.struct("document_id", "display_name", "category_id", "created_at")
+    return with_merge_key(collected_documents(documents)).select("merge_key", kept_fields.alias("stored"))
+
+
 def merge_targets(documents: DataFrame) -> DataFrame:
     """Per ``merge_key`` the ``stored`` document that deliveries update: the oldest one. Contents are not read."""
-    collected = with_merge_key(documents.where(F.col("source_type").isin(runs.API, runs.DATASET)))
-    kept_fields = F.struct("document_id", "display_name", "category_id", "created_at")
-    return collected.groupBy("merge_key").agg(F.min(kept_fields).alias("stored"))
+    return _stored(documents).groupBy("merge_key").agg(F.min("stored").alias("stored"))
 
 
-def plan_merge(documents: DataFrame, deliveries: DataFrame, history: DataFrame) -> DataFrame:
-    """One narrow row per ``merge_key`` with a saved delivery.
+def plan_merge(documents: DataFrame, saved: DataFrame, history: DataFrame) -> DataFrame:
+    """One narrow row per ``merge_key`` of the saved deliveries, from a single aggregation.
 
-    It holds the ``stored`` document, if any, the ``first`` and ``last`` delivery, and ``is_news``, which is false if
-    the ``history`` of merged deliveries has a later one.
+    It holds the ``stored`` document and its ``document_id``, if any, the ``first`` and ``last`` delivery, and
+    ``is_news``, which is false if the ``history`` of merged deliveries has a later one.
     """
     moment = F.struct(*DELIVERY_ORDER)
-    both = deliveries.select("source_type", "source_url", "title", "status", *DELIVERY_ORDER)
-    both = both.withColumn("is_new", F.lit(True)).unionByName(
-        history.select(both.columns).withColumn("is_new", F.lit(False))
-    )
-    new_moment = F.when(F.col("is_new"), moment)
-    spans = with_merge_key(both.where(F.col("status") == runs.SAVED)).groupBy("merge_key")
+    new = with_merge_key(saved).select("merge_key", moment.alias("new"))
+    merged = with_merge_key(history).select("merge_key", moment.alias("merged"))
+    spans = gather_if_tiny(union_all(new, merged, _stored(documents))).groupBy("merge_key")
     spans = spans.agg(
-        F.min(new_moment).alias("first"),
-        F.max(new_moment).alias("last"),
-        (F.max(new_moment) == F.max(moment)).alias("is_news"),
+        F.min("new").alias("first"),
+        F.max("new").alias("last"),
+        F.expr("coalesce(max(new) >= max(merged), true) AS is_news"),
+        F.min("stored").alias("stored"),
     )
-    return spans.dropna(subset="first").join(merge_targets(documents), "merge_key", "left")
+    return spans.dropna(subset="first").select("*", "stored.document_id")
 
 
 def merged_documents(deliveries: DataFrame, plan: DataFrame) -> DataFrame:

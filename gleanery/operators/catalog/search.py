@@ -1,4 +1,8 @@
-"""Run a batch of keyword searches in one pass over the catalog."""
+"""Run a batch of keyword searches.
+
+A batch that may be broadcast takes one pass over the catalog. A larger one, or one on a catalog with stored postings,
+is joined to the postings on its keywords' grams, and only the candidates' texts are tested.
+"""
 
 import re
 import unicodedata
@@ -8,19 +12,24 @@ from functools import partial
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import materialize
+from gleanery.execution import join_large, materialize, stage
+from gleanery.functions.batched import per_row
+from gleanery.functions.parts import neighbouring_pairs
+from gleanery.functions.text import or_empty
 from gleanery.operators.catalog.listing import RECENT_DOCUMENTS, newest_first
+from gleanery.operators.catalog.postings import candidate_keywords, gram_postings, keyword_grams
 from gleanery.operators.common.groups import top_per_key
 from gleanery.operators.common.ordering import with_row_number
-from gleanery.operators.common.request_scan import scan_for_requests
+from gleanery.operators.common.request_scan import scan_if_few
 
 # The fields in which a scope looks. Any other scope looks in all of them.
 SCOPE_FIELDS = {"title": ("title", "display_name"), "content": ("content",)}
 SEARCHED_FIELDS = ("title", "display_name", "content")
 
+_LISTED = ("document_id", "title", "created_at")
 _MARKS = r"[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]"
 _ACCENTED_LETTER = re.compile("[À-ɏḀ-ỿ]")
 _LOOSE_ACCENTS = re.compile(f"{_MARKS}(?<=[a-z].){_MARKS}*")
@@ -68,19 +77,91 @@ def _keyword_matcher(recent: int, searches: pa.Table) -> Callable[[pa.Table], pa
     return match
 
 
-def search_documents(searches: DataFrame, documents: DataFrame, recent: int = RECENT_DOCUMENTS) -> DataFrame:
-    """The documents that contain each search's ``request_text``, with their ``rank`` from newest to oldest.
+def _folded(text: Column | str) -> Column:
+    return per_row(_fold, "string", text)
 
-    Matching is literal and ignores case and accents. An empty keyword matches everything, and the scope ``recent``
-    keeps only the newest few.
-    """
-    only_recent = F.col("search_scope").eqNullSafe("recent").alias("only_recent")
-    searches = searches.select("request_id", "request_text", "search_scope", only_recent)
-    schema = "request_id bigint, only_recent boolean, document_id bigint, title string, created_at timestamp_ntz"
-    texts = documents.select("document_id", "created_at", *SEARCHED_FIELDS)
-    matches = materialize(scan_for_requests(texts, searches, partial(_keyword_matcher, recent), schema))
+
+def _passages(documents: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """The documents, with one more row for every two neighbouring parts of those that have some."""
+    whole = documents.select("document_id", "created_at", *SEARCHED_FIELDS)
+    if parts is None:
+        return whole
+    owners = documents.dropna(subset="part_count").select(whole.drop("content").columns)
+    return whole.unionByName(join_large(neighbouring_pairs(parts, "document_id"), owners, "document_id"))
+
+
+def document_postings(documents: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """The ``gram_postings`` of everything that can be searched in the documents."""
+    text = _folded(F.concat_ws("\n", *SEARCHED_FIELDS)).alias("text")
+    return gram_postings(_passages(documents, parts).select("document_id", text))
+
+
+def _only_recent() -> Column:
+    return F.col("search_scope").eqNullSafe("recent").alias("only_recent")
+
+
+def with_keywords(searches: DataFrame) -> DataFrame:
+    """The searches with their ``keyword`` in the form in which it is matched."""
+    keyword = _folded(or_empty("request_text")).alias("keyword")
+    return stage(searches.select("request_id", "search_scope", _only_recent(), keyword))
+
+
+def keyword_hits(
+    candidates: DataFrame, documents: DataFrame, parts: DataFrame | None = None, wildcards: bool = False
+) -> DataFrame:
+    """Test ``candidate_keywords``: a row per ``keyword`` and document, with a flag ``in_<field>`` for each field."""
+    if parts is not None:
+        parts = join_large(parts, candidates.select("document_id"), "document_id", "left_semi")
+    folded = {f"folded_{field}": _folded(field) for field in SEARCHED_FIELDS}
+    texts = join_large(_passages(documents, parts), candidates, "document_id").withColumns(folded)
+    test = r"{} LIKE '%' || replace(keyword, '\\', '\\\\') || '%'" if wildcards else "contains({}, keyword)"
+    tests = ", ".join(f"{test.format(name)} AS in_{field}" for name, field in zip(folded, SEARCHED_FIELDS))
+    tested = texts.selectExpr(*_LISTED, f"inline(transform(keywords, keyword -> struct(keyword AS keyword, {tests})))")
+    flags = (F.bool_or(f"in_{field}").alias(f"in_{field}") for field in SEARCHED_FIELDS)
+    return tested if parts is None else tested.groupBy(*_LISTED, "keyword").agg(*flags)
+
+
+def ranked_hits(
+    requests: DataFrame, hits: DataFrame, documents: DataFrame, recent: int = RECENT_DOCUMENTS
+) -> DataFrame:
+    """The results of searches :func:`with_keywords`. Only an empty keyword lists ``documents``, without their texts."""
+    if not requests.where("keyword = ''").isEmpty():
+        everywhere = (f"true AS in_{field}" for field in SEARCHED_FIELDS)
+        hits = hits.unionByName(documents.selectExpr(*_LISTED, "'' AS keyword", *everywhere))
+
+    def in_any(fields: tuple[str, ...]) -> str:
+        return " OR ".join(f"in_{field}" for field in fields)
+
+    hits, by_age = stage(hits.where(in_any(SEARCHED_FIELDS))), [F.desc("created_at"), F.desc("document_id")]
+    scopes = " ".join(f"WHEN '{scope}' THEN {in_any(fields)}" for scope, fields in SCOPE_FIELDS.items())
+    complete = join_large(hits, requests.where("NOT only_recent"), "keyword")
+    complete = complete.where(f"CASE search_scope {scopes} ELSE true END")
+    newest = top_per_key(hits, ["keyword"], by_age, recent).drop("rank").join(requests.where("only_recent"), "keyword")
+    return _ranked(complete.unionByName(newest).select("request_id", "only_recent", *_LISTED), recent)
+
+
+def _ranked(matches: DataFrame, recent: int) -> DataFrame:
+    matches = materialize(matches)
     complete = matches.where("NOT only_recent")
     complete = with_row_number(complete, "rank", newest_first(complete), per=["request_id"])
     by_age = [F.desc("created_at"), F.desc("document_id")]
     newest = top_per_key(matches.where("only_recent"), ["request_id"], by_age, recent)
     return complete.unionByName(newest).select("request_id", "document_id", "rank", "title")
+
+
+def search_documents(
+    searches: DataFrame, documents: DataFrame, recent: int = RECENT_DOCUMENTS, wildcards: bool = False
+) -> DataFrame:
+    """The documents that contain each search's ``request_text``, with their ``rank`` from newest to oldest.
+
+    Matching is literal and ignores case and accents. An empty keyword matches everything, and the scope ``recent``
+    keeps only the newest few. With ``wildcards``, ``%`` stands for any characters and ``_`` for one.
+    """
+    schema = "request_id bigint, only_recent boolean, document_id bigint, title string, created_at timestamp_ntz"
+    few = searches.select("request_id", "request_text", "search_scope", _only_recent())
+    matcher = partial(_keyword_matcher, recent)
+    if not wildcards and (matches := scan_if_few(_passages(documents, None), few, matcher, schema)) is not None:
+        return _ranked(matches, recent)
+    requests = with_keywords(searches)
+    candidates = candidate_keywords(keyword_grams(requests, wildcards), stage(document_postings(documents)))
+    return ranked_hits(requests, keyword_hits(candidates, documents, wildcards=wildcards), documents, recent)

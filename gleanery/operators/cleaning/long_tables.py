@@ -3,13 +3,17 @@
 Such a table is spread over many rows that share its ``table_id``, and its statistics are aggregations by that id.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.execution import broadcast_if_small, settle, stage
 from gleanery.functions.inline_tables import csv_cell, number_texts, rows_to_csv
 from gleanery.functions.parsing import is_plain_number, plain_number, recognise_date
-from gleanery.functions.text import compose, strip
+from gleanery.functions.parts import in_order, lines_to_parts
+from gleanery.functions.running import Scan
+from gleanery.functions.text import strip, text_array
 from gleanery.operators.cleaning.imputation import MISSING
 from gleanery.operators.cleaning.inline import allows_no_zeros, cleaning_actions, is_heart_table, tidy_name
 from gleanery.operators.cleaning.missing_rules import (
@@ -18,24 +22,21 @@ from gleanery.operators.cleaning.missing_rules import (
     FILL_MEDIAN,
     PARSE_DATES,
     MissingValueRules,
+    comparable_name,
     fill_text,
 )
 from gleanery.operators.common.quantiles import QUARTILES, exact_quantiles
 
-LINES_PER_PIECE = 10_000
-
 _COLUMN, _ROW = ["table_id", "column_no"], ["table_id", "row_no"]
 _IS_KEPT = f"action IS DISTINCT FROM '{DROP_COLUMN}'"
 
-
-def _in_order(order: str, value: Column | str) -> Column:
-    """Aggregate the values into an array, sorted by the unique column ``order``."""
-    return F.sort_array(F.collect_list(F.named_struct(F.lit("order"), order, F.lit("value"), value)))["value"]
+# Gives a text in the form in which it may be written down.
+Mask = Callable[[Column], Column]
 
 
 def _per_table(columns: DataFrame, *fields: str) -> DataFrame:
     """``table_id`` and ``columns``, the given fields of each of the table's columns."""
-    return settle(columns.groupBy("table_id").agg(_in_order("column_no", F.struct(*fields)).alias("columns")))
+    return settle(columns.groupBy("table_id").agg(in_order("column_no", F.struct(*fields)).alias("columns")))
 
 
 def _exploded(rows: DataFrame, values: str) -> DataFrame:
@@ -47,13 +48,6 @@ def _medians(numbers: DataFrame) -> DataFrame:
     return exact_quantiles(numbers.where("value IS NOT NULL"), _COLUMN, {"fill_number": 0.5}).drop("value_count")
 
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """``table_id, csv`` from a ``line`` per ``row_no``. Only finished pieces of the text meet in one task."""
-    pieces = lines.groupBy("table_id", F.expr(f"row_no DIV {LINES_PER_PIECE} AS piece_no"))
-    pieces = pieces.agg(F.concat_ws("", _in_order("row_no", compose(F.col("line"), "\n"))).alias("piece"))
-    return pieces.groupBy("table_id").agg(F.concat_ws("", _in_order("piece_no", "piece")).alias("csv"))
-
-
 def _typed_columns(headers: DataFrame, rows: DataFrame) -> DataFrame:
     """Each column's tidy ``name``, its counts before preprocessing, and whether it ``is_numeric`` with ``no_zeros``."""
     tidy = headers.select("table_id", F.transform("cells", tidy_name).alias("names"))
@@ -83,13 +77,8 @@ def _first_of_equal_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
     return typed.groupBy("table_id", "numbers", "texts").agg(F.min("row_no").alias("row_no"))
 
 
-def staged_rows(rows: DataFrame) -> DataFrame:
-    """Compute numbered rows once, dealt out so that all cores share the work on them even if one task made them."""
-    return stage(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "table_id", "row_no"))
-
-
 def preprocess_long_tables(headers: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``preprocess_inline_tables`` for headers and data rows that are given as ``table_id, row_no, cells``.
+    """``preprocess_inline_tables`` for the headers and rows of ``CsvTables``.
 
     Returns the tables, with their counts and ``columns``, and the remaining rows, with ``names``, ``numbers`` and
     ``texts`` that have an element per column.
@@ -127,11 +116,11 @@ def preprocess_long_tables(headers: DataFrame, rows: DataFrame) -> tuple[DataFra
 
 
 def preprocessed_csv(tables: DataFrame, rows: DataFrame) -> DataFrame:
-    """``table_id, csv``: the results of :func:`preprocess_long_tables` as CSV text with a header."""
+    """``table_id, part_no, content``: the results of :func:`preprocess_long_tables` as CSV text with a header."""
     cells = F.zip_with("texts", number_texts(F.col("numbers")), lambda text, number: F.coalesce(text, number))
     headers = tables.selectExpr("table_id", "0 AS row_no", "columns.name AS cells")
     lines = headers.union(rows.select("table_id", "row_no", cells))
-    return _joined_lines(lines.withColumn("line", rows_to_csv(F.array("cells"))))
+    return lines_to_parts(lines.withColumn("line", rows_to_csv(F.array("cells"))), "table_id")
 
 
 def _numbered_names(tables: DataFrame) -> DataFrame:
@@ -139,8 +128,44 @@ def _numbered_names(tables: DataFrame) -> DataFrame:
     return _exploded(tables, "names").withColumnRenamed("value", "name")
 
 
+def described_tables(tables: DataFrame, rules: MissingValueRules, shown: Mask = F.coalesce) -> DataFrame:
+    """``table_id, names, target`` as :func:`clean_long_tables` takes them, with the names only as they are ``shown``.
+
+    What the rules would read in the real names is kept: the target's number, and the keywords in each name.
+    """
+    keywords = f"array_join(filter({text_array(rules.identifier_keywords)}, word -> contains({{}}, word)), ' ')"
+    return settle(
+        tables.select(
+            "table_id",
+            F.expr(f"transform(names, name -> {keywords.format(comparable_name('name'))}) AS keywords"),
+            F.expr("int(array_position(names, target)) AS target_no"),
+            F.transform("names", lambda name: shown(name)).alias("shown"),
+        ).withColumnRenamed("shown", "names")
+    )
+
+
+def staged_cells(cells: DataFrame, shown: Mask = F.coalesce) -> DataFrame:
+    """Compute ``table_id, row_no, column_no, cell`` once, for all cores, with each cell only as it is ``shown``.
+
+    If that changes a cell, ``hidden`` keeps what the rules would read in it: a digest, and any number or date.
+    """
+    cell, tasks = F.col("cell"), cells.sparkSession.sparkContext.defaultParallelism
+    values = plain_number(cell).alias("number"), recognise_date("cell").alias("date")
+    facts = F.struct(F.sha2(cell, 256).alias("digest"), *values)
+    masked = cells.withColumn("shown", shown(cell)).withColumn("hidden", F.when(F.col("shown") != cell, facts))
+    return stage(masked.selectExpr(*_ROW, "column_no", "shown AS cell", "hidden").repartition(tasks, *_ROW))
+
+
+def _number() -> Column:
+    return F.coalesce("hidden.number", plain_number("cell"))
+
+
+def _date() -> Column:
+    return F.coalesce("hidden.date", recognise_date("cell"))
+
+
 def _rows_with_target(tables: DataFrame, cells: DataFrame) -> DataFrame:
-    targets = settle(tables.selectExpr("table_id", "array_position(names, target) AS target_no"))
+    targets = settle(tables.select("table_id", "target_no"))
     placed = cells.join(broadcast_if_small(targets), "table_id")
     return placed.where("target_no IS NULL OR column_no = target_no AND cell IS NOT NULL").select(_ROW).distinct()
 
@@ -151,8 +176,8 @@ def _decide(columns: DataFrame, values: DataFrame, rules: MissingValueRules) ->
     columns = columns.join(counts, _COLUMN, "left").fillna(0, "value_count")
     columns = settle(columns.withColumn("null_count", F.expr("int(rows_after - value_count)")))
     gappy = values.join(broadcast_if_small(settle(columns.where("null_count > 0"))), _COLUMN, "left_semi")
-    distinct = gappy.groupBy(*_COLUMN, "cell").agg(F.expr("count(*) AS frequency"))
-    distinct = stage(distinct.withColumns({"is_number": is_plain_number("cell"), "date": recognise_date("cell")}))
+    distinct = gappy.groupBy(*_COLUMN, "cell", "hidden").agg(F.expr("count(*) AS frequency"))
+    distinct = stage(distinct.withColumns({"is_number": _number().isNotNull(), "date": _date()}))
     measures = distinct.groupBy(_COLUMN).agg(
         F.expr("count(*) AS distinct_count"),
         F.expr("sum(if(is_number, frequency, 0)) AS number_count"),
@@ -163,11 +188,11 @@ def _decide(columns: DataFrame, values: DataFrame, rules: MissingValueRules) ->
     best = layouts.groupBy(_COLUMN).agg(F.expr("max(struct(date_count, -layout_no, layout_no, timed)) AS best"))
     best = best.select(*_COLUMN, "best.date_count", "best.layout_no", "best.timed")
 
-    stats = F.struct("name", "null_count", "value_count", "distinct_count", "number_count", "date_count")
+    stats = F.expr("struct(keywords AS name, null_count, value_count, distinct_count, number_count, date_count)")
     measured = columns.join(measures, _COLUMN, "left").join(best, _COLUMN, "left")
     decided = settle(measured.withColumn("action", rules.action(stats)))
     numeric = broadcast_if_small(settle(decided.where(F.col("action") == FILL_MEDIAN)))
-    medians = _medians(values.join(numeric, _COLUMN, "left_semi").withColumn("value", plain_number("cell")))
+    medians = _medians(values.join(numeric, _COLUMN, "left_semi").withColumn("value", _number()))
     decided = decided.withColumn("fill_text", fill_text(F.col("action"), F.col("mode")))
     return settle(decided.join(medians, _COLUMN, "left"))
 
@@ -178,23 +203,25 @@ def _fill(cells: DataFrame) -> DataFrame:
     others = cells.where(~is_date).withColumns(
         {
             "text": F.expr("if(action IS NULL OR fill_text IS NOT NULL, coalesce(cell, fill_text), null)"),
-            "number": F.when(F.col("action") == FILL_MEDIAN, F.coalesce(plain_number("cell"), "fill_number")),
+            "number": F.when(F.col("action") == FILL_MEDIAN, F.coalesce(_number(), "fill_number")),
         }
     )
     others = others.withColumn("cell", F.coalesce("text", number_texts(F.array("number"))[0]))
 
-    dates = cells.where(is_date).withColumn("date", recognise_date("cell"))
-    dates = dates.withColumn("time", F.expr("if(date.layout_no = layout_no, date.time, null)"))
-    so_far = Window.partitionBy(_COLUMN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nearest = (F.last("time", ignorenulls=True).over(so_far.orderBy(order("row_no"))) for order in (F.asc, F.desc))
-    dates = dates.withColumn("time", F.coalesce("time", F.when(F.col("action") == FILL_DATES, F.coalesce(*nearest))))
+    dates = cells.where(is_date).withColumn("date", _date())
+    time = "if(date.layout_no = layout_no, date.time, null) AS time"
+    dates = stage(dates.selectExpr(*_COLUMN, "row_no", "kept_no", "name", "action", "timed", time))
+    earliest = settle(dates.dropna(subset="time").groupBy(_COLUMN).agg(F.min_by("time", "row_no").alias("earliest")))
+    dates = Scan.by_number(_COLUMN, "row_no").last_before(dates, "earlier", F.col("time"))
+    nearest = F.when(F.col("action") == FILL_DATES, F.coalesce("earlier", "earliest"))
+    dates = dates.join(broadcast_if_small(earliest), _COLUMN, "left").withColumn("time", F.coalesce("time", nearest))
     dates = dates.withColumn("cell", F.expr("if(timed, string(time), string(date(time)))"))
     filled = others.unionByName(dates, allowMissingColumns=True)
     return filled.select(*_ROW, F.col("kept_no").alias("column_no"), "name", "cell", "text", "number", "time")
 
 
 def clean_long_tables(tables: DataFrame, cells: DataFrame, rules: MissingValueRules) -> tuple[DataFrame, DataFrame]:
-    """``clean_inline_tables`` for tables as ``table_id, names, target`` and ``table_id, row_no, column_no, cell``.
+    """``clean_inline_tables`` for :func:`described_tables` and their :func:`staged_cells`.
 
     Null cells may be left out, as long as every row has one cell. Gaps are only written out in the columns that stay.
     Returns the tables, with ``rows_after``, ``actions`` and the remaining ``names``, and all the remaining cells, with
@@ -203,7 +230,9 @@ def clean_long_tables(tables: DataFrame, cells: DataFrame, rules: MissingValueRu
     kept_rows = stage(_rows_with_target(tables, cells))
     values = cells.dropna(subset="cell").join(kept_rows, _ROW, "left_semi")
     sizes = settle(kept_rows.groupBy("table_id").agg(F.expr("count(*) AS rows_after")))
-    columns = _decide(_numbered_names(tables).join(sizes, "table_id"), values, rules)
+    named = _exploded(tables.withColumn("both", F.arrays_zip("names", "keywords")), "both")
+    named = named.selectExpr(*_COLUMN, "value.names AS name", "value.keywords")
+    columns = _decide(named.join(sizes, "table_id"), values, rules)
 
     kept_no = F.row_number().over(Window.partitionBy("table_id").orderBy("column_no"))
     kept_columns = settle(columns.where(_IS_KEPT).withColumn("kept_no", kept_no))
@@ -215,7 +244,7 @@ def clean_long_tables(tables: DataFrame, cells: DataFrame, rules: MissingValueRu
     decisions = _per_table(columns, "name", "action", "null_count", "fill_text", "fill_number")
     lengths = cells.groupBy("table_id").agg(F.max("row_no").alias("rows_before"))
     decided = tables.join(decisions, "table_id").join(sizes, "table_id").join(lengths, "table_id")
-    decided = decided.withColumnsRenamed({"columns": "table", "target": "_target"})
+    decided = decided.withColumnRenamed("columns", "table").withColumn("_target", F.expr("get(names, target_no - 1)"))
     decided = decided.withColumn("_dropped_rows", F.expr("int(rows_before - rows_after)"))
     names = F.expr(f"filter(table, c -> c.{_IS_KEPT}).name AS names")
     return settle(decided.select("table_id", "rows_after", names, cleaning_actions().alias("actions"))), filled
@@ -242,11 +271,11 @@ def column_statistics(cells: DataFrame) -> DataFrame:
     columns = measures.join(texts, _COLUMN, "left").join(quartiles, _COLUMN, "left")
     fields = """struct(name AS column, value_count, distinct_count, top, mean, std,
         min, array(q1, median, q3) AS quartiles, max, earliest, latest)"""
-    return columns.groupBy("table_id").agg(_in_order("column_no", F.expr(fields)).alias("statistics"))
+    return columns.groupBy("table_id").agg(in_order("column_no", F.expr(fields)).alias("statistics"))
 
 
 def cells_to_csv(tables: DataFrame, cells: DataFrame) -> DataFrame:
-    """``table_id, csv``: tables with their ``names``, and cells of which null ones may be left out, as CSV text."""
+    """``table_id, part_no, content``: tables with their ``names`` as CSV text. Null cells may be left out."""
     headers = _numbered_names(tables).selectExpr("table_id", "0 AS row_no", "column_no", "name AS cell")
     rows = headers.unionByName(cells.select(headers.columns)).groupBy(_ROW)
     rows = rows.agg(F.expr("sort_array(collect_list(struct(column_no, cell))) AS fields"))
@@ -254,4 +283,4 @@ def cells_to_csv(tables: DataFrame, cells: DataFrame) -> DataFrame:
     commas = "repeat(',', field.column_no - coalesce(get(fields, no - 1).column_no, 1))"
     written = f"transform(fields, (field, no) -> concat_ws('', {commas}, {csv_cell('field.cell', 'width')}))"
     line = f"concat_ws('', {written}, repeat(',', width - element_at(fields, -1).column_no))"
-    return _joined_lines(rows.join(widths, "table_id").withColumn("line", F.expr(line)))
+    return lines_to_parts(rows.join(widths, "table_id").withColumn("line", F.expr(line)), "table_id")

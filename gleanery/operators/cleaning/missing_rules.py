@@ -26,6 +26,11 @@ IDENTIFIER_KEYWORDS = (
 )
 
 
+def comparable_name(name: str) -> str:
+    """SQL for a column name in the form in which keywords are sought in it."""
+    return f"translate(lower({name}), '_-', '')"
+
+
 @dataclass(frozen=True)
 class MissingValueRules:
     """Thresholds of the missing-value job. All but ``drop_threshold`` refer to a column's non-null values."""
@@ -51,7 +56,7 @@ class MissingValueRules:
                 WHEN c.null_count / (c.null_count + c.value_count) >= {self.drop_threshold} THEN '{DROP_COLUMN}'
                 WHEN try_divide(c.date_count, c.value_count) >= {self.min_date_share}
                     THEN '{FILL_DATES if self.fill_dates else PARSE_DATES}'
-                WHEN {containing_any("translate(lower(c.name), '_-', '')", self.identifier_keywords)}
+                WHEN {containing_any(comparable_name("c.name"), self.identifier_keywords)}
                     OR c.value_count >= {self.min_identifier_values}
                     AND try_divide(c.distinct_count, c.value_count) >= {self.min_identifier_distinct_share}
                     THEN '{FILL_UNKNOWN}'

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.execution import fits_broadcast, is_costly_to_shuffle, materialize, spread
+from gleanery.execution import is_costly_to_shuffle, materialize_and_measure, spread
 
 
 def drop_redeliveries(landed: DataFrame, id_column: str) -> DataFrame:
@@ -14,11 +14,11 @@ def drop_redeliveries(landed: DataFrame, id_column: str) -> DataFrame:
     In a large table the repeated ids are found from that column alone, and only their rows are shuffled.
     """
     if is_costly_to_shuffle(landed):
-        repeated = materialize(landed.groupBy(id_column).count().where("count > 1").drop("count"))
-        if fits_broadcast(repeated):
+        repeated, fits = materialize_and_measure(landed.groupBy(id_column).count().where("count > 1").drop("count"))
+        if fits:
             single, copied = (landed.join(F.broadcast(repeated), id_column, how) for how in ("left_anti", "left_semi"))
             return spread(single.unionByName(copied.dropDuplicates([id_column])))
-    return spread(landed.dropDuplicates([id_column]))
+    return spread(landed).dropDuplicates([id_column])
 
 
 def _extreme_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:

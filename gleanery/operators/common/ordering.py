@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
 from gleanery.execution import SMALL_RESULT_ROWS, local_frame, materialize, settle
-from gleanery.functions.columns import ROW_ID, column, quoted
+from gleanery.functions.columns import PLACE, ROW_ID, column, quoted, scan_place
 from gleanery.operators.common.groups import top_rows
 
 # The last bound also limits what is collected and broadcast here: one key or summary per range.
@@ -108,10 +108,9 @@ def with_row_number(rows: DataFrame, name: str, order: Order, per: Sequence[str]
 
 
 def with_line_numbers(files: DataFrame, name: str = ROW_ID) -> DataFrame:
-    """Put a first column that numbers the rows of a file scan from 1, by file name and place in the file."""
-    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    placed = materialize(files.withColumn("_place", place))
-    return with_row_number(placed, name, Order(placed, "_place")).select(*map(quoted, [name, *files.columns]))
+    """Put a first column that numbers rows from 1 by their ``PLACE``, which a plain file scan need not have."""
+    placed = materialize(files if PLACE in files.columns else files.withColumn(PLACE, scan_place()))
+    return with_row_number(placed, name, Order(placed, PLACE)).select(*map(quoted, [name, *files.columns])).drop(PLACE)
 
 
 def with_rank(statistics: DataFrame, by: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:

@@ -19,18 +19,34 @@ ROWS_PER_TILE = 10_000
 MAX_MATCHES_AT_ONCE = 4_000_000
 
 
+def _measured(requests: DataFrame) -> tuple[int, int]:
+    """The number of requests, and how many of them may be sent to a task at once."""
+    count, size = requests.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 1)").first()
+    return count, max(1, min(MAX_BROADCAST_REQUESTS, count * MAX_BROADCAST_BYTES // size))
+
+
+def scan_if_few(rows: DataFrame, requests: DataFrame, matcher: Matcher, schema: str) -> DataFrame | None:
+    """:func:`scan_for_requests` if the requests may be broadcast, else None."""
+    count, block_size = _measured(requests)
+    return _scan_once(rows, requests, count, matcher, StructType.fromDDL(schema)) if count <= block_size else None
+
+
 def scan_for_requests(rows: DataFrame, requests: DataFrame, matcher: Matcher, schema: str) -> DataFrame:
     """The matches, with the given schema, of all requests in all rows. The first column of each side is its id.
 
     Requests that pass a size check are broadcast, and the table is not shuffled. Otherwise both sides are cut into
     bounded blocks by hash, and each block of requests meets each block of rows in a task of its own.
     """
-    result_type = StructType.fromDDL(schema)
+    count, block_size = _measured(requests)
+    if count > block_size:
+        return _scan_in_tiles(rows, requests, matcher, StructType.fromDDL(schema), block_size)
+    return _scan_once(rows, requests, count, matcher, StructType.fromDDL(schema))
+
+
+def _scan_once(
+    rows: DataFrame, requests: DataFrame, count: int, matcher: Matcher, result_type: StructType
+) -> DataFrame:
     arrow_type = to_arrow_schema(result_type)
-    count, size = requests.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    if count > MAX_BROADCAST_REQUESTS or size > MAX_BROADCAST_BYTES:
-        block_size = max(1, min(MAX_BROADCAST_REQUESTS, count * MAX_BROADCAST_BYTES // size))
-        return _scan_in_tiles(rows, requests, matcher, result_type, block_size)
     if count == 0:
         return rows.sparkSession.createDataFrame(arrow_type.empty_table(), result_type)
     shared = rows.sparkSession.sparkContext.broadcast(requests.toArrow())

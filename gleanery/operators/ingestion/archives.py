@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import broadcast_if_small, join_large, settle, stage
+from gleanery.execution import join_large, settle, stage
 from gleanery.functions import arrays
 from gleanery.functions.inline_tables import explode_cells, null_cells, row_count, table_to_csv
 from gleanery.functions.names import inferred_name, last_segment
+from gleanery.functions.parts import staged_parts
 from gleanery.functions.text import compose
 from gleanery.functions.urls import DATASET_HUB, dataset_slug, normalize_dataset_id
 from gleanery.operators.cleaning.inline import preprocess_inline_tables
-from gleanery.operators.cleaning.long_tables import preprocess_long_tables, preprocessed_csv, staged_rows
+from gleanery.operators.cleaning.long_tables import preprocess_long_tables, preprocessed_csv
 from gleanery.operators.ingestion import runs
-from gleanery.sources.archives import BROKEN_ROW, HEADER_ROW, first_csv_content, first_csv_member, first_csv_rows
+from gleanery.sources.archives import first_csv_member, first_csv_parts
 from gleanery.sources.charsets import utf8_text
+from gleanery.sources.csv_ranges import parse_parts
 from gleanery.sources.csv_text import csv_table
 
 COUNTS = ("column_count", "rows_before", "rows_after", "nulls_before", "nulls_after", "zeros_as_missing")
@@ -46,12 +48,17 @@ def _with_inline_tables(opened: DataFrame) -> DataFrame:
     return opened.drop("body").withColumn("table", csv_table(utf8_text(F.col("member.content"))))
 
 
-def _preprocess_long(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`preprocess_long_tables` for those of the archives whose member is a readable table."""
-    rows = staged_rows(first_csv_rows(archives, "archive_id"))
-    broken = settle(rows.where(F.col("row_no") == BROKEN_ROW).select("table_id"))
-    rows = rows.join(broadcast_if_small(broken), "table_id", "left_anti")
-    return preprocess_long_tables(rows.where(F.col("row_no") == HEADER_ROW), rows.where(F.col("row_no") > HEADER_ROW))
+def _member_parts(archives: DataFrame, long: DataFrame) -> DataFrame:
+    chosen = join_large(archives, long.select("archive_id"), "archive_id", "left_semi")
+    return staged_parts(first_csv_parts(chosen, "archive_id"), "table_id")
+
+
+def _preprocess_long(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`preprocess_long_tables` for those of the members, given in parts, that are readable tables."""
+    text = F.when(F.col("part_no") == 0, utf8_text(F.col("content"))).otherwise(F.col("content").cast("string"))
+    undecodable = settle(members.where("NOT is_valid_utf8(string(content))").select("table_id").distinct())
+    texts = join_large(members, undecodable, "table_id", "left_anti").withColumn("content", text)
+    return preprocess_long_tables(*parse_parts(texts))
 
 
 def preprocessed_cells(archives: DataFrame, hub: str = DATASET_HUB) -> DataFrame:
@@ -61,18 +68,26 @@ def preprocessed_cells(archives: DataFrame, hub: str = DATASET_HUB) -> DataFrame
     inline = explode_cells(tables, "archive_id", F.col("kept_rows"), number_value="numbers", text_value="texts")
     if (long_ids := settle(opened.where("is_long").select("archive_id"))).isEmpty():
         return inline
-    _, rows = _preprocess_long(join_large(archives, long_ids, "archive_id", "left_semi"))
+    _, rows = _preprocess_long(_member_parts(archives, long_ids))
     cells = rows.select("table_id", "row_no", F.posexplode(F.arrays_zip("names", "numbers", "texts")))
     return inline.union(cells.selectExpr("table_id", "row_no", "pos + 1", "col.*"))
 
 
-def archive_runs(archives: DataFrame, hub: str = DATASET_HUB) -> DataFrame:
+def archive_runs(archives: DataFrame, hub: str = DATASET_HUB) -> runs.Runs:
     """Archives as staged runs, with the ``REPORT_COLUMNS``. All downloads of a dataset share one slot."""
-    handled = stage(_as_runs(_inline_results(_opened(archives, hub)), hub))
-    if (long := handled.where("is_long").select("archive_id", "dataset_id", "is_long", "member_path")).isEmpty():
-        return handled
-    long_runs = stage(_as_runs(_long_results(join_large(archives, long, "archive_id")), hub))
-    return handled.where("NOT is_long").unionByName(long_runs)
+
+    def in_parts(long: DataFrame) -> runs.Runs:
+        members = _member_parts(archives, long)
+        tables, rows = _preprocess_long(members)
+        processed = stage(preprocessed_csv(tables, rows))
+        results = tables.join(runs.opening(processed).hint("merge"), "table_id")
+        results = results.withColumnRenamed("table_id", "archive_id")
+        known = long.select(*archives.drop("body").columns, "dataset_id", "is_long", "member_path")
+        known = known.selectExpr("*", "string(null) AS flaw", "binary(null) AS raw_content")
+        described = _as_runs(known.join(results.hint("merge"), "archive_id", "left"), hub)
+        return runs.long_runs(described, file_path=members, processed_path=processed)
+
+    return runs.staged_runs(_as_runs(_inline_results(_opened(archives, hub)), hub), in_parts)
 
 
 def _inline_results(opened: DataFrame) -> DataFrame:
@@ -92,15 +107,6 @@ def _inline_results(opened: DataFrame) -> DataFrame:
     ).drop("member", "table", "raw_table", "kept_rows")
 
 
-def _long_results(archives: DataFrame) -> DataFrame:
-    tables, rows = _preprocess_long(archives)
-    texts = preprocessed_csv(tables, rows).selectExpr("table_id AS archive_id", "csv AS content")
-    results = archives.join(tables.withColumnRenamed("table_id", "archive_id"), "archive_id", "left")
-    results = results.join(texts.hint("merge"), "archive_id", "left")
-    raw_content = first_csv_content(F.when(F.isnotnull("columns"), F.col("body")))
-    return results.withColumns({"flaw": F.lit(None).cast("string"), "raw_content": raw_content}).drop("body")
-
-
 def _as_runs(results: DataFrame, hub: str) -> DataFrame:
     tables = results.withColumn("status", F.expr(f"coalesce(flaw, if(columns IS NULL, 'bad_csv', '{runs.SAVED}'))"))
     slug = dataset_slug("dataset_id")

@@ -35,13 +35,15 @@ def decode_pages(fetches: DataFrame) -> DataFrame:
     return decoded.select("fetch_id", "page.*")
 
 
-def _parsed(fetches: DataFrame, *fields: str) -> DataFrame:
-    return fetches.dropna(subset="body").withColumn("page", parsed_page("body", "content_type", *fields))
+def _parsed(fetches: DataFrame, *fields: str, recover_unclosed: bool = False) -> DataFrame:
+    page = parsed_page("body", "content_type", *fields, recover_unclosed=recover_unclosed)
+    return fetches.dropna(subset="body").withColumn("page", page)
 
 
-def page_blocks(fetches: DataFrame) -> DataFrame:
-    """One row per heading, paragraph and list item, in page order."""
-    blocks = _parsed(fetches, "blocks").select("fetch_id", F.posexplode("page.blocks"))
+def page_blocks(fetches: DataFrame, recover_unclosed: bool = False) -> DataFrame:
+    """One row per heading, paragraph and list item, in page order. One without an end tag counts only if asked."""
+    pages = _parsed(fetches, "blocks", recover_unclosed=recover_unclosed)
+    blocks = pages.select("fetch_id", F.posexplode("page.blocks"))
     return blocks.selectExpr("fetch_id", "pos + 1 AS block_no", "col.*")
 
 
@@ -161,5 +163,6 @@ def page_runs(fetches: DataFrame, max_blocks: int = MAX_TEXT_BLOCKS) -> DataFram
         "display_name": inferred_name("title", F.get("table_rows", 0)),
         "raw_files": F.array(runs.file_entry(F.col("file_path"), F.col("page.html"))),
         "manifest_json": manifest,
+        "part_count": F.lit(None).cast("int"),
     }
     return located.withColumns(described).drop("body", "page", "table_rows", "csv_text", "kept_blocks", "text")

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import broadcast_if_small, join_large, settle, stage
+from gleanery.execution import join_large, stage
 from gleanery.functions import arrays
 from gleanery.functions.inline_tables import explode_cells, null_cells, only_where, table_to_csv
 from gleanery.functions.parsing import run_stamp
+from gleanery.functions.secrets import api_key_pattern, masked_bytes, masked_text
 from gleanery.functions.text import compose, non_empty
-from gleanery.functions.urls import API_KEY_PARAMETER, api_key_forms, feed_slug, mask_api_key, without_api_key
+from gleanery.functions.urls import API_KEY_PARAMETER, feed_slug, without_api_key
+from gleanery.operators.cleaning import long_tables
 from gleanery.operators.cleaning.inline import clean_inline_tables
-from gleanery.operators.cleaning.long_tables import cells_to_csv, clean_long_tables, column_statistics, staged_rows
 from gleanery.operators.cleaning.missing_rules import DEFAULT_RULES, DROP_COLUMN, MissingValueRules
 from gleanery.operators.ingestion import runs
 from gleanery.sources.responses import response_cells, response_records, response_table
@@ -21,8 +22,8 @@ REPORT_COLUMNS = ("payload_id", "status", "title", "run_stamp", "safe_url", *COU
 
 def record_cells(payloads: DataFrame) -> DataFrame:
     """One row per field of every record: ``payload_id, record_no, column_name, cell``."""
-    records = payloads.select("payload_id", F.posexplode(response_records("body", "response_format")))
-    return records.selectExpr("payload_id", "pos + 1 AS record_no", "explode(col) AS (column_name, cell)")
+    records = response_records(payloads, "payload_id")
+    return records.selectExpr("payload_id", "record_no", "explode(fields) AS (column_name, cell)")
 
 
 def validate_payloads(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
@@ -58,16 +59,10 @@ def validate_payloads(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RU
     ).drop("parsed")
 
 
-def _long_tables(payloads: DataFrame) -> DataFrame:
-    """The payloads that have no inline table, as :func:`clean_long_tables` takes them."""
-    described = F.col("payload_id").alias("table_id"), F.col("raw_names").alias("names")
-    return settle(only_where(payloads, F.col("is_long")).select(*described, non_empty("target_column").alias("target")))
-
-
-def _long_cells(payloads: DataFrame, tables: DataFrame) -> DataFrame:
-    responses = payloads.selectExpr("payload_id AS table_id", "body", "response_format")
-    responses = join_large(responses, tables.select("table_id"), "table_id", "left_semi")
-    return staged_rows(response_cells(responses, "table_id"))
+def _long_tables(validated: DataFrame) -> DataFrame:
+    """The payloads that have no inline table, with their ``table_id``, ``names`` and ``target``."""
+    described = {"table_id": F.col("payload_id"), "names": F.col("raw_names"), "target": non_empty("target_column")}
+    return only_where(validated, F.col("is_long")).withColumns(described)
 
 
 def cleaned_cells(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES) -> DataFrame:
@@ -77,9 +72,11 @@ def cleaned_cells(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES)
     values = {"text_value": "texts", "number_value": "numbers", "time_value": "times"}
     cells = explode_cells(cleaned, "payload_id", F.col("kept_rows"), **values)
     inline = cells.selectExpr("payload_id", "row_no AS record_no", "column_name", *values)
-    if (tables := _long_tables(validated)).isEmpty():
+    if (tables := long_tables.described_tables(_long_tables(validated), rules)).isEmpty():
         return inline
-    _, cells = clean_long_tables(tables, _long_cells(payloads, tables), rules)
+    long = join_large(payloads, tables.selectExpr("table_id AS payload_id"), "payload_id", "left_semi")
+    raw_cells = long_tables.staged_cells(response_cells(long, "payload_id"))
+    _, cells = long_tables.clean_long_tables(tables, raw_cells, rules)
     return inline.union(cells.select("table_id", "row_no", "name", "text", "number", "time"))
 
 
@@ -127,11 +124,11 @@ def with_summaries(cleaned: DataFrame) -> DataFrame:
 
 
 def with_keys_apart(payloads: DataFrame, key_parameter: str = API_KEY_PARAMETER) -> DataFrame:
-    """Take the key out of ``api_url``, add the request's ``safe_url``, and keep the ``key_forms`` for masking."""
+    """Take the key out of ``api_url``, add the request's ``safe_url``, and keep the ``key_pattern`` for masking."""
     url = F.col("api_url")
     return payloads.withColumns(
         {
-            "key_forms": api_key_forms("request_url", url, parameter=key_parameter),
+            "key_pattern": api_key_pattern("request_url", url, parameter=key_parameter),
             "safe_url": without_api_key("request_url", key_parameter),
             "api_url": F.when(url.contains(key_parameter), without_api_key(url, key_parameter)).otherwise(url),
         }
@@ -139,7 +136,7 @@ def with_keys_apart(payloads: DataFrame, key_parameter: str = API_KEY_PARAMETER)
 
 
 def _mask(text: Column) -> Column:
-    return mask_api_key(text, "key_forms")
+    return masked_text(text, F.col("key_pattern"))
 
 
 def _masked(cleaned: DataFrame) -> DataFrame:
@@ -151,7 +148,7 @@ def _masked(cleaned: DataFrame) -> DataFrame:
     summaries = (name for name in ("summary", "dropped_list", "kept_list") if name in cleaned.columns)
     return cleaned.withColumns(
         {
-            "body": _mask(F.col("body")).cast("binary"),
+            "body": masked_bytes(F.col("body"), F.col("key_pattern")),
             "actions": F.transform("actions", in_action),
             "dropped_columns": F.transform("dropped_columns", _mask),
         }
@@ -164,7 +161,7 @@ def _inline_results(validated: DataFrame, rules: MissingValueRules, summarize: b
 
     def masked(column: Column) -> Column:
         cells = column["cells"]
-        has_echo = arrays.bind(F.array_join(cells, ","), "joined -> exists(key_forms, form -> contains(joined, form))")
+        has_echo = F.regexp_like(F.array_join(cells, ","), "key_pattern")
         cells = F.when(has_echo, F.transform(cells, _mask)).otherwise(cells)
         return F.struct(_mask(column["name"]).alias("name"), cells.alias("cells"))
 
@@ -182,37 +179,35 @@ def _inline_results(validated: DataFrame, rules: MissingValueRules, summarize: b
     )
 
 
-def _long_results(validated: DataFrame, rules: MissingValueRules, summarize: bool) -> DataFrame:
-    """The same for the payloads that have no inline table."""
-    long = only_where(validated, F.col("is_long")).drop("body", "table")
-    long = settle(long.withColumn("table_id", F.col("payload_id")))
-    keys = broadcast_if_small(settle(long.select("table_id", "key_forms")))
+def _long_runs(payloads: DataFrame, rules: MissingValueRules, summarize: bool) -> runs.Runs:
+    """The same in parts. Names and cells are masked before they are first staged, and the key never is."""
+    validated = _long_tables(validate_payloads(payloads, rules))
+    raw_tables = long_tables.described_tables(validated, rules, _mask)
+    keys = payloads.selectExpr("payload_id AS table_id", "key_pattern")
+    keys = F.broadcast(keys) if raw_tables.isLocal() else keys
+    raw_cells = long_tables.staged_cells(response_cells(payloads, "payload_id").join(keys, "table_id"), _mask)
 
-    def as_csv(tables: DataFrame, cells: DataFrame, name: str) -> DataFrame:
-        tables = tables.join(keys, "table_id").withColumn("names", F.transform("names", _mask))
-        cells = cells.join(keys, "table_id").withColumn("cell", _mask(F.col("cell")))
-        return cells_to_csv(tables, cells).withColumnRenamed("csv", name)
+    tables, cells = long_tables.clean_long_tables(raw_tables, raw_cells, rules)
+    # A number or date that is written anew can spell a key again.
+    cells = stage(cells.join(keys, "table_id").withColumn("cell", _mask(F.col("cell"))).drop("key_pattern"))
+    raw, processed = (stage(long_tables.cells_to_csv(*form)) for form in ((raw_tables, raw_cells), (tables, cells)))
+    nulls = cells.groupBy("table_id").agg(F.expr("count_if(cell IS NULL) AS nulls_after"))
+    results = validated.drop("names", "target").withColumn("raw_content", F.lit(None).cast("string"))
+    statistics = [long_tables.column_statistics(cells)] if summarize else []
+    for report in (tables, nulls, runs.opening(processed), *statistics):
+        results = results.join(report.hint("merge"), "table_id")
+    described = _as_runs(results.drop("table_id"), rules, summarize)
+    return runs.long_runs(described, file_path=raw, processed_path=processed)
 
-    raw_tables = _long_tables(long)
-    raw_cells = _long_cells(validated, raw_tables)
-    tables, cells = clean_long_tables(raw_tables, raw_cells, rules)
-    cells = stage(cells)
-    reports = tables.join(cells.groupBy("table_id").agg(F.expr("count_if(cell IS NULL) AS nulls_after")), "table_id")
-    if summarize:
-        reports = reports.join(column_statistics(cells), "table_id")
-    long = validated.select("payload_id", "body").join(broadcast_if_small(long), "payload_id")
-    for part in (reports, as_csv(tables, cells, "content"), as_csv(raw_tables, raw_cells, "raw_content")):
-        long = long.join(part.hint("merge"), "table_id")
-    return long.drop("table_id")
 
+def payload_runs(payloads: DataFrame, rules: MissingValueRules = DEFAULT_RULES, summarize: bool = False) -> runs.Runs:
+    """Payloads :func:`with_keys_apart` as staged runs, with the ``REPORT_COLUMNS`` and files of their own."""
+
+    def in_parts(long: DataFrame) -> runs.Runs:
+        return _long_runs(join_large(payloads, long.select("payload_id"), "payload_id", "left_semi"), rules, summarize)
 
-def payload_runs(validated: DataFrame, rules: MissingValueRules = DEFAULT_RULES, summarize: bool = False) -> DataFrame:
-    """Validated payloads :func:`with_keys_apart` as staged runs, with the ``REPORT_COLUMNS`` and files of their own."""
-    handled = stage(_as_runs(_inline_results(validated, rules, summarize), rules, summarize))
-    if handled.where("is_long").isEmpty():
-        return handled
-    long_runs = stage(_as_runs(_long_results(validated, rules, summarize), rules, summarize))
-    return handled.where("NOT is_long").unionByName(long_runs)
+    results = _inline_results(validate_payloads(payloads, rules), rules, summarize)
+    return runs.staged_runs(_as_runs(results, rules, summarize), in_parts)
 
 
 def _as_runs(results: DataFrame, rules: MissingValueRules, summarize: bool) -> DataFrame:
@@ -242,7 +237,7 @@ def _as_runs(results: DataFrame, rules: MissingValueRules, summarize: bool) -> D
     )
     described = located.withColumns({"raw_files": raw_files, "manifest_json": _manifest(rules)})
     tables = "table", "raw_table", "names", "raw_names", "raw_content", "kept_rows"
-    return described.drop("body", "request_url", "key_forms", *tables)
+    return described.drop("body", "request_url", "key_pattern", *tables)
 
 
 def _format_suffix() -> Column:

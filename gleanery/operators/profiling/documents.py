@@ -4,19 +4,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import UnusableTableError
-from gleanery.execution import materialize
+from gleanery.execution import join_large, materialize
 from gleanery.functions import arrays
 from gleanery.functions.columns import quoted
 from gleanery.functions.inline_tables import explode_cells, per_column, row_count, transpose
 from gleanery.functions.names import inferred_name, is_csv_title
+from gleanery.functions.parts import split_into_parts, staged_parts
 from gleanery.functions.text import containing_any, non_empty, squash, text_array
 from gleanery.operators.cleaning.inline import coerce_inline_types
 from gleanery.operators.profiling import roles
 from gleanery.operators.profiling.columns import RECOMMENDED_TARGETS
 from gleanery.operators.profiling.statistics import PREVIEWED_COLUMNS
 from gleanery.sources.csv_files import with_inferred_types
+from gleanery.sources.csv_ranges import CsvTables, parse_parts
 from gleanery.sources.csv_text import csv_table
 
+# The cells of a larger document are parsed by many tasks.
+MAX_INLINE_BYTES = 8 << 20
+
 # Columns, without case, underscores and spaces, that are typical of a subject, and how many must be present.
 CHURN_COLUMNS = (
     "age", "gender", "calls", "internetusage", "monthlycharge", "customersupportcalls", "contractlength",
@@ -39,28 +44,56 @@ DOMAIN_KEYWORDS = {
 }
 
 
+def _is_parted(documents: DataFrame) -> Column:
+    return F.isnotnull("part_count") if "part_count" in documents.columns else F.lit(False)
+
+
 def csv_documents(documents: DataFrame) -> DataFrame:
-    """The CSV documents that are readable and have rows, with an inline ``table`` in place of their content."""
-    tables = documents.where(is_csv_title("title")).withColumn("table", csv_table("content"))
+    """The CSV documents that are readable and have rows, with an inline ``table`` in place of their content.
+
+    A document that is stored in parts is no inline table. :func:`document_as_table` takes it to the large-table jobs.
+    """
+    tables = documents.where(is_csv_title("title") & ~_is_parted(documents)).withColumn("table", csv_table("content"))
     return tables.where(row_count() > 0).drop("content")
 
 
-def expand_csv_documents(documents: DataFrame) -> DataFrame:
-    """One row per cell of every readable CSV document."""
-    all_rows = arrays.indexes(F.get("table", 0)["cells"])
-    return explode_cells(csv_documents(documents), "document_id", all_rows, cell="cells")
+def _by_size(documents: DataFrame, parts: DataFrame | None) -> tuple[DataFrame, CsvTables | None]:
+    """:func:`csv_documents` for the small documents, and the tables of the others if there are any."""
+    is_parted, documents = _is_parted(documents), documents.where(is_csv_title("title"))
+    is_long = is_parted | (F.octet_length("content") > MAX_INLINE_BYTES)
+    if documents.where(is_long).isEmpty():
+        return csv_documents(documents), None
+    texts = split_into_parts(documents.where(is_long & ~is_parted), "document_id")
+    if parts is not None:
+        texts = texts.union(join_large(parts, documents.where(is_parted).select("document_id"), "document_id"))
+    texts = staged_parts(texts.withColumnRenamed("document_id", "table_id"), "table_id")
+    return csv_documents(documents.where(~is_long)), parse_parts(texts)
+
+
+def expand_csv_documents(documents: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """One row per cell of every readable CSV document, also of those that are stored in the given ``parts``."""
+    small, long = _by_size(documents, parts)
+    cells = explode_cells(small, "document_id", arrays.indexes(F.get("table", 0)["cells"]), cell="cells")
+    if long is None:
+        return cells
+    rows = join_large(long.rows, long.headers.withColumnRenamed("cells", "names"), "table_id")
+    more = rows.select("table_id", "row_no", F.posexplode(F.arrays_zip("names", "cells")))
+    return cells.union(more.selectExpr("table_id", "row_no", "pos + 1", "col.*"))
 
 
-def document_as_table(documents: DataFrame, document_id: int, key: str) -> DataFrame:
+def document_as_table(documents: DataFrame, document_id: int, key: str, parts: DataFrame | None = None) -> DataFrame:
     """One CSV document as a typed DataFrame, for any job on large tables. ``key`` is added to number its rows."""
-    chosen = materialize(csv_documents(documents.where(F.col("document_id") == document_id)).select("table"))
-    header = chosen.select("table.name").first()
-    if header is None:
+    small, table = _by_size(documents.where(F.col("document_id") == document_id), parts)
+    if table is None:
+        chosen = materialize(small.select("table"))
+        rows = chosen.select(F.posexplode(transpose(F.col("table.cells"))).alias("pos", "cells"))
+        table = CsvTables(chosen.selectExpr("table.name AS cells"), rows.selectExpr("pos + 1 AS row_no", "cells"))
+    if table.rows.isEmpty():
         raise UnusableTableError(f"Document {document_id} is not a readable CSV table with rows.")
-    rows = chosen.select(F.posexplode(transpose(F.col("table.cells"))))
-    numbering = [] if key in header.name else [f"string(pos + 1) AS {quoted(key)}"]
-    cells = (f"col[{no}] AS {quoted(name)}" for no, name in enumerate(header.name))
-    return with_inferred_types(rows.selectExpr(*numbering, *cells))
+    names = table.headers.first().cells
+    numbering = [] if key in names else [f"string(row_no) AS {quoted(key)}"]
+    cells = (f"cells[{no}] AS {quoted(name)}" for no, name in enumerate(names))
+    return with_inferred_types(table.rows.selectExpr(*numbering, *cells))
 
 
 def classify_inline_columns(tables: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Cut documents into labelled chunks and embed them. Nothing here needs a shuffle."""
+"""Cut documents into labelled chunks and embed them. Only a document that is stored in parts needs a shuffle."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.chunks import CHUNK_SIZE, split_into_chunks
+from gleanery.execution import join_large, stage
+from gleanery.functions.chunks import CHUNK_OVERLAP, CHUNK_SIZE, split_into_chunks, text_windows
 from gleanery.functions.embedding import hash_embedding
+from gleanery.functions.parts import overlapping_blocks
+from gleanery.functions.running import Scan
 from gleanery.functions.text import compose, is_blank, non_empty, strip
 from gleanery.operators.catalog.names import with_csv_summary
 
@@ -20,6 +23,8 @@ BODY_LABEL = "내용:"
 CSV_ROWS_LABEL = "CSV 행 데이터 일부:"
 UNTITLED = "제목 없음"
 
+CHUNKS_PER_BLOCK = 250
+
 
 def chunk_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
     """``key, chunk_index, chunk`` for every chunk of every text."""
@@ -37,14 +42,28 @@ def fingerprint() -> Column:
     return F.expr("xxhash64(title, coalesce(display_name, ''), coalesce(category_id, 0), content) AS fingerprint")
 
 
-def document_chunks(documents: DataFrame, indexed_text: Column | None = None) -> DataFrame:
+def _chunks_of_parts(parts: DataFrame) -> DataFrame:
+    """Blocks of the ``pieces`` that each whole text would be cut into, with the number of ``pieces_before`` them."""
+    blocks = overlapping_blocks(parts, "document_id", CHUNKS_PER_BLOCK * (CHUNK_SIZE - CHUNK_OVERLAP), CHUNK_OVERLAP)
+    pieces = F.when(F.col("block_no") == 0, split_into_chunks("content")).otherwise(text_windows("content"))
+    cut = stage(blocks.select("document_id", "block_no", pieces.alias("pieces")).withColumn("count", F.size("pieces")))
+    scan = Scan.by_number(["document_id"], "block_no")
+    counted = scan.sum_before(cut.drop("pieces"), "pieces_before", F.col("count"))
+    return join_large(cut, counted.drop("count"), ["document_id", "block_no"])
+
+
+def document_chunks(
+    documents: DataFrame, indexed_text: Column | None = None, parts: DataFrame | None = None
+) -> DataFrame:
     """The chunks of catalog documents, each headed by the document's name so that it can stand alone.
 
     Every chunk of a table repeats the summary of its columns, and that summary alone is its first chunk. Where
-    ``indexed_text`` is not null, it is indexed as plain text in place of the document's content.
+    ``indexed_text`` is not null, it is indexed as plain text in place of the document's content. A document with a
+    ``part_count`` is cut from its ``parts``, into the same chunks as if it were one value.
     """
     substitute = F.lit(None).cast("string") if indexed_text is None else indexed_text
-    fields = ("document_id", "title", "display_name", "category_id", "content")
+    is_parted = F.lit(False) if parts is None else F.isnotnull("part_count") & substitute.isNull()
+    fields = ("document_id", "title", "display_name", "category_id", "content", is_parted.alias("is_parted"))
     prepared = with_csv_summary(documents.select(*fields, fingerprint(), substitute.alias("substitute"))).select(
         "document_id",
         strip(F.coalesce(non_empty("display_name"), non_empty("title"), F.lit(UNTITLED))).alias("title"),
@@ -53,9 +72,19 @@ def document_chunks(documents: DataFrame, indexed_text: Column | None = None) ->
         "fingerprint",
         F.expr("if(substitute IS NULL AND summary != '', summary, null) AS summary"),
         F.expr("coalesce(substitute, content) AS content"),
+        "is_parted",
     )
-    pieces = F.concat(F.expr("if(summary IS NULL, array(), array(string(null)))"), split_into_chunks("content"))
-    cut = prepared.select(*prepared.drop("content").columns, F.posexplode(pieces).alias("pos", "piece"))
+    labels = prepared.drop("content").columns
+    summary_alone = F.expr("if(summary IS NULL, array(), array(string(null)))")
+    pieces = F.posexplode(F.concat(summary_alone, split_into_chunks("content"))).alias("pos", "piece")
+    cut = prepared.where("NOT is_parted").select(*labels, pieces)
+    if parts is not None:
+        blocks = join_large(_chunks_of_parts(parts), prepared.where("is_parted").select(labels), "document_id")
+        is_first = F.col("block_no") == 0
+        pieces = F.posexplode(F.when(is_first, F.concat(summary_alone, "pieces")).otherwise(F.col("pieces")))
+        first = F.when(is_first, 0).otherwise(F.col("pieces_before") + F.size(summary_alone)).alias("first")
+        parted = blocks.select(*labels, first, pieces.alias("pos", "piece"))
+        cut = cut.union(parted.select(*labels, F.expr("int(first + pos)"), "piece"))
     file_name = F.expr("if(original_title IN ('', title), null, original_title)")
     text = F.concat_ws(
         "\n",
@@ -75,10 +104,13 @@ def document_chunks(documents: DataFrame, indexed_text: Column | None = None) ->
 
 
 def build_index(
-    documents: DataFrame, embed: Embedder = hash_embedding, indexed_text: Column | None = None
+    documents: DataFrame,
+    embed: Embedder = hash_embedding,
+    indexed_text: Column | None = None,
+    parts: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`document_chunks` with the ``embedding`` of each."""
-    return document_chunks(documents, indexed_text).withColumn("embedding", embed(F.col("text")))
+    return document_chunks(documents, indexed_text, parts).withColumn("embedding", embed(F.col("text")))
 
 
 def index_status(documents: DataFrame, index: DataFrame) -> DataFrame:

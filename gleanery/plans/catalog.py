@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.execution import spread
 from gleanery.jobs import catalog as jobs
+from gleanery.jobs.search import search_catalog
 from gleanery.operators.catalog import filtering, lineage, listing, names, search
 from gleanery.operators.catalog.categories import requested_categories
 from gleanery.plans.workspace import new_warehouse
@@ -41,6 +42,12 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_documents(requests.where("request_kind = 'search'"), spread(documents))
 
 
+def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog's gram postings, and answer all standing keyword searches from them."""
+    searches = read_table(spark, data_dir, "user_requests").where("request_kind = 'search'")
+    return search_catalog(new_warehouse(spark, data_dir, "library_docs"), searches)
+
+
 def filter_document_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's list as each standing search's category and keyword narrow it down."""
     documents, requests = _documents_and(spark, data_dir, "user_requests")

@@ -1,6 +1,5 @@
 """Open ZIP archives that are stored in a column. Nothing is extracted to disk."""
 
-import csv
 import hashlib
 import io
 import lzma
@@ -11,12 +10,11 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions import parts
 from gleanery.functions.batched import expand_rows, per_row
-from gleanery.sources.csv_text import stream_csv
 
-# A task holds an inline table many times over, so a larger member is streamed as rows instead.
-MAX_MEMBER_BYTES = 128 << 20
-HEADER_ROW, BROKEN_ROW = 0, -1
+# A task holds an inline table many times over, so a larger member is streamed in parts instead.
+MAX_MEMBER_BYTES = 8 << 20
 
 # What cut, damaged, encrypted or exotically compressed archives raise.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -54,29 +52,28 @@ def first_csv_member(body: Column | str, with_content: bool = True) -> Column:
     return per_row(read_first_csv, _MEMBER, body, F.lit(MAX_MEMBER_BYTES if with_content else 0))
 
 
-def _read_whole_csv(body: bytes) -> bytes:
-    with zipfile.ZipFile(io.BytesIO(body)) as archive:
-        return archive.read(_csv_paths(archive)[0])
+def _cut_at_line_ends(member: io.BufferedIOBase, size: int) -> Iterator[bytes]:
+    pending = bytearray()
+    while piece := member.read(size):
+        end = max(piece.rfind(b"\n"), piece.rfind(b"\r")) + 1
+        if end:
+            yield bytes(pending + piece[:end])
+            pending.clear()
+        pending += piece[end:]
+    if pending:
+        yield bytes(pending)
 
 
-def first_csv_content(body: Column | str) -> Column:
-    """The bytes, however many, of the first ``.csv`` file of an archive that is known to have one."""
-    return per_row(_read_whole_csv, "binary", body)
-
-
-def _read_rows(table_id: int, body: bytes) -> Iterator[tuple[int, tuple]]:
+def _read_parts(table_id: int, body: bytes, size: int) -> Iterator[tuple[int, tuple]]:
     with zipfile.ZipFile(io.BytesIO(body)) as archive, archive.open(_csv_paths(archive)[0]) as member:
-        try:
-            for row_no, cells in enumerate(stream_csv(io.TextIOWrapper(member, "utf-8-sig", newline="")), HEADER_ROW):
-                yield len(cells) + sum(map(len, filter(None, cells))), (table_id, row_no, cells)
-        except (csv.Error, UnicodeDecodeError):
-            yield 1, (table_id, BROKEN_ROW, None)
+        for part_no, content in enumerate(_cut_at_line_ends(member, size)):
+            yield len(content), (table_id, part_no, content)
 
 
-def first_csv_rows(archives: DataFrame, id_column: str) -> DataFrame:
-    """``table_id, row_no, cells`` for the first ``.csv`` file of each ``body``, which must have one.
+def first_csv_parts(archives: DataFrame, id_column: str) -> DataFrame:
+    """``table_id, part_no, content``: the bytes of the first ``.csv`` file of each ``body``, which must have one.
 
-    The file is streamed. Its names are row ``HEADER_ROW``, and if it proves unreadable it ends with a ``BROKEN_ROW``.
+    The file is inflated as a stream and cut at line ends, so it may be far larger than a task's memory.
     """
-    schema = "table_id bigint, row_no int, cells array<string>"
-    return expand_rows(archives.select(id_column, "body"), _read_rows, schema)
+    bodies = archives.select(id_column, "body", F.lit(parts.PART_CHARS))
+    return expand_rows(bodies, _read_parts, "table_id bigint, part_no int, content binary")

@@ -1,21 +1,35 @@
 """Read and write one large table as a folder of CSV files."""
 
+import itertools
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gleanery.errors import UnusableTableError
-from gleanery.functions.columns import quoted
+from gleanery.execution import SMALL_SPLIT_BYTES, input_bytes, join_large, stage
+from gleanery.functions import parts
+from gleanery.functions.columns import PLACE, quoted, scan_place
 from gleanery.functions.parsing import PLAIN_NUMBER
+from gleanery.sources.csv_ranges import ANY_RECORD, whole_records
 from gleanery.sources.csv_text import NULL_TOKENS, RECORD, unique_names
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and white space is data.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Files up to this size are left whole if there are enough of them to keep all cores busy.
+MAX_UNSPLIT_BYTES = 256 << 20
 
 _WHOLE_NUMBER = r"(?U)\A\s*+[+-]?[0-9]++\s*+\z"
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 _IRREGULAR_LINE = "_irregular_line"
 _OPENING_ROWS = 20
+_PART_FIELDS = pa.schema({"table_id": pa.string(), "span": pa.int64(), "part_no": pa.int64(), "content": pa.binary()})
 
 
 def write_csv_table(table: DataFrame, folder: str) -> None:
@@ -23,12 +37,55 @@ def write_csv_table(table: DataFrame, folder: str) -> None:
     table.write.options(**DIALECT).csv(folder, header=True)
 
 
-def read_csv_table(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+def _pack_lines(part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each range of a file into parts. The numbers rise throughout a task."""
+    numbers = itertools.count()
+    for batch in filter(len, batches):
+        files, spans, lines = batch.columns
+        filled = np.cumsum(pc.binary_length(lines).to_numpy()) // part_bytes
+        keys = np.stack([files.dictionary_encode().indices.to_numpy(), spans.to_numpy(), filled])
+        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        contents = pc.binary_join(pa.ListArray.from_arrays([*starts, len(lines)], lines), b"")
+        own_numbers = list(itertools.islice(numbers, len(starts)))
+        yield pa.record_batch([files.take(starts), spans.take(starts), own_numbers, contents], _PART_FIELDS)
+
+
+def _read_in_ranges(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The cells of files whose records may span lines, read by as many tasks as a plain text scan has."""
+    lines = spark.read.text(path, lineSep="\n")
+    lines = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", r"binary(value || '\n') AS line")
+    packed = lines.mapInArrow(partial(_pack_lines, parts.PART_CHARS), from_arrow_schema(_PART_FIELDS))
+    aligned, unclosed = whole_records(stage(packed.withColumn("content", F.expr("make_valid_utf8(string(content))"))))
+    if cut := unclosed.first():
+        raise UnusableTableError(f"{cut.table_id} ends inside a quoted cell.")
+    found = F.regexp_extract_all("content", F.lit(rf"\G[\r\n]*+(?!\z)({ANY_RECORD})"), 1)
+    records = aligned.select("table_id", "span", "part_no", F.posexplode(found).alias("pos", "record"))
+
+    openings = aligned.where(F.col("content").rlike(r"[^\r\n]") & (F.col("span") == 0)).groupBy("table_id", "span")
+    openings = stage(openings.agg(F.min("part_no").alias("part_no"), F.lit(0).alias("pos")))
+    is_header = ["table_id", "span", "part_no", "pos"]
+    fields = ", ".join(f"{name} string" for name in (*(f"c{no}" for no in range(len(names))), _IRREGULAR_LINE))
+    cells = F.from_csv("record", fields, DIALECT | {"columnNameOfCorruptRecord": _IRREGULAR_LINE}).alias("cells")
+    if records.where("span = 0 AND pos = 0").join(openings, is_header).select(cells).distinct().count() > 1:
+        raise UnusableTableError(f"The files in {path} have different headers.")
+    rows = join_large(records, openings, is_header, "left_anti").select(cells, F.struct(*is_header).alias(PLACE))
+    return rows.select("cells.*", PLACE).toDF(*names, _IRREGULAR_LINE, PLACE)
+
+
+def _has_a_file_to_split(spark: SparkSession, path: str) -> bool:
+    lines = spark.read.text(path)
+    share = max(SMALL_SPLIT_BYTES, 1.5 * input_bytes(lines) / spark.sparkContext.defaultParallelism)
+    return not lines.where(F.col("_metadata.file_size") > min(int(share), MAX_UNSPLIT_BYTES)).isEmpty()
+
+
+def read_csv_table(spark: SparkSession, path: str, multi_line: bool | None = None, placed: bool = False) -> DataFrame:
     """Read CSV files with a common header, knowing no schema.
 
     Null tokens become null and short rows are padded; a row with more values than the header is an error. Each
     column takes the narrowest of bigint, double and string that all its values fit. A large file is split between
-    tasks unless a cell holds a line break. A scan of the lines finds that out, if ``multi_line`` does not say.
+    tasks, even if its cells hold line breaks. A scan of the lines finds that out, if ``multi_line`` does not say.
+
+    With ``placed``, a last column ``PLACE`` sorts as the rows stand in the files.
     """
     if multi_line is None:
         line = F.col("value")
@@ -40,15 +97,13 @@ def read_csv_table(spark: SparkSession, path: str, multi_line: bool | None = Non
         raise UnusableTableError(f"There is no CSV header in {path}.")
     header = [name or "" for name in opening[0]]
     names = unique_names(header)
-    schema = StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR_LINE)])
-    texts = spark.read.options(**DIALECT, columnPruning=False).csv(
-        path,
-        schema,
-        header=True,
-        multiLine=multi_line,
-        enforceSchema=names != header,
-        columnNameOfCorruptRecord=_IRREGULAR_LINE,
-    )
+    if multi_line and _has_a_file_to_split(spark, path):
+        texts = _read_in_ranges(spark, path, names)
+    else:
+        schema = StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR_LINE)])
+        reader = spark.read.options(**DIALECT, columnPruning=False, columnNameOfCorruptRecord=_IRREGULAR_LINE)
+        texts = reader.csv(path, schema, header=True, multiLine=multi_line, enforceSchema=names != header)
+        texts = texts.withColumn(PLACE, scan_place()) if placed else texts
     # One cell that is no number settles a column's type, so the opening rows spare most text columns the full test.
     data_rows = [row for row in opening if row != opening[0]]
     undecided = [name for no, name in enumerate(names) if not any(_is_clearly_text(row[no]) for row in data_rows)]
@@ -57,12 +112,13 @@ def read_csv_table(spark: SparkSession, path: str, multi_line: bool | None = Non
     overlong_rows, *widths = texts.agg(F.count(surplus), *map(_width, undecided)).first()
     if overlong_rows:
         raise UnusableTableError(f"{overlong_rows} rows have more values than the header has names.")
-    return _with_types(texts.drop(_IRREGULAR_LINE), dict(zip(undecided, widths)))
+    return texts.selectExpr(*_typed(names, dict(zip(undecided, widths))), *[PLACE] * placed)
 
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Type a table of text cells as :func:`read_csv_table` would."""
-    return _with_types(texts, dict(zip(texts.columns, texts.agg(*map(_width, texts.columns)).first())))
+    widths = texts.agg(*map(_width, texts.columns)).first()
+    return texts.selectExpr(*_typed(texts.columns, dict(zip(texts.columns, widths))))
 
 
 def _is_clearly_text(cell: str | None) -> bool:
@@ -91,8 +147,8 @@ def _width(name: str) -> Column:
     )
 
 
-def _with_types(texts: DataFrame, widths: dict[str, int]) -> DataFrame:
-    """Apply each column's :func:`_width`. A column without one stays text."""
+def _typed(names: list[str], widths: dict[str, int]) -> list[str]:
+    """SQL that applies each column's :func:`_width`. A column without one stays text."""
 
     def typed(name: str) -> str:
         cell, data_type = quoted(name), _TYPES_BY_WIDTH[widths.get(name, -1)]
@@ -100,4 +156,4 @@ def _with_types(texts: DataFrame, widths: dict[str, int]) -> DataFrame:
         number = rf"coalesce(try_cast({cell} AS {data_type}), {data_type}(regexp_replace({cell}, r'(?U)\s', '')))"
         return f"if({_is_null(cell)}, null, {cell if data_type == 'string' else number}) AS {cell}"
 
-    return texts.selectExpr(*map(typed, texts.columns))
+    return list(map(typed, names))

@@ -3,7 +3,7 @@
 import csv
 import io
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,13 +39,13 @@ def unique_names(header: list[str]) -> list[str]:
     return names
 
 
-def _records(text: Iterable[str]) -> Iterator[list[str]]:
+def read_records(text: str) -> Iterator[list[str]]:
     """The records of the text, without blank lines. A lone CR ends a line too. An unclosed quote raises an error."""
     last_line = None
 
     def lines() -> Iterator[str]:
         nonlocal last_line
-        for last_line in text:
+        for last_line in io.StringIO(text, newline=""):
             yield last_line
         last_line = None
 
@@ -59,7 +59,7 @@ def _records(text: Iterable[str]) -> Iterator[list[str]]:
 
 def parse_csv(text: str, max_rows: int | None = None) -> list[tuple[str, list[str | None]]] | None:
     """The name and cells of each column; None without a header, or with an unclosed quote or an overlong row."""
-    records = _records(io.StringIO(text, newline=""))
+    records = read_records(text)
     try:
         header = next(records, None)
         rows = list(itertools.islice(records, max_rows))
@@ -71,18 +71,6 @@ def parse_csv(text: str, max_rows: int | None = None) -> list[tuple[str, list[st
     return [(name, [None if cell in NULL_TOKENS else cell for cell in cells]) for name, *cells in columns]
 
 
-def stream_csv(lines: Iterable[str]) -> Iterator[list[str | None]]:
-    """The names, then the cells of one row after another. Raises ``csv.Error`` where :func:`parse_csv` gives None."""
-    records = _records(lines)
-    if (header := next(records, None)) is None:
-        raise csv.Error("The text has no header.")
-    yield unique_names(header)
-    for row in records:
-        if len(row) > len(header):
-            raise csv.Error("A row is longer than the header.")
-        yield [None if cell in NULL_TOKENS else cell for cell in row] + [None] * (len(header) - len(row))
-
-
 def csv_table(text: Column | str, max_rows: int | None = None) -> Column:
     """CSV text as an inline table, or null if it is unreadable. Short rows are padded with nulls.
 

@@ -43,6 +43,15 @@ class Folder:
         """Whether the named file exists."""
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at any depth."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def subfolder_sizes(self) -> dict[str, int]:
+        """The :meth:`size` of each folder directly in this one, by its address."""
+        paths = (entry.getPath() for entry in self._files.listStatus(self._path) if entry.isDirectory())
+        return {path.toString(): self._files.getContentSummary(path).getLength() for path in paths}
+
     def modified_times(self) -> dict[str, float]:
         """The time of the last change to each file, in seconds on the file system's clock."""
         entries = self._files.listStatus(self._path)

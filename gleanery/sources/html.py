@@ -37,17 +37,25 @@ def _tidy(text: str) -> str:
 
 
 class _Page(HTMLParser):
-    """Keeps at most one open element of each kind. A new one replaces it, and only an end tag completes it."""
+    """Keeps at most one open element of each kind. A new one replaces it, and only an end tag completes it.
 
-    def __init__(self, html: str) -> None:
+    To ``recover_unclosed`` blocks, the next block and the end of the page complete them too.
+    """
+
+    def __init__(self, html: str, recover_unclosed: bool) -> None:
         super().__init__()
         self.html, self.title, self.description = html, "", ""
         self.blocks: list[tuple[str, str]] = []
         self.tables: list[list[list[str]]] = []
         self._open: dict[str, list] = {}
         self._block_tag = None
-        self._hidden = 0
+        self._hidden, self._recovers = 0, recover_unclosed
         self.feed(without_huge_references(html))
+        self._recover_block()
+
+    def _recover_block(self) -> None:
+        if self._recovers and "block" in self._open:
+            self._complete("block", _tidy("".join(self._open.pop("block"))))
 
     def parse_html_declaration(self, start: int) -> int:
         """As in a browser, an unknown or unclosed ``<![`` section is a comment up to the next ``>``."""
@@ -72,6 +80,8 @@ class _Page(HTMLParser):
         if self._hidden:
             return
         kind = _KINDS.get(tag)
+        if kind == "block":
+            self._recover_block()
         if kind and (kind not in _CONTAINERS or _CONTAINERS[kind] in self._open):
             self._open[kind] = []
             self._block_tag = tag if kind == "block" else self._block_tag
@@ -101,14 +111,14 @@ class _Page(HTMLParser):
                 self.tables.append(content)
 
 
-def parsed_page(body: Column | str, content_type: Column | str, *fields: str) -> Column:
+def parsed_page(body: Column | str, content_type: Column | str, *fields: str, recover_unclosed: bool = False) -> Column:
     """A struct with the named ``PAGE_FIELDS`` of a fetched page.
 
     Entities are decoded and white space is collapsed. Spans are ignored, and a nested table replaces the outer one.
     """
 
     def parse_page(content: bytes, charset: str | None) -> tuple:
-        page = _Page(decode_page(content, charset)[1])
+        page = _Page(decode_page(content, charset)[1], recover_unclosed)
         return tuple(getattr(page, field) for field in fields)
 
     result_type = f"struct<{', '.join(f'{field}: {PAGE_FIELDS[field]}' for field in fields)}>"

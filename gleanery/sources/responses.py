@@ -1,134 +1,64 @@
-"""Find the records inside JSON and XML responses of unknown shape.
+"""Read JSON and XML responses of unknown shape as records, as inline tables or as cells.
 
 Spark's own readers need the path or row tag in advance and do not keep the order of keys, which decides here.
 """
 
-import json
-import re
 from collections import Counter
 from collections.abc import Iterator
-from typing import Any
-from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.batched import expand_rows, per_row
 from gleanery.functions.inline_tables import TABLE_TYPE
-from gleanery.functions.text import WHITE_SPACE
+from gleanery.sources.record_streams import Record, stream_records
 
-Record = dict[str, str | None]
-
-# Keys under which APIs usually put their records, in order of preference.
-RECORD_KEYS = ("item", "items", "row", "rows", "data", "list", "records", "result")
 # An inline table holds records times fields in one value, so a larger table is read as one row per cell instead.
-MAX_TABLE_CELLS = 50_000_000
+MAX_TABLE_CELLS = 2_000_000
 
 _CELL_OVERHEAD = 16
-_ESCAPED_SURROGATE = re.compile(rb"\\u[dD][89a-fA-F]")
-_SURROGATE = re.compile(r"[\ud800-\udfff]")
-_XML_ENCODING = re.compile(rb"""<\?xml[^>]*?encoding\s*=\s*["']([\w.-]+)""")
-
-
-class _Number(str):
-    """A JSON number as it was written."""
-
-
-def _json_text(value: Any) -> str:
-    if isinstance(value, list):
-        return f"[{', '.join(map(_json_text, value))}]"
-    if isinstance(value, dict):
-        return "{" + ", ".join(f"{_json_text(key)}: {_json_text(item)}" for key, item in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
-
-def _flat_fields(record: dict, prefix: str = "") -> Iterator[tuple[str, str | None]]:
-    for key, value in record.items():
-        if value is None or isinstance(value, str):
-            yield prefix + key, value
-        elif isinstance(value, dict):
-            yield from _flat_fields(value, f"{prefix}{key}_")
-        else:
-            yield prefix + key, _json_text(value)
-
-
-def _without_surrogates(text: str | None) -> str | None:
-    return text and _SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
-
-
-def _json_records(body: bytes) -> list[Record]:
-    # Many servers write a bare NaN or Infinity, which is no JSON but costs nothing to keep as it was written.
-    pending = [json.loads(body.decode("utf-8-sig"), parse_int=_Number, parse_float=_Number, parse_constant=_Number)]
-    while pending:
-        node = pending.pop()
-        if isinstance(node, dict):
-            keys = dict.fromkeys([*(key for key in RECORD_KEYS if key in node), *node])
-            pending.extend(node[key] for key in reversed(keys))
-        elif isinstance(node, list) and set(map(type, node)) == {dict}:
-            if _ESCAPED_SURROGATE.search(body):
-                return [dict(map(_without_surrogates, field) for field in _flat_fields(item)) for item in node]
-            return [dict(_flat_fields(item)) for item in node]
-    return []
-
-
-def _xml_records(body: bytes) -> list[Record]:
-    # The XML parser cannot decode multi-byte charsets such as EUC-KR by itself.
-    declared = _XML_ENCODING.match(body)
-    root = ElementTree.fromstring(body.decode(declared[1].decode()) if declared else body)
-    by_width: dict[int, list[Record]] = {0: []}
-    for element in root.iter():
-        if len(element) and not any(map(len, element)):
-            fields = {leaf.tag.rpartition("}")[2]: (leaf.text or "").strip(WHITE_SPACE) for leaf in element}
-            by_width.setdefault(len(fields), []).append(fields)
-    return by_width[max(by_width)]
-
-
-def parse_records(body: bytes, response_format: str) -> list[Record]:
-    """The flat records of a response; none if it is malformed."""
-    try:
-        return _json_records(body) if response_format == "json" else _xml_records(body)
-    except (ValueError, LookupError, RecursionError, ElementTree.ParseError):
-        return []
-
-
-def _table_records(body: bytes, response_format: str) -> list[Record]:
-    records = parse_records(body, response_format)
+
+
+def _table_records(body: bytes, response_format: str) -> Iterator[Record]:
+    records = stream_records(body, response_format)
     if response_format == "json":
         return records
-    return [{name: cell or None for name, cell in record.items()} for record in records]
+    return ({name: cell or None for name, cell in record.items()} for record in records)
 
 
-def _names(records: list[Record]) -> list[str]:
-    return list(dict.fromkeys(name for record in records for name in record))
+def parse_table(body: bytes, response_format: str, max_cells: int = MAX_TABLE_CELLS) -> tuple:
+    """The number of records, the name and null count of each column, and up to ``max_cells`` the inline table.
 
+    Beyond that bound the records are only counted.
+    """
+    names, values, kept, count = {}, Counter(), [], 0
+    for count, record in enumerate(_table_records(body, response_format), start=1):
+        names |= record
+        values.update([name for name, cell in record.items() if cell is not None])
+        if count * len(names) <= max_cells:
+            kept.append(record)
+    table = [(name, [record.get(name) for record in kept]) for name in names] if len(kept) == count else None
+    return count, [(name, count - values[name]) for name in names], table
 
-def parse_table(body: bytes, response_format: str, max_cells: int = MAX_TABLE_CELLS) -> tuple:
-    """The number of records, the name and null count of each column, and up to ``max_cells`` the inline table."""
-    records = _table_records(body, response_format)
-    names = _names(records)
-    if len(names) * len(records) > max_cells:
-        values = Counter(name for record in records for name, cell in record.items() if cell is not None)
-        return len(records), [(name, len(records) - values[name]) for name in names], None
-    table = [(name, [record.get(name) for record in records]) for name in names]
-    return len(records), [(name, cells.count(None)) for name, cells in table], table
+
+def _read_records(table_id: int, body: bytes | None, response_format: str) -> Iterator[tuple[int, tuple]]:
+    for record_no, record in enumerate(stream_records(body or b"", response_format), start=1):
+        size = sum(_CELL_OVERHEAD + len(name) + len(cell or "") for name, cell in record.items())
+        yield _CELL_OVERHEAD + size, (table_id, record_no, record)
 
 
 def _read_cells(table_id: int, body: bytes, response_format: str) -> Iterator[tuple[int, tuple]]:
-    records = _table_records(body, response_format)
-    numbers = {name: no for no, name in enumerate(_names(records), start=1)}
-    for row_no, record in enumerate(records, start=1):
-        for column_no, cell in [(numbers[name], cell) for name, cell in record.items()] or [(1, None)]:
+    numbers: dict[str, int] = {}
+    for row_no, record in enumerate(_table_records(body, response_format), start=1):
+        cells = [(numbers.setdefault(name, len(numbers) + 1), cell) for name, cell in record.items()]
+        for column_no, cell in cells or [(1, None)]:
             yield _CELL_OVERHEAD + len(cell or ""), (table_id, row_no, column_no, cell)
 
 
-def response_records(body: Column | str, response_format: Column | str) -> Column:
-    """A response's records as ``array<map<string, string>>``.
-
-    In JSON they are the first non-empty list made only of objects, searched depth-first with ``RECORD_KEYS`` first.
-    Nested objects become ``parent_child`` fields, lists become JSON text and numbers stay as written. In XML they
-    are the widest of the elements that hold only leaves; namespaces and attributes are dropped.
-    """
-    return per_row(parse_records, "array<map<string, string>>", body, response_format)
+def response_records(responses: DataFrame, id_column: str) -> DataFrame:
+    """The id, ``record_no`` and map of ``fields`` of every record. Records leave Python in batches of bounded size."""
+    schema = f"{id_column} bigint, record_no int, fields map<string, string>"
+    return expand_rows(responses.select(id_column, "body", "response_format"), _read_records, schema)
 
 
 def response_table(body: Column | str, response_format: Column | str) -> Column:

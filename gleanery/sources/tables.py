@@ -19,7 +19,11 @@ SCHEMAS = {
     "library_docs": """
         document_id bigint, title string, display_name string, content string, category_id bigint,
         source_type string, source_url string, file_path string, processed_path string, metadata_path string,
-        storage_uri string, created_at timestamp_ntz""",
+        storage_uri string, created_at timestamp_ntz, part_count int""",
+    "document_parts": "document_id bigint, part_no int, content string",
+    "document_sources": """
+        source_type string, source_url string, title string, document_id bigint, fetched_at timestamp_ntz,
+        delivery_id bigint""",
     "run_manifests": "metadata_path string, manifest_json string",
     "catalog_edits": """
         edit_id bigint, edited_at timestamp_ntz, edit_kind string, document_id bigint, category_id bigint,
@@ -44,7 +48,12 @@ SCHEMAS = {
     "chunks": """
         chunk_id string, document_id bigint, chunk_index int, title string, original_title string,
         category_id bigint, text string, fingerprint bigint, embedding array<double>""",
-    "files": "slot string, fetched_at timestamp_ntz, delivery_id bigint, path string, content binary",
+    "stored_names": "stored_name string",
+    "search_grams": "gram bigint, documents bigint, document_ids array<bigint>",
+    "search_fingerprints": "document_id bigint, fingerprint bigint",
+    "files": """
+        slot string, fetched_at timestamp_ntz, delivery_id bigint, stored_in int, path string, part_no int,
+        content binary""",
     "ingest_log": """
         source_type string, delivery_id bigint, fetched_at timestamp_ntz, status string, source_url string,
         title string, file_path string, document_id bigint""",
@@ -53,6 +62,22 @@ SCHEMAS = {
         title string, rows_after bigint, outcome string""",
 }
 
+# What a warehouse hashes to find a row's partition. New rows have neighbouring ids and times, so with these keys they
+# fall into few partitions. A slot that later runs fill again must not move with their time.
+_NEIGHBOURING_IDS, _SAME_HOUR = "document_id DIV 64", "left(string(fetched_at), 13)"
+_SLOT = f"if(slot RLIKE '^(public_data|data_files)/', {_SAME_HOUR}, slot)"
+PARTITION_KEYS = {
+    **dict.fromkeys(("library_docs", "chunks", "cell_chunks", "search_fingerprints"), _NEIGHBOURING_IDS),
+    **dict.fromkeys(("ingest_log", "collection_log"), _SAME_HOUR),
+    "document_parts": "document_id",
+    "document_sources": "struct(source_url, if(source_type = 'public_data', title, ''))",
+    "files": _SLOT,
+    "run_manifests": f"coalesce({_SLOT}, metadata_path)",
+    "search_grams": "gram",
+    "stored_names": "regexp_replace(stored_name, '[_0-9]+', '')",
+    "station_trend": "day",
+}
+
 
 def as_table(rows: DataFrame, name: str) -> DataFrame:
     """The rows with exactly the named table's columns. Those that they lack are null."""

@@ -1,34 +1,40 @@
 """The Parquet tables that jobs keep current: the catalog, the chunk index, collected files and logs.
 
-Plain Parquet has no MERGE, and a job cannot safely overwrite what it reads. So a job writes new folders and then
-publishes one small numbered file that lists the folders of every table. Until then readers see the earlier state of
-all tables, and afterwards the new state of all. Nothing stored is ever changed or removed.
+A table is a list of plain Parquet folders, partitioned by a hash of its key. An upsert reads the partitions that its
+keys touch, takes those keys out by an anti-join, adds the new rows and writes the result to new folders. One small
+numbered file then lists the folders of every table, so readers see all changes of a job or none. Nothing stored is ever
+changed or removed.
+
+The number of partitions doubles as a table grows, so a partition stays small however long the history. A folder from
+before a doubling holds several of the new partitions, and is split the next time that it is written.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.errors import ConcurrentRunError, GleaneryError
-from gleanery.execution import concurrently, join_large, local_frame
+from gleanery.execution import concurrently, file_bytes, gather_if_tiny, local_frame, observing, without_keys
+from gleanery.functions.columns import union_all
 from gleanery.sources.filesystem import Folder
 from gleanery.sources.run_lock import run_lock
-from gleanery.sources.tables import SCHEMAS
+from gleanery.sources.tables import PARTITION_KEYS, SCHEMAS
 
-# Whenever a table's newest folders are this many of one tier, they become one of the next tier. So the folders grow
-# with the logarithm of the commits, and so does the number of times that a row is rewritten.
-FOLDERS_PER_TIER = 8
+PARTITION_BYTES = 32 << 20
+# This also bounds the numbers that are collected to find the partitions of some keys.
+MAX_PARTITIONS = 1 << 16
+# Once appends have left a partition this many small folders, the next one writes them as one.
+MAX_SMALL_FOLDERS = 8
 
-_NOTES = "_notes"
-_TIER_MARK = "+"
-_VERSION = "_version"
-_CLEARED = "_cleared"
+_NOTES, _PARTITION = "_notes", "partition"
 
 
 @dataclass(frozen=True)
@@ -47,27 +53,61 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows take the place of all stored rows with the same key. Only they are written, however large the table.
+    """The rows take the place of all stored rows with the same key. Only the partitions of these keys are rewritten.
 
-    ``cleared`` lists further keys whose stored rows go even if no new row has them.
+    ``cleared`` lists further keys whose stored rows go even if no new row has them. If the rows are costly to compute,
+    ``within`` can list all the keys instead, those of the rows included.
     """
 
     rows: DataFrame
     key: Sequence[str]
     cleared: DataFrame | None = None
+    within: DataFrame | None = None
 
 
 Change = Overwrite | Append | Replace
 
 
-@dataclass(frozen=True)
-class _Table:
+class Partition(NamedTuple):
+    """A folder of ``size`` bytes, with rows whose hashed key leaves the remainder ``number`` when divided by ``of``."""
+
+    folder: str
+    number: int
+    of: int
+    size: int
+
+
+class _Table(NamedTuple):
     schema: str
     version: int
-    folders: list[str] = field(default_factory=list)
-    replacements: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    whole_since: int = 0
+    partition_key: str | None
+    partitions: list[Partition]
+
+
+def _partition_number(key: str, of: int) -> Column:
+    # As text, a number hashes alike whatever the width of its type.
+    return F.pmod(F.xxhash64(F.expr(key).cast("string")), of).alias(_PARTITION)
+
+
+def _overlapping(partitions: Sequence[Partition], numbers: Collection[int], of: int) -> list[Partition]:
+    """Those that may hold rows of the given partitions, which are at least as fine as any of them."""
+    wanted = {coarser: {number % coarser for number in numbers} for coarser in {own.of for own in partitions} | {of}}
+    return [own for own in partitions if own.number in wanted[own.of]]
+
+
+def _holding(table: _Table, *keys: DataFrame) -> list[Partition]:
+    """The partitions in which rows with these keys can be."""
+    finest = max((partition.of for partition in table.partitions), default=1)
+    if finest == 1:
+        return table.partitions
+    numbers = union_all(*(rows.select(_partition_number(table.partition_key, finest)) for rows in keys))
+    return _overlapping(table.partitions, [row[0] for row in gather_if_tiny(numbers).distinct().collect()], finest)
+
+
+def _crowded(table: _Table) -> list[Partition]:
+    small = [partition for partition in table.partitions if partition.size < PARTITION_BYTES]
+    folders = Counter((partition.number, partition.of) for partition in small)
+    return [partition for partition in small if folders[partition.number, partition.of] >= MAX_SMALL_FOLDERS]
 
 
 class Warehouse:
@@ -94,9 +134,7 @@ class Warehouse:
             else:
                 step //= 2
         if self.version > known:
-            listing = json.loads(self._versions.read(f"{self.version}.json"))
-            self.notes = listing.pop(_NOTES, {})
-            self._tables = {name: _Table(**table) for name, table in listing.items()}
+            self._tables, self.notes = self._listing(self.version)
 
     @contextmanager
     def exclusive_run(self) -> Iterator[None]:
@@ -113,107 +151,118 @@ class Warehouse:
         """The version in which the named table last changed; 0 if it has not been written."""
         return self._tables[name].version if self.has(name) else 0
 
-    def read(self, name: str) -> DataFrame:
-        """The named table. One with a declared schema is empty until it is written."""
-        if not self.has(name):
-            if name not in SCHEMAS:
-                raise GleaneryError(f"The warehouse at {self.root} has no table {name!r}.")
-            return local_frame(self.spark, [], SCHEMAS[name])
-        table = self._tables[name]
-        if not table.replacements:
-            return self.spark.read.schema(table.schema).parquet(*table.folders)
-        return self._current(table).where(F.isnull(_CLEARED)).drop(_VERSION, _CLEARED)
-
-    def _stored(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        schema = f"{table.schema}, {_VERSION} int, {_CLEARED} boolean"
-        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
-
-    def _current(self, table: _Table) -> DataFrame:
-        """The stored rows and clearings that no later replacement has outdated."""
-        rows = self._stored(table, table.folders + table.replacements)
-        if not table.replacements or len(table.folders + table.replacements) == 1:
-            return rows
-        key = F.struct(*table.key)
-        replaced = self._stored(table, table.replacements).groupBy(key.alias("_key"))
-        is_outdated = (key == F.col("_key")) & (F.zeroifnull(_VERSION) < F.col("_newest"))
-        return join_large(rows, replaced.agg(F.max(_VERSION).alias("_newest")), is_outdated, "left_anti")
+    def read(self, name: str, holding: DataFrame | None = None) -> DataFrame:
+        """The named table. One with a declared schema is empty until it is written.
 
-    def written_since(self, name: str, version: int) -> DataFrame | None:
-        """The current rows, and the bare cleared keys, that came after a version. Older folders are not read.
-
-        None if the whole table has been written since, or never.
+        Given the keys that are sought, only the partitions ``holding`` them are read. These have other rows too.
         """
-        table = self._tables.get(name)
-        if table is None or table.whole_since > version:
-            return None
+        table = self._table(name)
+        return self._scan(table.schema, table.partitions if holding is None else _holding(table, holding))
+
+    def read_changed(self, version: int, *names: str) -> list[DataFrame]:
+        """Of tables with one partition key, the partitions in which any of them has changed after a version."""
+        tables, (earlier, _) = {name: self._table(name) for name in names}, self._listing(version)
+        before = {partition for name in names if name in earlier for partition in earlier[name].partitions}
+        now = {partition for table in tables.values() for partition in table.partitions}
+        finest = max((partition.of for partition in before | now), default=1)
+        numbers = sorted({number for changed in before ^ now for number in range(changed.number, finest, changed.of)})
 
-        def newer(folders: list[str]) -> list[str]:
-            own = {folder: folder.removeprefix(f"{self.root}/{name}/").partition("-")[0] for folder in folders}
-            return [folder for folder, number in own.items() if number.isdigit() and int(number) > version]
+        def rows(table: _Table) -> DataFrame:
+            found = self._scan(table.schema, _overlapping(table.partitions, numbers, finest))
+            if len(numbers) in (0, finest):
+                return found
+            return found.where(_partition_number(table.partition_key, finest).isin(numbers))
 
-        recent = replace(table, folders=newer(table.folders), replacements=newer(table.replacements))
-        return self._current(recent).where(F.col(_VERSION) > version).drop(_VERSION, _CLEARED)
+        return list(map(rows, tables.values()))
 
     def highest_id(self, name: str, column: str) -> int:
-        """The greatest id that the table has held, or 0. It is noted, so the next run reads only what is new."""
-        value, as_of = f"highest {name}.{column}", f"highest {name}.{column} as of"
-        recent = self.written_since(name, self.notes.get(as_of, -1))
-        found = (self.read(name) if recent is None else recent).agg(F.max(column)).first()[0] or 0
-        self.notes |= {value: max(found, self.notes.get(value, 0)), as_of: self.version}
-        return self.notes[value]
+        """The greatest id that the table has held, or 0. It is sought once, and from then on observed in each write."""
+        if (note := f"highest {name}.{column}") not in self.notes:
+            ids = gather_if_tiny(self.read(name))
+            self.notes[note] = (ids.agg(F.max(column)).first()[0] or 0) if self.has(name) else 0
+        return self.notes[note]
 
     def adopt(self, **folders: str) -> None:
-        """Start tables with a declared schema from existing Parquet folders, which are neither copied nor changed."""
+        """Start tables with a declared schema from existing Parquet folders, which are never changed.
+
+        The first upsert into such a table writes a partitioned copy of it.
+        """
         if taken := [name for name in folders if self.has(name)]:
             raise GleaneryError(f"The warehouse at {self.root} has {', '.join(taken)} already.")
-        uris = {name: Folder(self.spark, folder).uri for name, folder in folders.items()}
-        version = self.version + 1
-        self._publish({name: _Table(SCHEMAS[name], version, [uri], whole_since=version) for name, uri in uris.items()})
+
+        def adopted(name: str, folder: Folder) -> _Table:
+            whole = Partition(folder.uri, 0, 1, folder.size())
+            return self._table(name)._replace(version=self.version + 1, partitions=[whole])
+
+        self._publish({name: adopted(name, Folder(self.spark, folder)) for name, folder in folders.items()}, {})
 
     def commit(self, notes: Mapping[str, int] | None = None, /, **changes: Change) -> None:
         """Write the changes to the named tables side by side, then make them and the notes visible at once."""
         written = concurrently(self.spark, *(partial(self._write, name, change) for name, change in changes.items()))
-        self._publish(dict(zip(changes, written)), notes)
+        highest = {note: value for _, observed in written for note, value in observed.items()}
+        self._publish({name: table for name, (table, _) in zip(changes, written)}, {**highest, **(notes or {})})
 
     def compact(self, *names: str) -> None:
-        """Rewrite tables as one folder each, which makes them cheaper to read after many changes."""
+        """Rewrite tables with one folder per partition."""
         with self.exclusive_run():
             self.commit(**{name: Overwrite(self.read(name)) for name in names})
 
-    def _new_folder(self, name: str, tier: int = 0) -> str:
-        return f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}{_TIER_MARK * tier}"
+    def _table(self, name: str) -> _Table:
+        if not self.has(name) and name not in SCHEMAS:
+            raise GleaneryError(f"The warehouse at {self.root} has no table {name!r}.")
+        return self._tables.get(name) or _Table(SCHEMAS[name], 0, PARTITION_KEYS.get(name), [])
+
+    def _scan(self, schema: str, partitions: Sequence[Partition]) -> DataFrame:
+        folders = [partition.folder for partition in partitions]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
 
-    def _write(self, name: str, change: Change) -> _Table:
-        rows, version, folder = change.rows, self.version + 1, self._new_folder(name)
-        schema = rows.schema.toNullable().toDDL()
-        stored = replace(self._tables.get(name, _Table(schema, version)), schema=schema, version=version)
+    def _write(self, name: str, change: Change) -> tuple[_Table, dict[str, int]]:
+        """Write one change. Returns the table as it will be, and the notes on its highest ids."""
+        rows, schema = change.rows, change.rows.schema.toNullable().toDDL()
+        table = self._tables.get(name) or _Table(schema, 0, PARTITION_KEYS.get(name), [])
         match change:
             case Overwrite():
-                table = _Table(schema, version, [folder], whole_since=version)
+                table, rewritten, kept = table._replace(partitions=[]), [], None
             case Append():
-                table = replace(stored, folders=[*stored.folders, folder])
-            case Replace(key=key, cleared=cleared):
-                table = replace(stored, replacements=[*stored.replacements, folder], key=list(key))
-                if cleared is not None:
-                    rows = rows.unionByName(cleared.select(*key, F.lit(True).alias(_CLEARED)), allowMissingColumns=True)
-        rows.withColumn(_VERSION, F.lit(version)).write.parquet(folder)
-        return self._merge_newest(name, table, "replacements" if isinstance(change, Replace) else "folders")
-
-    def _merge_newest(self, name: str, table: _Table, kind: str) -> _Table:
-        """Merge the full tiers of one kind of folders. A folder that began as the whole table is left alone."""
-        folders, spared = getattr(table, kind), int(kind == "folders" and table.whole_since > 0)
-        while len(newest := folders[spared:][-FOLDERS_PER_TIER:]) == FOLDERS_PER_TIER:
-            tier, *other_tiers = {len(folder) - len(folder.rstrip(_TIER_MARK)) for folder in newest}
-            if other_tiers:
-                break
-            folders = [*folders[:-FOLDERS_PER_TIER], self._new_folder(name, tier + 1)]
-            part = _Table(table.schema, table.version, key=table.key, **{kind: newest})
-            self._current(part).write.parquet(folders[-1])
-        return replace(table, **{kind: folders})
-
-    def _publish(self, changed: dict[str, _Table], notes: Mapping[str, int] | None = None) -> None:
-        tables, notes = self._tables | changed, {**self.notes, **(notes or {})}
-        listing = json.dumps({name: asdict(table) for name, table in tables.items()} | {_NOTES: notes}, indent=1)
+                rewritten = _crowded(table)
+                kept = self._scan(schema, rewritten) if rewritten else None
+            case Replace(key=key, cleared=cleared, within=within):
+                table = table._replace(partition_key=table.partition_key or f"struct({', '.join(key)})")
+                going = [some for some in (rows if within is None else within, cleared) if some is not None]
+                rewritten = _holding(table, *going)
+                keys = union_all(*(some.select(*key) for some in going))
+                kept = without_keys(self._scan(schema, rewritten), keys) if rewritten else None
+
+        size = file_bytes(rows) + sum(partition.size for partition in table.partitions)
+        of = min(MAX_PARTITIONS, 1 << (size // PARTITION_BYTES).bit_length()) if table.partition_key else 1
+        written, highest = self._write_partitions(name, rows if kept is None else rows.union(kept), table, of)
+        partitions = sorted({*table.partitions, *written} - {*rewritten})
+        return _Table(schema, self.version + 1, table.partition_key, partitions), highest
+
+    def _write_partitions(self, name: str, rows: DataFrame, table: _Table, of: int) -> tuple[list[Partition], dict]:
+        folder = Folder(self.spark, f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}")
+        if of > 1:
+            # Rebalancing gives a partition few files, and still shares a hot one among tasks.
+            rows = rows.select("*", _partition_number(table.partition_key, of)).hint("rebalance", _PARTITION)
+        ids = {f"highest {name}.{column}": column for column in rows.columns}
+        highest = {note: f"greatest(max({ids[note]}), {value})" for note, value in self.notes.items() if note in ids}
+        rows, observed = observing(rows, **highest)
+        rows.write.parquet(folder.uri, partitionBy=[_PARTITION] if of > 1 else None)
+        if of == 1:
+            return [Partition(folder.uri, 0, 1, folder.size())], observed()
+        sizes = folder.subfolder_sizes().items()
+        return [Partition(uri, int(uri.rpartition("=")[2]), of, size) for uri, size in sizes], observed()
+
+    def _listing(self, version: int) -> tuple[dict[str, _Table], dict[str, int]]:
+        listing = json.loads(self._versions.read(f"{version}.json")) if version > 0 else {}
+        notes, tables = listing.pop(_NOTES, {}), {}
+        for name, fields in listing.items():
+            tables[name] = _Table(**fields | {"partitions": [Partition(*entry) for entry in fields["partitions"]]})
+        return tables, notes
+
+    def _publish(self, changed: dict[str, _Table], notes: Mapping[str, int]) -> None:
+        tables, notes = self._tables | changed, {**self.notes, **notes}
+        listing = json.dumps({name: table._asdict() for name, table in tables.items()} | {_NOTES: notes})
         if not self._versions.publish(f"{self.version + 1}.json", listing):
             raise ConcurrentRunError(f"Another run changed {self.root} meanwhile; this one had no effect.")
         self.version, self._tables, self.notes = self.version + 1, tables, notes

@@ -5,7 +5,7 @@ import pytest
 from gleanery.session import build_session
 from gleanery.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
-from tests.support import event_reader
+from tests.support import event_reader, metric_total
 
 UNREAD_EVENTS = [
     *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "JobStart", "StageSubmitted")),
@@ -49,12 +49,14 @@ def new_events(spark):
 @pytest.fixture
 def shuffled_bytes(new_events):
     """A function that tells how many bytes the test has shuffled."""
+    return lambda: metric_total(new_events(), "shuffle.write.bytesWritten")
 
-    def total() -> int:
-        metrics = (metric for event in new_events() for metric in event.get("Stage Info", {}).get("Accumulables", []))
-        return sum(metric["Value"] for metric in metrics if metric["Name"].endswith("shuffle.write.bytesWritten"))
 
-    return total
+@pytest.fixture
+def tiny_parts(monkeypatch):
+    """Cut even short texts into many parts, and scan these in many spans."""
+    monkeypatch.setattr("gleanery.functions.parts.PART_CHARS", 25)
+    monkeypatch.setattr("gleanery.functions.running.ROWS_PER_SPAN", 3)
 
 
 @pytest.fixture

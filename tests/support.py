@@ -4,6 +4,7 @@ import datetime
 import io
 import json
 import math
+import operator
 import zipfile
 from functools import cache
 from pathlib import Path
@@ -101,3 +102,18 @@ def event_reader(spark):
         return between(*marks[-2:])
 
     return new_events
+
+
+def metric_total(events, name: str) -> int:
+    """The sum of a task metric over the stages that ended in these events."""
+    metrics = (metric for event in events for metric in event.get("Stage Info", {}).get("Accumulables", []))
+    return sum(metric["Value"] for metric in metrics if metric.get("Name", "").endswith(name))
+
+
+def joined_parts(files: DataFrame, *key: str) -> dict:
+    """The whole content of each file, by the values of the key columns."""
+    contents = {}
+    for row in sorted(rows_of(files), key=lambda row: row["part_no"] or 0):
+        own = operator.itemgetter(*key)(row)
+        contents[own] = contents.get(own, b"") + row["content"]
+    return contents

@@ -8,7 +8,7 @@ from gleanery.operators.cleaning.missing_rules import MissingValueRules
 from gleanery.operators.ingestion import archives, payloads
 from gleanery.sources.tables import read_table
 from tests.odd_tables import API_KEY, payload
-from tests.support import assert_same_rows, at, rows_of, table, zipped
+from tests.support import assert_same_rows, at, joined_parts, rows_of, table, zipped
 
 # These members, the broken ones too, are made up for the tests.
 MEMBERS = [
@@ -23,20 +23,31 @@ MEMBERS = [
 ]
 
 
-def test_streamed_members_give_the_cells_and_runs_of_inline_ones(spark, odd_dir, monkeypatch):
+def with_whole_files(runs):
+    """The runs as if their files had no parts."""
+    files = {} if runs.parts is None else joined_parts(runs.parts, "delivery_id", "path")
+    for run in rows_of(runs.rows):
+        if run.pop("part_count"):
+            whole = files[run["delivery_id"], run["processed_path"]].decode()
+            assert whole.startswith(run["content"]) and run["raw_files"][-1]["content"] is None
+            run["content"], run["raw_files"][-1]["content"] = whole, files[run["delivery_id"], run["file_path"]]
+        yield run
+
+
+def test_streamed_members_give_the_cells_and_runs_of_inline_ones(spark, odd_dir, monkeypatch, tiny_parts):
     rows = [
         {"archive_id": -no, "fetched_at": at(no), "dataset_ref": f"o/{no}", "body": zipped({"t.csv": member})}
         for no, member in enumerate(MEMBERS, start=1)
     ]
     landed = read_table(spark, odd_dir, "dataset_archives").unionByName(table(spark, "dataset_archives", rows))
     landed = landed.dropDuplicates(["archive_id"])
-    cells, runs = rows_of(archives.preprocessed_cells(landed)), rows_of(archives.archive_runs(landed).drop("is_long"))
+    cells, runs = rows_of(archives.preprocessed_cells(landed)), list(with_whole_files(archives.archive_runs(landed)))
 
     monkeypatch.setattr("gleanery.sources.archives.MAX_MEMBER_BYTES", 0)
     monkeypatch.setattr("gleanery.functions.batched.CHARS_PER_BATCH", 1000)
     assert_same_rows(rows_of(archives.preprocessed_cells(landed)), cells)
-    streamed = rows_of(archives.archive_runs(landed))
-    assert_same_rows(streamed, runs)
+    streamed = list(with_whole_files(archives.archive_runs(landed)))
+    assert_same_rows([run | {"is_long": False} for run in streamed], runs)
     assert {run["is_long"] for run in streamed if run["status"] == "saved"} == {True}
 
 
@@ -46,11 +57,11 @@ def with_rounded_summaries(runs):
     def rounded(summary):
         return summary and re.sub(r'"(mean|std)":([-\d.E]+)', lambda hit: f"{hit[1]} {float(hit[2]):.9g}", summary)
 
-    return [run | {"summary": rounded(run["summary"])} for run in rows_of(runs)]
+    return [run | {"summary": rounded(run["summary"])} for run in with_whole_files(runs)]
 
 
 @pytest.mark.parametrize("rules", [MissingValueRules(), MissingValueRules(fill_dates=False)], ids=["filled", "parsed"])
-def test_responses_as_rows_give_the_cells_and_runs_of_inline_ones(spark, odd_dir, monkeypatch, rules):
+def test_responses_as_rows_give_the_cells_and_runs_of_inline_ones(spark, odd_dir, monkeypatch, tiny_parts, rules):
     # The key that the first response echoes is made up for the tests.
     bodies = [
         [{"a": 'x,"y"', API_KEY: API_KEY}, {}, {"b": 1, "a": ""}, {"b": 4, API_KEY: API_KEY, "rare": 1}, {}],
@@ -60,8 +71,7 @@ def test_responses_as_rows_give_the_cells_and_runs_of_inline_ones(spark, odd_dir
     landed = read_table(spark, odd_dir, "api_payloads").unionByName(added).dropDuplicates(["payload_id"])
 
     def results():
-        validated = payloads.validate_payloads(payloads.with_keys_apart(landed), rules)
-        runs = payloads.payload_runs(validated, rules, summarize=True)
+        runs = payloads.payload_runs(payloads.with_keys_apart(landed), rules, summarize=True)
         return rows_of(payloads.cleaned_cells(landed, rules)), with_rounded_summaries(runs)
 
     cells, runs = results()

@@ -11,6 +11,7 @@ from tests.naive import analysis, documents, ingestion
 from tests.support import assert_same_rows, duckdb_rows, event_reader, rows_of
 
 QUERIES, STATEMENTS = named_queries(), duckdb_statements()
+STATEMENTS["indexed_search"] = STATEMENTS["search_documents"]
 BRUTE_FORCE = vars(ingestion) | vars(documents) | vars(analysis)
 EXACT = [name for name in QUERIES if name in STATEMENTS or name in BRUTE_FORCE]
 # A cross join, a row-at-a-time Python function, or a window without partitions.

@@ -9,13 +9,14 @@ from gleanery.errors import UnusableTableError
 from gleanery.execution import local_frame
 from gleanery.jobs.ingestion import ingest_dataset_archives, ingest_uploads
 from gleanery.operators.common.ordering import with_line_numbers
+from gleanery.operators.ingestion.pages import page_blocks
 from gleanery.sources.archives import read_first_csv
 from gleanery.sources.charsets import decode_page
 from gleanery.sources.csv_files import read_csv_table, write_csv_table
 from gleanery.sources.csv_text import csv_table, parse_csv, unique_names
 from gleanery.sources.folders import read_archive_folder, read_upload_folder
 from gleanery.sources.html import parsed_page
-from gleanery.sources.responses import parse_records
+from gleanery.sources.record_streams import stream_records
 from gleanery.sources.tables import read_parquet
 from tests.support import assert_same_rows, rows_of, table, values_of, zipped
 
@@ -135,7 +136,7 @@ def test_a_lone_carriage_return_ends_a_row_unless_it_is_quoted():
     ids=["NaN", "too deep", "surrogates", "numbers", "legacy charset", "wrong charset", "unknown charset", "entity"],
 )
 def test_unusual_responses(body, response_format, records):
-    assert parse_records(body, response_format) == records
+    assert list(stream_records(body, response_format)) == records
 
 
 @pytest.mark.parametrize("declared", ["base64", "rot13", "unicode_escape", "idna"])
@@ -163,3 +164,9 @@ def test_a_page_keeps_what_follows_broken_markup(spark, flaw):
     fetches = table(spark, "web_fetches", [{"body": html.encode()}])
     page = fetches.select(parsed_page("body", "content_type", "blocks", "tables")).first()[0]
     assert ([block.text for block in page.blocks], page.tables) == (["aa", "bb"], [[["c"]]])
+
+
+def test_unclosed_blocks_are_recovered_only_if_asked(spark):
+    fetches = table(spark, "web_fetches", [{"body": b"<li>first<li>second</li><p>last"}])
+    found = [values_of(page_blocks(fetches, recover), "text", "block_no") for recover in (False, True)]
+    assert found == [["second"], ["first", "second", "last"]]

@@ -1,7 +1,8 @@
-"""Commits are all or nothing, and runs keep out of each other's way."""
+"""Commits are all or nothing and touch only their own partitions, and runs keep out of each other's way."""
 
 import os
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -23,6 +24,10 @@ def stored(warehouse, name="pairs"):
     return sorted(map(tuple, warehouse.read(name).collect()))
 
 
+def folders(rows):
+    return {path.removeprefix("file://").rpartition("/")[0] for path in rows.inputFiles()}
+
+
 def reopened(warehouse):
     return Warehouse(warehouse.spark, warehouse.root)
 
@@ -107,14 +112,55 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_many_commits_leave_few_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("gleanery.sources.warehouse.FOLDERS_PER_TIER", 2)
+    monkeypatch.setattr("gleanery.sources.warehouse.MAX_SMALL_FOLDERS", 2)
     for no in range(9):
         row = spark.range(no, no + 1).selectExpr("id", "id % 4 AS key")
         warehouse.commit(log=Append(row), latest=Replace(row, ["key"], cleared=row.selectExpr("key + 1 AS key")))
     for name, ids in {"log": list(range(9)), "latest": [6, 7, 8]}.items():
         assert sorted(row.id for row in warehouse.read(name).collect()) == ids
-        assert len({path.rpartition("/")[0] for path in warehouse.read(name).inputFiles()}) == 2
-    assert sorted(row.id for row in warehouse.written_since("log", 6).collect()) == [6, 7, 8]
+        assert len(folders(warehouse.read(name))) <= 2
+
+
+@pytest.fixture
+def partitioned(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("gleanery.sources.warehouse.PARTITION_BYTES", 1)
+    monkeypatch.setattr("gleanery.sources.warehouse.MAX_PARTITIONS", 8)
+    rows = spark.range(200).selectExpr("int(nullif(id, 199)) AS key", "'old' AS value")
+    warehouse.commit(pairs=Replace(rows, ["key"]))
+    return warehouse
+
+
+def test_an_upsert_neither_reads_nor_rewrites_other_partitions(spark, partitioned):
+    new = pairs(spark, (7, "new"), (None, "new"))
+    others = folders(partitioned.read("pairs")) - folders(partitioned.read("pairs", holding=new))
+    contents = {file: file.read_bytes() for folder in others for file in Path(folder).glob("*.parquet")}
+    for file in contents:
+        file.write_bytes(b"deliberately unreadable")
+    partitioned.commit(pairs=Replace(new, ["key"]))
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert len(others) >= 6 and others < folders(partitioned.read("pairs"))
+    assert dict(partitioned.read("pairs").collect()) == dict.fromkeys(range(199), "old") | {7: "new", None: "new"}
+    assert spark.read.parquet(*folders(partitioned.read("pairs"))).count() == 200
+
+
+def test_partitions_split_as_they_are_written(spark, partitioned, monkeypatch):
+    monkeypatch.setattr("gleanery.sources.warehouse.MAX_PARTITIONS", 32)
+    for key in (7, 8, 7):
+        partitioned.commit(pairs=Replace(pairs(spark, (key, "new")), ["key"]))
+    assert 8 < len(folders(partitioned.read("pairs"))) <= 14
+    assert partitioned.read("pairs").count() == 200
+    sought = partitioned.read("pairs", holding=spark.range(7, 9).toDF("key")).collect()
+    assert {(7, "new"), (8, "new")} <= set(map(tuple, sought)) and len(sought) < 30
+
+
+def test_only_the_changed_partitions_are_read_as_changed(spark, partitioned):
+    partitioned.commit(twin=Replace(partitioned.read("pairs"), ["key"]))
+    version, emptied = partitioned.version, partitioned.read("pairs", holding=pairs(spark, (7, "")))
+    assert [rows.count() for rows in partitioned.read_changed(version, "pairs", "twin")] == [0, 0]
+    partitioned.commit(pairs=Replace(emptied.limit(0), ["key"], within=emptied))
+    assert [rows.count() for rows in partitioned.read_changed(version, "pairs", "twin")] == [0, emptied.count()]
 
 
 def test_the_highest_id_is_kept_with_the_next_commit(spark, warehouse):
@@ -122,3 +168,5 @@ def test_the_highest_id_is_kept_with_the_next_commit(spark, warehouse):
     assert warehouse.highest_id("numbers", "id") == 9
     warehouse.commit(numbers=Replace(spark.range(0).select("id"), ["id"], cleared=spark.range(5, 10)))
     assert Warehouse(spark, warehouse.root).highest_id("numbers", "id") == 9
+    warehouse.commit(numbers=Append(spark.range(20, 30)))
+    assert reopened(warehouse).notes["highest numbers.id"] == 29
