@@ -1,7 +1,7 @@
 """The modelling job for every CSV document of the catalog at once.
 
 A document is typed, split and scaled within its own row. Its examples are then spread over the cluster, and the models
-of all documents are fitted together by aggregations. More than two classes are learned as each against the rest.
+of all documents are fitted together. More than two classes are learned as each against the rest.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from gleanery.operators.cleaning.imputation import MISSING
 from gleanery.operators.cleaning.inline import with_median_for_nulls
 from gleanery.operators.modeling import metrics
 from gleanery.operators.modeling.grouped_linear import LINEAR_SCORE, fit_linear_models
-from gleanery.operators.modeling.grouped_trees import TreeSettings, boosted_estimates, forest_estimates
+from gleanery.operators.modeling.grouped_trees import TreeSettings, tree_estimates
 from gleanery.operators.modeling.split import SEED, TRAIN, VALID, VALID_SHARE
 from gleanery.operators.modeling.task import OK, document_tasks
 from gleanery.operators.profiling import roles
@@ -24,8 +24,6 @@ from gleanery.operators.profiling.documents import classify_inline_columns
 NO_FEATURES = "No column is left to predict the target from."
 NO_FIT = "The numbers are too large for the model, or its fit has no optimum."
 
-# Trees may split a feature at this many places.
-FEATURE_BINS = 64
 # Examples stay together in blocks, whose sums are complete before a shuffle, but a large table has many blocks.
 ROWS_KEPT_TOGETHER = 2_000
 
@@ -82,22 +80,29 @@ def document_examples(documents: DataFrame) -> DataFrame:
     def is_feature(column: Column) -> Column:
         return roles.is_usable(column["role"]) & (column["stats"]["position"] != F.col("target.stats.position"))
 
+    class_size = "bigint(size(filter(labels, label -> label = no)))"
+    described = {
+        "feature_columns": F.col("table.name"),
+        "feature_kinds": F.expr(f"transform(table, c -> nvl2(c.numbers, '{roles.NUMERIC}', '{roles.CATEGORICAL}'))"),
+        "class_sizes": F.expr(f"transform(classes, (name, no) -> struct(name AS class, {class_size} AS row_count))"),
+    }
     return (
         tasks.withColumn("classes", F.when(has_classes, classes))
         .withColumn("labels", F.when(has_classes, codes.cast("array<double>")).otherwise(numbers))
         .withColumn("is_training", _is_training())
-        .withColumn("features", F.transform(F.filter("table", is_feature), _feature_values))
-        .select("document_id", "target_column", "task", "is_imbalanced", "classes", "features", "labels", "is_training")
+        .withColumn("table", F.filter("table", is_feature))
+        .withColumns({"features": F.transform("table", _feature_values), **described})
+        .select("document_id", *metrics.RUN_COLUMNS, "classes", "features", "labels", "is_training")
     )
 
 
-def _bins(values: Column) -> Column:
-    """Each value's place among the distinct ones, scaled down to at most ``FEATURE_BINS`` places."""
-    scaled = f"transform(codes, code -> int(code * least(1, {FEATURE_BINS} / (top + 1))))"
+def _bins(values: Column, count: int) -> Column:
+    """Each value's place among the distinct ones, scaled down to at most ``count`` places."""
+    scaled = f"transform(codes, code -> int(code * least(1, {count} / (top + 1))))"
     return arrays.bind(arrays.sorted_codes(values), f"codes -> {arrays.let('top', 'array_max(codes)', scaled)}")
 
 
-def _example_rows(examples: DataFrame) -> DataFrame:
+def _example_rows(examples: DataFrame, feature_bins: int) -> DataFrame:
     """A row per example and ``group``: a document with the ``output`` to learn, which is a class or else 0."""
     is_finite = "forall(flatten(array_append(features, labels)), x -> abs(x) < 1e150)"
     cells = F.arrays_zip(
@@ -105,7 +110,7 @@ def _example_rows(examples: DataFrame) -> DataFrame:
         "is_training",
         "labels",
         transpose(F.col("features")),
-        transpose(F.transform("features", _bins)),
+        transpose(F.transform("features", lambda values: _bins(values, feature_bins))),
     )
     rows = examples.where(f"size(features) > 0 AND {is_finite}").select(
         "document_id", "classes", F.inline(cells).alias("row", "is_training", "label", "x", "bins")
@@ -131,14 +136,13 @@ def predict_examples(examples: DataFrame, trees: TreeSettings = TreeSettings())
 
     With two classes, the ``estimate`` is the probability of the second.
     """
-    rows = materialize(_example_rows(examples).repartition("group", F.expr(f"row DIV {ROWS_KEPT_TOGETHER}")))
-    learners = {
-        "linear": lambda: _linear_estimates(rows),
-        "forest": lambda: forest_estimates(rows, trees),
-        "boosted": lambda: boosted_estimates(rows, trees),
-    }
-    found = concurrently(rows.sparkSession, *learners.values())
-    estimates = union_all(*(own.withColumn("model", F.lit(name)) for name, own in zip(learners, found)))
+    rows = _example_rows(examples, trees.feature_bins)
+    rows = materialize(rows.repartition("group", F.expr(f"row DIV {ROWS_KEPT_TOGETHER}")))
+    linear, ensembles = concurrently(
+        rows.sparkSession, lambda: _linear_estimates(rows), lambda: materialize(tree_estimates(rows, trees))
+    )
+    ensembles = ensembles.unpivot(["group", "row"], ["forest", "boosted"], "model", "estimate")
+    estimates = union_all(linear.withColumn("model", F.lit("linear")), ensembles)
     by_example = estimates.join(rows, ["group", "row"]).groupBy(
         F.col("group.document_id").alias("document_id"), "model", "row", "is_training", "is_logistic", "label"
     )
@@ -163,7 +167,6 @@ def compare_document_models(documents: DataFrame, trees: TreeSettings = TreeSett
     judged = union_all(judged, metrics.regression_metrics(scored.where("classes IS NULL"), keys))
 
     names = "if(size(features) > 0, array(if(classes IS NULL, 'linear', 'logistic'), 'forest', 'boosted'), null)"
-    described = "document_id", "target_column", "task", "is_imbalanced"
-    models = examples.selectExpr(*described, f"explode_outer({names}) AS model")
+    models = examples.selectExpr("document_id", *metrics.RUN_COLUMNS, f"explode_outer({names}) AS model")
     error = F.when(F.isnull("model"), NO_FEATURES).when(F.isnull("valid_score"), NO_FIT)
     return metrics.leaderboard(models.join(judged, keys, "left").withColumn("error", error), ["document_id"])

@@ -27,7 +27,7 @@ def odds_ratios(table: DataFrame, outcome: str, features: Sequence[str]) -> Data
     """One row per feature from an unpenalised logistic model of their z-scores, ranked by Wald probability.
 
     Only complete rows count. There are no rows if they are too few or of one class, or if the fit has no optimum. A
-    constant feature is left out of the fit: it has an odds ratio and a probability of 1, and no standard error.
+    constant feature is left out of the fit: it has an odds ratio and a probability of 1, and a standard error of 0.
     """
     slots = [f"x{no}" for no in range(len(features))]
     values = (f"double({quoted(name)}) AS {slot}" for name, slot in zip(features, slots))
@@ -37,13 +37,13 @@ def odds_ratios(table: DataFrame, outcome: str, features: Sequence[str]) -> Data
     return local_frame(table.sparkSession, (finding | {"rank": rank} for rank, finding in ranked), _SCHEMA)
 
 
-def _estimates(rows: DataFrame, slots: list[str]) -> list[tuple[float, float | None]]:
+def _estimates(rows: DataFrame, slots: list[str]) -> list[tuple[float, float]]:
     """The coefficient and standard error of each feature, or nothing if there is no unique optimum."""
     moments = (f"struct(avg({x}) AS mean, stddev_pop({x}) AS scale, min({x}) = max({x}) AS is_constant)" for x in slots)
     count, has_both_classes, *spreads = rows.selectExpr("count(*)", "min(label) < max(label)", *moments).first()
     if count < MIN_ROWS or not has_both_classes:
         return []
-    estimates = dict.fromkeys(slots, (0.0, None))
+    estimates = dict.fromkeys(slots, (0.0, 0.0))
     varying = {slot: spread for slot, spread in zip(slots, spreads) if not spread.is_constant}
     if not varying:
         return list(estimates.values())
@@ -65,7 +65,7 @@ def wald_probability(coefficient: float, std_error: float | None) -> float:
     return math.erfc(abs(coefficient / std_error) / math.sqrt(2)) if coefficient else 1.0
 
 
-def _finding(feature: str, coefficient: float, std_error: float | None) -> dict:
+def _finding(feature: str, coefficient: float, std_error: float) -> dict:
     p_value = wald_probability(coefficient, std_error)
     return {
         "feature": feature,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.execution import new_folder, spread
+from gleanery.execution import local_frame, new_folder, spread
 from gleanery.functions.columns import ROW_ID, other_columns
 from gleanery.jobs import modeling, tables
 from gleanery.operators.modeling import estimators, metrics, odds, task
@@ -82,6 +82,16 @@ def boosted_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimators.boosted_classification(Examples.of(features, has_classes=True)).drop("probability")
 
 
+def second_order_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subscriber's probability of leaving by boosted trees, with the leaf of each. It takes both outcomes."""
+    features = _churn_features(spark, data_dir).split(stratify=True)
+    nobody = local_frame(spark, [], "row_id bigint, split string, label int, leaves array<int>, probability double")
+    if features.training_rows.select("churn").distinct().count() < 2:
+        return nobody
+    examples = Examples.of(features.encode().standardize(), has_classes=True)
+    return estimators.boosted_classification(examples, with_leaves=True).select(nobody.columns)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which skies a multinomial logistic model confuses on validation rows."""
     features = _weather_features(spark, data_dir, "sky").split(stratify=True).encode().standardize()
@@ -119,6 +129,18 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare three models of heart disease, and read the run back from the log with the winner's confusion matrix."""
+    warehouse, exams = new_warehouse(spark, data_dir), read_table(spark, data_dir, "heart_exams")
+    modeling.model_table(warehouse, Features.by_role(exams, "heartdisease"), "heart_exams")
+    return metrics.run_report(warehouse.read("model_results")).selectExpr(
+        *("actual", "predicted", "row_count", "class_rows", "train_rows", "valid_rows"),
+        *("feature_columns", "feature_kinds", "is_imbalanced"),
+        *(f"scores['{model}'] AS {model}_f1" for model in ("logistic", "forest", "boosted")),
+        "best_model",
+    )
+
+
 def model_csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best of three models, with all metrics, for every CSV document that can be modelled."""
     return modeling.model_csv_documents(new_warehouse(spark, data_dir, "library_docs")).drop("dataset")

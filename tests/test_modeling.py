@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import UnusableTableError
 from gleanery.execution import local_frame
-from gleanery.jobs.modeling import model_csv_documents
+from gleanery.jobs.modeling import model_csv_documents, model_table
 from gleanery.operators.modeling import estimators, metrics
 from gleanery.operators.modeling.comparison import compare_models
 from gleanery.operators.modeling.documents import document_examples, predict_examples
@@ -29,6 +29,7 @@ from tests.support import rows_of, values_of
 QUERIES = (
     *("boosted_classification", "boosted_regression", "compare_regressors", "compare_classifiers", "random_forest"),
     *("confusion_matrix", "linear_regression", "logistic_regression", "standardize_features", "split_train_valid"),
+    *("second_order_boosting", "model_run_report"),
 )
 
 
@@ -160,6 +161,41 @@ def test_leaderboards(result):
     assert classifiers.band.tolist() == ["high" if f1 >= 0.8 else "medium" for f1 in classifiers.valid_f1]
 
 
+def test_boosted_probabilities_follow_from_the_leaves(result):
+    scored, scaled = result("second_order_boosting"), result("standardize_features")
+    assert scored[["row_id", "split"]].equals(scaled[["row_id", "split"]])
+    training, labels = (scored.split == "train").to_numpy(), scored.label.to_numpy()
+    log_odds = np.full(len(labels), math.log(labels[training].mean() / (1 - labels[training].mean())))
+    for leaves in np.stack(scored.leaves, axis=1):
+        chances = 1 / (1 + np.exp(-log_odds))
+        errors = np.bincount(leaves, training * (chances - labels))
+        curvatures = np.bincount(leaves, training * chances * (1 - chances))
+        assert leaves.max() < 16 and curvatures[leaves].min() >= 1
+        log_odds -= 0.3 * (errors / (curvatures + 1))[leaves]
+    np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-log_odds)), atol=1e-7)
+    assert len(scored.leaves[0]) == 80 and auc(labels[~training] == 1, scored.probability[~training]) >= 0.7
+
+
+def test_the_run_report_yields_the_winners_score(result):
+    report = result("model_run_report")
+    run, cells = report.iloc[0], report.loc[report.index.repeat(report.row_count)]
+    scores = {model: run[f"{model}_f1"] for model in ("boosted", "forest", "logistic")}
+    assert len(report) == 4 and len(cells) == run.valid_rows
+    assert report.class_rows.sum() == 2 * (run.train_rows + run.valid_rows)
+    assert run.best_model == max(scores, key=scores.get)
+    assert round(macro_f1(cells.actual, cells.predicted), 4) == scores[run.best_model] >= 0.78
+    assert list(zip(run.feature_columns, run.feature_kinds))[:2] == [("age", "numeric"), ("sex", "categorical")]
+
+
+def test_a_regression_run_is_logged_without_classes(spark, warehouse):
+    rows = spark.range(99).selectExpr("id AS row_id", "id % 13 AS x", "chr(97 + id % 2) AS kind", "id % 26 AS price")
+    model_table(warehouse, Features.of_all_columns(rows, "price"), "prices", forest_depth=2)
+    (run,) = warehouse.read("model_results").collect()
+    assert (run.feature_columns, run.feature_kinds) == (["x", "kind"], ["numeric", "categorical"])
+    assert run.task == "regression"
+    assert run.class_sizes is run.confusion is None and len(json.loads(run.metrics_json)) == 3
+
+
 def test_classification_metrics_by_hand(spark):
     rows = [
         ("two", 1, 1, 0.9),
@@ -237,7 +273,7 @@ def test_no_odds_without_an_optimum(spark, rows, outcome, second):
 def test_a_constant_feature_leaves_the_odds_of_the_others_alone(spark):
     table = spark.range(60).selectExpr("int(id % 3 = 0 OR id > 40) AS y", "id AS a", "7 AS b")
     alone, beside = (rows_of(odds_ratios(table, "y", names).orderBy("rank")) for names in (["a"], ["b", "a"]))
-    assert beside[0] == alone[0] and (beside[1]["odds_ratio"], beside[1]["p_value"]) == (1, 1)
+    assert beside[0] == alone[0] and [beside[1][name] for name in ("odds_ratio", "p_value", "std_error")] == [1, 1, 0]
 
 
 def test_document_models_learn_a_planted_signal_from_training_rows_only(spark):
@@ -304,4 +340,6 @@ def test_every_accepted_document_is_logged_with_its_best_model(spark, odd_dir):
     prices = results["price"]
     assert (prices.best_model, prices.primary_metric, prices.valid_score) == ("linear", "r2", 1)
     assert [model["roc_auc"] for model in json.loads(results["Churn"].metrics_json)] == [1, 1, 1]
+    churn = results["Churn"]
+    assert sum(cell.row_count for cell in churn.confusion) == math.ceil(0.3 * sum(dict(churn.class_sizes).values()))
     assert results["flag"].best_model is None and "No column is left" in results["flag"].metrics_json
