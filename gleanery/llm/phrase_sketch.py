@@ -10,11 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gleanery.execution import input_bytes, stage
 from gleanery.llm.batches import per_slice, sliced, whole_text
+from gleanery.llm.key_filter import key_filter, may_hold
 from gleanery.llm.ragged import from_lists, runs, sums, to_lists
 from gleanery.llm.words import Words, mix, split_words, utf8, window_hashes
 
@@ -22,9 +23,6 @@ PIECE_ENDS = ".,;:!?\n\v\f\r"
 WORD_ENDS = " \t"
 SKETCHED_WORDS = 3
 
-# The filter that travels to the tasks never exceeds 32 MB. A fuller one pads fewer windows, never a wrong one.
-MAX_FILTER_BITS = 1 << 28
-FILTER_BITS_PER_KEY = 32
 PENDING_KEYS = 4_000_000
 INPUT_BYTES_PER_RANGE = 2 << 20
 
@@ -64,8 +62,8 @@ def _packed_counts(low_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield packed(pending)
 
 
-def _frequent_key_filter(docs: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap with a bit set for every key that the texts hold at least ``min_count`` times."""
+def _frequent_key_filter(docs: DataFrame, min_count: int) -> Broadcast:
+    """A filter that passes every key that the texts hold at least ``min_count`` times."""
 
     def frequent_in_range(packed: pa.Table) -> pa.Table:
         keys, counts = (from_lists(packed[name].combine_chunks())[0].astype(np.int64) for name in ("keys", "counts"))
@@ -77,23 +75,16 @@ def _frequent_key_filter(docs: DataFrame, min_count: int) -> np.ndarray:
     range_bits = min(_MOST_RANGE_BITS, max(_FEWEST_RANGE_BITS, ranges.bit_length()))
     fields = "start long, keys array<int>, counts array<int>"
     packed = docs.select(whole_text().alias("text")).mapInArrow(partial(_packed_counts, _KEY_BITS - range_bits), fields)
-    frequent = stage(packed.groupBy("start").applyInArrow(frequent_in_range, "key long"))
+    return key_filter(stage(packed.groupBy("start").applyInArrow(frequent_in_range, "key long")))
 
-    bits = min(MAX_FILTER_BITS, 64 << (frequent.count() * FILTER_BITS_PER_KEY // 64).bit_length())
-    filled = frequent.groupBy(F.expr(f"int(key % {bits} DIV 64) AS place"))
-    filled = filled.agg(F.expr("bit_or(shiftleft(1L, int(key % 64))) AS bits")).toArrow()
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
 
-
-def _reaches(texts: pa.Array, bitmap: np.ndarray, max_words: int) -> tuple[pa.Array, pa.Array]:
+def _reaches(texts: pa.Array, bitmap: Broadcast, max_words: int) -> tuple[pa.Array, pa.Array]:
     words, remaining, keys = _keyed_words(texts)
     reaches, may_be_frequent = np.zeros(len(remaining), np.int16), np.ones(len(remaining), bool)
     for width in range(1, max_words + 1):
         may_be_frequent = may_be_frequent & np.roll(may_be_frequent, -1) & (remaining >= width)
         for own in keys[width - 1 : width]:
-            may_be_frequent &= (bitmap[(own >> 6) & (len(bitmap) - 1)] >> (own & 63)) & 1 == 1
+            may_be_frequent &= may_hold(bitmap, own)
         reaches += may_be_frequent
     return to_lists(words.values, words.offsets), to_lists(reaches, words.offsets)
 
@@ -104,6 +95,6 @@ def words_with_reach(docs: DataFrame, min_count: int, max_words: int) -> Column:
     No phrase that ``docs`` hold ``min_count`` times is longer than the reach of its first word. A reach is at most
     ``max_words``, and ends at the latest at punctuation or a line end.
     """
-    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_key_filter(docs, min_count))
+    bitmap = _frequent_key_filter(docs, min_count)
     fields = "words array<string>, reaches array<smallint>"
-    return per_slice(lambda texts: _reaches(texts, bitmap.value, max_words), fields, whole_text())
+    return per_slice(lambda texts: _reaches(texts, bitmap, max_words), fields, whole_text())

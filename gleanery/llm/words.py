@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from gleanery.llm.ragged import offsets_of, ranges, runs
+from gleanery.llm.ragged import offsets_of, ranges, runs, to_lists
 
 SPACE = r"\x20\x09-\x0D"
 
@@ -47,6 +48,10 @@ class Words(NamedTuple):
         counts = np.maximum(np.diff(self.offsets) - width + 1, 0)
         return ranges(self.offsets[:-1], counts), offsets_of(counts)
 
+    def joined(self, firsts: np.ndarray, counts: np.ndarray, separator: str) -> pa.Array:
+        """For each of the given words, the text of as many words as are counted from it on."""
+        return pc.binary_join(to_lists(self.values.take(ranges(firsts, counts)), offsets_of(counts)), separator)
+
 
 def split_words(texts: pa.Array, separators: str = SPACE) -> Words:
     """Split at ``separators``, the inside of a character class that lists ASCII characters only."""

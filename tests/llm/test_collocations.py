@@ -68,7 +68,7 @@ def test_collocations_whatever_other_columns_there_are(spark, rows, settings):
 
 @pytest.mark.parametrize("filter_bits", [64, 1 << 28])
 def test_counts_do_not_depend_on_how_full_the_filter_is(spark, rows, monkeypatch, filter_bits):
-    monkeypatch.setattr("gleanery.llm.phrase_sketch.MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr("gleanery.llm.key_filter.MAX_FILTER_BITS", filter_bits)
     found = count_phrases(documents(spark, rows), FEW).collect()
     assert {(row.lang, row.phrase): row["count"] for row in found} == {
         (lang, " ".join(words)): count for (lang, words), count in counted(rows, FEW).items()
