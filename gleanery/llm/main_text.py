@@ -2,7 +2,8 @@
 
 Once the markup is gone, a page is a column of lines. Summing their lengths over a sliding window gives a curve that
 stays near zero over menus and layout and rises over prose. The main text lies between a surge of that curve and the
-dive that follows it. Pages are handled row by row, without a shuffle.
+dive that follows it. The curve is taken over the whole page, and tags only say which of its surges belong together.
+Pages are handled row by row, without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -15,87 +16,116 @@ from gleanery.functions.batched import per_row
 from gleanery.llm.batches import unused_name, whole_text
 from gleanery.llm.markup import strip_markup
 
-LINES = "array<struct<text: string, own_chars: int, prominence: int>>"
+LINES = "array<struct<text: string, own_chars: int, unit: int, holder: int, is_headline: boolean>>"
 
 
 @dataclass(frozen=True)
 class LineBlocks:
     """How to read the curve.
 
-    A block is ``window`` consecutive lines. A rise counts as a surge if a block reaches ``surge_chars`` characters, or
-    the highest value of a page with less text, and it dives at the first empty block. Link text does not count. Every
-    surge is kept, except on a page that marks an article or a main part: there text outside it counts only
-    ``outside_weight`` times, and a surge that lies wholly outside needs ``min_share`` of the page's largest rise.
+    A block is ``window`` consecutive lines, whose link text does not count. A rise is a surge if a block reaches
+    ``surge_chars`` characters, or the highest value of a shorter text, and it dives at the first empty block.
+
+    Text in an ``article``, text in ``main`` and other text compete by their length, which counts ``headline_weight``
+    times with the page's headline and ``mark_weight`` times for the first that is marked. The winner's surges are kept,
+    and so are those of a text ``dominance`` times as long, so no tag can erase the page's main rise. A surge brings
+    along the lower rises under the same headline.
     """
 
     window: int = 2
-    surge_chars: int = 80
-    min_share: float = 0.25
-    outside_weight: float = 0.05
+    surge_chars: int = 200
+    headline_weight: float = 8.0
+    mark_weight: float = 2.5
+    dominance: float = 4.0
 
 
 def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _top_prominence(lines: Column) -> Column:
-    return F.zeroifnull(F.array_max(F.filter(lines, lambda line: line["own_chars"] > 0)["prominence"]))
-
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
-def _lengths(lines: Column, settings: LineBlocks) -> Column:
-    def length(line: Column, top: Column) -> Column:
-        # An article is all of a piece, so even a line of it that is blank or only a link keeps the curve from diving.
-        inside = F.greatest(line["own_chars"], (top > 0).cast("int"))
-        return F.when(line["prominence"] < top, line["own_chars"] * settings.outside_weight).otherwise(inside)
 
-    return bind(_top_prominence(lines), lambda bound: F.transform(lines, lambda line: length(line, bound)))
+def _blocks(lines: Column, window: int) -> Column:
+    """Block n ends with line n, so a rise starts at its first line and lasts ``window - 1`` blocks beyond its last."""
+    padded = F.concat(F.array_repeat(F.lit(0), window - 1), lines["own_chars"])
+    return bind(padded, lambda lengths: F.transform(lengths, lambda _, at: _total(F.slice(lengths, at + 1, window))))
 
 
-def _rises(blocks: Column) -> Column:
-    """Each stretch of non-empty blocks: its ``first`` and ``last`` block, its ``peak`` and its ``mass``."""
+def _rises(lines: Column, blocks: Column, window: int) -> Column:
+    """Each stretch of non-empty blocks: its ``first`` line, their ``count``, its ``peak``, ``mass`` and place."""
 
     def edges(step: int) -> Column:
         return F.filter(indexes(blocks), lambda at: (blocks[at] > 0) & (F.zeroifnull(F.get(blocks, at + step)) == 0))
 
     def rise(first: Column, last: Column) -> Column:
-        own = F.slice(blocks, first + 1, last - first + 1)
-        sizes = F.array_max(own).alias("peak"), _total(own).alias("mass")
-        return F.struct(first.alias("first"), last.alias("last"), *sizes)
+        count = last - first + 2 - window
+        own = F.slice(lines, first + 1, count)
+        return F.struct(
+            first.alias("first"),
+            count.alias("count"),
+            F.array_max(F.slice(blocks, first + 1, last - first + 1)).alias("peak"),
+            _total(own["own_chars"]).alias("mass"),
+            lines[first]["unit"].alias("unit"),
+            F.array_max(own["holder"]).alias("holder"),
+            F.array_max(own["is_headline"]).alias("has_headline"),
+        )
 
     return F.zip_with(edges(-1), edges(1), rise)
 
 
-def _surges(rises: Column, lines: Column, settings: LineBlocks) -> Column:
-    sizes = F.transform(rises, lambda rise: F.struct(rise["mass"].alias("mass"), rise["peak"].alias("peak")))
-    largest = F.array_max(sizes)
+def _main_rises(rises: Column, settings: LineBlocks) -> Column:
+    """The rises of the unit that wins, and of any that dominates it."""
+    first_marked = F.get(F.array_remove(rises["unit"], 0), 0)
 
-    def is_surge(rise: Column, page: Column) -> Column:
-        main, own = page["main"], F.slice(lines, rise["first"] + 1, rise["last"] - rise["first"] + 2 - settings.window)
-        is_high = rise["peak"] >= F.least(main["peak"], F.lit(settings.surge_chars))
-        is_inside = F.exists(own, lambda line: (line["own_chars"] > 0) & (line["prominence"] >= page["top"]))
-        return is_high & ((rise["mass"] >= settings.min_share * main["mass"]) | is_inside)
+    def rated(unit: Column, place: Column) -> Column:
+        own = F.filter(rises, lambda rise: rise["unit"] == unit)
+        for_headline = F.when(F.array_max(own["has_headline"]), settings.headline_weight).otherwise(1.0)
+        for_mark, mass = F.when(unit == first_marked, settings.mark_weight).otherwise(1.0), _total(own["mass"])
+        return F.struct(mass * for_headline * for_mark, -place, mass.alias("mass"), unit.alias("unit"))
 
-    measures = F.struct(largest.alias("main"), _top_prominence(lines).alias("top"))
-    return bind(measures, lambda page: F.filter(rises, lambda rise: is_surge(rise, page)))
+    def leading(units: Column) -> Column:
+        best = F.array_max(units)
+        return F.filter(units, lambda own: (own == best) | (own["mass"] >= settings.dominance * best["mass"]))["unit"]
 
+    kept = bind(F.transform(F.array_distinct(rises["unit"]), rated), leading)
+    return bind(kept, lambda units: F.filter(rises, lambda rise: F.array_contains(units, rise["unit"])))
 
-def _main_lines(lines: Column, settings: LineBlocks) -> Column:
-    """Block n ends with line n, so a rise starts at its first line and lasts ``window - 1`` blocks beyond its last."""
-    window, padding = settings.window, F.array_repeat(F.lit(0.0), settings.window - 1)
-    blocks = bind(
-        F.concat(padding, _lengths(lines, settings)),
-        lambda lengths: F.transform(lengths, lambda _, at: _total(F.slice(lengths, at + 1, window))),
-    )
-    surges = bind(bind(blocks, _rises), lambda rises: _surges(rises, lines, settings))
-    kept = F.transform(surges, lambda own: F.slice(lines, own["first"] + 1, own["last"] - own["first"] + 2 - window))
+
+def _marked_surges(rises: Column, surge_chars: int) -> Column:
+    """Add ``is_surge``. A headline by itself shares the fate of the text that follows it."""
+
+    def marked(rise: Column, following: Column, height: Column) -> Column:
+        heads_a_surge = rise["has_headline"] & ~following["has_headline"] & (following["peak"] >= height)
+        return rise.withField("is_surge", (rise["peak"] >= height) | heads_a_surge.eqNullSafe(True))
+
+    height = F.least(F.array_max(rises["peak"]), F.lit(surge_chars))
+    return bind(height, lambda own: F.transform(rises, lambda rise, no: marked(rise, F.get(rises, no + 1), own)))
+
+
+def _between_surges_and_dives(lines: Column, rises: Column) -> Column:
+    def stretch(rise: Column, following: Column, holders: Column) -> Column:
+        is_held = F.array_contains(holders, rise["holder"])
+        goes_on = is_held & (following["holder"] == rise["holder"])
+        count = F.when(goes_on, following["first"] - rise["first"]).when(rise["is_surge"] | is_held, rise["count"])
+        own = F.slice(lines, rise["first"] + 1, count.otherwise(0))
+        return F.filter(own, lambda line: line["unit"] == rise["unit"])
+
+    holders = F.array_remove(F.array_distinct(F.filter(rises, lambda rise: rise["is_surge"])["holder"]), 0)
+    kept = bind(holders, lambda own: F.transform(rises, lambda rise, no: stretch(rise, F.get(rises, no + 1), own)))
     return F.array_remove(F.flatten(kept)["text"], "")
 
 
+def _main_lines(lines: Column, settings: LineBlocks) -> Column:
+    rises = bind(_blocks(lines, settings.window), lambda blocks: _rises(lines, blocks, settings.window))
+    rises = bind(rises, lambda own: _main_rises(own, settings))
+    rises = bind(rises, lambda own: _marked_surges(own, settings.surge_chars))
+    return bind(rises, lambda own: _between_surges_and_dives(lines, own))
+
+
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:
     """Add ``text``, the main text of the whole ``html``, and its length ``n_chars``, replacing any such columns.
 
     Character references are decoded, the white space in a block becomes single spaces, and blocks are joined by line
-    breaks. Null or empty HTML, or a page of nothing but furniture, gives an empty text. Rows do not affect each other.
+    breaks. Null or empty HTML, or a page of nothing but furniture, gives an empty text. A page of any length is read
+    whole, rows do not affect each other, and an empty table gives no rows. Of equally good texts the first is taken.
     """
     lines = unused_name()
     stripped = pages.withColumn(lines, per_row(strip_markup, LINES, whole_text("html")))

@@ -16,7 +16,7 @@ BLOCKS = LAYOUT | set(
     """address blockquote br caption center dd details dialog dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6
     hgroup hr li menu ol p pre summary table tbody td tfoot th thead tr ul""".split()
 )
-PROMINENCE = {"main": 1, "article": 2}
+UNITS = {"main", "article"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 FURNITURE = set("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
 
@@ -28,8 +28,15 @@ FURNITURE_WORDS = set(
     sponsored subscribe toolbar topbar widget""".split()
 )
 
-# The least prose that, together with a headline, shows supposed furniture to be a wrapper of the article.
-MIN_WRAPPED_CHARS = 200
+# Those that also begin ordinary subjects, as in ``social-history``. They only count before a word for a page's parts.
+SUBJECT_WORDS = set("advertising alert consent copyright navigation related share sharing social sponsored".split())
+PART_WORDS = set(
+    """area article articles bar block box btn button buttons container content icon icons item items link links list
+    media message news panel post posts products section slot stories text tools wrap wrapper""".split()
+)
+WRAPPER_WORDS = set("article content entry layout main page post".split())
+# Supposed furniture wraps the article if it has this many times the prose of the rest.
+WRAPPER_DOMINANCE = 3
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -41,14 +48,21 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # Classes such as ``has-sidebar`` or ``tag-social`` describe the content instead of naming the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)-\S*")
+_NOTICE = re.compile(r"(?i)cookie|©|\(c\)|rights reserved|privacy policy")
 
 
 class Line(NamedTuple):
-    """A block of text, how many of its characters are not link text, and the ``PROMINENCE`` of its place."""
+    """A block of text, how many of its characters are not link text, and its place.
+
+    ``unit`` adds 1 for each ``main`` and 2 for each ``article`` around it.
+    ``holder`` numbers the element that holds its headline or article, if any.
+    """
 
     text: str = ""
     own_chars: int = 0
-    prominence: int = 0
+    unit: int = 0
+    holder: int = 0
+    is_headline: bool = False
 
 
 @dataclass(eq=False)
@@ -58,7 +72,9 @@ class _Region:
     place: int = -1
     outer_place: int = -1
     may_be_content: bool = True
+    may_be_wrapper: bool = False
     has_headline: bool = False
+    has_paragraph: bool = False
     has_marked_prose: bool = False
     prose_chars: int = 0
 
@@ -67,11 +83,26 @@ class _Element(NamedTuple):
     region: _Region
     tag: str = ""
     attributes: str = ""
-    prominence: int = 0
+    unit: int = 0
     in_heading: bool = False
     in_link: bool = False
 
 
+def _is_prose(text: str) -> bool:
+    return bool(text) and not _NOTICE.search(text)
+
+
+def _words(name: str) -> list[str]:
+    return list(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", name)))
+
+
+def _names_furniture(name: str) -> bool:
+    words = _words(name)
+    if words and words[0] in SUBJECT_WORDS and not PART_WORDS.issuperset(words[1:]):
+        del words[0]
+    return not FURNITURE_WORDS.isdisjoint(words)
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE:
         return not (tag == "header" and in_article)
@@ -83,8 +114,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     # The id of a heading repeats its words, and the class of an inline element only styles it.
     names = () if tag not in BLOCKS else ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     marks = _MODIFIER.sub("", " ".join(values.get(name, "") for name in names))
-    words = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", marks)))
-    return not words.isdisjoint(FURNITURE_WORDS) or ("header" in marks.split() and not in_article)
+    return any(map(_names_furniture, marks.split())) or ("header" in marks.split() and not in_article)
 
 
 class _Page:
@@ -95,12 +125,15 @@ class _Page:
         self._content, self._furniture, self._spared = _Region(), {}, spared
         self._open, self._depths = [_Element(self._content)], Counter()
         self._layout_marks: dict[int, _Element] = {}
+        # The depth and number of each open holder, and the depths of the open elements that could become one.
+        self._holders, self._layouts = [(0, 0)], [0]
 
     def add_text(self, raw: str) -> None:
         element = self._open[-1]
         if not (element.in_link or element.in_heading) and (prose := raw.strip()):
             element.region.prose_chars += len(prose)
-            element.region.has_marked_prose |= element.prominence > 0
+            element.region.has_marked_prose |= element.unit > 0
+            element.region.has_paragraph |= self._depths["p"] > 0
         if raw and element.region is self._content:
             self._pieces.append(html.unescape(without_huge_references(raw)))
             if element.in_heading or not element.in_link:
@@ -108,26 +141,39 @@ class _Page:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._own_chars, self._open[-1].prominence))
+            if self._goes_on_in_its_like() and _is_prose(text) and text.rstrip("\"'”’)").endswith(tuple(".!?。")):
+                self.lines.pop()
+            place = self._open[-1].unit, self._holders[-1][1]
+            self.lines.append(Line(text, self._own_chars, *place, is_headline=self._depths["h1"] > 0))
         self._pieces, self._own_chars = [], 0
 
     def _mark_layout(self, element: _Element) -> None:
         if element.tag in LAYOUT and element.region is self._content:
             self._layout_marks[len(self.lines)] = element
-            self.lines.append(Line(prominence=self._open[-1].prominence))
+            self.lines += [Line()] * (2 if element.tag in UNITS else 1)
+
+    def _goes_on_in_its_like(self) -> bool:
+        """Whether only the end of an element and the start of an equal one stand between here and the last prose."""
+        end, start = (self._layout_marks.get(len(self.lines) - back) for back in (2, 1))
+        has_gap = len(self.lines) > 2 and not any(line.text for line in self.lines[-2:])
+        return has_gap and start is not None and start == end and _is_prose(self.lines[-3].text)
 
     def _follows_its_like(self, element: _Element) -> bool:
-        """Whether an equal element around a single line has just ended. Such elements are paragraphs, not layout."""
+        """Whether an equal element around a single line has just ended. Such elements are paragraphs, not layout.
+
+        Elements without attributes are alike by chance, so they count only if an article holds them.
+        """
         start, end = (self._layout_marks.get(len(self.lines) - back) for back in (3, 1))
-        return start == end == element and bool(self.lines[-2].text)
+        return start == end == element and bool(self.lines[-2].text and (element.attributes or element.unit))
 
     def _region_of(self, tag: str, attributes: str, place: int) -> _Region:
-        outer, in_article = self._open[-1].region, self._open[-1].prominence > 0
+        outer, in_article = self._open[-1].region, self._open[-1].unit > 0
         if tag == "main":
             return self._content
         if not outer.may_be_content or place in self._spared or not _is_furniture(tag, attributes, in_article):
             return outer
-        self._furniture[place] = _Region(place, outer.place, may_be_content=tag == "form" or tag not in FURNITURE)
+        may_be_wrapper = tag in ("form", "article") or not WRAPPER_WORDS.isdisjoint(_words(attributes))
+        self._furniture[place] = _Region(place, outer.place, tag == "form" or tag not in FURNITURE, may_be_wrapper)
         return self._furniture[place]
 
     def wrappers(self) -> set[int]:
@@ -136,10 +182,16 @@ class _Page:
         Some sites put a whole page into one form, or into an element with a name like ``content-sidebar-wrap``.
         """
         content, places = self._content, set()
-        headlined = (region for region in self._furniture.values() if region.may_be_content and region.has_headline)
-        region = max(headlined, key=lambda own: own.prose_chars, default=content)
-        shows_article = content.has_headline or content.has_marked_prose or content.prose_chars >= MIN_WRAPPED_CHARS
-        if not shows_article and region.prose_chars >= MIN_WRAPPED_CHARS:
+        longest = max((own.prose_chars for own in self._furniture.values()), default=0)
+
+        def looks_like_one(own: _Region) -> bool:
+            if own.has_paragraph:
+                return own.may_be_content and (own.has_headline or own.may_be_wrapper)
+            return own.may_be_content and own.has_headline and own.prose_chars == longest
+
+        region = max(filter(looks_like_one, self._furniture.values()), key=lambda own: own.prose_chars, default=content)
+        shows_article = (content.has_headline and content.prose_chars) or content.has_marked_prose
+        if not shows_article and region.prose_chars > WRAPPER_DOMINANCE * content.prose_chars:
             while region is not content:
                 places.add(region.place)
                 region = self._furniture.get(region.outer_place, content)
@@ -159,7 +211,7 @@ class _Page:
             self._region_of(tag, attributes, place),
             tag,
             attributes,
-            max(parent.prominence, PROMINENCE.get(tag, 0)),
+            parent.unit + (tag in UNITS) + (tag == "article"),
             tag in HEADINGS or (parent.in_heading and tag not in BLOCKS),
             parent.in_link or (tag == "a" and "href" in attributes.lower()),
         )
@@ -169,12 +221,19 @@ class _Page:
         self._mark_layout(element)
         self._open.append(element)
         self._depths[tag] += 1
+        if tag in ("article", "div", "main", "section"):
+            self._layouts.append(len(self._open))
+        is_first_headline = tag == "h1" and len(self._holders) == 1 and self._layouts[-1]
+        if element.region is self._content and (tag == "article" or is_first_headline):
+            self._holders.append((self._layouts[-1], place + 1))
 
     def end(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         depth = self._depths[tag]
         while depth and self._depths[tag] == depth:
+            if self._layouts[-1] == len(self._open) and self._layouts.pop() == self._holders[-1][0]:
+                self._holders.pop()
             element = self._open.pop()
             self._depths[element.tag] -= 1
             self._mark_layout(element)

@@ -1,6 +1,8 @@
 """The pages here, with their notices and comments, are made up for the tests."""
 
 import html
+import itertools
+import random
 import re
 
 import pytest
@@ -65,6 +67,34 @@ CASES = {
         f"<div class=banner><h1>Site</h1>All the news.</div><div class=notice>{FIRST}</div>",
         "",
     ),
+    "a teaser beside the story": (
+        f"<article>{prose(7, 28)}</article><div><p>{FIRST}<p>{SECOND}<p>{THIRD}</div>",
+        f"{FIRST}\n{SECOND}\n{THIRD}",
+    ),
+    "a comment marked as an article": (f"<main><p>{FIRST}</p></main><article>{SECOND} {THIRD}</article>", FIRST),
+    "comments inside the story's element": (
+        f"<main><h1>Title</h1><p>{FIRST}</p><article>{SECOND}</article><article>{THIRD}</article><p>End.</main>",
+        f"Title\n{FIRST}\nEnd.",
+    ),
+    "a short story with a lesser heading in a form": (
+        f"<form>{MENU}<h2>Title</h2><p>Short story.</p></form>",
+        "Title\nShort story.",
+    ),
+    "subjects that sound like furniture": (
+        f"<article><p>{FIRST}<section id=related-work>{SECOND}</section><section id=social-history>Brief</section>"
+        f"<div class=related-posts>{THIRD}</div></article>",
+        f"{FIRST}\n{SECOND}\nBrief",
+    ),
+    "a closing paragraph by itself": (
+        f"<div><p>{FIRST}<p>{SECOND}</div><div>That is all.</div><div>All rights reserved.</div>",
+        f"{FIRST}\n{SECOND}\nThat is all.",
+    ),
+    "parts under one headline, without any mark": (
+        f"<div><h1>Title</h1><div id=a>{FIRST}</div><ul><li><a href=x>one</a><li><a href=y>two</a></ul>"
+        f"<div id=b>Last</div></div><div id=c>Not this</div>",
+        f"Title\n{FIRST}\none\ntwo\nLast",
+    ),
+    "an unnamed notice": (f"<div><p>{prose(8, 18)}</p></div><div><p>{FIRST}<p>{SECOND}</div>", f"{FIRST}\n{SECOND}"),
     "references": ("<p>a&amp;b &lt;i&gt;&nbsp;&#x1F600;&#233; &amp;amp;\n c<b>d</b></p>", "a&b <i> 😀é &amp; cd"),
     "scripts": (
         '<script>x="</p><p>no"</script><!-- <p>no --><p title="a>b">yes<![odd]><style>p{}</STYLE>, 1 < 2',
@@ -98,6 +128,31 @@ def test_a_long_comment_beside_a_marked_article_stays_out(spark):
     assert extracted(spark, [f"<article><p>{article}</p></article>{MENU}<div>{prose(2, 600)}</div>"]) == [article]
 
 
+def between_surges_and_dives(lines, settings):
+    lengths = [line.own_chars for line in lines]
+    blocks = [sum(lengths[max(0, end - settings.window) : end]) for end in range(1, len(lines) + settings.window)]
+    for is_rise, numbers in itertools.groupby(range(len(blocks)), lambda number: blocks[number] > 0):
+        numbers = list(numbers)
+        if is_rise and max(blocks[number] for number in numbers) >= min(max(blocks), settings.surge_chars):
+            yield from (line.text for line in lines[numbers[0] : numbers[-1] + 2 - settings.window] if line.text)
+
+
+@pytest.mark.parametrize("settings", [LineBlocks(), LineBlocks(window=5, surge_chars=400)])
+def test_unmarked_pages_equal_a_plain_reading_of_their_curve(spark, settings):
+    chance = random.Random(3)
+    tags = ["<div>", "</div>", "<section>", "</section>", "<p>", "<li><a href=x>link</a></li>"]
+    pieces = [*tags * 4, *(prose(size, size) for size in (1, 3, 9, 20, 45))]
+    pages = ["".join(chance.choices(pieces, k=80)) for _ in range(300)]
+    expected = ["\n".join(between_surges_and_dives(strip_markup(page), settings)) for page in pages]
+    assert extracted(spark, pages, settings) == expected
+
+
+def test_the_stored_pages_need_no_article_tag(spark, data_dir):
+    pages = [page["html"] or "" for page in stored_rows(data_dir, "pages")]
+    unmarked = [page.replace("article>", "div>").replace("h1>", "p>") for page in pages]
+    assert extracted(spark, unmarked) == extracted(spark, pages)
+
+
 def test_a_wider_window_bridges_a_wider_gap(spark):
     page = f"<div>{FIRST}</div><div id=x>Tiny</div>"
     assert extracted(spark, [page], LineBlocks(window=2)) == [FIRST]
