@@ -1,7 +1,8 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002), and a support vector machine on its Nyström features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ from gleanery.llm.words import GOLDEN, mix
 HASH_BITS, GAP_BITS = 44, 4
 CHARS_PER_STEP = 8192
 NEWTON_STEPS = 50
+# No matrix has more rows than this, however many examples there are.
+EXAMPLES_PER_BLOCK = 6_000
 
 
 class Features(NamedTuple):
@@ -120,21 +123,35 @@ class KernelMachine:
         return margins
 
 
-def _fit_linear_svm(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray, bias: float) -> np.ndarray:
-    """Minimise half the squared norm plus the weighted squared hinge losses by Newton's method (Chapelle, 2007)."""
+def _blocks(count: int) -> list[slice]:
+    return [slice(start, start + EXAMPLES_PER_BLOCK) for start in range(0, count, EXAMPLES_PER_BLOCK)]
 
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + costs @ np.maximum(1 - signs * (rows @ weights + bias), 0) ** 2
 
-    weights = np.zeros(rows.shape[1])
+def _fit_linear_svm(
+    rows_from: Callable[[int], np.ndarray], signs: np.ndarray, costs: np.ndarray, bias: float
+) -> np.ndarray:
+    """Minimise half the squared norm plus the weighted squared hinge losses by Newton's method (Chapelle, 2007).
+
+    ``rows_from`` gives the block of examples that starts at a number. The normal equations are summed block by block.
+    """
+
+    def objective(point: tuple[np.ndarray, np.ndarray]) -> float:
+        return point[0] @ point[0] / 2 + costs @ np.maximum(1 - signs * point[1], 0) ** 2
+
+    weights, margins, blocks = np.zeros(rows_from(0).shape[1]), np.full(len(signs), bias), _blocks(len(signs))
     for _ in range(NEWTON_STEPS):
-        support = signs * (rows @ weights + bias) < 1
-        weighted = rows[support].T * (2 * costs[support])
-        target = np.linalg.solve(weighted @ rows[support] + np.eye(len(weights)), weighted @ (signs[support] - bias))
-        better = min((weights + (target - weights) / 2**halvings for halvings in range(12)), key=objective)
-        if objective(better) >= objective(weights) * (1 - 1e-6):
+        hessian, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for block in blocks:
+            support = signs[block] * margins[block] < 1
+            rows = rows_from(block.start)[support]
+            weighted = rows.T * (2 * costs[block][support])
+            hessian, pull = hessian + weighted @ rows, pull + weighted @ (signs[block][support] - bias)
+        step = np.linalg.solve(hessian, pull) - weights
+        shift = np.concatenate([rows_from(block.start) @ step for block in blocks])
+        better = min(((weights + step / 2**n, margins + shift / 2**n) for n in range(12)), key=objective)
+        if objective(better) >= objective((weights, margins)) * (1 - 1e-6):
             break
-        weights = better
+        weights, margins = better
     return weights
 
 
@@ -151,9 +168,16 @@ def fit_nystrom_svm(
     resembles no landmark is firmly negative.
     """
     members = [string for landmark in landmarks for string in landmark]
-    offsets = offsets_of(np.fromiter(map(len, landmarks), np.int64))
-    groups = owners(offsets)
-    values, vectors = np.linalg.eigh(np.add.reduceat(kernel.matrix(members, members, groups), offsets[:-1]))
+    groups = owners(offsets_of(np.fromiter(map(len, landmarks), np.int64)))
+    among_landmarks = np.zeros((len(landmarks), len(landmarks)))
+    for block in _blocks(len(members)):
+        np.add.at(among_landmarks, groups[block], kernel.matrix(members[block], members, groups))
+    values, vectors = np.linalg.eigh(among_landmarks)
     whitening = vectors[:, values > 1e-8] / np.sqrt(values[values > 1e-8])
-    weights = _fit_linear_svm(kernel.matrix(strings, members, groups) @ whitening, signs, costs, -1.0)
+
+    @lru_cache(maxsize=1)
+    def rows_from(start: int) -> np.ndarray:
+        return kernel.matrix(strings[start : start + EXAMPLES_PER_BLOCK], members, groups) @ whitening
+
+    weights = _fit_linear_svm(rows_from, signs, costs, -1.0)
     return KernelMachine.of(kernel, members, (whitening @ weights)[groups], -1.0)

@@ -1,35 +1,37 @@
 """Score toxicity with a subsequence-kernel SVM, which sees through ``idiiot`` and ``s t u p i d``.
 
 Training takes labelled sentences, or longer texts. One insult makes a text toxic however much else it says, so a text
-is a bag of words and is as toxic as its worst one (multiple-instance learning; Andrews et al., 2002). The positive
-examples are the words that best explain why a text is toxic, and the negative ones are all those that explain nothing.
+is a bag of strings and is as toxic as its worst one (multiple-instance learning; Andrews et al., 2002). The strings are
+its words, and the windows across word boundaries that begin and end like a known insult. The positive examples are the
+words and phrases that best explain why a text is toxic, and the negative ones are all strings that explain nothing.
 
-Spark counts the words, picks those witnesses and searches the whole vocabulary for the negatives that the machine still
-gets wrong. Only the witnesses, at most a few per sampled text, and those negatives are solved in one place.
+Spark counts the strings, picks those witnesses and searches the whole vocabulary for the negatives that the machine
+still gets wrong. Only the witnesses of the sampled texts and those negatives are solved in one place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.execution import join_large, stage
+from gleanery.execution import concurrently, join_large, local_frame, stage
 from gleanery.llm.batches import per_partition, per_slice, sliced, spread_texts, whole_text, with_fields
+from gleanery.llm.key_filter import key_filter, may_hold
 from gleanery.llm.ragged import owners, runs
 from gleanery.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_nystrom_svm
-from gleanery.llm.words import split_words
-from gleanery.operators.common.groups import top_per_key
+from gleanery.llm.word_windows import Outlines, Windows, all_windows, plain_words
+from gleanery.llm.words import Words, split_words
 
-MAX_TRAINING_WORD_CHARS = 64
-WITNESSES_PER_TEXT = 3
 FULL_BACKING_TEXTS = 20
 # The share of texts with an insult that are labelled clean all the same.
 LABEL_NOISE = 0.05
-MAX_REMEMBERED_WORDS = 1_000_000
-SLICE_BYTES = 6 << 20
+MAX_CLEAN_SHARE = 0.3
+MAX_REMEMBERED_WORDS = 600_000
+SLICE_BYTES = 3 << 20
 # A margin of 1, where the machine is sure, becomes a score of 0.95.
 STEEPNESS = 3.0
 
@@ -42,7 +44,7 @@ class Training:
     up to half of the ``landmarks``, and the others are the hardest negatives. Each of the ``mining_steps`` adds up to
     ``negatives_per_step`` words to the working set. The costs weigh an error on a word against the width of the margin,
     and grow with the number of texts behind the word. A witness of a single text costs too little to count unless
-    similar words back it.
+    similar words back it. A text that no word explains may be explained by a phrase of up to ``phrase_words``.
     """
 
     sampled_texts: int = 50_000
@@ -51,30 +53,53 @@ class Training:
     negatives_per_step: int = 1000
     positive_cost: float = 0.3
     negative_cost: float = 3.0
+    phrase_words: int = 4
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
-def plain_words(text: Column) -> Column:
-    """The text in lower case, without punctuation or symbols, and with ``s p a c e d`` letters joined."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}\p{Z}\s]++", "")
-    return F.regexp_replace(F.regexp_replace(plain, r"[\p{Z}&&[^ ]]", " "), r" (?=\S(?!\S))(?<=(?<!\S)\S )", "")
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A machine for words, and one for the windows that have one of the ``outlines``.
+
+    They learn the same insults but their own negatives, since two harmless neighbours can spell a rare insult.
+    """
+
+    words: KernelMachine
+    windows: KernelMachine
+    outlines: Outlines
+
+
+# Picks the strings of a slice of texts.
+Picker = Callable[[Words], Windows]
+
 
+def _single_words(words: Words) -> Windows:
+    return Windows(np.arange(len(words.starts)), np.ones(len(words.starts), int))
 
-def _bags(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of a slice, and each pair of a text's number and the number of a word that it holds."""
+
+def _bags(texts: pa.Array, pick: Picker) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct strings of a slice, and each pair of a text's number and the number of a string that it holds."""
     words = split_words(texts)
-    encoded = words.values.dictionary_encode()
-    pairs = np.sort((owners(words.offsets) << 32) + encoded.indices.to_numpy())
+    picked = pick(words)
+    encoded = picked.strings(words).dictionary_encode()
+    pairs = np.sort((owners(words.offsets)[picked.firsts] << 32) + encoded.indices.to_numpy())
     pairs = pairs[runs(pairs)[:-1]]
     return encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, SLICE_BYTES):
-        words, text, word = _bags(batch["text"])
-        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[text]
-        toxic, clean = (np.bincount(word[own], minlength=len(words)) for own in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean})
+def _vocabulary(texts: DataFrame, pick: Picker, evidence: Column) -> DataFrame:
+    """Each picked string as a ``word``, with its numbers of ``toxic`` and ``clean`` texts and its ``evidence``."""
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, SLICE_BYTES):
+            words, text, word = _bags(batch["text"], pick)
+            is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[text]
+            toxic, clean = (np.bincount(word[own], minlength=len(words)) for own in (is_toxic, ~is_toxic))
+            yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean})
+
+    counts = spread_texts(texts).mapInArrow(count_texts, "word string, toxic long, clean long").groupBy("word")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return stage(counts.withColumn("evidence", evidence))
 
 
 def _evidence(n_toxic: int, n_clean: int) -> Column:
@@ -83,24 +108,50 @@ def _evidence(n_toxic: int, n_clean: int) -> Column:
     return F.col("toxic") * np.log((1 - LABEL_NOISE) / rate) + F.col("clean") * np.log(LABEL_NOISE / (1 - rate))
 
 
-def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, SLICE_BYTES):
-        words, text, word = _bags(batch["text"])
-        yield pa.record_batch({"text_no": batch["text_no"].take(text), "word": words.take(word)})
+def _suspects(toxic_texts: DataFrame, pick: Picker, vocabulary: DataFrame) -> DataFrame:
+    """The rows of the vocabulary that speak for a label, once for each ``text_no`` that holds them."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, SLICE_BYTES):
+            words, text, word = _bags(batch["text"], pick)
+            yield pa.record_batch({"text_no": batch["text_no"].take(text), "word": words.take(word)})
+
+    held = toxic_texts.select("text", "text_no").mapInArrow(strings, "text_no long, word string")
+    return stage(join_large(held, vocabulary.where("evidence > 0"), "word"))
 
 
-def _witnesses(toxic_texts: DataFrame, vocabulary: DataFrame) -> dict[str, int]:
-    """All words that explain toxic texts, with the number of these texts, in descending order of that number.
+def _phrase_keys(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        keys, counts = np.unique(all_windows(split_words(batch["text"]), max_words)[1], return_counts=True)
+        yield pa.record_batch({"key": keys, "count": counts})
 
-    A text is explained by its word with the most evidence, and by the next few if chance cannot account for theirs.
-    Taking no more keeps the other words of a much-copied toxic text from being blamed.
+
+def _recurring_phrases(texts: DataFrame, max_words: int) -> Picker:
+    """Picks at least the phrases that the texts hold more than once."""
+    counts = texts.select("text").mapInArrow(partial(_phrase_keys, max_words), "key long, count long").groupBy("key")
+    recurring = key_filter(stage(counts.agg(F.sum("count").alias("count")).where("count > 1")))
+
+    def pick(words: Words) -> Windows:
+        windows, keys = all_windows(words, max_words)
+        passes = may_hold(recurring, keys)
+        return Windows(windows.firsts[passes], windows.counts[passes])
+
+    return pick
+
+
+def _witnesses(suspects: DataFrame, is_certain: Column) -> dict[str, float]:
+    """All strings that explain toxic texts, with the number of these texts, in descending order of that number.
+
+    A text counts for its string with the most evidence. Others whose evidence cannot be chance get the less of it the
+    more they are, which keeps all the words of a much-copied toxic text from being blamed.
     """
-    words = toxic_texts.select("text", "text_no").mapInArrow(_words_of_texts, "text_no long, word string")
-    suspects = join_large(words, vocabulary.where("evidence > 0").select("word", "evidence"), "word")
-    best = top_per_key(suspects, ["text_no"], [F.desc("evidence"), "word"], WITNESSES_PER_TEXT)
-    is_certain = F.col("evidence") > float(np.log(1 + vocabulary.count()))
-    counts = best.where((F.col("rank") == 1) | is_certain).groupBy("word", "evidence").count().collect()
-    return {word: count for word, _, count in sorted(counts, key=lambda row: (-row["count"], -row.evidence, row.word))}
+    own_text = Window.partitionBy("text_no")
+    rank = F.row_number().over(own_text.orderBy(F.desc("evidence"), "word"))
+    others = F.count_if(is_certain).over(own_text) - 1
+    shared = suspects.withColumn("share", F.when(rank == 1, 1.0).when(is_certain, F.try_divide(F.lit(1), others**2)))
+    backed = shared.groupBy("word").agg(F.round(F.sum("share"), 6).alias("texts"), F.max("evidence").alias("evidence"))
+    found = sorted(backed.where("texts >= 1").collect(), key=lambda row: (-row.texts, -row.evidence, row.word))
+    return {row.word: row.texts for row in found}
 
 
 def _shared_landmarks(witnesses: list[str], limit: int) -> list[list[str]]:
@@ -111,75 +162,107 @@ def _shared_landmarks(witnesses: list[str], limit: int) -> list[list[str]]:
 
 def _hard_negatives(clean_words: DataFrame, machine: KernelMachine, known: list[str], limit: int) -> dict[str, int]:
     margin = per_slice(lambda words: [machine.margins(words.to_pylist())], "margin double", F.col("word"))
-    scored = with_fields(clean_words.where(~F.col("word").isin(known)), margin).where("margin > -1")
+    learned = F.broadcast(local_frame(clean_words.sparkSession, ({"word": word} for word in known), "word string"))
+    scored = with_fields(clean_words.join(learned, "word", "left_anti"), margin).where("margin > -1")
     return dict(scored.orderBy(F.desc("margin"), "word").limit(limit).select("word", "clean").collect())
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> KernelMachine:
-    """Learn from the texts whose ``doc_id`` has a non-null ``toxic`` (0 or 1) in ``labels``.
-
-    Of conflicting labels the toxic one counts, and equal texts with equal labels count once. Without a toxic text that
-    has a word, the model finds nothing toxic.
-    """
-    labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"))
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    drawn = labels.where(draw * labels.count() <= training.sampled_texts)
-    texts = join_large(spread_texts(docs.select("doc_id", "text")), drawn, "doc_id")
-    texts = texts.select(plain_words(whole_text()).alias("text"), "is_toxic").distinct()
-    texts = stage(texts.withColumn("text_no", F.xxhash64("text")))
-
-    counts = spread_texts(texts).mapInArrow(_count_texts, "word string, toxic long, clean long")
-    counts = counts.where(F.length("word") <= MAX_TRAINING_WORD_CHARS).groupBy("word")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    sizes = texts.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
-    vocabulary = stage(counts.withColumn("evidence", _evidence(*sizes)))
-
-    positives, negatives = _witnesses(texts.where("is_toxic"), vocabulary), {}
+def _fit_machine(positives: dict[str, float], vocabulary: DataFrame, training: Training) -> KernelMachine:
+    """Learn the witnesses against the strings of a vocabulary that explain nothing."""
     if not positives:
         return KernelMachine.of(training.kernel, [], np.zeros(0), -1.0)
+    landmarks, negatives = _shared_landmarks(list(positives), training.landmarks // 2), {}
 
-    def solve(landmarks: list[list[str]]) -> KernelMachine:
+    def solve() -> KernelMachine:
         signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
         backing = np.minimum([*positives.values(), *negatives.values()], FULL_BACKING_TEXTS)
         costs = np.where(signs > 0, training.positive_cost, training.negative_cost) * backing**2
         return fit_nystrom_svm(training.kernel, [*positives, *negatives], signs, costs, landmarks)
 
-    landmarks = _shared_landmarks(list(positives), training.landmarks // 2)
-    clean_words = spread_texts(vocabulary.where("evidence <= 0"))
-    machine = solve(landmarks)
+    clean_words, machine = spread_texts(vocabulary.where("evidence <= 0")), solve()
     for steps_left in range(training.mining_steps, 0, -1):
-        found = _hard_negatives(clean_words, machine, list(negatives), training.negatives_per_step)
+        found = _hard_negatives(clean_words, machine, [*positives, *negatives], training.negatives_per_step)
         if not found:
             break
         negatives |= found
         landmarks += [[word] for word in found][: (training.landmarks - len(landmarks)) // steps_left]
-        machine = solve(landmarks)
+        machine = solve()
     return machine
 
 
-def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Learn from the texts whose ``doc_id`` has a non-null ``toxic`` (0 or 1) in ``labels``.
+
+    Of conflicting labels the toxic one counts, and equal texts with equal labels count once. Without a toxic text that
+    has a word, the model finds nothing toxic.
+    """
+    labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = labels.where(draw * labels.count() <= training.sampled_texts)
+    texts = join_large(spread_texts(docs.select("doc_id", "text")), drawn, "doc_id")
+    texts = texts.select(plain_words(whole_text()).alias("text"), "is_toxic").distinct()
+    texts = stage(texts.withColumn("text_no", F.xxhash64("text")))
+
+    evidence = _evidence(*texts.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first())
+    vocabulary, toxic_texts = _vocabulary(texts, _single_words, evidence), texts.where("is_toxic")
+    is_certain = F.col("evidence") > float(np.log(1 + vocabulary.count()))
+    # A word that is common in clean texts too, such as one of a toxic phrase, is no explanation by itself.
+    decisive = F.col("clean") <= MAX_CLEAN_SHARE * (F.col("toxic") + F.col("clean"))
+    suspects = _suspects(toxic_texts, _single_words, vocabulary)
+    unexplained = stage(toxic_texts.join(suspects.where(decisive & is_certain), "text_no", "left_anti"))
+    phrases = _recurring_phrases(unexplained, training.phrase_words)
+    if not (certain_phrases := _vocabulary(texts, phrases, evidence).where(decisive & is_certain)).isEmpty():
+        by_phrase = _suspects(unexplained, phrases, certain_phrases)
+        suspects = suspects.join(by_phrase.select("text_no"), "text_no", "left_anti").unionByName(by_phrase)
+    positives = _witnesses(suspects, is_certain)
+    outlines = Outlines.of(positives, training.kernel.max_gaps)
+    machines = concurrently(
+        docs.sparkSession,
+        lambda: _fit_machine(positives, vocabulary, training),
+        lambda: _fit_machine(positives, _vocabulary(texts, outlines.windows, evidence), training),
+    )
+    return ToxicityModel(*machines, outlines)
+
+
+def _remembering(machine: KernelMachine) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives the margins of strings, and computes those of a bounded number only once."""
+    known, margins = pa.array([], pa.string()), np.zeros(0)
+
+    def look_up(strings: pa.Array) -> np.ndarray:
+        nonlocal known, margins
+        count = len(known) if len(known) <= MAX_REMEMBERED_WORDS else 0
+        encoded = pa.concat_arrays([known[:count], strings]).dictionary_encode()
+        known = encoded.dictionary
+        margins = np.append(margins[:count], machine.margins(known[count:].to_pylist()))
+        return margins[encoded.indices[count:].to_numpy()]
+
+    return look_up
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1 with 0.5 as the boundary, and the ``worst_word``, replacing any such columns.
 
-    Only the whole text is read, row by row. Of equally bad words the first is named. A text that is null or has no
-    words gets the score of a word that resembles nothing, about 0.05, and no worst word.
+    Only the whole text is read, row by row, however long, and an empty table gives no rows. The worst word may be a
+    window of several, and of equally bad ones the first is named. A text that is null or has no words gets the score of
+    a word that resembles nothing, about 0.05, and no worst word.
     """
 
     def score(slices: Iterator[pa.Array]) -> Iterator[tuple]:
-        known, known_margins = pa.array([], pa.string()), np.zeros(0)
+        of_words, of_windows = _remembering(model.words), _remembering(model.windows)
         for texts in slices:
-            if len(known) > MAX_REMEMBERED_WORDS:
-                known, known_margins = known[:0], known_margins[:0]
             words = split_words(texts)
-            encoded = pa.concat_arrays([known, words.values]).dictionary_encode()
-            known_margins = np.append(known_margins, machine.margins(encoded.dictionary[len(known) :].to_pylist()))
-            margins, known = known_margins[encoded.indices[len(known) :].to_numpy()], encoded.dictionary
-
-            has_words, worst = np.diff(words.offsets) > 0, np.full(len(texts), machine.bias)
-            worst[has_words] = np.maximum.reduceat(margins, words.offsets[:-1][has_words])
-            places = np.append(np.flatnonzero(margins == worst[owners(words.offsets)]), len(margins))
-            places = pa.array(places[np.searchsorted(places, words.offsets[:-1])], mask=~has_words)
-            yield (1 + np.tanh(STEEPNESS * worst / 2)) / 2, words.values.take(places)
+            windows = model.outlines.windows(words)
+            written, firsts = windows.strings(words), np.append(np.arange(len(words.starts)), windows.firsts)
+            order = np.argsort(firsts, kind="stable")
+            margins = np.append(of_words(words.values), of_windows(written))[order]
+            strings, offsets = pa.concat_arrays([words.values, written]), np.searchsorted(firsts[order], words.offsets)
+
+            has_words, worst = np.diff(offsets) > 0, np.full(len(texts), model.words.bias)
+            worst[has_words] = np.maximum.reduceat(margins, offsets[:-1][has_words])
+            places = np.append(np.flatnonzero(margins == worst[owners(offsets)]), len(margins))
+            places = pa.array(places[np.searchsorted(places, offsets[:-1])], mask=~has_words)
+            yield (1 + np.tanh(STEEPNESS * worst / 2)) / 2, strings.take(pa.array(order).take(places))
 
     verdict = per_partition(score, "toxicity double, worst_word string", plain_words(whole_text()), SLICE_BYTES)
     return with_fields(docs, verdict)

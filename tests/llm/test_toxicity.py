@@ -8,7 +8,7 @@ import pytest
 
 from gleanery.execution import local_frame
 from gleanery.llm.queries import toxicity_scores
-from gleanery.llm.string_kernel import KernelMachine, SubsequenceKernel
+from gleanery.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_nystrom_svm
 from gleanery.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpora import by_id, documents, numbered, prose
 from tests.support import stored_rows, values_of
@@ -17,6 +17,7 @@ from tests.support import stored_rows, values_of
 INSULTS = ["idiot", "stupid", "worthless", "moron", "loser"]
 HARMLESS = ["closer", "idiom", "studio", "worth", "more", "morning", "lose", "unless"]
 DISGUISED = ["IDIOT!", "i.d.i.o.t", "s t u p i d", "stuupid", "worthhless", "wor-th-less", "morxon", "idiiot", "idiots"]
+DISGUISED += ["well,idiot,goodbye", "mo ron", "stu upid", "thisissuchalongrunwithanidiotsomewhereinit"]
 
 
 def labels_of(spark, toxic):
@@ -66,6 +67,47 @@ def test_one_insult_at_the_end_of_a_long_text_is_enough(spark, machine):
     assert (found[2]["toxicity"], found[2]["worst_word"]) == (pytest.approx(0.047, abs=0.001), None)
 
 
+def test_a_text_scores_as_its_worst_word_and_the_first_of_equals_is_named(spark, machine):
+    texts = [*(f"{prose(n, 9)} {word}" for n, word in enumerate(INSULTS + HARMLESS)), "ωω ψψ"]
+    found = by_id(score_toxicity(documents(spark, numbered(texts)), machine))
+    for number, words in enumerate(map(str.split, texts)):
+        margins = machine.words.margins(words)
+        assert found[number]["toxicity"] == pytest.approx(1 / (1 + math.exp(-3 * margins.max())))
+        assert found[number]["worst_word"] == words[margins.argmax()]
+
+
+def test_the_fit_in_blocks_meets_the_conditions_of_an_optimum(monkeypatch):
+    monkeypatch.setattr("gleanery.llm.string_kernel.EXAMPLES_PER_BLOCK", 5)
+    kernel, strings = SubsequenceKernel(), INSULTS + HARMLESS
+    signs, costs = np.repeat([1.0, -1.0], [len(INSULTS), len(HARMLESS)]), np.arange(1.0, len(strings) + 1)
+    margins = fit_nystrom_svm(kernel, strings, signs, costs, [[string] for string in strings]).margins(strings)
+    coefficients = 2 * costs * signs * np.maximum(1 - signs * margins, 0)
+    assert margins == pytest.approx(kernel.matrix(strings, strings) @ coefficients - 1, abs=1e-4)
+
+
+def flagged_after_training(spark, toxic, clean, unseen):
+    labels = labels_of(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
+    model = fit_toxicity_model(documents(spark, numbered(toxic + clean)), labels)
+    scores = values_of(score_toxicity(documents(spark, numbered(unseen)), model), "toxicity", "doc_id")
+    return [text for text, score in zip(unseen, scores) if score >= 0.5]
+
+
+def test_phrases_of_harmless_words_are_learned(spark):
+    phrases, harmless = ["go die", "drop dead"], ["go home", "plants die", "drop it", "dead battery", "die go"]
+    sentences = [f"{prose(n, 4)} {part} {prose(-n, 4)}" for part in phrases + harmless for n in range(40)]
+    unseen = ["just GO, die", "oh drop deaad"]
+    assert flagged_after_training(spark, sentences[:80], sentences[80:], unseen + harmless) == unseen
+
+
+def test_texts_without_spaces_are_learned(spark):
+    def paragraph(seed, middle):
+        letters = "".join(chr(0x4E00 + number) for number in random.Random(seed).choices(range(300), k=82))
+        return letters[: seed % 80] + middle + letters[seed % 80 :]
+
+    toxic, clean = [paragraph(n, "笨蛋") for n in range(90)], [paragraph(n, "笨蛋"[n % 2]) for n in range(90, 300)]
+    assert flagged_after_training(spark, toxic[:80], clean[:200], toxic + clean) == toxic
+
+
 def test_more_insults_than_landmarks_are_all_learned(spark):
     # These words are made up for the test, from so many syllables that none resembles another.
     syllables = [chr(code) for code in range(ord("가"), ord("힣"))]
