@@ -1,12 +1,20 @@
-"""Spot identifiers in one text: those that prove their kind by their own form, and others that only look like one."""
+"""Spot identifiers in one text.
+
+Some prove their kind by their own form, some only look like one, and some are what a known value or context points to.
+"""
 
 import itertools
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import ahocorasick
+
 from gleanery.llm.spans import merge_ranges
 
-CANDIDATE_LENGTHS = range(6, 129)
+# A shorter token does not look like an identifier by itself, but a seed or a trusted context can still name it.
+MIN_STRIKING_LENGTH = 6
 CONTEXT_CHARS = 48
 # How many tokens before and after an identifier each lexical pattern takes.
 PATTERN_SHAPES = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
@@ -48,6 +56,9 @@ _CANDIDATE = re.compile(
     r"(?<![\w.%+@/-])(?:[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){5,31}(?![\w@])|(?=[\w.%+/-]*?[0-9@])[\w.%+@/-]*\w)"
 )
 _TOKEN = re.compile(r"\w+|\S")
+# What fills a context's slot: a run of capitalised words, or one token. The second form reads a text backwards.
+_SLOT = re.compile(r"\s*+((?:[A-Z][^\W\d]*+ )+[A-Z][^\W\d]*+|[\w.%+@/-]*\w)")
+_SLOT_BACKWARDS = re.compile(r"\s*+(\w[\w.%+@/-]*+)")
 
 
 def validated_spans(text: str) -> list[Span]:
@@ -65,7 +76,7 @@ def candidate_spans(text: str, validated: list[Span]) -> list[Span]:
     """Numbers, grouped or not, and tokens with a digit or an ``@``, in the text between the validated spans."""
     edges = [0, *itertools.chain.from_iterable(merge_ranges(span[1:] for span in validated)), len(text)]
     matches = (match for start, end in zip(edges[::2], edges[1::2]) for match in _CANDIDATE.finditer(text, start, end))
-    return [Span(None, *match.span()) for match in matches if len(match[0]) in CANDIDATE_LENGTHS]
+    return [Span(None, *match.span()) for match in matches if len(match[0]) >= MIN_STRIKING_LENGTH]
 
 
 def lexical_patterns(text: str, span: Span) -> list[str]:
@@ -80,3 +91,39 @@ def lexical_patterns(text: str, span: Span) -> list[str]:
         for left, right in PATTERN_SHAPES
         if left <= len(before) and right <= len(after)
     ]
+
+
+def _splits_a_word(text: str, place: int) -> bool:
+    return 0 < place < len(text) and text[place - 1 : place + 1].isalnum()
+
+
+class Pointers:
+    """Finds known values of any form, and whatever fills the slot of known contexts, in one pass over a text."""
+
+    def __init__(self, values: Iterable[str], contexts: Iterable[str]) -> None:
+        self._contexts, self._automaton, roles = set(contexts), ahocorasick.Automaton(), defaultdict(set)
+        for value in values:
+            roles[value.replace("İ".lower(), "i")].add("value")
+        for before, _, after in (context.partition("{}") for context in self._contexts):
+            # A 0 stands for any number, so only the digit next to the slot and what follows it can be sought.
+            edge = re.search(r"0?[^0 ]*(?= \Z)", before)[0] if before else re.match(" ([^0 ]*0?)", after)[1]
+            for digit in "0123456789":
+                roles[edge.replace("0", digit)].add("before" if before else "after")
+        for sought, own in roles.items():
+            self._automaton.add_word(sought, (len(sought), own))
+        self._automaton.make_automaton()
+
+    def spans(self, text: str) -> Iterator[Span]:
+        """The spans, of unknown kind, in any case but never inside a word."""
+        backwards = text[::-1]
+        # Only this letter would change the text's length in lower case.
+        for last, (length, roles) in self._automaton.iter(text.replace("İ", "I").lower()):
+            start, end = last + 1 - length, last + 1
+            is_open, is_closed, slots = not _splits_a_word(text, start), not _splits_a_word(text, end), []
+            if "value" in roles and is_open and is_closed:
+                yield Span(None, start, end)
+            if "before" in roles and is_closed and (filled := _SLOT.match(text, end)):
+                slots.append(Span(None, *filled.span(1)))
+            if "after" in roles and is_open and (filled := _SLOT_BACKWARDS.match(backwards, len(text) - start)):
+                slots.append(Span(None, len(text) - filled.end(1), len(text) - filled.start(1)))
+            yield from (slot for slot in slots if not self._contexts.isdisjoint(lexical_patterns(text, slot)))

@@ -4,20 +4,34 @@ Valid email addresses, IP addresses, card numbers and phone numbers are the seed
 around it are its lexical patterns, and patterns and identifiers form a bipartite graph. Confidence flows back and forth
 in it: a pattern is trusted if nearly all that it holds is known to be of one kind, and then vouches for the rest. So
 ``call me on {}`` finds the phone numbers that lack a country code, and these reveal further patterns.
+
+Given seeds are found in any form. Trusted contexts then propose whatever else fills their slot: a short number or, if
+they have held names, any word. The graph is scored again, so a context that ordinary words fill too loses its trust.
 """
 
+import bisect
+import math
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.execution import stage
 from gleanery.functions.batched import per_row
-from gleanery.llm.batches import attach, doc_key, spread_texts, unused_name, whole_text
-from gleanery.llm.identifiers import candidate_spans, lexical_patterns, validated_spans
-from gleanery.llm.spans import replace_ranges
+from gleanery.llm.batches import attach, doc_key, per_partition, spread_texts, unused_name, whole_text
+from gleanery.llm.identifiers import Pointers, Span, candidate_spans, lexical_patterns, validated_spans
+from gleanery.llm.spans import merge_ranges, replace_ranges
 
 SPANS = "array<struct<start: int, end: int, kind: string, confidence: double, is_validated: boolean>>"
+# Seeds and contexts travel to the tasks in batches of about this size, and each batch takes a pass.
+POINTER_BYTES = 4 << 20
+
+_MARK_OF_AN_IDENTIFIER = "[0-9@]"
+_MENTIONS = "array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -41,17 +55,46 @@ class Lexicon:
     instances: DataFrame
 
 
+def _described(text: str, spans: list[Span]) -> list[tuple]:
+    return [(*span, text[span.start : span.end].lower(), lexical_patterns(text, span)) for span in spans]
+
+
 def _mentions(text: str) -> list[tuple]:
     validated = validated_spans(text)
-    spans = [*validated, *candidate_spans(text, validated)]
-    return [(*span, text[span.start : span.end].lower(), lexical_patterns(text, span)) for span in spans]
+    return _described(text, [*validated, *candidate_spans(text, validated)])
+
+
+def _further_mentions(sought: list[str], filler: str | None, slices: Iterator[pa.Array]) -> Iterator[list]:
+    """A seed yields to a validated span, and a slot to any span that its form has given away already."""
+    pointers = Pointers([], sought) if filler else Pointers(sought, [])
+
+    def in_text(text: str) -> list[tuple]:
+        pointed = {span for span in pointers.spans(text) if re.search(filler or "", text[span.start : span.end])}
+        if not pointed:
+            return []
+        known = validated_spans(text)
+        taken = merge_ranges(span[1:] for span in known + (candidate_spans(text, known) if filler else []))
+        earlier = ((span, bisect.bisect_left(taken, (span.end,))) for span in pointed)
+        return _described(text, [span for span, count in earlier if not count or taken[count - 1][1] <= span.start])
+
+    return ([list(map(in_text, texts.to_pylist()))] for texts in slices)
+
+
+def _pointed_mentions(docs: DataFrame, pointers: DataFrame, filler: str | None = None) -> Iterator[DataFrame]:
+    """The mentions of some values or, of contexts, the slots that hold a ``filler``. Each batch is staged."""
+    pointers, texts = pointers.toDF("text").where("text != ''").distinct(), spread_texts(docs.select("doc_id", "text"))
+    batches = math.ceil(pointers.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] / POINTER_BYTES)
+    for batch in range(batches):
+        if some := [row.text for row in pointers.where(F.pmod(F.hash("text"), batches) == batch).collect()]:
+            find = partial(_further_mentions, some, filler)
+            found = per_partition(find, f"mentions {_MENTIONS}", whole_text()).alias("found")
+            yield stage(texts.select(doc_key().alias("key"), found).select("key", F.inline("found.mentions")))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
     """A row per identifier: its document's ``key``, ``kind`` if validated, range, ``value`` and ``patterns``."""
-    fields = "array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
-    texts = spread_texts(docs.select("doc_id", "text")).where(whole_text().rlike("[0-9@]"))
-    found = texts.select(doc_key().alias("key"), per_row(_mentions, fields, whole_text()).alias("found"))
+    texts = spread_texts(docs.select("doc_id", "text")).where(whole_text().rlike(_MARK_OF_AN_IDENTIFIER))
+    found = texts.select(doc_key().alias("key"), per_row(_mentions, _MENTIONS, whole_text()).alias("found"))
     return found.select("key", F.inline("found"))
 
 
@@ -94,6 +137,17 @@ def bootstrap_lexicon(
     return Lexicon(patterns, instances)
 
 
+def _proposals(docs: DataFrame, mentions: DataFrame, lexicon: Lexicon) -> Iterator[DataFrame]:
+    contexts = lexicon.patterns.select("pattern").where("array_contains(split(pattern, ' '), '{}')")
+    if contexts.isEmpty():
+        return
+    of_words = mentions.where(~F.col("value").rlike(_MARK_OF_AN_IDENTIFIER))
+    of_words = stage(of_words.select(F.explode("patterns").alias("pattern")).distinct())
+    yield from _pointed_mentions(docs, contexts.join(of_words, "pattern", "left_semi"), ".")
+    marked = docs.where(whole_text().rlike(_MARK_OF_AN_IDENTIFIER))
+    yield from _pointed_mentions(marked, contexts.join(of_words, "pattern", "left_anti"), _MARK_OF_AN_IDENTIFIER)
+
+
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap(), name: str = "spans"
 ) -> DataFrame:
@@ -104,7 +158,13 @@ def find_personal_data(
     same spans, also with a null id, and no rows give no rows.
     """
     mentions = stage(find_mentions(docs))
-    instances = bootstrap_lexicon(mentions, seeds, settings).instances
+    if seeds is not None:
+        mentions = reduce(DataFrame.union, _pointed_mentions(docs, seeds.select(F.lower("value"))), mentions)
+    lexicon = bootstrap_lexicon(mentions, seeds, settings)
+    if proposed := [found for found in _proposals(docs, mentions, lexicon) if not found.isEmpty()]:
+        mentions = reduce(DataFrame.union, proposed, mentions)
+        lexicon = bootstrap_lexicon(mentions, seeds, settings)
+    instances = lexicon.instances
     validated = mentions.where("kind IS NOT NULL").withColumns({"confidence": F.lit(1.0), "is_validated": F.lit(True)})
     discovered = mentions.where("kind IS NULL").drop("kind").join(instances, "value")
     found = validated.unionByName(discovered.withColumn("is_validated", F.lit(False)))

@@ -1,6 +1,9 @@
 """Every address and number here is made up for the tests."""
 
 import hashlib
+import itertools
+import math
+import random
 import re
 
 from hypothesis import given, settings
@@ -8,10 +11,10 @@ from hypothesis import strategies as st
 
 from gleanery.execution import local_frame
 from gleanery.llm.identifiers import candidate_spans, validated_spans
-from gleanery.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
+from gleanery.llm.personal_data import Bootstrap, bootstrap_lexicon, find_personal_data, redact_personal_data
 from gleanery.llm.queries import personal_data_spans
 from tests.llm.corpora import by_id, documents, numbered, prose
-from tests.support import rows_of, stored_rows, values_of
+from tests.support import assert_same_rows, rows_of, stored_rows, values_of
 
 PLAIN_FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,6 +84,40 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert set(values_of(redact_personal_data(docs, seeds), "text", "doc_id")) == {"Staff no. [STAFF]."}
 
 
+def test_seeds_of_any_form_are_found_and_trusted_contexts_propose_their_slot(spark):
+    names = [f"{first} {last}" for first in ("Ada", "Bo", "Cyd", "Dee") for last in ("Quill", "Rook", "Stave")]
+    token = "t0k" * 48 + "n"
+    texts = [f"Signed by {name}, and {name} left" for name in names] + ["Signed by Eve Unseen", "signed by 007"]
+    texts += [f"and {prose(n, 1, 'cc')} left" for n in range(30)] + [f"BO ROOK has {token}", "Rambo Rookie"]
+    known = [{"value": name, "kind": "name"} for name in names] + [{"value": token, "kind": "secret"}]
+    seeds = local_frame(spark, known, "value string, kind string")
+    redacted = redact_personal_data(documents(spark, numbered(texts)), seeds)
+    expected = ["Signed by [NAME], and [NAME] left"] * 12 + ["Signed by [NAME]", "signed by [NAME]", *texts[14:-2]]
+    assert values_of(redacted, "text", "doc_id") == [*expected, "[NAME] has [SECRET]", "Rambo Rookie"]
+
+
+def test_the_graph_is_scored_as_plain_loops_score_it(spark):
+    chance = random.Random(4)
+    edges = {(f"p{value // 9 + chance.randrange(2)}", f"v{value}") for value in range(90) for _ in range(3)}
+    known = {f"v{value}": (1.0, "ab"[value // 50]) for value in range(90) if chance.random() < 0.85}
+    rows = [{"value": value, "kind": known.get(value, [None])[-1], "patterns": [pattern]} for pattern, value in edges]
+    found = bootstrap_lexicon(local_frame(spark, rows, "value string, kind string, patterns array<string>")).instances
+
+    seeded = len(known)
+    for _ in range(Bootstrap().max_iterations):
+        before = dict(known)
+        for pattern, kind in itertools.product(dict(edges), "ab"):
+            values = [value for own, value in edges if own == pattern]
+            hits = sum(before[value][0] for value in values if before.get(value, [None])[-1] == kind)
+            bound = (hits + 2 - 2 * math.sqrt(hits * (1 - hits / len(values)) + 1)) / (len(values) + 4)
+            known |= {value: max(known.get(value, ()), (bound, kind)) for value in values if bound >= 0.55}
+        if len(known) == len(before):
+            break
+    expected = [{"value": value, "confidence": bound, "kind": kind} for value, (bound, kind) in known.items()]
+    assert len(expected) > seeded
+    assert_same_rows(rows_of(found), expected, tolerance=1e-8)
+
+
 def test_redaction_covers_overlapping_and_adjoining_identifiers(spark):
     texts = ["😀 bo@10.0.0.1, ok", "10.0.0.171 4111111111111111", "+1 (202) 555-0100 10.20.30.40", "version 2.0", None]
     redacted = values_of(redact_personal_data(documents(spark, numbered(texts))), "text", "doc_id")
