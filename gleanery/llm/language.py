@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.errors import GleaneryError
 from gleanery.execution import stage
-from gleanery.llm.batches import per_slice, sliced, spread_texts, whole_text, with_fields
+from gleanery.functions.columns import union_all
+from gleanery.llm.batches import attach, doc_key, per_slice, sliced, spread_texts, unused_name, whole_text, with_fields
 from gleanery.llm.ragged import cuts, from_lists, offsets_of, owners, runs, sums, to_lists
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
-# The centroids travel to every task; this many take 128 MiB.
-MAX_CENTROIDS = 1024
+# Centroids travel to the tasks in blocks of this many, which take 64 MiB, and each block takes a pass.
+CENTROIDS_PER_BLOCK = 512
 # Texts fall into length bands by the binary logarithm of their number of letters.
 LENGTH_BANDS = 32
 MIN_BAND_TEXTS = 5
@@ -56,7 +56,8 @@ class _Vectors(NamedTuple):
 class LanguageModel:
     """``centroids`` has a unit column per centroid, and ``owner`` says which of the ``languages`` each stands for.
 
-    ``min_similarity`` has a row per language and a column per length band.
+    ``min_similarity`` has a row per language and a column per length band. Languages that do not fit this block of
+    centroids are in the ``further`` ones.
     """
 
     languages: tuple[str, ...]
@@ -64,6 +65,7 @@ class LanguageModel:
     centroids: np.ndarray
     owner: np.ndarray
     min_similarity: np.ndarray
+    further: tuple["LanguageModel", ...] = ()
 
 
 def _count_ngrams(texts: pa.Array) -> tuple[_Vectors, np.ndarray]:
@@ -155,17 +157,20 @@ def _cluster(texts: DataFrame, idf: np.ndarray, per_language: int, steps: int) -
     return centroids, owner
 
 
-def _calibrate(labelled: DataFrame, model: LanguageModel, deviations: float, share: float) -> np.ndarray:
-    """The least similarity per language and length band. A band with too few texts follows the next shorter one."""
+def _calibrate(labelled: DataFrame, model: LanguageModel, deviations: float, share: float) -> LanguageModel:
+    """Set the least similarity per language and length band. A band with too few texts follows the next shorter one."""
     verdicts = identify_languages(labelled, model).where("language = lang AND n_letters > 0")
     bands = verdicts.groupBy("language_no", F.floor(F.log2("n_letters")).alias("band"))
     mean, deviation = F.avg("similarity"), F.stddev_pop("similarity")
     least = F.round(F.least(mean - deviations * deviation, share * mean), 6)
-    limits = np.zeros_like(model.min_similarity)
+    blocks = model, *model.further
+    limits = np.concatenate([block.min_similarity for block in blocks])
     for language_no, band, n_texts, limit in sorted(bands.agg(F.count("*"), least).collect()):
         if n_texts >= MIN_BAND_TEXTS:
             limits[language_no, band:] = limit
-    return limits
+    shares = np.split(limits, np.cumsum([len(block.languages) for block in blocks]))
+    first, *further = (replace(block, min_similarity=own) for block, own in zip(blocks, shares))
+    return replace(first, further=tuple(further))
 
 
 def fit_language_model(
@@ -184,10 +189,7 @@ def fit_language_model(
     ``reject_share`` of that mean.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), "text")
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect()))
-    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
-        raise GleaneryError(f"A model holds at most {MAX_CENTROIDS} centroids; ask for fewer per language.")
-
+    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     language_no = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")).cast("int") - 1
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     labelled = spread_texts(labelled).withColumns({"text": whole_text(), "language_no": language_no, "draw": draw})
@@ -195,9 +197,16 @@ def fit_language_model(
 
     rates = F.lit([sample_per_language / size for size in sizes.values()]).cast("array<double>")
     drawn = labelled.where(F.col("draw") <= F.get(rates, "language_no")).select("language_no", "draw", "text")
-    centroids, owner = _cluster(drawn, idf, centroids_per_language, steps)
-    model = LanguageModel(tuple(sizes), idf, centroids, owner, np.zeros((len(sizes), LENGTH_BANDS)))
-    return replace(model, min_similarity=_calibrate(labelled, model, reject_deviations, reject_share))
+    per_block = max(1, CENTROIDS_PER_BLOCK // centroids_per_language)
+
+    def block(start: int) -> LanguageModel:
+        languages, own_no = tuple(sizes)[start : start + per_block], F.col("language_no") - start
+        sample = drawn.where(own_no.between(0, per_block - 1)).withColumn("language_no", own_no)
+        centroids, owner = _cluster(sample, idf, centroids_per_language, steps)
+        return LanguageModel(languages, idf, centroids, owner, np.zeros((len(languages), LENGTH_BANDS)))
+
+    first, *further = map(block, range(0, max(1, len(sizes)), per_block))
+    return _calibrate(labelled, replace(first, further=tuple(further)), reject_deviations, reject_share)
 
 
 def _verdict(model: LanguageModel) -> Column:
@@ -215,16 +224,31 @@ def _verdict(model: LanguageModel) -> Column:
     return per_slice(classify, VERDICT_FIELDS, whole_text(), SLICE_BYTES)
 
 
+def _with_verdict(docs: DataFrame, name: str, model: LanguageModel) -> DataFrame:
+    """Add the named struct of the ``VERDICT_FIELDS``, from the block with the nearest centroid."""
+    if not model.further:
+        return docs.withColumn(name, _verdict(model))
+    passes = (
+        stage(docs.select(doc_key().alias("key"), F.lit(-no).alias("precedence"), _verdict(block).alias("verdict")))
+        for no, block in enumerate([replace(model, further=()), *model.further])
+    )
+    nearest = F.max_by("verdict", F.struct("verdict.similarity", "precedence")).alias(name)
+    return attach(docs, union_all(*passes).groupBy("key").agg(nearest))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``language``, the cosine ``similarity`` to its nearest centroid, ``n_letters`` and ``rejected``.
 
     Only the whole text is read, row by row, and columns of these names are replaced. A rejected text keeps its nearest
     language, and a tie goes to the language that sorts first. A null text or one without letters is ``und``, with
     similarity 0, and is rejected. A model that has learned nothing calls any other text ``und`` without rejecting it.
+    An empty table gives no rows.
     """
-    return with_fields(docs, _verdict(model))
+    name = unused_name()
+    return with_fields(_with_verdict(docs, name, model), F.col(name)).drop(name)
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows, unchanged, that :func:`identify_languages` does not reject."""
-    return docs.where(~_verdict(model)["rejected"])
+    name = unused_name()
+    return _with_verdict(docs, name, model).where(~F.col(name)["rejected"]).drop(name)

@@ -1,10 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from gleanery.llm.language import drop_rejected, fit_language_model, identify_languages
 from gleanery.llm.queries import document_languages
 from tests.llm.corpora import by_id, documents, fold_of, numbered, prose
-from tests.support import rows_of, stored_rows, values_of
+from tests.support import assert_same_rows, rows_of, stored_rows, values_of
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,35 @@ def test_the_model_does_not_depend_on_the_order_of_rows(labelled, model):
     assert np.array_equal(again.min_similarity, model.min_similarity)
 
 
+def test_blocks_of_centroids_give_the_verdicts_of_one(labelled, model, monkeypatch):
+    monkeypatch.setattr("gleanery.llm.language.CENTROIDS_PER_BLOCK", 4)
+    in_blocks = fit_language_model(labelled)
+    assert len(in_blocks.further) == 2
+    found, expected = (rows_of(identify_languages(labelled, own)) for own in (in_blocks, model))
+    assert_same_rows(found, expected, tolerance=1e-5)
+
+
+def test_similarities_equal_plain_cosines_and_a_tie_goes_to_the_first_language(spark):
+    def ngrams(text):
+        padded = f" {text} "
+        found = (padded[at : at + size] for size in (1, 2, 3) for at in range(len(padded) - size + 1))
+        return Counter(gram for gram in found if gram.strip() and gram[1:-1] != " ")
+
+    def vector(text):
+        frequency = {gram: sum(gram in ngrams(own) for own in training.values()) for gram in ngrams(text)}
+        weights = {gram: n**0.5 * (1 + np.log(4 / (1 + frequency[gram]))) for gram, n in ngrams(text).items()}
+        return {gram: weight / np.linalg.norm(list(weights.values())) for gram, weight in weights.items()}
+
+    training = {"b": "abc abd", "a": "abc abd", "c": "xy zy"}
+    labelled = documents(spark, [{"lang": lang, "text": text} for lang, text in training.items()])
+    unseen = documents(spark, numbered(["abd x", "zy ab"]))
+    for row in rows_of(identify_languages(unseen, fit_language_model(labelled))):
+        own = vector(row["text"]).items()
+        cosines = {lang: sum(w * vector(text).get(gram, 0) for gram, w in own) for lang, text in training.items()}
+        assert row["language"] == max(sorted(cosines), key=cosines.get)
+        assert row["similarity"] == pytest.approx(max(cosines.values()), abs=1e-5)
+
+
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     docs = documents(spark, numbered(["some words", "7"]))
     found = by_id(identify_languages(docs, fit_language_model(docs)))
