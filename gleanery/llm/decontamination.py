@@ -2,34 +2,48 @@
 
 Each task streams the words of its texts through a suffix automaton of the items and tracks the longest match. A match
 counts once it reaches a length limit, or covers enough of an item. The corpus is not shuffled as long as the benchmark
-fits in one automaton. A larger benchmark is cut into shards that take a pass each.
+fits in one automaton. A larger benchmark is cut into shards. One pass over the corpus then picks the stretches whose
+windows may be an item's, by their hashes, and sends each stretch to the shards that have such a window.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.execution import join_large, stage
 from gleanery.functions.batched import per_row
-from gleanery.llm.batches import attach, doc_key, per_partition, unused_name, whole_text, with_fields
-from gleanery.llm.ragged import owners, runs
+from gleanery.functions.columns import union_all
+from gleanery.llm.batches import (
+    arrow_schema,
+    attach,
+    doc_key,
+    per_partition,
+    per_slice,
+    unused_name,
+    whole_text,
+    with_fields,
+)
+from gleanery.llm.key_filter import key_filter, may_hold
+from gleanery.llm.ragged import owners, runs, to_lists
 from gleanery.llm.spans import RANGES, merge_ranges, merged, replace_ranges
 from gleanery.llm.suffix_automaton import ROOT, SuffixAutomaton
-from gleanery.llm.words import split_words, word_places
+from gleanery.llm.words import covered, mix, split_words, window_hashes, word_places
 from gleanery.operators.common.ordering import AnyOrder, with_running_sum
 
 # All of ASCII but digits and lower-case letters.
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 # An automaton takes about 150 times the bytes of its items.
 SHARD_BYTES = 1 << 20
+STRETCH_BYTES_PER_TASK = 16 << 20
 
 MATCH_FIELDS = f"n_words long, hit_ranges {RANGES}, item_ids array<string>"
 # The text without its hits, or null if it has none, and whether the words around a cut join into a new hit.
@@ -117,19 +131,79 @@ def _matches(items: DataFrame, limits: Limits, cut: bool) -> Column:
     return per_partition(match, f"{MATCH_FIELDS}, {CUT_FIELDS}" if cut else MATCH_FIELDS, whole_text())
 
 
-def _match_in_shards(texts: DataFrame, shards: Sequence[DataFrame], limits: Limits) -> DataFrame:
-    """The ``MATCH_FIELDS`` per ``key`` of the texts."""
-    passes = []
-    for shard in shards:
-        rows = with_fields(texts, _matches(shard, limits, cut=False)).drop("text")
-        passes.append(stage(rows.where(F.size("hit_ranges") > 0) if passes else rows))
-    together = reduce(DataFrame.union, passes).groupBy("key")
-    together = together.agg(
-        F.max("n_words").alias("n_words"),
-        F.flatten(F.collect_set("hit_ranges")).alias("hit_ranges"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-    return stage(together.withColumn("hit_ranges", merged("hit_ranges")))
+def _item_windows(limits: Limits, texts: pa.Array) -> tuple:
+    """The width of each item's windows, and their hashes."""
+    words = split_words(pc.ascii_lower(texts), SEPARATORS)
+    items = np.split(words.hashes(), words.offsets[1:-1])
+    widths = [limits.window(len(item)) for item in items]
+    keys = (mix(window_hashes(item, width))[: len(item) - width + 1] for item, width in zip(items, widths))
+    return widths, [own.view(np.int64) for own in keys]
+
+
+def _stretches(windows: Broadcast, widths: Sequence[int], texts: pa.Array) -> tuple:
+    """Each text's number of words, and the stretches that are covered by windows which pass the filter."""
+    words = split_words(pc.ascii_lower(texts), SEPARATORS)
+    hashes, passing = words.hashes(), []
+    for width in widths:
+        firsts, _ = words.windows(width)
+        keys = mix(window_hashes(hashes, width)[firsts]).view(np.int64)
+        passing.append(np.stack([firsts, firsts + width, keys])[:, may_hold(windows, keys)])
+    passing = np.concatenate(passing, axis=1)
+    firsts, ends, keys = passing[:, np.argsort(passing[0])]
+    is_covered, text_of = covered(firsts, ends, len(hashes)), owners(words.offsets)
+    edges = runs(is_covered, text_of)
+    starts, counts = edges[:-1][is_covered[edges[:-1]]], np.diff(edges)[is_covered[edges[:-1]]]
+    own_keys = to_lists(keys, np.append(np.searchsorted(firsts, starts), len(firsts)))
+    fields = [starts - words.offsets[text_of[starts]], words.joined(starts, counts, " "), own_keys]
+    found = pa.StructArray.from_arrays(fields, ["first", "stretch", "keys"])
+    return np.diff(words.offsets), to_lists(found, np.searchsorted(starts, words.offsets))
+
+
+class _Shards:
+    """Stored items with their ``shard``, and the shards that each window of an item is in."""
+
+    def __init__(self, items: DataFrame, limits: Limits) -> None:
+        fields = "width int, keys array<long>"
+        windows = with_fields(items, per_slice(partial(_item_windows, limits), fields, F.col("text")))
+        self._items, self._limits = items.select("shard", "item_id", "text"), limits
+        self._routes = stage(windows.select("shard", "width", F.explode("keys").alias("key")).distinct())
+        widths = [width for (width,) in self._routes.select("width").distinct().collect()]
+        self._find_stretches = partial(_stretches, key_filter(self._routes), widths or [1])
+
+    def _hits(self, stretches: DataFrame) -> DataFrame:
+        """Match each distinct stretch in its shards. A shard that many stretches go to is built by several tasks."""
+        limits, fields = self._limits, f"stretch string, hit_ranges {RANGES}, item_ids array<string>"
+        distinct, schema = stage(stretches.select("stretch", "keys").distinct()), arrow_schema(fields)
+        digest = F.sha2("stretch", 256).alias("digest")
+        keys = distinct.select(digest, "keys").select("digest", F.explode("keys").alias("key"))
+        routes = keys.join(self._routes, "key").select("digest", "shard").distinct()
+        routed = stage(distinct.select(digest, "stretch").join(routes, "digest"))
+        shares = F.ceil(F.sum(F.octet_length("stretch")) / STRETCH_BYTES_PER_TASK).alias("shares")
+        sizes = stage(routed.groupBy("shard").agg(shares))
+        dealt = routed.join(sizes, "shard").select("shard", F.pmod(F.xxhash64("digest"), "shares"), "stretch")
+        copies = self._items.join(sizes, "shard").withColumn("shares", F.expr("explode(sequence(0L, shares - 1))"))
+
+        def match(own: pa.Table, items: pa.Table) -> pa.Table:
+            _, *found = _Matcher(items, limits).match(own["stretch"].combine_chunks())
+            return pa.table([own["stretch"], *found], schema=schema)
+
+        dealt, copies = dealt.toDF("shard", "share", "stretch"), copies.toDF("shard", "item_id", "text", "share")
+        return dealt.groupBy("shard", "share").cogroup(copies.groupBy("shard", "share")).applyInArrow(match, fields)
+
+    def match(self, texts: DataFrame) -> DataFrame:
+        """The ``MATCH_FIELDS`` per ``key`` of the texts, which are read once."""
+        fields = "n_words long, stretches array<struct<first: long, stretch: string, keys: array<long>>>"
+        scanned = stage(with_fields(texts, per_slice(self._find_stretches, fields, F.col("text"))).drop("text"))
+        stretches = scanned.select("key", F.inline("stretches"))
+        in_text = "transform(hit_ranges, hit -> struct(int(first + hit.start) AS start, int(first + hit.end) AS end))"
+        hits = stretches.join(stage(self._hits(stretches)), "stretch").withColumn("hit_ranges", F.expr(in_text))
+        together = union_all(scanned.select("key", "n_words"), hits.select("key", "hit_ranges", "item_ids"))
+        together = together.groupBy("key").agg(
+            F.max("n_words").alias("n_words"),
+            F.flatten(F.collect_set("hit_ranges")).alias("hit_ranges"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        )
+        return stage(together.withColumn("hit_ranges", merged("hit_ranges")))
 
 
 def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, limits: Limits, shard_bytes: int) -> DataFrame:
@@ -141,13 +215,13 @@ def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, limits: Lim
 
     items = with_running_sum(items, "reach", size, AnyOrder(items, "item_id", "text"))
     items = stage(items.withColumn("shard", F.floor(F.col("reach") / shard_bytes)))
-    shards = [items.where(F.col("shard") == shard) for (shard,) in items.select("shard").distinct().collect()]
+    shards = _Shards(items, limits)
     texts = docs.select(doc_key().alias("key"), whole_text().alias("text"))
-    found = _match_in_shards(texts, shards, limits)
+    found = shards.match(texts)
     cut = per_row(lambda text, hits: _cut(text, map(dict.values, hits)), "string", "text", "hit_ranges")
     changed = join_large(texts, found.where(F.size("hit_ranges") > 0), "key").dropDuplicates(["key"])
     changed = stage(changed.select("key", cut.alias("text")))
-    again = _match_in_shards(changed, shards, limits).select("key", (F.size("hit_ranges") > 0).alias("is_hit_again"))
+    again = shards.match(changed).select("key", (F.size("hit_ranges") > 0).alias("is_hit_again"))
     found = found.join(changed.withColumnRenamed("text", "cut_text").join(again, "key"), "key", "left")
     found = found.fillna({"is_hit_again": False})
     return attach(docs, found.select("key", F.struct(*found.drop("key").columns).alias(name)))
@@ -165,7 +239,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of digits, letters with A-Z in lower case, and non-ASCII
     characters. ``clean_text`` is the text with the hit ranges cut out. A null text has no words and stays null, and
     each row is matched whole and by itself. An item without words matches nothing. A null item id is not listed and a
-    repeated one is listed once. Columns with the names of the added ones are replaced.
+    repeated one is listed once. Columns with the names of the added ones are replaced, and an empty table gives no
+    rows.
     """
     name = unused_name()
     found = F.col(name)

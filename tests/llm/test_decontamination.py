@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,17 @@ from gleanery.llm.decontamination import Limits, decontaminate, find_contaminati
 from gleanery.llm.queries import benchmark_contamination
 from gleanery.llm.suffix_automaton import SuffixAutomaton
 from gleanery.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, benchmark, by_id, documents, folder_with, numbered, prose, stated_rows
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    ascii_lower,
+    benchmark,
+    by_id,
+    documents,
+    folder_with,
+    numbered,
+    prose,
+    stated_rows,
+)
 from tests.support import assert_same_rows, rows_of, values_of
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
@@ -44,8 +55,23 @@ def test_tangled_and_odd_items(spark, tangled, tmp_path):
     assert_same_rows(rows_of(found), expected)
 
 
-def test_a_sharded_benchmark_gives_the_same_result(tangled):
-    assert by_id(find_contamination(*tangled, shard_bytes=150)) == by_id(find_contamination(*tangled))
+def test_a_sharded_benchmark_gives_the_same_result_from_one_search_of_the_corpus(tangled, new_events):
+    assert by_id(find_contamination(*tangled, shard_bytes=50)) == by_id(find_contamination(*tangled))
+    plans = [event.get("physicalPlanDescription", "") for event in new_events()]
+    # One pass for all shards, and one for the single automaton that it is compared with.
+    assert sum("on_texts(" in plan and "doc_id" in plan for plan in plans) == 2
+
+
+def test_hits_equal_those_of_trying_every_window_everywhere(tangled):
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    items = [words(row.text) for row in tangled[1].collect()]
+    windows = [item[at : at + 10] for item in items if item for at in range(max(1, len(item) - 9))]
+    for row in rows_of(find_contamination(*tangled)):
+        own = words(row["text"])
+        places = (range(at, at + len(w)) for w in windows for at in range(len(own)) if own[at : at + len(w)] == w)
+        assert {at for hit in row["hit_ranges"] for at in range(*hit.values())} == set().union(*places)
 
 
 def test_the_stored_documents(spark, data_dir):
