@@ -89,7 +89,7 @@ def jaccard_join(
 
     entries = stage(_open_entries(texts, sets, resemblance))
     in_tiles = compare_in_tiles if count_links else connect_in_tiles
-    links = in_tiles(entries, find_neighbourhoods(entries), resemblance, block_sets)
+    links = in_tiles(entries, find_neighbourhoods(entries, block_sets), resemblance, block_sets)
     components = connected_components(links.select("set_no", "reaches")).toDF("set_no", "component")
     firsts = sets.join(components, "set_no").groupBy("component").agg(first_key.alias("component_key"))
     linked = components.join(stage(firsts), "component")

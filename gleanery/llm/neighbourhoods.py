@@ -4,6 +4,9 @@ Comparing a whole band with itself would be quadratic in the corpus. But linked
 pigeonhole filter of Arasu et al., 2006), which allows two cuts. A set that shares too few part signatures with the
 whole corpus has no partner; this is most sets. The others can only be linked with a set that shares one of their rarest
 signatures (the prefix filter), and those connected in this way form a neighbourhood.
+
+A long chain of texts is connected too, although few of its pairs share a signature. Such a neighbourhood is replaced by
+small overlapping ones, each around the first holder of some signatures.
 """
 
 from collections.abc import Iterator
@@ -80,8 +83,30 @@ def count_shared_parts(docs: DataFrame, resemblance: Resemblance, n_signatures:
     return counts.groupBy("owner").agg(F.sum("n_shared").alias("n_shared"))
 
 
-def find_neighbourhoods(entries: DataFrame) -> DataFrame:
-    """The ``neighbourhood`` of each ``entry`` that may be linked, from its ``signatures`` and ``max_distance``."""
+def _split_if_sparse(edges: DataFrame, members: DataFrame, block_sets: int) -> DataFrame:
+    """Replace each large neighbourhood by those around its first holders, if these send fewer sets to tiles."""
+    whole = members.withColumn("earlier", F.array().cast("array<long>"))
+    cost = F.col("count") * F.ceil(F.col("count") / block_sets)
+    large = members.groupBy("neighbourhood").count().where(F.col("count") > block_sets)
+    if (large := stage(large.select("neighbourhood", cost.alias("whole_cost")))).isEmpty():
+        return whole
+    held = edges.join(members.join(large, "neighbourhood"), "entry")
+    centres = stage(held.groupBy("signature").agg(F.min("entry").alias("centre")))
+    around = stage(held.join(centres, "signature").drop("signature").distinct())
+    sizes = around.groupBy("neighbourhood", "whole_cost", "centre").count().groupBy("neighbourhood", "whole_cost")
+    sparse = stage(sizes.agg(F.sum(cost).alias("cost")).where("cost < whole_cost").select("neighbourhood"))
+    listed = around.join(sparse, "neighbourhood").groupBy("entry")
+    listed = listed.agg(F.sort_array(F.collect_list("centre")).alias("own"))
+    split = listed.select("*", F.posexplode("own")).selectExpr("entry", "col", "slice(own, 1, pos)")
+    # A whole neighbourhood is named after one of its own nodes, so no centre of another has that name.
+    return whole.join(sparse, "neighbourhood", "left_anti").select(whole.columns).union(split)
+
+
+def find_neighbourhoods(entries: DataFrame, block_sets: int) -> DataFrame:
+    """Each ``neighbourhood`` of each ``entry`` that may be linked, from its ``signatures`` and ``max_distance``.
+
+    ``earlier`` lists the entry's neighbourhoods with a smaller name. A pair belongs to the first one that it shares.
+    """
     holders = entries.select("entry", F.explode("signatures").alias("signature"))
     shared = stage(holders.groupBy("signature").count().where("count > 1"))
     # Of any max_distance + 1 signatures, a partner has one. All entries take their first ones in the same order, so
@@ -94,5 +119,6 @@ def find_neighbourhoods(entries: DataFrame) -> DataFrame:
     prefix = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("spare"), F.lit(0)))
     # Entries are numbered from 0, so the sign tells them from signatures.
     edges = ranked.select("entry", F.explode(prefix).alias("signature"))
-    edges = edges.select("entry", F.col("signature").bitwiseOR(F.lit(-(1 << 63))).alias("signature"))
-    return connected_components(edges).where("node >= 0").toDF("entry", "neighbourhood")
+    edges = stage(edges.select("entry", F.col("signature").bitwiseOR(F.lit(-(1 << 63))).alias("signature")))
+    members = stage(connected_components(edges).where("node >= 0").toDF("entry", "neighbourhood"))
+    return _split_if_sparse(edges, members, block_sets)

@@ -64,6 +64,8 @@ def _linked_pairs(tile: pa.Table, resemblance: Resemblance) -> Iterator[np.ndarr
     bitmaps, lengths = _bitmaps(values, offsets), np.diff(offsets)
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    earlier, earlier_offsets = from_lists(tile["earlier"].combine_chunks())
+    earlier = np.unique(earlier, return_inverse=True)[1]
 
     for step in cuts(np.full(len(rows), bitmaps[columns].size), ELEMENTS_PER_STEP):
         own = rows[step, None]
@@ -71,6 +73,9 @@ def _linked_pairs(tile: pa.Table, resemblance: Resemblance) -> Iterator[np.ndarr
         is_due = ~(is_visitor[own] & is_visitor[columns]) & ((own < columns) | (low != high))
         left, right = np.nonzero(is_due & resemblance.links((total - bits_apart) // 2, total))
         total, left, right = total[left, right], own[left, 0], columns[right]
+        if len(earlier):
+            meets_first = _intersections(earlier, earlier_offsets, left, right) == 0
+            total, left, right = total[meets_first], left[meets_first], right[meets_first]
         distance = lengths[left] + lengths[right] - 2 * _intersections(values, offsets, left, right)
         yield np.stack([left, right])[:, resemblance.links((total - distance) // 2, total)]
 
@@ -87,7 +92,7 @@ def _compare_blocks(placed: DataFrame, block: Column, partners: Column, resembla
     """Put each entry into its ``block``, and that into a tile with each of its ``partners``, which must be mutual."""
     paired = placed.withColumn("block", block).withColumn("other", F.explode(partners))
     corners = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    tiles = paired.select("neighbourhood", *corners, "block", "set_no", "copies", "is_visitor", "shingles")
+    tiles = paired.select("neighbourhood", *corners, "block", "set_no", "copies", "is_visitor", "shingles", "earlier")
     tiles = tiles.groupBy("neighbourhood", "low", "high")
     return stage(tiles.applyInArrow(lambda tile: _compare(tile, resemblance), LINK_FIELDS))
 

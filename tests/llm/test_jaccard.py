@@ -6,8 +6,10 @@ import pytest
 
 from gleanery.errors import GleaneryError
 from gleanery.execution import local_frame
+from gleanery.llm import jaccard
 from gleanery.llm.components import connected_components
 from gleanery.llm.jaccard import drop_near_duplicates, jaccard_join
+from gleanery.llm.neighbourhoods import find_neighbourhoods
 from gleanery.llm.queries import near_copy_components
 from gleanery.llm.shingles import Resemblance
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, mutated, numbered, prose, words_of
@@ -53,6 +55,14 @@ def test_components_are_the_same_without_testing_all_pairs_of_a_large_group(spar
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_chain_is_compared_in_small_neighbourhoods_and_loses_no_link(spark, monkeypatch):
+    words, found = prose("long chain", 1_000).split(), []
+    chain = numbered(" ".join(words[start : start + 100]) for start in range(0, 900, 2))
+    monkeypatch.setattr(jaccard, "find_neighbourhoods", lambda *a: found.append(find_neighbourhoods(*a)) or found[0])
+    assert_same_rows(rows_of(jaccard_join(documents(spark, chain), Resemblance(3, 0.9), 16)), all_pairs(chain, 3, 0.9))
+    assert max(row["count"] for row in found[0].groupBy("neighbourhood").count().collect()) < 50
+
+
 def test_the_stored_documents(spark, data_dir):
     expected = all_pairs(stored_rows(data_dir, "documents"), 3, 0.9)
     assert_same_rows(rows_of(near_copy_components(spark, data_dir)), expected)
