@@ -174,8 +174,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False,
     The ids are a list or, if ``packed``, little-endian 32-bit integers in one binary value. With ``decode``, they are
     also turned back into the bytes ``decoded`` within the same task, as a check.
 
-    A null or empty text has no tokens. Each row is encoded whole and by itself, so ids and repeats play no part.
-    A task merges each distinct word once, and remembers up to ``MAX_REMEMBERED_WORDS`` of them.
+    A null or empty text has no tokens. Each row is encoded whole and by itself, so ids and repeats play no part,
+    and an empty table gives no rows. A task merges each distinct word once, and remembers up to
+    ``MAX_REMEMBERED_WORDS`` of them.
     """
     tables = {"merge_table": vocabulary.merge_table(), "token_table": vocabulary.token_table()}
 

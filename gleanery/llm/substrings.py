@@ -28,7 +28,8 @@ def remove_repeated_substrings(docs: DataFrame, window_words: int = 20, bucket_b
     with a smaller id, or further up in its own. Windows are judged on the input, not on what is left of it.
 
     A null text counts as empty, and a text with fewer words than a window is kept. A null id comes last. Different
-    texts with one id are ordered by a hash, while copies of a row are one document and get the same result.
+    texts with one id are ordered by a hash, while copies of a row are one document and get the same result. Texts
+    of any length are read whole, and an empty table gives no rows.
     """
     if window_words < 1:
         raise GleaneryError("A window needs at least one word.")

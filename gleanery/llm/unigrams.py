@@ -27,6 +27,9 @@ def score_with_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: i
 
     The tokens are the words, with A-Z in lower case, and one end token. A token seen c times among N training tokens,
     of which V differ, has the probability (c + 1) / (N + V + 1).
+
+    A null or empty text is only the end token, and a long one is read whole. Repeated rows count each time and get
+    equal scores, other columns are ignored, and an empty table gives no rows.
     """
     counts = stage(count_keys(training, _tokens, "string"))
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()

@@ -17,10 +17,12 @@ from gleanery.llm.quality import apply_host_rules
 from gleanery.llm.queries import multilingual_vocabulary
 from gleanery.llm.substrings import remove_repeated_substrings
 from gleanery.llm.toxicity import fit_toxicity_model, score_toxicity
+from gleanery.llm.unigrams import score_with_unigrams
 from tests.llm.corpora import ODD_TEXTS, benchmark, documents, folder_with, numbered, prose
 
 OPERATORS = {
     "ppm": lambda docs: score_with_ppm(docs, fit_ppm(docs)),
+    "unigrams": lambda docs: score_with_unigrams(docs, docs).withColumn("doc_id", F.col("doc_key.doc_id")),
     "bpe": lambda docs: encode_texts(docs, multilingual_vocabulary()),
     "language": lambda docs: identify_languages(docs, fit_language_model(docs)),
     "quality": apply_host_rules,

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -37,6 +39,25 @@ def test_a_host_is_blocked_only_on_enough_evidence(spark):
     assert 0 < rates["fine0"] < rates["unlucky"] < 0.5 < rates["spam"] < 0.8 and rates[None] is None
 
 
+def test_repeats_and_shrunk_rates_equal_plain_arithmetic(spark):
+    chance, hosts = random.Random(5), {"a": 3, "b": 3, "c": 4, "d": 9}
+    texts = {host: [chance.choices("pqrstuvwx"[:size], k=40) for _ in range(20)] for host, size in hosts.items()}
+
+    def repeated(words):
+        windows = [words[start : start + 5] for start in range(len(words) - 4)]
+        return len({start + step for start, own in enumerate(windows) if windows.count(own) > 1 for step in range(5)})
+
+    rows = [{"source": host, "text": " ".join(words)} for host, own in texts.items() for words in own]
+    found = rows_of(apply_host_rules(documents(spark, [row | {"doc_id": no} for no, row in enumerate(rows)])))
+    repeats = np.array([list(map(repeated, own)) for own in texts.values()])
+    fails = repeats > 8
+    between, within = 20 * fails.mean(axis=1).var(ddof=1), fails.var(axis=1, ddof=1).mean()
+    weight = max(2, 20 * within / (between - within))
+    rates = (fails.sum(axis=1) + weight * fails.mean()) / (20 + weight)
+    expected = [{"doc_id": no, "n_repeat_words": n, "host_rate": rates[no // 20]} for no, n in enumerate(repeats.flat)]
+    assert_same_rows(found, expected)
+
+
 def test_a_warning_counts_against_the_host_but_does_not_drop_the_document(spark):
     texts = [prose(1, 30).replace(" ", " ||| "), *(prose(seed, 30) for seed in range(5))]
     found = rows_of(apply_host_rules(documents(spark, numbered(texts, source="host"))).orderBy("doc_id"))
