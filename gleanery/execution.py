@@ -66,7 +66,18 @@ def stage(df: DataFrame) -> DataFrame:
 
     The files outlive the executors that wrote them. They go when the :func:`staging_scope` or the application ends.
     """
-    spark, scope = df.sparkSession, df.sparkSession.sparkContext.getLocalProperty(_STAGING_SCOPE)
+    return _stage_in(df.sparkSession.sparkContext.getLocalProperty(_STAGING_SCOPE), df)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`stage` what a function returns, and then remove whatever it has staged on the way."""
+    outer = spark.sparkContext.getLocalProperty(_STAGING_SCOPE)
+    with staging_scope(spark):
+        return _stage_in(outer, compute())
+
+
+def _stage_in(scope: str | None, df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
     df.write.parquet(folder)
     if not scope:
