@@ -1,15 +1,17 @@
 """Turn raw documents into training tokens: filter by language, deduplicate, decontaminate, redact and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables. Each result is written
-as Parquet to the shared folder and read again, so losing an executor never repeats more than one stage.
+as Parquet to the shared folder and read again, so losing an executor never repeats more than one stage. What a
+stage has written for itself on the way is removed as soon as it ends.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.execution import stage
+from gleanery.execution import stage_result
 from gleanery.llm.batches import spread_texts, unused_name, whole_text
 from gleanery.llm.bpe import encode_texts
 from gleanery.llm.decontamination import decontaminate
@@ -29,27 +31,45 @@ def _editing_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> D
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are far from every language that the documents' labels teach."""
+    """Drop texts that are null, have no letter, or are far from every language that the documents' labels teach.
+
+    Long texts are read whole, repeated rows share their fate, extra columns stay, and no rows give no rows.
+    """
     return drop_rejected(spread_texts(docs), fit_language_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts linked by 80% of five-word shingles, and one of repeated rows."""
+    """Keep the smallest id of each group of texts linked by 80% of five-word shingles, and one of repeated rows.
+
+    Null and empty texts are linked with nothing and stay, and a null id counts as the largest. Long texts are read
+    whole, extra columns stay, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out, and drop the documents that are mostly such passages. Null texts stay."""
+    """Cut benchmark passages out, and drop the documents that are mostly such passages.
+
+    Null and empty texts stay, long ones are read whole, and repeated rows are cut alike. ``n_chars``, which must be
+    there, follows a changed text. Extra columns stay, and no rows give no rows.
+    """
     return _editing_texts(docs, lambda rows: decontaminate(rows, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in place of each piece of personal data. Every row stays, and a null text stays null."""
+    """Put a mark in place of each piece of personal data.
+
+    Every row stays, repeated ones too. A null text stays null, and a long one is read whole. ``n_chars``, which must be
+    there, follows a changed text. Extra columns stay, and no rows give no rows.
+    """
     return _editing_texts(docs, redact_personal_data)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``token_ids``, none for a null text, and say whether they decode to the text again."""
+    """Give every row its ``token_ids``, none for a null or empty text, and say whether they decode to the text again.
+
+    Long texts are encoded whole, repeated rows alike. Extra columns are left out, and no rows give no rows.
+    """
     decoded = encode_texts(spread_texts(docs), multilingual_vocabulary(), decode=True)
     round_trips = (F.col("decoded") == whole_text().cast("binary")).alias("round_trips")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips)
@@ -68,5 +88,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all the stages to the ``documents`` table of a folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(function, spark, docs, sf_dir))
     return docs
