@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.errors import UnusableTableError
-from gleanery.execution import local_frame
+from gleanery.execution import local_frame, materialize_and_measure
 from gleanery.jobs.modeling import model_csv_documents, model_table
 from gleanery.operators.modeling import estimators, metrics
 from gleanery.operators.modeling.comparison import compare_models
@@ -41,6 +41,8 @@ def result(spark, data_dir):
         frame = getattr(modeling, name)(spark, data_dir).toPandas()
         return frame.sort_values(frame.columns[0], ignore_index=True)
 
+    # The models must also work in a session in which a collection job has observed metrics.
+    materialize_and_measure(spark.range(1))
     with ThreadPoolExecutor(4) as pool:
         futures = {name: pool.submit(run, name) for name in QUERIES}
         yield lambda name: futures[name].result()
