@@ -1,14 +1,15 @@
 """Texts that are too long for one value, held as rows of ``part_no, content`` that follow each other without gaps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.execution import join_large, stage
+from gleanery.execution import broadcast_if_small, join_large, settle, stage
 from gleanery.functions.running import Scan
 
-PART_CHARS = 1 << 20
+# Spark reads Parquet 4,096 rows at a time, and that many parts must still fit a task.
+PART_CHARS = 8 << 10
 # The first part of a table must be enough to name it and to describe its columns.
-MIN_LINES_PER_PART = 25
+OPENING_LINES = 25
 
 
 def in_order(order: Column | str, value: Column | str) -> Column:
@@ -29,8 +30,12 @@ def staged_parts(parts: DataFrame, key: str) -> DataFrame:
 
 def lines_to_parts(lines: DataFrame, key: str) -> DataFrame:
     """``key, part_no, content`` from a ``line`` per ``row_no``: parts of whole lines and about ``PART_CHARS``."""
-    ended = lines.selectExpr(key, "row_no", r"line || '\n' AS line")
-    weight = F.least(F.length("line"), F.lit(max(1, PART_CHARS // MIN_LINES_PER_PART)))
+    line_no = F.row_number().over(Window.partitionBy(key).orderBy("row_no"))
+    numbered = lines.select(key, "row_no", line_no.alias("line_no"))
+    openings = numbered.where(F.col("line_no") <= OPENING_LINES).groupBy(key).agg(F.max("row_no").alias("opening_end"))
+    ended = lines.selectExpr(key, "row_no", r"line || '\n' AS line").join(broadcast_if_small(settle(openings)), key)
+    # No line weighs more than a part, so no part number is skipped.
+    weight = F.expr(f"least(length(line), if(row_no < opening_end, {PART_CHARS // OPENING_LINES}, {PART_CHARS}))")
     placed = Scan.by_number([key], "row_no").sum_before(ended, "start", weight)
     parts = placed.groupBy(key, F.expr(f"int(start DIV {PART_CHARS}) AS part_no"))
     return parts.agg(F.concat_ws("", in_order("row_no", "line")).alias("content"))

@@ -23,7 +23,7 @@ BODY_LABEL = "내용:"
 CSV_ROWS_LABEL = "CSV 행 데이터 일부:"
 UNTITLED = "제목 없음"
 
-CHUNKS_PER_BLOCK = 250
+CHUNKS_PER_BLOCK = 20
 
 
 def chunk_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
