@@ -52,10 +52,3 @@ def overlapping_blocks(parts: DataFrame, key: str, step: int, overlap: int) -> D
     end = f"least((block_no + 1) * {step} + {overlap} - start, length)"
     piece = F.expr(f"substr(content, int({first} + 1), int({end} - {first}))")
     return pieces.groupBy(key, "block_no").agg(F.concat_ws("", in_order("part_no", piece)).alias("content"))
-
-
-def neighbouring_pairs(parts: DataFrame, key: str) -> DataFrame:
-    """``key, content``: each part followed by the next, so that any passage shorter than a part is whole in one."""
-    placed = parts.withColumn("pair_no", F.expr("explode(array(part_no - 1, part_no))"))
-    pairs = placed.groupBy(key, "pair_no").agg(F.concat_ws("", in_order("part_no", "content")).alias("content"))
-    return pairs.where("pair_no >= 0").drop("pair_no")

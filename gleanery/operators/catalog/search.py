@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from gleanery.execution import join_large, materialize, stage
 from gleanery.functions.batched import per_row
-from gleanery.functions.parts import neighbouring_pairs
 from gleanery.functions.text import or_empty
 from gleanery.operators.catalog.listing import RECENT_DOCUMENTS, newest_first
-from gleanery.operators.catalog.postings import candidate_keywords, gram_postings, keyword_grams
+from gleanery.operators.catalog.long_texts import SOUGHT, occurring_keywords, passages
+from gleanery.operators.catalog.postings import GRAM_LENGTH, candidate_keywords, gram_postings, keyword_grams
 from gleanery.operators.common.groups import top_per_key
 from gleanery.operators.common.ordering import with_row_number
 from gleanery.operators.common.request_scan import scan_if_few
@@ -81,19 +81,21 @@ def _folded(text: Column | str) -> Column:
     return per_row(_fold, "string", text)
 
 
-def _passages(documents: DataFrame, parts: DataFrame | None) -> DataFrame:
-    """The documents, with one more row for every two neighbouring parts of those that have some."""
-    whole = documents.select("document_id", "created_at", *SEARCHED_FIELDS)
-    if parts is None:
-        return whole
-    owners = documents.dropna(subset="part_count").select(whole.drop("content").columns)
-    return whole.unionByName(join_large(neighbouring_pairs(parts, "document_id"), owners, "document_id"))
+def _searched(documents: DataFrame) -> DataFrame:
+    return documents.select("document_id", "created_at", *SEARCHED_FIELDS)
+
+
+def _folded_parts(parts: DataFrame) -> DataFrame:
+    """Parts end at line ends, so each is folded as it would be in the whole text."""
+    return stage(parts.withColumn("content", _folded("content")))
 
 
 def document_postings(documents: DataFrame, parts: DataFrame | None = None) -> DataFrame:
-    """The ``gram_postings`` of everything that can be searched in the documents."""
-    text = _folded(F.concat_ws("\n", *SEARCHED_FIELDS)).alias("text")
-    return gram_postings(_passages(documents, parts).select("document_id", text))
+    """The ``gram_postings`` of everything that can be searched in the documents and in their ``parts``."""
+    texts = documents.select("document_id", _folded(F.concat_ws("\n", *SEARCHED_FIELDS)).alias("text"))
+    if parts is not None:
+        texts = texts.union(passages(_folded_parts(parts), GRAM_LENGTH).drop("start"))
+    return gram_postings(texts)
 
 
 def _only_recent() -> Column:
@@ -110,15 +112,19 @@ def keyword_hits(
     candidates: DataFrame, documents: DataFrame, parts: DataFrame | None = None, wildcards: bool = False
 ) -> DataFrame:
     """Test ``candidate_keywords``: a row per ``keyword`` and document, with a flag ``in_<field>`` for each field."""
-    if parts is not None:
-        parts = join_large(parts, candidates.select("document_id"), "document_id", "left_semi")
     folded = {f"folded_{field}": _folded(field) for field in SEARCHED_FIELDS}
-    texts = join_large(_passages(documents, parts), candidates, "document_id").withColumns(folded)
+    texts = join_large(_searched(documents), candidates, "document_id").withColumns(folded)
     test = r"{} LIKE '%' || replace(keyword, '\\', '\\\\') || '%'" if wildcards else "contains({}, keyword)"
     tests = ", ".join(f"{test.format(name)} AS in_{field}" for name, field in zip(folded, SEARCHED_FIELDS))
     tested = texts.selectExpr(*_LISTED, f"inline(transform(keywords, keyword -> struct(keyword AS keyword, {tests})))")
-    flags = (F.bool_or(f"in_{field}").alias(f"in_{field}") for field in SEARCHED_FIELDS)
-    return tested if parts is None else tested.groupBy(*_LISTED, "keyword").agg(*flags)
+    if parts is None:
+        return tested
+    tested = stage(tested)
+    still_sought = tested.where("NOT in_content").select(SOUGHT)
+    parts = join_large(parts, still_sought.select("document_id").distinct(), "document_id", "left_semi")
+    later = occurring_keywords(still_sought, _folded_parts(parts), wildcards).withColumn("in_parts", F.lit(True))
+    tested = join_large(tested, later, SOUGHT, "left")
+    return tested.withColumn("in_content", F.coalesce("in_parts", "in_content")).drop("in_parts")
 
 
 def ranked_hits(
@@ -160,7 +166,7 @@ def search_documents(
     schema = "request_id bigint, only_recent boolean, document_id bigint, title string, created_at timestamp_ntz"
     few = searches.select("request_id", "request_text", "search_scope", _only_recent())
     matcher = partial(_keyword_matcher, recent)
-    if not wildcards and (matches := scan_if_few(_passages(documents, None), few, matcher, schema)) is not None:
+    if not wildcards and (matches := scan_if_few(_searched(documents), few, matcher, schema)) is not None:
         return _ranked(matches, recent)
     requests = with_keywords(searches)
     candidates = candidate_keywords(keyword_grams(requests, wildcards), stage(document_postings(documents)))

@@ -1,5 +1,8 @@
 """Searching through postings is exact, follows the catalog's changes and reads only the candidates."""
 
+import random
+import re
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -72,3 +75,29 @@ def test_wildcards_count_only_if_asked(spark):
     literal, wild = ({row[:2] for row in found.collect()} for found in results)
     assert literal == {(1, 1), (3, 3)}
     assert wild == {(0, 1), (0, 2), (1, 1), (1, 2), (2, 3), (2, 4), (3, 3), (4, 2)}
+
+
+@pytest.mark.parametrize("wildcards", [False, True])
+def test_a_keyword_may_span_any_number_of_parts(spark, warehouse, monkeypatch, wildcards):
+    monkeypatch.setattr("gleanery.operators.catalog.long_texts.PART_CHARS", 8)
+    chance, letters = random.Random(4), ["a", "B", "e\N{COMBINING ACUTE ACCENT}", "🦊", ".", "\\", "(", "_", "%"]
+    lines = {no: ["".join(chance.choices(letters, k=chance.randrange(5))) + "\n" for _ in range(60)] for no in range(6)}
+    texts = {no: "".join(own) for no, own in lines.items()}
+    excerpts = [text[start:][:length] for text in texts.values() for start in (7, 80) for length in (2, 3, 6, 40)]
+    far_apart = [f"{a}%{b}" for text in texts.values() for a, b in permutations([text[:6], text[-7:-4] + "_"])]
+    keywords = [re.sub("%.*%", "%", excerpt, flags=re.DOTALL) for excerpt in excerpts + far_apart]
+    asked = searches(spark, *keywords, "%", "a%a", "🦊_.%(_\\", "ab%ba%ab")
+
+    parts = [
+        {"document_id": no, "part_no": part_no, "content": line}
+        for no, own in lines.items()
+        for part_no, line in enumerate(own)
+    ]
+    openings = documents(spark, {no: own[0] for no, own in lines.items()}).fillna(60, "part_count")
+    warehouse.commit(
+        library_docs=Replace(openings, ["document_id"]),
+        document_parts=Replace(table(spark, "document_parts", parts), ["document_id"]),
+    )
+    expected = rows_of(search_documents(asked, documents(spark, texts), wildcards=wildcards))
+    assert len(expected) > len(keywords)
+    assert_same_rows(rows_of(search_catalog(warehouse, asked, wildcards)), expected)
