@@ -12,6 +12,7 @@ from gleanery.errors import GleaneryError
 from gleanery.functions.columns import PLACE, ROW_ID
 from gleanery.functions.urls import API_KEY_PARAMETER
 from gleanery.jobs import catalog, collection, indexing, ingestion, modeling, questions, tables, zones
+from gleanery.jobs.reports import REPORTS, report_on_documents
 from gleanery.jobs.search import search_catalog, sync_postings
 from gleanery.operators.catalog.categories import requested_categories
 from gleanery.operators.catalog.merging import run_summary
@@ -69,6 +70,7 @@ ARGUMENTS = {
     "--drop-threshold": {"type": float, "default": MissingValueRules.drop_threshold, "help": "null share to drop at"},
     "--approximate": {"action": "store_true", "help": "build and use the approximate index"},
     "--wildcards": {"action": "store_true", "help": "let %% stand for any characters and _ for one"},
+    "--only": {"nargs": "+", "choices": REPORTS, "default": REPORTS, "metavar": "REPORT", "help": "of: %(choices)s"},
     "--interval": {"help": "keep running, with a batch every interval such as '1 minute'"},
 }
 
@@ -103,10 +105,10 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
         raise GleaneryError("Only uploads and archives can be read from a plain folder.")
     landed = read_files(spark, args.input) if args.files else read_parquet(spark, table, args.input)
     warehouse = Warehouse(spark, args.warehouse)
-    report = job(warehouse, landed, **({"key_parameter": args.key_parameter} if args.kind == "payloads" else {}))
+    handled = job(warehouse, landed, **({"key_parameter": args.key_parameter} if args.kind == "payloads" else {}))
     if args.export:
         zones.export_files(warehouse, args.export, incremental=True)
-    return report.groupBy("status").count().orderBy("status")
+    return handled.groupBy("status").count().orderBy("status")
 
 
 def collect(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -201,6 +203,11 @@ def model_documents(spark: SparkSession, args: Namespace) -> DataFrame:
     return results.groupBy("task", "best_model").count().orderBy("task", "best_model")
 
 
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile, audit and explore every CSV document of the catalog, whatever its size."""
+    return report_on_documents(Warehouse(spark, args.warehouse), args.output, args.only)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the warehouse current as files land."""
     landing = Landing(args.input, interval=args.interval)
@@ -241,6 +248,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     explore: "input output --csv --document --key",
     model: "input warehouse --csv --document --key --target --forest-depth",
     model_documents: "warehouse",
+    report: "warehouse output --only",
     show: "warehouse table --output",
     export: "warehouse output",
     compact: "warehouse table",
@@ -266,10 +274,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if getattr(args, "output", None):
             Folder(spark, args.output).require_unused()
-        report = args.run(spark, args)
+        preview = args.run(spark, args)
     except GleaneryError as error:
         print(f"gleanery: {error}", file=sys.stderr)
         return 1
-    if report is not None:
-        report.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
+    if preview is not None:
+        preview.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
     return 0

@@ -58,11 +58,15 @@ def box_stats(table: DataFrame, names: Sequence[str], by: str | None = None) ->
     """Quartiles, whiskers and the number of outliers of each named column, overall or for each value of ``by``."""
     group = ["_group"] if by else []
     rows = table.withColumn("_group", column(by)).dropna(subset=group) if by else table
-    keys = ["column_name", *group]
-    values = melt_numbers(rows, names, group)
+    boxes = grouped_box_stats(melt_numbers(rows, names, group), ["column_name", *group])
+    return boxes.withColumnRenamed("_group", by) if by else boxes
+
+
+def grouped_box_stats(values: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, value_count`` and the ``BOX_METRICS`` of each group's non-null numbers ``value``."""
     boxes = settle(quartiles(values, keys))
     inside = "value BETWEEN low_fence AND high_fence"
-    described = (
+    return (
         values.join(broadcast_if_small(boxes), keys)
         .groupBy(*keys, "value_count", *QUARTILES)
         .agg(
@@ -71,7 +75,6 @@ def box_stats(table: DataFrame, names: Sequence[str], by: str | None = None) ->
             F.expr(f"count_if(NOT ({inside})) AS outliers"),
         )
     )
-    return described.withColumnRenamed("_group", by) if by else described
 
 
 def top_values(table: DataFrame, limits: Mapping[str, int]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exploration report for every CSV document of the catalog, in one pass.
 
-Each function below gives one section of one document as an ``array<struct<section, column_name, label, value>>``.
+Each function below gives one section of one inline table as an ``array<struct<section, column_name, label, value>>``.
 The sections and the choice of columns are those of :func:`gleanery.operators.exploration.reports.explore`.
 """
 
@@ -13,40 +13,41 @@ from gleanery.functions.text import text_array
 from gleanery.operators.cleaning.imputation import MISSING
 from gleanery.operators.cleaning.inline import outlier_count
 from gleanery.operators.common.quantiles import FENCE_FACTOR, QUARTILES
-from gleanery.operators.exploration import distributions, reports
+from gleanery.operators.exploration import distributions, long_tables, reports
 from gleanery.operators.exploration.comparisons import MAX_COMPARED_CLASSES
+from gleanery.operators.exploration.long_tables import TIE_DECIMALS
 from gleanery.operators.exploration.measures import NOT_MEASURES, TOP_MEASURES
 from gleanery.operators.profiling import roles
-from gleanery.operators.profiling.documents import best_target_position, classified_documents
+from gleanery.operators.profiling.documents import Documents, best_target_position, classified_tables, report_on
+from gleanery.operators.profiling.long_tables import LongTables
 
-# Figures that agree to this many decimals tie, so that equal columns rank in table order.
-_TIE_DECIMALS = 9
 
-
-def explore_csv_documents(documents: DataFrame) -> DataFrame:
+def explore_csv_documents(documents: Documents) -> DataFrame:
     """``document_id, section, column_name, label, value`` for every readable CSV document."""
+    return report_on(documents, _explore, lambda long: long_tables.explore(long, _choose(long.outlines)))
+
+
+def _explore(tables: DataFrame) -> DataFrame:
     target, category = F.col("target"), F.col("category")
     leading, compared = (F.slice(name, 1, reports.LEADING_MEASURES) for name in ("measures", "features"))
-    target_values = target["stats"]["distinct_count"]
-    is_continuous = target["numbers"].isNotNull() & (target_values > distributions.TOP_TARGET_VALUES)
     categories = arrays.fill_nulls(category["cells"], F.lit(MISSING))
     histograms = F.transform("features", lambda column: _histogram("histogram", column, distributions.FEATURE_BINS))
     sections = F.array(
         F.flatten(F.array_compact(histograms)),
-        F.when(is_continuous, _histogram("target", target, distributions.TARGET_BINS)).otherwise(
+        F.when(F.col("is_continuous"), _histogram("target", target, distributions.TARGET_BINS)).otherwise(
             _most_frequent("target", target, value_texts(target), distributions.TOP_TARGET_VALUES)
         ),
         _most_frequent("category", category, categories, distributions.TOP_CATEGORY_VALUES),
         _figures("outliers", F.col("features"), outlier_count),
-        F.when(roles.task(target["stats"]) == roles.REGRESSION, _target_correlations()).when(
-            target_values <= MAX_COMPARED_CLASSES, _observations("relation", compared, value_texts(target))
+        F.when(F.col("is_regression"), _target_correlations()).when(
+            F.col("has_few_classes"), _observations("relation", compared, value_texts(target))
         ),
         _largest_measures(),
         _observations("trend", leading, F.get(F.array_compact("table.times"), 0).cast("array<date>")),
         _observations("weekday", leading, value_texts(F.col("weekday"))),
         F.when(F.array_size("measures") > 1, _correlations()),
     )
-    chosen = _choose(classified_documents(documents))
+    chosen = _choose(classified_tables(tables))
     entries = chosen.select("document_id", F.inline(F.flatten(F.array_compact(sections))))
     return entries.groupBy("document_id", "section", "column_name", "label").agg(F.avg("value").alias("value"))
 
@@ -62,21 +63,32 @@ def with_box_stats(series: DataFrame) -> DataFrame:
     return boxes.withColumn("value_count", F.size("numbers").cast("bigint")).drop("q", "inside")
 
 
-def csv_box_stats(documents: DataFrame) -> DataFrame:
+def csv_box_stats(documents: Documents) -> DataFrame:
     """The box-plot statistics of every measure of every readable CSV document."""
-    measures = _choose(classified_documents(documents)).select("document_id", F.explode_outer("measures"))
+    return report_on(documents, _box_stats, _long_box_stats)
+
+
+def _long_box_stats(tables: LongTables) -> DataFrame:
+    return long_tables.box_stats(tables, _choose(tables.outlines), "measures").withColumnRenamed("name", "column_name")
+
+
+def _box_stats(tables: DataFrame) -> DataFrame:
+    measures = _choose(classified_tables(tables)).select("document_id", F.explode_outer("measures"))
     return with_box_stats(measures.selectExpr("document_id", "col.name AS column_name", "col.numbers")).drop("numbers")
 
 
 def _choose(tables: DataFrame) -> DataFrame:
-    is_other = "NOT c.name <=> target.name"
+    is_other, target_values = "NOT c.name <=> target.name", "target.stats.distinct_count"
     is_category = f"c.stats.kind = '{roles.CATEGORICAL}' AND c.stats.distinct_count <= {reports.MAX_CATEGORY_VALUES}"
     numeric = "filter(table, c -> c.numbers IS NOT NULL)"
     proper = f"filter({numeric}, c -> NOT array_contains({text_array(NOT_MEASURES)}, lower(c.name)))"
     measures = F.expr(f"if(size({proper}) > 0, {proper}, {numeric})")
     target = F.try_element_at("table", best_target_position())
-    return tables.withColumns({"target": target, "measures": measures}).selectExpr(
+    chosen = tables.withColumns({"target": target, "measures": measures})
+    return chosen.withColumn("is_regression", roles.task(F.col("target.stats")) == roles.REGRESSION).selectExpr(
         "*",
+        f"target.numbers IS NOT NULL AND {target_values} > {distributions.TOP_TARGET_VALUES} AS is_continuous",
+        f"{target_values} <= {MAX_COMPARED_CLASSES} AS has_few_classes",
         f"slice(filter(measures, c -> {is_other}), 1, {reports.LEADING_FEATURES}) AS features",
         f"get(filter(table, c -> {is_other} AND {is_category}), 0) AS category",
         f"get(filter(table, c -> array_contains({text_array(reports.WEEKDAY_NAMES)}, lower(c.name))), 0) AS weekday",
@@ -105,7 +117,7 @@ def _figures(section: str, columns: Column, figure: arrays.Expression) -> Column
 
 
 def _top_measures(columns: Column, figure: arrays.Expression) -> Column:
-    return arrays.greatest(columns, lambda column: F.round(figure(column["numbers"]), _TIE_DECIMALS), TOP_MEASURES)
+    return arrays.greatest(columns, lambda column: F.round(figure(column["numbers"]), TIE_DECIMALS), TOP_MEASURES)
 
 
 def _largest_measures() -> Column:

@@ -1,33 +1,36 @@
 """The churn and heart reports for every CSV document on one of these subjects.
 
 The sections are those of :func:`gleanery.operators.exploration.reports.outcome_report`. All but the odds ratios are
-computed within a document's own row.
+computed within a small document's own row. A long one comes in blocks of rows, over which they are aggregated.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.execution import join_large, materialize
+from gleanery.execution import join_large, materialize, settle
 from gleanery.functions import arrays
 from gleanery.functions.batched import per_row
 from gleanery.functions.columns import find_column, numeric_columns, quoted, squashed
 from gleanery.functions.inline_tables import only_where, transpose, value_texts
 from gleanery.functions.parsing import plain_number
+from gleanery.functions.parts import in_order
 from gleanery.functions.text import squash
 from gleanery.operators.cleaning.encoding import one_hot_category
 from gleanery.operators.cleaning.imputation import sentinels_to_null
 from gleanery.operators.cleaning.inline import coerce_inline_types
-from gleanery.operators.exploration.distributions import BOX_METRICS
+from gleanery.operators.exploration.distributions import BOX_METRICS, grouped_box_stats
 from gleanery.operators.exploration.documents import with_box_stats
+from gleanery.operators.exploration.long_tables import PEARSON
 from gleanery.operators.exploration.reports import outcome_report
 from gleanery.operators.modeling import odds
 from gleanery.operators.modeling.grouped_linear import fit_linear_models
 from gleanery.operators.modeling.metrics import DECIMALS
-from gleanery.operators.profiling.documents import csv_documents, with_domain
+from gleanery.operators.profiling.documents import Documents, report_on, with_domain
+from gleanery.operators.profiling.long_tables import LongTables, with_facts
 
 
 @dataclass(frozen=True)
@@ -173,12 +176,15 @@ def _odds(chosen: DataFrame) -> DataFrame:
     usable = materialize(usable.select("document_id", "domain", "measures.name", "labels", scores.alias("scores")))
 
     design = transpose(F.array_prepend(F.array_compact("scores"), F.array_repeat(F.lit(1.0), F.size("labels"))))
-    rows = usable.select("document_id", F.lit(True), F.inline(F.arrays_zip(design, "labels")))
-    fits = fit_linear_models(materialize(rows.toDF("group", "is_logistic", "x", "y").hint("rebalance")))
+    rows = usable.select("document_id", F.inline(F.arrays_zip(design, "labels")).alias("x", "y"))
+    return _fitted_odds(usable.withColumn("varies", F.transform("scores", F.isnotnull)), rows)
 
-    varies = F.transform("scores", F.isnotnull).alias("varies")
-    fits = fits.withColumnRenamed("group", "document_id")
-    fitted = join_large(usable.select("document_id", "domain", "name", varies), fits, "document_id")
+
+def _fitted_odds(usable: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fit ``document_id, x, y``. ``usable`` has each measure's ``name``, and whether it ``varies`` and so is in x."""
+    rows = rows.selectExpr("document_id AS group", "true AS is_logistic", "x", "y")
+    fits = fit_linear_models(materialize(rows.hint("rebalance"))).withColumnRenamed("group", "document_id")
+    fitted = join_large(usable.select("document_id", "domain", "name", "varies"), fits, "document_id")
     place = "size(array_remove(slice(varies, 1, no + 1), false))"
     features = fitted.selectExpr("*", "posexplode(name) AS (no, feature)")
     features = features.withColumn("coefficient", F.expr(f"if(varies[no], weights[{place}], 0)"))
@@ -187,15 +193,65 @@ def _odds(chosen: DataFrame) -> DataFrame:
     return _entries(features, "odds", "feature", F.lit(""), odds_ratio=F.exp("coefficient"), p_value=F.col("p_value"))
 
 
-def domain_reports(documents: DataFrame, subjects: Mapping[str, Subject] = SUBJECTS) -> DataFrame:
+def _inline_reports(tables: DataFrame, subjects: Mapping[str, Subject]) -> DataFrame:
+    tables = with_domain(tables).select("document_id", "domain", "table")
+    chosen = materialize(_chosen(coerce_inline_types(only_where(tables, F.col("domain").isin(*subjects))), subjects))
+    return reduce(DataFrame.union, [*_class_sections(chosen), _rates(chosen), _correlations(chosen), _odds(chosen)])
+
+
+def _pooled_class_sections(blocks: DataFrame) -> list[DataFrame]:
+    keys, label, rows = ["document_id", "domain", "name", "class"], F.col("class").cast("int"), F.col("count")
+    classes = blocks.selectExpr("document_id", "domain", "outcome.name", "explode(outcome.values) AS class")
+    classes = classes.groupBy(keys).count().withColumn("total", F.sum(rows).over(Window.partitionBy("document_id")))
+    cells = "inline(arrays_zip(outcome.values, measure.values)) AS (class, value)"
+    measures = blocks.withColumn("measure", F.explode("measures"))
+    boxes = grouped_box_stats(measures.selectExpr("document_id", "domain", "measure.name", cells).dropna(), keys)
+    return [
+        _entries(classes, "class", "name", label, rows=rows, share=rows / F.col("total")),
+        _entries(boxes, "box", "name", label, **{name: F.col(name) for name in BOX_METRICS}),
+    ]
+
+
+def _pooled_correlations(blocks: DataFrame) -> DataFrame:
+    pairs = blocks.withColumn("a", F.explode("series")).withColumn("b", F.explode("series"))
+    cells = "inline(arrays_zip(a.values, b.values)) AS (x, y)"
+    points = pairs.selectExpr("document_id", "domain", "a.name", "b.name AS other", cells)
+    found = points.groupBy("document_id", "domain", "name", "other").agg(F.expr(PEARSON).alias("r"))
+    return _entries(found, "correlation", "name", F.col("other"), r=F.col("r"))
+
+
+def _pooled_odds(blocks: DataFrame) -> DataFrame:
+    rows = blocks.select("document_id", "domain", "series.name", F.explode(transpose(F.col("series.values"))))
+    complete = rows.withColumnRenamed("col", "numbers").where(F.forall("numbers", F.isnotnull))
+    moments = "struct(count(*) AS rows, min(col) < max(col) AS varies, avg(col) AS mean, stddev_pop(col) AS deviation)"
+    by_series = complete.select("*", F.posexplode("numbers")).groupBy("document_id", "domain", "name", "pos")
+    measured = by_series.agg(F.expr(moments).alias("moments")).groupBy("document_id", "domain", "name")
+    usable = measured.agg(in_order("pos", "moments").alias("moments"), F.max_by("moments", "pos").alias("outcome"))
+    usable = usable.where(f"outcome.rows >= {odds.MIN_ROWS} AND outcome.varies")
+    measures = {name: F.slice(name, 1, F.size(name) - 1) for name in ("name", "moments")}
+    usable = settle(usable.withColumns(measures).drop("outcome"))
+
+    scores = "transform(moments, (m, no) -> if(m.varies, try_divide(numbers[no] - m.mean, m.deviation), null))"
+    design = f"array_prepend(array_compact({scores}), 1D) AS x", "element_at(numbers, -1) AS y"
+    rows = with_facts(complete, usable.select("document_id", "moments")).selectExpr("document_id", *design)
+    return _fitted_odds(usable.withColumn("varies", F.col("moments.varies")), rows)
+
+
+def _long_reports(tables: LongTables, subjects: Mapping[str, Subject]) -> DataFrame:
+    domains = with_domain(tables.named).where(F.col("domain").isin(*subjects)).select("document_id", "domain")
+    blocks = materialize(_chosen(tables.in_blocks(domains), subjects))
+    blocks = blocks.withColumn("series", F.array_append("measures", F.col("outcome")))
+    sections = [*_pooled_class_sections(blocks), _rates(blocks), _pooled_correlations(blocks), _pooled_odds(blocks)]
+    return reduce(DataFrame.union, sections)
+
+
+def domain_reports(documents: Documents, subjects: Mapping[str, Subject] = SUBJECTS) -> DataFrame:
     """``document_id, domain, section, subject, label, metric, value`` for the documents on the given subjects.
 
     A document needs a numeric outcome with some 0 or 1. Absent columns and measures that are not numeric are skipped,
     and a fit without a unique finite optimum only costs its document the odds section.
     """
-    tables = with_domain(csv_documents(documents)).select("document_id", "domain", "table")
-    chosen = materialize(_chosen(coerce_inline_types(only_where(tables, F.col("domain").isin(*subjects))), subjects))
-    return reduce(DataFrame.union, [*_class_sections(chosen), _rates(chosen), _correlations(chosen), _odds(chosen)])
+    return report_on(documents, partial(_inline_reports, subjects=subjects), partial(_long_reports, subjects=subjects))
 
 
 def subject_report(table: DataFrame, subjects: Mapping[str, Subject] = SUBJECTS) -> DataFrame | None:

@@ -19,7 +19,14 @@ from gleanery.functions.text import squash
 from gleanery.operators.exploration.distributions import MIN_BALANCED_SHARE
 from gleanery.operators.profiling import roles
 from gleanery.operators.profiling.columns import classify_columns, recommend_targets
-from gleanery.operators.profiling.documents import best_target_position, classified_documents
+from gleanery.operators.profiling.documents import (
+    Documents,
+    best_target_position,
+    classified_tables,
+    csv_documents,
+    report_on,
+)
+from gleanery.operators.profiling.long_tables import LongTables
 
 # Columns that are the target of any table that has them, in order of preference.
 KNOWN_TARGETS = ("churn", "heartdisease")
@@ -82,18 +89,34 @@ def require_task(table: DataFrame, target: str) -> Row:
     return task
 
 
-def document_tasks(documents: DataFrame) -> DataFrame:
-    """Every readable CSV document's classified ``table``, its ``target`` column and the ``TASK_COLUMNS``."""
+def _with_target(classified: DataFrame) -> DataFrame:
     names = F.transform("table.name", squash)
     known = (F.nullifzero(F.array_position(names, name).cast("int")) for name in KNOWN_TARGETS)
-    targeted = classified_documents(documents).withColumn(
-        "target", F.try_element_at("table", F.coalesce(*known, best_target_position()))
-    )
+    targeted = classified.withColumn("target", F.try_element_at("table", F.coalesce(*known, best_target_position())))
     facts = {
         "target_column": F.col("target.name"),
         "kind": F.col("target.stats.kind"),
         "usable_rows": F.col("target.stats.value_count").cast("bigint"),
         "distinct_values": F.col("target.stats.distinct_count").cast("bigint"),
-        "smallest_class": F.array_min(arrays.frequencies("labels")["frequency"]),
     }
-    return _judged(targeted.withColumn("labels", value_texts(F.col("target"))).withColumns(facts))
+    return targeted.withColumns(facts)
+
+
+def _inline_tasks(tables: DataFrame) -> DataFrame:
+    labelled = _with_target(classified_tables(tables)).withColumn("labels", value_texts(F.col("target")))
+    return _judged(labelled.withColumn("smallest_class", F.array_min(arrays.frequencies("labels")["frequency"])))
+
+
+def document_tasks(documents: DataFrame) -> DataFrame:
+    """The classified ``table``, its ``target`` column and the ``TASK_COLUMNS`` of each of the ``csv_documents``."""
+    return _inline_tasks(csv_documents(documents))
+
+
+def judge_documents(documents: Documents) -> DataFrame:
+    """``document_id`` and the ``TASK_COLUMNS`` of every readable CSV document, whatever its size."""
+
+    def long_tasks(tables: LongTables) -> DataFrame:
+        targeted = _with_target(tables.outlines).withColumn("smallest_class", F.col("target.smallest_class"))
+        return _judged(targeted).select("document_id", *TASK_COLUMNS)
+
+    return report_on(documents, lambda tables: _inline_tasks(tables).select("document_id", *TASK_COLUMNS), long_tasks)

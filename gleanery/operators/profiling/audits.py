@@ -1,5 +1,7 @@
 """The preprocessing check for every CSV document of the catalog: what cleaning finds, and what it leaves."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,17 @@ from gleanery.operators.cleaning.inline import (
 )
 from gleanery.operators.cleaning.preprocess import AUDITED_WORST_COLUMNS
 from gleanery.operators.common.quantiles import FENCE_FACTOR
-from gleanery.operators.profiling.documents import csv_documents
+from gleanery.operators.profiling import long_audits
+from gleanery.operators.profiling.documents import Documents, report_on
 
 
-def _checked(documents: DataFrame) -> DataFrame:
+def _checked(tables: DataFrame) -> DataFrame:
     """Typed tables without impossible zeros. Outliers are judged on ``basis``, in which those zeros are filled."""
 
     def basis(column: Column) -> Column:
         return F.when(column["no_zeros"], with_median_for_nulls(column["numbers"])).otherwise(column["numbers"])
 
-    typed = coerce_inline_types(csv_documents(documents).select("document_id", "table"))
+    typed = coerce_inline_types(tables.select("document_id", "table"))
     return per_column(null_impossible_zeros(per_column(typed, cells=value_texts)), basis=basis)
 
 
@@ -41,10 +44,14 @@ def _flaws(outliers: Column) -> dict[str, Column]:
     }
 
 
-def audit_csv_documents(documents: DataFrame) -> DataFrame:
+def audit_csv_documents(documents: Documents) -> DataFrame:
     """What preprocessing would have to repair in every readable CSV document, in all its columns."""
+    return report_on(documents, _audit, long_audits.audit)
+
+
+def _audit(tables: DataFrame) -> DataFrame:
     flaws = _flaws(F.transform("table.basis", outlier_count))
-    return _checked(documents).select("document_id", *(count.alias(name) for name, count in flaws.items()))
+    return _checked(tables).select("document_id", *(count.alias(name) for name, count in flaws.items()))
 
 
 def _fences(column: Column) -> Column:
@@ -53,12 +60,16 @@ def _fences(column: Column) -> Column:
     return arrays.bind(arrays.quantiles(column["basis"], [0.25, 0.75]), fences)
 
 
-def audit_csv_cleaning(documents: DataFrame) -> DataFrame:
+def audit_csv_cleaning(documents: Documents) -> DataFrame:
     """``document_id, item, before, after``: the counts of :func:`audit_csv_documents`, also measured after cleaning.
 
     Cleaning removes repeated rows, fills impossible zeros and gaps, and clips outliers to the fences of the input.
     Filling and clipping can make further rows equal, and a column without any number stays empty.
     """
+    return report_on(documents, _audit_cleaning, long_audits.audit_cleaning)
+
+
+def _audit_cleaning(tables: DataFrame) -> DataFrame:
     outside = "c -> if(c.fences IS NULL, 0, size(filter(c.basis, x -> x < c.fences.low OR x > c.fences.high)))"
     clipped = "CASE WHEN x < c.fences.low THEN c.fences.low WHEN x > c.fences.high THEN c.fences.high ELSE x END"
     flaws = _flaws(F.expr(f"transform(table, {outside})"))
@@ -67,7 +78,7 @@ def audit_csv_cleaning(documents: DataFrame) -> DataFrame:
         texts = arrays.fill_nulls(arrays.take(column["cells"], "kept_rows"), F.lit(MISSING))
         return F.coalesce(column["basis"].cast("array<string>"), texts)
 
-    tables = per_column(_checked(documents), fences=_fences)
+    tables = per_column(_checked(tables), fences=_fences)
     tables = tables.withColumns({"before": F.array(*flaws.values()), "kept_rows": _distinct_rows()})
     tables = per_column(tables, basis=lambda column: arrays.take(column["numbers"], "kept_rows"))
     tables = per_column(tables, basis=lambda column: with_median_for_nulls(column["basis"]))
@@ -78,14 +89,17 @@ def audit_csv_cleaning(documents: DataFrame) -> DataFrame:
     return tables.select("document_id", F.inline_outer(items).alias("item", "before", "after"))
 
 
-def worst_csv_columns(documents: DataFrame, limit: int = AUDITED_WORST_COLUMNS) -> DataFrame:
+def worst_csv_columns(documents: Documents, limit: int = AUDITED_WORST_COLUMNS) -> DataFrame:
     """Each CSV document's columns with the most gaps, impossible zeros included, ranked with ties in column order."""
+    return report_on(documents, partial(_worst_columns, limit=limit), partial(long_audits.worst_columns, limit=limit))
+
 
+def _worst_columns(tables: DataFrame, limit: int) -> DataFrame:
     def gaps(column: Column) -> Column:
         count = (arrays.null_count(column["cells"]) + column["zeros"]).cast("bigint")
         return F.struct(column["name"].alias("column_name"), count.alias("missing_count"))
 
     worst = arrays.greatest(F.transform("table", gaps), lambda c: F.nullifzero(c["missing_count"]), limit)
-    ranked = _checked(documents).select("document_id", row_count().alias("rows"), F.posexplode_outer(worst))
+    ranked = _checked(tables).select("document_id", row_count().alias("rows"), F.posexplode_outer(worst))
     share = "col.missing_count / rows AS missing_share"
     return ranked.dropna(subset="pos").selectExpr("document_id", "pos + 1 AS rank", "col.*", share)

@@ -1,4 +1,6 @@
-"""Profile every table that the catalog holds as a CSV document."""
+"""Profile every table that the catalog holds as a CSV document, whatever its size."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from gleanery.functions.text import containing_any, non_empty, squash, text_arra
 from gleanery.operators.cleaning.inline import coerce_inline_types
 from gleanery.operators.profiling import roles
 from gleanery.operators.profiling.columns import RECOMMENDED_TARGETS
+from gleanery.operators.profiling.long_tables import LongTables
 from gleanery.operators.profiling.statistics import PREVIEWED_COLUMNS
 from gleanery.sources.csv_files import with_inferred_types
 from gleanery.sources.csv_ranges import CsvTables, parse_parts
@@ -51,7 +54,7 @@ def _is_parted(documents: DataFrame) -> Column:
 def csv_documents(documents: DataFrame) -> DataFrame:
     """The CSV documents that are readable and have rows, with an inline ``table`` in place of their content.
 
-    A document that is stored in parts is no inline table. :func:`document_as_table` takes it to the large-table jobs.
+    A document that is stored in parts is no inline table; :class:`CsvDocuments` covers both kinds.
     """
     tables = documents.where(is_csv_title("title") & ~_is_parted(documents)).withColumn("table", csv_table("content"))
     return tables.where(row_count() > 0).drop("content")
@@ -66,10 +69,36 @@ def _by_size(documents: DataFrame, parts: DataFrame | None) -> tuple[DataFrame,
     texts = split_into_parts(documents.where(is_long & ~is_parted), "document_id")
     if parts is not None:
         texts = texts.union(join_large(parts, documents.where(is_parted).select("document_id"), "document_id"))
+    elif not documents.where(is_parted).isEmpty():
+        raise UnusableTableError("Some documents are stored in parts, but these were not given.")
     texts = staged_parts(texts.withColumnRenamed("document_id", "table_id"), "table_id")
     return csv_documents(documents.where(~is_long)), parse_parts(texts)
 
 
+class CsvDocuments:
+    """The readable CSV documents with rows: small ones as ``inline`` tables, and the others, if any, as ``long`` ones.
+
+    Every report takes this in place of a DataFrame of documents. That is how documents which are stored in ``parts``
+    reach it, and how several reports share the parsing of the long ones.
+    """
+
+    def __init__(self, documents: DataFrame, parts: DataFrame | None = None) -> None:
+        self.inline, parsed = _by_size(documents, parts)
+        self.long = None if parsed is None else LongTables(parsed, documents)
+
+
+Documents = DataFrame | CsvDocuments
+
+
+def report_on(
+    documents: Documents, inline: Callable[[DataFrame], DataFrame], long: Callable[[LongTables], DataFrame]
+) -> DataFrame:
+    """One report on all documents, from its two forms, which give the same rows for the same table."""
+    tables = documents if isinstance(documents, CsvDocuments) else CsvDocuments(documents)
+    report = inline(tables.inline)
+    return report if tables.long is None else report.unionByName(long(tables.long))
+
+
 def expand_csv_documents(documents: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """One row per cell of every readable CSV document, also of those that are stored in the given ``parts``."""
     small, long = _by_size(documents, parts)
@@ -117,9 +146,14 @@ def classify_inline_columns(tables: DataFrame) -> DataFrame:
     return per_column(measured, role=lambda column: roles.role(column["stats"]))
 
 
-def classified_documents(documents: DataFrame) -> DataFrame:
-    """``document_id`` and the typed, classified ``table`` of every readable CSV document."""
-    return classify_inline_columns(coerce_inline_types(csv_documents(documents).select("document_id", "table")))
+def classified_tables(tables: DataFrame) -> DataFrame:
+    """``document_id`` and the typed, classified ``table`` of :func:`csv_documents`."""
+    return classify_inline_columns(coerce_inline_types(tables.select("document_id", "table")))
+
+
+def _report_on_columns(documents: Documents, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report that needs no more of a classified table than its outline has."""
+    return report_on(documents, lambda inline: report(classified_tables(inline)), lambda long: report(long.outlines))
 
 
 def _target_positions(limit: int) -> Column:
@@ -137,9 +171,13 @@ def best_target_position() -> Column:
     return F.get(_target_positions(1), 0)
 
 
-def classify_csv_columns(documents: DataFrame) -> DataFrame:
+def classify_csv_columns(documents: Documents) -> DataFrame:
     """One row per column of every readable CSV document: its role, and its rank if it is a recommended target."""
-    ranked = classified_documents(documents).withColumn("targets", _target_positions(RECOMMENDED_TARGETS))
+    return _report_on_columns(documents, _column_roles)
+
+
+def _column_roles(classified: DataFrame) -> DataFrame:
+    ranked = classified.withColumn("targets", _target_positions(RECOMMENDED_TARGETS))
     return ranked.selectExpr("document_id", "targets", "inline(arrays_zip(table.role, table.stats))").selectExpr(
         *("document_id", "stats.position", "stats.column_name", "stats.kind", "role"),
         "bigint(stats.row_count - stats.value_count) AS null_count",
@@ -148,10 +186,14 @@ def classify_csv_columns(documents: DataFrame) -> DataFrame:
     )
 
 
-def explain_target_candidates(documents: DataFrame) -> DataFrame:
+def explain_target_candidates(documents: Documents) -> DataFrame:
     """The recommended targets of every readable CSV document, each with the keywords and reasons behind its score."""
+    return _report_on_columns(documents, _target_candidates)
+
+
+def _target_candidates(classified: DataFrame) -> DataFrame:
     best = arrays.take("table.stats", F.transform(_target_positions(RECOMMENDED_TARGETS), lambda place: place - 1))
-    ranked = classified_documents(documents).select("document_id", F.posexplode_outer(best).alias("pos", "stats"))
+    ranked = classified.select("document_id", F.posexplode_outer(best).alias("pos", "stats"))
     stats = F.col("stats")
     return ranked.dropna(subset="pos").select(
         "document_id",
@@ -167,8 +209,12 @@ def explain_target_candidates(documents: DataFrame) -> DataFrame:
     )
 
 
-def profile_csv_documents(documents: DataFrame) -> DataFrame:
+def profile_csv_documents(documents: Documents) -> DataFrame:
     """One row per readable CSV document: size, column kinds, gaps, the period covered and the likeliest target."""
+    return _report_on_columns(documents, _profiles)
+
+
+def _profiles(classified: DataFrame) -> DataFrame:
     stats = F.col("table.stats")
     first_dates = F.get(F.array_compact("table.times"), 0)
     years = arrays.find("table", lambda column: (F.lower(column["name"]) == "year") & column["numbers"].isNotNull())
@@ -182,9 +228,9 @@ def profile_csv_documents(documents: DataFrame) -> DataFrame:
 
     cells = arrays.total(stats["row_count"])
     nulls = cells - arrays.total(stats["value_count"])
-    return classified_documents(documents).select(
+    return classified.select(
         "document_id",
-        row_count().cast("bigint").alias("row_count"),
+        F.get(stats["row_count"], 0).cast("bigint").alias("row_count"),
         F.array_size("table").alias("column_count"),
         *(columns_with("table.stats.kind", kind) for kind in (roles.NUMERIC, roles.DATE, roles.CATEGORICAL)),
         columns_with("table.role", roles.IDENTIFIER),
@@ -228,6 +274,10 @@ def with_domain(tables: DataFrame) -> DataFrame:
     return evidence.withColumn("domain", domain).drop("_shown_name", "_has_weather_column")
 
 
-def detect_domain(documents: DataFrame) -> DataFrame:
+def detect_domain(documents: Documents) -> DataFrame:
     """The subject of every readable CSV document, with the number of churn and heart columns it has."""
-    return with_domain(csv_documents(documents)).select("document_id", "domain", "churn_hits", "heart_hits")
+
+    def domains(tables: DataFrame) -> DataFrame:
+        return with_domain(tables).select("document_id", "domain", "churn_hits", "heart_hits")
+
+    return report_on(documents, domains, lambda long: domains(long.named))

@@ -33,8 +33,7 @@ def _dust_examples(spark: SparkSession, data_dir: str) -> Examples:
 
 def infer_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each CSV document would predict, and whether it can be modelled."""
-    tasks = task.document_tasks(spread(read_table(spark, data_dir, "library_docs")))
-    return tasks.select("document_id", *task.TASK_COLUMNS)
+    return task.judge_documents(spread(read_table(spark, data_dir, "library_docs")))
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:

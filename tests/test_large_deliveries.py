@@ -1,7 +1,8 @@
-"""A table too large for one value is stored, indexed, searched and exported in parts, beside small ones."""
+"""A table too large for one value is stored, indexed, searched, profiled and exported in parts, beside small ones."""
 
 import pytest
 
+from gleanery.cli import main
 from gleanery.jobs import catalog
 from gleanery.jobs.collection import collect
 from gleanery.jobs.search import search_catalog
@@ -38,6 +39,10 @@ def test_a_large_member_from_the_archive_to_the_export(spark, warehouse, tmp_pat
     assert_same_rows(rows_of(warehouse.read("chunks")), rows_of(document_chunks(as_one_value).drop("fingerprint")))
     assert values_of(catalog.stored_table(warehouse, large["document_id"]), "no", "row_id") == list(range(900))
 
+    assert main(["report", warehouse.root, str(tmp_path / "reports"), "--only", "profiles", "tasks"]) == 0
+    profiles = spark.read.parquet(str(tmp_path / "reports" / "profiles"))
+    assert values_of(profiles, "row_count", "document_id") == [900, 1]
+
     across_a_cut = LARGE[len(large["content"]) - 9 :][:18]
     sought = ["ROW 899", across_a_cut, "row 900"]
     keywords = [{"request_id": no, "request_text": text} for no, text in enumerate(sought)]
