@@ -12,8 +12,8 @@ from gleanery.errors import GleaneryError
 from gleanery.functions.columns import PLACE, ROW_ID
 from gleanery.functions.urls import API_KEY_PARAMETER
 from gleanery.jobs import catalog, collection, indexing, ingestion, modeling, questions, tables, zones
-from gleanery.jobs.reports import REPORTS, report_on_documents
-from gleanery.jobs.search import search_catalog, sync_postings
+from gleanery.jobs.reports import REPORTS, catalog_dashboard, report_on_documents
+from gleanery.jobs.search import filter_catalog, search_catalog, sync_postings
 from gleanery.operators.catalog.categories import requested_categories
 from gleanery.operators.catalog.merging import run_summary
 from gleanery.operators.cleaning.missing_rules import MissingValueRules
@@ -148,6 +148,12 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     return prompts.groupBy("scope", "hit_count").count().orderBy("scope", "hit_count")
 
 
+def highlight(spark: SparkSession, args: Namespace) -> None:
+    """Write the documents cited for the questions asked so far, page by page, with their evidence marked."""
+    warehouse = Warehouse(spark, args.warehouse)
+    questions.highlight_sources(warehouse, warehouse.read("sources")).write.parquet(args.output)
+
+
 def nearest(spark: SparkSession, args: Namespace) -> None:
     """Write the nearest chunks of the whole index for every question."""
     asked = _requests(spark, args, "ask")
@@ -160,6 +166,17 @@ def search(spark: SparkSession, args: Namespace) -> None:
     search_catalog(Warehouse(spark, args.warehouse), searches, args.wildcards).write.parquet(args.output)
 
 
+def filter_list(spark: SparkSession, args: Namespace) -> None:
+    """Write the catalog's list as each search's category and keyword leave it."""
+    filter_catalog(Warehouse(spark, args.warehouse), _requests(spark, args, "search")).write.parquet(args.output)
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Show the catalog's totals, documents per day and spread of lengths, or write them to Parquet."""
+    figures = catalog_dashboard(Warehouse(spark, args.warehouse))
+    return figures.write.parquet(args.output) if args.output else figures.orderBy(figures.section.desc(), "label")
+
+
 def rebuild_postings(spark: SparkSession, args: Namespace) -> None:
     """Build the search postings anew, without those of former texts."""
     sync_postings(Warehouse(spark, args.warehouse), rebuild=True)
@@ -239,8 +256,11 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     edit: "input warehouse",
     index: "warehouse --approximate",
     ask: "input warehouse",
+    highlight: "warehouse output",
     nearest: "input warehouse output --approximate",
     search: "input warehouse output --wildcards",
+    filter_list: "input warehouse output",
+    dashboard: "warehouse --output",
     rebuild_postings: "warehouse",
     clean: "input output --csv --document --key --target --require --drop-threshold",
     preprocess: "input output --csv --document --key",

@@ -52,15 +52,15 @@ def excerpt(body: Column | str) -> Column:
     return F.concat_ws("", compose("page ", page, ". "), compose("...", opening, "..."))
 
 
-def mark_passages(content: Column | str, passages: Column | str) -> Column:
-    """The content with every occurrence of a piece of the passages wrapped in ``<mark>``.
-
-    Short slices are sought instead of whole passages, because a passage may hold text that the content lacks.
-    """
+def evidence_slices(passages: Column | str) -> Column:
+    """The short pieces by which passages are found again, since a passage may hold text that its document lacks."""
     whole_slices = F.lit(f"(?s)\\G(.{{{SLICE_LENGTH}}})(?=.)")
     slices = F.transform(F.flatten(F.transform(passages, lambda text: F.regexp_extract_all(text, whole_slices))), strip)
+    return F.filter(slices, lambda piece: F.length(piece) >= MIN_SLICE_LENGTH)
+
+
+def mark_slices(content: Column | str, slices: Column | str) -> Column:
+    """The content with every occurrence of each slice in turn wrapped in ``<mark>``."""
     return F.aggregate(
-        F.filter(slices, lambda piece: F.length(piece) >= MIN_SLICE_LENGTH),
-        content,
-        lambda text, piece: F.replace(text, piece, compose(MARK_OPEN, piece, MARK_CLOSE)),
+        slices, content, lambda text, piece: F.replace(text, piece, compose(MARK_OPEN, piece, MARK_CLOSE))
     )

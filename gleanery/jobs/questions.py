@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from gleanery.execution import concurrently, materialize
-from gleanery.jobs.indexing import sync_approximate_index, sync_index
+from gleanery.jobs.indexing import stored_parts, sync_approximate_index, sync_index
 from gleanery.operators.retrieval.answers import build_prompts, cited_sources, with_chunk_text
 from gleanery.operators.retrieval.approximate import approximate_nearest_chunks
+from gleanery.operators.retrieval.highlights import highlight_evidence, highlight_pages
 from gleanery.operators.retrieval.nearest import nearest_chunks, scope_questions, scoped_retrieval
 from gleanery.operators.retrieval.titles import match_titles
 from gleanery.sources.warehouse import Replace, Warehouse
@@ -35,6 +36,18 @@ def find_sources(warehouse: Warehouse, questions: DataFrame) -> DataFrame:
     return cited_sources(with_chunk_text(hits, warehouse.read("chunks")))
 
 
+def highlight_sources(warehouse: Warehouse, sources: DataFrame) -> DataFrame:
+    """The cited documents with their passages marked, by ``page_no``. Only the partitions of these documents are read.
+
+    A document that is stored in parts has many pages, and any other just page 0.
+    """
+    documents = warehouse.read("library_docs", holding=sources)
+    marked = highlight_evidence(sources, documents.where("part_count IS NULL"))
+    pages = marked.selectExpr("request_id", "document_id", "0L AS page_no", "mark_count", "marked_text")
+    parts = stored_parts(warehouse, documents.join(sources, "document_id", "left_semi"))
+    return pages if parts is None else pages.unionByName(highlight_pages(sources, parts))
+
+
 def answer_questions(warehouse: Warehouse, questions: DataFrame) -> DataFrame:
     """Store one grounded prompt per question in ``prompts`` and its citations in ``sources``; return ``prompts``."""
     scoped, hits = retrieve(warehouse, questions)

@@ -1,4 +1,4 @@
-"""Report on every CSV document of the stored catalog, also on those that are stored in parts."""
+"""Report on the stored catalog and on each of its CSV documents, also on those that are stored in parts."""
 
 from collections.abc import Callable, Iterable
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gleanery.execution import local_frame, observing, spread, staging_scope
 from gleanery.jobs.indexing import stored_parts
+from gleanery.operators.catalog.listing import corpus_dashboard
 from gleanery.operators.exploration.documents import csv_box_stats, explore_csv_documents
 from gleanery.operators.exploration.domains import domain_reports
 from gleanery.operators.modeling.task import judge_documents
@@ -28,6 +29,12 @@ REPORTS: dict[str, Callable[[CsvDocuments], DataFrame]] = {
 }
 
 
+def catalog_dashboard(warehouse: Warehouse) -> DataFrame:
+    """The ``corpus_dashboard`` of the stored catalog, with every document at its whole length."""
+    catalog = warehouse.read("library_docs")
+    return corpus_dashboard(catalog, warehouse.read("categories"), stored_parts(warehouse, catalog))
+
+
 def stored_csv_documents(warehouse: Warehouse) -> CsvDocuments:
     """The catalog's CSV documents with their parts, ready for any of the ``REPORTS``."""
     catalog = warehouse.read("library_docs")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gleanery.execution import join_large, spread, stage, without_keys
 from gleanery.jobs.indexing import DOCUMENT_KEY, stored_parts
 from gleanery.operators.catalog import search
+from gleanery.operators.catalog.filtering import filter_document_list
 from gleanery.operators.catalog.postings import candidate_keywords, keyword_grams
 from gleanery.sources.warehouse import Append, Overwrite, Replace, Warehouse
 
@@ -50,3 +51,10 @@ def search_catalog(warehouse: Warehouse, searches: DataFrame, wildcards: bool =
     documents = warehouse.read("library_docs", holding=candidates)
     hits = search.keyword_hits(candidates, documents, stored_parts(warehouse, documents), wildcards)
     return search.ranked_hits(requests, hits, warehouse.read("library_docs"))
+
+
+def filter_catalog(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The result of ``filter_document_list`` on the whole stored contents. It does not use the stored postings."""
+    documents = warehouse.read("library_docs")
+    parts = stored_parts(warehouse, documents)
+    return filter_document_list(requests, spread(documents), warehouse.read("categories"), parts)

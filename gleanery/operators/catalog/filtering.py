@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gleanery.execution import join_large, stage
 from gleanery.functions.text import non_empty, or_empty, strip
 from gleanery.operators.catalog.listing import newest_first
+from gleanery.operators.catalog.long_texts import passages
 from gleanery.operators.catalog.names import with_inferred_name
 from gleanery.operators.catalog.postings import candidate_keywords, gram_postings, keyword_grams
 from gleanery.operators.common.ordering import with_row_number
@@ -19,6 +20,7 @@ from gleanery.operators.common.request_scan import scan_if_few
 
 NO_CATEGORY = "카테고리 없음"
 
+_SHOWN = ("document_id", "category_id", "created_at", "shown_name", "category_name")
 _MATCH = """document_id bigint, category_id bigint, created_at timestamp_ntz, shown_name string, category_name string,
     request_id bigint"""
 
@@ -57,23 +59,44 @@ def _matches_by_postings(listed: DataFrame, filters: DataFrame) -> DataFrame:
     return matches.drop("keyword", "wanted")
 
 
-def filter_document_list(requests: DataFrame, documents: DataFrame, categories: DataFrame) -> DataFrame:
+def _matches(listed: DataFrame, filters: DataFrame) -> DataFrame:
+    scanned = scan_if_few(listed, filters, _list_matcher, _MATCH)
+    return _matches_by_postings(stage(listed), filters) if scanned is None else scanned
+
+
+def _matches_in_parts(openings: DataFrame, parts: DataFrame, filters: DataFrame) -> DataFrame:
+    """The matches of documents whose ``text`` goes on in later parts. Each is offered as overlapping passages."""
+    later = parts.where("part_no > 0").select("document_id", "part_no", F.lower("content").alias("content"))
+    texts = stage(later.union(openings.select("document_id", F.lit(0), "text")))
+    longest = filters.agg(F.max(F.length("keyword"))).first()[0] or 1
+    cut = passages(texts, longest).selectExpr("document_id", "content AS text")
+    offered = join_large(cut, openings.select(*_SHOWN), "document_id").select(*_SHOWN, "text")
+    return _matches(offered, filters).distinct()
+
+
+def filter_document_list(
+    requests: DataFrame, documents: DataFrame, categories: DataFrame, parts: DataFrame | None = None
+) -> DataFrame:
     """The documents that each request leaves in the list, numbered from the newest overall and per category.
 
     A request's ``category_id``, unless null or 0, admits only that category. Its stripped ``request_text`` must occur,
-    literally but in any case, in the shown name, title, category name and content joined by spaces.
+    literally but in any case, in the shown name, title, category name and content joined by spaces. The content of a
+    document that is stored in ``parts`` is all of them.
     """
     category_names = categories.select("category_id", "category_name")
     named = join_large(with_inferred_name(documents), category_names, "category_id", "left")
     named = named.withColumn("shown_name", F.coalesce(non_empty("display_name"), "inferred_name"))
     text = F.lower(F.concat_ws(" ", "shown_name", "title", "category_name", "content")).alias("text")
     listed = named.fillna({"category_name": NO_CATEGORY})
-    listed = listed.select("document_id", "category_id", "created_at", "shown_name", "category_name", text)
     keyword = F.lower(strip(or_empty("request_text"))).alias("keyword")
     filters = requests.select("request_id", keyword, F.zeroifnull("category_id").alias("category_id"))
 
-    matches = scan_if_few(listed, filters, _list_matcher, _MATCH)
-    matches = stage(_matches_by_postings(stage(listed), filters) if matches is None else matches)
+    if parts is None:
+        matches = stage(_matches(listed.select(*_SHOWN, text), filters))
+    else:
+        whole = listed.where("part_count IS NULL").select(*_SHOWN, text)
+        openings = stage(listed.where("part_count IS NOT NULL").select(*_SHOWN, text))
+        matches = stage(_matches(whole, filters).unionByName(_matches_in_parts(openings, parts, filters)))
     order = newest_first(matches)
     numbered = stage(with_row_number(matches, "position", order, per=["request_id"]))
     numbered = with_row_number(numbered, "category_position", order, per=["request_id", "category_id"])

@@ -62,11 +62,22 @@ def documents_per_category(documents: DataFrame, categories: DataFrame) -> DataF
     return ranked.select("rank", *totals.columns)
 
 
-def corpus_dashboard(documents: DataFrame, categories: DataFrame) -> DataFrame:
-    """``section, label, value``: totals, documents stored per day and a histogram of their lengths."""
-    # The contents are read once; everything else works on these three small columns.
-    sizes = documents.select(F.length("content").alias("length"), is_csv_title("title").alias("is_csv"), "created_at")
-    sizes = materialize(sizes)
+def _sizes(documents: DataFrame, parts: DataFrame | None) -> DataFrame:
+    length, is_csv = F.length("content"), is_csv_title("title").alias("is_csv")
+    sizes = documents.select("document_id", length.alias("length"), is_csv, "created_at")
+    if parts is not None:
+        totals = parts.groupBy("document_id").agg(F.sum(length).alias("whole_length"))
+        sizes = sizes.join(totals, "document_id", "left").withColumn("length", F.coalesce("whole_length", "length"))
+    return sizes.select("length", "is_csv", "created_at")
+
+
+def corpus_dashboard(documents: DataFrame, categories: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """``section, label, value``: totals, documents stored per day and a histogram of their lengths.
+
+    A document that is stored in ``parts`` is as long as all of them.
+    """
+    # The contents are read once; everything else works on three small columns.
+    sizes = materialize(_sizes(documents, parts))
     bins = min(MAX_LENGTH_BINS, max(MIN_LENGTH_BINS, len(sizes.take(MAX_LENGTH_BINS))))
     totals = sizes.selectExpr(
         "count(*) AS documents", "count_if(is_csv) AS csv_documents", "coalesce(sum(length), 0) AS characters"

@@ -156,18 +156,23 @@ def _ranked(matches: DataFrame, recent: int) -> DataFrame:
 
 
 def search_documents(
-    searches: DataFrame, documents: DataFrame, recent: int = RECENT_DOCUMENTS, wildcards: bool = False
+    searches: DataFrame,
+    documents: DataFrame,
+    recent: int = RECENT_DOCUMENTS,
+    wildcards: bool = False,
+    parts: DataFrame | None = None,
 ) -> DataFrame:
     """The documents that contain each search's ``request_text``, with their ``rank`` from newest to oldest.
 
     Matching is literal and ignores case and accents. An empty keyword matches everything, and the scope ``recent``
-    keeps only the newest few. With ``wildcards``, ``%`` stands for any characters and ``_`` for one.
+    keeps only the newest few. With ``wildcards``, ``%`` stands for any characters and ``_`` for one. A document that is
+    stored in ``parts`` is searched in all of them, and across their ends.
     """
     schema = "request_id bigint, only_recent boolean, document_id bigint, title string, created_at timestamp_ntz"
     few = searches.select("request_id", "request_text", "search_scope", _only_recent())
-    matcher = partial(_keyword_matcher, recent)
-    if not wildcards and (matches := scan_if_few(_searched(documents), few, matcher, schema)) is not None:
+    matcher, is_scannable = partial(_keyword_matcher, recent), parts is None and not wildcards
+    if is_scannable and (matches := scan_if_few(_searched(documents), few, matcher, schema)) is not None:
         return _ranked(matches, recent)
     requests = with_keywords(searches)
-    candidates = candidate_keywords(keyword_grams(requests, wildcards), stage(document_postings(documents)))
-    return ranked_hits(requests, keyword_hits(candidates, documents, wildcards=wildcards), documents, recent)
+    candidates = candidate_keywords(keyword_grams(requests, wildcards), stage(document_postings(documents, parts)))
+    return ranked_hits(requests, keyword_hits(candidates, documents, parts, wildcards), documents, recent)

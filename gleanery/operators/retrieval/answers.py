@@ -1,10 +1,10 @@
-"""Turn retrieved chunks into prompts, citations and highlighted evidence. A question has only a few hits."""
+"""Turn retrieved chunks into prompts and citations. A question has only a few hits."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.execution import join_large
-from gleanery.functions.chunks import MARK_CLOSE, MARK_OPEN, excerpt, mark_passages, passage
+from gleanery.functions.chunks import excerpt, passage
 from gleanery.functions.text import or_empty
 from gleanery.operators.retrieval.index import BODY_LABEL
 
@@ -64,14 +64,3 @@ def cited_sources(evidence: DataFrame) -> DataFrame:
         "row_number() OVER (PARTITION BY request_id ORDER BY best_rank) AS source_no",
         *("document_id", "title", "distance", "passages", "excerpts"),
     )
-
-
-def highlight_evidence(sources: DataFrame, documents: DataFrame) -> DataFrame:
-    """The full text of each cited document with the retrieved passages marked, and the number of marks."""
-    cited = join_large(documents.select("document_id", "content"), sources.drop("excerpts"), "document_id")
-    return cited.withColumn("marked_text", mark_passages("content", "passages")).selectExpr(
-        "request_id",
-        "document_id",
-        f"(octet_length(marked_text) - octet_length(content)) DIV {len(MARK_OPEN + MARK_CLOSE)} AS mark_count",
-        "marked_text",
-    )

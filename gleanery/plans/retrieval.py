@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.execution import join_large, spread
 from gleanery.jobs import indexing, questions
 from gleanery.jobs.catalog import refresh_documents
-from gleanery.operators.retrieval import answers, index, nearest, titles
+from gleanery.operators.retrieval import highlights, index, nearest, titles
 from gleanery.plans.workspace import new_warehouse
 from gleanery.sources.tables import read_table
 
@@ -80,4 +80,4 @@ def answer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highlight_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cited document in full, with the retrieved passages marked."""
-    return answers.highlight_evidence(answer_sources(spark, data_dir), read_table(spark, data_dir, "library_docs"))
+    return highlights.highlight_evidence(answer_sources(spark, data_dir), read_table(spark, data_dir, "library_docs"))
