@@ -141,6 +141,19 @@ def test_the_claims_on_one_name_are_settled_by_many_tasks(spark, monkeypatch, st
     assert found[0].where("stem = 'IMG'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_million_even_numbered_names_beside_the_bare_one(spark):
+    numbered = "'IMG_' || 2 * (id * 7919 % 1000003 + 1) || '.jpg'"
+    uploads = spark.range(1_001_000).selectExpr(
+        "id AS upload_id",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS submitted_at",
+        f"if(id % 1001 = 0, 'IMG.jpg', {numbered}) AS file_name",
+        "binary('x') AS body",
+    )
+    stored = unique_file_names(uploads).toArrow().sort_by("upload_id")
+    assert stored.num_rows == 1_001_000
+    assert stored["stored_name"].to_pylist() == list(store_one_by_one(stored["base_name"].to_pylist()))
+
+
 @given(st.lists(st.integers(-5, 30), max_size=25), st.integers(0, 20))
 def test_a_block_of_claims_is_summarised_exactly(limits, most_skips):
     wins, steps = contests.flat_steps(limits, most_skips)
