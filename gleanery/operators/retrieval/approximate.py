@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from gleanery.execution import join_large, materialize, settle
@@ -27,14 +28,20 @@ VECTORS_PER_GROUP = 10_000
 
 # Centroids are summed as integers, so that they do not depend on the order in which tasks finish.
 _FIXED_POINT = 1 << 24
-_VECTORS_AT_ONCE = 1_000
+_DISTANCES_AT_ONCE = 250_000
+_VISIT = pa.struct({"cell": pa.int64(), "cell_distance": pa.float64()})
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Per vector, the indexes of up to ``count`` nearest centres and their distances."""
-    distances = squared_distances(vectors, centres)
-    nearest = np.argpartition(distances, min(count, len(centres)) - 1)[:, :count]
-    return nearest, np.take_along_axis(distances, nearest, axis=1)
+    count, step = min(count, len(centres)), max(1, _DISTANCES_AT_ONCE // len(centres))
+    nearest, distances = np.empty((len(vectors), count), np.int64), np.empty((len(vectors), count))
+    for start in range(0, len(vectors), step):
+        some = slice(start, start + step)
+        to_all = squared_distances(vectors[some], centres)
+        nearest[some] = np.argpartition(to_all, count - 1)[:, :count]
+        distances[some] = np.take_along_axis(to_all, nearest[some], axis=1)
+    return nearest, distances
 
 
 def _nearest_of_few(centres: DataFrame, name: str, count: int) -> Column:
@@ -44,9 +51,8 @@ def _nearest_of_few(centres: DataFrame, name: str, count: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def nearest_centres(vectors: pa.Array) -> pa.Array:
-        blocks = np.array_split(vectors_to_matrix(vectors), math.ceil(len(vectors) / _VECTORS_AT_ONCE))
-        matrix = vectors_to_matrix(shared.value)
-        return matrix_to_vectors(np.concatenate([ids[_nearest(block, matrix, count)[0]] for block in blocks]))
+        nearest, _ = _nearest(vectors_to_matrix(vectors), vectors_to_matrix(shared.value), count)
+        return matrix_to_vectors(ids[nearest])
 
     return F.explode_outer(nearest_centres("embedding"))
 
@@ -73,16 +79,17 @@ def _with_cells(rows: DataFrame, cells: DataFrame, count: int = 1, region_count:
     names = rows.columns
 
     def search(vectors: pa.Table, own_cells: pa.Table) -> pa.Table:
-        own_cells, nearest, distances = own_cells.sort_by("cell"), np.empty((0, 0), int), np.empty(0)
-        if vectors.num_rows:
-            matrices = vectors_to_matrix(vectors["embedding"]), vectors_to_matrix(own_cells["centroid"])
-            nearest, distances = _nearest(*matrices, count)
-        found = vectors.select(names).take(np.arange(len(nearest)).repeat(nearest.shape[1]))
-        found = found.append_column("cell", own_cells["cell"].take(nearest.ravel()))
-        return found.append_column("cell_distance", pa.array(distances.ravel()))
-
-    schema = StructType(rows.schema.toNullable().fields).add("cell", "long").add("cell_distance", "double")
-    return dealt.groupBy("region", "group").cogroup(copies.groupBy("region", "group")).applyInArrow(search, schema)
+        own_cells = own_cells.sort_by("cell")
+        ids, centres, found = own_cells["cell"].to_numpy(), vectors_to_matrix(own_cells["centroid"]), []
+        for batch in filter(len, vectors["embedding"].chunks):
+            nearest, distances = _nearest(vectors_to_matrix(batch), centres, count)
+            visits = pa.StructArray.from_arrays([ids[nearest.ravel()], distances.ravel()], fields=list(_VISIT))
+            found.append(pa.ListArray.from_arrays(np.arange(len(batch) + 1) * nearest.shape[1], visits))
+        return vectors.select(names).append_column("visits", pa.chunked_array(found, pa.list_(_VISIT)))
+
+    schema = StructType(rows.schema.toNullable().fields).add("visits", from_arrow_type(pa.list_(_VISIT)))
+    placed = dealt.groupBy("region", "group").cogroup(copies.groupBy("region", "group")).applyInArrow(search, schema)
+    return placed.select(*names, F.inline("visits"))
 
 
 def _in_regions(cells: DataFrame, region_count: int) -> DataFrame:
