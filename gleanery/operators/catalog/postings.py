@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.execution import join_large, stage
+from gleanery.execution import bound_python_batches, join_large, stage
 from gleanery.functions.batched import per_row
 from gleanery.operators.common.groups import top_per_key
 
 GRAM_LENGTH = 3
 GRAMS_PER_KEYWORD = 4
-PENDING_POSTINGS = 4_000_000
+# Sorting takes about 60 bytes for each posting that a task holds back.
+PENDING_POSTINGS = 500_000
 KEYWORDS_PER_ROW = 1_000_000
 
 _BITS_PER_CHARACTER = 21
@@ -42,9 +43,9 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([distinct, counts, lists], ["gram", "documents", "document_ids"])
 
     ids, grams, pending = [], [], 0
-    for document_id, text in (row for batch in batches for row in zip(*batch.to_pydict().values())):
-        ids.append(document_id)
-        grams.append(np.unique(np.concatenate([[0], *_grams(text)[1:]])))
+    for document_id, text in (row for batch in batches for row in zip(*batch.columns)):
+        ids.append(document_id.as_py())
+        grams.append(np.unique(np.concatenate([[0], *_grams(text.as_py())[1:]])))
         if (pending := pending + len(grams[-1])) >= PENDING_POSTINGS:
             yield inverted(ids, grams)
             ids, grams, pending = [], [], 0
@@ -54,6 +55,7 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def gram_postings(texts: DataFrame) -> DataFrame:
     """``gram, documents, document_ids`` from ``document_id, text``. A frequent gram has many rows of bounded size."""
+    bound_python_batches(texts.sparkSession)
     schema = "gram bigint, documents bigint, document_ids array<bigint>"
     return texts.select("document_id", "text").dropna().mapInArrow(_postings, schema)
 
