@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.jobs import collection
 from gleanery.sources.tables import as_table
 from gleanery.streaming.landing import Landing
 from tests.memory import MB, largest_batch, plain_session
@@ -20,3 +21,14 @@ def test_streamed_payloads(spark, warehouse, tmp_path):
     stream, sizes = landing.read(payloads.sparkSession, "api_payloads"), []
     landing.start(stream, warehouse, "sizes", lambda batch, _: sizes.append(largest_batch(batch))).awaitTermination()
     assert max(sizes) < 2 * MB
+
+
+def stop_with_batch_size(rows: DataFrame, *_) -> None:
+    raise InterruptedError(largest_batch(rows))
+
+
+def test_collected_archives(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(collection, "archive_runs", stop_with_batch_size)
+    with pytest.raises(InterruptedError) as stop:
+        collection.collect(warehouse, long_rows(spark, "dataset_archives", "id AS archive_id", BODY))
+    assert stop.value.args[0] < 2 * MB
