@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.execution import bound_python_batches
 from gleanery.functions.embedding import hash_embedding, vectors_to_matrix
 from gleanery.operators.common.groups import top_per_key
 from gleanery.operators.common.request_scan import scan_for_requests
@@ -24,8 +25,9 @@ _RANKING = ["closeness", "document_id", "chunk_index"]
 
 
 def _chunk_matcher(limit: int, questions: pa.Table) -> Callable[[pa.Table], pa.Table]:
-    """Finds each question's best few among a batch of chunks, by matrix products."""
+    """Finds each question's best few among a batch of chunks, less those that earlier batches have beaten."""
     request_ids, asked = questions["request_id"].to_numpy(), vectors_to_matrix(questions["embedding"])
+    least = np.full((len(asked), limit), np.inf)
     audiences: dict[str | None, dict] = defaultdict(lambda: defaultdict(list))
     for index, scope in enumerate(questions.select(["scope_column", "scope_values"]).to_pylist()):
         for value in scope["scope_values"] if scope["scope_column"] else [None]:
@@ -43,8 +45,8 @@ def _chunk_matcher(limit: int, questions: pa.Table) -> Callable[[pa.Table], pa.T
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for askers, candidates in meetings(keys):
             distances = squared_distances(asked[askers], stored[candidates])
-            last = min(limit, len(candidates)) - 1
-            cutoff = np.partition(distances, last, axis=1)[:, [last]] + 2 * 10.0**-TIE_DECIMALS
+            least[askers] = np.partition(np.hstack([least[askers], distances]), limit - 1, axis=1)[:, :limit]
+            cutoff = least[askers].max(axis=1, keepdims=True, initial=0) + 2 * 10.0**-TIE_DECIMALS
             rows, columns = np.nonzero(distances <= cutoff)
             found.append((askers[rows], candidates[columns], distances[rows, columns]))
         askers, candidates, distances = map(np.concatenate, zip(*found))
@@ -70,6 +72,7 @@ def nearest_in_scope(questions: DataFrame, index: DataFrame, limit: int, scope_c
     A question has an ``embedding``. It sees the chunks whose ``scope_column`` (one of ``scope_columns``) holds one of
     its ``scope_values``, or all chunks if that is null. Ties go to the lower document id, then the earlier chunk.
     """
+    bound_python_batches(index.sparkSession)
     columns = dict.fromkeys(["document_id", "chunk_index", *scope_columns, "embedding"])
     hits = scan_for_requests(
         index.select(F.xxhash64("document_id", "chunk_index").alias("chunk_key"), *columns),
