@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs import collection
+from gleanery.operators.retrieval.index import build_index
 from gleanery.sources.tables import as_table
 from gleanery.streaming.landing import Landing
 from tests.memory import MB, largest_batch, plain_session
@@ -32,3 +33,8 @@ def test_collected_archives(spark, warehouse, monkeypatch):
     with pytest.raises(InterruptedError) as stop:
         collection.collect(warehouse, long_rows(spark, "dataset_archives", "id AS archive_id", BODY))
     assert stop.value.args[0] < 2 * MB
+
+
+def test_embedded_chunks(spark):
+    documents = long_rows(spark, "library_docs", "id AS document_id", "'a' AS title", "repeat('x', 10000) AS content")
+    assert largest_batch(build_index(documents).select("text")) < 2 * MB
