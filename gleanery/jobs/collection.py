@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import GleaneryError
 from gleanery.execution import (
+    bound_python_batches,
     concurrently,
     gather_if_tiny,
     is_costly_to_shuffle,
@@ -98,6 +99,7 @@ def summarize_feeds(
     warehouse: Warehouse, payloads: DataFrame, settings: CollectionSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Collect only the latest usable payload of each feed and index its ``summary``. Returns the feeds' documents."""
+    bound_python_batches(payloads.sparkSession)
     with warehouse.exclusive_run():
         validated = validate_payloads(with_keys_apart(spread(payloads), settings.key_parameter), settings.rules)
         feed, order = ["api_url", "title"], ["fetched_at", "payload_id"]

@@ -38,3 +38,10 @@ def test_collected_archives(spark, warehouse, monkeypatch):
 def test_embedded_chunks(spark):
     documents = long_rows(spark, "library_docs", "id AS document_id", "'a' AS title", "repeat('x', 10000) AS content")
     assert largest_batch(build_index(documents).select("text")) < 2 * MB
+
+
+def test_summarized_feeds(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(collection, "validate_payloads", stop_with_batch_size)
+    with pytest.raises(InterruptedError) as stop:
+        collection.summarize_feeds(warehouse, long_rows(spark, "api_payloads", "id AS payload_id", BODY))
+    assert stop.value.args[0] < 2 * MB
