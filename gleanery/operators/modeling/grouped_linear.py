@@ -1,7 +1,8 @@
 """Fit a linear or logistic model for each of very many groups of rows, all in the same passes.
 
 Each pass aggregates every group's moment matrix, and takes one step of Newton's method from it. A group's rows may lie
-anywhere, so its size does not matter. Least squares is done after one step.
+anywhere, so its size does not matter. Least squares is done after one step. A small group takes all its steps in
+one task instead, so that its rows are shuffled only once.
 """
 
 from functools import reduce
@@ -10,12 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.execution import broadcast_if_small, settle
+from gleanery.execution import bound_python_batches, broadcast_if_small, materialize, settle
 from gleanery.functions.batched import per_row
 
 # Newton's method needs well under ten steps; it only runs this long if the classes can be separated but for ties.
 MAX_STEPS = 25
 TOLERANCE = 1e-7
+# A group is small if its rows add no more than this many terms to its moment matrix.
+TERMS_IN_ONE_TASK = 250_000
 
 LINEAR_SCORE = "aggregate(zip_with(x, weights, (value, weight) -> value * weight), 0D, (sum, term) -> sum + term)"
 _STEP = "struct<weights: array<double>, std_errors: array<double>, is_done: boolean>"
@@ -40,15 +43,48 @@ def _newton_step(moments: list[float], weights: list[float], is_logistic: bool,
     return (weights + step).tolist(), errors.tolist(), bool(np.abs(step).max() < TOLERANCE)
 
 
+def _all_steps(examples: list[list[float]], is_logistic: bool, penalty: float) -> tuple:
+    """The last :func:`_newton_step` of a group whose examples are all at hand, each as its ``x`` and then its ``y``."""
+    examples = np.array(examples, float)
+    x, y, weights = examples[:, :-1], examples[:, -1], [0.0] * (examples.shape[1] - 1)
+    for _ in range(MAX_STEPS):
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores = (x * weights).cumsum(axis=1)[:, -1]
+            means = 1 / (1 + np.exp(-scores)) if is_logistic else scores
+            weighted = x * (means * (1 - means))[:, None] if is_logistic else x
+            factors = np.column_stack([weighted, y - means, (2 * y - 1) * scores <= 0])
+            moments = (x[:, :, None] * factors[:, None]).sum(axis=0)
+        weights, errors, is_done = _newton_step(moments, weights, is_logistic, penalty)
+        if is_done:
+            break
+    return weights, errors, is_done
+
+
+def _optima(stepped: DataFrame) -> DataFrame:
+    return stepped.where("is_done AND weights IS NOT NULL").select("group", "weights", "std_errors")
+
+
+def _fit_in_tasks(rows: DataFrame, penalty: float) -> DataFrame:
+    bound_python_batches(rows.sparkSession)
+    gathered = rows.groupBy("group", "is_logistic").agg(F.expr("collect_list(array_append(x, double(y))) AS examples"))
+    step = per_row(_all_steps, _STEP, "examples", "is_logistic", F.lit(penalty)).alias("step")
+    return materialize(_optima(gathered.select("group", step).select("group", "step.*")))
+
+
 def fit_linear_models(rows: DataFrame, penalty: float = 0.0) -> DataFrame:
     """``group, weights, std_errors`` for each group that has a finite optimum, which for a logistic one is unique.
 
-    ``rows`` is read once per step. It has ``group``, ``is_logistic``, the features ``x`` with a leading 1, and ``y``.
+    ``rows`` is read several times. It has ``group``, ``is_logistic``, the features ``x`` with a leading 1, and ``y``.
     A logistic model pays ``penalty`` times half its squared weights, and only it has ``std_errors``.
     """
     start = F.array_repeat(F.lit(0.0), F.max(F.size("x"))).alias("weights")
-    unfinished, finished = settle(rows.groupBy("group", "is_logistic").agg(start)), []
+    is_small = F.expr(f"sum(bigint(size(x)) * size(x)) <= {TERMS_IN_ONE_TASK} AS is_small")
+    groups = rows.groupBy("group", "is_logistic").agg(start, is_small)
+    unfinished = settle(groups.where("NOT is_small").drop("is_small"))
+    finished = [_fit_in_tasks(rows.join(broadcast_if_small(unfinished), "group", "left_anti"), penalty)]
     for _ in range(MAX_STEPS):
+        if unfinished.isEmpty():
+            break
         models = broadcast_if_small(unfinished)
         fitted = rows.drop("is_logistic").join(models, "group").withColumn("score", F.expr(LINEAR_SCORE))
         fitted = fitted.withColumn("mean", F.expr("if(is_logistic, 1 / (1 + exp(-score)), score)"))
@@ -62,8 +98,6 @@ def fit_linear_models(rows: DataFrame, penalty: float = 0.0) -> DataFrame:
         step = per_row(_newton_step, _STEP, "moments", "weights", "is_logistic", F.lit(penalty)).alias("step")
         stepped = systems.join(models, "group").select("group", "is_logistic", step)
         stepped = settle(stepped.select("group", "is_logistic", "step.*"))
-        finished.append(stepped.where("is_done AND weights IS NOT NULL").select("group", "weights", "std_errors"))
+        finished.append(_optima(stepped))
         unfinished = settle(stepped.where("NOT is_done").select("group", "is_logistic", "weights"))
-        if unfinished.isEmpty():
-            break
     return settle(reduce(DataFrame.union, finished))
